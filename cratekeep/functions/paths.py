@@ -8,6 +8,9 @@ from cratekeep.functions.text import ascii_lower
 ALBUM_FOLDER_PATTERN = r"(?s)\A(.+) \((.+)\) \[(.+)\]"
 _ALBUM_FOLDER_GROUPS = {"title": 1, "year": 2, "format": 3}
 
+# Characters that file systems refuse in names and that rippers replace with an underscore.
+_FORBIDDEN_IN_NAMES = '\\/:*?"<>|'
+
 
 def name_of(path: str) -> str:
     """The text after the last slash."""
@@ -41,6 +44,11 @@ def stem(name: str) -> str:
     return f"left({name}, length({name}) - length({suffix(name)}))"
 
 
+def as_file_name(text: str) -> str:
+    """Text with each character that a name must not have replaced by an underscore."""
+    return f"translate({text}, {literal(_FORBIDDEN_IN_NAMES)}, '{'_' * len(_FORBIDDEN_IN_NAMES)}')"
+
+
 def is_audio(conventions: Conventions) -> str:
     """Whether a listing row is an audio file."""
     endings = (literal(ending) for ending in conventions.audio_suffixes)

@@ -1,5 +1,6 @@
 """Expressions over audio tags and track sizes."""
 
+from cratekeep.functions.paths import as_file_name
 from cratekeep.functions.sql import literal
 
 # The tag keys that the catalog shows, and the column of the tracks table that holds each.
@@ -21,9 +22,6 @@ FOLDER_COLUMNS = {"artist": "artist", "albumartist": "artist", "album": "album"}
 # The raw key of an MP3's embedded picture that has no description.
 PICTURE_KEY = "APIC:"
 
-# Characters that file systems refuse in names and that rippers replace with an underscore.
-_FORBIDDEN_IN_NAMES = '\\/:*?"<>|'
-
 
 def first_value(key: str) -> str:
     """The first value under ``key`` in the ``tags`` column; null if there is none."""
@@ -57,9 +55,7 @@ def total_size(size: str) -> str:
 
 def mismatch_cause(value: str, name: str) -> str:
     """The simplest explanation of why a tag value is not the folder name."""
-    underscores = "_" * len(_FORBIDDEN_IN_NAMES)
-    as_file_name = f"translate({value}, {literal(_FORBIDDEN_IN_NAMES)}, '{underscores}')"
-    return f"""CASE WHEN {as_file_name} = {name} THEN 'dirchar'
+    return f"""CASE WHEN {as_file_name(value)} = {name} THEN 'dirchar'
                     WHEN replace({value}, ' ', '') = replace({name}, ' ', '') THEN 'spacing'
                     WHEN lower({value}) = lower({name}) THEN 'case'
                     WHEN startswith({value}, {name}) THEN 'extra'

@@ -13,6 +13,11 @@ def ascii_lower(text: str) -> str:
     return f"translate({text}, '{ascii_uppercase}', '{ascii_lowercase}')"
 
 
+def ascii_upper(text: str) -> str:
+    """Upper-case a to z and leave every other character alone."""
+    return f"translate({text}, '{ascii_lowercase}', '{ascii_uppercase}')"
+
+
 def year_digits(text: str) -> str:
     """The first four consecutive ASCII digits, as text; null if there are none."""
     return f"regexp_substr({text}, '[0-9]{{4}}')"

@@ -83,7 +83,9 @@ def predict(model: DecisionTreeClassificationModel | None, rules: DataFrame, fin
         .withColumn("chances", vector_to_array("probability"))
         .join(F.broadcast(one_row_per_rule), "rule", "left")
         .selectExpr("*", f"{switch('rule', {rule: likeliest(menu) for rule, menu in MENU.items()})} AS best")
-        .selectExpr(*kept, "if(trained, best.action, 'skip') AS predicted", "if(trained, best.chance, 0D) AS confidence")
+        .selectExpr(
+            *kept, "if(trained, best.action, 'skip') AS predicted", "if(trained, best.chance, 0D) AS confidence"
+        )
     )
 
 

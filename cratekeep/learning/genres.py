@@ -87,8 +87,8 @@ def fit(albums: DataFrame, tokens: DataFrame) -> dict[str, DataFrame]:
 
 def predict(token_weights: DataFrame, genre_weights: DataFrame, albums: DataFrame, tokens: DataFrame) -> DataFrame:
     """The likeliest genre of each album; the commonest one, with no confidence, if no token is known."""
-    matches = balanced_join(tokens, token_weights, "token", by="album_path")
-    evidence = materialize(matches.groupBy("album_path", "genre").agg(*columns("sum(weight) AS weight", "count(*) AS hits")))
+    matches = balanced_join(tokens, token_weights, "token", by="album_path").groupBy("album_path", "genre")
+    evidence = materialize(matches.agg(*columns("sum(weight) AS weight", "count(*) AS hits")))
     album = "OVER (PARTITION BY album_path)"
     # Tokens are not independent, so the scores are damped before they are read as chances.
     chance = f"bigint({_SCALE} * exp((score - max(score) {album}) / {_SCALE} / sqrt(known)))"

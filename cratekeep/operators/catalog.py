@@ -11,6 +11,7 @@ from cratekeep.functions.sql import columns, literal, one_of
 from cratekeep.functions.tags import total_size
 from cratekeep.operators.library import ALBUM_COLUMNS, TRACK_COLUMNS, Library
 from cratekeep.operators.ordered import joined_in_order
+from cratekeep.operators.skew import one_to_one_join
 
 CONTENT_COLUMNS = ("tracks", "images", "hidden", "subfolders", "other", "size")
 
@@ -94,7 +95,7 @@ def rejected_paths(library: Library) -> DataFrame:
         "left",
     )
     reads = library.tags.selectExpr("path", "error IS NULL AS readable")
-    files = listed.join(reads, "path", "full").selectExpr(
+    files = one_to_one_join(listed, reads, "path", "full").selectExpr(
         "path",
         """CASE WHEN is_audio IS NULL THEN 'not_listed'
                 WHEN NOT is_audio THEN NULL

@@ -49,7 +49,7 @@ def pictured_tracks(library: Library) -> DataFrame:
 
 def extract_embedded(pictured: DataFrame, raw_tags: DataFrame, art: DataFrame) -> DataFrame:
     """For each album without a cover, a new one, with its ``content``, from the first pictured track."""
-    sources = (
+    sources = materialize(
         pictured.groupBy("album_path")
         .agg(*columns("min(path) AS source_path"))
         .join(_covered_albums(art), "album_path", "left_anti")
@@ -57,9 +57,8 @@ def extract_embedded(pictured: DataFrame, raw_tags: DataFrame, art: DataFrame) -
     pictures = raw_tags.where("picture.mime <> '' AND length(picture.data) > 0").selectExpr(
         "path AS source_path", f"{mime_suffix('picture.mime')} AS suffix", "picture.data AS content"
     )
-    wanted = sources.join(pictures, "source_path", "left").selectExpr(
-        "*", f"{_cover_path('suffix')} AS new_path"
-    )
+    needed = pictures.join(sources, "source_path", "left_semi")
+    wanted = sources.join(needed, "source_path", "left").selectExpr("*", f"{_cover_path('suffix')} AS new_path")
     return _with_taken(wanted, art).selectExpr(
         "album_path",
         "source_path",
@@ -86,7 +85,7 @@ def download_missing(catalog: Catalog, art: DataFrame, album_info: DataFrame, bl
     )
     wanted = materialize(_with_taken(wanted, art))
     blobs = blobs.withColumnRenamed("url", "image_url")
-    needed = blobs.join(wanted.select("image_url").distinct(), "image_url", "left_semi")
+    needed = balanced_join(blobs, wanted.select("image_url").distinct(), "image_url", "left_semi", by="fetched_at")
     downloads = latest_fetches(needed, ["image_url"], "content").where("length(content) > 0")
     return balanced_join(wanted, downloads, "image_url", "left", by="album_path").selectExpr(
         "album_path",

@@ -6,6 +6,7 @@ from cratekeep.functions.sql import columns
 from cratekeep.operators.decisions import as_rejects
 from cratekeep.operators.library import Catalog
 from cratekeep.operators.worklists import numbered_tracks
+from cratekeep.sources.workspace import materialize
 
 
 def _number(text: str) -> str:
@@ -50,25 +51,14 @@ def malformed_requests(accepted: DataFrame) -> DataFrame:
 def retagged_discs(catalog: Catalog, accepted: DataFrame) -> DataFrame:
     """The disc numbers that change; per track the last decision that names it wins.
 
-    Pairing every span with every track of its album would be quadratic. Instead a span is covered by aligned
-    blocks of 1, 2, 4, ... positions, at most two of each size, and a track looks up the one block of each
-    size that contains it.
+    Pairing every span with every track of its album would be quadratic. Instead the spans are cut into
+    aligned blocks, and a track looks up the one block of each size that contains it.
     """
-    requests = _requests(accepted).where("problem IS NULL")
-    blocks = (
-        requests.selectExpr("album_path", "seq", "disc", "tracks", "inline(spans)")
-        .selectExpr("album_path", "seq", "disc", "first - 1 AS start", "least(last, tracks) AS stop")
-        .selectExpr("*", "explode(sequence(0, length(bin(stop - start)) - 1)) AS level")
-        .selectExpr("*", "shiftright(start - 1, level) + 1 AS low", "shiftright(stop, level) - 1 AS high")
-        .where("low <= high")
-        .selectExpr("*", "explode(array(low, high)) AS block")
-        .groupBy("album_path", "level", "block")
-        .agg(*columns("max(seq) AS seq", "max_by(disc, seq) AS disc"))
-    )
-    albums = requests.groupBy("album_path").agg(*columns("length(bin(max(tracks))) AS levels"))
+    blocks = materialize(_winning_blocks(_requests(accepted).where("problem IS NULL")))
+    albums = blocks.groupBy("album_path").agg(*columns("collect_set(level) AS levels"))
     probes = (
         numbered_tracks(catalog, albums, "discnum", "levels")
-        .selectExpr("*", "explode(sequence(0, levels - 1)) AS level")
+        .selectExpr("*", "explode(levels) AS level")
         .selectExpr("path", "album_path", "discnum", "level", "shiftright(position - 1, level) AS block")
     )
     return (
@@ -78,3 +68,22 @@ def retagged_discs(catalog: Catalog, accepted: DataFrame) -> DataFrame:
         .where("discnum IS DISTINCT FROM new_value")
         .selectExpr("path", "'discnumber' AS tag_key", "album_path", "discnum AS old_value", "new_value", "seq")
     )
+
+
+def _winning_blocks(requests: DataFrame) -> DataFrame:
+    """The last request on each ``block`` of 2^``level`` positions; a span needs at most two blocks per level.
+
+    A span that reaches the last track is stretched to a power of two, which makes a whole album one block.
+    """
+    stop = "if(last < tracks, last, shiftleft(1L, length(bin(tracks))))"
+    return (
+        requests.selectExpr("album_path", "seq", "disc", "tracks", "inline(spans)")
+        .selectExpr("album_path", "seq", "disc", "tracks", "first - 1 AS start", f"{stop} AS stop")
+        .selectExpr("*", "explode(sequence(0, length(bin(stop - start)) - 1)) AS level")
+        .selectExpr("*", "shiftright(start - 1, level) + 1 AS low", "shiftright(stop, level) - 1 AS high")
+        # An end block is needed only if it does not pair up with its neighbour to a block of the next level.
+        .selectExpr("*", "explode(array(if(low % 2 = 1, low, NULL), if(high % 2 = 0, high, NULL))) AS block")
+        .where("low <= high AND shiftleft(block, level) < tracks")
+        .groupBy("album_path", "level", "block")
+        .agg(*columns("max(seq) AS seq", "max_by(disc, seq) AS disc"))
+    )

@@ -1,11 +1,11 @@
-"""Which names are the same act, and which paths are the same file."""
+"""Which names are the same act, which tracks the same song, and which paths the same file."""
 
 from pyspark.sql import DataFrame
 
 from cratekeep.functions.sql import columns
 from cratekeep.functions.text import match_key
 from cratekeep.operators.graphs import chain_ends, connected_components
-from cratekeep.operators.library import Library
+from cratekeep.operators.library import Catalog, Library
 from cratekeep.operators.ordered import previous, with_running
 from cratekeep.operators.skew import HotKeys, balanced_join
 from cratekeep.sources.workspace import materialize
@@ -15,6 +15,9 @@ ALIAS_TYPE = "Artist Info-AKA"
 # Shorter names are one letter away from too many unrelated ones.
 MIN_KEY_LENGTH = 5
 
+# Rips of one recording differ by their leading and trailing silence.
+SAME_LENGTH_SECONDS = 2
+
 
 def alias_groups(library: Library) -> DataFrame:
     """Group the folder and tag names that "also known as" exceptions link, directly or through others."""
@@ -76,6 +79,36 @@ def one_edit_apart(keys: DataFrame) -> DataFrame:
     return pairs.where("levenshtein(key, other_key) = 1")
 
 
+def duplicate_tracks(catalog: Catalog) -> DataFrame:
+    """Tracks that share the match keys of artist and title with another, and the ``best_copy`` among them.
+
+    The best copy has the highest bit rate, then the least path. A track whose length is within
+    SAME_LENGTH_SECONDS of it is ``redundant``; any other is probably another take and only a ``variant``.
+    """
+    tracks = materialize(
+        catalog.tracks.where("duration_s > 0 AND size_bytes > 0")
+        .selectExpr(
+            "path",
+            "size_bytes",
+            "duration_s",
+            f"{match_key('coalesce(tagartist, artist)')} AS artist_key",
+            f"{match_key('tagname')} AS title_key",
+        )
+        .where("title_key <> ''")
+    )
+    best = "min_by(struct(path, duration_s), struct(-size_bytes / duration_s, path)) AS best"
+    songs = tracks.groupBy("artist_key", "title_key").agg(*columns("count(*) AS copies", best)).where("copies > 1")
+    return balanced_join(tracks, songs, ["artist_key", "title_key"], by="path").selectExpr(
+        "path",
+        "best.path AS best_copy",
+        "copies",
+        f"""CASE WHEN path = best.path THEN 'best'
+                 WHEN abs(duration_s - best.duration_s) <= {SAME_LENGTH_SECONDS} THEN 'redundant'
+                 ELSE 'variant' END AS status""",
+        "size_bytes",
+    )
+
+
 def move_origins(events: DataFrame) -> DataFrame:
     """For each move, the path at which its chain of moves began and the number of ``moves`` in the chain."""
     puts = materialize(events.where("op = 'put'").select("event_id", "event_time", "path", "moved_from").distinct())

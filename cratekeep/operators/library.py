@@ -7,12 +7,13 @@ from functools import cached_property
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cratekeep.conventions import DEFAULTS, Conventions
 from cratekeep.functions import paths
 from cratekeep.functions.sql import columns, one_of
 from cratekeep.functions.tags import PICTURE_KEY, TAG_COLUMNS, first_values, has_comment_frame, mebibytes
-from cratekeep.operators.skew import HotKeys
+from cratekeep.operators.skew import HotKeys, one_to_one_join
 from cratekeep.sources.tables import InputTables
 from cratekeep.sources.workspace import materialize
 
@@ -94,18 +95,8 @@ class Library(Catalog):
         return Library(ChainMap(tables, self.tables), self.conventions)
 
     def restricted_to(self, albums: DataFrame) -> "Library":
-        """The given rows of ``albums``, with only the files and tags directly in them."""
-        chosen = albums.select("album_path")
-
-        def inside(rows: DataFrame, folder: str) -> DataFrame:
-            placed = rows.selectExpr("*", f"{folder} AS album_path")
-            return self.by_album(placed, chosen, "left_semi").drop("album_path")
-
-        part = self.replacing(
-            library_files=inside(self.files, "parent"), raw_tags=inside(self.tags, paths.parent_of("path"))
-        )
-        part.hot_folders = self.hot_folders
-        return part.with_albums(albums)
+        """The given rows of ``albums`` with only their entries and tags; listing and exceptions stay whole."""
+        return _Excerpt(self, albums)
 
     def with_albums(self, albums: DataFrame) -> "Library":
         """The same library, for a caller that has its albums at hand. Call this before deriving anything."""
@@ -113,11 +104,12 @@ class Library(Catalog):
         other.albums = albums.select(*ALBUM_COLUMNS)
         return other
 
-    @property
+    @cached_property
     def files(self) -> DataFrame:
-        return self.tables["library_files"]
+        """The listing. Its bulkiest column is put together from two small ones rather than read."""
+        return self.tables["library_files"].withColumn("path", F.expr("concat_ws('/', parent, name)"))
 
-    @property
+    @cached_property
     def tags(self) -> DataFrame:
         return self.tables["raw_tags"]
 
@@ -212,7 +204,7 @@ class Library(Catalog):
             "duration_s",
             *tag_expressions,
         )
-        return self.audio.join(tags, "path")
+        return one_to_one_join(self.audio, tags, "path")
 
     def tracks_with(self, *tag_expressions: str) -> DataFrame:
         """The tracks, with further columns as in ``readable_audio``."""
@@ -231,6 +223,23 @@ class Library(Catalog):
         return carried.select(*EXCEPTION_COLUMNS)
 
 
+class _Excerpt(Library):
+    def __init__(self, whole: Library, albums: DataFrame):
+        super().__init__(whole.tables, whole.conventions)
+        self._whole = whole
+        self.hot_folders = whole.hot_folders
+        self.albums = albums.select(*ALBUM_COLUMNS)
+        chosen = albums.select("album_path")
+        self.entries = self.by_album(whole.entries, chosen, "left_semi")
+        placed_tags = whole.tags.selectExpr("*", f"{paths.parent_of('path')} AS album_path")
+        self.tags = self.by_album(placed_tags, chosen, "left_semi").drop("album_path")
+
+    @cached_property
+    def exceptions(self) -> DataFrame:
+        # An exception on an album outside the excerpt can still excuse one inside it that has the same name.
+        return self._whole.exceptions
+
+
 class SavedCatalog(Catalog):
     """A catalog that an earlier build published as the tables ``albums``, ``tracks`` and ``exceptions``."""
 

@@ -84,13 +84,15 @@ def with_running(
     # Block borders come from sampling, so the blocks are stored before they are read twice.
     blocks = _in_blocks(materialize(rows), key, order, hot)
     blocks = materialize(blocks.selectExpr("*", f"row_number() {in_block} AS _row", *within))
+    # Structs are equal even if they hold nulls, and a null key is a group like any other.
+    piece = f"struct({group}, _block) AS _piece"
     borders = (
         blocks.where("_block >= 0")
         .groupBy(*key, "_block")
         .agg(*columns(*summaries))
-        .selectExpr(*key, "_block", *across)
+        .selectExpr(piece, *across)
     )
-    return blocks.join(borders, [*key, "_block"], "left").selectExpr(*rows.columns, *combined)
+    return blocks.selectExpr("*", piece).join(borders, "_piece", "left").selectExpr(*rows.columns, *combined)
 
 
 def joined_in_order(rows: DataFrame, key: str, order: str, hot: HotKeys, **values: str) -> DataFrame:

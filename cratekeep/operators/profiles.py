@@ -16,6 +16,9 @@ TRACK_MEASURES = {
     "minutes": "duration_s / 60",
 }
 
+# Histogram bins are 1 MiB, 1/16 MiB per minute and 15 seconds wide.
+BINS_PER_UNIT = {"size": 1, "mb_per_minute": 16, "minutes": 4}
+
 
 def tracks_per_year(catalog: Catalog) -> DataFrame:
     """Tracks by the first four-digit number in their date tag."""
@@ -34,6 +37,20 @@ def distribution_by_format(catalog: Catalog, measure: str) -> DataFrame:
     return five_number_summary(catalog.tracks, "format", TRACK_MEASURES[measure], count="tracks")
 
 
+def histograms_by_format(catalog: Catalog) -> DataFrame:
+    """Per album format and measure, the ``tracks`` in each bin of BINS_PER_UNIT that holds any."""
+    bins = ", ".join(
+        f"'{name}', {BINS_PER_UNIT[name]}D, floor({BINS_PER_UNIT[name]} * ({value}))"
+        for name, value in TRACK_MEASURES.items()
+    )
+    return (
+        catalog.tracks.selectExpr("format", f"stack({len(TRACK_MEASURES)}, {bins}) AS (measure, per_unit, bin)")
+        .where("bin IS NOT NULL")
+        .groupBy("format", "measure", *columns("bin / per_unit AS bin_start", "(bin + 1) / per_unit AS bin_end"))
+        .agg(*columns("count(*) AS tracks"))
+    )
+
+
 def same_title_albums(library: Library) -> DataFrame:
     """Artist and title pairs that several albums share, and the ``name_matches`` a join by name would give."""
     return (
@@ -74,7 +91,9 @@ def overview(library: Library) -> DataFrame:
     )
     # A cube of nothing has no rows at all, but an empty library still has a total.
     total = cube.sparkSession.sql("SELECT 'total' AS level")
-    return cube.join(total, "level", "full").fillna(0)
+    figures = (f"coalesce(max({name}), 0) AS {name}" for name in ("artists", "albums", "tracks", "size", "seconds"))
+    with_total = cube.unionByName(total, allowMissingColumns=True)
+    return with_total.groupBy("level", "format", "decade").agg(*columns(*figures))
 
 
 def tag_completeness(library: Library) -> DataFrame:

@@ -23,10 +23,13 @@ DEFAULT_SLICE_ROWS = 50_000
 SMALL_INPUT_SETTING = "spark.cratekeep.skew.smallInputBytes"
 DEFAULT_SMALL_INPUT_BYTES = 8 * 1024 * 1024
 
-# Only the heaviest keys are sliced. Any other holds less than this fraction of the rows and joins plainly.
+# Only the heaviest keys are sliced. Any other holds under 1/MAX_HOT_KEYS of the rows and is joined whole.
 MAX_HOT_KEYS = 10_000
 MAX_SLICES = 1 << 16
 
+# How many stored bytes a task may turn into a hash table.
+MAX_HASHED_PARTITION_BYTES = 32 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -90,6 +93,19 @@ def balanced_join(
     return HotKeys.of(rows, *key_columns(on)).join(rows, lookup, on, how, by=by)
 
 
+def one_to_one_join(left: DataFrame, right: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    """Join on a key that is unique on both sides, without sorting if a partition of ``left`` fits in memory.
+
+    Unique keys spread evenly, so the stored size tells the size of a partition. Larger inputs are sorted and
+    merged, which spills gracefully, and small ones are left for Spark to broadcast.
+    """
+    stored = largest_input_bytes(left)
+    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if MAX_HASHED_PARTITION_BYTES < stored <= partitions * MAX_HASHED_PARTITION_BYTES:
+        left, right = left.hint("shuffle_hash"), right.hint("shuffle_hash")
+    return left.join(right, on, how)
+
+
 def key_columns(key: str | Sequence[str]) -> list[str]:
     """One column name or several, as a list."""
     return [key] if isinstance(key, str) else list(key)

@@ -70,6 +70,11 @@ def similar_artist_folders(spark: SparkSession, data_dir: str, conventions: Conv
     return identities.similar_artists(Library.open(spark, data_dir, conventions))
 
 
+def duplicate_tracks(spark: SparkSession, data_dir: str, conventions: Conventions = DEFAULTS) -> DataFrame:
+    """Songs that are filed more than once, with the copy worth keeping and those that only take up room."""
+    return identities.duplicate_tracks(Library.open(spark, data_dir, conventions))
+
+
 def file_move_origins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each moved file traced back to its first path, so that earlier findings and edits can follow it."""
     return identities.move_origins(InputTables(spark, data_dir)["library_events"])

@@ -1,26 +1,27 @@
 """Jobs that produce the listing and the tags table from files."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cratekeep.conventions import DEFAULTS, Conventions
+from cratekeep.functions.paths import is_audio
 from cratekeep.functions.tags import first_value, has_comment_frame
 from cratekeep.sources.id3 import TEXT_FRAMES
 from cratekeep.sources.snapshots import latest, output_folder, publish
 from cratekeep.sources.tables import InputTables
-from cratekeep.sources.tag_reader import TagReader, read_tags
-from cratekeep.sources.tree import scan_tree
+from cratekeep.sources.tag_reader import TagReader, tags_from_files, tags_from_heads
+from cratekeep.sources.tree import LISTED_ROOT, scan_tree
+from cratekeep.sources.workspace import materialize
 
 
-def scan_folder(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, listed_as: str = "/music"
-) -> DataFrame:
+def scan_folder(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """List the music folder ``data_dir``, which every executor must have mounted at that path.
 
     Saves the listing as ``library_files`` and whatever could not be read as ``rejects``.
     """
+    entries = materialize(scan_tree(spark, data_dir))
     with publish(spark, out_dir) as out:
-        entries = out.save("scanned", scan_tree(spark, data_dir, listed_as))
         out.save_all(
             library_files=entries.where("error IS NULL").drop("error"),
             rejects=entries.where("error IS NOT NULL").selectExpr("path", "error AS reason"),
@@ -40,23 +41,42 @@ def extract_mp3_tags(
     Files that are saved already are not read again. With several ``installments`` the work is saved in that
     many steps, so that a stop loses less. ``readers`` decode other formats, by suffix.
     """
-    heads, folder = InputTables(spark, data_dir)["mp3_heads"], output_folder(spark, out_dir)
+    heads = InputTables(spark, data_dir)["mp3_heads"]
+    return _read_unsaved(heads, lambda some: tags_from_heads(some, readers or {}), out_dir, installments)
+
+
+def read_library_tags(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    conventions: Conventions = DEFAULTS,
+    music_dir: str = LISTED_ROOT,
+    readers: Mapping[str, TagReader] | None = None,
+    installments: int = 1,
+) -> DataFrame:
+    """As ``extract_mp3_tags``, for the audio files of ``library_files``, which are mounted at ``music_dir``."""
+    audio = InputTables(spark, data_dir)["library_files"].where(is_audio(conventions))
+    return _read_unsaved(audio, lambda some: tags_from_files(some, music_dir, readers or {}), out_dir, installments)
+
+
+def _read_unsaved(
+    files: DataFrame, read: Callable[[DataFrame], DataFrame], out_dir: str | None, installments: int
+) -> DataFrame:
+    spark = files.sparkSession
+    folder = output_folder(spark, out_dir)
     saved = latest(spark, folder)
     for installment in range(installments):
-        unread = heads.where(f"pmod(xxhash64(path), {installments}) = {installment}")
+        unread = files.where(f"pmod(xxhash64(path), {installments}) = {installment}")
         with publish(spark, folder, saved) as saved:
             if "raw_tags" in saved:
                 unread = unread.join(saved["raw_tags"], "path", "left_anti")
-            saved.append("raw_tags", read_tags(unread, readers))
-    return (
-        saved["raw_tags"]
-        .selectExpr(
-            "path",
-            "error IS NOT NULL AS failed",
-            *(f"{first_value(key)} AS {key}" for key in TEXT_FRAMES.values()),
-            f"if(error IS NULL, {has_comment_frame('raw_keys')}, NULL) AS has_comment",
-            "picture.mime AS picture_mime",
-            "bigint(length(picture.data)) AS picture_bytes",
-        )
-        .join(heads, "path", "left_semi")
+            saved.append("raw_tags", read(unread))
+    summaries = saved["raw_tags"].selectExpr(
+        "path",
+        "error IS NOT NULL AS failed",
+        *(f"{first_value(key)} AS {key}" for key in TEXT_FRAMES.values()),
+        f"if(error IS NULL, {has_comment_frame('raw_keys')}, NULL) AS has_comment",
+        "picture.mime AS picture_mime",
+        "bigint(length(picture.data)) AS picture_bytes",
     )
+    return summaries.join(files, "path", "left_semi")

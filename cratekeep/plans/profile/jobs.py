@@ -39,6 +39,11 @@ def approx_format_quantiles(spark: SparkSession, data_dir: str, conventions: Con
     return estimates.format_quantiles(Library.open(spark, data_dir, conventions))
 
 
+def format_histograms(spark: SparkSession, data_dir: str, conventions: Conventions = DEFAULTS) -> DataFrame:
+    """Binned track sizes, sizes per minute and lengths for each album format, ready for charting."""
+    return profiles.histograms_by_format(Library.open(spark, data_dir, conventions))
+
+
 def library_overview(spark: SparkSession, data_dir: str, conventions: Conventions = DEFAULTS) -> DataFrame:
     """The collection by format and decade, with subtotals and a grand total."""
     return profiles.overview(Library.open(spark, data_dir, conventions))

@@ -1,8 +1,8 @@
 """All repairs in their order, each working on the library that the one before left.
 
-Years come first because filling dates trusts the checked folder, and placeholders come before the artist
-review so that curators' decisions have the last word. Decisions and exceptions follow their albums through
-folder renames, so an early stage cannot orphan the input of a later one.
+The automatic repairs come first. Curators' decisions then apply to the findings that remain, and the others
+are saved as rejected. Decisions and exceptions follow their albums through folder renames, so a rename in an
+early stage cannot orphan the input of a later one.
 """
 
 from functools import reduce
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cratekeep.conventions import Conventions
 from cratekeep.functions.sql import columns
-from cratekeep.operators import audits, changes, discs, edits, reviews, tag_cleanup, years
+from cratekeep.operators import audits, changes, decisions, discs, edits, reviews, tag_cleanup, years
 from cratekeep.operators.library import EXCEPTION_COLUMNS, TRACK_COLUMNS, Library, SavedCatalog
 from cratekeep.plans.catalog.jobs import save_catalog
 from cratekeep.plans.covers.jobs import repair_covers
@@ -68,23 +68,28 @@ class FullRepair:
 
     def _repair_names(self, out: Draft) -> None:
         library = self._cataloged(out)
-        accepted = Review.of(library, [*audits.ARTIST_RULES, "album_name"]).accepted
+        review = Review.of(library, [*audits.ARTIST_RULES, "album_name"])
+        accepted = review.accepted
         renames = reviews.artist_renames(library, accepted).union(reviews.album_renames(library, accepted))
         out.save_all(
             names_tag_changes=reviews.as_tag_changes(reviews.retagged_names(library, accepted)),
             names_file_changes=changes.renames(renames, "seq"),
             names_flagged=reviews.flag_report(library, accepted),
+            names_rejected_decisions=decisions.refused(review.routed),
+            names_refused_renames=reviews.refused_renames(renames),
             names_exceptions=reviews.merged_exceptions(library, accepted).select(*EXCEPTION_COLUMNS),
         )
         self._retag_and_rename(out, out["names_tag_changes"], out["names_file_changes"], out["names_exceptions"])
 
     def _repair_discs(self, out: Draft) -> None:
         library = self._cataloged(out)
-        accepted = Review.of(library, ["mixed_discs"]).accepted
+        review = Review.of(library, ["mixed_discs"])
+        accepted = review.accepted
         exceptions = reviews.merged_exceptions(library, accepted).select(*EXCEPTION_COLUMNS)
         out.save_all(
             discs_tag_changes=reviews.as_tag_changes(discs.retagged_discs(library, accepted)),
             discs_flagged=reviews.flag_report(library, accepted),
+            discs_rejected_decisions=decisions.refused(review.routed).union(discs.malformed_requests(accepted)),
             album_exceptions=exceptions,
             exceptions=exceptions,
         )

@@ -1,4 +1,4 @@
-"""Jobs that clean up tags without asking, preview all automatic repairs, or repair the whole library."""
+"""Jobs that clean up without asking, preview all automatic repairs, or repair the whole library."""
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from cratekeep.conventions import DEFAULTS, Conventions
-from cratekeep.operators import changes, covers, tag_cleanup, years
+from cratekeep.operators import changes, covers, folder_names, tag_cleanup, years
 from cratekeep.operators.library import Library
 from cratekeep.plans.repair.full_repair import FullRepair
 from cratekeep.sources.snapshots import publish
@@ -48,6 +48,20 @@ def drop_tag_keys(
     return outcomes
 
 
+def fix_folder_names(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, conventions: Conventions = DEFAULTS
+) -> DataFrame:
+    """Rename badly named album folders after their tracks' tags, so that the next build catalogs them.
+
+    Saves ``outcomes`` and ``file_changes``.
+    """
+    library = Library.open(spark, data_dir, conventions)
+    with publish(spark, out_dir) as out:
+        outcomes = out.save("outcomes", folder_names.names_from_tags(library))
+        out.save("file_changes", changes.renames(outcomes))
+    return outcomes
+
+
 def repair_summary(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, conventions: Conventions = DEFAULTS
 ) -> DataFrame:

@@ -129,12 +129,12 @@ def review_disc_numbers(
 
 
 def save_review(out: Draft, review: Review, retagged: DataFrame, **further_tables: DataFrame) -> None:
-    """Write ``tag_changes``, ``flagged``, ``rejects`` and ``pending``, and add to the saved ``exceptions``."""
+    """Write ``tag_changes``, ``flagged``, ``rejected_decisions`` and ``pending``, and add to ``exceptions``."""
     out.save_all(
         tag_changes=reviews.as_tag_changes(retagged),
         exceptions=_exceptions_after(out, reviews.merged_exceptions(review.library, review.accepted)),
         flagged=reviews.flag_report(review.library, review.accepted),
-        rejects=decisions.refused(review.routed),
+        rejected_decisions=decisions.refused(review.routed),
         pending=decisions.pending(review.findings, review.routed),
         **further_tables,
     )
@@ -144,7 +144,7 @@ def review_artist_renames(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, conventions: Conventions = DEFAULTS
 ) -> DataFrame:
     """Plan the artist folder renames that curators asked for. Saves ``file_changes`` and ``refused_renames``."""
-    review = Review.of(_open_for_review(spark, data_dir, conventions), audits.ARTIST_RULES)
+    review = _review_of_action(Library.open(spark, data_dir, conventions), audits.ARTIST_RULES, "rename_artist")
     with publish(spark, out_dir) as out:
         out.save("renames", reviews.artist_renames(review.library, review.accepted))
         return _queue_renames(out)
@@ -154,7 +154,7 @@ def review_album_renames(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, conventions: Conventions = DEFAULTS
 ) -> DataFrame:
     """Plan the album folder renames that curators asked for. Saves ``file_changes`` and ``refused_renames``."""
-    review = Review.of(_open_for_review(spark, data_dir, conventions), ["album_name"])
+    review = _review_of_action(Library.open(spark, data_dir, conventions), ["album_name"], "rename_album")
     with publish(spark, out_dir) as out:
         out.save("renames", reviews.album_renames(review.library, review.accepted))
         return _queue_renames(out)
@@ -181,7 +181,7 @@ def review_flag_report(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, conventions: Conventions = DEFAULTS
 ) -> DataFrame:
     """The findings that curators flagged, with their tag variants and the note. Saves ``flagged``."""
-    review = Review.of(_open_for_review(spark, data_dir, conventions))
+    review = _review_of_action(Library.open(spark, data_dir, conventions), audits.REVIEW_RULES, "flag")
     with publish(spark, out_dir) as out:
         return out.save("flagged", reviews.flag_report(review.library, review.accepted))
 
@@ -211,6 +211,13 @@ def _open_for_review(spark: SparkSession, data_dir: str, conventions: Convention
     return Library.open(spark, data_dir, conventions).storing_tracks(*audits.REVIEWED_COLUMNS)
 
 
+def _review_of_action(library: Library, rules: Sequence[str], action: str) -> Review:
+    """The review of only those albums for which someone asked for the action, usually a small share."""
+    asked = library.tables["review_decisions"].where(f"action = '{action}'").select("album_path").distinct()
+    part = library.restricted_to(materialize(library.albums.join(asked, "album_path")))
+    return Review.of(part.storing_tracks(*audits.REVIEWED_COLUMNS), rules)
+
+
 def _save_worklist(worklist: DataFrame, out_dir: str | None) -> DataFrame:
     with publish(worklist.sparkSession, out_dir) as out:
         return out.save("worklist", worklist)

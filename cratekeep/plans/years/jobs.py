@@ -126,7 +126,8 @@ def year_repair_until_stable(
     """
     inputs = InputTables(spark, data_dir)
     library = Library(inputs, conventions)
-    stages = Stages(spark, out_dir, inputs.fingerprint("library_files", "raw_tags", "album_info", "album_pages"), conventions)
+    fingerprint = inputs.fingerprint("library_files", "raw_tags", "album_info", "album_pages")
+    stages = Stages(spark, out_dir, fingerprint, conventions)
 
     def prepare(out: Draft) -> None:
         dated = library.tracks.select("path", "album_path", *years.DATED_COLUMNS)

@@ -1,6 +1,6 @@
 WITH matched AS (
     SELECT line_no,
-           regexp_extract(line || ',', '^' || repeat('("(?:[^"]|"")*"|[^",]*),', 5) || '$',
+           regexp_extract(line || ',', '^' || repeat('("(?:[^"]|"")*"|[^",\r\n]*),', 5) || '$',
                           ['a', 'b', 'c', 'd', 'e']) AS raw
     FROM year_review
     WHERE line <> '' AND line <> 'album_path,year,tagged,release_year,result'

@@ -2,7 +2,7 @@
 
 import re
 from collections.abc import Iterator
-from typing import NamedTuple
+from typing import BinaryIO, NamedTuple
 
 # The text frames that the catalog uses, and their tag keys.
 TEXT_FRAMES = {
@@ -44,6 +44,12 @@ class FileTags(NamedTuple):
     duration_s: int | None = None
 
 
+def leading_tag(file: BinaryIO) -> bytes:
+    """As many bytes from the start of a file as its tag claims to have."""
+    header = file.read(_HEADER_BYTES)
+    return header + file.read(_seven_bit_number(header[6:])) if header.startswith(b"ID3") else header
+
+
 def read_id3(head: bytes) -> FileTags:
     """Decode a tag, the first of repeated frames winning. Raises ValueError if it is absent or damaged."""
     texts: dict[str, list[str]] = {}

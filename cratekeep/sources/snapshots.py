@@ -43,9 +43,11 @@ class _Table:
 class Snapshot(Mapping[str, DataFrame]):
     """The tables of one publication by name, and the notes that its job left."""
 
-    def __init__(self, spark: SparkSession, folder: str, tables: dict[str, _Table], notes: dict[str, Any]):
+    def __init__(self, spark: SparkSession, folder: str, version: str, tables: dict[str, _Table], notes: dict):
         self._spark = spark
+        self._storage = Storage(spark)
         self._folder = folder
+        self._version = version
         self._tables = tables
         self.notes = notes
 
@@ -81,6 +83,13 @@ class Snapshot(Mapping[str, DataFrame]):
         part = self.notes.get("attachments", {}).get(name)
         return f"{self._folder}/{part}" if part else None
 
+    def obsolete_folders(self) -> list[str]:
+        """The earlier publications of which this snapshot uses nothing, and which are therefore safe to retire."""
+        used = [part for table in self._tables.values() for part in table.parts + table.patches]
+        needed = {part.partition("/")[0] for part in [*used, *self.notes.get("attachments", {}).values()]}
+        earlier = [version for version in _versions(self._storage, self._folder) if version < self._version]
+        return [f"{self._folder}/{version}" for version in earlier if version not in needed]
+
     def register_views(self) -> None:
         """Make every table available to ``spark.sql`` under its name."""
         for name, rows in self.items():
@@ -95,11 +104,9 @@ class Draft(Snapshot):
 
     def __init__(self, spark: SparkSession, folder: str, base: Snapshot | None):
         tables, notes = ({}, {}) if base is None else (dict(base._tables), dict(base.notes))
-        super().__init__(spark, folder, tables, {**notes, "seconds": {}})
-        self._storage = Storage(spark)
-        versions = _versions(self._storage, folder)
+        versions = _versions(Storage(spark), folder)
         number = int(versions[-1].partition("-")[0]) + 1 if versions else 1
-        self._version = f"{number:08d}-{uuid4().hex[:8]}"
+        super().__init__(spark, folder, f"{number:08d}-{uuid4().hex[:8]}", tables, {**notes, "seconds": {}})
 
     def declare(self, name: str, schema: str) -> None:
         """Start a table without rows."""
@@ -198,7 +205,7 @@ def latest(spark: SparkSession, folder: str | None) -> Snapshot | None:
         if storage.exists(location):
             manifest = json.loads(storage.read_text(location))
             tables = {name: _Table(**table) for name, table in manifest["tables"].items()}
-            return Snapshot(spark, folder, tables, manifest["notes"])
+            return Snapshot(spark, folder, version, tables, manifest["notes"])
     return None
 
 
@@ -227,7 +234,7 @@ class Stages:
         self._folder = output_folder(spark, folder)
         previous = latest(spark, folder)
         if previous is None or previous.notes.get("inputs") != fingerprint:
-            previous = Snapshot(spark, self._folder, {}, {"inputs": fingerprint, "finished": []})
+            previous = Snapshot(spark, self._folder, "", {}, {"inputs": fingerprint, "finished": []})
         self.saved = previous
 
     def run(self, name: str, work: Callable[..., None], *arguments: Any) -> Snapshot:

@@ -1,4 +1,4 @@
-"""The input tables of a data folder, read with their declared schemas."""
+"""The input tables of a job, read with their declared schemas."""
 
 import re
 from collections.abc import Iterator, Mapping
@@ -6,8 +6,12 @@ from collections.abc import Iterator, Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from cratekeep.sources import schemas
+from cratekeep.sources.snapshots import Snapshot, latest
 from cratekeep.sources.storage import Storage
 
+# The names under which jobs publish what other jobs take as input, where the two differ.
+_PUBLISHED_AS = {"tag_edits": "tag_changes", "file_edits": "file_changes", "album_exceptions": "exceptions"}
+
 _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
 # Stamps of the tables whose footers were found to match, so that each version is inspected only once.
@@ -19,22 +23,27 @@ class SchemaMismatch(ValueError):
 
 
 class InputTables(Mapping[str, DataFrame]):
-    """``<folder>/<name>.parquet``, a file or a folder of files, for each declared table.
+    """The declared tables in a data folder, or in the first of several comma-separated folders that has each.
 
-    A table is opened when it is first asked for, so a job needs only those that it reads.
+    A folder holds a table as ``<name>.parquet``, a file or a folder of files, or as part of a snapshot that a
+    job published there. So ``"fixes,library"`` lays one job's output over the library for the next job.
+    A table is opened when it is first asked for, and a job needs only those that it reads.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, data_dir: str):
         self._spark = spark
         self._storage = Storage(spark)
-        self._folder = str(folder).rstrip("/")
+        self._folders = [folder.rstrip("/") for folder in str(data_dir).split(",")]
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            rows = self._spark.read.schema(schemas.ddl(name)).parquet(self._location(name))
-            self._verify(name)
-            self._opened[name] = rows
+            schema, source = schemas.ddl(name), self._find(name)
+            if isinstance(source, Snapshot):
+                self._opened[name] = source[_PUBLISHED_AS.get(name, name)]
+            else:
+                self._verify(name, source)
+                self._opened[name] = self._spark.read.schema(schema).parquet(source)
         return self._opened[name]
 
     def __iter__(self) -> Iterator[str]:
@@ -44,34 +53,50 @@ class InputTables(Mapping[str, DataFrame]):
         return len(schemas.TABLES)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """A table as a stream of the files that arrive in it."""
+        """A table as a stream of the files that arrive in ``<name>.parquet``."""
+        location = self._find(name)
+        if isinstance(location, Snapshot):
+            raise ValueError(f"{name} is part of a snapshot, to which no files are ever added")
         reader = self._spark.readStream.schema(schemas.ddl(name))
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        location = self._location(name)
         if self._storage.is_folder(location):
             return reader.parquet(location)
         # File streams take folders and patterns only, so a single file is named by a pattern.
         return reader.parquet(_GLOB_CHARACTER.sub(r"\\\g<0>", location[:-1]) + f"[{location[-1]}]")
 
-    def fingerprint(self, *names: str) -> str:
-        """Text that changes whenever one of the tables is rewritten."""
-        return "|".join(self._storage.stamp(self._location(name)) for name in names)
-
-    def _location(self, name: str) -> str:
-        return f"{self._folder}/{name}.parquet"
-
-    def _verify(self, name: str) -> None:
+    def fingerprint(self, *names: str) -> list[str]:
+        """Texts that change whenever one of the tables is rewritten."""
+        stamps = []
+        for name in names:
+            source = self._find(name)
+            if isinstance(source, Snapshot):
+                stamps += source.locations(_PUBLISHED_AS.get(name, name))
+            else:
+                stamps.append(self._storage.stamp(source))
+        return stamps
+
+    def _find(self, name: str) -> str | Snapshot:
+        """The location of a plain table, or the snapshot that holds it."""
+        for folder in self._folders:
+            if self._storage.exists(location := f"{folder}/{name}.parquet"):
+                return location
+            snapshot = latest(self._spark, folder)
+            if snapshot is not None and _PUBLISHED_AS.get(name, name) in snapshot:
+                return snapshot
+        raise FileNotFoundError(f"there is no table {name} in {' or '.join(self._folders)}")
+
+    def _verify(self, name: str, location: str) -> None:
         """Stop on a mismatch: Spark would quietly read a missing column as nulls."""
-        stamp = self.fingerprint(name)
+        stamp = self._storage.stamp(location)
         if stamp in _verified:
             return
-        stored = dict(self._spark.read.parquet(self._location(name)).dtypes)
+        stored = dict(self._spark.read.parquet(location).dtypes)
         problems = [
             f"{column} is {stored.get(column, 'missing')}, expected {kind}"
             for column, kind in schemas.TABLES[name].items()
             if stored.get(column) != kind
         ]
         if problems:
-            raise SchemaMismatch(f"{self._location(name)}: {'; '.join(problems)}")
+            raise SchemaMismatch(f"{location}: {'; '.join(problems)}")
         _verified.add(stamp)

@@ -1,7 +1,12 @@
-"""Turning the bytes of audio files into the ``raw_tags`` table on the executors."""
+"""Turning the bytes of audio files into the ``raw_tags`` table on the executors.
+
+``readers`` map suffixes such as ``.ogg`` to the function that decodes them; all other files are read as MP3.
+Whatever goes wrong with a file becomes its ``error`` and never fails the task.
+"""
 
 import posixpath
 from collections.abc import Callable, Iterator, Mapping
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -9,31 +14,51 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cratekeep.sources import schemas
-from cratekeep.sources.id3 import FileTags, read_id3
+from cratekeep.sources.id3 import FileTags, leading_tag, read_id3
+from cratekeep.sources.tree import LISTED_ROOT, spread_for_io
 
 TagReader = Callable[[bytes], FileTags]
 
+# Rows may carry pictures of several megabytes, so they are handed back in small batches.
+_BATCH_ROWS = 256
+
+
+def tags_from_heads(heads: DataFrame, readers: Mapping[str, TagReader]) -> DataFrame:
+    """One ``raw_tags`` row for each ``path`` and ``head``, the leading bytes of the file."""
+    return _decoded(heads.select("path", "head"), lambda row: row["head"] or b"", readers)
 
-def read_tags(heads: DataFrame, readers: Mapping[str, TagReader] | None = None) -> DataFrame:
-    """One ``raw_tags`` row for each ``path`` and ``head``, the leading bytes of the file.
 
-    ``readers`` maps suffixes such as ``.ogg`` to the function that decodes them; all other files are read
-    as MP3. Whatever goes wrong with a file becomes its ``error`` and never fails the task.
+def tags_from_files(files: DataFrame, root: str, readers: Mapping[str, TagReader]) -> DataFrame:
+    """One ``raw_tags`` row for each listed ``path``, read from the tree that is mounted at ``root``.
+
+    Of an MP3 only the tag is fetched. A reader for another format gets the whole file.
     """
+
+    def fetch(row: dict) -> bytes:
+        with open(root + row["path"].removeprefix(LISTED_ROOT), "rb") as file:
+            return file.read() if _suffix(row["path"]) in readers else leading_tag(file)
+
+    return _decoded(spread_for_io(files.select("path")), fetch, readers)
+
+
+def _decoded(files: DataFrame, fetch: Callable[[dict], bytes], readers: Mapping[str, TagReader]) -> DataFrame:
     schema = StructType.fromDDL(schemas.ddl("raw_tags"))
     arrow_schema = to_arrow_schema(schema)
-    by_suffix = dict(readers or {})
 
-    def read_file(path: str, head: bytes | None) -> dict:
-        reader = by_suffix.get(posixpath.splitext(path)[1], read_id3)
+    def read_file(row: dict) -> dict:
+        reader = readers.get(_suffix(row["path"]), read_id3)
         try:
-            return {"path": path, **reader(head or b"")._asdict()}
+            return {"path": row["path"], **reader(fetch(row))._asdict()}
         except Exception as error:
-            return {"path": path, "error": f"{type(error).__name__}: {error}"}
+            return {"path": row["path"], "error": f"{type(error).__name__}: {error}"}
 
     def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = map(read_file, batch["path"].to_pylist(), batch["head"].to_pylist())
-            yield pa.RecordBatch.from_pylist(list(rows), schema=arrow_schema)
+        rows = (read_file(row) for batch in batches for row in batch.to_pylist())
+        for some in batched(rows, _BATCH_ROWS):
+            yield pa.RecordBatch.from_pylist(list(some), schema=arrow_schema)
+
+    return files.mapInArrow(read_batches, schema)
+
 
-    return heads.select("path", "head").mapInArrow(read_batches, schema)
+def _suffix(path: str) -> str:
+    return posixpath.splitext(path)[1]

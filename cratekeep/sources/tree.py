@@ -19,6 +19,9 @@ from cratekeep.functions.paths import depth_of, name_of, parent_of
 from cratekeep.functions.sql import literal
 from cratekeep.sources.workspace import materialize
 
+# What listings call the top of the tree, wherever it is mounted.
+LISTED_ROOT = "/music"
+
 # The extended attribute in which Linux shows the DOS attributes of a file on an SMB share.
 DOS_ATTRIBUTES = "user.cifs.dosattrib"
 
@@ -38,10 +41,15 @@ _DETAILS = pa.schema(
 )
 
 
-def scan_tree(
-    spark: SparkSession, root: str, listed_as: str = "/music", names_per_task: int = 100_000
-) -> DataFrame:
-    """Every entry under ``root``, with ``root`` written as ``listed_as``, and a further column ``error``.
+def spread_for_io(names: DataFrame) -> DataFrame:
+    """Deal a table of names out over the whole cluster, as its small size hides the file access to come."""
+    spark = names.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return names.repartition(tasks, *names.columns)
+
+
+def scan_tree(spark: SparkSession, root: str, names_per_task: int = 100_000) -> DataFrame:
+    """Every entry under ``root``, with a further column ``error``.
 
     Rows with an error are the entries or folders that could not be read. Symbolic links are listed but not
     followed.
@@ -51,21 +59,19 @@ def scan_tree(
     fetched after another shuffle, so the files of a huge folder are examined by many tasks.
     """
     root = os.path.abspath(root)
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     pending = spark.range(1, numPartitions=1).selectExpr("'' AS relative")
     waves = []
     while not waves or not pending.isEmpty():
-        folders = pending.repartition(tasks, "relative") if waves else pending
+        folders = spread_for_io(pending) if waves else pending
         walk = partial(_list_folders, root, names_per_task if waves else 0)
         waves.append(materialize(folders.mapInArrow(walk, from_arrow_schema(_NAMES))))
         pending = waves[-1].where("state = 'pending'").select("relative")
     names = reduce(DataFrame.unionByName, waves)
     return (
-        names.where("state = 'found'")
-        .repartition(tasks, "relative")
+        spread_for_io(names.where("state = 'found'").select("relative"))
         .mapInArrow(partial(_describe_entries, root), from_arrow_schema(_DETAILS))
         .unionByName(names.where("state = 'failed'").drop("state"), allowMissingColumns=True)
-        .selectExpr("*", f"concat({literal(listed_as)}, relative) AS path")
+        .selectExpr("*", f"concat({literal(LISTED_ROOT)}, relative) AS path")
         .selectExpr(
             "path",
             f"{parent_of('path')} AS parent",

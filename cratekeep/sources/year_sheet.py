@@ -12,7 +12,7 @@ SHEET_COLUMNS = ("album_path", "year", "tagged", "release_year", "result")
 FAILED_LOOKUP = "failed lookup"
 
 # One RFC 4180 field. The quantifiers are possessive, so long fields cost neither stack nor backtracking.
-_FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
+_FIELD = r'"(?:[^"]++|"")*+"|[^",\r\n]*+'
 _RECORD = r"\A" + ",".join([f"(?:{_FIELD})"] * len(SHEET_COLUMNS)) + r"\z"
 
 # Spreadsheet programs like to turn 1999 into 1999.0.

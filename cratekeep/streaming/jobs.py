@@ -128,7 +128,9 @@ def stream_artist_tallies(
     def merge(out: Draft, winners: DataFrame) -> None:
         arriving = events.artist_audio(events.put_entries(winners), conventions)
         leaving = out["audio"].join(winners, "path", "left_semi")
-        out.upsert("tallies", events.adjusted_tallies(out["tallies"], arriving, leaving), ["artist"])
+        tallies = materialize(events.adjusted_tallies(out["tallies"], arriving, leaving))
+        # An artist who came and went again is in neither the first listing nor the present one.
+        out.upsert("tallies", tallies.where("audio_files > 0 OR file_change < 0"), ["artist"], remove=tallies)
         out.upsert("audio", arriving, ["path"], remove=winners)
 
     return catch_up(events.winning_events(arrivals), out_dir, start, merge)["tallies"]

@@ -1,16 +1,76 @@
-"""Comparing Spark results with each other and with the SQL that restates them."""
+"""Running jobs for the tests, and comparing results with each other and with the SQL that restates them."""
 
 import math
+from collections.abc import Iterable, Iterator
+from concurrent.futures import Executor, Future
+from contextlib import contextmanager
+from inspect import signature
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
+from cratekeep.registry import JOBS
+from cratekeep.sources import snapshots
 from cratekeep.sources.schemas import TABLES
+from cratekeep.sources.snapshots import Snapshot, open_snapshot
 from cratekeep.specs import result_sql
 
 
+class JobRuns:
+    """Runs each job at most once on a data folder, for all the tests that look at its result or its tables."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, out_root: Path, pool: Executor):
+        self.spark = spark
+        self.data_dir = data_dir
+        self._out_root = out_root
+        self._pool = pool
+        self._runs: dict[str, Future] = {}
+
+    def start(self, jobs: Iterable[str]) -> "JobRuns":
+        for job in jobs:
+            if job not in self._runs:
+                self._runs[job] = self._pool.submit(self._run, job)
+        return self
+
+    def result(self, job: str) -> pa.Table:
+        return self.start([job])._runs[job].result()
+
+    def of(self, job: str, prefix: str, *names: str) -> list[tuple]:
+        """Columns of the result rows that are about a path starting with ``prefix``, in the order of their paths."""
+        result = self.result(job)
+        path = "path" if "path" in result.column_names else "album_path"
+        return [row[1:] for row in rows(result, path, *names) if (row[0] or "").startswith(prefix)]
+
+    def out_dir(self, job: str) -> str:
+        self.result(job)
+        return str(self._out_root / job)
+
+    def saved(self, job: str) -> Snapshot:
+        return open_snapshot(self.spark, self.out_dir(job))
+
+    def _run(self, job: str) -> pa.Table:
+        saves = "out_dir" in signature(JOBS[job]).parameters
+        return JOBS[job](self.spark, self.data_dir, *([str(self._out_root / job)] if saves else [])).toArrow()
+
+
+@contextmanager
+def stopped_at(out_dir: str, table: str) -> Iterator[None]:
+    """Expect the block to run a job into ``out_dir``, and stop that job when it comes to write a table."""
+    write = snapshots.write_table
+
+    def write_or_stop(result: DataFrame, folder: str, file_format: str) -> None:
+        if folder.startswith(out_dir) and folder.endswith(f"/{table}"):
+            raise InterruptedError("stopped by the test")
+        write(result, folder, file_format)
+
+    with patch.object(snapshots, "write_table", write_or_stop), pytest.raises(Exception, match="stopped by the test"):
+        yield
+
+
 def run_sql(folder: str, query: str) -> pa.Table:
     """The result of a DuckDB query over the input tables in a folder."""
     with duckdb.connect() as connection:
