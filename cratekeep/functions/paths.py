@@ -57,8 +57,9 @@ def is_audio(conventions: Conventions) -> str:
 
 
 def is_image(conventions: Conventions) -> str:
-    """Whether a listing row is an image file, hidden or not."""
-    return f"(NOT is_dir AND {one_of(ascii_lower(suffix('name')), conventions.image_suffixes)})"
+    """Whether a listing row is an image file, hidden or not. The cheap test for audio settles most rows."""
+    matches = one_of(ascii_lower(suffix("name")), conventions.image_suffixes)
+    return f"if(is_dir OR {is_audio(conventions)}, false, {matches})"
 
 
 def entry_kind(conventions: Conventions) -> str:

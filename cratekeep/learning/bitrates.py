@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cratekeep.functions.sql import columns
-from cratekeep.operators.library import Catalog
+from cratekeep.operators.library import Library
 
 MAX_TIERS = 4
 
@@ -26,9 +26,9 @@ _BAND = "floor(128 * asinh(try_divide(kbps - middle, spread)))"
 _TIER_SCHEMA = "ext string, tier int, from_kbps double, below_kbps double, tier_kbps double"
 
 
-def bit_rates(catalog: Catalog) -> DataFrame:
+def bit_rates(library: Library) -> DataFrame:
     """``path``, ``ext`` and ``kbps`` of the tracks whose rate can be trusted."""
-    measurable = catalog.tracks.where(f"size_bytes > 0 AND duration_s >= {MIN_SECONDS}")
+    measurable = library.tracks_with().where(f"size_bytes > 0 AND duration_s >= {MIN_SECONDS}")
     return measurable.selectExpr("path", "ext", "size_bytes * 0.008D / duration_s AS kbps")
 
 

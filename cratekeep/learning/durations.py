@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from cratekeep.functions.sql import columns
 from cratekeep.learning.evaluation import split
-from cratekeep.operators.library import Catalog
+from cratekeep.operators.library import Library
 from cratekeep.operators.skew import balanced_join
 
 # The groups that a track belongs to, narrowest first.
@@ -18,10 +18,10 @@ _SCOPES = "array(concat('album ', ext, album_path), concat('format ', ext, forma
 _BANDS_PER_E_FOLD = 1000
 
 
-def examples(catalog: Catalog) -> DataFrame:
+def examples(library: Library) -> DataFrame:
     """The tracks that have a size, with their duration as ``actual`` if it is known, and their ``split``."""
     return (
-        catalog.tracks.where("size_bytes > 0")
+        library.tracks_with().where("size_bytes > 0")
         .selectExpr(
             "path", "album_path", "format", "ext", "size_bytes", "if(duration_s > 0, duration_s, NULL) AS actual"
         )

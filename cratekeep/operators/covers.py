@@ -16,7 +16,7 @@ from cratekeep.operators import changes
 from cratekeep.operators.library import IN_ALBUM_DEPTH, Catalog, Library
 from cratekeep.operators.lookups import cover_addresses, latest_fetches
 from cratekeep.operators.ordered import position, with_running
-from cratekeep.operators.skew import HotKeys, balanced_join
+from cratekeep.operators.skew import balanced_join, stored_if_large
 from cratekeep.sources.schemas import LISTING_COLUMNS
 from cratekeep.sources.workspace import materialize
 
@@ -107,24 +107,17 @@ def missing_cover_report(downloaded: DataFrame, search_address: str = SEARCH_ADD
 
 def keep_largest_image(catalog: Catalog, art: DataFrame) -> DataFrame:
     """What happens to each image of an album with hidden ones: the largest stays, visible and well named."""
-    images = art.where("is_image")
+    images = stored_if_large(art.where("is_image").select("path", "album_path", "name", "is_hidden", "size_bytes"))
     albums = (
         images.groupBy("album_path")
         .agg(*columns("bool_or(NOT is_hidden) AS has_cover", "bool_or(is_hidden) AS has_hidden"))
         .where("has_hidden")
         .join(catalog.albums.select("album_path"), "album_path")
     )
-    hot = HotKeys.of(images, "album_path")
-    candidates = hot.join(images, albums, "album_path", by="path").selectExpr(
-        "path",
-        "album_path",
-        "name",
-        "is_hidden",
-        "has_cover",
-        "size_bytes IS NULL AS size_unknown",
-        "-size_bytes AS smallness",
+    candidates = balanced_join(images, albums, "album_path", by="path").selectExpr(
+        "*", "size_bytes IS NULL AS size_unknown", "-size_bytes AS smallness"
     )
-    ranked = with_running(candidates, "album_path", ["size_unknown", "smallness", "name"], hot, size_rank=position())
+    ranked = with_running(candidates, "album_path", ["size_unknown", "smallness", "name"], size_rank=position())
     well_named = one_of(ascii_lower(paths.stem("name")), catalog.conventions.cover_names)
     return ranked.selectExpr(
         "path",

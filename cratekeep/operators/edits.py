@@ -1,7 +1,7 @@
 """Applying queued or planned changes to the tags table and the listing.
 
-Edits are reduced to one effect per path before they meet the large table, which is then read once.
-Repeated rows count once.
+Edits are reduced to one effect per path and stored before they meet the large table. Spark then knows their
+size and, unless they are many, leaves the large table unshuffled. Repeated rows count once.
 """
 
 from pyspark.sql import DataFrame
@@ -10,19 +10,14 @@ from pyspark.sql import functions as F
 from cratekeep.functions import paths
 from cratekeep.functions.sql import columns
 from cratekeep.functions.tags import PICTURE_KEY
-from cratekeep.operators.changes import with_collisions
 from cratekeep.operators.ordered import following, previous, with_running
-from cratekeep.operators.skew import HotKeys, balanced_join
-from cratekeep.sources.schemas import LISTING_COLUMNS, RAW_TAG_COLUMNS
+from cratekeep.operators.skew import HotKeys, balanced_join, stored_if_large
+from cratekeep.sources.schemas import LISTING_COLUMNS
+from cratekeep.sources.workspace import materialize
 
 CHANGES_VALUE = "tag_key IS NOT NULL AND (op = 'delete' OR op = 'set' AND new_value IS NOT NULL)"
 _WELL_FORMED_TAG_EDIT = f"({CHANGES_VALUE}) OR tag_key IS NOT NULL AND op = 'drop_raw'"
 
-_NEW_NAME = paths.name_of("new_path")
-_WELL_FORMED_RENAME = (
-    f"new_path = concat({paths.parent_of('path')}, '/', {_NEW_NAME}) AND {_NEW_NAME} <> '' AND new_path <> path"
-)
-
 
 def tag_effects(tag_edits: DataFrame) -> DataFrame:
     """Per ``edited_path``, its number of well-formed ``edits`` and their net effect, the last of a tag winning.
@@ -44,7 +39,7 @@ def tag_effects(tag_edits: DataFrame) -> DataFrame:
             )
         )
     )
-    return per_key.groupBy(*columns("path AS edited_path")).agg(
+    per_path = per_key.groupBy(*columns("path AS edited_path")).agg(
         *columns(
             "sum(edits) AS edits",
             "collect_list(tag_key) FILTER (WHERE dropped) AS dropped",
@@ -52,6 +47,7 @@ def tag_effects(tag_edits: DataFrame) -> DataFrame:
             "collect_list(struct(tag_key, array(value))) FILTER (WHERE value IS NOT NULL) AS assigned",
         )
     )
+    return materialize(per_path)
 
 
 def edited_tags(raw_tags: DataFrame, effects: DataFrame) -> DataFrame:
@@ -102,7 +98,6 @@ def tag_edit_conflicts(raw_tags: DataFrame, tag_edits: DataFrame) -> DataFrame:
         valid.selectExpr(*queued.columns, "get(tags[tag_key], 0) AS stored"),
         ["path", "tag_key"],
         ["seq"],
-        HotKeys.of(queued, "path", "tag_key"),
         earlier=previous("struct(leaves)"),
         later=following("seq"),
     )
@@ -137,7 +132,7 @@ def file_effects(files: DataFrame, file_edits: DataFrame) -> DataFrame:
         .selectExpr("*", f"{paths.parent_of('path')} AS parent")
     )
     folders = files.where("is_dir").selectExpr("path AS parent", "true AS in_folder")
-    return (
+    return materialize(
         balanced_join(requests, folders, "parent", "left", by="path")
         .join(files.select("path", "is_dir", "is_hidden"), "path", "left")
         .selectExpr(
@@ -197,83 +192,11 @@ def rejected_file_edits(file_edits: DataFrame, effects: DataFrame) -> DataFrame:
     return judged.selectExpr("seq", "path", "op", f"{reason} AS reason").where("reason IS NOT NULL")
 
 
-def counting_renames(files: DataFrame, file_edits: DataFrame) -> DataFrame:
-    """Per listed path, its last well-formed rename and whether that ``collides``."""
-    last = (
-        file_edits.where(f"op = 'rename' AND {_WELL_FORMED_RENAME}")
-        .groupBy("path")
-        .agg(*columns("max(seq) AS seq", "max_by(new_path, seq) AS new_path"))
-    )
-    return with_collisions(last.join(files.select("path"), "path"), files)
-
-
-def rejected_renames(file_edits: DataFrame, counting: DataFrame) -> DataFrame:
-    """The renames that are not carried out, with the reason."""
-    queued = file_edits.where("op = 'rename'").select("seq", "path", "new_path")
-    winners = counting.selectExpr("path", "seq AS winner", "collides")
-    reason = f"""CASE WHEN ({_WELL_FORMED_RENAME}) IS NOT TRUE THEN 'malformed'
-                      WHEN winner IS NULL THEN 'unknown_path'
-                      WHEN seq < winner THEN 'overridden'
-                      WHEN collides THEN 'collision' END"""
-    judged = HotKeys.of(queued, "path").join(queued.distinct(), winners, "path", "left", by="seq")
-    return judged.selectExpr(*queued.columns, f"{reason} AS reason").where("reason IS NOT NULL")
-
-
-def cascade(files: DataFrame, renames: DataFrame) -> DataFrame:
-    """``path``, ``new_path`` and the number of ``renames`` for every entry that the renames move.
-
-    The new place of each folder is worked out once, by looking up each of its ancestors, and then handed to
-    its entries. So there is no prefix join, and the depth costs folders rather than files.
-    """
-    new_names = renames.selectExpr("path", f"{_NEW_NAME} AS new_name")
-    ancestors = (
-        files.select("parent")
-        .distinct()
-        .selectExpr("parent", f"explode(sequence(0, {paths.depth_of('parent')})) AS level")
-        .selectExpr("*", f"{paths.ancestor_at('parent', 'level')} AS path")
-    )
-    segments = "transform(split(parent, '/'), (segment, index) -> coalesce(replaced[index - 1], segment))"
-    moved_folders = (
-        balanced_join(ancestors, new_names, "path", by="parent")
-        .groupBy("parent")
-        .agg(*columns("map_from_entries(collect_list(struct(level, new_name))) AS replaced"))
-        .selectExpr("parent", f"array_join({segments}, '/') AS new_parent", "size(replaced) AS above")
-    )
-    entries = files.select("path", "parent", "name")
-    return (
-        balanced_join(entries, moved_folders, "parent", "left", by="path")
-        .join(new_names, "path", "left")
-        .where("new_parent IS NOT NULL OR new_name IS NOT NULL")
-        .selectExpr(
-            "path",
-            "concat(coalesce(new_parent, parent), '/', coalesce(new_name, name)) AS new_path",
-            "coalesce(above, 0) + int(new_name IS NOT NULL) AS renames",
-        )
-    )
-
-
-def moved_listing(files: DataFrame, moves: DataFrame) -> DataFrame:
-    """The listing after the moves of ``cascade``."""
-    rebuilt = {"parent": paths.parent_of("path"), "name": paths.name_of("path")}
-    return _moved(files, moves).selectExpr(*(f"{rebuilt.get(name, name)} AS {name}" for name in LISTING_COLUMNS))
-
-
-def moved_tags(raw_tags: DataFrame, moves: DataFrame) -> DataFrame:
-    """The tags table after the moves of ``cascade``."""
-    return _moved(raw_tags, moves).select(*RAW_TAG_COLUMNS)
-
-
-def following_moves(rows: DataFrame, column: str, moves: DataFrame, by: str) -> DataFrame:
-    """Rows that point at an entry in ``column``, pointing at its new path. ``by`` tells the rows apart."""
-    targets = moves.selectExpr(f"path AS {column}", "new_path")
-    joined = balanced_join(rows, targets, column, "left", by=by)
-    return joined.withColumn(column, F.expr(f"coalesce(new_path, {column})")).select(rows.columns)
+def surviving_tags(raw_tags: DataFrame, listing: DataFrame) -> DataFrame:
+    """The tag rows of the files that ``edited_listing`` kept. Only paths are shuffled to find the others."""
+    gone = raw_tags.select("path").join(listing.where("status <> 'created'"), "path", "left_anti")
+    return raw_tags.join(stored_if_large(gone), "path", "left_anti")
 
 
 def _with_tag_effects(raw_tags: DataFrame, effects: DataFrame) -> DataFrame:
     return raw_tags.join(effects, F.expr("path = edited_path AND error IS NULL"), "left")
-
-
-def _moved(rows: DataFrame, moves: DataFrame) -> DataFrame:
-    joined = rows.join(moves.select("path", "new_path"), "path", "left")
-    return joined.withColumn("path", F.expr("coalesce(new_path, path)"))

@@ -9,7 +9,7 @@ from cratekeep.functions.tags import first_values
 from cratekeep.operators import audits
 from cratekeep.operators.library import Catalog
 from cratekeep.operators.ordered import following, with_running
-from cratekeep.operators.skew import HotKeys, balanced_join
+from cratekeep.operators.skew import balanced_join
 from cratekeep.sources.schemas import LISTING_COLUMNS
 
 KNOWN_OP = "op IN ('put', 'delete')"
@@ -154,10 +154,9 @@ def confirm_edits(edits: DataFrame, puts: DataFrame) -> DataFrame:
         ),
         allowMissingColumns=True,
     )
-    hot = HotKeys.of(timeline, "path")
     in_time = f"unix_micros(seen.event_time) - unix_micros(queued_at) <= {CONFIRM_WITHIN_SECONDS * 1_000_000}"
     return (
-        with_running(timeline, "path", ["moment", "is_put", "number"], hot, seen=following("put"))
+        with_running(timeline, "path", ["moment", "is_put", "number"], seen=following("put"))
         .where("NOT is_put")
         .selectExpr(
             *edits.columns,

@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame
 from cratekeep.functions.sql import columns
 from cratekeep.functions.text import match_key
 from cratekeep.operators.graphs import chain_ends, connected_components
-from cratekeep.operators.library import Catalog, Library
+from cratekeep.operators.library import Library
 from cratekeep.operators.ordered import previous, with_running
-from cratekeep.operators.skew import HotKeys, balanced_join
+from cratekeep.operators.skew import balanced_join
 from cratekeep.sources.workspace import materialize
 
 ALIAS_TYPE = "Artist Info-AKA"
@@ -22,8 +22,7 @@ SAME_LENGTH_SECONDS = 2
 def alias_groups(library: Library) -> DataFrame:
     """Group the folder and tag names that "also known as" exceptions link, directly or through others."""
     excused = library.exceptions.where(f"type = '{ALIAS_TYPE}'").selectExpr("path AS album_path").distinct()
-    albums = library.albums.join(excused, "album_path")
-    links = library.by_album(library.readable_audio(), albums).where("tagartist <> ''")
+    links = library.restricted_to(library.albums.join(excused, "album_path")).tracks.where("tagartist <> ''")
     folders = library.artists.selectExpr("name", "true AS has_folder").distinct()
     names = materialize(
         connected_components(links.selectExpr("artist AS a", "tagartist AS b"))
@@ -79,14 +78,15 @@ def one_edit_apart(keys: DataFrame) -> DataFrame:
     return pairs.where("levenshtein(key, other_key) = 1")
 
 
-def duplicate_tracks(catalog: Catalog) -> DataFrame:
+def duplicate_tracks(library: Library) -> DataFrame:
     """Tracks that share the match keys of artist and title with another, and the ``best_copy`` among them.
 
     The best copy has the highest bit rate, then the least path. A track whose length is within
     SAME_LENGTH_SECONDS of it is ``redundant``; any other is probably another take and only a ``variant``.
     """
     tracks = materialize(
-        catalog.tracks.where("duration_s > 0 AND size_bytes > 0")
+        library.tracks_with()
+        .where("duration_s > 0 AND size_bytes > 0")
         .selectExpr(
             "path",
             "size_bytes",
@@ -117,12 +117,10 @@ def move_origins(events: DataFrame) -> DataFrame:
     # On the timeline of a path, a departure follows the latest arrival; it sorts before its own arrival.
     arrivals = puts.selectExpr("path", "event_time", "event_id", "true AS arrives", "moved_from IS NOT NULL AS moved")
     departures = moves.selectExpr("moved_from", "event_time", "event_id", "false", "true")
-    timeline = arrivals.union(departures)
     linked = with_running(
-        timeline,
+        arrivals.union(departures),
         "path",
         ["event_time", "event_id", "arrives"],
-        HotKeys.of(timeline, "path"),
         arrival=previous("if(arrives, struct(event_id, moved), NULL)"),
     )
     links = linked.where("NOT arrives").selectExpr(

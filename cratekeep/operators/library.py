@@ -13,7 +13,7 @@ from cratekeep.conventions import DEFAULTS, Conventions
 from cratekeep.functions import paths
 from cratekeep.functions.sql import columns, one_of
 from cratekeep.functions.tags import PICTURE_KEY, TAG_COLUMNS, first_values, has_comment_frame, mebibytes
-from cratekeep.operators.skew import HotKeys, one_to_one_join
+from cratekeep.operators.skew import HotKeys, is_small, one_to_one_join
 from cratekeep.sources.tables import InputTables
 from cratekeep.sources.workspace import materialize
 
@@ -87,8 +87,10 @@ class Library(Catalog):
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str, conventions: Conventions = DEFAULTS) -> Self:
-        """The library whose input tables lie in a folder."""
-        return cls(InputTables(spark, data_dir), conventions)
+        """The library in the folders ``data_dir``. A catalog published there spares deriving albums and tracks."""
+        tables = InputTables(spark, data_dir)
+        saved = tables.current_catalog()
+        return cls(tables, conventions) if saved is None else cls(tables, conventions).with_catalog(saved)
 
     def replacing(self, **tables: DataFrame) -> "Library":
         """The library that results when some input tables are exchanged."""
@@ -98,7 +100,12 @@ class Library(Catalog):
         """The given rows of ``albums`` with only their entries and tags; listing and exceptions stay whole."""
         return _Excerpt(self, albums)
 
-    def with_albums(self, albums: DataFrame) -> "Library":
+    def with_catalog(self, tables: Mapping[str, DataFrame]) -> Self:
+        """The same library, with its albums and tracks read from a catalog that was built from it."""
+        saved = SavedCatalog(tables, self.conventions)
+        return self.with_albums(saved.albums).with_tracks(saved.tracks)
+
+    def with_albums(self, albums: DataFrame) -> Self:
         """The same library, for a caller that has its albums at hand. Call this before deriving anything."""
         other = copy.copy(self)
         other.albums = albums.select(*ALBUM_COLUMNS)
@@ -122,16 +129,28 @@ class Library(Catalog):
         """Join listing rows to a table keyed by ``parent``, spreading crowded folders over tasks."""
         return self.hot_folders.join(entries, per_folder, "parent", how, by="path")
 
+    @cached_property
+    def _outline(self) -> DataFrame:
+        """The top three levels of folders, and a nameless file in each album folder that holds audio.
+
+        This is all that decides what is an album, so a large listing is read once for it rather than per level.
+        """
+        relevant = f"depth <= 3 AND (is_dir OR depth = 3 AND {paths.is_audio(self.conventions)})"
+        of_folders = (f"if(is_dir, {name}, NULL) AS {name}" for name in ("path", "name", "modified"))
+        if is_small(self.files):
+            return self.files.where(relevant)
+        return materialize(self.files.where(relevant).selectExpr("parent", "depth", "is_dir", *of_folders).distinct())
+
     @cached_property
     def artists(self) -> DataFrame:
         """The artist folders: ``name``, ``path`` and ``modified``."""
         excluded = one_of("name", self.conventions.excluded_folders)
-        return self.files.where(f"depth = 1 AND is_dir AND NOT {excluded}").select("name", "path", "modified")
+        return self._outline.where(f"depth = 1 AND is_dir AND NOT {excluded}").select("name", "path", "modified")
 
     @cached_property
     def artist_subfolders(self) -> DataFrame:
         """The folders directly in an artist's folder, well named or not: ``path``, ``name``, ``artist``."""
-        folders = self.files.where("depth = 2 AND is_dir")
+        folders = self._outline.where("depth = 2 AND is_dir")
         owners = self.artists.selectExpr("path AS parent", "name AS artist")
         return self.by_parent(folders, owners).select("path", "name", "artist")
 
@@ -143,8 +162,8 @@ class Library(Catalog):
             "artist",
             *(f"{paths.folder_part('name', part)} AS {part}" for part in ("title", "year", "format")),
         )
-        inner = self.files.where("depth = 3")
-        with_audio = inner.where(paths.is_audio(self.conventions)).select("parent").distinct()
+        inner = self._outline.where("depth = 3")
+        with_audio = inner.where("NOT is_dir").select("parent").distinct()
         discs = self.by_parent(inner.where("is_dir"), with_audio, "left_anti").select("parent", "path", "name")
         members = discs.unionByName(with_audio.selectExpr("parent", "parent AS path", "NULL AS name"))
         return materialize(
@@ -207,7 +226,7 @@ class Library(Catalog):
         return one_to_one_join(self.audio, tags, "path")
 
     def tracks_with(self, *tag_expressions: str) -> DataFrame:
-        """The tracks, with further columns as in ``readable_audio``."""
+        """The tracks straight from the inputs, with ``size_bytes`` and further columns as in ``readable_audio``."""
         return self.by_album(self.readable_audio(*tag_expressions), self.albums)
 
     @cached_property
@@ -228,8 +247,8 @@ class _Excerpt(Library):
         super().__init__(whole.tables, whole.conventions)
         self._whole = whole
         self.hot_folders = whole.hot_folders
-        self.albums = albums.select(*ALBUM_COLUMNS)
-        chosen = albums.select("album_path")
+        self.albums = materialize(albums.select(*ALBUM_COLUMNS))
+        chosen = self.albums.select("album_path")
         self.entries = self.by_album(whole.entries, chosen, "left_semi")
         placed_tags = whole.tags.selectExpr("*", f"{paths.parent_of('path')} AS album_path")
         self.tags = self.by_album(placed_tags, chosen, "left_semi").drop("album_path")
@@ -244,11 +263,15 @@ class SavedCatalog(Catalog):
     """A catalog that an earlier build published as the tables ``albums``, ``tracks`` and ``exceptions``."""
 
     def __init__(self, tables: Mapping[str, DataFrame], conventions: Conventions = DEFAULTS):
+        self._tables = tables
         self.conventions = conventions
         self.albums = tables["albums"].select(*ALBUM_COLUMNS)
-        self.exceptions = tables["exceptions"]
         self.image_counts = tables["albums"].selectExpr(
             "album_path", "coalesce(images, 0) AS images", "coalesce(hidden, 0) AS hidden"
         )
         self.hot_folders = HotKeys.of(tables["tracks"], "album_path")
         self.tracks = self.by_album(tables["tracks"], self.albums.drop("artist", "album"))
+
+    @cached_property
+    def exceptions(self) -> DataFrame:
+        return self._tables["exceptions"]

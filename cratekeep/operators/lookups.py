@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from cratekeep.functions.sql import columns
 from cratekeep.functions.text import year_number
 from cratekeep.functions.web import json_string, release_date_text
-from cratekeep.operators.skew import balanced_join
+from cratekeep.operators.skew import balanced_join, stored_if_large
 
 # The answers list a cover in rising sizes; the third is the one that players show well.
 _COVER_ADDRESS = ".album.image[2]['#text']"
@@ -29,7 +29,7 @@ def release_dates(album_info: DataFrame, album_pages: DataFrame) -> DataFrame:
     )
     return (
         balanced_join(
-            latest_fetches(links, ["artist", "album"], "url"),
+            stored_if_large(latest_fetches(links, ["artist", "album"], "url")),
             latest_fetches(dates, ["url"], "has_page", "release_text").drop("fetched_at"),
             "url",
             "left",

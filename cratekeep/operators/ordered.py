@@ -7,11 +7,11 @@ row per block carries counts or values across the block borders. Without hot key
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cratekeep.functions.sql import columns
-from cratekeep.operators.skew import HotKeys, key_columns
+from cratekeep.operators.skew import HotKeys, key_columns, stored_if_large
 from cratekeep.sources.workspace import materialize
 
 
@@ -58,11 +58,10 @@ def _nearest(value: str, shift: str, outermost: str) -> Running:
     )
 
 
-def with_running(
-    rows: DataFrame, key: str | Sequence[str], order: Sequence[str], hot: HotKeys, **outputs: Running
-) -> DataFrame:
+def with_running(rows: DataFrame, key: str | Sequence[str], order: Sequence[str], **outputs: Running) -> DataFrame:
     """Add a column per calculation. The ascending ``order`` columns must tell a group's rows apart."""
-    key = key_columns(key)
+    rows, key = stored_if_large(rows), key_columns(key)
+    hot = HotKeys.of(rows, *key)
     group, ordering = ", ".join(key), ", ".join(order)
     if not hot:
         window = f"OVER (PARTITION BY {group} ORDER BY {ordering})"
@@ -82,7 +81,7 @@ def with_running(
         combined.append(run.combined.format(within=f"_{name}", across=f"_across_{name}") + f" AS {name}")
 
     # Block borders come from sampling, so the blocks are stored before they are read twice.
-    blocks = _in_blocks(materialize(rows), key, order, hot)
+    blocks = _in_blocks(rows, key, order, hot)
     blocks = materialize(blocks.selectExpr("*", f"row_number() {in_block} AS _row", *within))
     # Structs are equal even if they hold nulls, and a null key is a group like any other.
     piece = f"struct({group}, _block) AS _piece"
@@ -95,15 +94,17 @@ def with_running(
     return blocks.selectExpr("*", piece).join(borders, "_piece", "left").selectExpr(*rows.columns, *combined)
 
 
-def joined_in_order(rows: DataFrame, key: str, order: str, hot: HotKeys, **values: str) -> DataFrame:
+def joined_in_order(rows: DataFrame, key: str, order: str, **values: str) -> DataFrame:
     """Per group, the non-null values of each expression joined with commas; null if there are none.
 
     A hot group is sorted and joined block by block, so only the finished text passes through one task.
     """
 
-    def joined(items: dict[str, str], by: str) -> list:
+    def joined(items: dict[str, str], by: str) -> list[Column]:
         return columns(*(f"listagg({v}, ',') WITHIN GROUP (ORDER BY {by}) AS {n}" for n, v in items.items()))
 
+    rows = stored_if_large(rows)
+    hot = HotKeys.of(rows, key)
     if not hot:
         return rows.groupBy(key).agg(*joined(values, order))
     pieces = _in_blocks(rows, [key], [order], hot).groupBy(key, "_block").agg(*joined(values, order))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cratekeep.sources.storage import largest_input_bytes
+from cratekeep.sources.workspace import materialize
 
 # A key with more rows than this is hot, and is cut into slices of at most this many rows.
 SLICE_ROWS_SETTING = "spark.cratekeep.skew.sliceRows"
@@ -40,10 +41,9 @@ class HotKeys:
     @classmethod
     def of(cls, rows: DataFrame, *key: str) -> Self:
         """Count rows per key. This runs ``rows``, so pass a stored table or a cheap view of one."""
-        settings = rows.sparkSession.conf
-        if largest_input_bytes(rows) < int(settings.get(SMALL_INPUT_SETTING, str(DEFAULT_SMALL_INPUT_BYTES))):
+        if is_small(rows):
             return cls()
-        slice_rows = int(settings.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+        slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
         heaviest = (
             rows.selectExpr(f"{_hash(key)} AS key_hash")
             .groupBy("key_hash")
@@ -86,6 +86,17 @@ class HotKeys:
         return spread.join(repeated, [*key, "_slice"], how).drop("_slice")
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether all the tables behind a DataFrame are so small that skew and repeated reading cost nothing."""
+    limit = int(rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(DEFAULT_SMALL_INPUT_BYTES)))
+    return largest_input_bytes(rows) < limit
+
+
+def stored_if_large(rows: DataFrame) -> DataFrame:
+    """Rows that were costly to compute, in a form that is cheap to measure before they are used."""
+    return rows if is_small(rows) else materialize(rows)
+
+
 def balanced_join(
     rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner", *, by: str
 ) -> DataFrame:

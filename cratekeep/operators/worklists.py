@@ -52,7 +52,7 @@ def mixed_disc_tracks(catalog: Catalog) -> DataFrame:
 def numbered_tracks(catalog: Catalog, albums: DataFrame, *names: str) -> DataFrame:
     """``path``, ``album_path``, ``position`` in path order and the named columns, for the given albums."""
     tracks = catalog.by_album(catalog.tracks, albums).select("path", "album_path", *names)
-    numbered = with_running(tracks, "album_path", ["path"], catalog.hot_folders, position=position())
+    numbered = with_running(tracks, "album_path", ["path"], position=position())
     return numbered.select("path", "album_path", "position", *names)
 
 

@@ -10,6 +10,7 @@ from cratekeep.operators import catalog, events
 from cratekeep.operators.library import TRACK_COLUMNS, Library
 from cratekeep.operators.skew import balanced_join
 from cratekeep.sources.snapshots import Draft, latest, output_folder, publish
+from cratekeep.sources.tables import InputTables
 from cratekeep.sources.workspace import materialize
 
 DEFAULT_CUTOFF = datetime(2024, 5, 1, tzinfo=UTC)
@@ -24,7 +25,7 @@ def catalog_build(
     ``totals``; the snapshot's notes hold the seconds that each took. Exceptions, of the input and of the
     previous snapshot, are the only rows that survive a rebuild.
     """
-    library = _with_saved_exceptions(Library.open(spark, data_dir, conventions), out_dir)
+    library = _with_saved_exceptions(Library(InputTables(spark, data_dir), conventions), out_dir)
     with publish(spark, out_dir) as out:
         save_catalog(out, library, exceptions=library.exceptions, rejects=catalog.rejected_paths(library))
         return out.save("totals", catalog.catalog_totals(out))
@@ -95,7 +96,7 @@ def catalog_partial_scan(
 
     All other albums of the catalog in ``out_dir`` keep their saved rows. Returns the rescanned albums.
     """
-    library = Library.open(spark, data_dir, conventions)
+    library = Library(InputTables(spark, data_dir), conventions)
     chosen = materialize(catalog.albums_to_rescan(library, None if names else since, names))
     part, paths = library.restricted_to(chosen), chosen.select("album_path")
     tracks = materialize(part.tracks.select(*TRACK_COLUMNS))
@@ -134,7 +135,7 @@ def catalog_incremental(
             save_catalog(saved, before)
     with publish(spark, folder, saved) as out:
         affected = materialize(catalog.affected_folders(out["albums"], after.albums, winners))
-        part = after.restricted_to(materialize(after.albums.join(affected, "album_path")))
+        part = after.restricted_to(after.albums.join(affected, "album_path"))
         tracks = materialize(part.tracks.select(*TRACK_COLUMNS))
         changes = out.save("track_changes", catalog.track_differences(_saved_tracks_of(out, affected), tracks))
         current = changes.where("change <> 'delete'").drop("change")

@@ -6,7 +6,7 @@ The inputs are never changed, so a rerun cannot apply an edit twice.
 from pyspark.sql import DataFrame, SparkSession
 
 from cratekeep.conventions import DEFAULTS, Conventions
-from cratekeep.operators import audits, edits
+from cratekeep.operators import audits, edits, renames
 from cratekeep.operators.library import Library, SavedCatalog
 from cratekeep.operators.skew import balanced_join
 from cratekeep.plans.catalog.jobs import save_catalog
@@ -20,7 +20,7 @@ def apply_tag_edits(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Merge the queued tag edits and return every file's tags as text. Saves ``raw_tags`` and ``rejects``."""
     tables = InputTables(spark, data_dir)
     raw_tags, queued = tables["raw_tags"], tables["tag_edits"]
-    effects = materialize(edits.tag_effects(queued))
+    effects = edits.tag_effects(queued)
     with publish(spark, out_dir) as out:
         out.save_all(
             raw_tags=edits.edited_tags(raw_tags, effects), rejects=edits.rejected_tag_edits(raw_tags, queued)
@@ -35,7 +35,7 @@ def apply_file_edits(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """
     tables = InputTables(spark, data_dir)
     files, queued = tables["library_files"], tables["file_edits"]
-    effects = materialize(edits.file_effects(files, queued))
+    effects = edits.file_effects(files, queued)
     listing = edits.edited_listing(files, effects)
     with publish(spark, out_dir) as out:
         out.save_all(
@@ -49,20 +49,20 @@ def apply_file_edits(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def apply_renames(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the queued renames to everything beneath them and return the entries that move.
 
-    Saves ``moves``, the moved ``library_files`` and ``raw_tags``, and ``rejects``.
+    Saves the moved ``library_files`` and ``raw_tags``, and ``rejects``.
     """
     tables = InputTables(spark, data_dir)
     files, raw_tags, queued = tables["library_files"], tables["raw_tags"], tables["file_edits"]
-    counting = materialize(edits.counting_renames(files, queued))
+    counting = materialize(renames.counting_renames(files, queued))
+    relocation = renames.Relocation(files, counting.where("NOT collides"))
     with publish(spark, out_dir) as out:
-        moves = out.save("moves", edits.cascade(files, counting.where("NOT collides")))
         out.save_all(
-            library_files=edits.moved_listing(files, moves),
-            raw_tags=edits.moved_tags(raw_tags, moves),
-            rejects=edits.rejected_renames(queued, counting),
+            library_files=relocation.listing(),
+            raw_tags=relocation.tags(raw_tags),
+            rejects=renames.rejected_renames(queued, counting),
         )
     tagged = raw_tags.selectExpr("path", "true AS has_tags")
-    return moves.join(tagged, "path", "left").fillna({"has_tags": False})
+    return relocation.moves().join(tagged, "path", "left").fillna({"has_tags": False})
 
 
 def tag_edit_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,16 +85,16 @@ def rescan_after_edits(
     stages = Stages(spark, out_dir, fingerprint, conventions)
 
     def edit(out: Draft) -> None:
-        effects = materialize(edits.file_effects(before.files, inputs["file_edits"]))
-        listing = materialize(edits.edited_listing(before.files, effects))
-        renames = materialize(edits.counting_renames(listing, inputs["file_edits"]).where("NOT collides"))
-        moves = materialize(edits.cascade(listing, renames))
-        retagged = edits.edited_tags(before.tags, edits.tag_effects(inputs["tag_edits"]))
-        surviving = retagged.join(listing.where("status <> 'created'"), "path", "left_semi")
+        queued = inputs["file_edits"]
+        listing = materialize(edits.edited_listing(before.files, edits.file_effects(before.files, queued)))
+        counting = materialize(renames.counting_renames(listing, queued))
+        relocation = renames.Relocation(listing, counting.where("NOT collides"))
+        tags = edits.edited_tags(edits.surviving_tags(before.tags, listing), edits.tag_effects(inputs["tag_edits"]))
+        moved_folders = relocation.moves("is_dir").drop("renames")
         out.save_all(
-            library_files=edits.moved_listing(listing, moves),
-            raw_tags=edits.moved_tags(surviving, moves),
-            obsolete_exceptions=balanced_join(before.exceptions, moves.drop("renames"), "path", by="type"),
+            library_files=relocation.listing(),
+            raw_tags=relocation.tags(tags),
+            obsolete_exceptions=balanced_join(before.exceptions, moved_folders, "path", by="type"),
         )
 
     def rebuild(out: Draft) -> None:

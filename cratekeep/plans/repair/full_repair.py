@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from cratekeep.conventions import Conventions
 from cratekeep.functions.sql import columns
 from cratekeep.operators import audits, changes, decisions, discs, edits, reviews, tag_cleanup, years
-from cratekeep.operators.library import EXCEPTION_COLUMNS, TRACK_COLUMNS, Library, SavedCatalog
+from cratekeep.operators.library import EXCEPTION_COLUMNS, TRACK_COLUMNS, Library
+from cratekeep.operators.renames import Relocation
 from cratekeep.plans.catalog.jobs import save_catalog
 from cratekeep.plans.covers.jobs import repair_covers
 from cratekeep.plans.review.jobs import Review
@@ -49,7 +50,7 @@ class FullRepair:
         self._stages = Stages(spark, out_dir, inputs.fingerprint(*_REWRITTEN, *_LOOKUPS), conventions)
 
     def run(self) -> DataFrame:
-        """Run what is left to do, and return per stage the numbers of tag changes, file changes and paths."""
+        """Run what is left to do, and return per stage the numbers of tag and file changes."""
         after_years = self._stages.run("years", self._repair_years)
         repair_covers(self._stages, self._cataloged(after_years))
         self._stages.run("art", self._rebuild_catalog)
@@ -63,11 +64,12 @@ class FullRepair:
         self._retag_and_rename(out, out["years_tag_changes"], out["years_file_changes"])
 
     def _repair_placeholders(self, out: Draft) -> None:
-        planned = tag_cleanup.album_artist_changes(tag_cleanup.placeholder_artists(self._cataloged(out)))
-        self._retag(out, out.save("placeholders_tag_changes", planned))
+        library = self._cataloged(out)
+        planned = tag_cleanup.album_artist_changes(tag_cleanup.placeholder_artists(library))
+        self._retag(out, library, out.save("placeholders_tag_changes", planned))
 
     def _repair_names(self, out: Draft) -> None:
-        library = self._cataloged(out)
+        library = self._cataloged(out).storing_tracks(*audits.REVIEWED_COLUMNS)
         review = Review.of(library, [*audits.ARTIST_RULES, "album_name"])
         accepted = review.accepted
         renames = reviews.artist_renames(library, accepted).union(reviews.album_renames(library, accepted))
@@ -82,7 +84,7 @@ class FullRepair:
         self._retag_and_rename(out, out["names_tag_changes"], out["names_file_changes"], out["names_exceptions"])
 
     def _repair_discs(self, out: Draft) -> None:
-        library = self._cataloged(out)
+        library = self._cataloged(out).storing_tracks(*audits.REVIEWED_COLUMNS)
         review = Review.of(library, ["mixed_discs"])
         accepted = review.accepted
         exceptions = reviews.merged_exceptions(library, accepted).select(*EXCEPTION_COLUMNS)
@@ -93,13 +95,16 @@ class FullRepair:
             album_exceptions=exceptions,
             exceptions=exceptions,
         )
-        self._retag(out, out["discs_tag_changes"])
+        self._retag(out, library, out["discs_tag_changes"])
 
-    def _retag(self, out: Draft, tag_changes: DataFrame) -> None:
-        """Apply tag changes. Of the catalog only the tracks can differ afterwards."""
-        before = self._cataloged(out)
-        out.save("raw_tags", edits.edited_tags(before.tags, edits.tag_effects(tag_changes)))
-        out.save("tracks", self._library(out).with_albums(before.albums).tracks.select(*TRACK_COLUMNS))
+    def _retag(self, out: Draft, library: Library, tag_changes: DataFrame) -> None:
+        """Apply tag changes. Only the retagged files are written, and of the catalog only their tracks."""
+        effects = edits.tag_effects(tag_changes)
+        touched = library.tags.join(effects.selectExpr("edited_path AS path"), "path", "left_semi")
+        retagged = materialize(edits.edited_tags(touched, effects))
+        tracks = library.replacing(raw_tags=retagged).with_albums(library.albums).tracks
+        out.upsert("raw_tags", retagged, ["path"])
+        out.upsert("tracks", tracks.select(*TRACK_COLUMNS), ["path"])
 
     def _retag_and_rename(
         self, out: Draft, tag_changes: DataFrame, renames: DataFrame, exceptions: DataFrame | None = None
@@ -107,12 +112,12 @@ class FullRepair:
         """Apply tag changes, then renames that are free of collisions, and rebuild the catalog."""
         before = self._library(out)
         exceptions = before.tables["album_exceptions"] if exceptions is None else exceptions
-        moves = materialize(edits.cascade(before.files, renames))
+        relocation = Relocation(before.files, renames)
         out.save_all(
-            library_files=edits.moved_listing(before.files, moves),
-            raw_tags=edits.moved_tags(edits.edited_tags(before.tags, edits.tag_effects(tag_changes)), moves),
-            album_exceptions=edits.following_moves(exceptions, "path", moves, by="artist, album, type"),
-            review_decisions=edits.following_moves(before.tables["review_decisions"], "album_path", moves, by="seq"),
+            library_files=relocation.listing(),
+            raw_tags=relocation.tags(edits.edited_tags(before.tags, edits.tag_effects(tag_changes))),
+            album_exceptions=relocation.follow(exceptions, "path", by="artist, album, type"),
+            review_decisions=relocation.follow(before.tables["review_decisions"], "album_path", by="seq"),
         )
         self._rebuild_catalog(out)
 
@@ -124,9 +129,7 @@ class FullRepair:
         return self._original.replacing(**{name: saved[name] for name in _REWRITTEN if name in saved})
 
     def _cataloged(self, saved: Snapshot) -> Library:
-        """The library as last saved, with its albums and tracks taken from the saved catalog."""
-        catalog = SavedCatalog(saved, self._original.conventions)
-        return self._library(saved).with_albums(catalog.albums).with_tracks(catalog.tracks)
+        return self._library(saved).with_catalog(saved)
 
 
 def _change_counts(saved: Snapshot) -> DataFrame:

@@ -73,7 +73,6 @@ TABLES: dict[str, dict[str, str]] = {
 }
 
 LISTING_COLUMNS = tuple(TABLES["library_files"])
-RAW_TAG_COLUMNS = tuple(TABLES["raw_tags"])
 
 
 def ddl(table: str) -> str:

@@ -60,6 +60,13 @@ class Storage:
         if not system.rename(draft, path):
             raise OSError(f"could not create {location}")
 
+    def create_temporary_folder(self, location: str) -> None:
+        """Make a folder that does not exist yet, to be removed again when the application ends."""
+        system, path = self._resolve(location)
+        if system.exists(path) or not system.mkdirs(path):
+            raise OSError(f"could not create {location}")
+        system.deleteOnExit(path)
+
 
 def largest_input_bytes(rows: DataFrame) -> int:
     """The stored size of the largest table that a DataFrame reads, without running it.

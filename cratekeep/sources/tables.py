@@ -12,6 +12,8 @@ from cratekeep.sources.storage import Storage
 # The names under which jobs publish what other jobs take as input, where the two differ.
 _PUBLISHED_AS = {"tag_edits": "tag_changes", "file_edits": "file_changes", "album_exceptions": "exceptions"}
 
+_CATALOG_INPUTS = ("library_files", "raw_tags")
+
 _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
 # Stamps of the tables whose footers were found to match, so that each version is inspected only once.
@@ -76,6 +78,18 @@ class InputTables(Mapping[str, DataFrame]):
                 stamps.append(self._storage.stamp(source))
         return stamps
 
+    def current_catalog(self) -> Snapshot | None:
+        """A published catalog, unless an earlier folder brings a listing or tags that it may not reflect."""
+        for folder in self._folders:
+            if any(self._storage.exists(f"{folder}/{name}.parquet") for name in _CATALOG_INPUTS):
+                return None
+            snapshot = latest(self._spark, folder) or {}
+            if "albums" in snapshot and "tracks" in snapshot:
+                return snapshot
+            if any(name in snapshot for name in _CATALOG_INPUTS):
+                return None
+        return None
+
     def _find(self, name: str) -> str | Snapshot:
         """The location of a plain table, or the snapshot that holds it."""
         for folder in self._folders:

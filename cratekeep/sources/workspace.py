@@ -6,6 +6,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cratekeep.sources.storage import Storage
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -29,12 +31,20 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/cratekeep/{purpose}-{uuid4().hex}"
 
 
+@cache
+def _work_folder(spark: SparkSession, shared: str) -> str:
+    """A folder that this session makes for itself; it is the only thing that the library ever removes."""
+    folder = f"{shared}/cratekeep/work-{uuid4().hex}"
+    Storage(spark).create_temporary_folder(folder)
+    return folder
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once and return them as a Parquet table in the shared folder.
+    """Compute rows once and return them as a Parquet table in the shared folder, kept until the application ends.
 
     Unlike a cache this cuts the lineage, survives lost executors and tells the optimizer the true size.
     """
     spark = rows.sparkSession
-    folder = new_folder(spark, "work")
+    folder = f"{_work_folder(spark, shared_folder(spark))}/{uuid4().hex}"
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)

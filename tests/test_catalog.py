@@ -4,6 +4,7 @@ import pytest
 from cratekeep.conventions import Conventions
 from cratekeep.plans.audit.jobs import audit_saved_catalog
 from cratekeep.plans.catalog import jobs
+from cratekeep.plans.years.jobs import fix_year_missing
 from cratekeep.sources.snapshots import open_snapshot
 from cratekeep.sources.tables import SchemaMismatch
 from tests.odd_library import BOX, DELUXE, EXCUSED, HITS, NESTED, OTHER_HITS, REISSUE, WATCHED
@@ -80,6 +81,12 @@ def test_a_saved_catalog_can_be_audited_for_chosen_rules(spark, odd):
         audit_saved_catalog(spark, odd.out_dir("catalog_build"), rules=["genre"])
 
 
+def test_jobs_use_a_saved_catalog_unless_newer_inputs_lie_over_it(spark, odd, tmp_path):
+    saved = odd.out_dir("catalog_build")
+    assert_same(fix_year_missing(spark, saved), expected(odd.data_dir, "fix_year_missing"))
+    assert jobs.catalog_tracks(spark, f"{two_albums().write(tmp_path)},{saved}").count() == 3
+
+
 def test_tracks_come_and_go_without_events_of_their_own(odd):
     assert odd.of("catalog_incremental", NESTED, "change") == [("delete",), ("insert",)]
     assert odd.of("catalog_incremental", "/music/Orphan", "change") == [("insert",)]

@@ -71,7 +71,7 @@ def test_a_hot_key_is_spread_over_tasks(spark):
 def test_running_values_cross_block_borders(crowded):
     many = lopsided(crowded)
     outputs = {"place": position(), "before": previous("value"), "after": following("value")}
-    result = with_running(many, "key", ["id"], HotKeys.of(many, "key"), **outputs)
+    result = with_running(many, "key", ["id"], **outputs)
     window = "OVER (PARTITION BY key ORDER BY id"
     plain = many.selectExpr(
         "*",
@@ -84,8 +84,8 @@ def test_running_values_cross_block_borders(crowded):
 
 def test_lists_are_joined_in_order_across_blocks(crowded):
     many = lopsided(crowded)
-    in_blocks = joined_in_order(many, "key", "id", HotKeys.of(many, "key"), values="value")
-    assert_same(in_blocks, joined_in_order(many, "key", "id", HotKeys(), values="value"))
+    plain = many.groupBy("key").agg(F.expr("listagg(value, ',') WITHIN GROUP (ORDER BY id) AS joined"))
+    assert_same(joined_in_order(many, "key", "id", joined="value"), plain)
 
 
 def test_quartiles_are_exact(spark):
