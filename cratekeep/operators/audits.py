@@ -157,9 +157,7 @@ def with_every_rule(counts: DataFrame, rules: Iterable[str]) -> DataFrame:
 
 def count_findings(findings: DataFrame, rules: Sequence[str] = ALL_RULES) -> DataFrame:
     """Per rule of ``all_findings``, the number of ``findings`` and of distinct ``albums`` that have any."""
-    totals = findings.groupBy("rule").agg(
-        *columns("count(*) AS findings", "count(DISTINCT album_path) AS albums")
-    )
+    totals = findings.groupBy("rule").agg(*columns("count(*) AS findings", "count(DISTINCT album_path) AS albums"))
     return with_every_rule(totals, rules)
 
 

@@ -39,9 +39,7 @@ def album_table(library: Library, readable: DataFrame | None = None) -> DataFram
         subfolders="if(is_dir, name, NULL)",
         other=f"if(is_dir, NULL, {_SUFFIX_IF_ANY})",
     )
-    sizes = readable.groupBy("album_path").agg(
-        *columns("count(*) AS readable", f"{total_size('filesize')} AS size")
-    )
+    sizes = readable.groupBy("album_path").agg(*columns("count(*) AS readable", f"{total_size('filesize')} AS size"))
     return (
         library.albums.join(counts, "album_path", "left")
         .join(lists, "album_path", "left")

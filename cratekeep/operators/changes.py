@@ -57,9 +57,7 @@ def with_collisions(wanted: DataFrame, listed: DataFrame) -> DataFrame:
 
 def outcome_shares(outcomes: DataFrame) -> DataFrame:
     """Per ``job`` and ``status``: the ``items``, their ``percent`` of the job, and how many were ``unhidden``."""
-    counts = outcomes.groupBy("job", "status").agg(
-        *columns("count(*) AS items", "count_if(unhide) AS unhidden")
-    )
+    counts = outcomes.groupBy("job", "status").agg(*columns("count(*) AS items", "count_if(unhide) AS unhidden"))
     percent = "100 * items / sum(items) OVER (PARTITION BY job) AS percent"
     return counts.selectExpr("job", "status", "items", percent, "unhidden")
 

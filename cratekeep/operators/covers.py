@@ -293,9 +293,7 @@ def picture_types(raw_tags: DataFrame, blobs: DataFrame) -> DataFrame:
         .selectExpr("'embedded' AS origin", "declared", *facts)
     )
     fetched = latest_fetches(blobs.selectExpr("url", "fetched_at", *facts), ["url"], "actual", "size", "digest")
-    downloads = fetched.selectExpr(
-        "'download' AS origin", f"'{DOWNLOAD_MIME}' AS declared", "actual", "size", "digest"
-    )
+    downloads = fetched.selectExpr("'download' AS origin", f"'{DOWNLOAD_MIME}' AS declared", "actual", "size", "digest")
     return (
         embedded.unionByName(downloads)
         .groupBy("origin", "declared", "actual")

@@ -18,11 +18,9 @@ def names_from_tags(library: Library) -> DataFrame:
     The folder's present name serves as title if no track has one. Without a year there is no new name.
     """
     misnamed = library.artist_subfolders.where(f"NOT {paths.is_album_folder('name')}")
-    tracks = library.by_album(library.readable_audio(), misnamed.selectExpr("path AS album_path"))
+    tracks = library.restricted_to(misnamed.selectExpr("path AS album_path")).readable_audio()
     ballots = ", ".join(f"'{part}', {vote}" for part, vote in _VOTES.items())
-    winners = (
-        f"min_by(vote, struct(-count, vote)) FILTER (WHERE part = '{part}') AS {part}" for part in _VOTES
-    )
+    winners = (f"min_by(vote, struct(-count, vote)) FILTER (WHERE part = '{part}') AS {part}" for part in _VOTES)
     title = paths.as_file_name(f"coalesce(title, {paths.name_of('album_path')})")
     name = f"concat({title}, ' (', year, ') [', {ascii_upper('format')}, ']')"
     wanted = (

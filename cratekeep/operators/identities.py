@@ -22,7 +22,7 @@ SAME_LENGTH_SECONDS = 2
 def alias_groups(library: Library) -> DataFrame:
     """Group the folder and tag names that "also known as" exceptions link, directly or through others."""
     excused = library.exceptions.where(f"type = '{ALIAS_TYPE}'").selectExpr("path AS album_path").distinct()
-    links = library.restricted_to(library.albums.join(excused, "album_path")).tracks.where("tagartist <> ''")
+    links = library.restricted_to(excused).tracks.where("tagartist <> ''")
     folders = library.artists.selectExpr("name", "true AS has_folder").distinct()
     names = materialize(
         connected_components(links.selectExpr("artist AS a", "tagartist AS b"))

@@ -96,9 +96,12 @@ class Library(Catalog):
         """The library that results when some input tables are exchanged."""
         return Library(ChainMap(tables, self.tables), self.conventions)
 
-    def restricted_to(self, albums: DataFrame) -> "Library":
-        """The given rows of ``albums`` with only their entries and tags; listing and exceptions stay whole."""
-        return _Excerpt(self, albums)
+    def restricted_to(self, folders: DataFrame) -> "Library":
+        """The albums, entries and tags of some folders, each named once by ``album_path``.
+
+        Listing and tags are cut down before they are joined. ``files`` and ``exceptions`` stay whole.
+        """
+        return _Excerpt(self, folders)
 
     def with_catalog(self, tables: Mapping[str, DataFrame]) -> Self:
         """The same library, with its albums and tracks read from a catalog that was built from it."""
@@ -131,15 +134,15 @@ class Library(Catalog):
 
     @cached_property
     def _outline(self) -> DataFrame:
-        """The top three levels of folders, and a nameless file in each album folder that holds audio.
+        """The top three levels of folders and the audio in album folders, which is all that decides on albums.
 
-        This is all that decides what is an album, so a large listing is read once for it rather than per level.
+        A large listing is read once for this rather than once per level, keeping one nameless file per folder.
         """
-        relevant = f"depth <= 3 AND (is_dir OR depth = 3 AND {paths.is_audio(self.conventions)})"
+        rows = self.files.where(f"depth <= 3 AND (is_dir OR depth = 3 AND {paths.is_audio(self.conventions)})")
+        if is_small(rows):
+            return rows
         of_folders = (f"if(is_dir, {name}, NULL) AS {name}" for name in ("path", "name", "modified"))
-        if is_small(self.files):
-            return self.files.where(relevant)
-        return materialize(self.files.where(relevant).selectExpr("parent", "depth", "is_dir", *of_folders).distinct())
+        return materialize(rows.selectExpr("parent", "depth", "is_dir", *of_folders).distinct())
 
     @cached_property
     def artists(self) -> DataFrame:
@@ -150,33 +153,32 @@ class Library(Catalog):
     @cached_property
     def artist_subfolders(self) -> DataFrame:
         """The folders directly in an artist's folder, well named or not: ``path``, ``name``, ``artist``."""
-        folders = self._outline.where("depth = 2 AND is_dir")
-        owners = self.artists.selectExpr("path AS parent", "name AS artist")
-        return self.by_parent(folders, owners).select("path", "name", "artist")
+        return self._of_artists(self._outline.where("depth = 2")).select("path", "name", "artist")
 
     @cached_property
     def albums(self) -> DataFrame:
         """An album folder that directly holds audio is one album; otherwise each of its subfolders is one."""
-        folders = self.artist_subfolders.where(paths.is_album_folder("name")).selectExpr(
-            "path AS parent",
-            "artist",
-            *(f"{paths.folder_part('name', part)} AS {part}" for part in ("title", "year", "format")),
+        folders = self._outline.where(f"depth = 2 AND {paths.is_album_folder('name')}").selectExpr(
+            "path AS parent", "struct(path, parent, name) AS folder"
         )
-        inner = self._outline.where("depth = 3")
-        with_audio = inner.where("NOT is_dir").select("parent").distinct()
-        discs = self.by_parent(inner.where("is_dir"), with_audio, "left_anti").select("parent", "path", "name")
-        members = discs.unionByName(with_audio.selectExpr("parent", "parent AS path", "NULL AS name"))
+        with_audio = self._outline.where("NOT is_dir").select("parent")
+        subfolders = self.by_parent(self._outline.where("depth = 3 AND is_dir"), with_audio, "left_anti")
+        whole = folders.join(with_audio, "parent", "left_semi").selectExpr("folder", "folder.path", "NULL AS disc")
+        discs = self.by_parent(subfolders, folders).selectExpr("folder", "path", "name AS disc")
         return materialize(
-            self.by_parent(members, folders).selectExpr(
+            self._of_artists(whole.unionByName(discs).selectExpr("*", "folder.parent")).selectExpr(
                 "path AS album_path",
-                "parent AS folder_path",
+                "folder.path AS folder_path",
                 "artist",
-                "concat_ws(' ', title, name) AS album",
-                "year",
-                "format",
+                f"concat_ws(' ', {paths.folder_part('folder.name', 'title')}, disc) AS album",
+                *(f"{paths.folder_part('folder.name', part)} AS {part}" for part in ("year", "format")),
             )
         )
 
+    def _of_artists(self, rows: DataFrame) -> DataFrame:
+        """The rows whose ``parent`` is an artist's folder, with its name as ``artist``."""
+        return self.by_parent(rows, self.artists.selectExpr("path AS parent", "name AS artist"))
+
     @cached_property
     def entries(self) -> DataFrame:
         """Listing rows at the depths of album contents, with ``kind`` and their folder as ``album_path``.
@@ -243,15 +245,18 @@ class Library(Catalog):
 
 
 class _Excerpt(Library):
-    def __init__(self, whole: Library, albums: DataFrame):
+    def __init__(self, whole: Library, folders: DataFrame):
         super().__init__(whole.tables, whole.conventions)
         self._whole = whole
+        self._chosen = materialize(folders.select("album_path"))
         self.hot_folders = whole.hot_folders
-        self.albums = materialize(albums.select(*ALBUM_COLUMNS))
-        chosen = self.albums.select("album_path")
-        self.entries = self.by_album(whole.entries, chosen, "left_semi")
+        self.entries = self.by_album(whole.entries, self._chosen, "left_semi")
         placed_tags = whole.tags.selectExpr("*", f"{paths.parent_of('path')} AS album_path")
-        self.tags = self.by_album(placed_tags, chosen, "left_semi").drop("album_path")
+        self.tags = self.by_album(placed_tags, self._chosen, "left_semi").drop("album_path")
+
+    @cached_property
+    def albums(self) -> DataFrame:
+        return self._whole.albums.join(self._chosen, "album_path", "left_semi")
 
     @cached_property
     def exceptions(self) -> DataFrame:

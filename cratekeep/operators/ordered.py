@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cratekeep.functions.sql import columns
-from cratekeep.operators.skew import HotKeys, key_columns, stored_if_large
+from cratekeep.operators.skew import MAX_SLICES, HotKeys, key_columns, stored_if_large
 from cratekeep.sources.workspace import materialize
 
 
@@ -114,6 +114,8 @@ def joined_in_order(rows: DataFrame, key: str, order: str, **values: str) -> Dat
 def _in_blocks(rows: DataFrame, key: list[str], order: Sequence[str], hot: HotKeys) -> DataFrame:
     """Add ``_block``: -1 throughout an ordinary group, and rising with the order within a hot one."""
     is_hot = f"{hot.slice_count(key)} > 1"
-    cut = rows.where(is_hot).repartitionByRange(hot.total_slices, *key, *order)
+    # Blocks reach their tasks by hash, and several small ones even out better than one per slice.
+    blocks = min(4 * sum(hot.slices.values()), MAX_SLICES)
+    cut = rows.where(is_hot).repartitionByRange(blocks, *key, *order)
     whole = rows.where(f"NOT ({is_hot})").withColumn("_block", F.lit(-1))
     return cut.withColumn("_block", F.spark_partition_id()).unionByName(whole)

@@ -53,8 +53,10 @@ def histograms_by_format(catalog: Catalog) -> DataFrame:
 
 def same_title_albums(library: Library) -> DataFrame:
     """Artist and title pairs that several albums share, and the ``name_matches`` a join by name would give."""
+    shared = library.albums.groupBy("artist", "album").count().where("count > 1")
+    namesakes = library.restricted_to(library.by_title(library.albums, shared))
     return (
-        library.albums.join(_folder_totals(library), "album_path", "left")
+        namesakes.albums.join(_folder_totals(namesakes), "album_path", "left")
         .groupBy("artist", "album")
         .agg(
             *columns(
@@ -66,7 +68,6 @@ def same_title_albums(library: Library) -> DataFrame:
                 f"{total_size('size')} AS size",
             )
         )
-        .where("albums > 1")
     )
 
 

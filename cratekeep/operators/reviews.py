@@ -72,9 +72,7 @@ def artist_renames(library: Library, accepted: DataFrame) -> DataFrame:
 def album_renames(library: Library, accepted: DataFrame) -> DataFrame:
     """The last rename asked for each album folder, to the given title or else its least differing tag."""
     requests = _last_requests(accepted, "rename_album", "folder_path")
-    tagged = _from_tracks(
-        library, requests.where("value IS NULL"), "min(tagalbum) FILTER (WHERE tagalbum <> album)"
-    )
+    tagged = _from_tracks(library, requests.where("value IS NULL"), "min(tagalbum) FILTER (WHERE tagalbum <> album)")
     invalid = "new_title = '' OR contains(new_title, '/')"
     wanted = requests.join(tagged, "album_path", "left").selectExpr(
         "path",

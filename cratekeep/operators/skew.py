@@ -57,10 +57,6 @@ class HotKeys:
     def __bool__(self) -> bool:
         return bool(self.slices)
 
-    @property
-    def total_slices(self) -> int:
-        return min(sum(self.slices.values()), MAX_SLICES)
-
     def slice_count(self, key: Sequence[str]) -> str:
         """An expression for the number of slices of a row's key; 1 for an ordinary key."""
         hashes = defaultdict(list)

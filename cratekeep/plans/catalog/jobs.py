@@ -135,7 +135,7 @@ def catalog_incremental(
             save_catalog(saved, before)
     with publish(spark, folder, saved) as out:
         affected = materialize(catalog.affected_folders(out["albums"], after.albums, winners))
-        part = after.restricted_to(after.albums.join(affected, "album_path"))
+        part = after.restricted_to(affected)
         tracks = materialize(part.tracks.select(*TRACK_COLUMNS))
         changes = out.save("track_changes", catalog.track_differences(_saved_tracks_of(out, affected), tracks))
         current = changes.where("change <> 'delete'").drop("change")

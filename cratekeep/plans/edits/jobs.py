@@ -22,9 +22,7 @@ def apply_tag_edits(spark: SparkSession, data_dir: str, out_dir: str | None = No
     raw_tags, queued = tables["raw_tags"], tables["tag_edits"]
     effects = edits.tag_effects(queued)
     with publish(spark, out_dir) as out:
-        out.save_all(
-            raw_tags=edits.edited_tags(raw_tags, effects), rejects=edits.rejected_tag_edits(raw_tags, queued)
-        )
+        out.save_all(raw_tags=edits.edited_tags(raw_tags, effects), rejects=edits.rejected_tag_edits(raw_tags, queued))
     return edits.tags_as_text(out["raw_tags"], effects)
 
 

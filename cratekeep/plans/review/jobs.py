@@ -214,8 +214,7 @@ def _open_for_review(spark: SparkSession, data_dir: str, conventions: Convention
 def _review_of_action(library: Library, rules: Sequence[str], action: str) -> Review:
     """The review of only those albums for which someone asked for the action, usually a small share."""
     asked = library.tables["review_decisions"].where(f"action = '{action}'").select("album_path").distinct()
-    part = library.restricted_to(library.albums.join(asked, "album_path"))
-    return Review.of(part.storing_tracks(*audits.REVIEWED_COLUMNS), rules)
+    return Review.of(library.restricted_to(asked).storing_tracks(*audits.REVIEWED_COLUMNS), rules)
 
 
 def _save_worklist(worklist: DataFrame, out_dir: str | None) -> DataFrame:

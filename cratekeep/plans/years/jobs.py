@@ -53,8 +53,9 @@ def fix_year_mismatch(
     """
     library = Library.open(spark, data_dir, conventions)
     verdicts = materialize(years.sheet_verdicts(library, parse_sheet(library.tables["year_review"])))
+    to_retag = library.restricted_to(verdicts.where("result = 'Folder'"))
     with publish(spark, out_dir) as out:
-        outcomes = out.save("outcomes", years.carry_out_verdicts(library, verdicts))
+        outcomes = out.save("outcomes", years.carry_out_verdicts(to_retag, verdicts))
         renames = outcomes.where("op = 'rename' AND status = 'fixed'")
         out.save_all(
             tag_changes=changes.tag_changes(outcomes.where("op = 'retag'"), "'date'", "old_value", "new_value"),

@@ -38,9 +38,7 @@ def write_table(rows: DataFrame, folder: str, file_format: str = "parquet") -> N
         raise ValueError(f"unknown file format {file_format!r}; choose one of {FILE_FORMATS}")
 
 
-def read_table(
-    spark: SparkSession, folders: list[str], schema: StructType, file_format: str = "parquet"
-) -> DataFrame:
+def read_table(spark: SparkSession, folders: list[str], schema: StructType, file_format: str = "parquet") -> DataFrame:
     """Read back what ``write_table`` wrote."""
     if not folders:
         return spark.createDataFrame([], schema).limit(0)
