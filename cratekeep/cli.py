@@ -3,18 +3,20 @@
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
 from pathlib import Path
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from cratekeep.conventions import Conventions
 from cratekeep.registry import JOBS
 from cratekeep.session import build_session
 from cratekeep.sources.formats import FILE_FORMATS, write_table
 from cratekeep.sources.snapshots import open_snapshot
+from cratekeep.sources.tables import SchemaMismatch
 
 # How the text of an ``--option`` becomes a value, by the type of the job's parameter.
 _OPTION_TYPES: dict[Any, Callable[[str], Any]] = {
@@ -28,32 +30,37 @@ _OPTION_TYPES: dict[Any, Callable[[str], Any]] = {
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Parse the command line and carry it out."""
-    parser = _parser()
-    arguments = parser.parse_args(argv)
-    arguments.command(arguments)
+    arguments = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("cratekeep").setLevel(logging.INFO)
+    try:
+        arguments.command(arguments)
+    except (FileNotFoundError, SchemaMismatch) as error:
+        raise SystemExit(f"cratekeep: {error}") from error
 
 
 def _parser() -> argparse.ArgumentParser:
     session = argparse.ArgumentParser(add_help=False)
     session.add_argument("--master", help="Spark master; by default that of the deployment")
     session.add_argument("--conf", type=_pair, action="append", default=[], metavar="NAME=VALUE")
-    session.add_argument("--rows", type=int, default=20, help="how many rows to print")
+    output = argparse.ArgumentParser(add_help=False)
+    output.add_argument("--rows", type=int, default=20, help="how many rows to print")
+    output.add_argument("--result", help="write the result to this new folder instead of printing it")
+    output.add_argument("--format", choices=FILE_FORMATS, default="parquet", help="file format for --result")
 
     parser = argparse.ArgumentParser(prog="cratekeep", description=__doc__)
     commands = parser.add_subparsers(required=True)
     commands.add_parser("list", help="name all jobs").set_defaults(command=_list)
 
-    run = commands.add_parser("run", parents=[session], help="run a job and print its result")
+    run = commands.add_parser("run", parents=[session, output], help="run a job and print its result")
     run.add_argument("job", choices=JOBS, metavar="JOB")
     run.add_argument("--data", required=True, help="folder of the input tables, or several joined by commas")
     run.add_argument("--out", help="folder in which the job publishes its tables")
     run.add_argument("--conventions", type=Path, help="JSON file of lists that override the house rules")
     run.add_argument("--option", type=_pair, action="append", default=[], metavar="NAME=VALUE")
-    run.add_argument("--result", help="write the result to this new folder instead of printing it")
-    run.add_argument("--format", choices=FILE_FORMATS, default="parquet", help="file format for --result")
     run.set_defaults(command=_run)
 
-    sql = commands.add_parser("sql", parents=[session], help="query the tables published in a folder")
+    sql = commands.add_parser("sql", parents=[session, output], help="query the tables published in a folder")
     sql.add_argument("folder")
     sql.add_argument("query")
     sql.set_defaults(command=_sql)
@@ -81,7 +88,10 @@ def _list(_: argparse.Namespace) -> None:
 
 def _run(arguments: argparse.Namespace) -> None:
     options = _job_options(arguments)
-    result = JOBS[arguments.job](_session(arguments), arguments.data, **options)
+    _deliver(JOBS[arguments.job](_session(arguments), arguments.data, **options), arguments)
+
+
+def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:
     if arguments.result:
         write_table(result, arguments.result, arguments.format)
     else:
@@ -110,7 +120,7 @@ def _job_options(arguments: argparse.Namespace) -> dict[str, Any]:
 def _sql(arguments: argparse.Namespace) -> None:
     spark = _session(arguments)
     open_snapshot(spark, arguments.folder).register_views()
-    spark.sql(arguments.query).show(arguments.rows, truncate=False)
+    _deliver(spark.sql(arguments.query), arguments)
 
 
 def _describe(arguments: argparse.Namespace) -> None:

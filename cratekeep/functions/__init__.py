@@ -1,5 +1,6 @@
 """Builders of Spark SQL expressions for paths, tags, text, pictures and saved web answers.
 
 A builder takes column names or expressions as text and returns text for ``selectExpr``, ``where`` or
-``expr``. Everything here runs as built-in functions in the JVM.
+``expr``. Text crosses to the JVM in one call, where each Column operator takes many, so large plans are
+quick to build. Everything here runs as built-in functions.
 """

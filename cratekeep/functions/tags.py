@@ -2,6 +2,7 @@
 
 from cratekeep.functions.paths import as_file_name
 from cratekeep.functions.sql import literal
+from cratekeep.functions.text import unicode_lower
 
 # The tag keys that the catalog shows, and the column of the tracks table that holds each.
 TAG_COLUMNS = {
@@ -57,7 +58,7 @@ def mismatch_cause(value: str, name: str) -> str:
     """The simplest explanation of why a tag value is not the folder name."""
     return f"""CASE WHEN {as_file_name(value)} = {name} THEN 'dirchar'
                     WHEN replace({value}, ' ', '') = replace({name}, ' ', '') THEN 'spacing'
-                    WHEN lower({value}) = lower({name}) THEN 'case'
+                    WHEN {unicode_lower(value)} = {unicode_lower(name)} THEN 'case'
                     WHEN startswith({value}, {name}) THEN 'extra'
                     WHEN {value} <> '' AND startswith({name}, {value}) THEN 'shorter'
                     ELSE 'other' END"""

@@ -18,6 +18,11 @@ def ascii_upper(text: str) -> str:
     return f"translate({text}, '{ascii_lowercase}', '{ascii_uppercase}')"
 
 
+def unicode_lower(text: str) -> str:
+    """Lower-case all letters the same way everywhere; plain ``lower`` follows the locale of the JVM."""
+    return f"collate(lower(collate({text}, 'UNICODE')), 'UTF8_BINARY')"
+
+
 def year_digits(text: str) -> str:
     """The first four consecutive ASCII digits, as text; null if there are none."""
     return f"regexp_substr({text}, '[0-9]{{4}}')"

@@ -6,9 +6,9 @@ bounds what is sorted per folder by the calendar and not by the data.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cratekeep.functions.sql import columns
+from cratekeep.operators.events import not_before
 from cratekeep.operators.skew import balanced_join
 
 QUIET_SECONDS = 600
@@ -48,9 +48,7 @@ def recounted_bursts(spans: DataFrame, events: DataFrame) -> DataFrame:
         .agg(*columns("min(first_time) AS first_time", "max(last_time) AS last_time"))
         .selectExpr("*", f"explode(sequence({_cell('first_time')}, {_cell('last_time')})) AS cell")
     )
-    # The lower bound lets the scan skip the files of the history that are too old to matter.
-    recent = events.where(F.col("event_time") >= spans.agg(F.min("first_time")).scalar())
-    placed = recent.selectExpr("*", f"{_cell('event_time')} AS cell")
+    placed = not_before(events, spans, "first_time").selectExpr("*", f"{_cell('event_time')} AS cell")
     return (
         balanced_join(placed, cells, ["parent", "cell"], by="event_id")
         .groupBy(*BURST_KEY, "last_time")

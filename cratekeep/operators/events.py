@@ -1,6 +1,7 @@
 """What the folder watcher's events mean for the listing, the audits and the edit queue."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cratekeep.conventions import Conventions
 from cratekeep.functions import paths
@@ -15,6 +16,7 @@ from cratekeep.sources.schemas import LISTING_COLUMNS
 KNOWN_OP = "op IN ('put', 'delete')"
 LATE_AFTER_SECONDS = 3600
 CONFIRM_WITHIN_SECONDS = 3600
+ACTIVITY_COUNTS = ("puts", "deletes", "put_bytes", "read_errors", "late_events")
 
 _ENTRY_FIELDS = ("op", "parent", "name", "depth", "is_dir", "is_hidden", "size_bytes")
 
@@ -41,39 +43,36 @@ def overridden_by(rows: DataFrame, winners: DataFrame, replacements: DataFrame)
     return untouched.unionByName(replacements, allowMissingColumns=True).select(rows.columns)
 
 
-def daily_activity(events: DataFrame, conventions: Conventions) -> DataFrame:
-    """Puts, deletes, bytes, read errors and late arrivals per UTC day and kind of entry."""
-    day = "date_from_unix_date(int(floor(unix_seconds(event_time) / 86400))) AS day"
-    kind = f"""CASE WHEN is_dir THEN 'folder'
-                    WHEN {paths.is_audio(conventions)} THEN 'audio'
-                    WHEN {paths.is_image(conventions)} THEN 'image'
-                    ELSE 'other' END AS kind"""
+def not_before(events: DataFrame, rows: DataFrame, time: str) -> DataFrame:
+    """The events from the earliest ``time`` of ``rows`` on. The scan skips files that hold only older ones."""
+    return events.where(F.col("event_time") >= rows.agg(F.min(time)).scalar())
+
+
+def activity_facts(events: DataFrame, conventions: Conventions) -> DataFrame:
+    """The puts and deletes, cut down to what ``daily_activity`` counts."""
     delay = "unix_micros(received_at) - unix_micros(event_time)"
-    return (
-        events.where(KNOWN_OP)
-        .selectExpr(
-            "event_id",
-            day,
-            kind,
-            "op = 'put' AS is_put",
-            "size_bytes",
-            "error IS NOT NULL AS failed",
-            f"{delay} > {LATE_AFTER_SECONDS * 1_000_000} AS late",
-        )
-        .dropDuplicates(["event_id"])
-        .groupBy("day", "kind")
-        .agg(
-            *columns(
-                "count_if(is_put) AS puts",
-                "count_if(NOT is_put) AS deletes",
-                "sum(if(is_put, coalesce(size_bytes, 0), 0)) AS put_bytes",
-                "count_if(is_put AND failed) AS read_errors",
-                "count_if(late) AS late_events",
-            )
-        )
+    return events.where(KNOWN_OP).selectExpr(
+        "event_id",
+        "event_time",
+        f"""CASE WHEN is_dir THEN 'folder'
+                 WHEN {paths.is_audio(conventions)} THEN 'audio'
+                 WHEN {paths.is_image(conventions)} THEN 'image'
+                 ELSE 'other' END AS kind""",
+        "int(op = 'put') AS puts",
+        "int(op = 'delete') AS deletes",
+        "if(op = 'put', coalesce(size_bytes, 0), 0) AS put_bytes",
+        "int(op = 'put' AND error IS NOT NULL) AS read_errors",
+        f"int({delay} > {LATE_AFTER_SECONDS * 1_000_000}) AS late_events",
     )
 
 
+def daily_activity(days: DataFrame, facts: DataFrame) -> DataFrame:
+    """The ACTIVITY_COUNTS per UTC ``day`` and ``kind`` of entry, with further ``activity_facts`` added in."""
+    day = "date_from_unix_date(int(floor(unix_seconds(event_time) / 86400))) AS day"
+    both = days.unionByName(facts.selectExpr(day, "kind", *ACTIVITY_COUNTS))
+    return both.groupBy("day", "kind").agg(*columns(*(f"sum({name}) AS {name}" for name in ACTIVITY_COUNTS)))
+
+
 def artist_audio(entries: DataFrame, conventions: Conventions) -> DataFrame:
     """``path``, ``artist`` and ``bytes`` of the audio files anywhere below an artist folder."""
     return (
@@ -118,7 +117,8 @@ def auditable_albums(catalog: Catalog) -> DataFrame:
 def tagged_puts(events: DataFrame, conventions: Conventions) -> DataFrame:
     """The puts of readable audio files, cut down to the tags that are audited."""
     readable = events.where(f"op = 'put' AND error IS NULL AND {paths.is_audio(conventions)}")
-    return readable.selectExpr("event_id", "path", "parent", *first_values("artist", "albumartist", "album", "date"))
+    audited = first_values("artist", "albumartist", "album", "date")
+    return readable.selectExpr("event_id", "event_time", "path", "parent", *audited)
 
 
 def tag_findings(puts: DataFrame, albums: DataFrame, conventions: Conventions) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Jobs that produce the listing and the tags table from files."""
+"""Jobs that produce input tables from files."""
 
 from collections.abc import Callable, Mapping
 
@@ -13,6 +13,7 @@ from cratekeep.sources.tables import InputTables
 from cratekeep.sources.tag_reader import TagReader, tags_from_files, tags_from_heads
 from cratekeep.sources.tree import LISTED_ROOT, scan_tree
 from cratekeep.sources.workspace import materialize
+from cratekeep.sources.year_sheet import read_sheet_lines
 
 
 def scan_folder(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -59,6 +60,12 @@ def read_library_tags(
     return _read_unsaved(audio, lambda some: tags_from_files(some, music_dir, readers or {}), out_dir, installments)
 
 
+def import_year_sheet(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Take in the hand-edited CSV sheet of release years at ``data_dir``, saving its lines as ``year_review``."""
+    with publish(spark, out_dir) as out:
+        return out.save("year_review", read_sheet_lines(spark, data_dir))
+
+
 def _read_unsaved(
     files: DataFrame, read: Callable[[DataFrame], DataFrame], out_dir: str | None, installments: int
 ) -> DataFrame:

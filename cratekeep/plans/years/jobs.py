@@ -34,7 +34,7 @@ def year_conflict_report(
 ) -> DataFrame:
     """Albums whose date tags contradict their folder, and which of the two the looked-up year confirms.
 
-    Saves ``conflicts``, and as ``sheet`` a CSV that people correct and hand to ``fix_year_mismatch``.
+    Saves ``conflicts``, and as ``sheet`` a CSV that people correct and hand to ``import_year_sheet``.
     """
     library = Library.open(spark, data_dir, conventions)
     with publish(spark, out_dir) as out:

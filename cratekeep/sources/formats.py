@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
+from cratekeep.sources.storage import exact_path
+
 FILE_FORMATS = ("csv", "json", "parquet")
 
 _TEXT_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
@@ -42,6 +44,7 @@ def read_table(spark: SparkSession, folders: list[str], schema: StructType, file
     """Read back what ``write_table`` wrote."""
     if not folders:
         return spark.createDataFrame([], schema).limit(0)
+    folders = [exact_path(folder) for folder in folders]
     if file_format == "parquet":
         return spark.read.schema(schema).parquet(*folders)
     if file_format == "json":

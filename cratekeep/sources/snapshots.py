@@ -7,6 +7,7 @@ One job at a time may write to an output folder.
 """
 
 import json
+import logging
 import time
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -23,6 +24,8 @@ from cratekeep.sources.formats import read_table, write_table
 from cratekeep.sources.storage import Storage
 from cratekeep.sources.workspace import new_folder
 
+logger = logging.getLogger(__name__)
+
 MANIFEST = "_manifest.json"
 
 # A table is rewritten into one folder when appends or upserts have spread it over this many.
@@ -127,10 +130,11 @@ class Draft(Snapshot):
         """Replace several tables, running their writes side by side."""
         self._side_by_side(self.save, tables)
 
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows to a table that is never upserted, creating it if need be."""
-        table = self._tables.get(name, _Table(rows.schema.jsonValue()))
-        self._extend(name, replace(table, parts=[*table.parts, self._write(name, rows)]))
+    def append(self, name: str, rows: DataFrame) -> DataFrame:
+        """Add rows to a table that is never upserted, creating it if need be, and return them as saved."""
+        table, part = self._tables.get(name, _Table(rows.schema.jsonValue())), self._write(name, rows)
+        self._extend(name, replace(table, parts=[*table.parts, part]))
+        return self._read([part], rows.schema, "parquet")
 
     def append_all(self, **tables: DataFrame) -> None:
         """Append to several tables, running their writes side by side."""
@@ -162,6 +166,7 @@ class Draft(Snapshot):
         started = time.monotonic()
         write_table(rows, f"{self._folder}/{part}", file_format)
         self.notes["seconds"][name] = time.monotonic() - started
+        logger.info("wrote %s in %.1f s", name, self.notes["seconds"][name])
         return part
 
     def _side_by_side(self, write: Callable[[str, DataFrame], object], tables: dict[str, DataFrame]) -> None:
@@ -177,6 +182,7 @@ class Draft(Snapshot):
         tables = {name: asdict(table) for name, table in self._tables.items()}
         manifest = json.dumps({"tables": tables, "notes": self.notes})
         self._storage.create_text(f"{self._folder}/{self._version}/{MANIFEST}", manifest)
+        logger.info("published %s/%s", self._folder, self._version)
 
 
 def output_folder(spark: SparkSession, folder: str | None) -> str:

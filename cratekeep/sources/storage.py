@@ -4,8 +4,12 @@ Files go through Hadoop, so every scheme and credential that the cluster is set
 This is the only module that talks to the JVM directly.
 """
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
+
 
 class Storage:
     """Metadata operations and small text files on whatever file system a path names."""
@@ -68,6 +72,11 @@ class Storage:
         system.deleteOnExit(path)
 
 
+def exact_path(location: str) -> str:
+    """A path in the form that Spark's readers need, since they would otherwise take ``[MP3]`` for a pattern."""
+    return _GLOB_CHARACTER.sub(r"\\\g<0>", location)
+
+
 def largest_input_bytes(rows: DataFrame) -> int:
     """The stored size of the largest table that a DataFrame reads, without running it.
 

@@ -1,21 +1,18 @@
 """The input tables of a job, read with their declared schemas."""
 
-import re
 from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cratekeep.sources import schemas
 from cratekeep.sources.snapshots import Snapshot, latest
-from cratekeep.sources.storage import Storage
+from cratekeep.sources.storage import Storage, exact_path
 
 # The names under which jobs publish what other jobs take as input, where the two differ.
 _PUBLISHED_AS = {"tag_edits": "tag_changes", "file_edits": "file_changes", "album_exceptions": "exceptions"}
 
 _CATALOG_INPUTS = ("library_files", "raw_tags")
 
-_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
-
 # Stamps of the tables whose footers were found to match, so that each version is inspected only once.
 _verified: set[str] = set()
 
@@ -45,7 +42,7 @@ class InputTables(Mapping[str, DataFrame]):
                 self._opened[name] = source[_PUBLISHED_AS.get(name, name)]
             else:
                 self._verify(name, source)
-                self._opened[name] = self._spark.read.schema(schema).parquet(source)
+                self._opened[name] = self._spark.read.schema(schema).parquet(exact_path(source))
         return self._opened[name]
 
     def __iter__(self) -> Iterator[str]:
@@ -63,9 +60,9 @@ class InputTables(Mapping[str, DataFrame]):
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         if self._storage.is_folder(location):
-            return reader.parquet(location)
+            return reader.parquet(exact_path(location))
         # File streams take folders and patterns only, so a single file is named by a pattern.
-        return reader.parquet(_GLOB_CHARACTER.sub(r"\\\g<0>", location[:-1]) + f"[{location[-1]}]")
+        return reader.parquet(f"{exact_path(location[:-1])}[{location[-1]}]")
 
     def fingerprint(self, *names: str) -> list[str]:
         """Texts that change whenever one of the tables is rewritten."""
@@ -105,7 +102,7 @@ class InputTables(Mapping[str, DataFrame]):
         stamp = self._storage.stamp(location)
         if stamp in _verified:
             return
-        stored = dict(self._spark.read.parquet(location).dtypes)
+        stored = dict(self._spark.read.parquet(exact_path(location)).dtypes)
         problems = [
             f"{column} is {stored.get(column, 'missing')}, expected {kind}"
             for column, kind in schemas.TABLES[name].items()

@@ -6,7 +6,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cratekeep.sources.storage import Storage
+from cratekeep.sources.storage import Storage, exact_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -47,4 +47,4 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = f"{_work_folder(spark, shared_folder(spark))}/{uuid4().hex}"
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(exact_path(folder))

@@ -7,6 +7,7 @@ next line. So the sheet is kept as numbered lines and each line is judged on its
 from pyspark.sql import DataFrame, SparkSession
 
 from cratekeep.functions.sql import literal
+from cratekeep.sources.storage import exact_path
 
 SHEET_COLUMNS = ("album_path", "year", "tagged", "release_year", "result")
 FAILED_LOOKUP = "failed lookup"
@@ -21,7 +22,8 @@ _YEAR = r"\A[0-9]{1,4}(?=(?:\.0)?\z)"
 
 def read_sheet_lines(spark: SparkSession, path: str) -> DataFrame:
     """A sheet file as the ``year_review`` table: ``line_no`` rises, with gaps, in the order of the lines."""
-    return spark.read.text(path).selectExpr("monotonically_increasing_id() + 1 AS line_no", "value AS line")
+    lines = spark.read.text(exact_path(path))
+    return lines.selectExpr("monotonically_increasing_id() + 1 AS line_no", "value AS line")
 
 
 def parse_sheet(lines: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from cratekeep.operators.skew import balanced_join
 from cratekeep.sources.snapshots import Draft
 from cratekeep.sources.tables import InputTables
 from cratekeep.sources.workspace import materialize
-from cratekeep.streaming.runner import catch_up
+from cratekeep.streaming.runner import catch_up, record_new_events
 
 
 def stream_listing_merge(
@@ -58,9 +58,9 @@ def stream_tag_audit(
         out.declare("findings", "event_id bigint, rule string, path string, album_path string, tag_value string")
 
     def merge(out: Draft, batch: DataFrame) -> None:
-        out.append("findings", events.tag_findings(batch, albums, conventions))
+        out.append("findings", events.tag_findings(record_new_events(out, batch), albums, conventions))
 
-    return catch_up(puts.dropDuplicates(["event_id"]), out_dir, start, merge)["findings"]
+    return catch_up(puts, out_dir, start, merge)["findings"]
 
 
 def stream_rescan_triggers(
@@ -71,19 +71,17 @@ def stream_rescan_triggers(
     Only the bursts that a batch touches are counted again; a late event may join two of them into one.
     """
     arrivals = InputTables(spark, data_dir).stream("library_events", files_per_batch).where(events.KNOWN_OP)
-    distinct = arrivals.select("event_id", "event_time", "op", "parent", "path").dropDuplicates(["event_id"])
 
     def start(out: Draft) -> None:
         times = "first_time timestamp, last_time timestamp"
         out.declare("bursts", f"parent string, {times}, puts bigint, deletes bigint, paths bigint")
 
     def merge(out: Draft, batch: DataFrame) -> None:
-        out.append("events", batch)
-        spans = materialize(bursts.touched_spans(out["bursts"], batch))
+        spans = materialize(bursts.touched_spans(out["bursts"], record_new_events(out, batch)))
         recounted = bursts.recounted_bursts(spans, out["events"])
         out.upsert("bursts", recounted, bursts.BURST_KEY, remove=spans.where("NOT is_new"))
 
-    return catch_up(distinct, out_dir, start, merge)["bursts"]
+    return catch_up(arrivals.select("event_id", "event_time", "op", "parent", "path"), out_dir, start, merge)["bursts"]
 
 
 def stream_daily_activity(
@@ -95,15 +93,14 @@ def stream_daily_activity(
 ) -> DataFrame:
     """Keep the table ``days`` of changes, failed reads and late arrivals; late events update their own day."""
     arrivals = InputTables(spark, data_dir).stream("library_events", files_per_batch)
-    activity = events.daily_activity(arrivals, conventions)
 
     def start(out: Draft) -> None:
-        out.declare("days", activity.schema.toDDL())
+        out.declare("days", "day date, kind string, " + ", ".join(f"{name} bigint" for name in events.ACTIVITY_COUNTS))
 
     def merge(out: Draft, batch: DataFrame) -> None:
-        out.upsert("days", batch, ["day", "kind"])
+        out.save("days", events.daily_activity(out["days"], record_new_events(out, batch)))
 
-    return catch_up(activity, out_dir, start, merge)["days"]
+    return catch_up(events.activity_facts(arrivals, conventions), out_dir, start, merge)["days"]
 
 
 def stream_artist_tallies(

@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from cratekeep.operators.events import not_before
 from cratekeep.sources.snapshots import Draft, Snapshot, latest, open_snapshot, output_folder, publish
 
 
@@ -39,3 +40,16 @@ def catch_up(
     writer = stream.writeStream.foreachBatch(on_batch).outputMode("update").trigger(availableNow=True)
     writer.option("checkpointLocation", f"{folder}/checkpoint").start().awaitTermination()
     return open_snapshot(spark, folder)
+
+
+def record_new_events(out: Draft, batch: DataFrame) -> DataFrame:
+    """Append the events that no earlier batch had to the table ``events`` and return them, each once.
+
+    ``dropDuplicates`` on the stream would hold every id in state for ever, since events may be arbitrarily late,
+    and would send all copies of an event to one task. Here copies are merged before the shuffle, and since they
+    share their time, only the history from the batch's earliest event on is read.
+    """
+    new = batch.distinct()
+    if "events" in out:
+        new = new.join(not_before(out["events"], batch, "event_time"), "event_id", "left_anti")
+    return out.append("events", new.select(batch.columns))

@@ -13,13 +13,13 @@ from tests.results import JobRuns
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    """A local session tuned for many tiny queries. Its time zone is not UTC, on which nothing may depend."""
+    """A local session tuned for many tiny queries. Its time zone and language are ones that expose dependence."""
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m")
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -Duser.language=tr")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.sql.shuffle.partitions", "2")
         .config("spark.sql.session.timeZone", "Pacific/Auckland")

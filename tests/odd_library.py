@@ -243,6 +243,7 @@ def _review(shelf: Shelf) -> None:
     shelf.decide("album_name", EXCUSED, "set_album")
     shelf.decide("album_name", EXCUSED, "rename_album", "a/b")
     shelf.decide("album_name", EXCUSED, "flag", note="")
+    shelf.tracks("/music/Éli/A_B (2002) [MP3]", "artist", "ÉLI", "E\N{COMBINING ACUTE ACCENT}li", album="A/B")
     shelf.tracks(SELF_TITLED, "album", "Trio II", "Trio $1")
     shelf.decide("album_name", SELF_TITLED, "rename_album")
 

@@ -42,3 +42,8 @@ def test_a_result_can_be_written_to_a_folder(data_dir, tmp_path):
 def test_an_unknown_option_is_refused_before_anything_runs():
     with pytest.raises(SystemExit, match="does not take out_dir"):
         main(["run", "tracks_per_year", "--data", "nowhere", "--out", "nowhere"])
+
+
+def test_a_missing_table_is_reported_in_one_line(spark, tmp_path):
+    with pytest.raises(SystemExit, match="there is no table library_files"):
+        main(["run", "catalog_albums", "--data", str(tmp_path)])

@@ -19,6 +19,11 @@ def test_an_exception_in_any_case_excuses_only_its_own_family(odd):
     ]
 
 
+def test_mismatches_are_explained_without_regard_to_locale_or_unicode_form(odd):
+    causes = odd.of("mismatch_causes", "/music/Éli", "tag_key", "cause")
+    assert causes == [("album", "dirchar"), ("artist", "case"), ("artist", "other")]
+
+
 def test_worklists_show_clean_tracks_too(odd):
     variants = odd.of("worklist_artist_tags", GUESTS, "tagartist", "both_differ", "artist_values")
     assert {variant[1:] for variant in variants} == {(True, 4)}

@@ -13,8 +13,9 @@ from cratekeep.sources.formats import FILE_FORMATS
 from cratekeep.sources.snapshots import Stages, latest, open_snapshot, publish
 from cratekeep.sources.tables import InputTables
 from cratekeep.sources.workspace import SHARED_FOLDER_SETTING, materialize, shared_folder
+from cratekeep.streaming.jobs import stream_listing_merge
 from tests.results import assert_same, rows
-from tests.shelf import frame
+from tests.shelf import Shelf, frame
 
 AWKWARD_TEXTS = [
     None,
@@ -89,6 +90,13 @@ def test_a_missing_table_is_named(spark, tmp_path):
         InputTables(spark, str(tmp_path))["raw_tags"]
 
 
+def test_folder_names_are_never_taken_for_patterns(spark, tmp_path):
+    shelf = Shelf()
+    shelf.file("/music/A/a.txt")
+    shelf.event("/music/A/b.txt", "put", 0)
+    assert stream_listing_merge(spark, shelf.write(tmp_path / "in [1]"), str(tmp_path / "out [1]")).count() == 3
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     assert spark.conf.get(SHARED_FOLDER_SETTING) in materialize(spark.range(1)).inputFiles()[0]
 

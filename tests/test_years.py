@@ -1,9 +1,10 @@
 import re
 from pathlib import Path
 
+from cratekeep.plans.ingest.jobs import import_year_sheet
 from cratekeep.plans.years import jobs
 from cratekeep.sources.snapshots import open_snapshot
-from cratekeep.sources.year_sheet import SHEET_COLUMNS, parse_sheet, read_sheet_lines
+from cratekeep.sources.year_sheet import SHEET_COLUMNS
 from tests import odd_library
 from tests.odd_library import BLOCKED, BOX, DATES, FOLDER_RIGHT, NEITHER, RESTLESS, TAG_RIGHT, WAITING
 from tests.results import expected, rows, stopped_at
@@ -58,8 +59,9 @@ def test_malformed_sheet_lines_are_quarantined(odd):
     assert len(quarantined) == 5 and "# stopped here" in quarantined
 
 
-def test_the_written_sheet_loads_again(spark, odd):
-    sheet = parse_sheet(read_sheet_lines(spark, odd.saved("year_conflict_report").locations("sheet")[0]))
+def test_the_written_sheet_loads_again(spark, odd, tmp_path):
+    import_year_sheet(spark, odd.saved("year_conflict_report").locations("sheet")[0], str(tmp_path))
+    sheet = jobs.load_year_review(spark, str(tmp_path))
     kept = ("album_path", "year", "tagged", "result")
     assert rows(sheet, *kept) == rows(odd.result("year_conflict_report"), *kept)
 
