@@ -10,6 +10,7 @@ from cratekeep.conventions import DEFAULTS, Conventions
 from cratekeep.learning import actions, bitrates, durations, evaluation, genres
 from cratekeep.operators.library import Library
 from cratekeep.sources.snapshots import open_snapshot, publish
+from cratekeep.sources.storage import exact_path
 from cratekeep.sources.workspace import materialize
 
 
@@ -26,8 +27,8 @@ def learn_review_actions(
     with publish(spark, out_dir) as out:
         if model_dir:
             saved = open_snapshot(spark, model_dir)
-            tree = saved.attachment("tree")
-            model, rules = DecisionTreeClassificationModel.load(tree) if tree else None, saved["trained_rules"]
+            tree, rules = saved.attachment("tree"), saved["trained_rules"]
+            model = DecisionTreeClassificationModel.load(exact_path(tree)) if tree else None
         else:
             model, rules = actions.fit(findings), actions.trained_rules(findings)
         if model is not None:

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from cratekeep.functions import paths
 from cratekeep.functions.sql import columns, literal, one_of
 from cratekeep.functions.tags import total_size
-from cratekeep.operators.library import ALBUM_COLUMNS, TRACK_COLUMNS, Library
+from cratekeep.operators.events import overridden_by, put_entries
+from cratekeep.operators.library import ALBUM_COLUMNS, TRACK_COLUMNS, Excerpt, Library
 from cratekeep.operators.ordered import joined_in_order
-from cratekeep.operators.skew import one_to_one_join
+from cratekeep.operators.skew import balanced_join, one_to_one_join
 
 CONTENT_COLUMNS = ("tracks", "images", "hidden", "subfolders", "other", "size")
 
@@ -142,15 +143,31 @@ def albums_to_rescan(library: Library, since: datetime | None, names: Iterable[s
     return (
         library.albums.join(changes, "album_path", "left")
         .where(f"changed_entries > 0 OR {one_of('album', names)}")
-        .fillna({"changed_entries": 0})
+        .selectExpr("album_path", "coalesce(changed_entries, 0) AS changed_entries")
     )
 
 
-def affected_folders(old_albums: DataFrame, new_albums: DataFrame, changed_entries: DataFrame) -> DataFrame:
-    """As ``album_path``, the folders that hold a changed entry and the albums that appear or vanish."""
-    both = old_albums.select("album_path").union(new_albums.select("album_path"))
-    in_one_only = both.groupBy("album_path").count().where("count = 1").select("album_path")
-    return in_one_only.union(changed_entries.select("parent")).distinct()
+def albums_in_one_only(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The ``album_path`` of each album that appears or vanishes."""
+    both = old.select("album_path").union(new.select("album_path"))
+    return both.groupBy("album_path").count().where("count = 1").select("album_path")
+
+
+def tracks_in(tracks: DataFrame, albums: DataFrame) -> DataFrame:
+    """The rows of a saved tracks table that lie in the given albums."""
+    return balanced_join(tracks, albums, "album_path", "left_semi", by="path")
+
+
+def track_changes(saved: DataFrame, after: Library, winners: DataFrame, flipped: Excerpt) -> DataFrame:
+    """The ``track_differences`` between the saved tracks and the library ``after`` the winning events.
+
+    A track can differ only if it has an event, which says all there is to know about the file, or if its album
+    is among the ``flipped`` ones that appear or vanish. No other track is built or compared.
+    """
+    puts = after.replacing(library_files=put_entries(winners), raw_tags=winners.where("op = 'put'"))
+    new = overridden_by(flipped.tracks, winners, puts.with_albums(after.albums).tracks)
+    old = overridden_by(tracks_in(saved, flipped.folders), winners, saved.join(winners, "path", "left_semi"))
+    return track_differences(old, new)
 
 
 def track_differences(old: DataFrame, new: DataFrame) -> DataFrame:

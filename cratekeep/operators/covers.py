@@ -84,9 +84,11 @@ def download_missing(catalog: Catalog, art: DataFrame, album_info: DataFrame, bl
         "album_path", "album", "image_url", f"{_cover_path(mime_suffix(literal(DOWNLOAD_MIME)))} AS new_path"
     )
     wanted = materialize(_with_taken(wanted, art))
-    blobs = blobs.withColumnRenamed("url", "image_url")
-    needed = balanced_join(blobs, wanted.select("image_url").distinct(), "image_url", "left_semi", by="fetched_at")
-    downloads = latest_fetches(needed, ["image_url"], "content").where("length(content) > 0")
+    downloads = (
+        latest_fetches(blobs.withColumnRenamed("url", "image_url"), ["image_url"], "content")
+        .join(wanted.select("image_url").distinct(), "image_url", "left_semi")
+        .where("length(content) > 0")
+    )
     return balanced_join(wanted, downloads, "image_url", "left", by="album_path").selectExpr(
         "album_path",
         "CASE WHEN content IS NULL THEN 'missing' WHEN taken THEN 'collision' ELSE 'created' END AS status",

@@ -13,7 +13,7 @@ from cratekeep.conventions import DEFAULTS, Conventions
 from cratekeep.functions import paths
 from cratekeep.functions.sql import columns, one_of
 from cratekeep.functions.tags import PICTURE_KEY, TAG_COLUMNS, first_values, has_comment_frame, mebibytes
-from cratekeep.operators.skew import HotKeys, is_small, one_to_one_join
+from cratekeep.operators.skew import HotKeys, fits_hash_tables, is_small, one_to_one_join
 from cratekeep.sources.tables import InputTables
 from cratekeep.sources.workspace import materialize
 
@@ -96,12 +96,9 @@ class Library(Catalog):
         """The library that results when some input tables are exchanged."""
         return Library(ChainMap(tables, self.tables), self.conventions)
 
-    def restricted_to(self, folders: DataFrame) -> "Library":
-        """The albums, entries and tags of some folders, each named once by ``album_path``.
-
-        Listing and tags are cut down before they are joined. ``files`` and ``exceptions`` stay whole.
-        """
-        return _Excerpt(self, folders)
+    def restricted_to(self, folders: DataFrame) -> "Excerpt":
+        """The part of the library in some folders, each named once by ``album_path``."""
+        return Excerpt(self, folders)
 
     def with_catalog(self, tables: Mapping[str, DataFrame]) -> Self:
         """The same library, with its albums and tracks read from a catalog that was built from it."""
@@ -229,7 +226,8 @@ class Library(Catalog):
 
     def tracks_with(self, *tag_expressions: str) -> DataFrame:
         """The tracks straight from the inputs, with ``size_bytes`` and further columns as in ``readable_audio``."""
-        return self.by_album(self.readable_audio(*tag_expressions), self.albums)
+        albums = self.albums.hint("shuffle_hash") if fits_hash_tables(self.albums) else self.albums
+        return self.by_album(self.readable_audio(*tag_expressions), albums)
 
     @cached_property
     def tracks(self) -> DataFrame:
@@ -244,23 +242,27 @@ class Library(Catalog):
         return carried.select(*EXCEPTION_COLUMNS)
 
 
-class _Excerpt(Library):
+class Excerpt(Library):
+    """The albums, entries and tags of some ``folders``, cut down before listing and tags are joined.
+
+    ``files`` and ``exceptions`` stay whole, because collisions and excuses by name reach across albums.
+    """
+
     def __init__(self, whole: Library, folders: DataFrame):
         super().__init__(whole.tables, whole.conventions)
         self._whole = whole
-        self._chosen = materialize(folders.select("album_path"))
+        self.folders = materialize(folders)
         self.hot_folders = whole.hot_folders
-        self.entries = self.by_album(whole.entries, self._chosen, "left_semi")
+        self.entries = self.by_album(whole.entries, self.folders, "left_semi")
         placed_tags = whole.tags.selectExpr("*", f"{paths.parent_of('path')} AS album_path")
-        self.tags = self.by_album(placed_tags, self._chosen, "left_semi").drop("album_path")
+        self.tags = self.by_album(placed_tags, self.folders, "left_semi").drop("album_path")
 
     @cached_property
     def albums(self) -> DataFrame:
-        return self._whole.albums.join(self._chosen, "album_path", "left_semi")
+        return self._whole.albums.join(self.folders, "album_path", "left_semi")
 
     @cached_property
     def exceptions(self) -> DataFrame:
-        # An exception on an album outside the excerpt can still excuse one inside it that has the same name.
         return self._whole.exceptions
 
 

@@ -7,8 +7,9 @@ whole answers and pages are never shuffled.
 from pyspark.sql import DataFrame
 
 from cratekeep.functions.sql import columns
-from cratekeep.functions.text import year_number
+from cratekeep.functions.text import percent_encoded, year_number
 from cratekeep.functions.web import json_string, release_date_text
+from cratekeep.operators.library import Catalog
 from cratekeep.operators.skew import balanced_join, stored_if_large
 
 # The answers list a cover in rising sizes; the third is the one that players show well.
@@ -61,3 +62,26 @@ def cover_addresses(album_info: DataFrame) -> DataFrame:
     """``artist``, ``album`` and ``image_url`` of the answers that name a cover."""
     addresses = album_info.selectExpr("*", f"{json_string('response_json', _COVER_ADDRESS)} AS image_url")
     return latest_fetches(addresses, ["artist", "album"], "image_url").where("image_url <> ''").drop("fetched_at")
+
+
+def missing_fetches(catalog: Catalog, undated: DataFrame, coverless: DataFrame, dates: DataFrame) -> DataFrame:
+    """The ``answer``, ``page`` or ``image`` to fetch next, as ``kind`` and ``target``, and the ``albums`` waiting.
+
+    ``undated`` are albums that need a release year and ``dates`` the ``release_dates`` so far. ``coverless`` has
+    ``album_path`` and ``image_url`` of albums that got no cover. The target of an answer is its query string.
+    """
+    for_years = (
+        catalog.by_title(undated.select("album_path", "artist", "album"), dates, "left")
+        .where("url IS NULL OR status = 'no_page'")
+        .selectExpr("album_path", "artist", "album", "'page' AS kind", "url")
+    )
+    for_covers = coverless.join(catalog.albums, "album_path").selectExpr(
+        "album_path", "artist", "album", "'image' AS kind", "image_url AS url"
+    )
+    query = f"concat('artist=', {percent_encoded('artist')}, '&album=', {percent_encoded('album')})"
+    return (
+        for_years.unionByName(for_covers)
+        .selectExpr("album_path", "if(url <> '', kind, 'answer') AS kind", f"if(url <> '', url, {query}) AS target")
+        .groupBy("kind", "target")
+        .agg(*columns("count(DISTINCT album_path) AS albums"))
+    )

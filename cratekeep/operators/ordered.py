@@ -59,7 +59,7 @@ def _nearest(value: str, shift: str, outermost: str) -> Running:
 
 
 def with_running(rows: DataFrame, key: str | Sequence[str], order: Sequence[str], **outputs: Running) -> DataFrame:
-    """Add a column per calculation. The ascending ``order`` columns must tell a group's rows apart."""
+    """Add a column per calculation. The ascending ``order`` columns must tell a group's differing rows apart."""
     rows, key = stored_if_large(rows), key_columns(key)
     hot = HotKeys.of(rows, *key)
     group, ordering = ", ".join(key), ", ".join(order)
@@ -91,7 +91,9 @@ def with_running(rows: DataFrame, key: str | Sequence[str], order: Sequence[str]
         .agg(*columns(*summaries))
         .selectExpr(piece, *across)
     )
-    return blocks.selectExpr("*", piece).join(borders, "_piece", "left").selectExpr(*rows.columns, *combined)
+    # There are at most MAX_SLICES + MAX_HOT_KEYS pieces, however many rows there are.
+    joined = blocks.selectExpr("*", piece).join(F.broadcast(borders), "_piece", "left")
+    return joined.selectExpr(*rows.columns, *combined)
 
 
 def joined_in_order(rows: DataFrame, key: str, order: str, **values: str) -> DataFrame:

@@ -56,7 +56,7 @@ def same_title_albums(library: Library) -> DataFrame:
     shared = library.albums.groupBy("artist", "album").count().where("count > 1")
     namesakes = library.restricted_to(library.by_title(library.albums, shared))
     return (
-        namesakes.albums.join(_folder_totals(namesakes), "album_path", "left")
+        namesakes.folders.join(_folder_totals(namesakes), "album_path", "left")
         .groupBy("artist", "album")
         .agg(
             *columns(

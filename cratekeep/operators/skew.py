@@ -100,15 +100,18 @@ def balanced_join(
     return HotKeys.of(rows, *key_columns(on)).join(rows, lookup, on, how, by=by)
 
 
-def one_to_one_join(left: DataFrame, right: DataFrame, on: str, how: str = "inner") -> DataFrame:
-    """Join on a key that is unique on both sides, without sorting if a partition of ``left`` fits in memory.
+def fits_hash_tables(rows: DataFrame) -> bool:
+    """Whether rows with an evenly spread key are too many to broadcast, yet each partition fits in memory.
 
-    Unique keys spread evenly, so the stored size tells the size of a partition. Larger inputs are sorted and
-    merged, which spills gracefully, and small ones are left for Spark to broadcast.
+    A join can then do without sorting. Larger inputs are sorted and merged, which spills gracefully.
     """
-    stored = largest_input_bytes(left)
-    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    if MAX_HASHED_PARTITION_BYTES < stored <= partitions * MAX_HASHED_PARTITION_BYTES:
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return MAX_HASHED_PARTITION_BYTES < largest_input_bytes(rows) <= partitions * MAX_HASHED_PARTITION_BYTES
+
+
+def one_to_one_join(left: DataFrame, right: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    """Join on a key that is unique on both sides, hashing the smaller side if even ``left`` would fit."""
+    if fits_hash_tables(left):
         left, right = left.hint("shuffle_hash"), right.hint("shuffle_hash")
     return left.join(right, on, how)
 

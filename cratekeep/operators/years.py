@@ -57,16 +57,20 @@ def deviating_dates(catalog: Catalog) -> DataFrame:
     )
 
 
-def conflict_report(catalog: Catalog, release_years: DataFrame) -> DataFrame:
-    """Per album with conflicting dates, whether the looked-up year confirms the ``Folder`` or a ``Tag``."""
-    conflicts = (
+def conflicting_albums(catalog: Catalog) -> DataFrame:
+    """The albums with conflicts in ``long_dates``, with the number of such ``tracks`` and their ``dates``."""
+    return (
         _long_dates(catalog)
         .where("status = 'conflict'")
         .groupBy("album_path", "folder_path", "artist", "album", "year")
         .agg(*columns("count(*) AS tracks", "sort_array(collect_set(tagyear)) AS dates"))
     )
+
+
+def conflict_report(catalog: Catalog, release_years: DataFrame) -> DataFrame:
+    """Per album with conflicting dates, whether the looked-up year confirms the ``Folder`` or a ``Tag``."""
     released = four_digits("release_year")
-    return catalog.by_title(conflicts, release_years, "left").selectExpr(
+    return catalog.by_title(conflicting_albums(catalog), release_years, "left").selectExpr(
         "album_path",
         "folder_path",
         "artist",

@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cratekeep.conventions import DEFAULTS, Conventions
 from cratekeep.operators import catalog, events
-from cratekeep.operators.library import TRACK_COLUMNS, Library
-from cratekeep.operators.skew import balanced_join
+from cratekeep.operators.library import TRACK_COLUMNS, Excerpt, Library
 from cratekeep.sources.snapshots import Draft, latest, output_folder, publish
 from cratekeep.sources.tables import InputTables
 from cratekeep.sources.workspace import materialize
@@ -97,14 +96,13 @@ def catalog_partial_scan(
     All other albums of the catalog in ``out_dir`` keep their saved rows. Returns the rescanned albums.
     """
     library = Library(InputTables(spark, data_dir), conventions)
-    chosen = materialize(catalog.albums_to_rescan(library, None if names else since, names))
-    part, paths = library.restricted_to(chosen), chosen.select("album_path")
+    part = library.restricted_to(catalog.albums_to_rescan(library, None if names else since, names))
     tracks = materialize(part.tracks.select(*TRACK_COLUMNS))
     with publish(spark, out_dir, latest(spark, out_dir)) as out:
-        outdated = _saved_tracks_of(out, paths) if "tracks" in out else None
+        outdated = catalog.tracks_in(out["tracks"], part.folders) if "tracks" in out else None
         out.upsert("tracks", tracks, ["path"], remove=outdated)
-        albums = _refresh_tallies(out, library, catalog.album_table(part, tracks), paths)
-    return albums.join(chosen.select("album_path", "changed_entries"), "album_path").selectExpr(
+        _refresh_tallies(out, library, part, tracks)
+    return part.folders.join(out["albums"], "album_path").selectExpr(
         "album_path",
         "changed_entries",
         "coalesce(tracks, 0) - coalesce(errors, 0) AS tracks",
@@ -118,7 +116,7 @@ def catalog_incremental(
 ) -> DataFrame:
     """Bring the catalog in ``out_dir`` up to date with the watcher's events and return the track changes.
 
-    The catalog is built first if there is none. Only folders with an event, and albums that appear or
+    The catalog is built first if there is none. Only files with an event, and albums that appear or
     vanish, are compared and written, so replaying the same events changes nothing.
     """
     before = Library.open(spark, data_dir, conventions)
@@ -134,13 +132,12 @@ def catalog_incremental(
         with publish(spark, folder, saved) as saved:
             save_catalog(saved, before)
     with publish(spark, folder, saved) as out:
-        affected = materialize(catalog.affected_folders(out["albums"], after.albums, winners))
-        part = after.restricted_to(affected)
-        tracks = materialize(part.tracks.select(*TRACK_COLUMNS))
-        changes = out.save("track_changes", catalog.track_differences(_saved_tracks_of(out, affected), tracks))
+        flipped = after.restricted_to(catalog.albums_in_one_only(out["albums"], after.albums))
+        changes = out.save("track_changes", catalog.track_changes(out["tracks"], after, winners, flipped))
         current = changes.where("change <> 'delete'").drop("change")
         out.upsert("tracks", current, ["path"], remove=changes.where("change = 'delete'"))
-        _refresh_tallies(out, after, catalog.album_table(part, tracks), affected)
+        affected = after.restricted_to(flipped.folders.union(winners.select("parent")).distinct())
+        _refresh_tallies(out, after, affected, catalog.tracks_in(out["tracks"], affected.folders))
     return changes.select("path", "change", "album_path", "tagartist", "tagalbum", "tagyear", "filesize")
 
 
@@ -152,13 +149,7 @@ def _with_saved_exceptions(library: Library, out_dir: str | None) -> Library:
     return library.replacing(album_exceptions=given.unionByName(previous["exceptions"]))
 
 
-def _saved_tracks_of(out: Draft, albums: DataFrame) -> DataFrame:
-    return balanced_join(out["tracks"], albums, "album_path", "left_semi", by="path")
-
-
-def _refresh_tallies(out: Draft, library: Library, albums: DataFrame, replaced: DataFrame) -> DataFrame:
-    """Put ``albums`` in the place of the ``replaced`` ones, and total the artists and errors anew."""
-    albums = materialize(albums)
-    out.upsert("albums", albums, ["album_path"], remove=replaced)
+def _refresh_tallies(out: Draft, library: Library, part: Excerpt, tracks: DataFrame) -> None:
+    """Replace the saved albums of a part of the library, given its tracks, and total artists and errors anew."""
+    out.upsert("albums", catalog.album_table(part, tracks), ["album_path"], remove=part.folders)
     out.save_all(artists=catalog.artist_table(library, out["albums"]), errors=catalog.error_table(out["albums"]))
-    return albums

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from cratekeep.conventions import DEFAULTS, Conventions
-from cratekeep.operators import changes, covers, folder_names, tag_cleanup, years
+from cratekeep.operators import changes, covers, folder_names, lookups, tag_cleanup, years
 from cratekeep.operators.library import Library
 from cratekeep.plans.repair.full_repair import FullRepair
 from cratekeep.sources.snapshots import publish
@@ -62,6 +62,15 @@ def fix_folder_names(
     return outcomes
 
 
+def pending_lookups(spark: SparkSession, data_dir: str, conventions: Conventions = DEFAULTS) -> DataFrame:
+    """The web answers, pages and images that the year and cover repairs still lack, as a queue for a fetcher."""
+    library = Library.open(spark, data_dir, conventions)
+    answers, pages, blobs = (library.tables[name] for name in ("album_info", "album_pages", "cover_blobs"))
+    coverless = covers.download_missing(library, covers.artwork(library), answers, blobs).where("status = 'missing'")
+    undated = years.conflicting_albums(library)
+    return lookups.missing_fetches(library, undated, coverless, lookups.release_dates(answers, pages))
+
+
 def repair_summary(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, conventions: Conventions = DEFAULTS
 ) -> DataFrame:

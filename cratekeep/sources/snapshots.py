@@ -28,8 +28,9 @@ logger = logging.getLogger(__name__)
 
 MANIFEST = "_manifest.json"
 
-# A table is rewritten into one folder when appends or upserts have spread it over this many.
-MAX_FOLDERS = 32
+# After this many appends or upserts their small folders are merged into one. The rest of the table is left alone.
+MAX_INCREMENTS = 32
+_MERGED = ".merged"
 
 
 @dataclass(frozen=True)
@@ -59,13 +60,8 @@ class Snapshot(Mapping[str, DataFrame]):
         rows = self._read(table.parts, StructType.fromJson(table.schema), table.file_format)
         if not table.patches:
             return rows
-        patch_schema = StructType.fromJson(table.schema).add("_removed", "boolean").add("_patch", "integer")
-        patches = self._read(table.patches, patch_schema, "parquet")
-        untouched = rows.join(patches, table.key, "left_anti")
-        if len(table.patches) > 1:
-            newest_first = f"PARTITION BY {', '.join(table.key)} ORDER BY _patch DESC, _removed"
-            patches = patches.selectExpr("*", f"row_number() OVER ({newest_first}) AS _age").where("_age = 1")
-        return patches.where("NOT _removed").select(rows.columns).unionByName(untouched)
+        untouched = rows.join(self._patches(table), table.key, "left_anti")
+        return self._net_patch(table).where("NOT _removed").select(rows.columns).unionByName(untouched)
 
     def __contains__(self, name: object) -> bool:
         return name in self._tables
@@ -98,7 +94,18 @@ class Snapshot(Mapping[str, DataFrame]):
         for name, rows in self.items():
             rows.createOrReplaceTempView(name)
 
-    def _read(self, parts: list[str], schema: StructType, file_format: str) -> DataFrame:
+    def _patches(self, table: _Table) -> DataFrame:
+        schema = StructType.fromJson(table.schema).add("_removed", "boolean").add("_patch", "integer")
+        return self._read(table.patches, schema)
+
+    def _net_patch(self, table: _Table) -> DataFrame:
+        """What the patches come to. Within one patch a row outranks the removal of its key."""
+        if len(table.patches) == 1:
+            return self._patches(table)
+        age = f"row_number() OVER (PARTITION BY {', '.join(table.key)} ORDER BY _patch DESC, _removed) AS _age"
+        return self._patches(table).selectExpr("*", age).where("_age = 1").drop("_age")
+
+    def _read(self, parts: list[str], schema: StructType, file_format: str = "parquet") -> DataFrame:
         return read_table(self._spark, [f"{self._folder}/{part}" for part in parts], schema, file_format)
 
 
@@ -108,8 +115,8 @@ class Draft(Snapshot):
     def __init__(self, spark: SparkSession, folder: str, base: Snapshot | None):
         tables, notes = ({}, {}) if base is None else (dict(base._tables), dict(base.notes))
         versions = _versions(Storage(spark), folder)
-        number = int(versions[-1].partition("-")[0]) + 1 if versions else 1
-        super().__init__(spark, folder, f"{number:08d}-{uuid4().hex[:8]}", tables, {**notes, "seconds": {}})
+        self._number = int(versions[-1].partition("-")[0]) + 1 if versions else 1
+        super().__init__(spark, folder, f"{self._number:08d}-{uuid4().hex[:8]}", tables, {**notes, "seconds": {}})
 
     def declare(self, name: str, schema: str) -> None:
         """Start a table without rows."""
@@ -133,8 +140,12 @@ class Draft(Snapshot):
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table that is never upserted, creating it if need be, and return them as saved."""
         table, part = self._tables.get(name, _Table(rows.schema.jsonValue())), self._write(name, rows)
-        self._extend(name, replace(table, parts=[*table.parts, part]))
-        return self._read([part], rows.schema, "parquet")
+        merged = [folder for folder in table.parts if folder.endswith(_MERGED)]
+        recent = [*table.parts[len(merged) :], part]
+        if len(recent) >= MAX_INCREMENTS:
+            recent = [self._write(name + _MERGED, self._read(recent, rows.schema))]
+        self._tables[name] = replace(table, parts=merged + recent)
+        return self._read([part], rows.schema)
 
     def append_all(self, **tables: DataFrame) -> None:
         """Append to several tables, running their writes side by side."""
@@ -149,17 +160,15 @@ class Draft(Snapshot):
         if table is None or not table.parts:
             self.save(name, rows)
             return
-        number = f"{len(table.patches)} AS _patch"
+        number = f"{self._number} AS _patch"
         patch = rows.selectExpr("*", "false AS _removed", number)
         if remove is not None:
             removals = remove.selectExpr(*key, "true AS _removed", number)
             patch = patch.unionByName(removals, allowMissingColumns=True)
-        self._extend(name, replace(table, key=list(key), patches=[*table.patches, self._write(name, patch)]))
-
-    def _extend(self, name: str, table: _Table) -> None:
+        table = replace(table, key=list(key), patches=[*table.patches, self._write(name, patch)])
+        if len(table.patches) >= MAX_INCREMENTS:
+            table = replace(table, patches=[self._write(name + _MERGED, self._net_patch(table))])
         self._tables[name] = table
-        if len(table.parts) + len(table.patches) >= MAX_FOLDERS:
-            self._tables[name] = _Table(table.schema, [self._write(f"{name}.whole", self[name])])
 
     def _write(self, name: str, rows: DataFrame, file_format: str = "parquet") -> str:
         part = f"{self._version}/{name}"

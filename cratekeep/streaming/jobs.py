@@ -149,12 +149,12 @@ def stream_edit_confirmations(
         out.declare("confirmations", f"{queued.schema.toDDL()}, event_id bigint, status string")
 
     def merge(out: Draft, batch: DataFrame) -> None:
-        out.append("puts", batch.where("event_id IS NOT NULL").select(puts.columns))
+        out.append("puts", batch.where("event_id IS NOT NULL").select(puts.columns).dropDuplicates(["event_id"]))
         touched = batch.select("path").distinct()
         earlier = balanced_join(out["confirmations"], touched, "path", "left_semi", by="seq")
         open_edits = batch.where("seq IS NOT NULL").select(queued.columns).union(earlier.select(queued.columns))
         sightings = balanced_join(out["puts"], touched, "path", "left_semi", by="event_id")
-        judged = materialize(events.confirm_edits(open_edits.distinct(), sightings.dropDuplicates(["event_id"])))
+        judged = materialize(events.confirm_edits(open_edits.distinct(), sightings))
         out.upsert("confirmations", judged, ["seq"])
         out.upsert("retries", judged.where("status <> 'confirmed'"), ["seq"], remove=judged)
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from cratekeep.operators.events import not_before
 from cratekeep.sources.snapshots import Draft, Snapshot, latest, open_snapshot, output_folder, publish
+from cratekeep.sources.storage import Storage
 
 
 def catch_up(
@@ -22,10 +23,14 @@ def catch_up(
     """
     spark = stream.sparkSession
     folder = output_folder(spark, out_dir)
-    if latest(spark, folder) is None:
+    checkpoint, previous = f"{folder}/checkpoint", latest(spark, folder)
+    if previous is None:
         with publish(spark, folder) as out:
             start(out)
             out.notes["batch"] = -1
+    elif previous.notes.get("batch") != -1 and not Storage(spark).exists(checkpoint):
+        # A new checkpoint would number its batches from 0 again, and they would pass for done.
+        raise FileNotFoundError(f"{folder} has tables but no checkpoint; restore it or use a new folder")
 
     def on_batch(batch: DataFrame, number: int) -> None:
         saved = open_snapshot(spark, folder)
@@ -38,7 +43,7 @@ def catch_up(
             out.notes["batch"] = number
 
     writer = stream.writeStream.foreachBatch(on_batch).outputMode("update").trigger(availableNow=True)
-    writer.option("checkpointLocation", f"{folder}/checkpoint").start().awaitTermination()
+    writer.option("checkpointLocation", checkpoint).start().awaitTermination()
     return open_snapshot(spark, folder)
 
 

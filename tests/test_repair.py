@@ -54,6 +54,13 @@ def test_a_folder_renamed_after_its_tags_becomes_an_album(spark, odd, tmp_path):
     assert ("Odds_ Ends", "1987") in rows(catalog_albums(spark, str(tmp_path)), "album", "year")
 
 
+def test_each_missing_lookup_is_queued_once(odd):
+    queue = rows(odd.result("pending_lookups"))
+    assert ("image", "i:empty", 1) in queue
+    assert ("answer", "artist=Band&album=Double", 2) in queue
+    assert ("answer", "artist=Years&album=Dates", 1) in queue
+
+
 def test_the_dry_run_saves_every_item(odd):
     assert odd.saved("repair_summary")["outcomes"].count() == sum(odd.result("repair_summary")["items"].to_pylist())
 

@@ -62,8 +62,8 @@ def test_a_failed_write_publishes_nothing(spark, tmp_path):
     assert latest(spark, str(tmp_path)) is None
 
 
-def test_upserts_and_appends_add_up_and_are_folded_in_time(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(snapshots, "MAX_FOLDERS", 4)
+def test_upserts_and_appends_add_up_and_are_merged_without_rewriting_the_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(snapshots, "MAX_INCREMENTS", 3)
     folder, wanted = str(tmp_path), {}
     steps = [({1: "a", 2: "b", 3: "c"}, []), ({2: "B"}, [1, 2]), ({1: "back"}, [3]), ({}, [2]), ({4: "d"}, [9])]
     for number, (changed, removed) in enumerate(steps, start=1):
@@ -74,8 +74,13 @@ def test_upserts_and_appends_add_up_and_are_folded_in_time(spark, tmp_path, monk
         saved = open_snapshot(spark, folder)
         assert rows(saved["state"]) == sorted(wanted.items())
         assert saved["log"].count() == number
-    assert len(saved.locations("state")) == len(saved.locations("log")) == 2
-    assert len(saved.obsolete_folders()) == 3
+
+    def numbers(locations: list[str]) -> list[int]:
+        return [int(location.removeprefix(f"{folder}/")[:8]) for location in locations]
+
+    assert numbers(saved.locations("state")) == [1, 4, 5]
+    assert numbers(saved.locations("log")) == [3, 4, 5]
+    assert numbers(saved.obsolete_folders()) == [2]
 
 
 def test_stages_are_skipped_only_while_the_inputs_are_the_same(spark, tmp_path):

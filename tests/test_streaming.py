@@ -82,6 +82,13 @@ def test_an_artist_who_comes_and_goes_leaves_no_tally(spark, tmp_path):
         assert JOBS["stream_artist_tallies"](spark, data_dir, str(tmp_path / "out")).count() == artists
 
 
+def test_a_stream_refuses_tables_whose_checkpoint_is_lost(spark, odd_dir, tmp_path):
+    with publish(spark, str(tmp_path)) as out:
+        out.notes["batch"] = 3
+    with pytest.raises(FileNotFoundError, match="no checkpoint"):
+        JOBS["stream_daily_activity"](spark, odd_dir, str(tmp_path))
+
+
 def test_stops_before_and_after_publishing_a_batch_lose_and_double_nothing(spark, odd_dir, tmp_path):
     out = str(tmp_path / "out")
     run = partial(JOBS["stream_tag_audit"], spark, f"{tmp_path},{odd_dir}", out, files_per_batch=1)
