@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from cratekeep.sources import schemas
@@ -13,6 +14,11 @@ _PUBLISHED_AS = {"tag_edits": "tag_changes", "file_edits": "file_changes", "albu
 
 _CATALOG_INPUTS = ("library_files", "raw_tags")
 
+# Stored types that Spark reads as another without loss; a time without a zone counts as UTC.
+_READABLE_AS = {"int": "bigint", "timestamp_ntz": "timestamp"}
+
+_NO_FILES_YET = "UNABLE_TO_INFER_SCHEMA"
+
 # Stamps of the tables whose footers were found to match, so that each version is inspected only once.
 _verified: set[str] = set()
 
@@ -56,7 +62,9 @@ class InputTables(Mapping[str, DataFrame]):
         location = self._find(name)
         if isinstance(location, Snapshot):
             raise ValueError(f"{name} is part of a snapshot, to which no files are ever added")
-        reader = self._spark.readStream.schema(schemas.ddl(name))
+        self._verify(name, location)
+        # By default Spark passes over files that are a week older than the newest one.
+        reader = self._spark.readStream.schema(schemas.ddl(name)).option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         if self._storage.is_folder(location):
@@ -102,11 +110,16 @@ class InputTables(Mapping[str, DataFrame]):
         stamp = self._storage.stamp(location)
         if stamp in _verified:
             return
-        stored = dict(self._spark.read.parquet(exact_path(location)).dtypes)
+        try:
+            stored = dict(self._spark.read.parquet(exact_path(location)).dtypes)
+        except AnalysisException as error:
+            if error.getCondition() == _NO_FILES_YET:
+                return
+            raise
         problems = [
             f"{column} is {stored.get(column, 'missing')}, expected {kind}"
             for column, kind in schemas.TABLES[name].items()
-            if stored.get(column) != kind
+            if kind not in (stored.get(column), _READABLE_AS.get(stored.get(column)))
         ]
         if problems:
             raise SchemaMismatch(f"{location}: {'; '.join(problems)}")

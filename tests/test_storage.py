@@ -15,7 +15,7 @@ from cratekeep.sources.tables import InputTables
 from cratekeep.sources.workspace import SHARED_FOLDER_SETTING, materialize, shared_folder
 from cratekeep.streaming.jobs import stream_listing_merge
 from tests.results import assert_same, rows
-from tests.shelf import Shelf, frame
+from tests.shelf import JUNE, Shelf, frame
 
 AWKWARD_TEXTS = [
     None,
@@ -95,6 +95,17 @@ def test_a_missing_table_is_named(spark, tmp_path):
         InputTables(spark, str(tmp_path))["raw_tags"]
 
 
+def test_narrower_types_and_tables_without_files_are_accepted(spark, tmp_path):
+    stored = "SELECT 'u' AS url, 'page' AS html, TIMESTAMP_NTZ '2024-06-01 00:00:00' AS fetched_at"
+    spark.sql(stored).write.parquet(str(tmp_path / "album_pages.parquet"))
+    spark.sql("SELECT 7 AS line_no, 'text' AS line").write.parquet(str(tmp_path / "year_review.parquet"))
+    (tmp_path / "tag_edits.parquet").mkdir()
+    tables = InputTables(spark, str(tmp_path))
+    assert rows(tables["album_pages"], "fetched_at") == [(JUNE,)]
+    assert rows(tables["year_review"]) == [(7, "text")]
+    assert tables["tag_edits"].isEmpty()
+
+
 def test_folder_names_are_never_taken_for_patterns(spark, tmp_path):
     shelf = Shelf()
     shelf.file("/music/A/a.txt")

@@ -1,5 +1,6 @@
 """Arrival order, repeats, batch borders and stops make no difference to what the streams end up with."""
 
+import os
 from contextlib import contextmanager
 from functools import partial
 from pathlib import Path
@@ -21,8 +22,11 @@ STREAMED = ("library_events", "tag_edits", "review_decisions")
 
 
 def deliver(folder: Path, shelf: Shelf, number: int, chosen: slice) -> None:
+    """Add a file to each streamed table. Later files look years older, as when a backup is restored."""
     for table in STREAMED:
-        write_rows(folder / f"{table}.parquet" / f"{number}.parquet", table, shelf.tables[table][chosen])
+        file = folder / f"{table}.parquet" / f"{number}.parquet"
+        write_rows(file, table, shelf.tables[table][chosen])
+        os.utime(file, (0, 1e9 - number * 1e8))
 
 
 @pytest.fixture(scope="module")
