@@ -52,6 +52,10 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True)
     commands.add_parser("list", help="name all jobs").set_defaults(command=_list)
 
+    explain = commands.add_parser("explain", help="say what a job does, saves and takes as options")
+    explain.add_argument("job", choices=JOBS, metavar="JOB")
+    explain.set_defaults(command=_explain)
+
     run = commands.add_parser("run", parents=[session, output], help="run a job and print its result")
     run.add_argument("job", choices=JOBS, metavar="JOB")
     run.add_argument("--data", required=True, help="folder of the input tables, or several joined by commas")
@@ -86,6 +90,16 @@ def _list(_: argparse.Namespace) -> None:
     print("".join(f"{name:28}{inspect.getdoc(job).splitlines()[0]}\n" for name, job in JOBS.items()), end="")
 
 
+def _explain(arguments: argparse.Namespace) -> None:
+    defaults = (f"  {name} = {parameter.default!r}" for name, parameter in _options_of(arguments.job).items())
+    print(inspect.getdoc(JOBS[arguments.job]), "", *defaults, sep="\n")
+
+
+def _options_of(job: str) -> dict[str, inspect.Parameter]:
+    """A job's parameters after ``spark`` and ``data_dir``."""
+    return dict(list(inspect.signature(JOBS[job]).parameters.items())[2:])
+
+
 def _run(arguments: argparse.Namespace) -> None:
     options = _job_options(arguments)
     _deliver(JOBS[arguments.job](_session(arguments), arguments.data, **options), arguments)
@@ -99,7 +113,7 @@ def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:
 
 
 def _job_options(arguments: argparse.Namespace) -> dict[str, Any]:
-    parameters = dict(list(inspect.signature(JOBS[arguments.job]).parameters.items())[2:])
+    parameters = _options_of(arguments.job)
     options: dict[str, Any] = dict(arguments.option)
     if arguments.out:
         options["out_dir"] = arguments.out

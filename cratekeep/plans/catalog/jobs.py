@@ -12,6 +12,7 @@ from cratekeep.sources.snapshots import Draft, latest, output_folder, publish
 from cratekeep.sources.tables import InputTables
 from cratekeep.sources.workspace import materialize
 
+# Stands for the time of the last scan when a caller gives none.
 DEFAULT_CUTOFF = datetime(2024, 5, 1, tzinfo=UTC)
 
 
@@ -116,8 +117,8 @@ def catalog_incremental(
 ) -> DataFrame:
     """Bring the catalog in ``out_dir`` up to date with the watcher's events and return the track changes.
 
-    The catalog is built first if there is none. Only files with an event, and albums that appear or
-    vanish, are compared and written, so replaying the same events changes nothing.
+    ``library_events`` must hold all events since the listing. The catalog is built first if there is none. Only
+    tracks that differ from the saved ones are written, so replaying the same events changes nothing.
     """
     before = Library.open(spark, data_dir, conventions)
     known = before.tables["library_events"].where(events.KNOWN_OP)

@@ -21,6 +21,12 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert all(len(line.split()) > 5 for line in lines)
 
 
+def test_a_job_is_explained_with_its_options(capsys):
+    main(["explain", "drop_tag_keys"])
+    explanation = capsys.readouterr().out
+    assert "tag_changes" in explanation and "prefixes = ('PRIV:',)" in explanation
+
+
 def test_a_job_takes_options_and_its_tables_can_be_queried(data_dir, tmp_path, capsys):
     rules, out = tmp_path / "rules.json", str(tmp_path / "out")
     rules.write_text(json.dumps({"placeholder_artists": ["Sampler"]}))
