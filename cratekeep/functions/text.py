@@ -46,12 +46,6 @@ def percent_encoded(text: str) -> str:
     return encoded
 
 
-def distinct_list(value: str, separator: str) -> str:
-    """Aggregate: the distinct non-null values in code point order, joined; null if there are none."""
-    values = f"collect_set({value})"
-    return f"if(size({values}) > 0, array_join(sort_array({values}), {literal(separator)}), NULL)"
-
-
 def match_key(name: str) -> str:
     """An artist name without ASCII case, a leading "the" and ASCII punctuation or spaces."""
     return rf"regexp_replace({ascii_lower(name)}, r'\Athe |[\x00-\x7F&&[^a-z0-9]]', '')"

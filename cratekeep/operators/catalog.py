@@ -37,6 +37,7 @@ def album_table(library: Library, readable: DataFrame | None = None) -> DataFram
         library.entries.where("kind IN ('subfolder', 'other')").select("album_path", "name", "is_dir"),
         "album_path",
         "name",
+        ",",
         subfolders="if(is_dir, name, NULL)",
         other=f"if(is_dir, NULL, {_SUFFIX_IF_ANY})",
     )
@@ -68,7 +69,7 @@ def artist_table(library: Library, albums: DataFrame) -> DataFrame:
         )
     )
     loose_files = library.files.where("depth = 2 AND NOT is_dir").selectExpr("parent AS path", "name")
-    loose = joined_in_order(loose_files, "path", "name", other=_SUFFIX_IF_ANY)
+    loose = joined_in_order(loose_files, "path", "name", ",", other=_SUFFIX_IF_ANY)
     return (
         library.artists.join(totals, "path", "left")
         .join(loose, "path", "left")

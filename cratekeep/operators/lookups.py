@@ -71,7 +71,7 @@ def missing_fetches(catalog: Catalog, undated: DataFrame, coverless: DataFrame,
     ``album_path`` and ``image_url`` of albums that got no cover. The target of an answer is its query string.
     """
     for_years = (
-        catalog.by_title(undated.select("album_path", "artist", "album"), dates, "left")
+        catalog.by_title(undated, dates, "left")
         .where("url IS NULL OR status = 'no_page'")
         .selectExpr("album_path", "artist", "album", "'page' AS kind", "url")
     )

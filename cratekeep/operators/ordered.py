@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cratekeep.functions.sql import columns
+from cratekeep.functions.sql import columns, literal
 from cratekeep.operators.skew import MAX_SLICES, HotKeys, key_columns, stored_if_large
 from cratekeep.sources.workspace import materialize
 
@@ -96,21 +96,26 @@ def with_running(rows: DataFrame, key: str | Sequence[str], order: Sequence[str]
     return joined.selectExpr(*rows.columns, *combined)
 
 
-def joined_in_order(rows: DataFrame, key: str, order: str, **values: str) -> DataFrame:
-    """Per group, the non-null values of each expression joined with commas; null if there are none.
+def joined_in_order(
+    rows: DataFrame, key: str | Sequence[str], order: str, separator: str, sums: Sequence[str] = (), **lists: str
+) -> DataFrame:
+    """Per group, the totals of the columns ``sums``, and the non-null values of each expression joined to a text.
 
-    A hot group is sorted and joined block by block, so only the finished text passes through one task.
+    A text without values is null. A hot group is sorted and joined block by block, so only its finished text
+    passes through one task.
     """
 
-    def joined(items: dict[str, str], by: str) -> list[Column]:
-        return columns(*(f"listagg({v}, ',') WITHIN GROUP (ORDER BY {by}) AS {n}" for n, v in items.items()))
+    def aggregates(values: dict[str, str], by: str) -> list[Column]:
+        in_order = f"WITHIN GROUP (ORDER BY {by})"
+        texts = (f"listagg({value}, {literal(separator)}) {in_order} AS {name}" for name, value in values.items())
+        return columns(*(f"sum({name}) AS {name}" for name in sums), *texts)
 
-    rows = stored_if_large(rows)
-    hot = HotKeys.of(rows, key)
+    rows, key = stored_if_large(rows), key_columns(key)
+    hot = HotKeys.of(rows, *key)
     if not hot:
-        return rows.groupBy(key).agg(*joined(values, order))
-    pieces = _in_blocks(rows, [key], [order], hot).groupBy(key, "_block").agg(*joined(values, order))
-    return pieces.groupBy(key).agg(*joined({name: name for name in values}, "_block"))
+        return rows.groupBy(*key).agg(*aggregates(lists, order))
+    pieces = _in_blocks(rows, key, [order], hot).groupBy(*key, "_block").agg(*aggregates(lists, order))
+    return pieces.groupBy(*key).agg(*aggregates({name: name for name in lists}, "_block"))
 
 
 def _in_blocks(rows: DataFrame, key: list[str], order: Sequence[str], hot: HotKeys) -> DataFrame:

@@ -7,6 +7,7 @@ from cratekeep.functions.sql import columns, literal
 from cratekeep.functions.tags import TAG_COLUMNS, first_value, total_size
 from cratekeep.functions.text import year_digits, year_number
 from cratekeep.operators.library import Catalog, Library
+from cratekeep.operators.ordered import joined_in_order
 from cratekeep.operators.quantiles import five_number_summary
 
 # What can be measured of a track; null where the measure does not apply.
@@ -127,20 +128,21 @@ def mp4_key_counts(library: Library) -> DataFrame:
 
 def mp4_album_keys(library: Library) -> DataFrame:
     """Per album with uncommented non-MP3 tracks, how many are M4A and the union of those tracks' raw keys."""
-    first_of_track = "coalesce(place, 0) = 0"
-    return (
+    album, first_of_track = ["album_path", "artist", "album"], "coalesce(place, 0) = 0"
+    per_key = (
         _uncommented_tracks(library)
-        .selectExpr("album_path", "artist", "album", "ext", "posexplode_outer(mp4_keys) AS (place, raw_key)")
-        .groupBy("album_path", "artist", "album")
+        .selectExpr(*album, "ext", "posexplode_outer(mp4_keys) AS (place, raw_key)")
+        .groupBy(*album, "raw_key")
         .agg(
             *columns(
                 f"count_if({first_of_track} AND ext = '.m4a') AS m4a_tracks",
                 f"count_if({first_of_track} AND ext <> '.m4a') AS other_tracks",
-                "bigint(size(collect_set(raw_key))) AS key_count",
-                "array_join(sort_array(collect_set(raw_key)), '|') AS raw_keys",
+                "int(raw_key IS NOT NULL) AS key_count",
             )
         )
     )
+    sums = ["m4a_tracks", "other_tracks", "key_count"]
+    return joined_in_order(per_key, album, "raw_key", "|", sums, raw_keys="raw_key").fillna({"raw_keys": ""})
 
 
 def clutter(library: Library) -> DataFrame:

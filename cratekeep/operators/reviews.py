@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame
 from cratekeep.functions import paths
 from cratekeep.functions.sql import columns, names_that_hold, one_of, switch
 from cratekeep.functions.tags import FOLDER_COLUMNS, TAG_COLUMNS
-from cratekeep.functions.text import distinct_list
 from cratekeep.operators import changes
 from cratekeep.operators.audits import ARTIST_RULES
 from cratekeep.operators.decisions import FINDING
 from cratekeep.operators.library import Catalog, Library
+from cratekeep.operators.ordered import joined_in_order
 from cratekeep.operators.skew import HotKeys
 
 # The actions that touch each tag. All of them set it to the folder's name, except the one that drops it.
@@ -112,17 +112,17 @@ def flag_report(catalog: Catalog, accepted: DataFrame) -> DataFrame:
     shown = dict.fromkeys(ARTIST_RULES, "tagartist")
     shown |= {"album_name": "nullif(tagalbum, album)", "mixed_discs": "discnum"}
     album_artist = "if(rule IN ('artist_both', 'artist_either'), tagalbumartist, NULL)"
-    values = (
-        catalog.by_album(catalog.tracks, flags.select(*FINDING))
-        .groupBy(*FINDING)
-        .agg(
-            *columns(
-                f"{distinct_list(switch('rule', shown), '|')} AS tag_values",
-                f"{distinct_list(album_artist, '|')} AS album_artists",
-            )
-        )
+    both_lists = f"stack(2, true, {switch('rule', shown)}, false, {album_artist}) AS (is_shown, value)"
+    tracks = catalog.by_album(catalog.tracks, flags.select(*FINDING))
+    lists = joined_in_order(
+        tracks.selectExpr(*FINDING, both_lists).where("value IS NOT NULL").distinct(),
+        FINDING,
+        "value",
+        "|",
+        tag_values="if(is_shown, value, NULL)",
+        album_artists="if(is_shown, NULL, value)",
     )
-    return flags.join(values, FINDING)
+    return flags.join(lists, FINDING, "left")
 
 
 def _last_requests(accepted: DataFrame, action: str, folder: str) -> DataFrame:

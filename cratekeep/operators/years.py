@@ -8,10 +8,13 @@ from cratekeep.functions.text import four_digits, year_digits
 from cratekeep.operators import changes
 from cratekeep.operators.audits import track_conditions
 from cratekeep.operators.library import Catalog, Library
+from cratekeep.operators.ordered import joined_in_order
+from cratekeep.operators.skew import balanced_join, stored_if_large
 from cratekeep.sources.year_sheet import FAILED_LOOKUP
 
 # The track columns that a pass of the year repairs works on.
 DATED_COLUMNS = ("folder_path", "artist", "album", "ext", "year", "tagyear")
+_DATED_ALBUM = ("album_path", "folder_path", "artist", "album", "year")
 
 CHANGED = "tagyear IS DISTINCT FROM new_tagyear OR year <> new_year"
 SETTLED = "release_year > 0 AND result IN ('Folder', 'Tag')"
@@ -57,31 +60,28 @@ def deviating_dates(catalog: Catalog) -> DataFrame:
     )
 
 
-def conflicting_albums(catalog: Catalog) -> DataFrame:
-    """The albums with conflicts in ``long_dates``, with the number of such ``tracks`` and their ``dates``."""
-    return (
-        _long_dates(catalog)
-        .where("status = 'conflict'")
-        .groupBy("album_path", "folder_path", "artist", "album", "year")
-        .agg(*columns("count(*) AS tracks", "sort_array(collect_set(tagyear)) AS dates"))
-    )
+def conflicting_dates(catalog: Catalog) -> DataFrame:
+    """Per album, each ``tagyear`` that is a conflict in ``long_dates`` and the number of ``tracks`` with it."""
+    conflicts = _long_dates(catalog).where("status = 'conflict'")
+    return conflicts.groupBy(*_DATED_ALBUM, "tagyear").agg(*columns("count(*) AS tracks"))
 
 
 def conflict_report(catalog: Catalog, release_years: DataFrame) -> DataFrame:
     """Per album with conflicting dates, whether the looked-up year confirms the ``Folder`` or a ``Tag``."""
     released = four_digits("release_year")
-    return catalog.by_title(conflicting_albums(catalog), release_years, "left").selectExpr(
-        "album_path",
-        "folder_path",
-        "artist",
-        "album",
-        "year",
+    dates = stored_if_large(conflicting_dates(catalog))
+    checked = balanced_join(dates, release_years, ["artist", "album"], "left", by="album_path, tagyear").selectExpr(
+        "*", f"int({year_digits('tagyear')} = {released}) AS confirmed"
+    )
+    album = [*_DATED_ALBUM, "release_year"]
+    return joined_in_order(checked, album, "tagyear", ", ", ["tracks", "confirmed"], tagged="tagyear").selectExpr(
+        *_DATED_ALBUM,
         "tracks",
-        "array_join(dates, ', ') AS tagged",
+        "tagged",
         "release_year",
         f"""CASE WHEN release_year IS NULL THEN '{FAILED_LOOKUP}'
                  WHEN {released} = year THEN 'Folder'
-                 WHEN exists(dates, date -> {year_digits("date")} = {released}) THEN 'Tag'
+                 WHEN confirmed > 0 THEN 'Tag'
                  ELSE '<>' END AS result""",
     )
 

@@ -67,7 +67,7 @@ def pending_lookups(spark: SparkSession, data_dir: str, conventions: Conventions
     library = Library.open(spark, data_dir, conventions)
     answers, pages, blobs = (library.tables[name] for name in ("album_info", "album_pages", "cover_blobs"))
     coverless = covers.download_missing(library, covers.artwork(library), answers, blobs).where("status = 'missing'")
-    undated = years.conflicting_albums(library)
+    undated = years.conflicting_dates(library).select("album_path", "artist", "album").distinct()
     return lookups.missing_fetches(library, undated, coverless, lookups.release_dates(answers, pages))
 
 

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cratekeep.functions.sql import columns
 from cratekeep.operators import skew
 from cratekeep.operators.ordered import following, joined_in_order, position, previous, with_running
 from cratekeep.operators.quantiles import five_number_summary
@@ -84,8 +85,8 @@ def test_running_values_cross_block_borders(crowded):
 
 def test_lists_are_joined_in_order_across_blocks(crowded):
     many = lopsided(crowded)
-    plain = many.groupBy("key").agg(F.expr("listagg(value, ',') WITHIN GROUP (ORDER BY id) AS joined"))
-    assert_same(joined_in_order(many, "key", "id", joined="value"), plain)
+    plain = many.groupBy("key").agg(*columns("sum(id) AS id", "listagg(value, ';') WITHIN GROUP (ORDER BY id) AS text"))
+    assert_same(joined_in_order(many, "key", "id", ";", sums=["id"], text="value"), plain)
 
 
 def test_quartiles_are_exact(spark):
