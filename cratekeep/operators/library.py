@@ -281,4 +281,7 @@ class SavedCatalog(Catalog):
 
     @cached_property
     def exceptions(self) -> DataFrame:
-        return self._tables["exceptions"]
+        """Empty if only partial or incremental scans have written to the catalog so far."""
+        if "exceptions" in self._tables:
+            return self._tables["exceptions"]
+        return self.albums.limit(0).selectExpr(*(f"string(NULL) AS {name}" for name in EXCEPTION_COLUMNS))

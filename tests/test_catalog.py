@@ -156,3 +156,4 @@ def test_an_incremental_update_equals_a_rebuild_and_can_be_replayed(spark, tmp_p
     assert jobs.catalog_incremental(spark, data_dir, updated).count() == 0
     for table in CATALOG_TABLES:
         assert_same(open_snapshot(spark, updated)[table], open_snapshot(spark, rebuilt)[table])
+    assert_same(audit_saved_catalog(spark, updated), audit_saved_catalog(spark, rebuilt))

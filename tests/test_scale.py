@@ -14,7 +14,7 @@ from cratekeep.operators.quantiles import five_number_summary
 from cratekeep.operators.skew import HotKeys, balanced_join, one_to_one_join
 from cratekeep.registry import JOBS
 from cratekeep.sources.workspace import materialize
-from tests.results import assert_same, rows
+from tests.results import assert_same, expected, rows
 from tests.shelf import frame
 
 
@@ -111,6 +111,15 @@ def test_a_join_is_hashed_only_if_its_partitions_are_small(crowded, monkeypatch,
     assert strategy in plan_of(one_to_one_join(table, table, "id"), capsys)
 
 
+def test_tracks_of_a_middle_sized_library_are_joined_without_sorting(spark, data_root, monkeypatch, capsys):
+    session, data_dir = spark.newSession(), str(data_root / "sf0.001")
+    session.conf.set("spark.sql.shuffle.partitions", "100")
+    monkeypatch.setattr(skew, "MAX_HASHED_PARTITION_BYTES", 1000)
+    tracks = JOBS["catalog_tracks"](session, data_dir)
+    assert set(re.findall(r"\w+Join", plan_of(tracks, capsys))) == {"ShuffledHashJoin"}
+    assert_same(tracks, expected(data_dir, "catalog_tracks"))
+
+
 @pytest.mark.parametrize("name", ["catalog_tracks", "artist_health", "mismatch_causes", "library_overview"])
 def test_reports_stay_in_the_jvm_and_never_read_pictures(spark, data_root, capsys, name):
     plan = plan_of(JOBS[name](spark, str(data_root / "sf0.001")), capsys)
