@@ -16,7 +16,7 @@ from cratekeep.operators import changes
 from cratekeep.operators.library import IN_ALBUM_DEPTH, Catalog, Library
 from cratekeep.operators.lookups import cover_addresses, latest_fetches
 from cratekeep.operators.ordered import position, with_running
-from cratekeep.operators.skew import balanced_join, stored_if_large
+from cratekeep.operators.skew import balanced_join
 from cratekeep.sources.schemas import LISTING_COLUMNS
 from cratekeep.sources.workspace import materialize
 
@@ -109,7 +109,7 @@ def missing_cover_report(downloaded: DataFrame, search_address: str = SEARCH_ADD
 
 def keep_largest_image(catalog: Catalog, art: DataFrame) -> DataFrame:
     """What happens to each image of an album with hidden ones: the largest stays, visible and well named."""
-    images = stored_if_large(art.where("is_image").select("path", "album_path", "name", "is_hidden", "size_bytes"))
+    images = materialize(art.where("is_image").select("path", "album_path", "name", "is_hidden", "size_bytes"))
     albums = (
         images.groupBy("album_path")
         .agg(*columns("bool_or(NOT is_hidden) AS has_cover", "bool_or(is_hidden) AS has_hidden"))

@@ -11,7 +11,7 @@ from cratekeep.functions import paths
 from cratekeep.functions.sql import columns
 from cratekeep.functions.tags import PICTURE_KEY
 from cratekeep.operators.ordered import following, previous, with_running
-from cratekeep.operators.skew import HotKeys, balanced_join, stored_if_large
+from cratekeep.operators.skew import HotKeys, balanced_join
 from cratekeep.sources.schemas import LISTING_COLUMNS
 from cratekeep.sources.workspace import materialize
 
@@ -195,7 +195,7 @@ def rejected_file_edits(file_edits: DataFrame, effects: DataFrame) -> DataFrame:
 def surviving_tags(raw_tags: DataFrame, listing: DataFrame) -> DataFrame:
     """The tag rows of the files that ``edited_listing`` kept. Only paths are shuffled to find the others."""
     gone = raw_tags.select("path").join(listing.where("status <> 'created'"), "path", "left_anti")
-    return raw_tags.join(stored_if_large(gone), "path", "left_anti")
+    return raw_tags.join(materialize(gone), "path", "left_anti")
 
 
 def _with_tag_effects(raw_tags: DataFrame, effects: DataFrame) -> DataFrame:

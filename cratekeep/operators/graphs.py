@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cratekeep.functions.sql import columns
-from cratekeep.operators.skew import balanced_join, stored_if_large
+from cratekeep.operators.skew import balanced_join
 from cratekeep.sources.workspace import materialize
 
 
@@ -46,7 +46,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         ends = edges.selectExpr("stack(2, a, b, b, NULL) AS (node, smaller)")
         roots = chain_ends(ends.groupBy("node").agg(*columns("min(smaller) AS next")))
         levels.append(roots.selectExpr("node", "last AS component"))
-        half_done = stored_if_large(_relabelled(edges, "a", levels[-1], "b").distinct())
+        half_done = materialize(_relabelled(edges, "a", levels[-1], "b").distinct())
         edges = _distinct_edges(_relabelled(half_done, "b", levels[-1], "a"))
     return reduce(lambda above, level: _relabelled(level, "component", above, "node"), reversed(levels))
 

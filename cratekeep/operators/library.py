@@ -13,7 +13,7 @@ from cratekeep.conventions import DEFAULTS, Conventions
 from cratekeep.functions import paths
 from cratekeep.functions.sql import columns, one_of
 from cratekeep.functions.tags import PICTURE_KEY, TAG_COLUMNS, first_values, has_comment_frame, mebibytes
-from cratekeep.operators.skew import HotKeys, fits_hash_tables, is_small, one_to_one_join
+from cratekeep.operators.skew import HotKeys
 from cratekeep.sources.tables import InputTables
 from cratekeep.sources.workspace import materialize
 
@@ -133,11 +133,9 @@ class Library(Catalog):
     def _outline(self) -> DataFrame:
         """The top three levels of folders and the audio in album folders, which is all that decides on albums.
 
-        A large listing is read once for this rather than once per level, keeping one nameless file per folder.
+        The listing is read once for this rather than once per level, keeping one nameless file per folder.
         """
         rows = self.files.where(f"depth <= 3 AND (is_dir OR depth = 3 AND {paths.is_audio(self.conventions)})")
-        if is_small(rows):
-            return rows
         of_folders = (f"if(is_dir, {name}, NULL) AS {name}" for name in ("path", "name", "modified"))
         return materialize(rows.selectExpr("parent", "depth", "is_dir", *of_folders).distinct())
 
@@ -222,12 +220,11 @@ class Library(Catalog):
             "duration_s",
             *tag_expressions,
         )
-        return one_to_one_join(self.audio, tags, "path")
+        return self.audio.join(tags, "path")
 
     def tracks_with(self, *tag_expressions: str) -> DataFrame:
         """The tracks straight from the inputs, with ``size_bytes`` and further columns as in ``readable_audio``."""
-        albums = self.albums.hint("shuffle_hash") if fits_hash_tables(self.albums) else self.albums
-        return self.by_album(self.readable_audio(*tag_expressions), albums)
+        return self.by_album(self.readable_audio(*tag_expressions), self.albums)
 
     @cached_property
     def tracks(self) -> DataFrame:

@@ -10,7 +10,8 @@ from cratekeep.functions.sql import columns
 from cratekeep.functions.text import percent_encoded, year_number
 from cratekeep.functions.web import json_string, release_date_text
 from cratekeep.operators.library import Catalog
-from cratekeep.operators.skew import balanced_join, stored_if_large
+from cratekeep.operators.skew import balanced_join
+from cratekeep.sources.workspace import materialize
 
 # The answers list a cover in rising sizes; the third is the one that players show well.
 _COVER_ADDRESS = ".album.image[2]['#text']"
@@ -30,7 +31,7 @@ def release_dates(album_info: DataFrame, album_pages: DataFrame) -> DataFrame:
     )
     return (
         balanced_join(
-            stored_if_large(latest_fetches(links, ["artist", "album"], "url")),
+            materialize(latest_fetches(links, ["artist", "album"], "url")),
             latest_fetches(dates, ["url"], "has_page", "release_text").drop("fetched_at"),
             "url",
             "left",

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cratekeep.functions.sql import columns, literal
-from cratekeep.operators.skew import MAX_SLICES, HotKeys, key_columns, stored_if_large
+from cratekeep.operators.skew import HotKeys, key_columns
 from cratekeep.sources.workspace import materialize
 
 
@@ -60,7 +60,7 @@ def _nearest(value: str, shift: str, outermost: str) -> Running:
 
 def with_running(rows: DataFrame, key: str | Sequence[str], order: Sequence[str], **outputs: Running) -> DataFrame:
     """Add a column per calculation. The ascending ``order`` columns must tell a group's differing rows apart."""
-    rows, key = stored_if_large(rows), key_columns(key)
+    rows, key = materialize(rows), key_columns(key)
     hot = HotKeys.of(rows, *key)
     group, ordering = ", ".join(key), ", ".join(order)
     if not hot:
@@ -91,8 +91,7 @@ def with_running(rows: DataFrame, key: str | Sequence[str], order: Sequence[str]
         .agg(*columns(*summaries))
         .selectExpr(piece, *across)
     )
-    # There are at most MAX_SLICES + MAX_HOT_KEYS pieces, however many rows there are.
-    joined = blocks.selectExpr("*", piece).join(F.broadcast(borders), "_piece", "left")
+    joined = blocks.selectExpr("*", piece).join(borders, "_piece", "left")
     return joined.selectExpr(*rows.columns, *combined)
 
 
@@ -110,7 +109,7 @@ def joined_in_order(
         texts = (f"listagg({value}, {literal(separator)}) {in_order} AS {name}" for name, value in values.items())
         return columns(*(f"sum({name}) AS {name}" for name in sums), *texts)
 
-    rows, key = stored_if_large(rows), key_columns(key)
+    rows, key = materialize(rows), key_columns(key)
     hot = HotKeys.of(rows, *key)
     if not hot:
         return rows.groupBy(*key).agg(*aggregates(lists, order))
@@ -120,9 +119,8 @@ def joined_in_order(
 
 def _in_blocks(rows: DataFrame, key: list[str], order: Sequence[str], hot: HotKeys) -> DataFrame:
     """Add ``_block``: -1 throughout an ordinary group, and rising with the order within a hot one."""
-    is_hot = f"{hot.slice_count(key)} > 1"
+    marked = hot.with_slices(rows, key)
     # Blocks reach their tasks by hash, and several small ones even out better than one per slice.
-    blocks = min(4 * sum(hot.slices.values()), MAX_SLICES)
-    cut = rows.where(is_hot).repartitionByRange(blocks, *key, *order)
-    whole = rows.where(f"NOT ({is_hot})").withColumn("_block", F.lit(-1))
+    cut = marked.where("_slices > 1").drop("_slices").repartitionByRange(4 * hot.total_slices, *key, *order)
+    whole = marked.where("_slices = 1").drop("_slices").withColumn("_block", F.lit(-1))
     return cut.withColumn("_block", F.spark_partition_id()).unionByName(whole)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cratekeep.functions import paths
 from cratekeep.functions.sql import columns
 from cratekeep.operators.changes import with_collisions
-from cratekeep.operators.skew import HotKeys, balanced_join, stored_if_large
+from cratekeep.operators.skew import HotKeys, balanced_join
 from cratekeep.sources.schemas import LISTING_COLUMNS
 from cratekeep.sources.workspace import materialize
 
@@ -50,7 +50,7 @@ class Relocation:
         self._hot_folders = HotKeys.of(files, "parent")
         self._new_names = renames.selectExpr("path", f"{_NEW_NAME} AS new_name")
         ancestors = (
-            stored_if_large(files.select("parent").distinct())
+            materialize(files.select("parent").distinct())
             .selectExpr("parent", f"explode(sequence(0, {paths.depth_of('parent')})) AS level")
             .selectExpr("*", f"{paths.ancestor_at('parent', 'level')} AS path")
         )

@@ -5,70 +5,72 @@ stands in for thousands of covers. The heavy keys are measured first and only th
 other side of the join grows by a few rows and a balanced table pays for nothing but the count.
 """
 
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Sequence
+from dataclasses import dataclass
+from math import ceil
 from typing import Self
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cratekeep.sources.storage import largest_input_bytes
-from cratekeep.sources.workspace import materialize
-
-# A key with more rows than this is hot, and is cut into slices of at most this many rows.
+# A key with more rows than a slice is hot and is cut into slices. A slice holds this many rows, or else this
+# fraction of an average shuffle partition if that is more: a lighter key cannot unbalance a task.
 SLICE_ROWS_SETTING = "spark.cratekeep.skew.sliceRows"
 DEFAULT_SLICE_ROWS = 50_000
-
-# Tables stored in fewer bytes than this fit any task and are not measured.
-SMALL_INPUT_SETTING = "spark.cratekeep.skew.smallInputBytes"
-DEFAULT_SMALL_INPUT_BYTES = 8 * 1024 * 1024
-
-# Only the heaviest keys are sliced. Any other holds under 1/MAX_HOT_KEYS of the rows and is joined whole.
-MAX_HOT_KEYS = 10_000
-MAX_SLICES = 1 << 16
-
-# How many stored bytes a task may turn into a hash table.
-MAX_HASHED_PARTITION_BYTES = 32 * 1024 * 1024
+SLICES_PER_PARTITION = 32
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The number of slices for each heavy key, by the key's hash. Two keys sharing a hash is harmless."""
+    """The number of ``_slices`` of every hot key, by ``_key_hash``. Two keys sharing a hash is harmless.
+
+    However many rows there are, fewer than SLICES_PER_PARTITION keys per shuffle partition can each outweigh a
+    slice. That is why the table may be broadcast.
+    """
 
-    slices: Mapping[int, int] = field(default_factory=dict)
+    table: DataFrame | None = None
+    total_slices: int = 0
 
     @classmethod
-    def of(cls, rows: DataFrame, *key: str) -> Self:
-        """Count rows per key. This runs ``rows``, so pass a stored table or a cheap view of one."""
-        if is_small(rows):
-            return cls()
-        slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-        heaviest = (
-            rows.selectExpr(f"{_hash(key)} AS key_hash")
-            .groupBy("key_hash")
-            .count()
-            .where(f"count > {slice_rows}")
-            .orderBy(F.desc("count"), "key_hash")
-            .take(MAX_HOT_KEYS)
+    def of(cls, rows: DataFrame, *key: str, weight: str = "1") -> Self:
+        """Count rows per key. This runs ``rows``, so pass a stored table or a cheap view of one.
+
+        ``weight`` is what a row counts for, such as the number of rows that it will become in a join.
+        """
+        spark = rows.sparkSession
+        least = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+        shares = SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+        # The grand total comes along under a null hash.
+        heavy = dict(
+            rows.selectExpr(f"{_hash(key)} AS key_hash", f"{weight} AS weight")
+            .rollup("key_hash")
+            .agg(F.sum("weight").alias("weight"))
+            .where(f"weight > {least}")
+            .orderBy(F.desc("weight"))
+            .take(shares + 1)
         )
-        return cls({key_hash: _slices_for(count, slice_rows) for key_hash, count in heaviest})
+        size = max(least, heavy.pop(None, 0) / shares)
+        slices = {key_hash: ceil(count / size) for key_hash, count in heavy.items() if count > size}
+        if not slices:
+            return cls()
+        table = pa.table({"_key_hash": list(slices), "_slices": pa.array(slices.values(), pa.int32())})
+        return cls(spark.createDataFrame(table), sum(slices.values()))
 
     def __bool__(self) -> bool:
-        return bool(self.slices)
+        return self.table is not None
 
-    def slice_count(self, key: Sequence[str]) -> str:
-        """An expression for the number of slices of a row's key; 1 for an ordinary key."""
-        hashes = defaultdict(list)
-        for key_hash, count in self.slices.items():
-            hashes[count].append(f"{key_hash}L")
-        cases = " ".join(f"WHEN {_hash(key)} IN ({', '.join(some)}) THEN {n}" for n, some in hashes.items())
-        return f"CASE {cases} ELSE 1 END" if cases else "1"
+    def with_slices(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Add ``_slices``, the number of slices of a row's key; 1 for an ordinary key."""
+        if not self:
+            return rows.withColumn("_slices", F.lit(1))
+        hashed = rows.selectExpr("*", f"{_hash(key)} AS _key_hash")
+        return hashed.join(F.broadcast(self.table), "_key_hash", "left").drop("_key_hash").fillna({"_slices": 1})
 
     def join(
         self, rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner", *, by: str
     ) -> DataFrame:
-        """Join ``rows`` to a ``lookup`` that has few rows per key.
+        """Join ``rows`` to a ``lookup`` that has fewer rows per key.
 
         The rows of a hot key are spread by the hash of the columns ``by``, which should tell them apart, and
         its lookup rows are repeated in every slice. ``how`` is inner, left, left_semi or left_anti.
@@ -76,44 +78,16 @@ class HotKeys:
         key = key_columns(on)
         if not self:
             return rows.join(lookup, key, how)
-        count = self.slice_count(key)
-        spread = rows.selectExpr("*", f"CAST(pmod(xxhash64({by}), {count}) AS INT) AS _slice")
-        repeated = lookup.selectExpr("*", f"explode(sequence(0, {count} - 1)) AS _slice")
-        return spread.join(repeated, [*key, "_slice"], how).drop("_slice")
-
-
-def is_small(rows: DataFrame) -> bool:
-    """Whether all the tables behind a DataFrame are so small that skew and repeated reading cost nothing."""
-    limit = int(rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(DEFAULT_SMALL_INPUT_BYTES)))
-    return largest_input_bytes(rows) < limit
-
-
-def stored_if_large(rows: DataFrame) -> DataFrame:
-    """Rows that were costly to compute, in a form that is cheap to measure before they are used."""
-    return rows if is_small(rows) else materialize(rows)
+        spread = self.with_slices(rows, key).selectExpr("*", f"int(pmod(xxhash64({by}), _slices)) AS _slice")
+        repeated = self.with_slices(lookup, key).selectExpr("*", "explode(sequence(0, _slices - 1)) AS _slice")
+        return spread.drop("_slices").join(repeated.drop("_slices"), [*key, "_slice"], how).drop("_slice")
 
 
 def balanced_join(
-    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner", *, by: str
+    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner", *, by: str, weight: str = "1"
 ) -> DataFrame:
     """Measure the hot keys of ``rows`` and join as in ``HotKeys.join``."""
-    return HotKeys.of(rows, *key_columns(on)).join(rows, lookup, on, how, by=by)
-
-
-def fits_hash_tables(rows: DataFrame) -> bool:
-    """Whether rows with an evenly spread key are too many to broadcast, yet each partition fits in memory.
-
-    A join can then do without sorting. Larger inputs are sorted and merged, which spills gracefully.
-    """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return MAX_HASHED_PARTITION_BYTES < largest_input_bytes(rows) <= partitions * MAX_HASHED_PARTITION_BYTES
-
-
-def one_to_one_join(left: DataFrame, right: DataFrame, on: str, how: str = "inner") -> DataFrame:
-    """Join on a key that is unique on both sides, hashing the smaller side if even ``left`` would fit."""
-    if fits_hash_tables(left):
-        left, right = left.hint("shuffle_hash"), right.hint("shuffle_hash")
-    return left.join(right, on, how)
+    return HotKeys.of(rows, *key_columns(on), weight=weight).join(rows, lookup, on, how, by=by)
 
 
 def key_columns(key: str | Sequence[str]) -> list[str]:
@@ -123,8 +97,3 @@ def key_columns(key: str | Sequence[str]) -> list[str]:
 
 def _hash(key: Sequence[str]) -> str:
     return f"xxhash64({', '.join(key)})"
-
-
-def _slices_for(rows: int, slice_rows: int) -> int:
-    """A power of two, so that many hot keys fall into few classes and a row finds its own quickly."""
-    return min(1 << ((rows - 1) // slice_rows).bit_length(), MAX_SLICES)

@@ -6,7 +6,6 @@ from cratekeep.functions.sql import columns
 from cratekeep.operators import audits
 from cratekeep.operators.library import Catalog
 from cratekeep.operators.ordered import position, with_running
-from cratekeep.operators.skew import stored_if_large
 from cratekeep.sources.workspace import materialize
 
 
@@ -44,7 +43,7 @@ def artist_tags(catalog: Catalog) -> DataFrame:
 
 def mixed_disc_tracks(catalog: Catalog) -> DataFrame:
     """The numbered tracks of the findings of ``mixed_discs``; a missing disc or disc 0 is ``suspect``."""
-    findings = stored_if_large(audits.album_findings(catalog, ["mixed_discs"]).select("album_path"))
+    findings = materialize(audits.album_findings(catalog, ["mixed_discs"]).select("album_path"))
     return numbered_tracks(catalog, findings, "discnum", "tracknum", "tagname").selectExpr(
         "*", "discnum IS NULL OR discnum = '0' AS suspect"
     )

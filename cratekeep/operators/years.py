@@ -9,7 +9,7 @@ from cratekeep.operators import changes
 from cratekeep.operators.audits import track_conditions
 from cratekeep.operators.library import Catalog, Library
 from cratekeep.operators.ordered import joined_in_order
-from cratekeep.operators.skew import balanced_join, stored_if_large
+from cratekeep.operators.skew import balanced_join
 from cratekeep.sources.year_sheet import FAILED_LOOKUP
 
 # The track columns that a pass of the year repairs works on.
@@ -69,7 +69,7 @@ def conflicting_dates(catalog: Catalog) -> DataFrame:
 def conflict_report(catalog: Catalog, release_years: DataFrame) -> DataFrame:
     """Per album with conflicting dates, whether the looked-up year confirms the ``Folder`` or a ``Tag``."""
     released = four_digits("release_year")
-    dates = stored_if_large(conflicting_dates(catalog))
+    dates = materialize(conflicting_dates(catalog))
     checked = balanced_join(dates, release_years, ["artist", "album"], "left", by="album_path, tagyear").selectExpr(
         "*", f"int({year_digits('tagyear')} = {released}) AS confirmed"
     )

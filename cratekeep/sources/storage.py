@@ -1,4 +1,4 @@
-"""The few things that PySpark has no Python API for: small file operations and input sizes.
+"""The few things that PySpark has no Python API for: small file operations.
 
 Files go through Hadoop, so every scheme and credential that the cluster is set up for works here too.
 This is the only module that talks to the JVM directly.
@@ -6,7 +6,7 @@ This is the only module that talks to the JVM directly.
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
@@ -75,12 +75,3 @@ class Storage:
 def exact_path(location: str) -> str:
     """A path in the form that Spark's readers need, since they would otherwise take ``[MP3]`` for a pattern."""
     return _GLOB_CHARACTER.sub(r"\\\g<0>", location)
-
-
-def largest_input_bytes(rows: DataFrame) -> int:
-    """The stored size of the largest table that a DataFrame reads, without running it.
-
-    An input of unknown size counts as huge.
-    """
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return max(int(str(inputs.apply(index).stats().sizeInBytes())) for index in range(inputs.size()))

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from cratekeep.operators.skew import SLICE_ROWS_SETTING, SMALL_INPUT_SETTING
+from cratekeep.operators.skew import SLICE_ROWS_SETTING
 from tests import odd_library
 from tests.results import JobRuns
 
@@ -38,7 +38,6 @@ def crowded(spark: SparkSession) -> SparkSession:
     """A session that treats a few rows as a large library: nothing is broadcast and four rows make a hot key."""
     session = spark.newSession()
     session.conf.set(SLICE_ROWS_SETTING, "3")
-    session.conf.set(SMALL_INPUT_SETTING, "0")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.codegen.wholeStage", "false")
     return session
@@ -46,6 +45,8 @@ def crowded(spark: SparkSession) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -11,10 +11,9 @@ from cratekeep.functions.sql import columns
 from cratekeep.operators import skew
 from cratekeep.operators.ordered import following, joined_in_order, position, previous, with_running
 from cratekeep.operators.quantiles import five_number_summary
-from cratekeep.operators.skew import HotKeys, balanced_join, one_to_one_join
+from cratekeep.operators.skew import HotKeys, balanced_join
 from cratekeep.registry import JOBS
-from cratekeep.sources.workspace import materialize
-from tests.results import assert_same, expected, rows
+from tests.results import assert_same, rows
 from tests.shelf import frame
 
 
@@ -32,12 +31,9 @@ def plan_of(result, capsys) -> str:
     return capsys.readouterr().out
 
 
-def test_small_inputs_are_not_measured(spark):
-    assert not HotKeys.of(lopsided(spark).where("raise_error('was run') IS NULL"), "key")
-
-
-def test_hot_keys_get_slices_in_proportion(crowded):
-    assert sorted(HotKeys.of(lopsided(crowded), "key").slices.values()) == [4, 8]
+def test_hot_keys_get_slices_in_proportion_to_their_rows_or_weight(crowded):
+    assert rows(HotKeys.of(lopsided(crowded), "key").table, "_slices") == [(4,), (7,)]
+    assert rows(HotKeys.of(lopsided(crowded), "key", weight="if(key = 'key1', 30, 0)").table, "_slices") == [(20,)]
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -47,17 +43,15 @@ def test_a_balanced_join_equals_a_plain_one(crowded, how):
     assert_same(balanced_join(many, lookup, "key", how, by="id"), many.join(lookup, "key", how))
 
 
-def test_keys_beyond_the_heaviest_are_still_joined_in_full(crowded, monkeypatch):
-    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 1)
-    many = frame(crowded, "key int, id int", [(number % 3, number) for number in range(30)])
-    assert balanced_join(many, many.select("key").distinct(), "key", by="id").count() == 30
+def test_slices_grow_with_the_table_so_that_hot_keys_stay_few(crowded):
+    many = crowded.range(64_000).selectExpr("if(id % 2 = 0, -1, id % 1000) AS key")
+    assert rows(HotKeys.of(many, "key").table, "_slices") == [(32,)]
 
 
 def test_a_hot_key_is_spread_over_tasks(spark):
     session = spark.newSession()
     settings = {
         skew.SLICE_ROWS_SETTING: "100",
-        skew.SMALL_INPUT_SETTING: "0",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.enabled": "false",
         "spark.sql.shuffle.partitions": "16",
@@ -104,22 +98,6 @@ def test_quartiles_are_exact(spark):
         assert figures == pytest.approx(np.percentile(groups[name], [0, 25, 50, 75, 100]), rel=1e-12)
 
 
-@pytest.mark.parametrize(("limit", "strategy"), [(0.6, "ShuffledHashJoin"), (0.1, "SortMergeJoin")])
-def test_a_join_is_hashed_only_if_its_partitions_are_small(crowded, monkeypatch, capsys, limit, strategy):
-    table = materialize(crowded.range(1000))
-    monkeypatch.setattr(skew, "MAX_HASHED_PARTITION_BYTES", limit * skew.largest_input_bytes(table))
-    assert strategy in plan_of(one_to_one_join(table, table, "id"), capsys)
-
-
-def test_tracks_of_a_middle_sized_library_are_joined_without_sorting(spark, data_root, monkeypatch, capsys):
-    session, data_dir = spark.newSession(), str(data_root / "sf0.001")
-    session.conf.set("spark.sql.shuffle.partitions", "100")
-    monkeypatch.setattr(skew, "MAX_HASHED_PARTITION_BYTES", 1000)
-    tracks = JOBS["catalog_tracks"](session, data_dir)
-    assert set(re.findall(r"\w+Join", plan_of(tracks, capsys))) == {"ShuffledHashJoin"}
-    assert_same(tracks, expected(data_dir, "catalog_tracks"))
-
-
 @pytest.mark.parametrize("name", ["catalog_tracks", "artist_health", "mismatch_causes", "library_overview"])
 def test_reports_stay_in_the_jvm_and_never_read_pictures(spark, data_root, capsys, name):
     plan = plan_of(JOBS[name](spark, str(data_root / "sf0.001")), capsys)
