@@ -11,7 +11,9 @@ from cratekeep.llm import (
     bpe,
     decision_lists,
     decontamination,
+    jaccard,
     personal_data,
+    repeats,
     rule_ensemble,
     secret_scans,
     spans,
@@ -39,6 +41,18 @@ def unigram_token_counts(spark: SparkSession, data_dir: str, vocabulary_path: st
     return token_counts.count_tokens(read_table(spark, data_dir, "documents"), vocabulary)
 
 
+def without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines and long passages that occur earlier in the corpus, and where they stood."""
+    return repeats.remove_repeats(read_table(spark, data_dir, "documents"))
+
+
+def similarity_components(
+    spark: SparkSession, data_dir: str, shingle_words: int = 3, threshold: float = 0.9
+) -> DataFrame:
+    """Link the documents whose word shingles are nearly the same, and name each group by its least id."""
+    return jaccard.similarity_classes(read_table(spark, data_dir, "documents"), shingle_words, threshold)
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
     """Encode and decode each document; gives the number of tokens and digests of the ids and the decoded text."""
     tokenizer = bpe.BytePairTokenizer(tokenizer_path or tokenizer_file(BPE_FILE))

@@ -51,17 +51,21 @@ def listed(spans: str) -> str:
     return f"array_join(transform({spans}, _span -> concat_ws(':', _span.kind, _span.start, _span.end)), ',')"
 
 
+def merged(spans: str) -> str:
+    """``start`` and ``end`` of each run of spans that overlap or touch, in order."""
+    opening = "filter(_sorted, (_span, _i) -> _i = 0 OR _span.start > _reach[_i - 1])"
+    closing = "filter(_reach, (_end, _i) -> _i = size(_reach) - 1 OR _sorted[_i + 1].start > _end)"
+    runs = f"zip_with({opening}, {closing}, (_span, _end) -> named_struct('start', _span.start, 'end', _end))"
+    reach = running("transform(_sorted, _span -> _span.end)", "greatest({}, {})")
+    return let("_sorted", in_order(spans, ["_span.start"]), let("_reach", reach, runs))
+
+
 def masked(text: str, spans: str, mask: str) -> str:
-    """The text with each span, or each run of overlapping spans, replaced by ``mask``. Null stays null."""
-
-    def between(start: str, end: str) -> str:
-        # In a fixed-width encoding an offset is reached in one step rather than by walking the text.
-        return f"decode(substring(_wide, 4 * {start} + 1, 4 * ({end} - {start})), 'UTF-32')"
-
-    reach = "if(_i = 0, 0, _reach[_i - 1])"
-    pieces = f"""transform(_sorted, (_span, _i) ->
-        if(_span.start < {reach}, '', concat({between(reach, "_span.start")}, {literal(mask)})))"""
-    body = f"concat(array_join({pieces}, ''), substring({text}, element_at(_reach, -1) + 1))"
-    body = let("_reach", running("transform(_sorted, _span -> _span.end)", "greatest({}, {})"), body)
-    body = let("_sorted", in_order("_spans", ["_span.start"]), let("_wide", f"encode({text}, 'UTF-32')", body))
-    return let("_spans", spans, f"if(size(_spans) = 0, {text}, {body})")
+    """The text with each of the ``merged`` spans replaced by ``mask``. Null stays null."""
+    start = "if(_i = 0, 0, _runs[_i - 1].end)"
+    # In a fixed-width encoding an offset is reached in one step rather than by walking the text.
+    gap = f"decode(substring(_wide, 4 * {start} + 1, 4 * (_run.start - {start})), 'UTF-32')"
+    pieces = f"transform(_runs, (_run, _i) -> concat({gap}, {literal(mask)}))"
+    rebuilt = f"concat(array_join({pieces}, ''), substring({text}, element_at(_runs, -1).end + 1))"
+    rebuilt = let("_wide", f"encode(make_valid_utf8({text}), 'UTF-32')", rebuilt)
+    return let("_runs", merged(spans), f"if(size(_runs) = 0, {text}, {rebuilt})")
