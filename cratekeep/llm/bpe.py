@@ -70,7 +70,8 @@ class BytePairTokenizer:
         visible = ((data[spaces - 1] > 0x20) & (data[spaces - 1] < 0x7F)) | (data[spaces - 2] >= 0xC3)
         cuts = batches.distinct(np.concatenate([offsets, spaces[visible]]))
         chunks = batches.pack(data, cuts).view(pa.string()).dictionary_encode()
-        return _concatenated(self._encode_chunks(chunks.dictionary).take(chunks.indices), np.searchsorted(cuts, offsets))
+        encoded = self._encode_chunks(chunks.dictionary).take(chunks.indices)
+        return _concatenated(encoded, np.searchsorted(cuts, offsets))
 
     def decode(self, ids: pa.ListArray) -> pa.BinaryArray:
         """The bytes that each list of ids stands for. Null lists are empty; null and unknown ids are passed over."""

@@ -81,7 +81,7 @@ class PositionalIndex:
     def search(
         self, items: DataFrame, window: int = 10, slop: int = 0, windows_per_block: int = WINDOWS_PER_BLOCK
     ) -> DataFrame:
-        """The passages that hold ``window`` consecutive words of an item (``item_id``, ``text``), or all of a shorter one.
+        """The passages that hold ``window`` consecutive words of an item's ``text``, or all of a shorter one.
 
         Gives the document, ``item_id`` as text and the word offsets ``start`` and ``end``; overlapping occurrences
         are joined. In an ``exact`` passage the words are adjacent. In any other they are in order, with up to
@@ -102,9 +102,8 @@ class PositionalIndex:
         )
         # A term has at most one row per segment, so no key of these joins holds a noticeable share of the index.
         asked = present.join(windows.join(rarest, "window_id"), "term").select("segment", "block", "item_id", "terms")
-        entries = self.postings.join(wanted, "term").unionByName(
-            self.documents.withColumn("block", F.explode(F.expr(f"sequence(0L, {blocks - 1})"))), allowMissingColumns=True
-        )
+        borders = self.documents.selectExpr("*", f"explode(sequence(0L, {blocks - 1})) AS block")
+        entries = self.postings.join(wanted, "term").unionByName(borders, allowMissingColumns=True)
         sides = [rows.toDF(*rows.columns).groupBy("segment", "block") for rows in (entries, asked)]
         return sides[0].cogroup(sides[1]).applyInArrow(lambda left, right: _search(left, right, slop), _FOUND_DDL)
 

@@ -26,6 +26,7 @@ TOXIC_FROM = 0.5
 GOOD_FROM = 0.3
 BPE_FILE = "word_bpe_49k.json"
 UNIGRAM_FILE = "piece_bpe_32k.model"
+TOKEN_DIGESTS = ("sha2(packed_ids, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,9 +57,8 @@ def similarity_components(
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
     """Encode and decode each document; gives the number of tokens and digests of the ids and the decoded text."""
     tokenizer = bpe.BytePairTokenizer(tokenizer_path or tokenizer_file(BPE_FILE))
-    return bpe.round_trip(read_table(spark, data_dir, "documents"), tokenizer).selectExpr(
-        "doc_id", "n_tokens", "sha2(packed_ids, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256"
-    )
+    both_ways = bpe.round_trip(read_table(spark, data_dir, "documents"), tokenizer)
+    return both_ways.selectExpr("doc_id", "n_tokens", *TOKEN_DIGESTS)
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -163,7 +163,7 @@ KINDS = (
         needs="nothing",
         cues=[*TITLES, "name", "name is", "named", "patient", "customer"],
         well_formed=f"if({_like(r'(?:^| )(\S+) \1(?: |$)')}, false, NULL)",
-        listed=_like(rf"(?:^| ){_either(NAMES)}(?: |$)"),
+        listed=f"nullif({_like(rf'(?:^| ){_either(NAMES)}(?: |$)')}, false)",
         cue_reach=0,
     ),
 )

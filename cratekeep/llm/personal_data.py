@@ -19,8 +19,8 @@ from cratekeep.llm.labelers import KINDS, LABELERS, TRAITS, Kind
 BASE_KINDS = tuple(kind.name for kind in KINDS if kind.base)
 MASK = "[PERSONAL]"
 
-# Before any evidence a labeler is taken to have been right in 8 of 10 votes, and it is never trusted blindly.
-PRIOR_RIGHT, PRIOR_VOTES = 8, 10
+# Before any evidence a labeler is taken to have been right in 9 of 10 votes, and it is never trusted blindly.
+PRIOR_RIGHT, PRIOR_VOTES = 9, 10
 RELIABILITY_RANGE = (0.5, 0.99)
 
 # The log-odds of a candidate on which the labelers are silent or tied.
@@ -65,7 +65,7 @@ class PersonalDataModel:
 
 def fit(docs: DataFrame) -> PersonalDataModel:
     """Learn from the votes on every candidate of the corpus. A kind without candidates keeps its prior weights."""
-    described = [f"named_struct('kind', '{kind.name}', 'features', array({', '.join(_features(kind))}))" for kind in KINDS]
+    described = [f"struct('{kind.name}' AS kind, array({', '.join(_features(kind))}) AS features)" for kind in KINDS]
     candidates = docs.selectExpr(f"inline({_candidates(described)})")
     combinations = candidates.groupBy("kind", "features").count().orderBy("kind", "features").take(MAX_COMBINATIONS)
     reliabilities, weights = {}, {}

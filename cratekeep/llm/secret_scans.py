@@ -105,8 +105,9 @@ def _secret_spans(text: str, allow: Sequence[str], classes: Sequence[CharacterCl
         return f"transform(filter({found}, _m -> {valid}), _m -> {span})"
 
     assigned = f"length(regexp_extract(_m.value, {literal(ASSIGNMENT)}, 2)) >= {SHORTEST_ASSIGNED}"
+    may_assign = f"(contains({text}, '=') OR contains({text}, ':'))"
     base = [
-        of_kind("assign", spans.matches(text, ASSIGNMENT, f"(contains({text}, '=') OR contains({text}, ':'))"), assigned),
+        of_kind("assign", spans.matches(text, ASSIGNMENT, may_assign), assigned),
         of_kind("access", spans.matches(text, ACCESS_KEY, f"contains({text}, 'AKIA')")),
         of_kind("hex", spans.matches(text, HEX_KEY)),
     ]
@@ -122,7 +123,8 @@ def _secret_spans(text: str, allow: Sequence[str], classes: Sequence[CharacterCl
     random = of_kind("entropy", candidates, f"CASE WHEN {allowed} THEN false {by_class} END")
 
     # In this order a span is covered by another exactly if an earlier one reaches as far.
-    widest_first = spans.in_order(f"concat({', '.join(base)}, {random})", ["_span.start", "-_span.end", "NOT _span.base"])
+    every = f"concat({', '.join(base)}, {random})"
+    widest_first = spans.in_order(every, ["_span.start", "-_span.end", "NOT _span.base"])
     reach = spans.running("transform(_all, _span -> _span.end)", "greatest({}, {})")
     news = "filter(_all, (_span, _i) -> _span.base OR _i = 0 OR _span.end > _covered[_i - 1])"
     kinds = ", ".join(map(literal, (*BASE_KINDS, "entropy")))

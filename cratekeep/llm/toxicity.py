@@ -33,7 +33,7 @@ SECOND_PERSON = "you your you're yours yourself u ur du dich dir dein deine tu t
 # Digits and symbols that are typed in place of letters.
 LOOK_ALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s", "!": "i"}
 
-STEM_LENGTHS = (4, 5, 6)
+STEM_LENGTHS = (4, 5, 6, 7)
 PROXIMITY_WORDS = 5
 FOLDS = 5
 
@@ -44,6 +44,7 @@ CLEAN_PRIOR = 2
 GRADES = (0.55, 0.75, 0.9)
 
 _EDGE_PUNCTUATION = ".,;:!?\"'()[]{}<>*#%&|_-¡¿«»“”„…"
+_COUNTED_CHARACTERS = (string.ascii_uppercase, string.punctuation, "!?")
 _OBFUSCATED = r"[a-z][013457@$!*._]+[a-z]|^[013457@$][a-z]{2}"
 _UNMASK = str.maketrans(LOOK_ALIKES | dict.fromkeys("*._"))
 _TERM_COUNTS = [f"{kind}_{fold}" for kind in ("clean", "toxic") for fold in range(FOLDS)]
@@ -80,7 +81,7 @@ class Lexicon:
             words.count(masked & (weight >= GRADES[0])),
         ]
         histograms = words.byte_histograms()
-        per_byte = [histograms[:, list(kind.encode())].sum(1) for kind in (string.ascii_uppercase, string.punctuation, "!?")]
+        per_byte = [histograms[:, list(kind.encode())].sum(1) for kind in _COUNTED_CHARACTERS]
         table = np.column_stack(
             [
                 *(count / np.maximum(words.counts, 1) for count in per_word),
@@ -219,7 +220,12 @@ def _plain_spellings(vocabulary: pa.StringArray) -> tuple[pa.StringArray, pa.Boo
 
 
 def _terms(plain: pa.StringArray) -> list[pa.StringArray]:
-    return [plain, *(pc.utf8_slice_codeunits(plain, 0, length) for length in STEM_LENGTHS)]
+    """Each word, and per stem length its stem. A stem has an ending, so it is another term than the bare word."""
+    sizes, terms = pc.utf8_length(plain), [plain]
+    for length in STEM_LENGTHS:
+        stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(plain, 0, length), "", "-")
+        terms.append(pc.if_else(pc.greater(sizes, length), stems, plain))
+    return terms
 
 
 def _proximity(words: Words, hits: np.ndarray, addressing: np.ndarray) -> np.ndarray:

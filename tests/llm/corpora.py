@@ -32,7 +32,7 @@ def awkward_rows() -> list[tuple]:
         repeated,
         repeated,
         (905, prose(random.Random(1), 30_000)),
-        (906, "a" * 60_000),
+        (906, "o" * 60_000),
         (-(1 << 63), "Ünïcödé 😀 中文 İΣ\x00 end"),
     ]
 

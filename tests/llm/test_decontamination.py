@@ -42,7 +42,7 @@ def test_many_segments_and_blocks_find_what_a_plain_scan_finds(crowded, slop):
     generator = random.Random(13)
 
     def babble(size: int) -> str:
-        return "".join(generator.choice(["a", "A", "b", "é", "É", "7"]) + generator.choice(" ,_\n") for _ in range(size))
+        return "".join(generator.choice("aAbéÉ7") + generator.choice(" ,_\n") for _ in range(size))
 
     docs = [(number, babble(number % 40)) for number in range(150)] + awkward_rows()
     items = [(number, babble(3 + number % 9)) for number in range(14)]
@@ -67,7 +67,8 @@ def test_an_empty_side(spark, docs, items):
 
 def test_the_sample_corpus(spark, data_root):
     folder = data_root / "sf0.01"
-    docs, items = stored_rows(folder, "documents", "doc_id", "text"), stored_rows(folder, "benchmark", "item_id", "text")
+    docs = stored_rows(folder, "documents", "doc_id", "text")
+    items = stored_rows(folder, "benchmark", "item_id", "text")
     wanted = [
         (*counts, len(exact), sha256(",".join(exact).encode()).hexdigest(), contaminated, len(near))
         for *counts, exact, near, contaminated in by_brute_force(docs, items, 10, 2)

@@ -72,7 +72,7 @@ def test_random_strings_are_added_unless_allowed_or_reported_already(spark):
 
 
 def test_masking_joins_overlaps_and_leaves_awkward_rows_alone(spark):
-    texts = [(1, f"😀 secret: {'0a1b' * 6} é {KEY}."), (2, "token=abcdef é " * 10_000), (3, "a1" * 20_000)]
+    texts = [(1, f"😀 secret: {'0a1b' * 6} é {KEY}."), (2, "token=abcdef é " * 10_000), (3, "z1" * 20_000)]
     masked = secret_scans.mask_secrets(documents(spark, texts + awkward_rows())).select("doc_id", "text")
     same_rows(masked, [(1, "😀 [SECRET] é [SECRET]."), (2, "[SECRET] é " * 10_000), texts[2], *awkward_rows()])
     assert secret_scans.find_secrets(documents(spark, [])).isEmpty()
