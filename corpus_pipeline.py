@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cratekeep.llm import bpe, decontamination, jaccard, secret_scans, toxicity
 from cratekeep.llm.corpus import DOCUMENT_COLUMNS, read_table, tokenizer_file, training_labels
-from cratekeep.llm.jobs import BPE_FILE, TOXIC_FROM
+from cratekeep.llm.jobs import BPE_FILE, TOKEN_DIGESTS, TOXIC_FROM
 from cratekeep.llm.scratch import stored
 
 
@@ -44,14 +44,14 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep every row, with its secrets masked and ``n_chars`` as the length of what remains."""
-    return secret_scans.mask_secrets(docs.select(*DOCUMENT_COLUMNS)).withColumn("n_chars", F.expr("bigint(length(text))"))
+    masked = secret_scans.mask_secrets(docs.select(*DOCUMENT_COLUMNS))
+    return masked.withColumn("n_chars", F.expr("bigint(length(text))"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Per row, its ``n_tokens`` and ``packed_ids``, and digests of the ids and of the text that they decode to."""
-    return bpe.round_trip(docs, bpe.BytePairTokenizer(tokenizer_file(BPE_FILE))).selectExpr(
-        "doc_id", "n_tokens", "sha2(packed_ids, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256", "packed_ids"
-    )
+    tokenizer = bpe.BytePairTokenizer(tokenizer_file(BPE_FILE))
+    return bpe.round_trip(docs, tokenizer).selectExpr("doc_id", "n_tokens", *TOKEN_DIGESTS, "packed_ids")
 
 
 STAGES = [
