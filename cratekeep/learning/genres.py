@@ -17,9 +17,6 @@ from cratekeep.sources.workspace import materialize
 # How many tokens' worth of library-wide frequencies are blended into each genre's own counts.
 SMOOTHING = 2000
 
-# A token carries weight for the genres that hold at least this share of its albums, so for 50 at most.
-MIN_SHARE = 0.02
-
 # Weights are whole millionths, so their sums do not depend on the order of addition.
 _SCALE = 1_000_000
 
@@ -67,7 +64,6 @@ def fit(albums: DataFrame, tokens: DataFrame) -> dict[str, DataFrame]:
     lift = f"log1p(count / ({SMOOTHING} * token_total / all_tokens))"
     token_weights = (
         balanced_join(counts, token_totals, "token", by="genre")
-        .where(f"count >= {MIN_SHARE}D * token_total")
         .withColumn("all_tokens", counts.agg(F.sum("count")).scalar())
         .selectExpr("token", "genre", f"bigint({_SCALE} * {lift}) AS weight")
     )
