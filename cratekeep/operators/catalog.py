@@ -19,8 +19,8 @@ CONTENT_COLUMNS = ("tracks", "images", "hidden", "subfolders", "other", "size")
 _SUFFIX_IF_ANY = f"nullif({paths.suffix('name')}, '')"
 
 
-def album_table(library: Library, readable: DataFrame | None = None) -> DataFrame:
-    """Each album with what its folder holds and its number of read ``errors``; zero counts are null.
+def album_tallies(library: Library, readable: DataFrame | None = None) -> DataFrame:
+    """Each album with its numbers of ``tracks``, images and read ``errors``, and its ``size``; zero counts are null.
 
     ``readable`` gives ``album_path`` and ``filesize`` of the readable audio files if they are at hand
     already. Everything is tallied per folder before it meets the albums, so the joins are one to one.
@@ -33,34 +33,38 @@ def album_table(library: Library, readable: DataFrame | None = None) -> DataFram
             "count_if(kind = 'hidden_image') AS hidden",
         )
     )
-    lists = joined_in_order(
-        library.entries.where("kind IN ('subfolder', 'other')").select("album_path", "name", "is_dir"),
-        "album_path",
-        "name",
-        ",",
-        subfolders="if(is_dir, name, NULL)",
-        other=f"if(is_dir, NULL, {_SUFFIX_IF_ANY})",
-    )
     sizes = readable.groupBy("album_path").agg(*columns("count(*) AS readable", f"{total_size('filesize')} AS size"))
     return (
         library.albums.join(counts, "album_path", "left")
-        .join(lists, "album_path", "left")
         .join(sizes, "album_path", "left")
         .selectExpr(
             *ALBUM_COLUMNS,
             "nullif(audio, 0) AS tracks",
             "nullif(images, 0) AS images",
             "nullif(hidden, 0) AS hidden",
-            "subfolders",
-            "other",
             "size",
             "nullif(audio - coalesce(readable, 0), 0) AS errors",
         )
     )
 
 
+def album_table(library: Library, readable: DataFrame | None = None) -> DataFrame:
+    """``album_tallies`` with the lists of each album's ``subfolders`` and ``other`` files."""
+    lists = joined_in_order(
+        library.entries.where("kind IN ('subfolder', 'other')").select("album_path", "name", "is_dir"),
+        "album_path",
+        "name",
+        ",",
+        hot=library.hot_folders,
+        subfolders="if(is_dir, name, NULL)",
+        other=f"if(is_dir, NULL, {_SUFFIX_IF_ANY})",
+    )
+    albums = album_tallies(library, readable).join(lists, "album_path", "left")
+    return albums.select(*ALBUM_COLUMNS, *CONTENT_COLUMNS, "errors")
+
+
 def artist_table(library: Library, albums: DataFrame) -> DataFrame:
-    """Each artist with the totals of its rows in ``album_table`` and the suffixes of its loose files."""
+    """Each artist with the totals of its rows in ``album_tallies`` and the suffixes of its loose files."""
     totals = albums.groupBy(*columns(f"{paths.parent_of('folder_path')} AS path")).agg(
         *columns(
             "count(*) AS albums",
@@ -69,7 +73,7 @@ def artist_table(library: Library, albums: DataFrame) -> DataFrame:
         )
     )
     loose_files = library.files.where("depth = 2 AND NOT is_dir").selectExpr("parent AS path", "name")
-    loose = joined_in_order(loose_files, "path", "name", ",", other=_SUFFIX_IF_ANY)
+    loose = joined_in_order(loose_files, "path", "name", ",", hot=library.hot_folders, other=_SUFFIX_IF_ANY)
     return (
         library.artists.join(totals, "path", "left")
         .join(loose, "path", "left")
@@ -78,7 +82,7 @@ def artist_table(library: Library, albums: DataFrame) -> DataFrame:
 
 
 def error_table(albums: DataFrame) -> DataFrame:
-    """The rows of ``album_table`` in which some audio could not be read."""
+    """The rows of ``album_tallies`` in which some audio could not be read."""
     return albums.where("errors > 0").select("album_path", "artist", "album", "errors", "tracks")
 
 

@@ -2,6 +2,7 @@
 
 A hot group is cut into blocks of consecutive rows. Each block is worked on by itself, and a table with one
 row per block carries counts or values across the block borders. Without hot keys this is a plain window.
+A caller that knows the ``hot`` keys already, such as a library's crowded folders, spares counting them again.
 """
 
 from collections.abc import Sequence
@@ -58,10 +59,12 @@ def _nearest(value: str, shift: str, outermost: str) -> Running:
     )
 
 
-def with_running(rows: DataFrame, key: str | Sequence[str], order: Sequence[str], **outputs: Running) -> DataFrame:
+def with_running(
+    rows: DataFrame, key: str | Sequence[str], order: Sequence[str], hot: HotKeys | None = None, **outputs: Running
+) -> DataFrame:
     """Add a column per calculation. The ascending ``order`` columns must tell a group's differing rows apart."""
-    rows, key = materialize(rows), key_columns(key)
-    hot = HotKeys.of(rows, *key)
+    key = key_columns(key)
+    rows, hot = _measured(rows, key, hot)
     group, ordering = ", ".join(key), ", ".join(order)
     if not hot:
         window = f"OVER (PARTITION BY {group} ORDER BY {ordering})"
@@ -96,7 +99,13 @@ def with_running(rows: DataFrame, key: str | Sequence[str], order: Sequence[str]
 
 
 def joined_in_order(
-    rows: DataFrame, key: str | Sequence[str], order: str, separator: str, sums: Sequence[str] = (), **lists: str
+    rows: DataFrame,
+    key: str | Sequence[str],
+    order: str,
+    separator: str,
+    sums: Sequence[str] = (),
+    hot: HotKeys | None = None,
+    **lists: str,
 ) -> DataFrame:
     """Per group, the totals of the columns ``sums``, and the non-null values of each expression joined to a text.
 
@@ -109,14 +118,22 @@ def joined_in_order(
         texts = (f"listagg({value}, {literal(separator)}) {in_order} AS {name}" for name, value in values.items())
         return columns(*(f"sum({name}) AS {name}" for name in sums), *texts)
 
-    rows, key = materialize(rows), key_columns(key)
-    hot = HotKeys.of(rows, *key)
+    key = key_columns(key)
+    rows, hot = _measured(rows, key, hot)
     if not hot:
         return rows.groupBy(*key).agg(*aggregates(lists, order))
     pieces = _in_blocks(rows, key, [order], hot).groupBy(*key, "_block").agg(*aggregates(lists, order))
     return pieces.groupBy(*key).agg(*aggregates({name: name for name in lists}, "_block"))
 
 
+def _measured(rows: DataFrame, key: list[str], hot: HotKeys | None) -> tuple[DataFrame, HotKeys]:
+    """The rows, stored if they are going to be read more than once, and their hot keys."""
+    if hot is None:
+        rows = materialize(rows)
+        return rows, HotKeys.of(rows, *key)
+    return materialize(rows) if hot else rows, hot
+
+
 def _in_blocks(rows: DataFrame, key: list[str], order: Sequence[str], hot: HotKeys) -> DataFrame:
     """Add ``_block``: -1 throughout an ordinary group, and rising with the order within a hot one."""
     marked = hot.with_slices(rows, key)

@@ -27,12 +27,17 @@ def catalog_build(
     """
     library = _with_saved_exceptions(Library(InputTables(spark, data_dir), conventions), out_dir)
     with publish(spark, out_dir) as out:
-        save_catalog(out, library, exceptions=library.exceptions, rejects=catalog.rejected_paths(library))
-        return out.save("totals", catalog.catalog_totals(out))
+        return save_full_catalog(out, library)
+
+
+def save_full_catalog(out: Draft, library: Library) -> DataFrame:
+    """Write all tables of ``catalog_build`` and return the totals."""
+    save_catalog(out, library, exceptions=library.exceptions, rejects=catalog.rejected_paths(library))
+    return out.save("totals", catalog.catalog_totals(out))
 
 
 def save_catalog(out: Draft, library: Library, **further_tables: DataFrame) -> None:
-    """Write tracks, albums, artists and errors. Tags are read once: a tally comes from the table below it."""
+    """Write tracks, albums, artists and errors. Each tally comes from the saved table below it."""
     out.save_all(tracks=library.tracks.select(*TRACK_COLUMNS), **further_tables)
     albums = out.save("albums", catalog.album_table(library, out["tracks"]))
     out.save_all(artists=catalog.artist_table(library, albums), errors=catalog.error_table(albums))
@@ -41,7 +46,7 @@ def save_catalog(out: Draft, library: Library, **further_tables: DataFrame) -> N
 def catalog_artists(spark: SparkSession, data_dir: str, conventions: Conventions = DEFAULTS) -> DataFrame:
     """One row per top-level folder, with its numbers of albums and tracks, its size and its loose files."""
     library = Library.open(spark, data_dir, conventions)
-    return catalog.artist_table(library, catalog.album_table(library))
+    return catalog.artist_table(library, catalog.album_tallies(library))
 
 
 def catalog_albums(spark: SparkSession, data_dir: str, conventions: Conventions = DEFAULTS) -> DataFrame:
@@ -62,7 +67,7 @@ def catalog_tracks(spark: SparkSession, data_dir: str, conventions: Conventions
 
 def catalog_errors(spark: SparkSession, data_dir: str, conventions: Conventions = DEFAULTS) -> DataFrame:
     """The albums in which some audio files could not be read."""
-    return catalog.error_table(catalog.album_table(Library.open(spark, data_dir, conventions)))
+    return catalog.error_table(catalog.album_tallies(Library.open(spark, data_dir, conventions)))
 
 
 def catalog_rejects(

@@ -1,14 +1,21 @@
 """Jobs that produce input tables from files."""
 
-from collections.abc import Callable, Mapping
+import os
+import time
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cratekeep.conventions import DEFAULTS, Conventions
 from cratekeep.functions.paths import is_audio
 from cratekeep.functions.tags import first_value, has_comment_frame
+from cratekeep.operators import rescans
+from cratekeep.operators.library import Library
+from cratekeep.plans.catalog.jobs import save_full_catalog
+from cratekeep.sources import schemas
 from cratekeep.sources.id3 import TEXT_FRAMES
-from cratekeep.sources.snapshots import latest, output_folder, publish
+from cratekeep.sources.snapshots import Draft, latest, output_folder, publish
 from cratekeep.sources.tables import InputTables
 from cratekeep.sources.tag_reader import TagReader, tags_from_files, tags_from_heads
 from cratekeep.sources.tree import LISTED_ROOT, scan_tree
@@ -16,17 +23,15 @@ from cratekeep.sources.workspace import materialize
 from cratekeep.sources.year_sheet import read_sheet_lines
 
 
-def scan_folder(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def scan_folder(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, listed_root: str = LISTED_ROOT
+) -> DataFrame:
     """List the music folder ``data_dir``, which every executor must have mounted at that path.
 
-    Saves the listing as ``library_files`` and whatever could not be read as ``rejects``.
+    Saves the listing, with paths under ``listed_root``, as ``library_files`` and what could not be read as ``rejects``.
     """
-    entries = materialize(scan_tree(spark, data_dir))
     with publish(spark, out_dir) as out:
-        out.save_all(
-            library_files=entries.where("error IS NULL").drop("error"),
-            rejects=entries.where("error IS NOT NULL").selectExpr("path", "error AS reason"),
-        )
+        _save_listing(out, scan_tree(spark, data_dir, listed_root=listed_root), "rejects")
     return out["library_files"]
 
 
@@ -43,7 +48,12 @@ def extract_mp3_tags(
     many steps, so that a stop loses less. ``readers`` decode other formats, by suffix.
     """
     heads = InputTables(spark, data_dir)["mp3_heads"]
-    return _read_unsaved(heads, lambda some: tags_from_heads(some, readers or {}), out_dir, installments)
+    folder = output_folder(spark, out_dir)
+    for share in _shares(installments):
+        with publish(spark, folder, latest(spark, folder)) as out:
+            unread = heads.join(out["raw_tags"], "path", "left_anti") if "raw_tags" in out else heads
+            out.append("raw_tags", tags_from_heads(unread.where(share), readers or {}))
+    return _summaries(out["raw_tags"]).drop("duration_s").join(heads, "path", "left_semi")
 
 
 def read_library_tags(
@@ -55,9 +65,52 @@ def read_library_tags(
     readers: Mapping[str, TagReader] | None = None,
     installments: int = 1,
 ) -> DataFrame:
-    """As ``extract_mp3_tags``, for the audio files of ``library_files``, which are mounted at ``music_dir``."""
+    """Read tags, picture and length of the audio in ``library_files``, mounted at ``music_dir``, and summarize each.
+
+    Keeps ``raw_tags`` in step with the listing. A file is read only if it is new, has another size or time than
+    ``read_files`` records, or failed last time. ``readers`` and ``installments`` are as in ``extract_mp3_tags``.
+    """
     audio = InputTables(spark, data_dir)["library_files"].where(is_audio(conventions))
-    return _read_unsaved(audio, lambda some: tags_from_files(some, music_dir, readers or {}), out_dir, installments)
+    folder = output_folder(spark, out_dir)
+    actions = materialize(rescans.file_actions(audio, (latest(spark, folder) or {}).get("read_files")))
+    for share in _shares(installments):
+        with publish(spark, folder, latest(spark, folder)) as out:
+            _refresh_tags(out, actions.where(share), music_dir, readers)
+    return _summaries(out["raw_tags"]).join(audio, "path", "left_semi")
+
+
+def rescan_folder(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    conventions: Conventions = DEFAULTS,
+    listed_root: str = LISTED_ROOT,
+    readers: Mapping[str, TagReader] | None = None,
+) -> DataFrame:
+    """Go from the mounted music folder ``data_dir`` to a current catalog, reading only new, changed and failed files.
+
+    The listing, the tags and the tables of ``catalog_build`` are published as one snapshot, which carries the
+    exceptions over. Its notes count the files per action and time the stages. Returns what became of each audio file.
+    """
+    with publish(spark, out_dir, latest(spark, out_dir)) as out:
+        with _timed(out, "list"):
+            _save_listing(out, scan_tree(spark, data_dir, listed_root=listed_root), "unlisted")
+        with _timed(out, "compare"):
+            audio = out["library_files"].where(is_audio(conventions))
+            actions = out.save("actions", rescans.file_actions(audio, out.get("read_files")))
+            out.notes["files"] = dict(actions.groupBy("action").count().toLocalIterator())
+        with _timed(out, "read"):
+            _refresh_tags(out, actions, data_dir, readers)
+        with _timed(out, "catalog"):
+            if "exceptions" not in out:
+                out.declare("exceptions", schemas.ddl("album_exceptions"))
+            tables = {name: out[name] for name in ("library_files", "raw_tags")}
+            save_full_catalog(out, Library(tables | {"album_exceptions": out["exceptions"]}, conventions))
+    return (
+        actions.join(out["tracks"].select("path", "album_path"), "path", "left")
+        .join(_summaries(out["raw_tags"]), "path", "left")
+        .select("path", "action", "album_path", "failed", *TEXT_FRAMES.values(), "duration_s")
+    )
 
 
 def import_year_sheet(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -66,24 +119,39 @@ def import_year_sheet(spark: SparkSession, data_dir: str, out_dir: str | None =
         return out.save("year_review", read_sheet_lines(spark, data_dir))
 
 
-def _read_unsaved(
-    files: DataFrame, read: Callable[[DataFrame], DataFrame], out_dir: str | None, installments: int
-) -> DataFrame:
-    spark = files.sparkSession
-    folder = output_folder(spark, out_dir)
-    saved = latest(spark, folder)
-    for installment in range(installments):
-        unread = files.where(f"pmod(xxhash64(path), {installments}) = {installment}")
-        with publish(spark, folder, saved) as saved:
-            if "raw_tags" in saved:
-                unread = unread.join(saved["raw_tags"], "path", "left_anti")
-            saved.append("raw_tags", read(unread))
-    summaries = saved["raw_tags"].selectExpr(
+def _save_listing(out: Draft, scanned: DataFrame, failures: str) -> None:
+    entries = materialize(scanned)
+    unreadable = entries.where("error IS NOT NULL").selectExpr("path", "error AS reason")
+    out.save_all(library_files=entries.where("error IS NULL").drop("error"), **{failures: unreadable})
+
+
+def _refresh_tags(out: Draft, actions: DataFrame, root: str, readers: Mapping[str, TagReader] | None) -> None:
+    read = materialize(tags_from_files(actions.where(rescans.NEEDS_READING), os.path.abspath(root), readers or {}))
+    removed = actions.where("action = 'removed'")
+    out.upsert("raw_tags", read, ["path"], remove=removed)
+    out.upsert("read_files", rescans.read_records(actions, read), ["path"], remove=removed)
+
+
+def _shares(installments: int) -> list[str]:
+    return [f"pmod(xxhash64(path), {installments}) = {number}" for number in range(installments)]
+
+
+@contextmanager
+def _timed(out: Draft, stage: str) -> Iterator[None]:
+    started = time.monotonic()
+    yield
+    out.notes["stage_seconds"] = {**out.notes.get("stage_seconds", {}), stage: time.monotonic() - started}
+
+
+def _summaries(raw_tags: DataFrame) -> DataFrame:
+    """First tag values, flags and length of each file; all null if it ``failed``."""
+    has_comment = f"map_contains_key(tags, 'comment') OR NOT endswith(path, '.ogg') AND {has_comment_frame('raw_keys')}"
+    return raw_tags.selectExpr(
         "path",
         "error IS NOT NULL AS failed",
         *(f"{first_value(key)} AS {key}" for key in TEXT_FRAMES.values()),
-        f"if(error IS NULL, {has_comment_frame('raw_keys')}, NULL) AS has_comment",
+        f"if(error IS NULL, {has_comment}, NULL) AS has_comment",
         "picture.mime AS picture_mime",
         "bigint(length(picture.data)) AS picture_bytes",
+        "duration_s",
     )
-    return summaries.join(files, "path", "left_semi")

@@ -4,6 +4,7 @@ Files go through Hadoop, so every scheme and credential that the cluster is set
 This is the only module that talks to the JVM directly.
 """
 
+import os
 import re
 
 from pyspark.sql import SparkSession
@@ -37,6 +38,18 @@ class Storage:
             return []
         return sorted(status.getPath().getName() for status in system.listStatus(path))
 
+    def mounted_path(self, location: str) -> str:
+        """The path by which the operating system reaches a location. Only mounted storage has one."""
+        address = self._path_type(location).toUri()
+        if (address.getScheme() or self._resolve(location)[0].getScheme()) != "file":
+            raise ValueError(f"{location} is not on a mounted file system")
+        return os.path.abspath(address.getPath())
+
+    def size(self, location: str) -> int:
+        """The bytes of a file, or of all files in a folder."""
+        system, path = self._resolve(location)
+        return system.getContentSummary(path).getLength()
+
     def stamp(self, location: str) -> str:
         """Text that changes when a file or folder is rewritten: its time, file count and bytes."""
         system, path = self._resolve(location)

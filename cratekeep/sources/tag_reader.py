@@ -1,6 +1,6 @@
 """Turning the bytes of audio files into the ``raw_tags`` table on the executors.
 
-``readers`` map suffixes such as ``.ogg`` to the function that decodes them; all other files are read as MP3.
+``readers`` map suffixes such as ``.flac`` to a function that decodes such bytes, and outrank the built-in readers.
 Whatever goes wrong with a file becomes its ``error`` and never fails the task.
 """
 
@@ -13,42 +13,44 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cratekeep.sources import schemas
-from cratekeep.sources.id3 import FileTags, leading_tag, read_id3
-from cratekeep.sources.tree import LISTED_ROOT, spread_for_io
+from cratekeep.sources import audio, schemas
+from cratekeep.sources.id3 import FileTags, read_id3
+from cratekeep.sources.tree import spread_for_io
 
 TagReader = Callable[[bytes], FileTags]
 
 # Rows may carry pictures of several megabytes, so they are handed back in small batches.
 _BATCH_ROWS = 256
 
+_BUILT_IN = {".m4a": audio.read_mp4, ".ogg": audio.read_ogg}
+
 
 def tags_from_heads(heads: DataFrame, readers: Mapping[str, TagReader]) -> DataFrame:
-    """One ``raw_tags`` row for each ``path`` and ``head``, the leading bytes of the file."""
-    return _decoded(heads.select("path", "head"), lambda row: row["head"] or b"", readers)
+    """One ``raw_tags`` row for each ``path`` and ``head``, the leading bytes of an MP3 file."""
+    return _decoded(heads.select("path", "head"), lambda row: readers.get(_suffix(row), read_id3)(row["head"] or b""))
 
 
 def tags_from_files(files: DataFrame, root: str, readers: Mapping[str, TagReader]) -> DataFrame:
-    """One ``raw_tags`` row for each listed ``path``, read from the tree that is mounted at ``root``.
+    """One ``raw_tags`` row for each listed ``path``, whose first segment is the folder mounted at ``root``.
 
-    Of an MP3 only the tag is fetched. A reader for another format gets the whole file.
+    One of ``readers`` gets the whole file. Without one, a file is read as MP4 or Ogg by its suffix, or else as MP3.
     """
 
-    def fetch(row: dict) -> bytes:
-        with open(root + row["path"].removeprefix(LISTED_ROOT), "rb") as file:
-            return file.read() if _suffix(row["path"]) in readers else leading_tag(file)
+    def read(row: dict) -> FileTags:
+        with open(posixpath.join(root, row["path"].split("/", 2)[2]), "rb") as file:
+            suffix = _suffix(row)
+            return readers[suffix](file.read()) if suffix in readers else _BUILT_IN.get(suffix, audio.read_mp3)(file)
 
-    return _decoded(spread_for_io(files.select("path")), fetch, readers)
+    return _decoded(spread_for_io(files.select("path")), read)
 
 
-def _decoded(files: DataFrame, fetch: Callable[[dict], bytes], readers: Mapping[str, TagReader]) -> DataFrame:
+def _decoded(files: DataFrame, read: Callable[[dict], FileTags]) -> DataFrame:
     schema = StructType.fromDDL(schemas.ddl("raw_tags"))
     arrow_schema = to_arrow_schema(schema)
 
     def read_file(row: dict) -> dict:
-        reader = readers.get(_suffix(row["path"]), read_id3)
         try:
-            return {"path": row["path"], **reader(fetch(row))._asdict()}
+            return {"path": row["path"], **read(row)._asdict()}
         except Exception as error:
             return {"path": row["path"], "error": f"{type(error).__name__}: {error}"}
 
@@ -60,5 +62,5 @@ def _decoded(files: DataFrame, fetch: Callable[[dict], bytes], readers: Mapping[
     return files.mapInArrow(read_batches, schema)
 
 
-def _suffix(path: str) -> str:
-    return posixpath.splitext(path)[1]
+def _suffix(row: dict) -> str:
+    return "." + row["path"].rpartition(".")[2]

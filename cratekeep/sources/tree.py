@@ -5,6 +5,7 @@ underscore, and read ``[MP3]`` as a pattern.
 """
 
 import os
+import re
 import stat
 from collections import deque
 from collections.abc import Iterable, Iterator
@@ -19,7 +20,7 @@ from cratekeep.functions.paths import depth_of, name_of, parent_of
 from cratekeep.functions.sql import literal
 from cratekeep.sources.workspace import materialize
 
-# What listings call the top of the tree, wherever it is mounted.
+# What listings usually call the top of the tree, wherever it is mounted.
 LISTED_ROOT = "/music"
 
 # The extended attribute in which Linux shows the DOS attributes of a file on an SMB share.
@@ -48,8 +49,10 @@ def spread_for_io(names: DataFrame) -> DataFrame:
     return names.repartition(tasks, *names.columns)
 
 
-def scan_tree(spark: SparkSession, root: str, names_per_task: int = 100_000) -> DataFrame:
-    """Every entry under ``root``, with a further column ``error``.
+def scan_tree(
+    spark: SparkSession, root: str, names_per_task: int = 100_000, listed_root: str = LISTED_ROOT
+) -> DataFrame:
+    """Every entry under ``root``, which the paths call ``listed_root``, with a further column ``error``.
 
     Rows with an error are the entries or folders that could not be read. Symbolic links are listed but not
     followed.
@@ -58,6 +61,8 @@ def scan_tree(spark: SparkSession, root: str, names_per_task: int = 100_000) ->
     the folders that it did not reach, to be spread anew. Sizes and times, which cost one request each, are
     fetched after another shuffle, so the files of a huge folder are examined by many tasks.
     """
+    if not re.fullmatch("/[^/]+", listed_root):
+        raise ValueError(f"the listed root must be one name after a slash, such as {LISTED_ROOT}")
     root = os.path.abspath(root)
     pending = spark.range(1, numPartitions=1).selectExpr("'' AS relative")
     waves = []
@@ -71,7 +76,7 @@ def scan_tree(spark: SparkSession, root: str, names_per_task: int = 100_000) ->
         spread_for_io(names.where("state = 'found'").select("relative"))
         .mapInArrow(partial(_describe_entries, root), from_arrow_schema(_DETAILS))
         .unionByName(names.where("state = 'failed'").drop("state"), allowMissingColumns=True)
-        .selectExpr("*", f"concat({literal(LISTED_ROOT)}, relative) AS path")
+        .selectExpr("*", f"concat({literal(listed_root)}, relative) AS path")
         .selectExpr(
             "path",
             f"{parent_of('path')} AS parent",
