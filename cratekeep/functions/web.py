@@ -6,30 +6,49 @@ from cratekeep.functions.sql import literal
 HEADING_CLASS = "catalogue-metadata-heading"
 HEADING_TEXT = "Release Date"
 
+_NOT_MARKUP = r"(?is)<!--.*?(?:-->|\z)|<(script|style)\b.*?(?:</\1\s*>|\z)"
+_QUOTED = "\"[^\"]*+\"|'[^']*+'"
+_ATTRIBUTE = rf"\s*+[^\s=>]++(?:\s*+=\s*+(?:{_QUOTED}|[^\s>]*+))?+"
+_REST_OF_TAG = rf"(?:{_ATTRIBUTE})*+\s*+>"
 _CLASS_VALUE = "|".join(
     [rf"{quote}(?:[^{quote}]*\s)?{HEADING_CLASS}(?:\s[^{quote}]*)?{quote}" for quote in "\"'"]
     + [rf"{HEADING_CLASS}(?=[\s>])"]
 )
-_HEADING = rf"<(?i:dt)\s(?:[^>]*\s)?(?i:class)\s*=\s*(?:{_CLASS_VALUE})[^>]*>{HEADING_TEXT}</(?i:dt)\s*>"
-_DEFINITION = r"<(?i:dd)(?:\s[^>]*)?>[^<]*"
-_OPENING_TAG = r"\A<[^>]*>"
+_HEADING = (
+    rf"<(?i:dt)\s(?:{_ATTRIBUTE})*?\s*(?i:class)\s*=\s*(?:{_CLASS_VALUE}){_REST_OF_TAG}{HEADING_TEXT}</(?i:dt)\s*>"
+)
+_DEFINITION_TAG = rf"<(?i:dd)(?=[\s>]){_REST_OF_TAG}"
 _PADDING = " \t\r\n"
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 
-def json_string(document: str, path: str) -> str:
-    """The string at ``path`` (such as ``.album.url``); null if it is no string or the JSON is invalid.
+def is_json(document: str) -> str:
+    """Whether a text is exactly one JSON value. Keys may repeat.
 
-    Spark stops parsing after the first value, so the document is wrapped in an object with a closing
-    member. That member is only reached if nothing but white space trails the document.
+    Spark stops parsing after the first value, so the text is put into a list and followed by its own digest. That
+    comes back as the second and last element only if nothing trails the value, and no text can hold it already.
     """
-    wrapped = f"""try_parse_json(concat('{{"answer":', {document}, ',"complete":true}}'))"""
-    value = f"try_variant_get({wrapped}, {literal('$.answer' + path)})"
-    complete = f"try_variant_get({wrapped}, '$.complete', 'boolean')"
-    return f"if({complete} AND schema_of_variant({value}) = 'STRING', CAST({value} AS STRING), NULL)"
+    digest = f"sha2({document}, 256)"
+    elements = f"""from_json(concat('[', {document}, ',"', {digest}, '"]'), 'array<string>', {_STRICT})"""
+    return f"((slice({elements}, 2, 2) = array({digest})) IS TRUE)"
+
+
+def json_string(document: str, *steps: str | int) -> str:
+    """The string found by following keys and list indexes; null if it is no string or the JSON is invalid."""
+    schema = "variant"
+    for step in reversed(steps):
+        schema = f"array<{schema}>" if isinstance(step, int) else f"struct<`{step}`:{schema}>"
+    by_schema = f"from_json({document}, {literal(schema)})"
+    for step in steps:
+        by_schema = f"get({by_schema}, {step})" if isinstance(step, int) else f"{by_schema}.`{step}`"
+    # The first parser refuses repeated keys, and the second lists of mixed types.
+    by_path = f"try_variant_get(try_parse_json({document}), {literal('$' + ''.join(f'[{step!r}]' for step in steps))})"
+    string = "if(schema_of_variant(found) = 'STRING', CAST(found AS STRING), NULL)"
+    return f"if({is_json(document)}, transform(array(coalesce({by_path}, {by_schema})), found -> {string})[0], NULL)"
 
 
 def release_date_text(html: str) -> str:
-    """The trimmed text under a page's first release date heading; null if there is none."""
-    after_heading = f"get(split({html}, {literal(_HEADING)}, 2), 1)"
-    definition = f"regexp_substr({after_heading}, {literal(_DEFINITION)})"
-    return f"btrim(regexp_replace({definition}, {literal(_OPENING_TAG)}, ''), {literal(_PADDING)})"
+    """The trimmed text under a page's first release date heading, outside comments and scripts; else null."""
+    after_heading = f"get(split(regexp_replace({html}, {literal(_NOT_MARKUP)}, ''), {literal(_HEADING)}, 2), 1)"
+    definition = f"get(split({after_heading}, {literal(_DEFINITION_TAG)}, 2), 1)"
+    return f"btrim(substring_index({definition}, '<', 1), {literal(_PADDING)})"

@@ -48,25 +48,26 @@ def pictured_tracks(library: Library) -> DataFrame:
 
 
 def extract_embedded(pictured: DataFrame, raw_tags: DataFrame, art: DataFrame) -> DataFrame:
-    """For each album without a cover, a new one, with its ``content``, from the first pictured track."""
+    """For each album without a cover, whether and where its first pictured track can give it one."""
     sources = materialize(
         pictured.groupBy("album_path")
         .agg(*columns("min(path) AS source_path"))
         .join(_covered_albums(art), "album_path", "left_anti")
     )
     pictures = raw_tags.where("picture.mime <> '' AND length(picture.data) > 0").selectExpr(
-        "path AS source_path", f"{mime_suffix('picture.mime')} AS suffix", "picture.data AS content"
+        "path AS source_path",
+        f"{mime_suffix('picture.mime')} AS suffix",
+        "bigint(length(picture.data)) AS content_bytes",
+        "sha2(picture.data, 256) AS content_sha256",
     )
-    needed = pictures.join(sources, "source_path", "left_semi")
-    wanted = sources.join(needed, "source_path", "left").selectExpr("*", f"{_cover_path('suffix')} AS new_path")
+    wanted = sources.join(pictures, "source_path", "left").selectExpr("*", f"{_cover_path('suffix')} AS new_path")
     return _with_taken(wanted, art).selectExpr(
         "album_path",
         "source_path",
-        "CASE WHEN content IS NULL THEN 'failed' WHEN taken THEN 'collision' ELSE 'created' END AS status",
+        "CASE WHEN content_bytes IS NULL THEN 'failed' WHEN taken THEN 'collision' ELSE 'created' END AS status",
         "new_path",
-        "bigint(length(content)) AS content_bytes",
-        "sha2(content, 256) AS content_sha256",
-        "content",
+        "content_bytes",
+        "content_sha256",
     )
 
 
@@ -78,25 +79,21 @@ def strip_embedded(catalog: Catalog, pictured: DataFrame, art: DataFrame) -> Dat
 
 
 def download_missing(catalog: Catalog, art: DataFrame, album_info: DataFrame, blobs: DataFrame) -> DataFrame:
-    """For each album without a cover, a new one with its ``content`` if a saved download has any bytes."""
+    """For each album without a cover, whether and where a saved download with any bytes can give it one."""
     coverless = catalog.albums.join(_covered_albums(art), "album_path", "left_anti")
     wanted = catalog.by_title(coverless, cover_addresses(album_info), "left").selectExpr(
         "album_path", "album", "image_url", f"{_cover_path(mime_suffix(literal(DOWNLOAD_MIME)))} AS new_path"
     )
     wanted = materialize(_with_taken(wanted, art))
-    downloads = (
-        latest_fetches(blobs.withColumnRenamed("url", "image_url"), ["image_url"], "content")
-        .join(wanted.select("image_url").distinct(), "image_url", "left_semi")
-        .where("length(content) > 0")
-    )
+    facts = blobs.selectExpr("*", "url AS image_url", "length(content) AS size", "sha2(content, 256) AS digest")
+    downloads = latest_fetches(facts, ["image_url"], "size", "digest").where("size > 0")
     return balanced_join(wanted, downloads, "image_url", "left", by="album_path").selectExpr(
         "album_path",
-        "CASE WHEN content IS NULL THEN 'missing' WHEN taken THEN 'collision' ELSE 'created' END AS status",
+        "CASE WHEN size IS NULL THEN 'missing' WHEN taken THEN 'collision' ELSE 'created' END AS status",
         "image_url",
-        "if(content IS NULL, NULL, new_path) AS new_path",
-        "sha2(content, 256) AS content_sha256",
-        f"if(content IS NULL, {percent_encoded('album')}, NULL) AS search_term",
-        "content",
+        "if(size IS NULL, NULL, new_path) AS new_path",
+        "digest AS content_sha256",
+        f"if(size IS NULL, {percent_encoded('album')}, NULL) AS search_term",
     )
 
 
@@ -108,7 +105,10 @@ def missing_cover_report(downloaded: DataFrame, search_address: str = SEARCH_ADD
 
 
 def keep_largest_image(catalog: Catalog, art: DataFrame) -> DataFrame:
-    """What happens to each image of an album with hidden ones: the largest stays, visible and well named."""
+    """What happens to each image of an album with hidden ones: the largest stays, visible and well named.
+
+    If a folder has the name that it should get, it is ``blocked`` and keeps its own.
+    """
     images = materialize(art.where("is_image").select("path", "album_path", "name", "is_hidden", "size_bytes"))
     albums = (
         images.groupBy("album_path")
@@ -116,18 +116,24 @@ def keep_largest_image(catalog: Catalog, art: DataFrame) -> DataFrame:
         .where("has_hidden")
         .join(catalog.albums.select("album_path"), "album_path")
     )
-    candidates = balanced_join(images, albums, "album_path", by="path").selectExpr(
-        "*", "size_bytes IS NULL AS size_unknown", "-size_bytes AS smallness"
+    candidates = catalog.by_album(images, albums).selectExpr(
+        "*",
+        "size_bytes IS NULL AS unknown",
+        "-size_bytes AS smallness",
+        f"{_cover_path(paths.suffix('name'))} AS new_path",
     )
-    ranked = with_running(candidates, "album_path", ["size_unknown", "smallness", "name"], size_rank=position())
+    order = ["unknown", "smallness", "name"]
+    ranked = with_running(candidates, "album_path", order, catalog.hot_folders, size_rank=position())
     well_named = one_of(ascii_lower(paths.stem("name")), catalog.conventions.cover_names)
-    return ranked.selectExpr(
+    survivors = _with_taken(ranked.where("size_rank = 1"), art.where("is_dir"))
+    return survivors.unionByName(ranked.where("size_rank > 1"), allowMissingColumns=True).selectExpr(
         "path",
         "album_path",
         "has_cover",
         "size_rank",
-        f"CASE WHEN size_rank > 1 THEN 'deleted' WHEN {well_named} THEN 'kept' ELSE 'renamed' END AS status",
-        f"if(status = 'renamed', {_cover_path(paths.suffix('name'))}, NULL) AS new_path",
+        f"""CASE WHEN size_rank > 1 THEN 'deleted' WHEN {well_named} THEN 'kept'
+                 WHEN taken THEN 'blocked' ELSE 'renamed' END AS status""",
+        "if(status = 'renamed', new_path, NULL) AS new_path",
         "size_rank = 1 AND is_hidden AS unhide",
     )
 
@@ -164,10 +170,25 @@ def name_only_image(catalog: Catalog, art: DataFrame) -> DataFrame:
     )
 
 
-def creations(outcomes: DataFrame) -> DataFrame:
-    """The file changes of ``extract_embedded`` or ``download_missing``."""
+def extracted_files(outcomes: DataFrame, raw_tags: DataFrame) -> DataFrame:
+    """The file changes, with their bytes, for the stored outcomes of ``extract_embedded``."""
+    pictures = raw_tags.where("picture IS NOT NULL").selectExpr("path AS source_path", "picture.data AS content")
+    return _creations(outcomes.where("status = 'created'").join(pictures, "source_path"))
+
+
+def downloaded_files(outcomes: DataFrame, blobs: DataFrame) -> DataFrame:
+    """The file changes, with their bytes, for the stored outcomes of ``download_missing``.
+
+    Equal images are merged on their way through the one shuffle of the downloads. Only the wanted ones are kept,
+    and a stock image that serves very many albums is then handed to several tasks.
+    """
     created = outcomes.where("status = 'created'")
-    return changes.file_changes(created, "'create'", path="new_path", content="content")
+    images = (
+        blobs.groupBy(*columns("sha2(content, 256) AS content_sha256"))
+        .agg(*columns("any_value(content) AS content"))
+        .join(created.select("content_sha256").distinct(), "content_sha256", "left_semi")
+    )
+    return _creations(balanced_join(created, images, "content_sha256", by="album_path"))
 
 
 def picture_drops(stripped: DataFrame) -> DataFrame:
@@ -303,6 +324,10 @@ def picture_types(raw_tags: DataFrame, blobs: DataFrame) -> DataFrame:
     )
 
 
+def _creations(created: DataFrame) -> DataFrame:
+    return changes.file_changes(created, "'create'", path="new_path", content="content")
+
+
 def _is_artwork(library: Library) -> str:
     return f"{IN_ALBUM_DEPTH} AND ({paths.is_image(library.conventions)} OR {_MAY_BLOCK_COVER})"
 

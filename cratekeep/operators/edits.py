@@ -68,13 +68,14 @@ def edited_tags(raw_tags: DataFrame, effects: DataFrame) -> DataFrame:
 def tags_as_text(edited: DataFrame, effects: DataFrame) -> DataFrame:
     """``edited_tags`` flattened to text that people can read and compare, with each file's valid ``edits``."""
     entry = "concat(tag.key, '=', coalesce(array_join(tag.value, '|'), ''))"
-    return _with_tag_effects(edited, effects).selectExpr(
+    texts = edited.selectExpr(
         "path",
-        "coalesce(edits, 0) AS edits",
+        "error",
         f"coalesce(array_join(transform(sort_array(map_entries(tags)), tag -> {entry}), ';'), '') AS tags_text",
         "coalesce(array_join(raw_keys, '|'), '') AS raw_keys_text",
         "picture IS NOT NULL AS has_picture",
     )
+    return _with_tag_effects(texts, effects).selectExpr("path", "coalesce(edits, 0) AS edits", *texts.columns[2:])
 
 
 def rejected_tag_edits(raw_tags: DataFrame, tag_edits: DataFrame) -> DataFrame:

@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame
 
 from cratekeep.functions.sql import columns
 from cratekeep.functions.text import percent_encoded, year_number
-from cratekeep.functions.web import json_string, release_date_text
+from cratekeep.functions.web import is_json, json_string, release_date_text
 from cratekeep.operators.library import Catalog
 from cratekeep.operators.skew import balanced_join
 from cratekeep.sources.workspace import materialize
 
 # The answers list a cover in rising sizes; the third is the one that players show well.
-_COVER_ADDRESS = ".album.image[2]['#text']"
+_COVER_ADDRESS = json_string("response_json", "album", "image", 2, "#text")
+_PAGE_ADDRESS = json_string("response_json", "album", "url")
+_QUERY = f"concat('artist=', {percent_encoded('artist')}, '&album=', {percent_encoded('album')})"
 
 
 def latest_fetches(fetches: DataFrame, key: list[str], *values: str) -> DataFrame:
@@ -25,7 +27,7 @@ def latest_fetches(fetches: DataFrame, key: list[str], *values: str) -> DataFram
 
 def release_dates(album_info: DataFrame, album_pages: DataFrame) -> DataFrame:
     """Per artist and album, the release date on its page, and as ``status`` how far the lookup got."""
-    links = album_info.selectExpr("*", f"{json_string('response_json', '.album.url')} AS url")
+    links = album_info.selectExpr("*", f"{_PAGE_ADDRESS} AS url")
     dates = album_pages.selectExpr(
         "url", "fetched_at", "html IS NOT NULL AS has_page", f"{release_date_text('html')} AS release_text"
     )
@@ -61,28 +63,38 @@ def release_years(album_info: DataFrame, album_pages: DataFrame) -> DataFrame:
 
 def cover_addresses(album_info: DataFrame) -> DataFrame:
     """``artist``, ``album`` and ``image_url`` of the answers that name a cover."""
-    addresses = album_info.selectExpr("*", f"{json_string('response_json', _COVER_ADDRESS)} AS image_url")
+    addresses = album_info.selectExpr("*", f"{_COVER_ADDRESS} AS image_url")
     return latest_fetches(addresses, ["artist", "album"], "image_url").where("image_url <> ''").drop("fetched_at")
 
 
-def missing_fetches(catalog: Catalog, undated: DataFrame, coverless: DataFrame, dates: DataFrame) -> DataFrame:
-    """The ``answer``, ``page`` or ``image`` to fetch next, as ``kind`` and ``target``, and the ``albums`` waiting.
+def missing_fetches(
+    catalog: Catalog, undated: DataFrame, coverless: DataFrame, answers: DataFrame, pages: DataFrame, blobs: DataFrame
+) -> DataFrame:
+    """The ``answer``, ``page`` or ``image`` at which lookups end: ``kind``, ``target``, ``reason`` and ``albums``.
 
-    ``undated`` are albums that need a release year and ``dates`` the ``release_dates`` so far. ``coverless`` has
-    ``album_path`` and ``image_url`` of albums that got no cover. The target of an answer is its query string.
+    ``undated`` are albums that need a release year. ``coverless`` has ``album_path`` and ``image_url`` of albums that
+    got no cover. The target of an answer is its query string.
     """
     for_years = (
-        catalog.by_title(undated, dates, "left")
-        .where("url IS NULL OR status = 'no_page'")
+        catalog.by_title(undated, release_dates(answers, pages), "left")
+        .where("release_year IS NULL")
         .selectExpr("album_path", "artist", "album", "'page' AS kind", "url")
     )
     for_covers = coverless.join(catalog.albums, "album_path").selectExpr(
         "album_path", "artist", "album", "'image' AS kind", "image_url AS url"
     )
-    query = f"concat('artist=', {percent_encoded('artist')}, '&album=', {percent_encoded('album')})"
+    has_album = f"{is_json('response_json')} AND get_json_object(response_json, '$.album') LIKE '{{%'"
+    fetches = (
+        answers.selectExpr("'answer' AS kind", f"{_QUERY} AS target", "fetched_at", f"{has_album} AS worked")
+        .union(pages.selectExpr("'page'", "url", "fetched_at", "html IS NOT NULL"))
+        .union(blobs.selectExpr("'image'", "url", "fetched_at", "false"))
+    )
+    reason = "CASE WHEN fetched_at IS NULL THEN 'never_fetched' WHEN worked THEN 'empty' ELSE 'failed' END"
     return (
         for_years.unionByName(for_covers)
-        .selectExpr("album_path", "if(url <> '', kind, 'answer') AS kind", f"if(url <> '', url, {query}) AS target")
+        .selectExpr("album_path", "if(url <> '', kind, 'answer') AS kind", f"if(url <> '', url, {_QUERY}) AS target")
         .groupBy("kind", "target")
         .agg(*columns("count(DISTINCT album_path) AS albums"))
+        .join(latest_fetches(fetches, ["kind", "target"], "worked"), ["kind", "target"], "left")
+        .selectExpr("kind", "target", f"{reason} AS reason", "albums")
     )

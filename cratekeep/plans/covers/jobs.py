@@ -7,6 +7,7 @@ from cratekeep.operators import changes, covers, edits
 from cratekeep.operators.library import Library
 from cratekeep.sources.snapshots import Draft, Snapshot, Stages, publish
 from cratekeep.sources.tables import InputTables
+from cratekeep.sources.workspace import materialize
 
 
 def fix_embedded_extract(
@@ -20,8 +21,8 @@ def fix_embedded_extract(
     extracted = covers.extract_embedded(covers.pictured_tracks(library), library.tags, covers.artwork(library))
     with publish(spark, out_dir) as out:
         outcomes = out.save("outcomes", extracted)
-        out.save_all(file_changes=covers.creations(outcomes), rejects=_rejects(outcomes))
-    return outcomes.drop("content")
+        out.save_all(file_changes=covers.extracted_files(outcomes, library.tags), rejects=_rejects(outcomes))
+    return outcomes
 
 
 def fix_embedded_strip(
@@ -51,11 +52,11 @@ def fix_missing_covers(
     with publish(spark, out_dir) as out:
         outcomes = out.save("outcomes", _download(library, covers.artwork(library)))
         out.save_all(
-            file_changes=covers.creations(outcomes),
+            file_changes=covers.downloaded_files(outcomes, library.tables["cover_blobs"]),
             rejects=_rejects(outcomes),
             still_missing=covers.missing_cover_report(outcomes, search_address),
         )
-    return outcomes.drop("content")
+    return outcomes
 
 
 def fix_hidden_images(
@@ -63,12 +64,16 @@ def fix_hidden_images(
 ) -> DataFrame:
     """In albums with hidden images keep only the largest image, visible and under an accepted name.
 
-    Saves ``outcomes``, ``file_changes`` and a ``summary`` for albums with and without a visible image.
+    Saves ``outcomes``, ``file_changes``, ``rejects`` and a ``summary`` for albums with and without a visible image.
     """
     library = Library.open(spark, data_dir, conventions)
     with publish(spark, out_dir) as out:
         outcomes = out.save("outcomes", covers.keep_largest_image(library, covers.artwork(library)))
-        out.save_all(file_changes=covers.image_changes(outcomes), summary=covers.hidden_image_counts(outcomes))
+        out.save_all(
+            file_changes=covers.image_changes(outcomes),
+            rejects=_rejects(outcomes),
+            summary=covers.hidden_image_counts(outcomes),
+        )
     return outcomes
 
 
@@ -118,8 +123,8 @@ def repair_covers(stages: Stages, library: Library) -> Snapshot:
 
     def extract(out: Draft) -> None:
         art, pictured = covers.artwork(library), out.save("pictured_tracks", covers.pictured_tracks(library))
-        created = covers.creations(covers.extract_embedded(pictured, library.tags, art))
-        change_files(out, "extract", art, created, "embedded")
+        outcomes = materialize(covers.extract_embedded(pictured, library.tags, art))
+        change_files(out, "extract", art, covers.extracted_files(outcomes, library.tags), "embedded")
 
     def strip(out: Draft) -> None:
         stripped = covers.strip_embedded(library, out["pictured_tracks"], out["artwork"])
@@ -127,7 +132,8 @@ def repair_covers(stages: Stages, library: Library) -> Snapshot:
 
     def download(out: Draft) -> None:
         art = out["artwork"]
-        change_files(out, "download", art, covers.creations(_download(library, art)), "download")
+        outcomes = materialize(_download(library, art))
+        change_files(out, "download", art, covers.downloaded_files(outcomes, library.tables["cover_blobs"]), "download")
 
     def hidden(out: Draft) -> None:
         art = out["artwork"]
@@ -153,5 +159,5 @@ def _download(library: Library, art: DataFrame) -> DataFrame:
 
 
 def _rejects(outcomes: DataFrame) -> DataFrame:
-    refused = outcomes.where("status IN ('failed', 'collision')")
-    return refused.selectExpr("album_path", "new_path", "status AS reason")
+    refused = outcomes.where("status IN ('failed', 'collision', 'blocked')")
+    return refused.selectExpr(*(name for name in outcomes.columns if name.endswith("path")), "status AS reason")

@@ -5,8 +5,10 @@ WITH links AS (
     FROM latest_answers
 ), pages AS (
     SELECT url, html,
-           regexp_extract_all(html, '(?s)<dt [^>]*?class="(?:[^"]* )?catalogue-metadata-heading(?: [^"]*)?"'
-                                    || '[^>]*>Release Date</dt>.*?<dd[^>]*>([^<]*)', 1)[1] AS found
+           regexp_extract_all(
+               regexp_replace(html, '(?s)<!--.*?(-->|$)', '', 'g'),
+               '(?s)<dt (?:"[^"]*"|[^">])*?class="(?:[^"]* )?catalogue-metadata-heading(?: [^"]*)?"'
+                   || '(?:"[^"]*"|[^">])*>Release Date</dt>.*?<dd(?:"[^"]*"|[^">])*>([^<]*)', 1)[1] AS found
     FROM album_pages
     QUALIFY row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC) = 1
 ), dated AS (

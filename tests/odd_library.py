@@ -28,6 +28,7 @@ DOWNLOAD = "/music/Art/Download (2001) [MP3]"
 NO_BYTES = "/music/Art/Ça va* ~ a+b (2001) [MP3]"
 TWINS = "/music/Art/Twins (2001) [MP3]"
 BLANK = "/music/Art/Blank (2001) [MP3]"
+NAME_TAKEN = "/music/Art/Name Taken (2001) [MP3]"
 
 # Review
 GUESTS = "/music/Band/Guests (2002) [MP3]"
@@ -90,6 +91,8 @@ def _catalog(shelf: Shelf) -> None:
     shelf.folder("/music/Abc/Empty (2000) [MP3]")
     shelf.tracks("/music/Abc/Misc", "date", "1987-02-03", "1987", "1986", album="Odds: Ends")
     shelf.tracks("/music/Abc/Untitled", "date", None)
+    shelf.tracks("/music/Abc/two discs/CD1", "date", "1993")
+    shelf.folder("/music/Abc/Photos")
     shelf.track("/music/Orphan/Lost (2000) [MP3]/1.mp3")
     shelf.unlist("/music/Orphan")
     shelf.file("/music/Xyz/Null Map (07) [FLAC]/1.mp3")
@@ -147,14 +150,19 @@ def _sheet(shelf: Shelf) -> None:
 
 def _lookups(shelf: Shelf) -> None:
     # Deliberately damaged answers and pages.
+    linked = ("plain", "decoys", "commented", "undated", "gone", "bare")
     answers = {
         "cut off": '{"album": {"url": "u:plain", "image": [',
         "trailing": '{"album": {"url": "u:plain"}} and more',
+        "second member": '{"album": {"url": "u:plain"}},"x":1',
+        "second value": '{"album": {"url": "u:plain"}},1',
+        "closed early": '{"album": {"url": "u:plain"}},""]',
+        "repeated key": '{"a": 1, "a": 2, "album": {"b": 1, "url": "u:plain", "b": 2}}',
         "single quotes": "{'album': {'url': 'u:plain'}}",
         "number": '{"album": {"url": 7}}',
         "html": "<html>Try again</html>",
         "null": None,
-        **{name: f'{{"album": {{"url": "u:{name}"}}}}' for name in ("plain", "decoys", "undated", "gone", "bare")},
+        **{name: f'{{"album": {{"url": "u:{name}"}}}}' for name in linked},
         **{f"shared {number}": '{"album": {"url": "u:\\u0070lain"}}' for number in range(4)},
     }
     for album, response in answers.items():
@@ -168,6 +176,10 @@ def _lookups(shelf: Shelf) -> None:
             '<dt class="catalogue-metadata-heading">Release Date (reissue)</dt><dd>2023</dd>'
             '<dt id="x" class="wide catalogue-metadata-heading bold">Release Date</dt> <dd class="a">1986</dd>'
         ),
+        "u:commented": (
+            f"<!-- {album_page('1900')} -->"
+            '<dt title="a>b" class="catalogue-metadata-heading">Release Date</dt><dd title="c>1901">1999</dd>'
+        ),
         "u:undated": album_page("to be announced"),
         "u:gone": None,
         "u:bare": "<html></html>",
@@ -205,6 +217,9 @@ def _covers(shelf: Shelf) -> None:
     for name, size, hidden in (("a.PNG", 90, True), ("b.png", 90, True), ("c.gif", None, True), ("d.gif", 5, True)):
         shelf.file(f"{TWINS}/{name}", size, hidden)
     shelf.file(f"{TWINS}/folder.PNG", size=10)
+    shelf.track(f"{NAME_TAKEN}/1.mp3")
+    shelf.file(f"{NAME_TAKEN}/scan.jpg", hidden=True)
+    shelf.folder(f"{NAME_TAKEN}/folder.jpg")
     shelf.track(f"{BLANK}/1.mp3")
     shelf.file(f"{BLANK}/folder.webp", size=0)
     shelf.file(f"{BLANK}/Cover.jpg", hidden=True)
@@ -304,6 +319,9 @@ def _edits(shelf: Shelf) -> None:
         shelf.edit_file(path, op)
     for path in (first, f"{EDITED}/", f"{EDITED}/gap/new.txt", "new.txt"):
         shelf.edit_file(path, "create", content=b"text")
+    # Tag rows left over from files that are gone, at paths to which listed files are about to move.
+    for stale in (f"{EDITED}/one", "/music/Final/Edit (2003) [MP3]/one", "/music/Years/1999 (2000) [MP3]/2"):
+        shelf.add("raw_tags", path=f"{stale}.mp3", tags=[("title", ["stale"])])
     renames = [
         ("/music/Edit", "/music/Draft"),
         ("/music/Edit", "/music/Final"),

@@ -105,6 +105,21 @@ def assert_same(actual: DataFrame | pa.Table, wanted: DataFrame | pa.Table) -> N
     assert len(got) == len(want), f"unmatched: {(got[len(want) :] or want[len(got) :])[:3]}"
 
 
+def assert_unique_paths(saved: Snapshot) -> None:
+    """Each listing, tags and tracks table of a snapshot has every path once."""
+    for name in saved.keys() & {"library_files", "raw_tags", "tracks"}:
+        assert not rows(saved[name].groupBy("path").count().where("count > 1")), name
+
+
+def plan_nodes(result: DataFrame) -> Iterator:
+    """The operators of the physical plan, in a session without adaptive execution."""
+    pending = [result._jdf.queryExecution().executedPlan()]
+    while pending:
+        yield (node := pending.pop())
+        children = node.children()
+        pending += [children.apply(index) for index in range(children.size())]
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [value for value in row if not isinstance(value, float)]
     return [_orderable(value) for value in exact], [value for value in row if isinstance(value, float)]

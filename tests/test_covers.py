@@ -4,7 +4,17 @@ from cratekeep.conventions import Conventions
 from cratekeep.operators import covers
 from cratekeep.plans.covers import jobs
 from cratekeep.sources.snapshots import open_snapshot
-from tests.odd_library import BLANK, BROKEN_PICTURE, COVERED, DOWNLOAD, EMBEDDED, IN_THE_WAY, NO_BYTES, TWINS
+from tests.odd_library import (
+    BLANK,
+    BROKEN_PICTURE,
+    COVERED,
+    DOWNLOAD,
+    EMBEDDED,
+    IN_THE_WAY,
+    NAME_TAKEN,
+    NO_BYTES,
+    TWINS,
+)
 from tests.results import assert_same, expected, rows, stopped_at
 from tests.shelf import JPEG, WEBP
 
@@ -40,7 +50,12 @@ def test_of_equally_large_images_the_first_survives(odd):
         (1, "renamed", f"{TWINS}/folder.PNG", True),
         *((rank, "deleted", None, False) for rank in (2, 5, 4, 3)),
     ]
-    assert rows(odd.saved("fix_hidden_images")["summary"]) == [(False, 1, 1, 2), (True, 5, 1, 2)]
+    assert rows(odd.saved("fix_hidden_images")["summary"]) == [(False, 1, 1, 3), (True, 5, 1, 2)]
+
+
+def test_a_survivor_keeps_its_name_if_a_folder_has_the_right_one(odd):
+    assert odd.of("fix_hidden_images", NAME_TAKEN, "status", "new_path", "unhide") == [("blocked", None, True)]
+    assert rows(odd.saved("fix_hidden_images")["rejects"], "path", "reason") == [(f"{NAME_TAKEN}/scan.jpg", "blocked")]
 
 
 def test_case_matters_for_an_only_image_but_not_for_a_survivor(spark, odd):

@@ -5,6 +5,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from cratekeep.functions.sql import columns
@@ -13,7 +14,7 @@ from cratekeep.operators.ordered import following, joined_in_order, position, pr
 from cratekeep.operators.quantiles import five_number_summary
 from cratekeep.operators.skew import HotKeys, balanced_join
 from cratekeep.registry import JOBS
-from tests.results import assert_same, rows
+from tests.results import assert_same, plan_nodes, rows
 from tests.shelf import frame
 
 
@@ -104,3 +105,34 @@ def test_reports_stay_in_the_jvm_and_never_read_pictures(spark, data_root, capsy
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan)
     assert not re.search("ReadSchema: .*picture", plan)
     assert re.search(r"PushedFilters: .*IsNull\(error\)", plan)
+
+
+# How many of the tables that a job writes need picture bytes from more than a scan.
+PICTURE_SHUFFLES = {
+    "apply_tag_edits": 1,
+    "apply_renames": 1,
+    "rescan_after_edits": 1,
+    "fix_embedded_extract": 1,
+    "fix_missing_covers": 1,
+    "pending_lookups": 0,
+    "repair_summary": 0,
+}
+
+
+def test_picture_bytes_cross_one_exchange_per_rewrite_and_none_for_reports(spark, odd_dir, pool, monkeypatch):
+    write, written = DataFrameWriter.parquet, {spark.newSession(): [] for _ in PICTURE_SHUFFLES}
+
+    def record_and_write(writer, *arguments):
+        written.get(writer._spark, []).append(writer._df)
+        write(writer, *arguments)
+
+    def shuffles(job: str, session) -> int:
+        session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        session.conf.set("spark.sql.adaptive.enabled", "false")
+        nodes = [node for table in (JOBS[job](session, odd_dir), *written[session]) for node in plan_nodes(table)]
+        shuffled = [node.schema().catalogString() for node in nodes if node.nodeName() == "Exchange"]
+        # The buffers of list aggregates are binary too.
+        return sum("binary" in schema.replace("buf:binary", "") for schema in shuffled)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    assert dict(zip(PICTURE_SHUFFLES, pool.map(shuffles, PICTURE_SHUFFLES, written))) == PICTURE_SHUFFLES

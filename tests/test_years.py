@@ -43,6 +43,9 @@ def test_damaged_answers_and_pages_fail_softly(odd):
         if artist == "Web" and not album.startswith("shared")
     }
     assert found == {
+        "commented": ("found", "1999"),
+        "repeated key": ("found", "3 May&nbsp;1984"),
+        **dict.fromkeys(["second member", "second value", "closed early"], ("no_url", None)),
         **dict.fromkeys(["cut off", "trailing", "single quotes", "number", "html", "null"], ("no_url", None)),
         "plain": ("found", "3 May&nbsp;1984"),
         "decoys": ("found", "1986"),
