@@ -35,7 +35,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("cratekeep").setLevel(logging.INFO)
     try:
         arguments.command(arguments)
-    except (FileNotFoundError, SchemaMismatch) as error:
+    except (FileExistsError, FileNotFoundError, SchemaMismatch) as error:
         raise SystemExit(f"cratekeep: {error}") from error
 
 

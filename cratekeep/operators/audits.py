@@ -46,8 +46,8 @@ _EXCEPTION_FAMILY = f"""CASE WHEN startswith({ascii_lower("type")}, 'artist ') T
                              WHEN startswith({ascii_lower("type")}, 'album ') THEN 'album'
                              WHEN type = '{MULTI_DISC}' THEN 'disc' END"""
 
-# More than one value, null included. Comparing 64-bit hashes needs no distinct pass and no sort.
-_MIXED_DISCS = "min(xxhash64(discnum)) <> max(xxhash64(discnum))"
+# More than one value, null included, which needs no distinct pass.
+_MIXED_DISCS = "(count(discnum) > 0 AND (count(discnum) < count(*) OR min(discnum) <> max(discnum)))"
 
 
 def track_conditions(conventions: Conventions) -> dict[str, str]:
@@ -74,6 +74,24 @@ def excuses(exceptions: DataFrame) -> DataFrame:
     )
 
 
+def multi_disc_titles(exceptions: DataFrame) -> DataFrame:
+    """The ``artist`` and ``album`` names under which mixed disc numbers are accepted."""
+    return exceptions.where(f"type = '{MULTI_DISC}'").select("artist", "album").distinct()
+
+
+def disc_tagged_albums(catalog: Catalog) -> DataFrame:
+    """Unexcused albums with any disc number: ``tracks``, ``tagged_tracks`` and ``disc_values``, null being one."""
+    counts = ("sum(count) AS tracks", "sum(nvl2(discnum, count, 0)) AS tagged_tracks", "count(*) AS disc_values")
+    albums = (
+        catalog.tracks.groupBy("album_path", "artist", "album", "discnum")
+        .count()
+        .groupBy("album_path", "artist", "album")
+        .agg(*columns(*counts))
+        .where("tagged_tracks > 0")
+    )
+    return catalog.by_title(albums, multi_disc_titles(catalog.exceptions), "left_anti").select(albums.columns)
+
+
 def broken_rules(catalog: Catalog, rules: Sequence[str], *measures: str) -> DataFrame:
     """Per album with tracks: ``tracks``, any further aggregates, and a flag per tag rule, excused or not.
 
@@ -98,8 +116,8 @@ def open_rules(catalog: Catalog, rules: Sequence[str], *measures: str) -> DataFr
     if excused.keys() & set(rules):
         albums = albums.join(excuses(catalog.exceptions), "album_path", "left")
     if "mixed_discs" in rules:
-        titles = catalog.exceptions.where(f"type = '{MULTI_DISC}'").select("artist", "album").distinct()
-        albums = catalog.by_title(albums, titles.selectExpr("*", "true AS disc_excused"), "left")
+        titles = multi_disc_titles(catalog.exceptions).selectExpr("*", "true AS disc_excused")
+        albums = catalog.by_title(albums, titles, "left")
         excused["mixed_discs"] = "disc_excused"
     return albums.selectExpr(
         *(f"{name} AND {excused[name]} IS NOT TRUE AS {name}" if name in excused else name for name in names)

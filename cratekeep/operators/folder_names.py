@@ -13,26 +13,31 @@ _VOTES = {"title": "nullif(trim(tagalbum), '')", "year": year_digits("tagyear"),
 
 
 def names_from_tags(library: Library) -> DataFrame:
-    """For each badly named folder that directly holds readable audio, the name that most of its tracks imply.
+    """For every badly named folder, the name that most tracks in it and in its disc folders imply, and a status.
 
-    The folder's present name serves as title if no track has one. Without a year there is no new name.
+    The folder's present name serves as title if no track has one. With ``no_tracks`` or ``no_year`` there is no
+    new name; otherwise it is ``renamed`` unless that would be a ``collision``.
     """
-    misnamed = library.artist_subfolders.where(f"NOT {paths.is_album_folder('name')}")
-    tracks = library.restricted_to(misnamed.selectExpr("path AS album_path")).readable_audio()
+    misnamed = library.artist_subfolders.where(f"NOT {paths.is_album_folder('name')}").select("path")
+    discs = library.by_parent(library.files.where("depth = 3 AND is_dir"), misnamed.toDF("parent")).select("path")
+    tracks = library.restricted_to(misnamed.union(discs).toDF("album_path")).readable_audio()
     ballots = ", ".join(f"'{part}', {vote}" for part, vote in _VOTES.items())
     winners = (f"min_by(vote, struct(-count, vote)) FILTER (WHERE part = '{part}') AS {part}" for part in _VOTES)
-    title = paths.as_file_name(f"coalesce(title, {paths.name_of('album_path')})")
+    title = paths.as_file_name(f"coalesce(title, {paths.name_of('path')})")
     name = f"concat({title}, ' (', year, ') [', {ascii_upper('format')}, ']')"
+    folder, new_path = paths.ancestor_at("path", "2"), f"concat({paths.parent_of('path')}, '/', {name})"
     wanted = (
-        tracks.selectExpr("album_path", f"stack({len(_VOTES)}, {ballots}) AS (part, vote)")
+        tracks.selectExpr(f"{folder} AS path", f"stack({len(_VOTES)}, {ballots}) AS (part, vote)")
         .where("vote IS NOT NULL")
-        .groupBy("album_path", "part", "vote")
+        .groupBy("path", "part", "vote")
         .count()
-        .groupBy("album_path")
+        .groupBy("path")
         .agg(*columns("sum(count) FILTER (WHERE part = 'format') AS tracks", *winners))
-        .selectExpr("album_path AS path", "tracks", f"concat({paths.parent_of('album_path')}, '/', {name}) AS new_path")
+        .join(misnamed, "path", "right")
+        .selectExpr("path", "coalesce(tracks, 0) AS tracks", f"{new_path} AS new_path")
     )
     return with_collisions(wanted, library.files.where("depth = 2")).selectExpr(
         *wanted.columns,
-        "CASE WHEN new_path IS NULL THEN 'no_year' WHEN collides THEN 'collision' ELSE 'renamed' END AS status",
+        """CASE WHEN tracks = 0 THEN 'no_tracks' WHEN new_path IS NULL THEN 'no_year'
+                WHEN collides THEN 'collision' ELSE 'renamed' END AS status""",
     )

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from cratekeep.functions import paths
 from cratekeep.functions.sql import columns
+from cratekeep.operators.audits import MULTI_DISC, multi_disc_titles
 from cratekeep.operators.changes import with_collisions
+from cratekeep.operators.library import EXCEPTION_COLUMNS, Catalog
 from cratekeep.operators.skew import HotKeys, balanced_join
 from cratekeep.sources.schemas import LISTING_COLUMNS
 from cratekeep.sources.workspace import materialize
@@ -71,10 +73,42 @@ class Relocation:
         moved = {"path": "new_path", "parent": "coalesce(new_parent, parent)", "name": "coalesce(new_name, name)"}
         return self._placed(self._files).selectExpr(*(f"{moved.get(name, name)} AS {name}" for name in LISTING_COLUMNS))
 
-    def tags(self, raw_tags: DataFrame) -> DataFrame:
-        """The tags table afterwards."""
-        split = raw_tags.selectExpr("*", f"{paths.parent_of('path')} AS parent", f"{paths.name_of('path')} AS name")
-        return self._placed(split).withColumn("path", F.col("new_path")).select(raw_tags.columns)
+    def tags(self, raw_tags: DataFrame, paths_of: DataFrame | None = None) -> DataFrame:
+        """The tags table afterwards, each path once: a stale row goes if a listed entry moves to its place.
+
+        The moves are worked out on paths alone, so tags and pictures take part in a single join. If ``raw_tags`` is
+        costly to compute, ``paths_of`` may be a stored table that has all of its paths.
+        """
+        tagged = (raw_tags if paths_of is None else paths_of).select("path")
+        stale = tagged.join(self._files, "path", "left_anti").selectExpr(
+            "path", f"{paths.parent_of('path')} AS parent", f"{paths.name_of('path')} AS name", "false AS listed"
+        )
+        entries = self._files.selectExpr("path", "parent", "name", "true AS listed").unionByName(stale)
+        wins = "row_number() OVER (PARTITION BY new_path ORDER BY listed DESC, renames DESC, path) = 1"
+        fates = self._placed(entries).selectExpr("path", "new_path", f"{wins} AS wins")
+        moved = raw_tags.join(materialize(fates.where("new_path <> path OR NOT wins")), "path", "left")
+        kept = moved.where("wins IS NOT FALSE")
+        return kept.withColumn("path", F.coalesce("new_path", "path")).select(raw_tags.columns)
+
+    def exceptions(self, stored: DataFrame, before: Catalog, after: Catalog) -> DataFrame:
+        """Exceptions that excuse the same albums afterwards, under their new paths and names.
+
+        A disc exception covers all albums of its name. If one of those moves, each gets an exception of its own.
+        """
+        names = after.albums.selectExpr("album_path AS new_path", "struct(artist, album) AS new")
+        moved = materialize(
+            before.albums.selectExpr("album_path AS path", "struct(artist, album) AS old")
+            .join(self.moves("is_dir"), "path")
+            .join(names, "new_path")
+        )
+        existing = before.albums.selectExpr("album_path AS path")
+        in_force = balanced_join(stored, existing, "path", by="artist, album, type")
+        titles = multi_disc_titles(in_force).join(moved.select("old.*").distinct(), ["artist", "album"])
+        own = before.by_title(before.albums, titles).selectExpr("artist", "album", f"'{MULTI_DISC}'", "album_path")
+        rows = materialize(stored.select(*EXCEPTION_COLUMNS).union(own).distinct())
+        renamed = (f"if({name} = old.{name}, new.{name}, {name}) AS {name}" for name in ("artist", "album"))
+        followed = balanced_join(rows, moved, "path", "left", by="artist, album, type")
+        return followed.selectExpr(*renamed, "type", "coalesce(new_path, path) AS path")
 
     def follow(self, rows: DataFrame, column: str, by: str) -> DataFrame:
         """Rows that name a folder in ``column``, naming its new path. The columns ``by`` tell the rows apart."""

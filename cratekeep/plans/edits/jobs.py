@@ -91,7 +91,7 @@ def rescan_after_edits(
         moved_folders = relocation.moves("is_dir").drop("renames")
         out.save_all(
             library_files=relocation.listing(),
-            raw_tags=relocation.tags(tags),
+            raw_tags=relocation.tags(tags, paths_of=listing),
             obsolete_exceptions=balanced_join(before.exceptions, moved_folders, "path", by="type"),
         )
 

@@ -5,7 +5,8 @@ WITH tracks AS (
            upper(f.suffix[2:]) AS format
     FROM catalog_rejects r
     JOIN library_files d ON d.path = r.path
-    JOIN classified_entries f ON f.parent = d.path
+    JOIN (SELECT path AS folder, unnest([path, parent]) AS top FROM library_files WHERE is_dir) ON top = d.path
+    JOIN classified_entries f ON f.parent = folder
     JOIN raw_tags t ON t.path = f.path
     WHERE reason = 'bad_folder_name' AND f.is_audio AND error IS NULL
 ), voted AS (
@@ -22,9 +23,12 @@ WITH tracks AS (
                || ') [' || first(format ORDER BY format_votes DESC, format) || ']' AS new_path
     FROM voted
     GROUP BY path, parent, name
+    UNION ALL
+    SELECT path, 0, NULL FROM catalog_rejects WHERE reason = 'bad_folder_name' AND path NOT IN (SELECT path FROM tracks)
 )
 SELECT *,
-       CASE WHEN new_path IS NULL THEN 'no_year'
+       CASE WHEN tracks = 0 THEN 'no_tracks'
+            WHEN new_path IS NULL THEN 'no_year'
             WHEN new_path IN (SELECT path FROM library_files) OR count(*) OVER (PARTITION BY new_path) > 1
                 THEN 'collision'
             ELSE 'renamed' END AS status

@@ -5,6 +5,7 @@ are saved as rejected. Decisions and exceptions follow their albums through fold
 early stage cannot orphan the input of a later one.
 """
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,16 +39,26 @@ CHANGE_TABLES = {
     "placeholders": ("placeholders_tag_changes",),
     "names": ("names_tag_changes", "names_file_changes"),
     "discs": ("discs_tag_changes",),
+    "keys": ("keys_tag_changes",),
 }
 
 
 class FullRepair:
-    """One restartable run of all repairs."""
-
-    def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None, conventions: Conventions):
+    """One restartable run of all repairs. A last stage removes raw keys if any names or prefixes are given."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        out_dir: str | None,
+        conventions: Conventions,
+        drop_names: Sequence[str] = (),
+        drop_prefixes: Sequence[str] = (),
+    ):
         inputs = InputTables(spark, data_dir)
         self._original = Library(inputs, conventions)
-        self._stages = Stages(spark, out_dir, inputs.fingerprint(*_REWRITTEN, *_LOOKUPS), conventions)
+        self._unwanted = tuple(drop_names), tuple(drop_prefixes)
+        self._stages = Stages(spark, out_dir, inputs.fingerprint(*_REWRITTEN, *_LOOKUPS), conventions, self._unwanted)
 
     def run(self) -> DataFrame:
         """Run what is left to do, and return per stage the numbers of tag and file changes."""
@@ -56,12 +67,15 @@ class FullRepair:
         self._stages.run("art", self._rebuild_catalog)
         self._stages.run("placeholders", self._repair_placeholders)
         self._stages.run("names", self._repair_names)
-        return _change_counts(self._stages.run("discs", self._repair_discs))
+        self._stages.run("discs", self._repair_discs)
+        if any(self._unwanted):
+            self._stages.run("keys", self._drop_keys)
+        return _change_counts(self._stages.saved)
 
     def _repair_years(self, out: Draft) -> None:
         library = self._original.storing_tracks(*years.DATED_COLUMNS)
         save_year_pass(out, "years", library, release_years(library), library.files.where("depth = 2"))
-        self._retag_and_rename(out, out["years_tag_changes"], out["years_file_changes"])
+        self._retag_and_rename(out, "years", library, library.tables["album_exceptions"])
 
     def _repair_placeholders(self, out: Draft) -> None:
         library = self._cataloged(out)
@@ -81,7 +95,7 @@ class FullRepair:
             names_refused_renames=reviews.refused_renames(renames),
             names_exceptions=reviews.merged_exceptions(library, accepted).select(*EXCEPTION_COLUMNS),
         )
-        self._retag_and_rename(out, out["names_tag_changes"], out["names_file_changes"], out["names_exceptions"])
+        self._retag_and_rename(out, "names", library, out["names_exceptions"])
 
     def _repair_discs(self, out: Draft) -> None:
         library = self._cataloged(out).storing_tracks(*audits.REVIEWED_COLUMNS)
@@ -97,6 +111,11 @@ class FullRepair:
         )
         self._retag(out, library, out["discs_tag_changes"])
 
+    def _drop_keys(self, out: Draft) -> None:
+        library = self._cataloged(out)
+        planned = changes.raw_key_drops(tag_cleanup.unwanted_keys(library, *self._unwanted), "raw_key")
+        self._retag(out, library, out.save("keys_tag_changes", planned))
+
     def _retag(self, out: Draft, library: Library, tag_changes: DataFrame) -> None:
         """Apply tag changes. Only the retagged files are written, and of the catalog only their tracks."""
         effects = edits.tag_effects(tag_changes)
@@ -106,20 +125,19 @@ class FullRepair:
         out.upsert("raw_tags", retagged, ["path"])
         out.upsert("tracks", tracks.select(*TRACK_COLUMNS), ["path"])
 
-    def _retag_and_rename(
-        self, out: Draft, tag_changes: DataFrame, renames: DataFrame, exceptions: DataFrame | None = None
-    ) -> None:
-        """Apply tag changes, then renames that are free of collisions, and rebuild the catalog."""
-        before = self._library(out)
-        exceptions = before.tables["album_exceptions"] if exceptions is None else exceptions
-        relocation = Relocation(before.files, renames)
+    def _retag_and_rename(self, out: Draft, stage: str, before: Library, exceptions: DataFrame) -> None:
+        """Apply a stage's tag changes, then its renames, which are free of collisions, and rebuild the catalog."""
+        relocation = Relocation(before.files, out[f"{stage}_file_changes"])
+        retagged = edits.edited_tags(before.tags, edits.tag_effects(out[f"{stage}_tag_changes"]))
         out.save_all(
             library_files=relocation.listing(),
-            raw_tags=relocation.tags(edits.edited_tags(before.tags, edits.tag_effects(tag_changes))),
-            album_exceptions=relocation.follow(exceptions, "path", by="artist, album, type"),
+            raw_tags=relocation.tags(retagged, paths_of=before.tags),
             review_decisions=relocation.follow(before.tables["review_decisions"], "album_path", by="seq"),
         )
-        self._rebuild_catalog(out)
+        after = self._library(out)
+        out.save("album_exceptions", relocation.exceptions(exceptions, before, after))
+        after = self._library(out).with_albums(after.albums)
+        save_catalog(out, after, exceptions=after.exceptions)
 
     def _rebuild_catalog(self, out: Draft) -> None:
         library = self._library(out)
@@ -141,6 +159,7 @@ def _change_counts(saved: Snapshot) -> DataFrame:
         )
         for position, (stage, tables) in enumerate(CHANGE_TABLES.items(), start=1)
         for table in tables
+        if table in saved
     )
     return (
         reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), counts)

@@ -63,12 +63,16 @@ def fix_folder_names(
 
 
 def pending_lookups(spark: SparkSession, data_dir: str, conventions: Conventions = DEFAULTS) -> DataFrame:
-    """The web answers, pages and images that the year and cover repairs still lack, as a queue for a fetcher."""
+    """The web answers, pages and images that the year and cover repairs still lack, as a queue for a fetcher.
+
+    The ``reason`` is ``never_fetched``, ``failed`` or ``empty``. An empty one was fetched but does not say what is
+    needed, so a fetcher has finished when only those are left.
+    """
     library = Library.open(spark, data_dir, conventions)
     answers, pages, blobs = (library.tables[name] for name in ("album_info", "album_pages", "cover_blobs"))
     coverless = covers.download_missing(library, covers.artwork(library), answers, blobs).where("status = 'missing'")
     undated = years.conflicting_dates(library).select("album_path", "artist", "album").distinct()
-    return lookups.missing_fetches(library, undated, coverless, lookups.release_dates(answers, pages))
+    return lookups.missing_fetches(library, undated, coverless, answers, pages, blobs)
 
 
 def repair_summary(
@@ -97,14 +101,20 @@ def repair_summary(
 
 
 def repair_library(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, conventions: Conventions = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    conventions: Conventions = DEFAULTS,
+    drop_names: Sequence[str] = (),
+    drop_prefixes: Sequence[str] = (),
 ) -> DataFrame:
     """Repair years, art, placeholders, artist and album tags, and discs in turn; count each stage's changes.
 
     After each of the five, ``out_dir`` holds the repaired ``library_files`` and ``raw_tags``, the changes
-    made and the rebuilt catalog. A restart goes on after the last finished stage.
+    made and the rebuilt catalog. A restart goes on after the last finished stage. With ``drop_names`` or
+    ``drop_prefixes``, a sixth stage removes those raw keys as ``drop_tag_keys`` does.
     """
-    return FullRepair(spark, data_dir, out_dir, conventions).run()
+    return FullRepair(spark, data_dir, out_dir, conventions, drop_names, drop_prefixes).run()
 
 
 def _all_outcomes(repairs: Mapping[str, DataFrame]) -> DataFrame:

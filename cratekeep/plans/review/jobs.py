@@ -4,7 +4,8 @@ Worklists go out to curators, their answers come back as ``review_decisions``, a
 the accepted ones into changes, exceptions and reports.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 from typing import NamedTuple
 
@@ -25,6 +26,7 @@ class Review(NamedTuple):
     """The findings of some rules, and the decisions on them with their status."""
 
     library: Library
+    rules: Sequence[str]
     findings: DataFrame
     routed: DataFrame
 
@@ -34,7 +36,7 @@ class Review(NamedTuple):
         elsewhere = one_of("rule", [rule for rule in audits.REVIEW_RULES if rule not in rules])
         relevant = library.tables["review_decisions"].where(f"{elsewhere} IS NOT TRUE")
         findings = audits.album_findings(library, rules)
-        return cls(library, findings, materialize(decisions.route(relevant, findings)))
+        return cls(library, rules, findings, materialize(decisions.route(relevant, findings)))
 
     @property
     def accepted(self) -> DataFrame:
@@ -71,6 +73,16 @@ def worklist_discs(
     return _save_worklist(worklists.mixed_disc_tracks(library), out_dir)
 
 
+def disc_tagged_albums(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, conventions: Conventions = DEFAULTS
+) -> DataFrame:
+    """The unexcused albums that carry any disc number. Saves the ``worklist`` and ``totals`` of albums and names."""
+    with publish(spark, out_dir) as out:
+        albums = out.save("worklist", audits.disc_tagged_albums(Library.open(spark, data_dir, conventions)))
+        out.save("totals", albums.selectExpr("count(*) AS albums", "count(DISTINCT album) AS album_names"))
+    return albums
+
+
 def route_decisions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, conventions: Conventions = DEFAULTS
 ) -> DataFrame:
@@ -82,47 +94,67 @@ def route_decisions(
 
 
 def review_artist_untagged(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, conventions: Conventions = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    conventions: Conventions = DEFAULTS,
+    catalog_dir: str | None = None,
 ) -> DataFrame:
     """Carry out the decisions on ``worklist_artist_untagged`` and return the tags that change.
 
-    Saves the tables of ``save_review`` and the artist folder renames as ``file_changes``.
+    Saves the tables of ``save_review`` and the artist folder renames as ``file_changes`` in a folder of its own.
+    Ignored albums are also added to the exceptions of the catalog in ``catalog_dir``.
     """
     review = Review.of(_open_for_review(spark, data_dir, conventions), ["artist_untagged"])
-    return _carry_out_names(review, reviews.artist_renames, out_dir)
+    return _carry_out_names(review, reviews.artist_renames, out_dir, catalog_dir)
 
 
 def review_artist_tags(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, conventions: Conventions = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    conventions: Conventions = DEFAULTS,
+    catalog_dir: str | None = None,
 ) -> DataFrame:
     """Carry out the decisions on ``worklist_artist_tags`` and return the tags that change.
 
-    Saves the tables of ``save_review`` and the artist folder renames as ``file_changes``.
+    Saves the tables of ``save_review`` and the artist folder renames as ``file_changes`` in a folder of its own.
+    Ignored albums are also added to the exceptions of the catalog in ``catalog_dir``.
     """
     review = Review.of(_open_for_review(spark, data_dir, conventions), ["artist_both", "artist_either"])
-    return _carry_out_names(review, reviews.artist_renames, out_dir)
+    return _carry_out_names(review, reviews.artist_renames, out_dir, catalog_dir)
 
 
 def review_album_tags(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, conventions: Conventions = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    conventions: Conventions = DEFAULTS,
+    catalog_dir: str | None = None,
 ) -> DataFrame:
     """Carry out the decisions on ``worklist_album_tags`` and return the album tags that change.
 
-    Saves the tables of ``save_review`` and the album folder renames as ``file_changes``.
+    Saves the tables of ``save_review`` and the album folder renames as ``file_changes`` in a folder of its own.
+    Ignored albums are also added to the exceptions of the catalog in ``catalog_dir``.
     """
     review = Review.of(_open_for_review(spark, data_dir, conventions), ["album_name"])
-    return _carry_out_names(review, reviews.album_renames, out_dir).drop("tag_key")
+    return _carry_out_names(review, reviews.album_renames, out_dir, catalog_dir).drop("tag_key")
 
 
 def review_disc_numbers(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, conventions: Conventions = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    conventions: Conventions = DEFAULTS,
+    catalog_dir: str | None = None,
 ) -> DataFrame:
     """Carry out the decisions on ``worklist_discs`` and return the disc numbers that change.
 
-    Saves the tables of ``save_review``, and decisions with a bad value or selection as ``malformed``.
+    Saves the tables of ``save_review``, and decisions with a bad value or selection as ``malformed``, in a folder
+    of its own. Ignored albums are also added to the exceptions of the catalog in ``catalog_dir``.
     """
     review = Review.of(_open_for_review(spark, data_dir, conventions), ["mixed_discs"])
-    with publish(spark, out_dir, latest(spark, out_dir)) as out:
+    with _own_folder(review, out_dir, catalog_dir) as out:
         retagged = discs.retagged_discs(review.library, review.accepted)
         save_review(out, review, retagged, malformed=discs.malformed_requests(review.accepted))
     return _changed_tags(out).drop("tag_key")
@@ -222,11 +254,32 @@ def _save_worklist(worklist: DataFrame, out_dir: str | None) -> DataFrame:
         return out.save("worklist", worklist)
 
 
+@contextmanager
+def _own_folder(review: Review, out_dir: str | None, catalog_dir: str | None) -> Iterator[Draft]:
+    """Publish a review's tables, then hand its exceptions to the catalog.
+
+    All reviews use the same table names, so a folder that holds anything else is refused: changes that were not
+    applied yet would be hidden.
+    """
+    spark = review.routed.sparkSession
+    previous = latest(spark, out_dir)
+    if previous is not None and previous.notes.get("rules") != list(review.rules):
+        raise FileExistsError(f"{out_dir} holds the output of another job; give each review a folder of its own")
+    with publish(spark, out_dir, previous) as out:
+        out.notes["rules"] = list(review.rules)
+        yield out
+    if catalog_dir:
+        with publish(spark, catalog_dir, latest(spark, catalog_dir)) as catalog:
+            catalog.save("exceptions", _exceptions_after(catalog, out["exceptions"]))
+
+
 def _carry_out_names(
-    review: Review, plan_renames: Callable[[Library, DataFrame], DataFrame], out_dir: str | None
+    review: Review,
+    plan_renames: Callable[[Library, DataFrame], DataFrame],
+    out_dir: str | None,
+    catalog_dir: str | None,
 ) -> DataFrame:
-    spark = review.routed.sparkSession
-    with publish(spark, out_dir, latest(spark, out_dir)) as out:
+    with _own_folder(review, out_dir, catalog_dir) as out:
         retagged = reviews.retagged_names(review.library, review.accepted)
         save_review(out, review, retagged, renames=plan_renames(review.library, review.accepted))
         _queue_renames(out)

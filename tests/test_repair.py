@@ -9,7 +9,10 @@ from cratekeep.registry import JOBS
 from cratekeep.sources.snapshots import open_snapshot
 from tests import odd_library
 from tests.odd_library import EMBEDDED, GUESTS, OTHER_HITS, REISSUE, TAG_RIGHT
-from tests.results import assert_same, rows, stopped_at
+from tests.results import assert_same, assert_unique_paths, rows, stopped_at
+
+RETITLED = "/music/Band/Set (2002) [MP3]"
+REFILED = "/music/Old Name/Set (2002) [MP3]"
 
 TAG_REPAIRS = {
     "fix_year_format": "status = 'fixed'",
@@ -47,18 +50,21 @@ def test_once_its_changes_are_applied_a_repair_has_nothing_to_do(spark, odd, tmp
 
 def test_a_folder_renamed_after_its_tags_becomes_an_album(spark, odd, tmp_path):
     assert rows(odd.result("fix_folder_names"), "new_path", "status") == [
+        (None, "no_tracks"),
         (None, "no_year"),
         ("/music/Abc/Odds_ Ends (1987) [MP3]", "renamed"),
+        ("/music/Abc/two discs (1993) [MP3]", "renamed"),
     ]
     apply_renames(spark, f"{odd.out_dir('fix_folder_names')},{odd.data_dir}", str(tmp_path))
     assert ("Odds_ Ends", "1987") in rows(catalog_albums(spark, str(tmp_path)), "album", "year")
 
 
-def test_each_missing_lookup_is_queued_once(odd):
+def test_each_missing_lookup_is_queued_once_with_its_reason(odd):
     queue = rows(odd.result("pending_lookups"))
-    assert ("image", "i:empty", 1) in queue
-    assert ("answer", "artist=Band&album=Double", 2) in queue
-    assert ("answer", "artist=Years&album=Dates", 1) in queue
+    assert ("image", "i:empty", "failed", 1) in queue
+    assert ("answer", "artist=Band&album=Double", "never_fetched", 2) in queue
+    assert ("answer", "artist=Years&album=Dates", "never_fetched", 1) in queue
+    assert ("answer", "artist=Years&album=Neither", "empty", 1) in queue
 
 
 def test_the_dry_run_saves_every_item(odd):
@@ -67,19 +73,27 @@ def test_the_dry_run_saves_every_item(odd):
 
 @pytest.fixture(scope="module")
 def fully_repaired(spark, tmp_path_factory):
-    """The output folder and result of a full repair that was stopped in its last stage and restarted."""
+    """The output folder and result of a full repair that was stopped in a late stage and restarted."""
     shelf = odd_library.build()
     shelf.track(f"{TAG_RIGHT}/3.mp3", discnumber="0")
     shelf.decide("mixed_discs", TAG_RIGHT, "set_disc", "7")
+    # Two excused albums and an unrenamed reissue, with decisions that must stay without effect through the renames.
+    for album in (RETITLED, RETITLED.replace("2002", "2012"), REFILED):
+        shelf.tracks(album, "discnumber", "1", "2", album="Other", artist="Other")
+        shelf.decide("mixed_discs", album, "set_disc", "9")
+    shelf.excuse(RETITLED, "Temp MultiDisc", "Band", "Set")
+    shelf.decide("album_name", RETITLED, "rename_album", "Retitled")
+    shelf.excuse(REFILED, "Temp MultiDisc", "Old Name", "Set")
+    shelf.decide("artist_either", REFILED, "rename_artist", "New Name")
     data_dir, out = shelf.write(tmp_path_factory.mktemp("data")), str(tmp_path_factory.mktemp("out"))
     with stopped_at(out, "discs_tag_changes"):
-        jobs.repair_library(spark, data_dir, out)
-    return out, jobs.repair_library(spark, data_dir, out)
+        jobs.repair_library(spark, data_dir, out, drop_names=["covr"])
+    return out, jobs.repair_library(spark, data_dir, out, drop_names=["covr"])
 
 
 def test_the_full_repair_runs_and_reports_every_stage_once(fully_repaired):
     report = rows(fully_repaired[1])
-    assert [stage for _, stage, _, _ in report] == ["years", "art", "placeholders", "names", "discs"]
+    assert [stage for _, stage, _, _ in report] == ["years", "art", "placeholders", "names", "discs", "keys"]
     assert all(tag_changes > 0 for _, _, tag_changes, _ in report)
     assert len(list(Path(fully_repaired[0]).glob("*/names_tag_changes"))) == 1
 
@@ -104,3 +118,15 @@ def test_the_final_catalog_is_that_of_the_repaired_library(spark, fully_repaired
     catalog_build(spark, fully_repaired[0], str(tmp_path))
     for table in ("artists", "albums", "tracks", "errors", "exceptions"):
         assert_same(open_snapshot(spark, fully_repaired[0])[table], open_snapshot(spark, str(tmp_path))[table])
+
+
+def test_excused_albums_keep_their_discs_through_renames(spark, fully_repaired):
+    tracks = open_snapshot(spark, fully_repaired[0])["tracks"].where("tagalbum = 'Other'")
+    albums = [("Band", "Retitled"), ("Band", "Set"), ("New Name", "Set")]
+    assert rows(tracks, "artist", "album", "discnum") == [(*album, disc) for album in albums for disc in "12"]
+
+
+def test_the_repaired_library_has_unique_paths_and_no_unwanted_keys(spark, fully_repaired):
+    saved = open_snapshot(spark, fully_repaired[0])
+    assert_unique_paths(saved)
+    assert saved["raw_tags"].where("array_contains(raw_keys, 'covr')").isEmpty()

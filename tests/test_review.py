@@ -1,5 +1,9 @@
 import random
 
+import pytest
+
+from cratekeep.plans.catalog.jobs import catalog_build, catalog_tracks
+from cratekeep.plans.edits.jobs import apply_tag_edits
 from cratekeep.plans.review import jobs
 from cratekeep.sources.snapshots import open_snapshot
 from tests.odd_library import AWKWARD_NOTE, DISCS, EXCUSED, GUESTS, SELF_TITLED, SLASHED, UNTAGGED
@@ -99,3 +103,36 @@ def test_exceptions_accumulate_and_a_rerun_adds_none(spark, tmp_path):
 
 def test_exports_keep_awkward_notes(odd):
     assert odd.of("export_reports", GUESTS, "note") == [(AWKWARD_NOTE,)] * 3
+
+
+def test_four_reviews_and_a_rebuild_against_one_catalog_lose_no_change_and_no_exception(spark, tmp_path):
+    shelf, catalog = Shelf(), str(tmp_path / "catalog")
+    untagged = {"artist": "X", "albumartist": None}
+    reviews = [
+        (jobs.review_artist_untagged, "artist_untagged", "set_artist", "Artist DirChar", untagged),
+        (jobs.review_artist_tags, "artist_either", "set_artist", "Artist Mix", {"artist": "X"}),
+        (jobs.review_album_tags, "album_name", "set_album", "Album DirChars", {"album": "X"}),
+        (jobs.review_disc_numbers, "mixed_discs", "set_disc", "Temp MultiDisc", {"discnumber": "X"}),
+    ]
+    for _, rule, action, excuse, tags in reviews:
+        for title, answer in (("Fixed", (action,)), ("Ignored", ("ignore", excuse))):
+            album = f"/music/A/{title} {rule} (2000) [MP3]"
+            shelf.track(f"{album}/1.mp3")
+            shelf.track(f"{album}/2.mp3", **tags)
+            shelf.decide(rule, album, *answer)
+    library = shelf.write(tmp_path / "data")
+
+    catalog_build(spark, library, catalog)
+    for review, rule, *_ in reviews:
+        review(spark, f"{catalog},{library}", str(tmp_path / rule), catalog_dir=catalog)
+    catalog_build(spark, library, catalog)
+    assert rows(open_snapshot(spark, catalog)["exceptions"], "type") == sorted((review[3],) for review in reviews)
+    for taken in (catalog, str(tmp_path / "artist_either")):
+        with pytest.raises(FileExistsError, match="folder of its own"):
+            jobs.review_album_tags(spark, f"{catalog},{library}", taken)
+
+    for _, rule, *_ in reviews:
+        apply_tag_edits(spark, f"{tmp_path / rule},{library}", str(tmp_path / f"after {rule}"))
+        library = f"{tmp_path / f'after {rule}'},{library}"
+    unfixed = catalog_tracks(spark, library).where("'X' IN (tagartist, tagalbum, discnum)")
+    assert [album.split()[0] for (album,) in rows(unfixed, "album")] == ["Ignored"] * 4
