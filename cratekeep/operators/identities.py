@@ -7,7 +7,7 @@ from cratekeep.functions.text import match_key
 from cratekeep.operators.graphs import chain_ends, connected_components
 from cratekeep.operators.library import Library
 from cratekeep.operators.ordered import previous, with_running
-from cratekeep.operators.skew import balanced_join
+from cratekeep.operators.skew import HotKeys, balanced_join
 from cratekeep.sources.workspace import materialize
 
 ALIAS_TYPE = "Artist Info-AKA"
@@ -47,13 +47,16 @@ def similar_artists(library: Library) -> DataFrame:
         .join(album_counts, "name", "left")
         .selectExpr("key", "struct(name, coalesce(albums, 0) AS albums) AS artist")
     )
-    keys = artists.groupBy("key").count()
+    keys = materialize(artists.groupBy("key").count())
     shared = keys.where("count > 1").selectExpr("key", "key AS other_key", "0 AS distance")
-    near = one_edit_apart(keys.select("key")).selectExpr("*", "1 AS distance")
-    halves = materialize(balanced_join(artists, shared.unionByName(near), "key", by="artist"))
+    pairs = materialize(shared.unionByName(one_edit_apart(keys.select("key")).selectExpr("*", "1 AS distance")))
+    # A few thousand artists with one key make millions of pairs, so keys are split by the rows that they produce.
+    sized = pairs.join(keys, "key").join(keys.toDF("other_key", "other_count"), "other_key")
+    halves = HotKeys.of(sized, "key", weight="count").join(artists, pairs, "key", by="artist")
     others = artists.selectExpr("key AS other_key", "artist AS other")
     return (
-        balanced_join(halves, others, "other_key", by="artist")
+        HotKeys.of(sized, "other_key", weight="count * other_count")
+        .join(halves, others, "other_key", by="artist", expanding=True)
         .where("distance = 1 OR artist.name < other.name")
         .selectExpr("least(artist, other) AS a", "greatest(artist, other) AS b", "distance")
         .selectExpr("a.name AS name_a", "b.name AS name_b", "distance", "a.albums AS albums_a", "b.albums AS albums_b")
@@ -70,7 +73,9 @@ def one_edit_apart(keys: DataFrame) -> DataFrame:
     cuts = keys.selectExpr("key", "explode(sequence(1, length(key))) AS place").selectExpr(
         "*", "xxhash64(overlay(key PLACING '' FROM place FOR 1)) AS cut"
     )
-    replacements = cuts.join(cuts.withColumnRenamed("key", "other_key"), ["cut", "place"]).where("key < other_key")
+    crowded = HotKeys.of(cuts.groupBy("cut", "place").count(), "cut", "place", weight="count * count")
+    alike = crowded.join(cuts, cuts.withColumnRenamed("key", "other_key"), ["cut", "place"], by="key", expanding=True)
+    replacements = alike.where("key < other_key")
     # Cutting any letter of a run gives the same text, so only the first of each run is tried.
     first_of_run = cuts.where("place = 1 OR substring(key, place, 1) <> substring(key, place - 1, 1)")
     insertions = first_of_run.join(keys.selectExpr("key AS other_key", "xxhash64(key) AS cut"), "cut")
@@ -79,32 +84,53 @@ def one_edit_apart(keys: DataFrame) -> DataFrame:
 
 
 def duplicate_tracks(library: Library) -> DataFrame:
-    """Tracks that share the match keys of artist and title with another, and the ``best_copy`` among them.
+    """Every titled track that shares artist and title with another, its ``status`` and the ``best_copy`` to keep.
 
-    The best copy has the highest bit rate, then the least path. A track whose length is within
-    SAME_LENGTH_SECONDS of it is ``redundant``; any other is probably another take and only a ``variant``.
+    Names are compared by their match keys, and the folder stands in for a blank artist tag. Copies are ranked by
+    bit rate, then path, and the first is ``best``. A copy is ``redundant`` only if a better one that is itself
+    kept has its length within SAME_LENGTH_SECONDS. Any other is a ``variant``, probably another take, or is of
+    ``unknown_length`` and for a person to judge.
     """
+
+    def key(name: str) -> str:
+        return f"coalesce(nullif({match_key(name)}, ''), nullif(trim({name}), ''))"
+
+    song = ["artist_key", "title_key"]
     tracks = materialize(
         library.tracks_with()
-        .where("duration_s > 0 AND size_bytes > 0")
         .selectExpr(
             "path",
             "size_bytes",
-            "duration_s",
-            f"{match_key('coalesce(tagartist, artist)')} AS artist_key",
-            f"{match_key('tagname')} AS title_key",
+            "if(duration_s > 0, bigint(duration_s), -1000) AS seconds",
+            "if(duration_s > 0, -coalesce(size_bytes, 0) / duration_s, 1) AS thinness",
+            f"coalesce({key('tagartist')}, {key('artist')}, artist) AS artist_key",
+            f"{key('tagname')} AS title_key",
+        )
+        .where("title_key IS NOT NULL")
+    )
+    # The windows run over a song's different lengths, which are few however many copies it has.
+    whole_song = f"PARTITION BY {', '.join(song)}"
+    reach = f"RANGE BETWEEN {SAME_LENGTH_SECONDS} PRECEDING AND {SAME_LENGTH_SECONDS} FOLLOWING"
+    nearby = f"{whole_song} ORDER BY seconds {reach}"
+    lengths = (
+        tracks.groupBy(*song, "seconds")
+        .agg(*columns("count(*) AS copies", "min(struct(thinness, path)) AS first"))
+        .selectExpr("*", f"if(first = min(first) OVER ({nearby}), first, NULL) AS unbeaten")
+        .selectExpr(
+            *song,
+            "seconds",
+            f"sum(copies) OVER ({whole_song}) AS copies",
+            f"min(first) OVER ({whole_song}) AS best",
+            f"coalesce(min(unbeaten) OVER ({nearby}), first) AS kept",
         )
-        .where("title_key <> ''")
+        .where("copies > 1")
     )
-    best = "min_by(struct(path, duration_s), struct(-size_bytes / duration_s, path)) AS best"
-    songs = tracks.groupBy("artist_key", "title_key").agg(*columns("count(*) AS copies", best)).where("copies > 1")
-    return balanced_join(tracks, songs, ["artist_key", "title_key"], by="path").selectExpr(
+    return balanced_join(tracks, lengths, [*song, "seconds"], by="path").selectExpr(
         "path",
-        "best.path AS best_copy",
+        "if(seconds < 0, best.path, kept.path) AS best_copy",
         "copies",
-        f"""CASE WHEN path = best.path THEN 'best'
-                 WHEN abs(duration_s - best.duration_s) <= {SAME_LENGTH_SECONDS} THEN 'redundant'
-                 ELSE 'variant' END AS status""",
+        """CASE WHEN path = best.path THEN 'best' WHEN seconds < 0 THEN 'unknown_length'
+                WHEN path = kept.path THEN 'variant' ELSE 'redundant' END AS status""",
         "size_bytes",
     )
 

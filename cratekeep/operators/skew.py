@@ -40,7 +40,7 @@ class HotKeys:
         """
         spark = rows.sparkSession
         least = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-        shares = SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+        shares = SLICES_PER_PARTITION * _shuffle_partitions(rows)
         # The grand total comes along under a null hash.
         heavy = dict(
             rows.selectExpr(f"{_hash(key)} AS key_hash", f"{weight} AS weight")
@@ -68,17 +68,27 @@ class HotKeys:
         return hashed.join(F.broadcast(self.table), "_key_hash", "left").drop("_key_hash").fillna({"_slices": 1})
 
     def join(
-        self, rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner", *, by: str
+        self,
+        rows: DataFrame,
+        lookup: DataFrame,
+        on: str | Sequence[str],
+        how: str = "inner",
+        *,
+        by: str,
+        expanding: bool = False,
     ) -> DataFrame:
-        """Join ``rows`` to a ``lookup`` that has fewer rows per key.
+        """Join ``rows`` to a ``lookup`` that has no more rows per key.
 
         The rows of a hot key are spread by the hash of the columns ``by``, which should tell them apart, and
-        its lookup rows are repeated in every slice. ``how`` is inner, left, left_semi or left_anti.
+        its lookup rows are repeated in every slice. ``how`` is inner, left, left_semi or left_anti. An ``expanding``
+        join has far more output than input, so Spark is kept from merging its slices again for being small.
         """
         key = key_columns(on)
         if not self:
             return rows.join(lookup, key, how)
         spread = self.with_slices(rows, key).selectExpr("*", f"int(pmod(xxhash64({by}), _slices)) AS _slice")
+        if expanding:
+            spread = spread.repartition(_shuffle_partitions(rows), *key, "_slice")
         repeated = self.with_slices(lookup, key).selectExpr("*", "explode(sequence(0, _slices - 1)) AS _slice")
         return spread.drop("_slices").join(repeated.drop("_slices"), [*key, "_slice"], how).drop("_slice")
 
@@ -97,3 +107,7 @@ def key_columns(key: str | Sequence[str]) -> list[str]:
 
 def _hash(key: Sequence[str]) -> str:
     return f"xxhash64({', '.join(key)})"
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -2,11 +2,15 @@ import random
 import re
 from itertools import combinations, product
 
+from pyspark.sql import functions as F
+
 from cratekeep.operators.graphs import chain_ends, connected_components
 from cratekeep.operators.identities import one_edit_apart
+from cratekeep.operators.skew import SLICE_ROWS_SETTING
+from cratekeep.plans.audit.jobs import duplicate_tracks, similar_artist_folders
 from tests.odd_library import DELUXE, HITS, REISSUE
 from tests.results import expected, rows
-from tests.shelf import frame
+from tests.shelf import MIB, Shelf, frame
 
 
 def edit_distance(a: str, b: str) -> int:
@@ -76,3 +80,27 @@ def test_the_densest_copy_of_a_song_is_the_best(odd):
         (f"{REISSUE}/1.m4a", "best"),
         (f"{DELUXE}/7.mp3", "variant"),
     ]
+
+
+def test_every_track_is_considered_and_only_a_kept_copy_makes_another_redundant(spark, tmp_path):
+    shelf = Shelf()
+    for artist in "AB":
+        shelf.track(f"/music/{artist}/X (2000) [MP3]/intro.mp3", title="Intro", artist="")
+    lengths = [200, 202, 204, 500, 500, None]
+    paths = [f"/music/A/X (2000) [MP3]/{number}.mp3" for number in range(len(lengths))]
+    for path, seconds in zip(paths, lengths):
+        shelf.track(path, MIB, seconds, title="?")
+    statuses = ["best", "redundant", "variant", "variant", "redundant", "unknown_length"]
+    found = rows(duplicate_tracks(spark, shelf.write(tmp_path)), "path", "best_copy", "status")
+    assert found == list(zip(paths, (paths[number] for number in (0, 0, 2, 3, 3, 0)), statuses))
+
+
+def test_the_pairs_of_many_artists_with_one_key_are_made_by_many_tasks(spark, tmp_path):
+    session, shelf = spark.newSession(), Shelf()
+    session.conf.set(SLICE_ROWS_SETTING, "1000")
+    session.conf.set("spark.sql.shuffle.partitions", "8")
+    for number in range(300):
+        shelf.folder(f"/music/Larks{number:b}".replace("0", "-").replace("1", "!"))
+    pairs = similar_artist_folders(session, shelf.write(tmp_path))
+    per_task = [count for _, count in rows(pairs.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 300 * 299 // 2 and max(per_task) < sum(per_task) / 3
