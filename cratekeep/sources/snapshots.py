@@ -28,8 +28,10 @@ logger = logging.getLogger(__name__)
 
 MANIFEST = "_manifest.json"
 
-# After this many appends or upserts their small folders are merged into one. The rest of the table is left alone.
+# After this many appends or upserts their small folders are merged into one. Patches that have by then
+# reached this share of the table's bytes are folded into it, so rewriting costs a fixed multiple of what was patched.
 MAX_INCREMENTS = 32
+FOLDED_SHARE = 0.25
 _MERGED = ".merged"
 
 
@@ -166,9 +168,16 @@ class Draft(Snapshot):
             removals = remove.selectExpr(*key, "true AS _removed", number)
             patch = patch.unionByName(removals, allowMissingColumns=True)
         table = replace(table, key=list(key), patches=[*table.patches, self._write(name, patch)])
-        if len(table.patches) >= MAX_INCREMENTS:
-            table = replace(table, patches=[self._write(name + _MERGED, self._net_patch(table))])
         self._tables[name] = table
+        if len(table.patches) < MAX_INCREMENTS:
+            return
+        if self._size(table.patches) < FOLDED_SHARE * self._size(table.parts):
+            self._tables[name] = replace(table, patches=[self._write(name + _MERGED, self._net_patch(table))])
+        else:
+            self._tables[name] = replace(table, parts=[self._write(name + _MERGED, self[name].sort(*key))], patches=[])
+
+    def _size(self, parts: list[str]) -> int:
+        return sum(self._storage.size(f"{self._folder}/{part}") for part in parts)
 
     def _write(self, name: str, rows: DataFrame, file_format: str = "parquet") -> str:
         part = f"{self._version}/{name}"

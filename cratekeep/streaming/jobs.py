@@ -14,6 +14,7 @@ from cratekeep.operators.skew import balanced_join
 from cratekeep.sources.snapshots import Draft
 from cratekeep.sources.tables import InputTables
 from cratekeep.sources.workspace import materialize
+from cratekeep.streaming.history import clustered, touched_buckets
 from cratekeep.streaming.runner import catch_up, record_new_events
 
 
@@ -119,16 +120,16 @@ def stream_artist_tallies(
     arrivals = tables.stream("library_events", files_per_batch).where(events.KNOWN_OP)
 
     def start(out: Draft) -> None:
-        audio = out.save("audio", events.artist_audio(tables["library_files"], conventions))
-        out.save("tallies", events.opening_tallies(audio))
+        out.save("audio", clustered(events.artist_audio(tables["library_files"], conventions), "path", by="path"))
+        out.save("tallies", events.opening_tallies(out["audio"]))
 
     def merge(out: Draft, winners: DataFrame) -> None:
         arriving = events.artist_audio(events.put_entries(winners), conventions)
-        leaving = out["audio"].join(winners, "path", "left_semi")
+        leaving = out["audio"].where(touched_buckets(winners, "path")).join(winners, "path", "left_semi")
         tallies = materialize(events.adjusted_tallies(out["tallies"], arriving, leaving))
         # An artist who came and went again is in neither the first listing nor the present one.
         out.upsert("tallies", tallies.where("audio_files > 0 OR file_change < 0"), ["artist"], remove=tallies)
-        out.upsert("audio", arriving, ["path"], remove=winners)
+        out.upsert("audio", clustered(arriving, "path", by="path"), ["bucket", "path"], remove=leaving)
 
     return catch_up(events.winning_events(arrivals), out_dir, start, merge)["tallies"]
 
@@ -146,16 +147,19 @@ def stream_edit_confirmations(
     puts = readable.select("event_id", "event_time", "path", "tags")
 
     def start(out: Draft) -> None:
-        out.declare("confirmations", f"{queued.schema.toDDL()}, event_id bigint, status string")
+        out.declare("confirmations", f"{queued.schema.toDDL()}, event_id bigint, status string, bucket int")
 
     def merge(out: Draft, batch: DataFrame) -> None:
-        out.append("puts", batch.where("event_id IS NOT NULL").select(puts.columns).dropDuplicates(["event_id"]))
-        touched = batch.select("path").distinct()
-        earlier = balanced_join(out["confirmations"], touched, "path", "left_semi", by="seq")
-        open_edits = batch.where("seq IS NOT NULL").select(queued.columns).union(earlier.select(queued.columns))
-        sightings = balanced_join(out["puts"], touched, "path", "left_semi", by="event_id")
-        judged = materialize(events.confirm_edits(open_edits.distinct(), sightings))
-        out.upsert("confirmations", judged, ["seq"])
+        new_puts = batch.where("event_id IS NOT NULL").select(puts.columns).dropDuplicates(["event_id"])
+        out.append("puts", clustered(new_puts, "path", by="event_id"))
+        touched, nearby = batch.select("path").distinct(), touched_buckets(batch, "path")
+        earlier = balanced_join(out["confirmations"].where(nearby), touched, "path", "left_semi", by="seq")
+        new_edits = batch.where("seq IS NOT NULL").select(queued.columns)
+        open_edits = materialize(new_edits.union(earlier.select(queued.columns)).distinct())
+        recent = events.not_before(out["puts"].where(nearby), open_edits, "queued_at")
+        sightings = balanced_join(recent, touched, "path", "left_semi", by="event_id")
+        judged = materialize(events.confirm_edits(open_edits, sightings))
+        out.upsert("confirmations", clustered(judged, "path", by="seq"), ["bucket", "seq"])
         out.upsert("retries", judged.where("status <> 'confirmed'"), ["seq"], remove=judged)
 
     saved = catch_up(queued.unionByName(puts, allowMissingColumns=True), out_dir, start, merge)
@@ -178,14 +182,16 @@ def stream_review_state(
 
     def start(out: Draft) -> None:
         findings = audits.album_findings(Library(tables, conventions), audits.REVIEW_RULES)
-        out.save("findings", findings.select(*decisions.FINDING))
+        out.save("findings", clustered(findings.select(*decisions.FINDING), *decisions.FINDING, by="album_path"))
         out.declare("states", decisions.STATE_SCHEMA)
 
     def merge(out: Draft, batch: DataFrame) -> None:
-        out.append_all(decisions=batch.where(decisions.VALID), quarantine=batch.where(f"NOT {decisions.VALID}"))
+        valid = clustered(batch.where(decisions.VALID), *decisions.FINDING, by="seq")
+        out.append_all(decisions=valid, quarantine=batch.where(f"NOT {decisions.VALID}"))
         touched = batch.select(*decisions.FINDING).distinct()
-        history = balanced_join(out["decisions"], touched, decisions.FINDING, "left_semi", by="seq")
-        routed = decisions.route(history.distinct(), out["findings"])
+        nearby = touched_buckets(batch, *decisions.FINDING)
+        history = balanced_join(out["decisions"].where(nearby), touched, decisions.FINDING, "left_semi", by="seq")
+        routed = decisions.route(history.distinct(), out["findings"].where(nearby).drop("bucket"))
         out.upsert("states", decisions.finding_states(routed), decisions.FINDING)
 
     return catch_up(tables.stream("review_decisions", files_per_batch), out_dir, start, merge)["states"]

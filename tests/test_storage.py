@@ -11,6 +11,7 @@ from cratekeep.plans.review.jobs import export_report
 from cratekeep.sources import snapshots
 from cratekeep.sources.formats import FILE_FORMATS
 from cratekeep.sources.snapshots import Stages, latest, open_snapshot, publish
+from cratekeep.sources.storage import Storage
 from cratekeep.sources.tables import InputTables
 from cratekeep.sources.workspace import SHARED_FOLDER_SETTING, materialize, shared_folder
 from cratekeep.streaming.jobs import stream_listing_merge
@@ -62,7 +63,9 @@ def test_a_failed_write_publishes_nothing(spark, tmp_path):
     assert latest(spark, str(tmp_path)) is None
 
 
-def test_upserts_and_appends_add_up_and_are_merged_without_rewriting_the_table(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize(("share", "state"), [(100, [1, 4, 5]), (snapshots.FOLDED_SHARE, [4, 5])])
+def test_increments_add_up_and_only_large_patches_are_folded_into_the_table(spark, tmp_path, monkeypatch, share, state):
+    monkeypatch.setattr(snapshots, "FOLDED_SHARE", share)
     monkeypatch.setattr(snapshots, "MAX_INCREMENTS", 3)
     folder, wanted = str(tmp_path), {}
     steps = [({1: "a", 2: "b", 3: "c"}, []), ({2: "B"}, [1, 2]), ({1: "back"}, [3]), ({}, [2]), ({4: "d"}, [9])]
@@ -78,9 +81,9 @@ def test_upserts_and_appends_add_up_and_are_merged_without_rewriting_the_table(s
     def numbers(locations: list[str]) -> list[int]:
         return [int(location.removeprefix(f"{folder}/")[:8]) for location in locations]
 
-    assert numbers(saved.locations("state")) == [1, 4, 5]
+    assert numbers(saved.locations("state")) == state
     assert numbers(saved.locations("log")) == [3, 4, 5]
-    assert numbers(saved.obsolete_folders()) == [2]
+    assert numbers(saved.obsolete_folders()) == [number for number in (1, 2) if number not in state]
 
 
 def test_stages_are_skipped_only_while_the_inputs_are_the_same(spark, tmp_path):
@@ -122,3 +125,9 @@ def test_a_cluster_never_gets_a_local_scratch_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_only_mounted_storage_has_a_plain_path(spark):
+    assert Storage(spark).mounted_path("file:///mnt/shared/a b") == "/mnt/shared/a b"
+    with pytest.raises(ValueError, match="not on a mounted"):
+        Storage(spark).mounted_path("hdfs:///scratch")

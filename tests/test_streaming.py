@@ -1,6 +1,7 @@
 """Arrival order, repeats, batch borders and stops make no difference to what the streams end up with."""
 
 import os
+from concurrent.futures import wait
 from contextlib import contextmanager
 from functools import partial
 from pathlib import Path
@@ -8,13 +9,14 @@ from unittest.mock import patch
 
 import pytest
 
+from cratekeep.operators import events
 from cratekeep.registry import JOBS
 from cratekeep.session import ROCKSDB_STATE_STORE
 from cratekeep.sources.snapshots import open_snapshot, publish
 from cratekeep.streaming import runner
 from tests import odd_library
 from tests.odd_library import EDITED, WATCHED
-from tests.results import assert_same, expected, rows, stopped_at
+from tests.results import assert_same, expected, plan_nodes, rows
 from tests.shelf import Shelf, at, write_rows
 
 STREAMS = [job for job in JOBS if job.startswith("stream_")]
@@ -93,22 +95,69 @@ def test_a_stream_refuses_tables_whose_checkpoint_is_lost(spark, odd_dir, tmp_pa
         JOBS["stream_daily_activity"](spark, odd_dir, str(tmp_path))
 
 
-def test_stops_before_and_after_publishing_a_batch_lose_and_double_nothing(spark, odd_dir, tmp_path):
-    out = str(tmp_path / "out")
-    run = partial(JOBS["stream_tag_audit"], spark, f"{tmp_path},{odd_dir}", out, files_per_batch=1)
-    for number in range(2):
-        deliver(tmp_path, odd_library.build(), number, slice(number, None, 2))
+@pytest.fixture(scope="module")
+def interrupted(spark, odd_dir, pool, tmp_path_factory):
+    """Per job, the result of two batches after one stop just before the first is published and one just after."""
+    root = tmp_path_factory.mktemp("interrupted")
+    stops = {str(root / job / "out"): ["after", "before"] for job in STREAMS}
 
     @contextmanager
-    def publish_and_stop(session, folder, base=None):
+    def publish_or_stop(session, folder, base=None):
+        moment = stops[folder].pop() if base is not None and stops.get(folder) else None
         with publish(session, folder, base) as draft:
             yield draft
-        if folder == out:
+            if moment == "before":
+                raise InterruptedError("stopped by the test")
+        if moment == "after":
             raise InterruptedError("stopped by the test")
 
-    with stopped_at(out, "findings"):
-        run()
-    with patch.object(runner, "publish", publish_and_stop), pytest.raises(Exception, match="stopped by the test"):
-        run()
-    assert open_snapshot(spark, out).notes["batch"] == 0
-    assert_same(run(), expected(odd_dir, "stream_tag_audit"))
+    def run(job: str):
+        out = str(root / job / "out")
+        call = partial(JOBS[job], spark, f"{root / job},{odd_dir}", out, files_per_batch=1)
+        for number in range(2):
+            deliver(root / job, odd_library.build(), number, slice(number, None, 2))
+        for published in (-1, 0):
+            with pytest.raises(Exception, match="stopped by the test"):
+                call()
+            assert open_snapshot(spark, out).notes["batch"] == published
+        return call()
+
+    with patch.object(runner, "publish", publish_or_stop):
+        runs = {job: pool.submit(run, job) for job in STREAMS}
+        wait(runs.values())
+    return runs
+
+
+@pytest.mark.parametrize("stream", STREAMS)
+def test_stops_before_and_after_publishing_a_batch_lose_and_double_nothing(interrupted, odd_dir, stream):
+    assert_same(interrupted[stream].result(), expected(odd_dir, stream))
+
+
+def test_a_small_batch_skips_nearly_all_of_the_saved_history(spark, tmp_path):
+    files = spark.range(300_000).selectExpr(
+        "concat('/music/A/', id, '.mp3') AS path",
+        "'/music/A' AS parent",
+        "concat(id, '.mp3') AS name",
+        "2 AS depth",
+        "false AS is_dir",
+        "false AS is_hidden",
+        "1L AS size_bytes",
+        "timestamp(NULL) AS modified",
+    )
+    files.write.parquet(str(tmp_path / "library_files.parquet"))
+    shelf, scanned, adjust = Shelf(), [], events.adjusted_tallies
+    shelf.event("/music/A/7.mp3", "delete", 1)
+    deliver(tmp_path, shelf, 0, slice(None))
+
+    def adjust_and_measure(tallies, arriving, leaving):
+        if str(tmp_path) in str(leaving.inputFiles()):
+            leaving.sparkSession.conf.set("spark.sql.adaptive.enabled", "false")
+            leaving.toArrow()
+            scans = (node for node in plan_nodes(leaving) if node.nodeName().startswith("Scan"))
+            scanned.extend(scan.metrics().apply("numOutputRows").value() for scan in scans)
+        return adjust(tallies, arriving, leaving)
+
+    with patch.object(events, "adjusted_tallies", adjust_and_measure):
+        tallies = JOBS["stream_artist_tallies"](spark.newSession(), str(tmp_path), str(tmp_path / "out"))
+    assert rows(tallies, "audio_files") == [(299_999,)]
+    assert 0 < sum(scanned) < 45_000
