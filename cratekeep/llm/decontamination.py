@@ -22,7 +22,7 @@ from cratekeep.functions.sql import columns, literal
 from cratekeep.llm import batches
 from cratekeep.llm.batches import Words
 from cratekeep.llm.scratch import stored
-from cratekeep.operators.skew import balanced_join
+from cratekeep.operators.skew import HotKeys, balanced_join
 
 # After A-Z are lower-cased, every ASCII character but letters and digits separates words.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]++"
@@ -94,16 +94,18 @@ class PositionalIndex:
         wanted = stored(uses.select("term", "block").distinct())
 
         present = stored(self.postings.drop("positions").join(wanted, "term", "left_semi"))
-        frequencies = present.groupBy("term").agg(F.sum("frequency").alias("frequency"))
+        frequencies = stored(present.groupBy("term").agg(F.sum("frequency").alias("frequency")))
         rarest = (
             balanced_join(uses, frequencies, "term", "left", by="window_id")
             .groupBy("window_id")
             .agg(F.expr("min(struct(frequency, term)).term AS term"))
         )
-        # A term has at most one row per segment, so no key of these joins holds a noticeable share of the index.
-        asked = present.join(windows.join(rarest, "window_id"), "term").select("segment", "block", "item_id", "terms")
+        common = HotKeys.of(frequencies, "term", weight="frequency")
+        asked = common.join(present, windows.join(rarest, "window_id"), "term", by="segment")
+        asked = asked.select("segment", "block", "item_id", "terms")
         borders = self.documents.selectExpr("*", f"explode(sequence(0L, {blocks - 1})) AS block")
-        entries = self.postings.join(wanted, "term").unionByName(borders, allowMissingColumns=True)
+        entries = common.join(self.postings, wanted, "term", by="segment")
+        entries = entries.unionByName(borders, allowMissingColumns=True)
         sides = [rows.toDF(*rows.columns).groupBy("segment", "block") for rows in (entries, asked)]
         return sides[0].cogroup(sides[1]).applyInArrow(lambda left, right: _search(left, right, slop), _FOUND_DDL)
 
