@@ -1,5 +1,6 @@
 """Sets of word shingles, and a cheap exact bound that spares storing those which can resemble no other."""
 
+from collections.abc import Iterator
 from fractions import Fraction
 from itertools import pairwise
 
@@ -21,6 +22,7 @@ _LARGEST_TOKEN = (1 << 63) - 1
 
 # A bucket gets the examined tokens of about this much text, which keeps it to some tens of megabytes.
 _TEXT_BYTES_PER_BUCKET = 8 << 20
+_THINNED_FROM = 2 << 20
 
 
 def shingle_tokens(texts: pa.StringArray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -65,10 +67,25 @@ def shingle_sets(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     return batches.map_batches(texts.join(own, "doc_id", "left"), describe, schema)
 
 
+def sole_holders(pieces: Iterator[np.ndarray], thinned_from: int = _THINNED_FROM) -> np.ndarray:
+    """The holder of each token that occurs once in a stream of pieces, each a row of tokens over a row of holders."""
+    pile, size = [], 0
+    for piece in pieces:
+        pile.append(piece)
+        if (size := size + piece.shape[1]) > thinned_from:
+            both = np.concatenate(pile, axis=1)
+            pile = [both[:, _at_most_twice(both[0])]]
+            size = pile[0].shape[1]
+            thinned_from = max(thinned_from, 2 * size)
+    tokens, holders = np.concatenate(pile, axis=1)
+    return np.sort(holders[~batches.is_repeated(tokens)])
+
+
 def _own_token_counts(texts: DataFrame, width: int, share: Fraction, text_bytes: int) -> DataFrame:
     """Per ``doc_id``, a lower bound on the tokens that no other document has: those in a ``share`` of the hash range.
 
-    A slice sends a token at most twice, which is enough to show that it is shared, so no token is hot.
+    Two holders show that a token is shared. A slice sends no more than that, and a bucket that grows drops the rest
+    too, so its memory follows its distinct tokens however common one is.
     """
     partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets, limit = max(2 * partitions, int(text_bytes * share / _TEXT_BYTES_PER_BUCKET)), int(_LARGEST_TOKEN * share)
@@ -77,15 +94,14 @@ def _own_token_counts(texts: DataFrame, width: int, share: Fraction, text_bytes:
         for part, some in batches.slices(parts):
             tokens, sizes = shingle_tokens(some, width)
             examined = np.flatnonzero(tokens <= limit)
-            examined = examined[np.argsort(tokens[examined])]
-            sent = np.sort(np.delete(examined, np.flatnonzero(tokens[examined[2:]] == tokens[examined[:-2]])))
+            sent = examined[_at_most_twice(tokens[examined])]
             holders = np.repeat(part["doc_id"].to_numpy(), sizes)[sent]
             yield _in_buckets(tokens[sent] % buckets, tokens[sent], holders)
 
-    def by_holder(bucket: pa.Table) -> pa.Table:
-        tokens, holders = (batches.unpack(bucket[name], np.int64)[0] for name in ("tokens", "holders"))
-        sole = np.sort(holders[~batches.is_repeated(tokens)])
-        return pa.table(_in_buckets(batches.mix(sole).view(np.int64) % buckets, sole), ["bucket", "holders"])
+    def by_holder(bucket: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ("tokens", "holders")
+        sole = sole_holders(np.stack([batches.unpack(part[name], np.int64)[0] for name in names]) for part in bucket)
+        yield pa.record_batch(_in_buckets(batches.mix(sole).view(np.int64) % buckets, sole), ["bucket", "holders"])
 
     def tally(bucket: pa.Table) -> pa.Table:
         holders = batches.unpack(bucket["holders"], np.int64)[0]
@@ -100,6 +116,12 @@ def _own_token_counts(texts: DataFrame, width: int, share: Fraction, text_bytes:
     )
 
 
+def _at_most_twice(tokens: np.ndarray) -> np.ndarray:
+    """The ascending indexes of up to two occurrences of each token."""
+    order = np.argsort(tokens)
+    return np.sort(np.delete(order, np.flatnonzero(tokens[order[2:]] == tokens[order[:-2]])))
+
+
 def _in_buckets(bucket: np.ndarray, *columns: np.ndarray) -> list[pa.Array]:
     """One row per bucket, with its part of each column packed into a cell."""
     order = np.argsort(bucket, kind="stable")

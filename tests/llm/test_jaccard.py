@@ -7,6 +7,7 @@ import pytest
 
 from cratekeep.llm import jobs, token_groups
 from cratekeep.llm.jaccard import similarity_classes
+from cratekeep.llm.shingles import sole_holders
 from cratekeep.llm.token_groups import Member, TokenGroup
 from tests.llm.corpora import awkward_rows, documents, prose, same_rows, stored_rows
 
@@ -60,6 +61,11 @@ def test_the_threshold_itself_links_and_a_group_is_bounded_by_its_union():
     assert np.argwhere(queries.links_to(members, Fraction(9, 10))).tolist() == [[0, 0]]
 
 
+def test_thinning_a_bucket_keeps_common_tokens_shared_and_rare_ones_sole():
+    pieces = (np.array([[7, 100 + holder // 2 if holder < 40 else holder], [holder, holder]]) for holder in range(50))
+    assert sole_holders(pieces, thinned_from=4).tolist() == list(range(40, 50))
+
+
 def test_an_empty_table_and_a_senseless_threshold(spark):
     same_rows(similarity_classes(documents(spark, [])), [])
     with pytest.raises(ValueError, match="threshold"):
