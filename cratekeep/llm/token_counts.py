@@ -5,9 +5,8 @@ so far and the number of pieces on that path, so there is no lattice and no walk
 """
 
 import json
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import cached_property, lru_cache
 from pathlib import Path
 from typing import Self
 
@@ -25,8 +24,8 @@ WORD_MARK = "▁"
 # A character outside the vocabulary scores this much less than the worst piece.
 UNKNOWN_PENALTY = 10.0
 
-_REMEMBERED_WORDS = 300_000
-_LONGEST_REMEMBERED = 40
+_REMEMBERED_WORDS = 500_000
+_LONGEST_WORD = 40
 
 
 @dataclass(frozen=True)
@@ -59,17 +58,32 @@ class UnigramVocabulary:
             raise ValueError(f"{path} holds a {model['type']} model, which has no piece scores")
         return cls(dict(model["vocab"]), model.get("byte_fallback", False))
 
+
+class PieceCounter:
+    """The search over one vocabulary. It remembers a bounded number of words, as most come again."""
+
+    def __init__(self, vocabulary: UnigramVocabulary):
+        self._byte_fallback = vocabulary.byte_fallback
+        self._unknown_score = min(vocabulary.scores.values()) - UNKNOWN_PENALTY
+        self._remembered: dict[str, int] = {}
+        self._automaton = ahocorasick.Automaton()
+        for piece, score in vocabulary.scores.items():
+            self._automaton.add_word(piece, (len(piece), score))
+        self._automaton.make_automaton()
+
     def count(self, texts: pa.StringArray) -> np.ndarray:
         """The number of tokens in each text; each distinct word is searched once."""
         spaced = pc.replace_substring(texts, WORD_MARK, " ")
         split = pc.split_pattern(spaced, " ")
         coded = split.flatten().dictionary_encode()
-        words, remembered = coded.dictionary.to_numpy(zero_copy_only=False), self._remembered
-        sizes = [remembered(word) if len(word) <= _LONGEST_REMEMBERED else self.count_word(word) for word in words]
+        words = coded.dictionary.to_numpy(zero_copy_only=False)
+        sizes = [self._remembered.get(word) or self.count_word(word) for word in words]
+        if len(self._remembered) < _REMEMBERED_WORDS:
+            self._remembered.update((word, size) for word, size in zip(words, sizes) if len(word) <= _LONGEST_WORD)
         totals = np.diff(batches.offsets_of(np.array(sizes)[coded.indices.to_numpy()])[split.offsets.to_numpy()])
         # Splitting finds an empty word before a leading space and in an empty text, where there is none.
         spurious = pc.or_(pc.starts_with(spaced, " "), pc.equal(spaced, "")).to_numpy(zero_copy_only=False)
-        return totals - spurious * remembered("")
+        return totals - spurious * self.count_word("")
 
     def count_word(self, word: str) -> int:
         """The number of pieces on the best path through a word, which is given without its leading mark."""
@@ -83,7 +97,7 @@ class UnigramVocabulary:
             nonlocal unknown_at
             score = best[position - 1] + self._unknown_score
             if position > reached or score > best[position]:
-                cost = len(word[position - 1].encode()) if self.byte_fallback else unknown_at != position - 1
+                cost = len(word[position - 1].encode()) if self._byte_fallback else unknown_at != position - 1
                 best[position], pieces[position], unknown_at = score, pieces[position - 1] + cost, position
 
         for last, (length, score) in self._automaton.iter(word):
@@ -100,25 +114,12 @@ class UnigramVocabulary:
             close_unknown(position)
         return pieces[-1]
 
-    @cached_property
-    def _automaton(self) -> ahocorasick.Automaton:
-        automaton = ahocorasick.Automaton()
-        for piece, score in self.scores.items():
-            automaton.add_word(piece, (len(piece), score))
-        automaton.make_automaton()
-        return automaton
-
-    @cached_property
-    def _unknown_score(self) -> float:
-        return min(self.scores.values()) - UNKNOWN_PENALTY
-
-    @cached_property
-    def _remembered(self) -> Callable[[str], int]:
-        # A twin does the work, so that no reference cycle keeps the cache alive after its task.
-        return lru_cache(_REMEMBERED_WORDS)(UnigramVocabulary(self.scores, self.byte_fallback).count_word)
-
 
 def count_tokens(docs: DataFrame, vocabulary: UnigramVocabulary) -> DataFrame:
     """``doc_id`` and ``n_tokens`` for every input row, repeated ones too. A null or empty text has no tokens."""
-    unused = UnigramVocabulary(vocabulary.scores, vocabulary.byte_fallback)
-    return batches.map_texts(docs, lambda texts: [unused.count(texts)], "n_tokens long")
+
+    def count(parts):
+        counter = PieceCounter(vocabulary)
+        return ((part["doc_id"], counter.count(texts)) for part, texts in batches.slices(parts))
+
+    return batches.map_batches(batches.with_text(docs, "doc_id"), count, "doc_id long, n_tokens long")

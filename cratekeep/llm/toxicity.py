@@ -34,6 +34,7 @@ SECOND_PERSON = "you your you're yours yourself u ur du dich dir dein deine tu t
 LOOK_ALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s", "!": "i"}
 
 STEM_LENGTHS = (4, 5, 6, 7)
+LONGEST_TERM = 64
 PROXIMITY_WORDS = 5
 FOLDS = 5
 
@@ -203,7 +204,7 @@ def _learn_lexicon(examples: DataFrame, insults: Sequence[str], max_terms: int)
         .groupBy("term")
         .agg(*(F.sum(name).alias(name) for name in _TERM_COUNTS))
         .selectExpr("term", f"array({weights}) AS weights")
-        .where(f"term <> '' AND array_max(weights) >= {GRADES[0]}")
+        .where(f"length(term) BETWEEN 1 AND {LONGEST_TERM} AND array_max(weights) >= {GRADES[0]}")
         .orderBy(F.array_max("weights").desc(), "term")
         .take(max_terms)
     )

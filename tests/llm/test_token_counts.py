@@ -6,7 +6,7 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 
 from cratekeep.llm import jobs
 from cratekeep.llm.corpus import tokenizer_file
-from cratekeep.llm.token_counts import UnigramVocabulary, count_tokens
+from cratekeep.llm.token_counts import PieceCounter, UnigramVocabulary, count_tokens
 from tests.llm.corpora import awkward_rows, documents, same_rows, stored_rows
 
 
@@ -31,17 +31,18 @@ def vocabulary() -> UnigramVocabulary:
 def test_ties_and_unknown_characters_are_settled_as_the_library_does(scores, byte_fallback, texts):
     vocabulary = UnigramVocabulary(scores, byte_fallback)
     library = library_tokenizer(vocabulary)
-    assert vocabulary.count(pa.array(texts)).tolist() == [len(library.encode(text)) for text in texts]
+    assert PieceCounter(vocabulary).count(pa.array(texts)).tolist() == [len(library.encode(text)) for text in texts]
 
 
 def test_of_two_equally_good_paths_the_one_with_the_longer_last_piece_counts():
-    assert UnigramVocabulary({"▁": -1, "a": -1, "b": -1, "ab": -2}).count_word("ab") == 2
-    assert UnigramVocabulary({"▁": -1, "a": -1, "bc": -1, "▁ab": -2, "c": -1}).count_word("abc") == 3
+    assert PieceCounter(UnigramVocabulary({"▁": -1, "a": -1, "b": -1, "ab": -2})).count_word("ab") == 2
+    assert PieceCounter(UnigramVocabulary({"▁": -1, "a": -1, "bc": -1, "▁ab": -2, "c": -1})).count_word("abc") == 3
 
 
 def test_a_unigram_file_is_loaded_and_other_models_are_refused(tmp_path):
     library_tokenizer(UnigramVocabulary({"▁a": -1.0})).save(str(tmp_path / "unigram.json"))
-    assert UnigramVocabulary.load(str(tmp_path / "unigram.json")).count(pa.array(["a axyz"])).tolist() == [3]
+    counter = PieceCounter(UnigramVocabulary.load(str(tmp_path / "unigram.json")))
+    assert counter.count(pa.array(["a axyz"])).tolist() == [3]
     with pytest.raises(ValueError, match="no piece scores"):
         UnigramVocabulary.load(tokenizer_file(jobs.BPE_FILE))
 
