@@ -8,8 +8,9 @@
 4. An opened group yields link counts and a spanning forest, never the pairs, and the forests are joined into
    components.
 
-How sets are grouped affects only the cost. Counting the links among n different near copies takes about
-(n / 256) squared small matrix products, which are spread over all tasks; exact copies cost nothing extra.
+How sets are grouped affects only the cost, and exact copies cost nothing extra. Counting the links among n different
+near copies takes about (n / 256) squared small matrix products, spread over all tasks. Merely connecting them takes
+about n / 256.
 """
 
 from fractions import Fraction
@@ -26,13 +27,21 @@ from cratekeep.llm.token_groups import GROUP_TYPE, MAX_TOKENS, Member, TokenGrou
 from cratekeep.operators.graphs import connected_components
 from cratekeep.operators.skew import HotKeys, balanced_join
 
+_SIZES = ("min(size) AS size", "max(greatest_partner) AS greatest_partner")
 
-def similarity_classes(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
+# Opening a pair of groups costs about as much as joining this many ordinary rows.
+_PAIR_WEIGHT = "500"
+
+
+def similarity_classes(
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, count_links: bool = True
+) -> DataFrame:
     """Per ``doc_id``: ``n_shingles``, the least id that it reaches by links as ``component_id``, and ``n_links``.
 
     Two documents are linked if the Jaccard similarity of their sets is ``threshold`` or more, compared exactly.
     A null or wordless text has an empty set and no links. Rows that repeat an id are one document, with the
-    greatest of their texts, and rows without an id are left out.
+    greatest of their texts, and rows without an id are left out. Without ``count_links`` the components are the
+    same, but there is no ``n_links``.
     """
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("the threshold must be above 0 and at most 1, and a shingle needs a word")
@@ -43,19 +52,20 @@ def similarity_classes(docs: DataFrame, shingle_words: int = 5, threshold: float
         linkable.groupBy("digest", "lowest").agg(*columns("min(doc_id) AS set_id", "count(*) AS copies"))
     )
     groups = stored(_groups(distinct, linkable, least))
-    opened = stored(_open(groups, _neighbouring_groups(groups, least), least))
+    probes = stored(_probes(groups, least))
+    opened = _open(groups, _pairs(probes, probes), least) if count_links else _open_to_connect(groups, probes, least)
 
-    components = connected_components(opened.selectExpr("root AS a", "reached AS b"))
     per_set = (
         groups.selectExpr("inline(arrays_zip(group.set_ids, group.roots, links)) AS (set_id, root, inside)")
-        .join(components.withColumnRenamed("node", "root"), "root", "left")
+        .join(_components(opened), "root", "left")
         .join(opened.groupBy("set_id").agg(F.sum("links").alias("outside")), "set_id", "left")
         .join(distinct, "set_id")
         .selectExpr("digest", "coalesce(component, root) AS component_id", "inside + coalesce(outside, 0) AS n_links")
     )
     placed = HotKeys.of(distinct, "digest", weight="copies").join(linkable, per_set, "digest", by="doc_id")
     alone = sets.where("digest IS NULL").selectExpr("doc_id", "n_shingles", "doc_id AS component_id", "0L AS n_links")
-    return placed.select(alone.columns).unionByName(alone)
+    classes = placed.select(alone.columns).unionByName(alone)
+    return classes if count_links else classes.drop("n_links")
 
 
 def _groups(distinct: DataFrame, linkable: DataFrame, threshold: Fraction) -> DataFrame:
@@ -91,8 +101,8 @@ def _groups(distinct: DataFrame, linkable: DataFrame, threshold: Fraction) -> Da
     return batches.map_batches(members, build, f"group_id long, group {GROUP_TYPE}, links array<long>")
 
 
-def _neighbouring_groups(groups: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each pair ``group_id``, ``other_id`` that has a probe in common. Tokens of one group alone lead nowhere."""
+def _probes(groups: DataFrame, threshold: Fraction) -> DataFrame:
+    """The entries of the matrix that are ``TokenGroup.probes``, once per ``root``."""
     matrix = groups.selectExpr("group_id", "explode(group.tokens) AS token")
     shared = stored(matrix.groupBy("token").agg(F.count("*").alias("frequency")).where("frequency > 1"))
     shared_by_group = (
@@ -110,15 +120,51 @@ def _neighbouring_groups(groups: DataFrame, threshold: Fraction) -> DataFrame:
                 tokens, counts = (column.to_numpy() for column in entries.values.flatten())
                 frequencies = np.ones(len(group.tokens), np.int64)
                 frequencies[np.searchsorted(group.tokens, tokens)] = counts
-                chosen = group.probes(frequencies, threshold) & (frequencies > 1)
-                found.append((np.full(chosen.sum(), group_id), group.tokens[chosen], frequencies[chosen]))
-            yield map(np.concatenate, zip(*found))
+                found += (np.insert(own, 0, group_id, axis=0) for own in group.probes(frequencies, threshold))
+            if found:
+                yield np.hstack(found)
+
+    schema = "group_id long, token long, frequency long, root long, size long, greatest_partner long"
+    per_member = batches.map_batches(groups.drop("links").join(shared_by_group, "group_id"), choose_probes, schema)
+    return per_member.groupBy("token", "frequency", "group_id", "root").agg(*columns(*_SIZES))
+
+
+def _pairs(probes: DataFrame, others: DataFrame) -> DataFrame:
+    """The pairs of groups, one from each table, that have a probe in common and members of fitting sizes."""
+    one, other = (side.groupBy("token", "frequency", "group_id").agg(*columns(*_SIZES)) for side in (probes, others))
+    other = other.selectExpr("token", "struct(group_id, size, greatest_partner) AS other")
+    met = HotKeys.of(one, "token", weight="frequency").join(one, other, "token", by="group_id", expanding=True)
+    return _each_once(met.where("size <= other.greatest_partner AND other.size <= greatest_partner"), "other.group_id")
+
+
+def _each_once(pairs: DataFrame, other: str) -> DataFrame:
+    ordered = pairs.selectExpr(f"least(group_id, {other}) AS one_id", f"greatest(group_id, {other}) AS other_id")
+    return ordered.where("one_id < other_id").distinct()
+
+
+def _open_to_connect(groups: DataFrame, probes: DataFrame, threshold: Fraction) -> DataFrame:
+    """Open only the pairs that can change the components.
+
+    First each group meets the hub of each probe: the group whose member has the fewest rarer tokens, as the original
+    of many near copies does. After that, a probe can join components only through holders outside its largest one.
+    """
+    hot = HotKeys.of(probes, "token")
+    hub = "max_by(group_id, struct(greatest_partner / size, group_id)) AS hub"
+    hubs = probes.groupBy("token").agg(*columns(hub, "min(size) AS least_size", "count(*) AS holders"))
+    viable = stored(hot.join(probes, hubs, "token", by="root").where("holders > 1 AND greatest_partner >= least_size"))
+    spokes = _each_once(viable, "hub")
+    at_hubs = _open(groups, spokes, threshold)
+
+    labelled = viable.join(_components(at_hubs), "root", "left")
+    labelled = labelled.withColumn("component", F.coalesce("component", "root"))
+    sizes = labelled.groupBy("token", "component").count()
+    largest = sizes.groupBy("token").agg(*columns("max_by(component, struct(count, component)) AS largest"))
+    strays = stored(hot.join(labelled, largest, "token", by="root").where("component <> largest"))
+    return at_hubs.unionByName(_open(groups, _pairs(strays, viable).subtract(spokes), threshold))
+
 
-    described = groups.drop("links").join(shared_by_group, "group_id")
-    probes = stored(batches.map_batches(described, choose_probes, "group_id long, token long, frequency long"))
-    others = probes.selectExpr("token", "group_id AS other_id")
-    pairs = balanced_join(probes, others, "token", by="group_id", weight="frequency")
-    return pairs.where("group_id < other_id").select("group_id", "other_id").distinct()
+def _components(opened: DataFrame) -> DataFrame:
+    return connected_components(opened.selectExpr("root AS a", "reached AS b")).withColumnRenamed("node", "root")
 
 
 def _open(groups: DataFrame, pairs: DataFrame, threshold: Fraction) -> DataFrame:
@@ -127,7 +173,7 @@ def _open(groups: DataFrame, pairs: DataFrame, threshold: Fraction) -> DataFrame
     def compare(parts):
         for part in parts:
             found = []
-            for cells in zip(part["group"], part["other"]):
+            for cells in zip(part["one"], part["other"]):
                 both = one, other = [TokenGroup.from_cell(cell) for cell in cells]
                 linked = one.links_to(other, threshold)
                 counts = (linked @ other.copies, one.copies @ linked)
@@ -135,6 +181,10 @@ def _open(groups: DataFrame, pairs: DataFrame, threshold: Fraction) -> DataFrame
                     found.append([column[links > 0] for column in (side.set_ids, side.roots, reached, links)])
             yield map(np.concatenate, zip(*found))
 
-    others = groups.selectExpr("group_id AS other_id", "group AS other")
-    loaded = pairs.join(groups, "group_id").join(others, "other_id").select("group", "other")
-    return batches.map_batches(loaded, compare, "set_id long, root long, reached long, links long")
+    loaded = pairs = stored(pairs)
+    for side, opposite in (("one", "other"), ("other", "one")):
+        cells = groups.selectExpr(f"group_id AS {side}_id", f"group AS {side}")
+        popular = HotKeys.of(pairs, f"{side}_id", weight=_PAIR_WEIGHT)
+        loaded = popular.join(loaded, cells, f"{side}_id", by=f"{opposite}_id", expanding=True)
+    schema = "set_id long, root long, reached long, links long"
+    return stored(batches.map_batches(loaded.select("one", "other"), compare, schema))

@@ -58,17 +58,21 @@ class TokenGroup:
     def to_cell(self) -> tuple:
         return self.set_ids, self.copies, self.roots, self.tokens, np.packbits(self.holds, axis=1).tobytes()
 
-    def probes(self, frequencies: np.ndarray, threshold: Fraction) -> np.ndarray:
-        """A mask over the union of each member's rarest tokens: one more than it could lack in a linked set.
+    def probes(self, frequencies: np.ndarray, threshold: Fraction) -> Iterator[np.ndarray]:
+        """Per member, the rows token, frequency, root, size and greatest partner size, with a column per probe.
 
-        As all groups order tokens alike, two linked sets always have a probe in common.
+        Probes are a member's rarest tokens, one more than it could lack in a linked set. As all groups order tokens
+        alike, the first token that two linked sets share is a probe of both. They can share only the tokens from
+        there on, which bounds the partner's size. Tokens that no other group has lead nowhere and are left out.
         """
         order = np.argsort(frequencies, kind="stable")
-        chosen = np.zeros(len(order), bool)
-        for row in self.holds:
+        for row, root in zip(self.holds, self.roots):
             own = order[row[order]]
-            chosen[own[: len(own) - ceil(threshold * len(own)) + 1]] = True
-        return chosen
+            size = len(own)
+            places = np.flatnonzero(frequencies[own[: size - ceil(threshold * size) + 1]] > 1)
+            greatest = (size - places) * (threshold.numerator + threshold.denominator) // threshold.numerator - size
+            if len(at := own[places]):
+                yield np.stack(np.broadcast_arrays(self.tokens[at], frequencies[at], root, size, greatest))
 
     def links_to(self, other: Self, threshold: Fraction) -> np.ndarray:
         """Which members are linked with which of ``other``.

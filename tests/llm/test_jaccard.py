@@ -5,7 +5,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from cratekeep.llm import jobs, token_groups
+from cratekeep.llm import jaccard, jobs, token_groups
 from cratekeep.llm.jaccard import similarity_classes
 from cratekeep.llm.shingles import sole_holders
 from cratekeep.llm.token_groups import Member, TokenGroup
@@ -44,13 +44,24 @@ def drifting_corpus(seed: int) -> list[tuple]:
     return list(zip(generator.sample(range(800), len(texts)), texts))
 
 
-@pytest.mark.parametrize(("width", "percent", "members"), [(3, 90, 4), (5, 80, 256), (1, 50, 7)])
-def test_no_link_is_lost_or_invented_however_sets_are_grouped(crowded, monkeypatch, width, percent, members):
+@pytest.mark.parametrize(
+    ("width", "percent", "members", "counted"), [(3, 90, 4, True), (5, 80, 2, False), (1, 50, 7, True)]
+)
+def test_no_link_is_lost_or_invented_however_sets_are_grouped(crowded, monkeypatch, width, percent, members, counted):
     monkeypatch.setattr(token_groups, "MAX_MEMBERS", members)
     short = [(810, "Two words"), (811, "two\tWORDS "), (812, "words two"), (813, "É"), (814, "é")]
     docs = drifting_corpus(width) + short + awkward_rows()
-    result = similarity_classes(documents(crowded, docs), width, percent / 100)
-    same_rows(result, by_brute_force(docs, width, percent))
+    result = similarity_classes(documents(crowded, docs), width, percent / 100, counted)
+    same_rows(result, [row[: 3 + counted] for row in by_brute_force(docs, width, percent)])
+
+
+def test_connecting_many_near_copies_opens_about_one_pair_per_group(spark, monkeypatch):
+    monkeypatch.setattr(token_groups, "MAX_MEMBERS", 10)
+    opened, open_pairs, template = [], jaccard._open, prose(random.Random(2), 60)
+    monkeypatch.setattr(jaccard, "_open", lambda *given: opened.append(given[1].count()) or open_pairs(*given))
+    docs = documents(spark, [(number, f"{template} {number}") for number in range(1000)])
+    same_rows(similarity_classes(docs, count_links=False), [(number, 57, 0) for number in range(1000)])
+    assert sum(opened) < 120
 
 
 def test_the_threshold_itself_links_and_a_group_is_bounded_by_its_union():
