@@ -26,7 +26,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Texts without words resemble nothing and stay. Of rows that repeat an id one stays, and rows without an id all do.
     """
     docs = docs.select(*DOCUMENT_COLUMNS)
-    copies = stored(jaccard.similarity_classes(docs, 5, 0.8).where("doc_id <> component_id").select("doc_id"))
+    classes = jaccard.similarity_classes(docs, shingle_words=5, threshold=0.8, count_links=False)
+    copies = stored(classes.where("doc_id <> component_id").select("doc_id"))
     first = "row_number() OVER (PARTITION BY doc_id ORDER BY text DESC, lang, source, n_chars)"
     kept = docs.where("doc_id IS NOT NULL").withColumn("place", F.expr(first)).where("place = 1").drop("place")
     return kept.join(copies, "doc_id", "left_anti").unionByName(docs.where("doc_id IS NULL"))
