@@ -25,7 +25,7 @@ from cratekeep.operators.skew import HotKeys
 
 # Together 96 bits, so that even among a trillion units no two are likely to be confused.
 _DIGEST = ["digest", "digest_end"]
-_UNIT = "digest long, digest_end int, start int, end int, again boolean"
+_UNIT = "digest long, digest_end int, start int, end int, again boolean, passage boolean"
 _LAST_ID = (1 << 63) - 1
 
 
@@ -43,7 +43,7 @@ class Units:
     passage_words: int | None = 50
 
     def of(self, texts: pa.StringArray) -> list[np.ndarray]:
-        """For each unit: its text's index, its digest, its span, and whether that text has had it before."""
+        """For each unit: its text's index, its digest, its span, if that text had it before, if it is a passage."""
         words = Words(texts)
         lowered = pc.utf8_lower(words.vocabulary)
         hashes = batches.hash_strings(lowered)[words.ids]
@@ -52,10 +52,11 @@ class Units:
         if self.passage_words:
             found.append(self._passages(words, lanes))
         owner, digest, digest_end, start, end, again = map(np.concatenate, zip(*found))
+        passage = np.arange(len(owner)) >= len(found[0][0])
 
         trailing_bytes = np.flatnonzero(words.data & 0xC0 == 0x80)
         origin, start, end = (at - np.searchsorted(trailing_bytes, at) for at in (words.offsets[owner], start, end))
-        return [owner, digest.view(np.int64), digest_end.astype(np.int32), start - origin, end - origin, again]
+        return [owner, digest.view(np.int64), digest_end.astype(np.int32), start - origin, end - origin, again, passage]
 
     def _blocks(self, words: Words, lanes: tuple[np.ndarray, ...], word_chars: np.ndarray) -> list[np.ndarray]:
         """Lines or paragraphs, each with the line breaks that end it."""
@@ -92,8 +93,9 @@ class Units:
 
 
 def remove_repeats(docs: DataFrame, units: Units = Units(), rank: str | None = None) -> DataFrame:
-    """Per input row: ``doc_id``, the remaining ``text``, the spans ``removed`` from the original, ``removed_chars``.
+    """Per input row: ``doc_id``, the remaining ``text`` and the spans ``removed`` from the original.
 
+    ``removed_chars`` is their length, of which ``passage_chars`` lie in long passages of earlier documents.
     Documents are ranked by the expression ``rank``, nulls first, and then by id, a null id last. A line stays at its
     first place in the first document that has it; a passage stays throughout that document. Rows that tie, as
     repeated rows do, take nothing from each other. A null text stays null and an empty one empty.
@@ -119,7 +121,12 @@ def remove_repeats(docs: DataFrame, units: Units = Units(), rank: str | None = N
         .join(occurrences, repeated, _DIGEST, by="place, start")
         .where("again OR place > earliest")
         .groupBy(*row_key)
-        .agg(*columns(f"{spans.merged('collect_set(struct(start, end))')} AS removed"))
+        .agg(*columns("collect_set(struct(start, end, passage)) AS cuts"))
+        .selectExpr(
+            *row_key,
+            f"{spans.merged('cuts')} AS removed",
+            f"{_length(spans.merged('filter(cuts, cut -> cut.passage)'))} AS passage_chars",
+        )
     )
     return (
         rows.join(stored(cuts), row_key, "left")
@@ -128,6 +135,11 @@ def remove_repeats(docs: DataFrame, units: Units = Units(), rank: str | None = N
             "doc_id",
             f"{spans.masked('text', 'removed', '')} AS text",
             "removed",
-            "aggregate(removed, 0L, (total, span) -> total + span.end - span.start) AS removed_chars",
+            f"{_length('removed')} AS removed_chars",
+            "coalesce(passage_chars, 0) AS passage_chars",
         )
     )
+
+
+def _length(disjoint: str) -> str:
+    return f"aggregate({disjoint}, 0L, (total, span) -> total + span.end - span.start)"

@@ -31,8 +31,8 @@ def test_case_and_spacing_do_not_matter_and_offsets_are_those_of_the_original(sp
     shouted = "  " + NOTICE.upper().replace(" ", " \t")
     docs = documents(spark, [(2, f"é😀\n{shouted}\nYes.\nYes."), (1, f"{NOTICE}\nYes.\n{NOTICE}")])
     assert rows(remove_repeats(docs)) == [
-        (1, f"{NOTICE}\nYes.\n", [{"start": len(NOTICE) + 6, "end": 2 * len(NOTICE) + 6}], len(NOTICE)),
-        (2, "é😀\nYes.\nYes.", [{"start": 3, "end": len(shouted) + 4}], len(shouted) + 1),
+        (1, f"{NOTICE}\nYes.\n", [{"start": len(NOTICE) + 6, "end": 2 * len(NOTICE) + 6}], len(NOTICE), 0),
+        (2, "é😀\nYes.\nYes.", [{"start": 3, "end": len(shouted) + 4}], len(shouted) + 1, 0),
     ]
 
 
@@ -60,16 +60,16 @@ def test_a_long_passage_is_found_in_the_middle_of_a_line_and_a_short_one_is_left
 
 
 def test_awkward_rows_come_back_as_they_are(spark):
-    same_rows(remove_repeats(documents(spark, awkward_rows())), [(*row, [], 0) for row in awkward_rows()])
-    same_rows(remove_repeats(documents(spark, [(1, None)])), [(1, None, [], 0)])
+    same_rows(remove_repeats(documents(spark, awkward_rows())), [(*row, [], 0, 0) for row in awkward_rows()])
+    same_rows(remove_repeats(documents(spark, [(1, None)])), [(1, None, [], 0, 0)])
     same_rows(remove_repeats(documents(spark, [])), [])
 
 
 def test_the_spans_explain_what_is_left_of_the_sample_corpus(spark, data_root):
     originals = dict(stored_rows(data_root / "sf0.001", "documents", "doc_id", "text"))
     result = rows(jobs.without_repeats(spark, str(data_root / "sf0.001")))
-    assert len(result) == len(originals) and any(removed for _, _, removed, _ in result)
-    for number, text, removed, removed_chars in result:
+    assert len(result) == len(originals) and any(removed for *_, removed in result)
+    for number, text, removed, removed_chars, _ in result:
         left = originals[number]
         for span in reversed(removed):
             left = left[: span["start"]] + left[span["end"] :]
