@@ -93,8 +93,11 @@ class Library(Catalog):
         return cls(tables, conventions) if saved is None else cls(tables, conventions).with_catalog(saved)
 
     def replacing(self, **tables: DataFrame) -> "Library":
-        """The library that results when some input tables are exchanged."""
-        return Library(ChainMap(tables, self.tables), self.conventions)
+        """The library that results when some input tables are exchanged. The same listing is not measured twice."""
+        other = Library(ChainMap(tables, self.tables), self.conventions)
+        if "library_files" not in tables and "hot_folders" in vars(self):
+            other.hot_folders = self.hot_folders
+        return other
 
     def restricted_to(self, folders: DataFrame) -> "Excerpt":
         """The part of the library in some folders, each named once by ``album_path``."""

@@ -47,9 +47,9 @@ class Relocation:
     its entries. So there is no prefix join, and renaming a huge artist costs one row per folder, not per file.
     """
 
-    def __init__(self, files: DataFrame, renames: DataFrame):
+    def __init__(self, files: DataFrame, renames: DataFrame, hot_folders: HotKeys | None = None):
         self._files = files
-        self._hot_folders = HotKeys.of(files, "parent")
+        self._hot_folders = HotKeys.of(files, "parent") if hot_folders is None else hot_folders
         self._new_names = renames.selectExpr("path", f"{_NEW_NAME} AS new_name")
         ancestors = (
             materialize(files.select("parent").distinct())

@@ -127,7 +127,7 @@ class FullRepair:
 
     def _retag_and_rename(self, out: Draft, stage: str, before: Library, exceptions: DataFrame) -> None:
         """Apply a stage's tag changes, then its renames, which are free of collisions, and rebuild the catalog."""
-        relocation = Relocation(before.files, out[f"{stage}_file_changes"])
+        relocation = Relocation(before.files, out[f"{stage}_file_changes"], before.hot_folders)
         retagged = edits.edited_tags(before.tags, edits.tag_effects(out[f"{stage}_tag_changes"]))
         out.save_all(
             library_files=relocation.listing(),

@@ -50,12 +50,16 @@ class Storage:
         system, path = self._resolve(location)
         return system.getContentSummary(path).getLength()
 
+    def modified(self, location: str) -> int:
+        """When a file, or the list of a folder's entries, last changed."""
+        system, path = self._resolve(location)
+        return system.getFileStatus(path).getModificationTime()
+
     def stamp(self, location: str) -> str:
         """Text that changes when a file or folder is rewritten: its time, file count and bytes."""
         system, path = self._resolve(location)
         summary = system.getContentSummary(path)
-        modified = system.getFileStatus(path).getModificationTime()
-        return f"{location}:{modified}:{summary.getFileCount()}:{summary.getLength()}"
+        return f"{location}:{self.modified(location)}:{summary.getFileCount()}:{summary.getLength()}"
 
     def read_text(self, location: str) -> str:
         system, path = self._resolve(location)

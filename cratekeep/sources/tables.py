@@ -19,8 +19,8 @@ _READABLE_AS = {"int": "bigint", "timestamp_ntz": "timestamp"}
 
 _NO_FILES_YET = "UNABLE_TO_INFER_SCHEMA"
 
-# Stamps of the tables whose footers were found to match, so that each version is inspected only once.
-_verified: set[str] = set()
+# Place and time of the tables whose footers were found to match, so that each version is inspected only once.
+_verified: set[tuple[str, int]] = set()
 
 
 class SchemaMismatch(ValueError):
@@ -107,7 +107,7 @@ class InputTables(Mapping[str, DataFrame]):
 
     def _verify(self, name: str, location: str) -> None:
         """Stop on a mismatch: Spark would quietly read a missing column as nulls."""
-        stamp = self._storage.stamp(location)
+        stamp = location, self._storage.modified(location)
         if stamp in _verified:
             return
         try:
