@@ -23,7 +23,7 @@ from cratekeep.functions.sql import columns
 from cratekeep.llm import batches
 from cratekeep.llm.scratch import stored
 from cratekeep.llm.shingles import shingle_sets
-from cratekeep.llm.token_groups import GROUP_TYPE, MAX_TOKENS, Member, TokenGroup, least_reachable, partition
+from cratekeep.llm.token_groups import GROUP_TYPE, Member, TokenGroup, least_reachable, partition
 from cratekeep.operators.graphs import connected_components
 from cratekeep.operators.skew import HotKeys, balanced_join
 
@@ -92,7 +92,7 @@ def _groups(distinct: DataFrame, linkable: DataFrame, threshold: Fraction) -> Da
             linked = group.links_to(group, threshold)
             group.roots = least_reachable(linked, group.set_ids, group.set_ids)[0]
             ready.append((group.set_ids[0], group.to_cell(), linked @ group.copies - 1))
-            if (size := size + len(group.tokens)) > MAX_TOKENS:
+            if (size := size + group.tokens.nbytes) > batches.SLICE_BYTES:
                 yield zip(*ready)
                 ready, size = [], 0
         if ready:

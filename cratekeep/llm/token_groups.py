@@ -11,9 +11,11 @@ import pyarrow as pa
 
 from cratekeep.llm import batches
 
-# A group is closed at either size, so it always fits a task. One larger set is a group by itself.
+# A group is closed at this many members, tokens in all, or tokens that its first member lacks, so it always fits a
+# task. One larger set is a group by itself.
 MAX_MEMBERS = 256
-MAX_TOKENS = 1 << 17
+MAX_TOKENS = 1 << 21
+MAX_ADDED_TOKENS = 1 << 15
 
 GROUP_TYPE = "struct<set_ids array<long>, copies array<long>, roots array<long>, tokens array<long>, bits binary>"
 
@@ -96,13 +98,16 @@ class TokenGroup:
 
 
 def partition(members: Iterable[Member]) -> Iterator[TokenGroup]:
-    """Cut a sorted stream into groups of one family whose members share a third of their tokens with the first."""
-    group, size = [], 0
+    """Cut a sorted stream into groups of one family, in which each member and the first share a third of each other."""
+    group, tokens, added = [], 0, 0
     for member in members:
-        size += len(member.tokens)
-        if group and (len(group) == MAX_MEMBERS or size > MAX_TOKENS or not _resembles(member, group[0])):
+        size = len(member.tokens)
+        shared = _shared_tokens(member, group[0]) if group else size
+        tokens, added = tokens + size, added + size - shared
+        full = len(group) == MAX_MEMBERS or tokens > MAX_TOKENS or added > MAX_ADDED_TOKENS
+        if group and (full or 3 * shared < max(size, len(group[0].tokens))):
             yield TokenGroup.of(group)
-            group, size = [], len(member.tokens)
+            group, tokens, added = [], size, 0
         group.append(member)
     if group:
         yield TokenGroup.of(group)
@@ -119,7 +124,7 @@ def least_reachable(linked: np.ndarray, rows: np.ndarray, columns: np.ndarray) -
         rows = reached
 
 
-def _resembles(member: Member, first: Member) -> bool:
+def _shared_tokens(member: Member, first: Member) -> int:
     if member.family != first.family:
-        return False
-    return 3 * len(np.intersect1d(member.tokens, first.tokens, assume_unique=True)) >= len(member.tokens)
+        return 0
+    return len(np.intersect1d(member.tokens, first.tokens, assume_unique=True))
