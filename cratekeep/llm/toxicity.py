@@ -8,6 +8,7 @@ document's own fold; otherwise they would trust the learned terms far more than
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +45,7 @@ CLEAN_PRIOR = 2
 # The least weights of the three nested lexicons whose densities are measured.
 GRADES = (0.55, 0.75, 0.9)
 
+_CHANCE_GAIN = 8
 _EDGE_PUNCTUATION = ".,;:!?\"'()[]{}<>*#%&|_-¡¿«»“”„…"
 _COUNTED_CHARACTERS = (string.ascii_uppercase, string.punctuation, "!?")
 _OBFUSCATED = r"[a-z][013457@$!*._]+[a-z]|^[013457@$][a-z]{2}"
@@ -141,16 +143,16 @@ def fit(
 
     rows = materialize(batches.map_batches(examples, out_of_fold, "label double, fold int, _features array<double>"))
     rows = rows.coalesce(TRAINING_TASKS)
-    booster = GBTClassifier(
-        featuresCol="_vector", maxIter=trees, maxDepth=depth, maxBins=160, stepSize=0.3, minInstancesPerNode=3, seed=0
-    )
+    # With few examples, some style is always toxic by chance. A split has to gain more than chance would.
+    booster = GBTClassifier(featuresCol="_vector", maxIter=trees, maxDepth=depth, maxBins=160, seed=0)
+    booster.setMinInstancesPerNode(isqrt(min(sizes.values()))).setMinInfoGain(_CHANCE_GAIN / sum(sizes.values()))
     boosted = booster.fit(rows.where(f"fold < {FOLDS - 1}").withColumn("_vector", array_to_vector("_features")))
     boosted.setProbabilityCol("_probability").setRawPredictionCol("").setPredictionCol("")
 
-    # The two corners keep the curve rising even if the calibration fold is tiny or of one class.
-    corners = docs.sparkSession.range(2, numPartitions=1).selectExpr("double(id) AS label", "double(id) AS _raw")
+    # A few points on the diagonal leave scores as they are wherever the calibration fold has little to say.
+    diagonal = docs.sparkSession.range(41, numPartitions=1).selectExpr("id / 40 AS label", "id / 40 AS _raw")
     unseen = _uncalibrated(boosted, rows.where(f"fold = {FOLDS - 1}")).select("label", "_raw")
-    calibration = IsotonicRegression(featuresCol="_raw", predictionCol="score").fit(unseen.unionByName(corners))
+    calibration = IsotonicRegression(featuresCol="_raw", predictionCol="score").fit(unseen.unionByName(diagonal))
     whole = replace(lexicon, weights=lexicon.weights[-1:])
     return ToxicityModel(sizes[1] / sum(sizes.values()), whole, boosted, calibration)
 
@@ -161,7 +163,7 @@ def _uncalibrated(trees: GBTClassificationModel, rows: DataFrame) -> DataFrame:
 
 
 def _in_folds(sample: DataFrame) -> DataFrame:
-    """``label``, ``fold`` and ``text``, each class dealt evenly over the folds.
+    """``label``, ``fold`` and ``text`` of one document per family.
 
     Near copies mostly share their least shingle and then count once, or all their rare words would look telling.
     """
@@ -174,13 +176,12 @@ def _in_folds(sample: DataFrame) -> DataFrame:
         np.minimum.at(least, words.owner[whole], shingles[whole])
         return [least.view(np.int64)]
 
-    signed = materialize(batches.map_texts(sample, least_shingles, "family long", ("doc_id", "label", "text")))
-    folds = (
-        signed.groupBy("label", "family")
-        .agg(F.min("doc_id").alias("doc_id"))
-        .selectExpr("doc_id", f"(row_number() OVER (PARTITION BY label ORDER BY family) - 1) % {FOLDS} AS fold")
+    return (
+        batches.map_texts(sample, least_shingles, "family long", ("label", "text"))
+        .groupBy("label", "family")
+        .agg(F.max("text").alias("text"))
+        .selectExpr("label", f"int(pmod(family, {FOLDS})) AS fold", "text")
     )
-    return signed.join(F.broadcast(folds), "doc_id").select("label", "fold", "text")
 
 
 def _learn_lexicon(examples: DataFrame, insults: Sequence[str], max_terms: int) -> Lexicon:
