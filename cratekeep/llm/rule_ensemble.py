@@ -9,7 +9,8 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from math import log
 
-from pyspark.ml.classification import DecisionTreeClassificationModel, LogisticRegression, RandomForestClassifier
+import numpy as np
+from pyspark.ml.classification import DecisionTreeClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ from cratekeep.llm.corpus import MAX_TRAINING_ROWS, TRAINING_TASKS, labelled_sam
 from cratekeep.llm.text_statistics import FEATURES, Condition, Rule, text_statistics
 from cratekeep.sources.workspace import materialize
 
+_MAX_STEPS = 10_000
+_TOLERANCE = 1e-6
 _BRANCH = re.compile(r"^  ( *)(?:If|Else) \(feature (\d+) (<=|>) (\S+)\)$", re.MULTILINE)
 
 
@@ -54,7 +57,7 @@ def fit(
     max_rows: int = MAX_TRAINING_ROWS,
     trees: int = 16,
     depth: int = 3,
-    penalty: float = 0.002,
+    penalty: float = 0.001,
 ) -> RuleEnsemble:
     """Learn from at most ``max_rows`` of the ``labels`` (``doc_id``, ``label``; 1 is good).
 
@@ -70,14 +73,39 @@ def fit(
 
     forest = RandomForestClassifier(
         numTrees=trees, maxDepth=depth, maxBins=160, minInstancesPerNode=2, bootstrap=False, seed=0
-    ).fit(_as_vectors(examples, [examples[name] for name in FEATURES]))
-    rules = sorted({rule for tree in forest.trees for rule in tree_paths(tree)})
+    ).fit(examples.select("label", array_to_vector(F.array(*FEATURES)).alias("features")))
+    rules = sorted({rule for tree in forest.trees for rule in tree_paths(tree)}, key=lambda r: (len(r.conditions), r))
     if not rules:
         return prior
-    lasso = LogisticRegression(regParam=penalty, elasticNetParam=1.0, maxIter=60, tol=1e-4)
-    fitted = lasso.fit(_as_vectors(examples, [rule.holds(examples) for rule in rules]))
-    weights = zip(rules, fitted.coefficients.toArray().tolist())
-    return RuleEnsemble(fitted.intercept, {rule: weight for rule, weight in weights if weight})
+
+    # Examples on which the same rules hold are alike to the regression, and few such patterns occur.
+    outcomes = F.array(*(rule.holds(examples) for rule in rules)).alias("holds")
+    patterns = examples.groupBy(outcomes, "label").count().orderBy("holds", "label").take(max_rows)
+    holds, good, counts = (np.array(column, float) for column in zip(*patterns))
+    # Of rules that agree on every example, only the shortest competes.
+    different = np.sort(np.unique(holds, axis=1, return_index=True)[1])
+    intercept, weights = lasso_logistic(holds[:, different], good, counts / counts.sum(), penalty)
+    return RuleEnsemble(intercept, {rules[at]: weight for at, weight in zip(different, weights.tolist()) if weight})
+
+
+def lasso_logistic(x: np.ndarray, y: np.ndarray, shares: np.ndarray, penalty: float) -> tuple[float, np.ndarray]:
+    """The intercept and weights with the least mean log loss plus ``penalty`` times the absolute weights.
+
+    This is accelerated proximal gradient descent (Beck and Teboulle, 2009); centring allows it longer steps.
+    """
+    means = shares @ x
+    design = np.column_stack([np.ones(len(x)), x - means])
+    step = 4 / np.linalg.eigvalsh(design.T @ (design * shares[:, None]))[-1]
+    shrink = step * penalty * (np.arange(design.shape[1]) > 0)
+    weights = ahead = np.zeros(design.shape[1])
+    for turn in range(_MAX_STEPS):
+        errors = (1 + np.tanh(design @ ahead / 2)) / 2 - y
+        moved = ahead - step * ((shares * errors) @ design)
+        previous, weights = weights, moved - np.clip(moved, -shrink, shrink)
+        if np.abs(weights - ahead).max() < _TOLERANCE * step:
+            break
+        ahead = weights + turn / (turn + 3) * (weights - previous)
+    return float(weights[0] - means @ weights[1:]), weights[1:]
 
 
 def tree_paths(tree: DecisionTreeClassificationModel) -> list[Rule]:
@@ -89,7 +117,3 @@ def tree_paths(tree: DecisionTreeClassificationModel) -> list[Rule]:
         tightest = {(step.feature, step.above): step for step in path}
         rules.append(Rule(tuple(sorted(tightest.values()))))
     return rules
-
-
-def _as_vectors(examples: DataFrame, values: Sequence[Column]) -> DataFrame:
-    return examples.select("label", array_to_vector(F.array(*values).cast("array<double>")).alias("features"))

@@ -52,6 +52,16 @@ def test_the_ensemble_separates_the_classes_and_scores_every_row(spark, examples
     assert model.score(documents(spark, [])).isEmpty()
 
 
+def test_the_lasso_meets_its_optimality_conditions_and_drops_idle_rules():
+    generator = np.random.default_rng(15)
+    holds = (generator.random((4000, 20)) < 0.3).astype(float)
+    good = generator.random(4000) < 1 / (1 + np.exp(1 - 3 * holds[:, 0] + 2 * holds[:, 1]))
+    intercept, weights = rule_ensemble.lasso_logistic(holds, good, np.full(4000, 1 / 4000), 0.01)
+    slopes = holds.T @ (1 / (1 + np.exp(-intercept - holds @ weights)) - good) / 4000
+    assert np.flatnonzero(weights).tolist() == [0, 1]
+    assert slopes[:2] == pytest.approx([-0.01, 0.01], abs=1e-4) and np.abs(slopes[2:]).max() < 0.01
+
+
 def test_an_ensemble_is_the_sum_of_its_rules(spark):
     long, plain = Condition("n_words", True, 2), Condition("symbol_share", False, 0)
     model = rule_ensemble.RuleEnsemble(-1.0, {Rule((long,)): 1.0, Rule((long, plain)): 2.0})
