@@ -98,6 +98,9 @@ def test_a_clean_library_still_gets_a_summary_and_a_sheet(spark, tmp_path):
 
 def repeated_chain(shelf: Shelf, folder: Path) -> list[tuple]:
     """Five passes of the chain's SQL over a library that is really retagged and renamed in between."""
+    # A stale tag row belongs to no track, and must not become a second one when a file moves to its path.
+    listed = {row["path"] for row in shelf.tables["library_files"]}
+    shelf.tables["raw_tags"] = [row for row in shelf.tables["raw_tags"] if row["path"] in listed]
     original = {row["path"]: row["path"] for row in shelf.tables["raw_tags"]}
     history: dict[str, list] = {}
     for number in range(1, 6):
