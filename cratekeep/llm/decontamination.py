@@ -3,7 +3,7 @@
 The corpus is cut into segments of a few megabytes, and the index has one row per segment and term with that term's
 positions. So even the commonest word has no long list, and one stored index serves any number of benchmarks.
 A window of benchmark words goes only to the segments that hold its rarest term. There the lists of its terms are
-intersected, rarest first, each shifted by the term's place in the window. Neither side is collected or broadcast.
+intersected, rarest first, each shifted by the term's place in the window.
 """
 
 import string
@@ -29,6 +29,7 @@ WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]++"
 SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 
 SEGMENT_BYTES = 6 << 20
+BROADCAST_BYTES = 32 << 20
 
 # A task searches one segment for about this many windows, following about this many occurrences at a time.
 WINDOWS_PER_BLOCK = 100_000
@@ -79,19 +80,29 @@ class PositionalIndex:
         return self.rows.where("n_words IS NOT NULL").select(*_DOCUMENT_KEY, "doc_id", "n_words")
 
     def search(
-        self, items: DataFrame, window: int = 10, slop: int = 0, windows_per_block: int = WINDOWS_PER_BLOCK
+        self,
+        items: DataFrame,
+        window: int = 10,
+        slop: int = 0,
+        windows_per_block: int = WINDOWS_PER_BLOCK,
+        broadcast_bytes: int = BROADCAST_BYTES,
     ) -> DataFrame:
         """The passages that hold ``window`` consecutive words of an item's ``text``, or all of a shorter one.
 
         Gives the document, ``item_id`` as text and the word offsets ``start`` and ``end``; overlapping occurrences
         are joined. In an ``exact`` passage the words are adjacent. In any other they are in order, with up to
         ``slop`` further words among them. Items without an id or without words match nothing.
+
+        If the items' distinct words fit into ``broadcast_bytes``, only their postings are shuffled. Otherwise all are,
+        with the common terms split over tasks.
         """
         windows = stored(_windows(items, window))
         blocks = max(1, -(-windows.count() // windows_per_block))
         windows = windows.withColumn("block", F.expr(f"pmod(xxhash64(item_id, part), {blocks})"))
         uses = windows.selectExpr("window_id", "block", "explode(array_distinct(terms)) AS term")
         wanted = stored(uses.select("term", "block").distinct())
+        fits = (wanted.agg(F.sum(F.octet_length("term") + 32)).first()[0] or 0) <= broadcast_bytes
+        wanted = F.broadcast(wanted) if fits else wanted
 
         present = stored(self.postings.drop("positions").join(wanted, "term", "left_semi"))
         frequencies = stored(present.groupBy("term").agg(F.sum("frequency").alias("frequency")))
@@ -104,7 +115,7 @@ class PositionalIndex:
         asked = common.join(present, windows.join(rarest, "window_id"), "term", by="segment")
         asked = asked.select("segment", "block", "item_id", "terms")
         borders = self.documents.selectExpr("*", f"explode(sequence(0L, {blocks - 1})) AS block")
-        entries = common.join(self.postings, wanted, "term", by="segment")
+        entries = (HotKeys() if fits else common).join(self.postings, wanted, "term", by="segment")
         entries = entries.unionByName(borders, allowMissingColumns=True)
         sides = [rows.toDF(*rows.columns).groupBy("segment", "block") for rows in (entries, asked)]
         return sides[0].cogroup(sides[1]).applyInArrow(lambda left, right: _search(left, right, slop), _FOUND_DDL)

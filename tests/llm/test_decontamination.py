@@ -37,8 +37,8 @@ def by_brute_force(docs: list[tuple], items: list[tuple], size: int, slop: int)
     return result
 
 
-@pytest.mark.parametrize("slop", [0, 2])
-def test_many_segments_and_blocks_find_what_a_plain_scan_finds(crowded, slop):
+@pytest.mark.parametrize(("slop", "broadcast_bytes"), [(0, 0), (2, 10_000)])
+def test_many_segments_and_blocks_find_what_a_plain_scan_finds(crowded, slop, broadcast_bytes):
     generator = random.Random(13)
 
     def babble(size: int) -> str:
@@ -48,7 +48,7 @@ def test_many_segments_and_blocks_find_what_a_plain_scan_finds(crowded, slop):
     items = [(number, babble(3 + number % 9)) for number in range(14)]
     items += [items[3], (20, None), (21, "?!"), (None, "a"), (22, "a word that no text has"), (23, "HAS no-id")]
     index = PositionalIndex.build(documents(crowded, docs), segment_bytes=900)
-    passages = index.search(frame(crowded, ITEMS, items), window=5, slop=slop, windows_per_block=25)
+    passages = index.search(frame(crowded, ITEMS, items), 5, slop, 25, broadcast_bytes)
     same_rows(contamination(index, passages), by_brute_force(docs, items, 5, slop))
 
 
