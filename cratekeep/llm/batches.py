@@ -24,7 +24,14 @@ def map_batches(
     """``mapInArrow`` for a generator that yields plain lists of columns."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow = to_arrow_schema(struct)
-    return rows.mapInArrow(lambda batches: (pa.record_batch(list(out), schema=arrow) for out in work(batches)), struct)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for columns in work(batches):
+            yield pa.record_batch(list(columns), schema=arrow)
+        # Workers are reused, and would otherwise carry this operator's peak into the next one.
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(run, struct)
 
 
 def map_texts(
