@@ -91,7 +91,7 @@ class PositionalIndex:
 
         Gives the document, ``item_id`` as text and the word offsets ``start`` and ``end``; overlapping occurrences
         are joined. In an ``exact`` passage the words are adjacent. In any other they are in order, with up to
-        ``slop`` further words among them. Items without an id or without words match nothing.
+        ``slop`` further words among them. An item without words matches nothing; one without an id does match.
 
         If the items' distinct words fit into ``broadcast_bytes``, only their postings are shuffled. Otherwise all are,
         with the common terms split over tasks.
@@ -126,6 +126,7 @@ def contamination(index: PositionalIndex, passages: DataFrame) -> DataFrame:
 
     ``n_hit`` of its ``n_words`` lie in an exact passage, and it is ``contaminated`` if any does. ``item_ids`` are the
     items of those passages and ``near_item_ids`` the items that match only by proximity, both sorted as text.
+    An item without an id hits words like any other, but is in neither list.
     """
     earlier = "PARTITION BY segment, first_position ORDER BY start ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     totals = (
@@ -154,8 +155,7 @@ def _windows(items: DataFrame, window: int) -> DataFrame:
     lowered = f"translate(text, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
     places = f"sequence(1, greatest(size(words) - {window - 1}, 1))"
     return (
-        items.where("item_id IS NOT NULL")
-        .selectExpr("string(item_id) AS item_id", f"regexp_extract_all({lowered}, {literal(WORD)}, 0) AS words")
+        items.selectExpr("string(item_id) AS item_id", f"regexp_extract_all({lowered}, {literal(WORD)}, 0) AS words")
         .where("size(words) > 0")
         .selectExpr("item_id", f"posexplode(transform({places}, at -> slice(words, at, {window}))) AS (place, terms)")
         .groupBy("item_id", "terms")
@@ -184,7 +184,7 @@ def _search(entries: pa.Table, windows: pa.Table, slop: int) -> pa.Table:
     postings = entries.filter(entries["term"].is_valid())
     lists = _PostingLists(*batches.unpack(postings["positions"], np.int32))
     firsts = docs["first_position"].to_numpy()
-    items = windows["item_id"].combine_chunks().dictionary_encode()
+    items = windows["item_id"].combine_chunks().dictionary_encode(null_encoding="encode")
     phrases = windows["terms"].combine_chunks()
     lengths = phrases.value_lengths().to_numpy()
 

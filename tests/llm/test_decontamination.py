@@ -19,10 +19,10 @@ def words_of(text: str | None) -> list[bytes]:
 
 def by_brute_force(docs: list[tuple], items: list[tuple], size: int, slop: int) -> list[tuple]:
     windows = {}
-    for item, words in ((item, words_of(text)) for item, text in items if item is not None and words_of(text)):
+    for item, words in ((item, words_of(text)) for item, text in items if words_of(text)):
         for at in range(max(len(words) - size, 0) + 1):
             windows.setdefault(words[at], []).append((str(item), words[at : at + size]))
-    result = []
+    result, named = [], {str(item) for item, _ in items if item is not None}
     for number, text in docs:
         words, hit, exact, near = words_of(text), set(), set(), set()
         for at, word in enumerate(words):
@@ -33,7 +33,7 @@ def by_brute_force(docs: list[tuple], items: list[tuple], size: int, slop: int)
                     exact.add(item)
                 elif all(term in stretch for term in window):
                     near.add(item)
-        result.append((number, len(words), len(hit), sorted(exact), sorted(near - exact), bool(hit)))
+        result.append((number, len(words), len(hit), sorted(exact & named), sorted(near & named - exact), bool(hit)))
     return result
 
 
@@ -59,6 +59,12 @@ def test_passages_have_word_offsets_and_never_span_two_documents(spark):
     assert rows(passages, "doc_id", "item_id", "start", "end", "exact") == [(3, "9", 2, 6, True), (4, "9", 0, 4, False)]
 
 
+def test_an_item_without_an_id_still_contaminates(spark):
+    index = PositionalIndex.build(documents(spark, [(1, "x one two"), (2, "two one")]))
+    passages = index.search(frame(spark, ITEMS, [(None, "one two")]))
+    same_rows(contamination(index, passages), [(1, 3, 2, [], [], True), (2, 2, 0, [], [], False)])
+
+
 @pytest.mark.parametrize(("docs", "items"), [([], [(1, "a")]), ([(1, "a")], []), ([(1, None)], [(1, "a")])])
 def test_an_empty_side(spark, docs, items):
     index = PositionalIndex.build(documents(spark, docs))
