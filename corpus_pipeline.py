@@ -36,11 +36,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold ten consecutive words of a benchmark item, or all of a shorter one.
 
-    Rows that share an id, or that have none, stay or go together.
+    Each row is judged by its own text, also if it has no id or shares one.
     """
-    passages = decontamination.PositionalIndex.build(docs).search(read_table(spark, sf_dir, "benchmark"))
-    leaked = stored(passages.selectExpr("doc_id AS leaked_id").distinct())
-    return docs.select(*DOCUMENT_COLUMNS).join(leaked, F.expr("doc_id <=> leaked_id"), "left_anti")
+    keyed = docs.select(*DOCUMENT_COLUMNS, F.xxhash64("doc_id", "text").alias("row_key"))
+    index = decontamination.PositionalIndex.build(keyed.selectExpr("row_key AS doc_id", "text"))
+    passages = index.search(read_table(spark, sf_dir, "benchmark"))
+    leaked = stored(passages.selectExpr("doc_id AS row_key").distinct())
+    return keyed.join(leaked, "row_key", "left_anti").select(*DOCUMENT_COLUMNS)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
