@@ -10,9 +10,9 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from cratekeep.llm.corpus import DOCUMENT_COLUMNS, tokenizer_file
+from cratekeep.llm.corpus import DOCUMENT_COLUMNS, read_table, tokenizer_file
 from cratekeep.llm.jobs import BPE_FILE
-from tests.llm.corpora import CLASHING, awkward_rows, prose, stored_rows
+from tests.llm.corpora import CLASHING, awkward_rows, prose, same_rows, stored_rows
 from tests.results import rows
 
 TOXIC, ORIGINAL, COPY, NEAR_COPY, LEAK, SECRET = range(1000, 1006)
@@ -73,5 +73,13 @@ def test_no_id_comes_twice_and_a_row_without_one_is_kept(stages):
     assert len(ids) == len(set(ids)) and None in ids
 
 
+def test_a_leak_does_not_take_along_clean_rows_with_its_id_or_without_one(spark, data_root, tmp_path):
+    source = data_root / "sf0.001"
+    leak, clean = stored_rows(source, "benchmark", "text")[0][0], [(1, "clean"), (None, "clean too"), (None, None)]
+    folder = corpus_with(source, tmp_path, [(1, leak), (None, leak), *clean], keep=0)
+    kept = corpus_pipeline.drop_contaminated(spark, read_table(spark, folder, "documents"), folder)
+    same_rows(kept.select("doc_id", "text"), clean)
+
+
 def test_an_empty_corpus(spark, data_root, tmp_path):
     assert corpus_pipeline.run(spark, corpus_with(data_root / "sf0.001", tmp_path, [], keep=0)).isEmpty()
