@@ -8,9 +8,9 @@
 4. An opened group yields link counts and a spanning forest, never the pairs, and the forests are joined into
    components.
 
-How sets are grouped affects only the cost, and exact copies cost nothing extra. Counting the links among n different
-near copies takes about (n / 256) squared small matrix products, spread over all tasks. Merely connecting them takes
-about n / 256.
+How sets are grouped affects only the cost, and exact copies cost nothing extra. Connecting n different near copies
+opens about n / 256 groups. So does counting their links, if they are so close to their original that all must link
+with each other. A group with a looser copy has to meet every other group of the family, spread over all tasks.
 """
 
 from fractions import Fraction
@@ -53,7 +53,7 @@ def similarity_classes(
     )
     groups = stored(_groups(distinct, linkable, least))
     probes = stored(_probes(groups, least))
-    opened = _open(groups, _pairs(probes, probes), least) if count_links else _open_to_connect(groups, probes, least)
+    opened = (_open_to_count if count_links else _open_to_connect)(groups, probes, least)
 
     per_set = (
         groups.selectExpr("inline(arrays_zip(group.set_ids, group.roots, links)) AS (set_id, root, inside)")
@@ -129,12 +129,21 @@ def _probes(groups: DataFrame, threshold: Fraction) -> DataFrame:
     return per_member.groupBy("token", "frequency", "group_id", "root").agg(*columns(*_SIZES))
 
 
-def _pairs(probes: DataFrame, others: DataFrame) -> DataFrame:
-    """The pairs of groups, one from each table, that have a probe in common and members of fitting sizes."""
-    one, other = (side.groupBy("token", "frequency", "group_id").agg(*columns(*_SIZES)) for side in (probes, others))
-    other = other.selectExpr("token", "struct(group_id, size, greatest_partner) AS other")
+def _pairs(probes: DataFrame, hot: HotKeys) -> DataFrame:
+    """The pairs of groups in which members of fitting sizes, but not of one ``cluster``, have a probe in common.
+
+    One of two such members lies outside the probe's largest cluster, so that cluster is never paired with itself.
+    """
+    sizes = probes.groupBy("token", "cluster").count()
+    largest = sizes.groupBy("token").agg(*columns("max_by(cluster, struct(count, cluster)) AS largest"))
+    strays = stored(hot.join(probes, largest, "token", by="root").where("cluster <> largest"))
+
+    summary = columns(*_SIZES, "if(min(cluster) = max(cluster), min(cluster), NULL) AS cluster")
+    one, other = (side.groupBy("token", "frequency", "group_id").agg(*summary) for side in (strays, probes))
+    other = other.selectExpr("token", "struct(group_id, size, greatest_partner, cluster) AS other")
     met = HotKeys.of(one, "token", weight="frequency").join(one, other, "token", by="group_id", expanding=True)
-    return _each_once(met.where("size <= other.greatest_partner AND other.size <= greatest_partner"), "other.group_id")
+    fitting = met.where("size <= other.greatest_partner AND other.size <= greatest_partner")
+    return _each_once(fitting.where("(cluster = other.cluster) IS NOT TRUE"), "other.group_id")
 
 
 def _each_once(pairs: DataFrame, other: str) -> DataFrame:
@@ -155,12 +164,50 @@ def _open_to_connect(groups: DataFrame, probes: DataFrame, threshold: Fraction)
     spokes = _each_once(viable, "hub")
     at_hubs = _open(groups, spokes, threshold)
 
-    labelled = viable.join(_components(at_hubs), "root", "left")
-    labelled = labelled.withColumn("component", F.coalesce("component", "root"))
-    sizes = labelled.groupBy("token", "component").count()
-    largest = sizes.groupBy("token").agg(*columns("max_by(component, struct(count, component)) AS largest"))
-    strays = stored(hot.join(labelled, largest, "token", by="root").where("component <> largest"))
-    return at_hubs.unionByName(_open(groups, _pairs(strays, viable).subtract(spokes), threshold))
+    labelled = viable.join(_components(at_hubs), "root", "left").withColumn("cluster", F.coalesce("component", "root"))
+    return at_hubs.unionByName(_open(groups, _pairs(labelled, hot).subtract(spokes), threshold))
+
+
+def _open_to_count(groups: DataFrame, probes: DataFrame, threshold: Fraction) -> DataFrame:
+    """All links between groups, in the form of ``_open``. Those within a clique are added up without opening it."""
+    hot = HotKeys.of(probes, "token")
+    close = stored(_cliques(groups, probes, hot, threshold))
+    totals = close.groupBy("centre_id").agg(*columns("min(root) AS reached", "sum(documents) AS total"))
+    close = stored(balanced_join(close, totals, "centre_id", by="group_id", weight="size(set_ids)"))
+    within = close.selectExpr("explode(set_ids) AS set_id", "root", "reached", "total - documents AS links")
+
+    labelled = probes.join(close.select("group_id", "reached"), "group_id", "left")
+    labelled = labelled.withColumn("cluster", F.coalesce("reached", "group_id"))
+    return within.unionByName(_open(groups, _pairs(labelled, hot), threshold))
+
+
+def _cliques(groups: DataFrame, probes: DataFrame, hot: HotKeys, threshold: Fraction) -> DataFrame:
+    """The groups that surround the core of their centre, which is the fullest group that has one of their probes.
+
+    All sets with one ``centre_id`` link with each other. Gives each group's ``set_ids``, ``root`` and ``documents``.
+    """
+    held = probes.select("token", "group_id")
+    fullness = groups.selectExpr("group_id", "struct(size(links), group_id) AS centre")
+    fullest = held.join(fullness, "group_id").groupBy("token").agg(F.max("centre").alias("centre"))
+    offered = hot.join(held, fullest, "token", by="group_id")
+    centres = stored(offered.groupBy("group_id").agg(*columns("max(centre).group_id AS centre_id")))
+
+    def keep_close(parts):
+        for part in parts:
+            found = []
+            for cells in zip(part["group"], part["centre"]):
+                group, centre = map(TokenGroup.from_cell, cells)
+                if group.surrounds(centre.core(), threshold):
+                    ids = group.set_ids
+                    found.append((ids[0], centre.set_ids[0], ids, group.roots[0], group.copies.sum()))
+            if found:
+                yield zip(*found)
+
+    popular = HotKeys.of(centres, "centre_id", weight=_PAIR_WEIGHT)
+    cells = groups.selectExpr("group_id AS centre_id", "group AS centre")
+    loaded = popular.join(centres.join(groups, "group_id"), cells, "centre_id", by="group_id", expanding=True)
+    schema = "group_id long, centre_id long, set_ids array<long>, root long, documents long"
+    return batches.map_batches(loaded.select("group", "centre"), keep_close, schema)
 
 
 def _components(opened: DataFrame) -> DataFrame:

@@ -76,6 +76,20 @@ class TokenGroup:
             if len(at := own[places]):
                 yield np.stack(np.broadcast_arrays(self.tokens[at], frequencies[at], root, size, greatest))
 
+    def core(self) -> np.ndarray:
+        """The tokens that most members have, which among near copies are those of their original."""
+        return self.tokens[2 * self.holds.sum(0) > len(self.holds)]
+
+    def surrounds(self, core: np.ndarray, threshold: Fraction) -> bool:
+        """Whether every member is so close to ``core`` that it links with any other set which is.
+
+        Two sets share at least the tokens of the core that neither lacks. If each uses up no more than half of
+        what the threshold allows, that is enough.
+        """
+        held = self.holds[:, np.isin(self.tokens, core, assume_unique=True)].sum(1)
+        assured = (2 * held - len(core)) * (threshold.numerator + threshold.denominator)
+        return bool((assured >= 2 * threshold.numerator * self.holds.sum(1)).all())
+
     def links_to(self, other: Self, threshold: Fraction) -> np.ndarray:
         """Which members are linked with which of ``other``.
 

@@ -4,6 +4,8 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from cratekeep.llm import jaccard, jobs, token_groups
 from cratekeep.llm.jaccard import similarity_classes
@@ -58,12 +60,42 @@ def test_no_link_is_lost_or_invented_however_sets_are_grouped(crowded, monkeypat
 def test_connecting_many_near_copies_opens_about_one_pair_per_group(spark, monkeypatch):
     monkeypatch.setattr(token_groups, "MAX_MEMBERS", 10)
     opened, open_pairs, template = [], jaccard._open, prose(random.Random(2), 60)
-    monkeypatch.setattr(jaccard, "_open", lambda *given: opened.append(given[1].count()) or open_pairs(*given))
+    monkeypatch.setattr(jaccard, "_open", lambda *args: opened.append(args[1].count()) or open_pairs(*args))
     docs = documents(spark, [(number, f"{template} {number}") for number in range(1000)])
     same_rows(similarity_classes(docs, count_links=False), [(number, 57, 0) for number in range(1000)])
     assert sum(opened) < 120
 
 
+def test_the_links_of_close_copies_are_counted_without_opening_their_pairs(crowded, monkeypatch):
+    monkeypatch.setattr(token_groups, "MAX_MEMBERS", 10)
+    generator, opened, open_pairs = random.Random(3), [], jaccard._open
+    monkeypatch.setattr(jaccard, "_open", lambda *args: opened.append(args[1].count()) or open_pairs(*args))
+    original = prose(generator, 150).split()
+
+    def edited(places: int) -> str:
+        changed = generator.sample(range(len(original)), places)
+        return " ".join(prose(generator, 1) if at in changed else word for at, word in enumerate(original))
+
+    close = [edited(1) for _ in range(500)]
+    docs = list(enumerate([*close, *close[:20], edited(2), edited(3)]))
+    same_rows(similarity_classes(documents(crowded, docs), 3, 0.9), by_brute_force(docs, 3, 90))
+    # Only the groups of the two looser copies meet the fifty or so others; all pairs would be over 1200.
+    assert sum(opened) < 130
+
+
+@settings(deadline=None, database=None, max_examples=500)
+@given(st.lists(st.sets(st.integers(0, 29), max_size=5), min_size=2, max_size=6), st.integers(5, 10))
+def test_any_two_sets_that_surround_a_core_are_linked(edits, tenths):
+    core, threshold = set(range(20)), Fraction(tenths, 10)
+
+    def surrounds(tokens: set) -> bool:
+        return TokenGroup.of([Member(0, 0, 1, np.array(sorted(tokens)))]).surrounds(np.arange(20), threshold)
+
+    assert surrounds(core)
+    for one, other in combinations(filter(surrounds, (core ^ edit for edit in edits)), 2):
+        assert Fraction(len(one & other), len(one | other)) >= threshold
+
+
 def test_the_threshold_itself_links_and_a_group_is_bounded_by_its_union():
     def group(*sets):
         return TokenGroup.of([Member(0, number, 1, np.array(tokens)) for number, tokens in enumerate(sets)])
