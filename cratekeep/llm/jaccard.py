@@ -29,7 +29,7 @@ from cratekeep.operators.skew import HotKeys, balanced_join
 
 _SIZES = ("min(size) AS size", "max(greatest_partner) AS greatest_partner")
 
-# Opening a pair of groups costs about as much as joining this many ordinary rows.
+# Opening a pair of groups, to which any probe may lead, costs about as much as joining this many ordinary rows.
 _PAIR_WEIGHT = "500"
 
 
@@ -53,7 +53,8 @@ def similarity_classes(
     )
     groups = stored(_groups(distinct, linkable, least))
     probes = stored(_probes(groups, least))
-    opened = (_open_to_count if count_links else _open_to_connect)(groups, probes, least)
+    hot = HotKeys.of(probes, "token", weight=_PAIR_WEIGHT)
+    opened = (_open_to_count if count_links else _open_to_connect)(groups, probes, hot, least)
 
     per_set = (
         groups.selectExpr("inline(arrays_zip(group.set_ids, group.roots, links)) AS (set_id, root, inside)")
@@ -151,13 +152,12 @@ def _each_once(pairs: DataFrame, other: str) -> DataFrame:
     return ordered.where("one_id < other_id").distinct()
 
 
-def _open_to_connect(groups: DataFrame, probes: DataFrame, threshold: Fraction) -> DataFrame:
+def _open_to_connect(groups: DataFrame, probes: DataFrame, hot: HotKeys, threshold: Fraction) -> DataFrame:
     """Open only the pairs that can change the components.
 
     First each group meets the hub of each probe: the group whose member has the fewest rarer tokens, as the original
     of many near copies does. After that, a probe can join components only through holders outside its largest one.
     """
-    hot = HotKeys.of(probes, "token")
     hub = "max_by(group_id, struct(greatest_partner / size, group_id)) AS hub"
     hubs = probes.groupBy("token").agg(*columns(hub, "min(size) AS least_size", "count(*) AS holders"))
     viable = stored(hot.join(probes, hubs, "token", by="root").where("holders > 1 AND greatest_partner >= least_size"))
@@ -168,9 +168,8 @@ def _open_to_connect(groups: DataFrame, probes: DataFrame, threshold: Fraction)
     return at_hubs.unionByName(_open(groups, _pairs(labelled, hot).subtract(spokes), threshold))
 
 
-def _open_to_count(groups: DataFrame, probes: DataFrame, threshold: Fraction) -> DataFrame:
+def _open_to_count(groups: DataFrame, probes: DataFrame, hot: HotKeys, threshold: Fraction) -> DataFrame:
     """All links between groups, in the form of ``_open``. Those within a clique are added up without opening it."""
-    hot = HotKeys.of(probes, "token")
     close = stored(_cliques(groups, probes, hot, threshold))
     totals = close.groupBy("centre_id").agg(*columns("min(root) AS reached", "sum(documents) AS total"))
     close = stored(balanced_join(close, totals, "centre_id", by="group_id", weight="size(set_ids)"))
