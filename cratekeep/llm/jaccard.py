@@ -10,7 +10,8 @@
 
 How sets are grouped affects only the cost, and exact copies cost nothing extra. Connecting n different near copies
 opens about n / 256 groups. So does counting their links, if they are so close to their original that all must link
-with each other. A group with a looser copy has to meet every other group of the family, spread over all tasks.
+with each other. Looser copies are gathered in groups of their own, and only these have to meet every other group of
+the family, spread over all tasks.
 """
 
 from fractions import Fraction
@@ -89,7 +90,7 @@ def _groups(distinct: DataFrame, linkable: DataFrame, threshold: Fraction) -> Da
         rows = (row for part in parts for row in zip(*part.columns))
         stream = (Member(*(cell.as_py() for cell in row[:3]), np.frombuffer(row[3].as_py(), np.int64)) for row in rows)
         ready, size = [], 0
-        for group in partition(stream):
+        for group in partition(stream, threshold):
             linked = group.links_to(group, threshold)
             group.roots = least_reachable(linked, group.set_ids, group.set_ids)[0]
             ready.append((group.set_ids[0], group.to_cell(), linked @ group.copies - 1))

@@ -3,6 +3,7 @@
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from itertools import compress
 from math import ceil
 from typing import NamedTuple, Self
 
@@ -19,6 +20,9 @@ MAX_ADDED_TOKENS = 1 << 15
 
 GROUP_TYPE = "struct<set_ids array<long>, copies array<long>, roots array<long>, tokens array<long>, bits binary>"
 
+# With a smaller share of close members, the extra groups for the loose ones would cost more pairs than they spare.
+_MOSTLY = 2 / 3
+
 # Products of this many columns are exact in single precision and small in memory.
 _COLUMNS_AT_ONCE = 8192
 
@@ -81,14 +85,18 @@ class TokenGroup:
         return self.tokens[2 * self.holds.sum(0) > len(self.holds)]
 
     def surrounds(self, core: np.ndarray, threshold: Fraction) -> bool:
-        """Whether every member is so close to ``core`` that it links with any other set which is.
+        """Whether every member is ``close_to`` the core."""
+        return bool(self.close_to(core, threshold).all())
+
+    def close_to(self, core: np.ndarray, threshold: Fraction) -> np.ndarray:
+        """Which members are so close to ``core`` that they link with any other set which is.
 
         Two sets share at least the tokens of the core that neither lacks. If each uses up no more than half of
         what the threshold allows, that is enough.
         """
         held = self.holds[:, np.isin(self.tokens, core, assume_unique=True)].sum(1)
         assured = (2 * held - len(core)) * (threshold.numerator + threshold.denominator)
-        return bool((assured >= 2 * threshold.numerator * self.holds.sum(1)).all())
+        return assured >= 2 * threshold.numerator * self.holds.sum(1)
 
     def links_to(self, other: Self, threshold: Fraction) -> np.ndarray:
         """Which members are linked with which of ``other``.
@@ -111,8 +119,29 @@ class TokenGroup:
         return linked
 
 
-def partition(members: Iterable[Member]) -> Iterator[TokenGroup]:
-    """Cut a sorted stream into groups of one family, in which each member and the first share a third of each other."""
+def partition(members: Iterable[Member], threshold: Fraction) -> Iterator[TokenGroup]:
+    """Cut a stream that is sorted by family into groups of similar members.
+
+    A single loose copy makes its whole group meet all others of the family. So where a full group is mostly close
+    to its core, the rest is set aside and grouped with the loose copies of the following groups.
+    """
+    loose = []
+    for run in _similar_runs(members):
+        group = TokenGroup.of(run)
+        if len(run) == MAX_MEMBERS:
+            close = group.close_to(group.core(), threshold)
+            if _MOSTLY <= close.mean() < 1:
+                loose += compress(run, ~close)
+                group = TokenGroup.of(list(compress(run, close)))
+        yield group
+        if len(loose) >= MAX_MEMBERS:
+            yield from map(TokenGroup.of, _similar_runs(loose[:MAX_MEMBERS]))
+            del loose[:MAX_MEMBERS]
+    yield from map(TokenGroup.of, _similar_runs(loose))
+
+
+def _similar_runs(members: Iterable[Member]) -> Iterator[list[Member]]:
+    """Runs of one family that fit a group, in which each member and the first share a third of each other."""
     group, tokens, added = [], 0, 0
     for member in members:
         size = len(member.tokens)
@@ -120,11 +149,11 @@ def partition(members: Iterable[Member]) -> Iterator[TokenGroup]:
         tokens, added = tokens + size, added + size - shared
         full = len(group) == MAX_MEMBERS or tokens > MAX_TOKENS or added > MAX_ADDED_TOKENS
         if group and (full or 3 * shared < max(size, len(group[0].tokens))):
-            yield TokenGroup.of(group)
+            yield group
             group, tokens, added = [], size, 0
         group.append(member)
     if group:
-        yield TokenGroup.of(group)
+        yield group
 
 
 def least_reachable(linked: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -83,6 +83,20 @@ def test_the_links_of_close_copies_are_counted_without_opening_their_pairs(crowd
     assert sum(opened) < 130
 
 
+def test_scattered_loose_copies_do_not_spoil_the_groups_of_the_close_ones(monkeypatch):
+    monkeypatch.setattr(token_groups, "MAX_MEMBERS", 20)
+    generator, threshold = random.Random(6), Fraction(9, 10)
+
+    def copy(number: int, changed: int) -> Member:
+        tokens = [*generator.sample(range(100), 100 - changed), *range(100 * number, 100 * number + changed)]
+        return Member(0, number, 1, np.sort(tokens))
+
+    members = [copy(number, 2 if number % 10 else 4) for number in range(1, 1001)]
+    groups = list(token_groups.partition(members, threshold))
+    assert sorted(number for group in groups for number in group.set_ids) == list(range(1, 1001))
+    assert sum(not group.surrounds(np.arange(100), threshold) for group in groups) == 5
+
+
 @settings(deadline=None, database=None, max_examples=500)
 @given(st.lists(st.sets(st.integers(0, 29), max_size=5), min_size=2, max_size=6), st.integers(5, 10))
 def test_any_two_sets_that_surround_a_core_are_linked(edits, tenths):
