@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cratekeep.registry import JOBS
 from cratekeep.sources import snapshots
-from cratekeep.sources.schemas import TABLES
 from cratekeep.sources.snapshots import Snapshot, open_snapshot
 from cratekeep.specs import result_sql
 
@@ -75,11 +74,10 @@ def run_sql(folder: str, query: str) -> pa.Table:
     """The result of a DuckDB query over the input tables in a folder."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for table in TABLES:
-            location = Path(folder, f"{table}.parquet")
-            if location.exists():
+        for location in Path(folder).glob("*.parquet"):
+            if location.stem in query:
                 files = location / "*.parquet" if location.is_dir() else location
-                connection.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{files}')")
+                connection.execute(f"CREATE VIEW {location.stem} AS SELECT * FROM read_parquet('{files}')")
         return connection.sql(query).to_arrow_table()
 
 
