@@ -12,6 +12,7 @@ from cratekeep.llm.jaccard import similarity_classes
 from cratekeep.llm.shingles import sole_holders
 from cratekeep.llm.token_groups import Member, TokenGroup
 from tests.llm.corpora import awkward_rows, documents, prose, same_rows, stored_rows
+from tests.results import assert_same, expected
 
 
 def by_brute_force(docs: list[tuple], width: int, percent: int) -> list[tuple]:
@@ -130,5 +131,7 @@ def test_an_empty_table_and_a_senseless_threshold(spark):
 
 
 def test_the_sample_corpus(spark, data_root):
-    docs = stored_rows(data_root / "sf0.001", "documents", "doc_id", "text")
-    same_rows(jobs.similarity_components(spark, str(data_root / "sf0.001")), by_brute_force(docs, 3, 90))
+    folder = data_root / "sf0.001"
+    result = jobs.similarity_components(spark, str(folder))
+    same_rows(result, by_brute_force(stored_rows(folder, "documents", "doc_id", "text"), 3, 90))
+    assert_same(result, expected(str(folder), "similarity_components"))
