@@ -4,13 +4,17 @@ A stage takes the session, the documents that the stage before it kept, and the
 ignores columns that documents do not have, gives no rows for no rows, and treats a null text as an empty one.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cratekeep.llm import bpe, decontamination, jaccard, secret_scans, toxicity
 from cratekeep.llm.corpus import DOCUMENT_COLUMNS, read_table, tokenizer_file, training_labels
 from cratekeep.llm.jobs import BPE_FILE, TOKEN_DIGESTS, TOXIC_FROM
-from cratekeep.llm.scratch import stored
+from cratekeep.llm.scratch import releasing_shuffles, stored
+from cratekeep.sources.snapshots import Draft, Snapshot, Stages
+from cratekeep.sources.storage import Storage
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -72,3 +76,22 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+def run_resumably(spark: SparkSession, sf_dir: str, out_dir: str) -> Snapshot:
+    """Like ``run``, but publish each stage's table under its name in ``out_dir``, and its ``rows`` in the notes.
+
+    Called again after a stop, this goes on after the last finished stage. If an input table has changed since, it
+    starts over.
+    """
+
+    def save(out: Draft, name: str, stage: Callable, docs: DataFrame) -> None:
+        kept = out.save(name, stage(spark, docs, sf_dir))
+        out.notes["rows"] = {**out.notes.get("rows", {}), name: kept.count()}
+
+    inputs = (Storage(spark).stamp(f"{sf_dir}/{table}.parquet") for table in ("documents", "labels", "benchmark"))
+    progress, docs = Stages(spark, out_dir, *inputs), read_table(spark, sf_dir, "documents")
+    with releasing_shuffles(spark):
+        for name, stage in STAGES:
+            docs = progress.run(name, save, name, stage, docs)[name]
+    return progress.saved

@@ -1,21 +1,30 @@
 """Intermediate tables of operators whose shuffles are as large as the corpus."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 
 from cratekeep.sources.workspace import materialize
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def stored(rows: DataFrame) -> DataFrame:
-    """Write rows to the shared folder, and have Spark release the shuffles behind them once they are there.
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark release the shuffles behind each table that the block writes, once the table is there.
 
     Spark otherwise holds shuffle files until it next collects garbage, so those of successive steps add up.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        return materialize(rows)
+        yield
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """Write rows to the shared folder, releasing the shuffles behind them."""
+    with releasing_shuffles(rows.sparkSession):
+        return materialize(rows)

@@ -81,5 +81,27 @@ def test_a_leak_does_not_take_along_clean_rows_with_its_id_or_without_one(spark,
     same_rows(kept.select("doc_id", "text"), clean)
 
 
+def test_a_stopped_run_goes_on_where_it_was_unless_its_input_has_changed(spark, data_root, tmp_path, monkeypatch):
+    folder, out_dir, calls = corpus_with(data_root / "sf0.001", tmp_path, [], keep=12), str(tmp_path / "out"), []
+
+    def every(step: int):
+        def stage(session, docs, sf_dir):
+            calls.append(step)
+            if calls == [2, 3]:
+                raise InterruptedError("stopped by the test")
+            return docs.where(f"doc_id % {step} = 0")
+
+        return stage
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("halves", every(2)), ("thirds", every(3))])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run_resumably(spark, folder, out_dir)
+    saved = corpus_pipeline.run_resumably(spark, folder, out_dir)
+    assert (calls, saved.notes["rows"], saved["thirds"].count()) == ([2, 3, 3], {"halves": 6, "thirds": 2}, 2)
+
+    corpus_with(data_root / "sf0.001", tmp_path, [], keep=24)
+    assert corpus_pipeline.run_resumably(spark, folder, out_dir).notes["rows"] == {"halves": 12, "thirds": 4}
+
+
 def test_an_empty_corpus(spark, data_root, tmp_path):
     assert corpus_pipeline.run(spark, corpus_with(data_root / "sf0.001", tmp_path, [], keep=0)).isEmpty()
