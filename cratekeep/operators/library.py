@@ -132,44 +132,44 @@ class Library(Catalog):
         """Join listing rows to a table keyed by ``parent``, spreading crowded folders over tasks."""
         return self.hot_folders.join(entries, per_folder, "parent", how, by="path")
 
-    @cached_property
-    def _outline(self) -> DataFrame:
-        """The top three levels of folders and the audio in album folders, which is all that decides on albums.
-
-        The listing is read once for this rather than once per level, keeping one nameless file per folder.
-        """
-        rows = self.files.where(f"depth <= 3 AND (is_dir OR depth = 3 AND {paths.is_audio(self.conventions)})")
-        of_folders = (f"if(is_dir, {name}, NULL) AS {name}" for name in ("path", "name", "modified"))
-        return materialize(rows.selectExpr("parent", "depth", "is_dir", *of_folders).distinct())
-
     @cached_property
     def artists(self) -> DataFrame:
         """The artist folders: ``name``, ``path`` and ``modified``."""
         excluded = one_of("name", self.conventions.excluded_folders)
-        return self._outline.where(f"depth = 1 AND is_dir AND NOT {excluded}").select("name", "path", "modified")
+        return self.files.where(f"depth = 1 AND is_dir AND NOT {excluded}").select("name", "path", "modified")
 
     @cached_property
     def artist_subfolders(self) -> DataFrame:
         """The folders directly in an artist's folder, well named or not: ``path``, ``name``, ``artist``."""
-        return self._of_artists(self._outline.where("depth = 2")).select("path", "name", "artist")
+        return self._of_artists(self.files.where("depth = 2 AND is_dir")).select("path", "name", "artist")
 
     @cached_property
     def albums(self) -> DataFrame:
         """An album folder that directly holds audio is one album; otherwise each of its subfolders is one."""
-        folders = self._outline.where(f"depth = 2 AND {paths.is_album_folder('name')}").selectExpr(
-            "path AS parent", "struct(path, parent, name) AS folder"
+        well_named = f"depth = 2 AND is_dir AND {paths.is_album_folder('name')}"
+        folder = "if(depth = 2, path, parent) AS parent"
+        folders = (
+            self.files.where(f"{well_named} OR depth = 3 AND {paths.is_audio(self.conventions)}")
+            .groupBy(*columns(folder))
+            .agg(*columns("bool_or(depth = 2) AS is_listed", "bool_or(depth = 3) AS has_audio"))
+            .where("is_listed")
+        )
+        candidates = self.files.where("depth IN (2, 3) AND is_dir").selectExpr(
+            "path", folder, "if(depth = 3, name, NULL) AS disc"
+        )
+        chosen = (
+            self.by_parent(candidates, folders)
+            .where("if(has_audio, disc IS NULL, disc IS NOT NULL)")
+            .selectExpr("path", "disc", "parent AS folder_path", f"{paths.parent_of('parent')} AS parent")
         )
-        with_audio = self._outline.where("NOT is_dir").select("parent")
-        subfolders = self.by_parent(self._outline.where("depth = 3 AND is_dir"), with_audio, "left_anti")
-        whole = folders.join(with_audio, "parent", "left_semi").selectExpr("folder", "folder.path", "NULL AS disc")
-        discs = self.by_parent(subfolders, folders).selectExpr("folder", "path", "name AS disc")
+        name = paths.name_of("folder_path")
         return materialize(
-            self._of_artists(whole.unionByName(discs).selectExpr("*", "folder.parent")).selectExpr(
+            self._of_artists(chosen).selectExpr(
                 "path AS album_path",
-                "folder.path AS folder_path",
+                "folder_path",
                 "artist",
-                f"concat_ws(' ', {paths.folder_part('folder.name', 'title')}, disc) AS album",
-                *(f"{paths.folder_part('folder.name', part)} AS {part}" for part in ("year", "format")),
+                f"concat_ws(' ', {paths.folder_part(name, 'title')}, disc) AS album",
+                *(f"{paths.folder_part(name, part)} AS {part}" for part in ("year", "format")),
             )
         )
 
