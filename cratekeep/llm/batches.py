@@ -168,6 +168,20 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)
 
 
+def bounded_runs(sizes: np.ndarray, limit: int) -> Iterator[slice]:
+    """Runs of consecutive items whose sizes, without that of a run's first item, add up to less than ``limit``."""
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // limit, prepend=-1))
+    return (slice(first, last) for first, last in pairwise([*cuts, len(sizes)]))
+
+
+def summed(keys: Sequence[np.ndarray | pa.Array], *values: np.ndarray) -> list[pa.Array]:
+    """The key columns with each distinct row once, followed by the sum of each value column per such row."""
+    names = [str(number) for number in range(len(keys) + len(values))]
+    grouped = pa.table([*keys, *values], names).group_by(names[: len(keys)], use_threads=False)
+    sums = grouped.aggregate([(name, "sum") for name in names[len(keys) :]])
+    return [column.combine_chunks() for column in sums.columns]
+
+
 def pack(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
     """Runs of numbers as one binary cell each, which Spark moves without touching every element."""
     bounds = pa.array(np.asarray(offsets, np.int64) * values.itemsize, pa.int32())
