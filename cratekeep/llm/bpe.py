@@ -45,7 +45,7 @@ class BytePairTokenizer:
 
     def __init__(self, path: str):
         spec = json.loads(Path(path).read_text(encoding="utf-8"))
-        model, self._folds = spec["model"], _folds_text(spec, path)
+        model, self._folds = spec["model"], folds_text(spec, path)
         vocabulary, suffix = model["vocab"], model["end_of_word_suffix"] or ""
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
         self._merges = MergeTable([(vocabulary[a], vocabulary[b], vocabulary[a + b]) for a, b in pairs])
@@ -165,7 +165,7 @@ def _concatenated(parts: pa.ListArray, bounds: np.ndarray) -> pa.ListArray:
     return batches.lists(parts.values, parts.offsets.to_numpy()[bounds])
 
 
-def _folds_text(spec: dict, path: str) -> bool:
+def folds_text(spec: dict, path: str) -> bool:
     """Which of the two layouts a file has. Any other is refused rather than encoded wrongly."""
     model, layout = spec["model"], (spec["normalizer"], spec["pre_tokenizer"])
     spaced = (None, _BYTE_LEVEL | {"use_regex": True})
