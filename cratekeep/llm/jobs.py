@@ -1,6 +1,6 @@
 """The corpus operators applied to the stored tables ``documents``, ``labels`` and ``benchmark`` of a data folder.
 
-Every job returns one row per document. Bulky results come with a SHA-256 digest, by which two runs can be compared.
+Most jobs return one row per document. Bulky results come with a digest, by which two runs can be compared.
 """
 
 from collections.abc import Sequence
@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cratekeep.llm import (
     bpe,
+    collocations,
     decision_lists,
     decontamination,
     jaccard,
@@ -21,10 +22,15 @@ from cratekeep.llm import (
     toxicity,
 )
 from cratekeep.llm.corpus import HELD_OUT, read_table, tokenizer_file, training_labels
+from cratekeep.llm.source_divergence import SourceProfiles
+from cratekeep.llm.token_ids import TokenEncoder
+from cratekeep.llm.token_store import TokenStore
+from cratekeep.sources.workspace import new_folder
 
 TOXIC_FROM = 0.5
 GOOD_FROM = 0.3
 BPE_FILE = "word_bpe_49k.json"
+END_OF_DOCUMENT_ID = 2
 UNIGRAM_FILE = "piece_bpe_32k.model"
 TOKEN_DIGESTS = ("sha2(packed_ids, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256")
 
@@ -103,6 +109,37 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return _span_report(found, secret_scans.BASE_KINDS)
 
 
+def source_divergence_report(
+    spark: SparkSession, data_dir: str, min_documents: int = 30, smoothing: int = 5, top_terms: int = 50
+) -> DataFrame:
+    """For each source of a language, rank the other sources by their distance and its own terms by their excess."""
+    profiles = SourceProfiles.of(read_table(spark, data_dir, "documents"), min_documents, smoothing)
+
+    def part(name: str, rows: DataFrame, item: str, value: str) -> DataFrame:
+        return rows.selectExpr("lang", "source", f"'{name}' AS part", f"{item} AS item", f"{value} AS value", "rank")
+
+    pairs = part("pair", profiles.distances(), "other", "distance")
+    return pairs.unionByName(part("term", profiles.telling_terms(top_terms), "term", "excess"))
+
+
+def stored_token_ids(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    tokenizer_path: str | None = None,
+    end_id: int = END_OF_DOCUMENT_ID,
+) -> DataFrame:
+    """Write all token ids to a searchable store, and read back where each document lies and a checksum of its ids."""
+    docs, encoder = read_table(spark, data_dir, "documents"), TokenEncoder(tokenizer_path or tokenizer_file(BPE_FILE))
+    store = TokenStore.write(docs, store_dir or new_folder(spark, "tokens"), encoder, end_id)
+    return store.documents().selectExpr("doc_id", "start", "n_tokens", "crc32(packed_ids) AS ids_crc32")
+
+
+def strongest_collocations(spark: SparkSession, data_dir: str, min_count: int = 100, top: int = 2000) -> DataFrame:
+    """Rank each language's phrases of two to five words by how much more often they occur than their parts predict."""
+    return collocations.strongest(collocations.mine(read_table(spark, data_dir, "documents"), min_count=min_count), top)
+
+
 def _predictions(scored: DataFrame, threshold: float) -> DataFrame:
     return scored.selectExpr("doc_id", f"{HELD_OUT} AS held_out", "score", f"int(score >= {threshold}D) AS predicted")
 
