@@ -10,6 +10,9 @@ from cratekeep.sources.storage import exact_path
 
 FILE_FORMATS = ("csv", "json", "parquet")
 
+# By default the writer buffers a hundred rows before it first looks at their size, and a row may hold a large picture.
+PARQUET_OPTIONS = {"parquet.page.size.row.check.min": "1"}
+
 _TEXT_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 # RFC 4180 quoting. Naming the line separator keeps carriage returns inside values from being rewritten.
@@ -30,7 +33,7 @@ def write_table(rows: DataFrame, folder: str, file_format: str = "parquet") -> N
     text and bytes are Base64.
     """
     if file_format == "parquet":
-        rows.write.parquet(folder)
+        rows.write.options(**PARQUET_OPTIONS).parquet(folder)
     elif file_format == "json":
         rows.write.options(**_TEXT_OPTIONS, ignoreNullFields=False).json(folder)
     elif file_format == "csv":

@@ -20,6 +20,7 @@ TABLES: dict[str, dict[str, str]] = {
         "duration_s": "int",
         "error": "string",
     },
+    "scan_failures": {"path": "string", "reason": "string"},
     "mp3_heads": {"path": "string", "head": "binary"},
     "album_exceptions": {"artist": "string", "album": "string", "type": "string", "path": "string"},
     "review_decisions": {
@@ -72,6 +73,9 @@ TABLES: dict[str, dict[str, str]] = {
     },
 }
 
+# For each table of web fetches, the saved table of the fields extracted from it.
+EXTRACTS = {"album_info": "answer_fields", "album_pages": "page_fields", "cover_blobs": "image_fields"}
+
 LISTING_COLUMNS = tuple(TABLES["library_files"])
 
 

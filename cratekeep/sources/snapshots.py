@@ -3,15 +3,18 @@
 Each publication is a new numbered folder under the job's output folder, one subfolder per table. It counts
 only once its manifest is written, which happens last, so a stopped run leaves the previous snapshot in
 force. A snapshot may build on the previous one, and then writes only what it adds or changes.
-One job at a time may write to an output folder.
+A manifest is named by the number after that of the snapshot that its job found, and each name can be taken once.
+So of two jobs that start from the same snapshot, the slower is refused instead of hiding the other's work.
 """
 
 import json
 import logging
+import re
 import time
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
+from copy import deepcopy
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 from uuid import uuid4
@@ -20,13 +23,16 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from cratekeep.sources.buckets import Buckets
 from cratekeep.sources.formats import read_table, write_table
 from cratekeep.sources.storage import Storage
+from cratekeep.sources.tallies import Tally
 from cratekeep.sources.workspace import new_folder
 
 logger = logging.getLogger(__name__)
 
-MANIFEST = "_manifest.json"
+_MANIFEST = re.compile(r"[0-9]{8}\.json")
+_VERSION = re.compile(r"[0-9]{8}-[0-9a-f]{8}")
 
 # After this many appends or upserts their small folders are merged into one. Patches that have by then
 # reached this share of the table's bytes are folded into it, so rewriting costs a fixed multiple of what was patched.
@@ -35,6 +41,10 @@ FOLDED_SHARE = 0.25
 _MERGED = ".merged"
 
 
+class StaleSnapshot(FileExistsError):
+    """Another job has published in the folder since this one read it, so this one has published nothing."""
+
+
 @dataclass(frozen=True)
 class _Table:
     """Where a table lies, relative to the output folder. Rows in ``patches`` override those in ``parts``."""
@@ -44,26 +54,32 @@ class _Table:
     file_format: str = "parquet"
     key: list[str] = field(default_factory=list)
     patches: list[str] = field(default_factory=list)
+    buckets: Sequence | None = None
 
 
 class Snapshot(Mapping[str, DataFrame]):
     """The tables of one publication by name, and the notes that its job left."""
 
-    def __init__(self, spark: SparkSession, folder: str, version: str, tables: dict[str, _Table], notes: dict):
-        self._spark = spark
+    def __init__(self, spark: SparkSession, folder: str, number: int, tables: dict[str, _Table], notes: dict):
+        self.spark = spark
         self._storage = Storage(spark)
         self._folder = folder
-        self._version = version
+        self.number = number
         self._tables = tables
         self.notes = notes
 
     def __getitem__(self, name: str) -> DataFrame:
-        table = self._tables[name]
-        rows = self._read(table.parts, StructType.fromJson(table.schema), table.file_format)
+        table, buckets = self._tables[name], self.buckets_of(name)
+        schema = StructType.fromJson(table.schema)
+        if buckets:
+            rows = buckets.read(self.spark, self.locations(name)[0], schema)
+        else:
+            rows = self._read(table.parts, schema, table.file_format)
         if not table.patches:
             return rows
         untouched = rows.join(self._patches(table), table.key, "left_anti")
-        return self._net_patch(table).where("NOT _removed").select(rows.columns).unionByName(untouched)
+        patched = self._net_patch(table).where("NOT _removed").select(rows.columns)
+        return (buckets.deal(patched) if buckets else patched).unionByName(untouched)
 
     def __contains__(self, name: object) -> bool:
         return name in self._tables
@@ -79,17 +95,27 @@ class Snapshot(Mapping[str, DataFrame]):
         table = self._tables[name]
         return [f"{self._folder}/{part}" for part in table.parts + table.patches]
 
+    def buckets_of(self, name: str) -> Buckets | None:
+        """How a table is bucketed, if it is."""
+        layout = self._tables[name].buckets
+        return Buckets(*layout) if layout else None
+
+    def changed_since(self, earlier: "Snapshot") -> set[str]:
+        """The tables that have been written or dropped since an earlier snapshot of the same folder."""
+        same = {name for name in self if name in earlier and self.locations(name) == earlier.locations(name)}
+        return {*self, *earlier} - same
+
     def attachment(self, name: str) -> str | None:
         """The folder of something other than a table, such as a model; None if there is none."""
         part = self.notes.get("attachments", {}).get(name)
         return f"{self._folder}/{part}" if part else None
 
     def obsolete_folders(self) -> list[str]:
-        """The earlier publications of which this snapshot uses nothing, and which are therefore safe to retire."""
+        """The earlier publications of which this snapshot uses nothing. Retire them only while no job is running."""
         used = [part for table in self._tables.values() for part in table.parts + table.patches]
         needed = {part.partition("/")[0] for part in [*used, *self.notes.get("attachments", {}).values()]}
-        earlier = [version for version in _versions(self._storage, self._folder) if version < self._version]
-        return [f"{self._folder}/{version}" for version in earlier if version not in needed]
+        unused = set(filter(_VERSION.fullmatch, self._storage.children(self._folder))) - needed
+        return [f"{self._folder}/{version}" for version in sorted(unused) if int(version[:8]) <= self.number]
 
     def register_views(self) -> None:
         """Make every table available to ``spark.sql`` under its name."""
@@ -108,17 +134,30 @@ class Snapshot(Mapping[str, DataFrame]):
         return self._patches(table).selectExpr("*", age).where("_age = 1").drop("_age")
 
     def _read(self, parts: list[str], schema: StructType, file_format: str = "parquet") -> DataFrame:
-        return read_table(self._spark, [f"{self._folder}/{part}" for part in parts], schema, file_format)
+        return read_table(self.spark, [f"{self._folder}/{part}" for part in parts], schema, file_format)
 
 
 class Draft(Snapshot):
-    """A snapshot in the making. What has been written to it can be read from it at once."""
+    """The successor of ``base`` in the making. What has been written to it can be read from it at once.
 
-    def __init__(self, spark: SparkSession, folder: str, base: Snapshot | None):
-        tables, notes = ({}, {}) if base is None else (dict(base._tables), dict(base.notes))
-        versions = _versions(Storage(spark), folder)
-        self._number = int(versions[-1].partition("-")[0]) + 1 if versions else 1
-        super().__init__(spark, folder, f"{self._number:08d}-{uuid4().hex[:8]}", tables, {**notes, "seconds": {}})
+    A table that is named in ``buckets`` is saved in that layout. Its ``measures``, if it has any, are aggregates that
+    are taken while it is written and noted under ``figures``.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, base: Snapshot):
+        super().__init__(spark, folder, base.number + 1, dict(base._tables), deepcopy(base.notes) | {"seconds": {}})
+        self._version = f"{self.number:08d}-{uuid4().hex[:8]}"
+        self.base = base
+        self.buckets = {name: base.buckets_of(name) for name in base}
+        self.measures: Mapping[str, Sequence[str]] = {}
+
+    def clear(self) -> None:
+        """Carry no tables or notes over."""
+        self._tables, self.notes = {}, {"seconds": {}}
+
+    def adopt(self, refused: "Draft") -> None:
+        """Take over all that a draft of the same folder holds, without writing it again."""
+        self._tables, self.notes, self.measures = dict(refused._tables), dict(refused.notes), refused.measures
 
     def declare(self, name: str, schema: str) -> None:
         """Start a table without rows."""
@@ -131,8 +170,9 @@ class Draft(Snapshot):
 
     def save(self, name: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
         """Replace a table in full and return the saved rows."""
-        part = self._write(name, rows, file_format)
-        self._tables[name] = _Table(rows.schema.jsonValue(), [part], file_format)
+        buckets = self.buckets.get(name)
+        part = self._write(name, rows, file_format, buckets)
+        self._tables[name] = _Table(rows.schema.jsonValue(), [part], file_format, buckets=buckets)
         return self[name]
 
     def save_all(self, **tables: DataFrame) -> None:
@@ -140,7 +180,7 @@ class Draft(Snapshot):
         self._side_by_side(self.save, tables)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows to a table that is never upserted, creating it if need be, and return them as saved."""
+        """Add rows to a table that is neither upserted nor bucketed, creating it if need be, and return them."""
         table, part = self._tables.get(name, _Table(rows.schema.jsonValue())), self._write(name, rows)
         merged = [folder for folder in table.parts if folder.endswith(_MERGED)]
         recent = [*table.parts[len(merged) :], part]
@@ -162,7 +202,7 @@ class Draft(Snapshot):
         if table is None or not table.parts:
             self.save(name, rows)
             return
-        number = f"{self._number} AS _patch"
+        number = f"{self.number} AS _patch"
         patch = rows.selectExpr("*", "false AS _removed", number)
         if remove is not None:
             removals = remove.selectExpr(*key, "true AS _removed", number)
@@ -174,15 +214,24 @@ class Draft(Snapshot):
         if self._size(table.patches) < FOLDED_SHARE * self._size(table.parts):
             self._tables[name] = replace(table, patches=[self._write(name + _MERGED, self._net_patch(table))])
         else:
-            self._tables[name] = replace(table, parts=[self._write(name + _MERGED, self[name].sort(*key))], patches=[])
+            whole = self._write(name + _MERGED, self[name].sort(*key), buckets=self.buckets_of(name))
+            self._tables[name] = replace(table, parts=[whole], patches=[])
 
     def _size(self, parts: list[str]) -> int:
         return sum(self._storage.size(f"{self._folder}/{part}") for part in parts)
 
-    def _write(self, name: str, rows: DataFrame, file_format: str = "parquet") -> str:
+    def _write(self, name: str, rows: DataFrame, file_format: str = "parquet", buckets: Buckets | None = None) -> str:
         part = f"{self._version}/{name}"
         started = time.monotonic()
-        write_table(rows, f"{self._folder}/{part}", file_format)
+        rows = buckets.deal(rows) if buckets else rows
+        if tally := Tally(rows, *self.measures[name]) if name in self.measures else None:
+            rows = tally.rows
+        if buckets:
+            buckets.write(rows, f"{self._folder}/{part}")
+        else:
+            write_table(rows, f"{self._folder}/{part}", file_format)
+        if tally:
+            self.notes.setdefault("figures", {})[name] = tally.figures()
         self.notes["seconds"][name] = time.monotonic() - started
         logger.info("wrote %s in %.1f s", name, self.notes["seconds"][name])
         return part
@@ -190,7 +239,7 @@ class Draft(Snapshot):
     def _side_by_side(self, write: Callable[[str, DataFrame], object], tables: dict[str, DataFrame]) -> None:
         with ThreadPoolExecutor(max(len(tables), 1)) as pool:
             writes = [
-                pool.submit(inheritable_thread_target(self._spark)(write), name, rows)
+                pool.submit(inheritable_thread_target(self.spark)(write), name, rows)
                 for name, rows in tables.items()
             ]
         for finished in writes:
@@ -199,7 +248,10 @@ class Draft(Snapshot):
     def _commit(self) -> None:
         tables = {name: asdict(table) for name, table in self._tables.items()}
         manifest = json.dumps({"tables": tables, "notes": self.notes})
-        self._storage.create_text(f"{self._folder}/{self._version}/{MANIFEST}", manifest)
+        try:
+            self._storage.create_text(f"{self._folder}/{self.number:08d}.json", manifest)
+        except FileExistsError as error:
+            raise StaleSnapshot(f"another job has published in {self._folder} meanwhile; run this one again") from error
         logger.info("published %s/%s", self._folder, self._version)
 
 
@@ -212,25 +264,29 @@ def output_folder(spark: SparkSession, folder: str | None) -> str:
 def publish(spark: SparkSession, folder: str | None, base: Snapshot | None = None) -> Iterator[Draft]:
     """Write a new snapshot that takes effect only if the block ends without an error.
 
-    Tables and notes of ``base``, an earlier snapshot of the same folder, are carried over.
+    Tables and notes of ``base``, which must be the folder's newest snapshot, are carried over. Raises StaleSnapshot
+    if it no longer is, or without a base if another job publishes in the folder while the block runs.
     """
-    draft = Draft(spark, output_folder(spark, folder), base)
+    folder = output_folder(spark, folder)
+    draft = Draft(spark, folder, _newest(spark, folder) if base is None else base)
+    if base is None:
+        draft.clear()
     yield draft
     draft._commit()
 
 
+def revise(spark: SparkSession, folder: str | None) -> AbstractContextManager[Draft]:
+    """``publish`` on top of whatever the folder holds."""
+    folder = output_folder(spark, folder)
+    return publish(spark, folder, _newest(spark, folder))
+
+
 def latest(spark: SparkSession, folder: str | None) -> Snapshot | None:
     """The newest complete snapshot in an output folder, if there is one."""
     if not folder:
         return None
-    storage, folder = Storage(spark), output_folder(spark, folder)
-    for version in reversed(_versions(storage, folder)):
-        location = f"{folder}/{version}/{MANIFEST}"
-        if storage.exists(location):
-            manifest = json.loads(storage.read_text(location))
-            tables = {name: _Table(**table) for name, table in manifest["tables"].items()}
-            return Snapshot(spark, folder, version, tables, manifest["notes"])
-    return None
+    snapshot = _newest(spark, output_folder(spark, folder))
+    return snapshot if snapshot.number else None
 
 
 def open_snapshot(spark: SparkSession, folder: str) -> Snapshot:
@@ -241,8 +297,15 @@ def open_snapshot(spark: SparkSession, folder: str) -> Snapshot:
     return snapshot
 
 
-def _versions(storage: Storage, folder: str) -> list[str]:
-    return [name for name in storage.children(folder) if name[:8].isdecimal() and name[8:9] == "-"]
+def _newest(spark: SparkSession, folder: str) -> Snapshot:
+    """Before the first publication, a folder holds the empty snapshot 0."""
+    storage = Storage(spark)
+    name = max(filter(_MANIFEST.fullmatch, storage.children(folder)), default=None)
+    if name is None:
+        return Snapshot(spark, folder, 0, {}, {})
+    manifest = json.loads(storage.read_text(f"{folder}/{name}"))
+    tables = {table: _Table(**fields) for table, fields in manifest["tables"].items()}
+    return Snapshot(spark, folder, int(name[:8]), tables, manifest["notes"])
 
 
 class Stages:
@@ -256,9 +319,9 @@ class Stages:
         fingerprint = repr(inputs)
         self._spark = spark
         self._folder = output_folder(spark, folder)
-        previous = latest(spark, folder)
-        if previous is None or previous.notes.get("inputs") != fingerprint:
-            previous = Snapshot(spark, self._folder, "", {}, {"inputs": fingerprint, "finished": []})
+        previous = _newest(spark, self._folder)
+        if previous.notes.get("inputs") != fingerprint:
+            previous = Snapshot(spark, self._folder, previous.number, {}, {"inputs": fingerprint, "finished": []})
         self.saved = previous
 
     def run(self, name: str, work: Callable[..., None], *arguments: Any) -> Snapshot:

@@ -1,13 +1,15 @@
-"""The few things that PySpark has no Python API for: small file operations.
+"""The few things that PySpark has no Python API for: small file operations, and the planned size of a table.
 
 Files go through Hadoop, so every scheme and credential that the cluster is set up for works here too.
 This is the only module that talks to the JVM directly.
 """
 
+import errno
 import os
 import re
+from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
@@ -38,6 +40,11 @@ class Storage:
             return []
         return sorted(status.getPath().getName() for status in system.listStatus(path))
 
+    def qualified(self, location: str) -> str:
+        """A location with its scheme and its whole path."""
+        system, path = self._resolve(location)
+        return system.makeQualified(path).toString()
+
     def mounted_path(self, location: str) -> str:
         """The path by which the operating system reaches a location. Only mounted storage has one."""
         address = self._path_type(location).toUri()
@@ -70,16 +77,34 @@ class Storage:
             stream.close()
 
     def create_text(self, location: str, text: str) -> None:
-        """Write a new file that appears whole or not at all."""
+        """Write a new file that appears whole or not at all. Of rival writers, all but one get FileExistsError.
+
+        That rests on hard links where the storage is mounted, and elsewhere on a rename that refuses to overwrite.
+        """
         system, path = self._resolve(location)
-        draft = path.suffix(".draft")
+        draft = path.suffix(f".{uuid4().hex}.draft")
         stream = system.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not system.rename(draft, path):
-            raise OSError(f"could not create {location}")
+        try:
+            if system.getUri().getScheme() == "file" and self._linked(draft.toString(), location):
+                return
+            if system.exists(path) or not system.rename(draft, path):
+                raise (FileExistsError if system.exists(path) else OSError)(f"could not create {location}")
+        finally:
+            system.delete(draft, False)
+
+    def _linked(self, source: str, target: str) -> bool:
+        """Give a mounted file a second name that must be free; false on a mount that has no hard links."""
+        try:
+            os.link(self.mounted_path(source), self.mounted_path(target))
+        except OSError as error:
+            if error.errno not in (errno.EPERM, errno.ENOSYS, errno.ENOTSUP):
+                raise
+            return False
+        return True
 
     def create_temporary_folder(self, location: str) -> None:
         """Make a folder that does not exist yet, to be removed again when the application ends."""
@@ -92,3 +117,9 @@ class Storage:
 def exact_path(location: str) -> str:
     """A path in the form that Spark's readers need, since they would otherwise take ``[MP3]`` for a pattern."""
     return _GLOB_CHARACTER.sub(r"\\\g<0>", location)
+
+
+def is_broadcast_by_spark(rows: DataFrame) -> bool:
+    """Whether the planner knows a table to be so small that joining it will not shuffle the other side."""
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold

@@ -1,6 +1,6 @@
 """The input tables of a job, read with their declared schemas."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -27,12 +27,17 @@ class SchemaMismatch(ValueError):
     """A stored table lacks a declared column or holds it with another type."""
 
 
+class MissingTable(FileNotFoundError, KeyError):
+    """No data folder has the table."""
+
+
 class InputTables(Mapping[str, DataFrame]):
     """The declared tables in a data folder, or in the first of several comma-separated folders that has each.
 
     A folder holds a table as ``<name>.parquet``, a file or a folder of files, or as part of a snapshot that a
     job published there. So ``"fixes,library"`` lays one job's output over the library for the next job.
-    A table is opened when it is first asked for, and a job needs only those that it reads.
+    A table is opened when it is first asked for, and a job needs only those that it reads. The names in
+    ``schemas.EXTRACTS`` are there too, if a snapshot has them and no folder before it has the fetches themselves.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):
@@ -42,6 +47,8 @@ class InputTables(Mapping[str, DataFrame]):
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name in schemas.EXTRACTS.values():
+            return (self._with_extracts() or {})[name]
         if name not in self._opened:
             schema, source = schemas.ddl(name), self._find(name)
             if isinstance(source, Snapshot):
@@ -76,8 +83,9 @@ class InputTables(Mapping[str, DataFrame]):
         """Texts that change whenever one of the tables is rewritten."""
         stamps = []
         for name in names:
-            source = self._find(name)
-            if isinstance(source, Snapshot):
+            if name in schemas.EXTRACTS and (extracts := self._with_extracts()):
+                stamps += extracts.locations(schemas.EXTRACTS[name])
+            elif isinstance(source := self._find(name), Snapshot):
                 stamps += source.locations(_PUBLISHED_AS.get(name, name))
             else:
                 stamps.append(self._storage.stamp(source))
@@ -85,17 +93,34 @@ class InputTables(Mapping[str, DataFrame]):
 
     def current_catalog(self) -> Snapshot | None:
         """A published catalog, unless an earlier folder brings a listing or tags that it may not reflect."""
+        return self._derived(("albums", "tracks"), _CATALOG_INPUTS)
+
+    def are_bucketed(self, *names: str) -> bool:
+        """Whether all these tables were saved in buckets."""
+        sources = ((name, self._source(name)) for name in names)
+        return all(isinstance(source, Snapshot) and source.buckets_of(name) for name, source in sources)
+
+    def _with_extracts(self) -> Snapshot | None:
+        return self._derived(schemas.EXTRACTS.values(), schemas.EXTRACTS)
+
+    def _derived(self, results: Collection[str], inputs: Collection[str]) -> Snapshot | None:
+        """The first snapshot with all ``results``, unless a folder before it has any of their ``inputs``."""
         for folder in self._folders:
-            if any(self._storage.exists(f"{folder}/{name}.parquet") for name in _CATALOG_INPUTS):
+            if any(self._storage.exists(f"{folder}/{name}.parquet") for name in inputs):
                 return None
             snapshot = latest(self._spark, folder) or {}
-            if "albums" in snapshot and "tracks" in snapshot:
+            if all(name in snapshot for name in results):
                 return snapshot
-            if any(name in snapshot for name in _CATALOG_INPUTS):
+            if any(name in snapshot for name in inputs):
                 return None
         return None
 
     def _find(self, name: str) -> str | Snapshot:
+        if (source := self._source(name)) is None:
+            raise MissingTable(f"there is no table {name} in {' or '.join(self._folders)}")
+        return source
+
+    def _source(self, name: str) -> str | Snapshot | None:
         """The location of a plain table, or the snapshot that holds it."""
         for folder in self._folders:
             if self._storage.exists(location := f"{folder}/{name}.parquet"):
@@ -103,7 +128,7 @@ class InputTables(Mapping[str, DataFrame]):
             snapshot = latest(self._spark, folder)
             if snapshot is not None and _PUBLISHED_AS.get(name, name) in snapshot:
                 return snapshot
-        raise FileNotFoundError(f"there is no table {name} in {' or '.join(self._folders)}")
+        return None
 
     def _verify(self, name: str, location: str) -> None:
         """Stop on a mismatch: Spark would quietly read a missing column as nulls."""

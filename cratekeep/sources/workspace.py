@@ -6,6 +6,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cratekeep.sources.formats import write_table
 from cratekeep.sources.storage import Storage, exact_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -33,7 +34,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 @cache
 def _work_folder(spark: SparkSession, shared: str) -> str:
-    """A folder that this session makes for itself; it is the only thing that the library ever removes."""
+    """A folder that this session makes for itself, and that goes again when the application ends."""
     folder = f"{shared}/cratekeep/work-{uuid4().hex}"
     Storage(spark).create_temporary_folder(folder)
     return folder
@@ -46,5 +47,5 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = f"{_work_folder(spark, shared_folder(spark))}/{uuid4().hex}"
-    rows.write.parquet(folder)
+    write_table(rows, folder)
     return spark.read.schema(rows.schema).parquet(exact_path(folder))
