@@ -4,9 +4,7 @@
 Whatever goes wrong with a file becomes its ``error`` and never fails the task.
 """
 
-import posixpath
-from collections.abc import Callable, Iterator, Mapping
-from itertools import batched
+from collections.abc import Callable, Iterable, Iterator, Mapping
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,51 +14,71 @@ from pyspark.sql.types import StructType
 from cratekeep.sources import audio, schemas
 from cratekeep.sources.id3 import FileTags, read_id3
 from cratekeep.sources.tree import spread_for_io
+from cratekeep.sources.volumes import Volume, open_volume
 
 TagReader = Callable[[bytes], FileTags]
 
-# Rows may carry pictures of several megabytes, so they are handed back in small batches.
-_BATCH_ROWS = 256
+# One picture may outweigh thousands of rows, so results are handed back whenever they reach this many bytes.
+BATCH_BYTES = 8 << 20
+
+# What a row without any content takes up in Python.
+_ROW_BYTES = 2048
 
 _BUILT_IN = {".m4a": audio.read_mp4, ".ogg": audio.read_ogg}
 
 
 def tags_from_heads(heads: DataFrame, readers: Mapping[str, TagReader]) -> DataFrame:
     """One ``raw_tags`` row for each ``path`` and ``head``, the leading bytes of an MP3 file."""
-    return _decoded(heads.select("path", "head"), lambda row: readers.get(_suffix(row), read_id3)(row["head"] or b""))
+    return _decoded(heads.select("path", "head"), lambda path, head: readers.get(_suffix(path), read_id3)(head or b""))
 
 
-def tags_from_files(files: DataFrame, root: str, readers: Mapping[str, TagReader]) -> DataFrame:
-    """One ``raw_tags`` row for each listed ``path``, whose first segment is the folder mounted at ``root``.
+def tags_from_files(files: DataFrame, root: str | Volume, readers: Mapping[str, TagReader]) -> DataFrame:
+    """One ``raw_tags`` row for each listed ``path``, whose first segment stands for the mounted folder or URI ``root``.
 
-    One of ``readers`` gets the whole file. Without one, a file is read as MP4 or Ogg by its suffix, or else as MP3.
+    One of ``readers`` gets the whole file. Without one, a file is read as MP4 or Ogg by its suffix, or else as MP3, and
+    only the ranges with its tags and its length are fetched.
     """
+    volume = open_volume(root)
 
-    def read(row: dict) -> FileTags:
-        with open(posixpath.join(root, row["path"].split("/", 2)[2]), "rb") as file:
-            suffix = _suffix(row)
+    def read(path: str) -> FileTags:
+        with volume.open(path[path.index("/", 1) :]) as file:
+            suffix = _suffix(path)
             return readers[suffix](file.read()) if suffix in readers else _BUILT_IN.get(suffix, audio.read_mp3)(file)
 
     return _decoded(spread_for_io(files.select("path")), read)
 
 
-def _decoded(files: DataFrame, read: Callable[[dict], FileTags]) -> DataFrame:
-    schema = StructType.fromDDL(schemas.ddl("raw_tags"))
-    arrow_schema = to_arrow_schema(schema)
-
-    def read_file(row: dict) -> dict:
+def tag_batches(files: Iterable[dict], read: Callable[..., FileTags], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Call ``read`` with the fields of each file. Only a batch's last row can take it beyond ``BATCH_BYTES``."""
+    rows, size = [], 0
+    for file in files:
         try:
-            return {"path": row["path"], **read(row)._asdict()}
+            found = read(**file)
+            size += _content_bytes(found)
+            rows.append({"path": file["path"], **found._asdict()})
         except Exception as error:
-            return {"path": row["path"], "error": f"{type(error).__name__}: {error}"}
+            rows.append({"path": file["path"], "error": f"{type(error).__name__}: {error}"})
+        if size + len(rows) * _ROW_BYTES >= BATCH_BYTES:
+            yield pa.RecordBatch.from_pylist(rows, schema=schema)
+            rows, size = [], 0
+    if rows:
+        yield pa.RecordBatch.from_pylist(rows, schema=schema)
+
+
+def _decoded(files: DataFrame, read: Callable[..., FileTags]) -> DataFrame:
+    schema = StructType.fromDDL(schemas.ddl("raw_tags"))
+    arrow_schema = to_arrow_schema(schema)
 
     def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (read_file(row) for batch in batches for row in batch.to_pylist())
-        for some in batched(rows, _BATCH_ROWS):
-            yield pa.RecordBatch.from_pylist(list(some), schema=arrow_schema)
+        return tag_batches((row.as_py() for batch in batches for row in batch.to_struct_array()), read, arrow_schema)
 
     return files.mapInArrow(read_batches, schema)
 
 
-def _suffix(row: dict) -> str:
-    return "." + row["path"].rpartition(".")[2]
+def _content_bytes(found: FileTags) -> int:
+    texts = [*found.raw_keys, *(value for values in found.tags.values() for value in values)]
+    return sum(map(len, texts)) + (len(found.picture[1]) if found.picture else 0)
+
+
+def _suffix(path: str) -> str:
+    return "." + path.rpartition(".")[2]

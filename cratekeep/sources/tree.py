@@ -1,12 +1,10 @@
-"""Listing a folder tree that is mounted on every executor into the ``library_files`` form.
+"""Listing a folder tree, mounted or named by a URI, into the ``library_files`` form on the executors.
 
 Spark's own file sources will not do: they skip empty files, folders and names that start with a dot or an
 underscore, and read ``[MP3]`` as a pattern.
 """
 
-import os
 import re
-import stat
 from collections import deque
 from collections.abc import Iterable, Iterator
 from functools import partial, reduce
@@ -18,19 +16,16 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from cratekeep.functions.paths import depth_of, name_of, parent_of
 from cratekeep.functions.sql import literal
+from cratekeep.sources.volumes import Entry, Volume, open_volume
 from cratekeep.sources.workspace import materialize
 
-# What listings usually call the top of the tree, wherever it is mounted.
+# What listings usually call the top of the tree, wherever it lies.
 LISTED_ROOT = "/music"
 
-# The extended attribute in which Linux shows the DOS attributes of a file on an SMB share.
-DOS_ATTRIBUTES = "user.cifs.dosattrib"
-
 _BATCH_ROWS = 10_000
 
-# ``state`` is ``found`` for an entry, ``pending`` for a folder left to the next wave, or ``failed``.
-_NAMES = pa.schema([("relative", pa.string()), ("state", pa.string()), ("error", pa.string())])
-_DETAILS = pa.schema(
+# The fields of an ``Entry``. A ``pending`` row only names a folder that is left to the next wave.
+_ROWS = pa.schema(
     [
         ("relative", pa.string()),
         ("is_dir", pa.bool_()),
@@ -38,8 +33,10 @@ _DETAILS = pa.schema(
         ("size_bytes", pa.int64()),
         ("modified_micros", pa.int64()),
         ("error", pa.string()),
+        ("pending", pa.bool_()),
     ]
 )
+_LACKS_DETAILS = "is_hidden IS NULL AND error IS NULL"
 
 
 def spread_for_io(names: DataFrame) -> DataFrame:
@@ -50,7 +47,7 @@ def spread_for_io(names: DataFrame) -> DataFrame:
 
 
 def scan_tree(
-    spark: SparkSession, root: str, names_per_task: int = 100_000, listed_root: str = LISTED_ROOT
+    spark: SparkSession, root: str | Volume, names_per_task: int = 100_000, listed_root: str = LISTED_ROOT
 ) -> DataFrame:
     """Every entry under ``root``, which the paths call ``listed_root``, with a further column ``error``.
 
@@ -58,24 +55,25 @@ def scan_tree(
     followed.
 
     Names are gathered in waves: a task descends until it has seen ``names_per_task`` names and hands back
-    the folders that it did not reach, to be spread anew. Sizes and times, which cost one request each, are
-    fetched after another shuffle, so the files of a huge folder are examined by many tasks.
+    the folders that it did not reach, to be spread anew. Object stores and HDFS give sizes and times along with the
+    names. On a mount they cost one request each and are fetched after another shuffle, so the files of a huge folder
+    are examined by many tasks.
     """
     if not re.fullmatch("/[^/]+", listed_root):
         raise ValueError(f"the listed root must be one name after a slash, such as {LISTED_ROOT}")
-    root = os.path.abspath(root)
+    volume, schema = open_volume(root), from_arrow_schema(_ROWS)
     pending = spark.range(1, numPartitions=1).selectExpr("'' AS relative")
     waves = []
     while not waves or not pending.isEmpty():
         folders = spread_for_io(pending) if waves else pending
-        walk = partial(_list_folders, root, names_per_task if waves else 0)
-        waves.append(materialize(folders.mapInArrow(walk, from_arrow_schema(_NAMES))))
-        pending = waves[-1].where("state = 'pending'").select("relative")
-    names = reduce(DataFrame.unionByName, waves)
+        walk = partial(_list_folders, volume, names_per_task if waves else 0)
+        waves.append(materialize(folders.mapInArrow(walk, schema)))
+        pending = waves[-1].where("pending").select("relative")
+    entries = reduce(DataFrame.unionByName, waves).where("pending IS NULL")
     return (
-        spread_for_io(names.where("state = 'found'").select("relative"))
-        .mapInArrow(partial(_describe_entries, root), from_arrow_schema(_DETAILS))
-        .unionByName(names.where("state = 'failed'").drop("state"), allowMissingColumns=True)
+        spread_for_io(entries.where(_LACKS_DETAILS).select("relative"))
+        .mapInArrow(partial(_describe_entries, volume), schema)
+        .unionByName(entries.where(f"NOT ({_LACKS_DETAILS})"))
         .selectExpr("*", f"concat({literal(listed_root)}, relative) AS path")
         .selectExpr(
             "path",
@@ -91,7 +89,7 @@ def scan_tree(
     )
 
 
-def _list_folders(root: str, budget: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _list_folders(volume: Volume, budget: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def walk() -> Iterator[dict]:
         seen = 0
         for assigned in _relative_paths(batches):
@@ -99,69 +97,46 @@ def _list_folders(root: str, budget: int, batches: Iterator[pa.RecordBatch]) ->
             while folders:
                 folder = folders.popleft()
                 if folder != assigned and seen >= budget:
-                    yield {"relative": folder, "state": "pending"}
+                    yield {"relative": folder, "pending": True}
                     continue
-                for row, is_dir in _children(root, folder):
+                for entry in _children(volume, folder):
                     seen += 1
-                    yield row
-                    if is_dir and seen < budget:
-                        folders.append(row["relative"])
-                    elif is_dir:
-                        yield {**row, "state": "pending"}
+                    yield entry._asdict()
+                    if entry.is_dir and seen < budget:
+                        folders.append(entry.relative)
+                    elif entry.is_dir:
+                        yield {"relative": entry.relative, "pending": True}
 
-    return _as_batches(walk(), _NAMES)
+    return _as_batches(walk())
 
 
-def _children(root: str, folder: str) -> Iterator[tuple[dict, bool]]:
+def _children(volume: Volume, folder: str) -> Iterator[Entry]:
     try:
-        with os.scandir(root + folder) as entries:
-            for entry in entries:
-                name = os.fsencode(entry.name).decode(errors="replace")
-                row = {"relative": f"{folder}/{name}", "state": "found"}
-                if name == entry.name:
-                    yield row, entry.is_dir(follow_symlinks=False)
-                else:
-                    yield {**row, "state": "failed", "error": "the name is not UTF-8"}, False
+        yield from volume.children(folder)
     except OSError as error:
-        # An unreadable root means a missing mount, which must not pass for an empty library.
+        # An unreadable root means a missing mount or bucket, which must not pass for an empty library.
         if not folder:
             raise
-        yield {"relative": folder, "state": "failed", "error": error.strerror}, False
+        yield _failure(folder, error)
 
 
-def _describe_entries(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return _as_batches((_describe(root, relative) for relative in _relative_paths(batches)), _DETAILS)
+def _describe_entries(volume: Volume, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def describe(relative: str) -> Entry:
+        try:
+            return volume.describe(relative)
+        except OSError as error:
+            return _failure(relative, error)
 
+    return _as_batches(describe(relative)._asdict() for relative in _relative_paths(batches))
 
-def _describe(root: str, relative: str) -> dict:
-    try:
-        status = os.lstat(root + relative)
-    except OSError as error:
-        return {"relative": relative, "error": error.strerror}
-    is_dir = stat.S_ISDIR(status.st_mode)
-    return {
-        "relative": relative,
-        "is_dir": is_dir,
-        "is_hidden": _is_hidden(root + relative, status),
-        "size_bytes": None if is_dir else status.st_size,
-        "modified_micros": status.st_mtime_ns // 1000,
-    }
-
-
-def _is_hidden(path: str, status: os.stat_result) -> bool:
-    """Hidden by a leading dot, or by the flag that macOS, Windows or an SMB share keeps."""
-    if os.path.basename(path).startswith(".") or getattr(status, "st_flags", 0) & stat.UF_HIDDEN:
-        return True
-    try:
-        attributes = int.from_bytes(os.getxattr(path, DOS_ATTRIBUTES, follow_symlinks=False), "little")
-    except (AttributeError, OSError):
-        attributes = getattr(status, "st_file_attributes", 0)
-    return bool(attributes & stat.FILE_ATTRIBUTE_HIDDEN)
+
+def _failure(relative: str, error: OSError) -> Entry:
+    return Entry(relative, error=error.strerror or str(error))
 
 
 def _relative_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[str]:
     return (relative for batch in batches for relative in batch["relative"].to_pylist())
 
 
-def _as_batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    return (pa.RecordBatch.from_pylist(list(chunk), schema=schema) for chunk in batched(rows, _BATCH_ROWS))
+def _as_batches(rows: Iterable[dict]) -> Iterator[pa.RecordBatch]:
+    return (pa.RecordBatch.from_pylist(list(chunk), schema=_ROWS) for chunk in batched(rows, _BATCH_ROWS))
