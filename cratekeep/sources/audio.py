@@ -39,13 +39,18 @@ MP4_ITEMS = {
 
 # An Ogg page's signature, position in samples and number of segments.
 _OGG_PAGE = "<4s2xq12xB"
-_OGG_TAIL_BYTES = 1 << 17
+
+# A file is searched in windows of this size, which overlap by the length of an Ogg page's header.
+_WINDOW_BYTES, _OVERLAP_BYTES = 1 << 15, struct.calcsize(_OGG_PAGE)
 
 
 def read_mp3(file: BinaryIO) -> FileTags:
     """The ID3v2 tag and the length. Frames are counted one by one unless a summary frame fits the file's size."""
     tags = read_id3(leading_tag(file))
     start, end = file.tell(), file.seek(0, io.SEEK_END)
+    # Padding or junk may follow the tag. Within it, what looks like a frame counts only if another comes next.
+    syncs = (at for at, _ in _search(file, rb"\xff[\xe2\xe3\xf2\xf3\xfa\xfb]", start, end))
+    start = next((at for at in syncs if any(islice(_mpeg_frames(file, at, end), 1, 2))), start)
     frames = _mpeg_frames(file, start, end)
     if (first := next(frames, None)) is None:
         return tags
@@ -99,9 +104,8 @@ def read_ogg(file: BinaryIO) -> FileTags:
             raw_keys.append(key.decode(errors="replace"))
             tags.setdefault(key.lower().decode(errors="replace"), []).append(value.decode(errors="replace"))
 
-    file.seek(max(file.tell(), file.seek(0, io.SEEK_END) - _OGG_TAIL_BYTES))
-    pages = (struct.unpack(_OGG_PAGE, header) for header in re.findall(rb"OggS\0.{22}", file.read(), re.DOTALL))
-    samples = [0, *(position for _, position, _ in pages if position > 0)][-1]
+    pages = _search(file, rb"(?s)OggS\0.{22}", file.tell(), file.seek(0, io.SEEK_END), direction=-1)
+    samples = next((position for _, page in pages if (position := struct.unpack(_OGG_PAGE, page)[1]) > 0), 0)
     return FileTags(tags, raw_keys, duration_s=_seconds(samples, int.from_bytes(identity[12:16], "little")))
 
 
@@ -116,6 +120,14 @@ def _exactly(file: BinaryIO, size: int) -> bytes:
     return data
 
 
+def _search(file: BinaryIO, pattern: bytes, start: int, end: int, direction: int = 1) -> Iterator[tuple[int, bytes]]:
+    """The place and bytes of each match, from the front or the back. No more is read than the caller asks for."""
+    for at in range(start, end, _WINDOW_BYTES)[::direction]:
+        file.seek(at)
+        found = re.finditer(pattern, file.read(_WINDOW_BYTES + _OVERLAP_BYTES))
+        yield from [(at + match.start(), match[0]) for match in found if match.start() < _WINDOW_BYTES][::direction]
+
+
 def _mpeg_frames(file: BinaryIO, at: int, end: int) -> Iterator[tuple[int, int]]:
     """The samples and sample rate of each whole frame."""
     while at + 4 <= end:

@@ -66,8 +66,19 @@ def ogg(samples: int, *comments: bytes) -> bytes:
     ],
     ids=["silent", "just short", "two bit rates", "summary", "outdated summary", "summary only"],
 )
-def test_the_length_of_an_mp3_is_that_of_its_sound_frames(sound, seconds):
-    assert read_mp3(io.BytesIO(mp3("a", sound))).duration_s == seconds
+@pytest.mark.parametrize("gap", [b"", bytes(16), bytes(32_767), b"junk" + THICK_FRAME[:4] + bytes(200_000)], ids=len)
+def test_the_length_of_an_mp3_is_that_of_its_sound_frames_wherever_they_begin(sound, seconds, gap):
+    assert read_mp3(io.BytesIO(mp3("a", gap + sound))).duration_s == seconds
+
+
+@pytest.mark.parametrize("trailing", [0, 1000, 140_000, 3_000_000])
+def test_the_length_of_an_ogg_file_does_not_depend_on_what_trails_it(trailing):
+    assert read_ogg(io.BytesIO(ogg(17 * 8000) + bytes(trailing))).duration_s == 17
+
+
+def test_the_last_ogg_page_is_found_at_any_distance_from_the_headers():
+    start, last_page = ogg(17 * 8000)[:-29], ogg(17 * 8000)[-29:]
+    assert {read_ogg(io.BytesIO(start + bytes(gap) + last_page)).duration_s for gap in range(32_700, 32_800)} == {17}
 
 
 def test_mp4_items_and_both_widths_of_times():
