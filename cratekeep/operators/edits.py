@@ -1,7 +1,8 @@
 """Applying queued or planned changes to the tags table and the listing.
 
 Edits are reduced to one effect per path and stored before they meet the large table. Spark then knows their
-size and, unless they are many, leaves the large table unshuffled. Repeated rows count once.
+size and, unless they are many, leaves the large table unshuffled. If they are many, a Bloom filter still keeps the
+unedited tags and their pictures out of the shuffle. Repeated rows count once.
 """
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from cratekeep.functions import paths
 from cratekeep.functions.sql import columns
 from cratekeep.functions.tags import PICTURE_KEY
+from cratekeep.operators.bloom import Rewrite, likely_matches, removal, rewritten
 from cratekeep.operators.ordered import following, previous, with_running
 from cratekeep.operators.skew import HotKeys, balanced_join
 from cratekeep.sources.schemas import LISTING_COLUMNS
@@ -52,6 +54,21 @@ def tag_effects(tag_edits: DataFrame) -> DataFrame:
 
 def edited_tags(raw_tags: DataFrame, effects: DataFrame) -> DataFrame:
     """``raw_tags`` after ``tag_effects``. Files that could not be read stay as they are."""
+    return rewritten(raw_tags, retagging(effects))
+
+
+def retagging(effects: DataFrame) -> Rewrite:
+    """``edited_tags`` as a step that can share its pass over the tags with others."""
+    return Rewrite(effects.withColumnRenamed("edited_path", "path"), lambda raw_tags: _retagged(raw_tags, effects))
+
+
+def only_edited_tags(raw_tags: DataFrame, effects: DataFrame) -> DataFrame:
+    """Those rows of ``edited_tags`` that have an effect."""
+    changes, apply = retagging(effects)
+    return apply(likely_matches(raw_tags, changes, "path").join(changes, "path", "left_semi"))
+
+
+def _retagged(raw_tags: DataFrame, effects: DataFrame) -> DataFrame:
     kept = "map_filter(tags, (key, value) -> NOT array_contains(replaced, key))"
     return _with_tag_effects(raw_tags, effects).selectExpr(
         "path",
@@ -193,10 +210,9 @@ def rejected_file_edits(file_edits: DataFrame, effects: DataFrame) -> DataFrame:
     return judged.selectExpr("seq", "path", "op", f"{reason} AS reason").where("reason IS NOT NULL")
 
 
-def surviving_tags(raw_tags: DataFrame, listing: DataFrame) -> DataFrame:
-    """The tag rows of the files that ``edited_listing`` kept. Only paths are shuffled to find the others."""
-    gone = raw_tags.select("path").join(listing.where("status <> 'created'"), "path", "left_anti")
-    return raw_tags.join(materialize(gone), "path", "left_anti")
+def orphan_removal(raw_tags: DataFrame, listing: DataFrame) -> Rewrite:
+    """Keep only the tag rows of the files that ``edited_listing`` kept. Only paths are shuffled to find the others."""
+    return removal(materialize(raw_tags.select("path").join(listing.where("status <> 'created'"), "path", "left_anti")))
 
 
 def _with_tag_effects(raw_tags: DataFrame, effects: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cratekeep.functions import paths
 from cratekeep.functions.sql import columns
 from cratekeep.operators.audits import MULTI_DISC, multi_disc_titles
+from cratekeep.operators.bloom import Rewrite, rewritten
 from cratekeep.operators.changes import with_collisions
 from cratekeep.operators.library import EXCEPTION_COLUMNS, Catalog
 from cratekeep.operators.skew import HotKeys, balanced_join
@@ -73,11 +74,12 @@ class Relocation:
         moved = {"path": "new_path", "parent": "coalesce(new_parent, parent)", "name": "coalesce(new_name, name)"}
         return self._placed(self._files).selectExpr(*(f"{moved.get(name, name)} AS {name}" for name in LISTING_COLUMNS))
 
-    def tags(self, raw_tags: DataFrame, paths_of: DataFrame | None = None) -> DataFrame:
+    def tags(self, raw_tags: DataFrame, *first: Rewrite, paths_of: DataFrame | None = None) -> DataFrame:
         """The tags table afterwards, each path once: a stale row goes if a listed entry moves to its place.
 
-        The moves are worked out on paths alone, so tags and pictures take part in a single join. If ``raw_tags`` is
-        costly to compute, ``paths_of`` may be a stored table that has all of its paths.
+        The moves are worked out on paths alone, and only rows that move or change are shuffled with their pictures.
+        The rewrites ``first`` are applied before the moves. If they drop rows, ``paths_of`` must be a stored table
+        that has the remaining paths and no stale one that they drop.
         """
         tagged = (raw_tags if paths_of is None else paths_of).select("path")
         stale = tagged.join(self._files, "path", "left_anti").selectExpr(
@@ -86,9 +88,13 @@ class Relocation:
         entries = self._files.selectExpr("path", "parent", "name", "true AS listed").unionByName(stale)
         wins = "row_number() OVER (PARTITION BY new_path ORDER BY listed DESC, renames DESC, path) = 1"
         fates = self._placed(entries).selectExpr("path", "new_path", f"{wins} AS wins")
-        moved = raw_tags.join(materialize(fates.where("new_path <> path OR NOT wins")), "path", "left")
-        kept = moved.where("wins IS NOT FALSE")
-        return kept.withColumn("path", F.coalesce("new_path", "path")).select(raw_tags.columns)
+        moves = materialize(fates.where("new_path <> path OR NOT wins"))
+
+        def move(rows: DataFrame) -> DataFrame:
+            kept = rows.join(moves, "path", "left").where("wins IS NOT FALSE")
+            return kept.withColumn("path", F.coalesce("new_path", "path")).select(rows.columns)
+
+        return rewritten(raw_tags, *first, Rewrite(moves, move))
 
     def exceptions(self, stored: DataFrame, before: Catalog, after: Catalog) -> DataFrame:
         """Exceptions that excuse the same albums afterwards, under their new paths and names.
