@@ -12,6 +12,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from cratekeep.conventions import Conventions
+from cratekeep.plans.catalog.jobs import IncompleteScan
 from cratekeep.registry import JOBS
 from cratekeep.session import build_session
 from cratekeep.sources.formats import FILE_FORMATS, write_table
@@ -35,7 +36,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("cratekeep").setLevel(logging.INFO)
     try:
         arguments.command(arguments)
-    except (FileExistsError, FileNotFoundError, SchemaMismatch) as error:
+    except (FileExistsError, FileNotFoundError, IncompleteScan, SchemaMismatch) as error:
         raise SystemExit(f"cratekeep: {error}") from error
 
 

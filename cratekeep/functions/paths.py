@@ -80,6 +80,19 @@ def folder_part(name: str, part: str) -> str:
     return f"regexp_extract({name}, {literal(ALBUM_FOLDER_PATTERN)}, {_ALBUM_FOLDER_GROUPS[part]})"
 
 
+def album_columns(album_path: str) -> dict[str, str]:
+    """All that an album's path says: its ``folder_path``, ``artist``, ``album``, ``year`` and ``format``."""
+    folder = ancestor_at(album_path, "2")
+    disc = f"nullif(split_part({album_path}, '/', 5), '')"
+    return {
+        "folder_path": folder,
+        "artist": name_of(ancestor_at(album_path, "1")),
+        "album": f"concat_ws(' ', {folder_part(name_of(folder), 'title')}, {disc})",
+        "year": folder_part(name_of(folder), "year"),
+        "format": folder_part(name_of(folder), "format"),
+    }
+
+
 def with_title(folder_path: str, title: str) -> str:
     """An album folder's path with only the title in its own name replaced."""
     name = name_of(folder_path)

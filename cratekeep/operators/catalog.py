@@ -1,8 +1,7 @@
 """The catalog tables: albums and artists with their tallies, read errors, and what the scan left out."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame
 
@@ -16,6 +15,17 @@ from cratekeep.operators.skew import balanced_join
 
 CONTENT_COLUMNS = ("tracks", "images", "hidden", "subfolders", "other", "size")
 
+# What is counted in each table of a catalog while it is written, and the one row that these figures make.
+TOTALS = {
+    "artists": ["count(*) AS artists"],
+    "albums": ["count(*) AS albums", "count(tracks) AS albums_with_audio"],
+    "tracks": ["count(*) AS tracks", f"coalesce({total_size('filesize')}, 0) AS size"],
+    "errors": ["count(*) AS errors"],
+    "exceptions": ["count(*) AS exceptions"],
+}
+TOTALS_SCHEMA = """artists long, albums long, albums_with_audio long, tracks long, errors long, exceptions long,
+    size double"""
+
 _SUFFIX_IF_ANY = f"nullif({paths.suffix('name')}, '')"
 
 
@@ -92,16 +102,15 @@ def rejected_paths(library: Library) -> DataFrame:
     folders = library.artist_subfolders.join(fruitful, "path", "left_anti").selectExpr(
         "path", f"if({paths.is_album_folder('name')}, 'no_album', 'bad_folder_name') AS reason"
     )
-    listed = library.by_parent(
-        library.files.selectExpr("path", "parent", f"{paths.is_audio(library.conventions)} AS is_audio"),
-        library.albums.selectExpr("album_path AS parent", "true AS in_album"),
-        "left",
-    )
+    listed = library.files.selectExpr("path", f"{paths.is_audio(library.conventions)} AS is_audio")
     reads = library.tags.selectExpr("path", "error IS NULL AS readable")
-    files = listed.join(reads, "path", "full").selectExpr(
+    both = listed.join(reads, "path", "full").where("is_audio IS NOT FALSE")
+    albums = library.albums.selectExpr("album_path AS parent", "true AS in_album")
+    # Tags of unlisted files were not counted among the crowded folders, so they are kept apart by their own path.
+    placed = both.selectExpr("*", f"if(is_audio, {paths.parent_of('path')}, path) AS parent")
+    files = library.by_parent(placed, albums, "left").selectExpr(
         "path",
         """CASE WHEN is_audio IS NULL THEN 'not_listed'
-                WHEN NOT is_audio THEN NULL
                 WHEN in_album IS NULL THEN 'outside_album'
                 WHEN readable IS NULL THEN 'not_read'
                 WHEN NOT readable THEN 'unreadable' END AS reason""",
@@ -116,23 +125,6 @@ def rejected_exceptions(stored: DataFrame) -> DataFrame:
     )
 
 
-def catalog_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One row with the row counts of the five catalog tables and the size of all tracks."""
-    measures = {
-        "artists": ["count(*) AS artists"],
-        "albums": ["count(*) AS albums", "count(tracks) AS albums_with_audio"],
-        "tracks": ["count(*) AS tracks", f"coalesce({total_size('filesize')}, 0) AS size"],
-        "errors": ["count(*) AS errors"],
-        "exceptions": ["count(*) AS exceptions"],
-    }
-    figures = reduce(
-        lambda some, more: some.unionByName(more, allowMissingColumns=True),
-        (tables[name].selectExpr(*expressions) for name, expressions in measures.items()),
-    )
-    names = ("artists", "albums", "albums_with_audio", "tracks", "errors", "exceptions", "size")
-    return figures.selectExpr(*(f"max({name}) AS {name}" for name in names))
-
-
 def albums_to_rescan(library: Library, since: datetime | None, names: Iterable[str] = ()) -> DataFrame:
     """The albums called one of ``names`` or changed at or after ``since``, with their ``changed_entries``.
 

@@ -13,6 +13,7 @@ from cratekeep.conventions import DEFAULTS, Conventions
 from cratekeep.functions import paths
 from cratekeep.functions.sql import columns, one_of
 from cratekeep.functions.tags import PICTURE_KEY, TAG_COLUMNS, first_values, has_comment_frame, mebibytes
+from cratekeep.operators.bloom import likely_matches
 from cratekeep.operators.skew import HotKeys
 from cratekeep.sources.tables import InputTables
 from cratekeep.sources.workspace import materialize
@@ -37,6 +38,12 @@ TRACK_COLUMNS = (
 IN_ALBUM_DEPTH = "depth IN (3, 4)"
 
 
+def with_album_columns(rows: DataFrame) -> DataFrame:
+    """Add those ALBUM_COLUMNS that rows with an ``album_path`` lack. They follow from the path, without any join."""
+    derived = paths.album_columns("album_path").items()
+    return rows.selectExpr("*", *(f"{value} AS {name}" for name, value in derived if name not in rows.columns))
+
+
 class Catalog:
     """What audits and repairs work on, whether it is derived on the fly or was saved earlier.
 
@@ -86,11 +93,12 @@ class Library(Catalog):
         self.conventions = conventions
 
     @classmethod
-    def open(cls, spark: SparkSession, data_dir: str, conventions: Conventions = DEFAULTS) -> Self:
+    def open(cls, spark: SparkSession, data_dir: str, conventions: Conventions = DEFAULTS) -> "Library":
         """The library in the folders ``data_dir``. A catalog published there spares deriving albums and tracks."""
         tables = InputTables(spark, data_dir)
+        library = (BucketedLibrary if tables.are_bucketed("library_files", "raw_tags") else cls)(tables, conventions)
         saved = tables.current_catalog()
-        return cls(tables, conventions) if saved is None else cls(tables, conventions).with_catalog(saved)
+        return library if saved is None else library.with_catalog(saved)
 
     def replacing(self, **tables: DataFrame) -> "Library":
         """The library that results when some input tables are exchanged. The same listing is not measured twice."""
@@ -154,24 +162,13 @@ class Library(Catalog):
             .agg(*columns("bool_or(depth = 2) AS is_listed", "bool_or(depth = 3) AS has_audio"))
             .where("is_listed")
         )
-        candidates = self.files.where("depth IN (2, 3) AND is_dir").selectExpr(
-            "path", folder, "if(depth = 3, name, NULL) AS disc"
-        )
+        candidates = self.files.where("depth IN (2, 3) AND is_dir").selectExpr("path", folder, "depth")
         chosen = (
             self.by_parent(candidates, folders)
-            .where("if(has_audio, disc IS NULL, disc IS NOT NULL)")
-            .selectExpr("path", "disc", "parent AS folder_path", f"{paths.parent_of('parent')} AS parent")
-        )
-        name = paths.name_of("folder_path")
-        return materialize(
-            self._of_artists(chosen).selectExpr(
-                "path AS album_path",
-                "folder_path",
-                "artist",
-                f"concat_ws(' ', {paths.folder_part(name, 'title')}, disc) AS album",
-                *(f"{paths.folder_part(name, part)} AS {part}" for part in ("year", "format")),
-            )
+            .where("depth = if(has_audio, 2, 3)")
+            .selectExpr("path", f"{paths.parent_of('parent')} AS parent")
         )
+        return materialize(with_album_columns(self._of_artists(chosen).selectExpr("path AS album_path")))
 
     def _of_artists(self, rows: DataFrame) -> DataFrame:
         """The rows whose ``parent`` is an artist's folder, with its name as ``artist``."""
@@ -242,6 +239,27 @@ class Library(Catalog):
         return carried.select(*EXCEPTION_COLUMNS)
 
 
+class BucketedLibrary(Library):
+    """A library whose listing and tags were saved in the same buckets by ``path``, so that neither has to be shuffled.
+
+    Its tracks come out in those buckets too. They are not joined to their albums, which would deal them out by folder:
+    the few audio files that lie in no album are taken away, and the others read their album off their path.
+    """
+
+    @cached_property
+    def files(self) -> DataFrame:
+        return self.tables["library_files"]
+
+    def tracks_with(self, *tag_expressions: str) -> DataFrame:
+        return with_album_columns(self.readable_audio(*tag_expressions).join(self._strays, "path", "left_anti"))
+
+    @cached_property
+    def _strays(self) -> DataFrame:
+        audio = self.audio.select("path", "album_path")
+        folders = materialize(audio.select("album_path").distinct().join(self.albums, "album_path", "left_anti"))
+        return materialize(self.by_album(likely_matches(audio, folders, "album_path"), folders).select("path"))
+
+
 class Excerpt(Library):
     """The albums, entries and tags of some ``folders``, cut down before listing and tags are joined.
 
@@ -276,8 +294,11 @@ class SavedCatalog(Catalog):
         self.image_counts = tables["albums"].selectExpr(
             "album_path", "coalesce(images, 0) AS images", "coalesce(hidden, 0) AS hidden"
         )
-        self.hot_folders = HotKeys.of(tables["tracks"], "album_path")
-        self.tracks = self.by_album(tables["tracks"], self.albums.drop("artist", "album"))
+        self.tracks = with_album_columns(tables["tracks"])
+
+    @cached_property
+    def hot_folders(self) -> HotKeys:
+        return HotKeys.of(self._tables["albums"], "album_path", weight="tracks")
 
     @cached_property
     def exceptions(self) -> DataFrame:

@@ -24,6 +24,13 @@ def file_actions(audio: DataFrame, read_files: DataFrame | None) -> DataFrame:
     return both.selectExpr(*present.columns, f"{action} AS action")
 
 
-def read_records(actions: DataFrame, raw_tags: DataFrame) -> DataFrame:
-    """What the next scan needs to know of the files just read: their size and time, and whether they ``failed``."""
-    return actions.drop("action").join(raw_tags.selectExpr("path", "error IS NOT NULL AS failed"), "path")
+def sparing(actions: DataFrame, carried: DataFrame) -> DataFrame:
+    """``file_actions`` with the action ``carried`` for the paths that cannot be reached now, so none is opened."""
+    marked = actions.join(carried.selectExpr("path", "'carried' AS instead"), "path", "left")
+    return marked.selectExpr("path", "size_bytes", "modified", "coalesce(instead, action) AS action")
+
+
+def read_records(files: DataFrame, raw_tags: DataFrame) -> DataFrame:
+    """What the next scan needs to know of each file that has tags: its size and time, and whether it ``failed``."""
+    reads = raw_tags.selectExpr("path", "error IS NOT NULL AS failed")
+    return files.select("path", "size_bytes", "modified").join(reads, "path", "right")

@@ -1,21 +1,36 @@
 """Jobs that build the catalog, whole or table by table, and that update a saved one."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cratekeep.conventions import DEFAULTS, Conventions
 from cratekeep.operators import catalog, events
-from cratekeep.operators.library import TRACK_COLUMNS, Excerpt, Library
-from cratekeep.sources.snapshots import Draft, latest, output_folder, publish
+from cratekeep.operators.library import TRACK_COLUMNS, Excerpt, Library, SavedCatalog
+from cratekeep.operators.outages import Outage, album_fates
+from cratekeep.plans.catalog.publishing import (
+    bucket_by_path,
+    known_exceptions,
+    rebuild,
+    save_catalog,
+    save_full_catalog,
+    saved_library,
+)
+from cratekeep.sources import schemas
+from cratekeep.sources.snapshots import Draft, latest, output_folder, publish, revise
 from cratekeep.sources.tables import InputTables
+from cratekeep.sources.tallies import table_of
 from cratekeep.sources.workspace import materialize
 
 # Stands for the time of the last scan when a caller gives none.
 DEFAULT_CUTOFF = datetime(2024, 5, 1, tzinfo=UTC)
 
 
+class IncompleteScan(ValueError):
+    """Publishing a scan would lose what the catalog knows about folders that the scan could not read."""
+
+
 def catalog_build(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, conventions: Conventions = DEFAULTS
 ) -> DataFrame:
@@ -23,24 +38,96 @@ def catalog_build(
 
     Saves ``artists``, ``albums``, ``tracks``, ``errors``, ``exceptions``, ``rejects`` and the row counts as
     ``totals``; the snapshot's notes hold the seconds that each took. Exceptions, of the input and of the
-    previous snapshot, are the only rows that survive a rebuild.
+    previous snapshot, are the only rows that survive a rebuild. If ``scan_failures`` says that the listing has
+    gaps where there are exceptions, nothing is published; ``merge_scan`` takes such scans.
     """
-    library = _with_saved_exceptions(Library(InputTables(spark, data_dir), conventions), out_dir)
-    with publish(spark, out_dir) as out:
-        return save_full_catalog(out, library)
+    tables = InputTables(spark, data_dir)
 
+    def build(out: Draft) -> None:
+        out.clear()
+        save_full_catalog(out, _with_saved_exceptions(Library(tables, conventions), out))
 
-def save_full_catalog(out: Draft, library: Library) -> DataFrame:
-    """Write all tables of ``catalog_build`` and return the totals."""
-    save_catalog(out, library, exceptions=library.exceptions, rejects=catalog.rejected_paths(library))
-    return out.save("totals", catalog.catalog_totals(out))
+    return rebuild(spark, out_dir, build)["totals"]
 
 
-def save_catalog(out: Draft, library: Library, **further_tables: DataFrame) -> None:
-    """Write tracks, albums, artists and errors. Each tally comes from the saved table below it."""
-    out.save_all(tracks=library.tracks.select(*TRACK_COLUMNS), **further_tables)
-    albums = out.save("albums", catalog.album_table(library, out["tracks"]))
-    out.save_all(artists=catalog.artist_table(library, albums), errors=catalog.error_table(albums))
+def catalog_bucketed(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    conventions: Conventions = DEFAULTS,
+    buckets: int | None = None,
+) -> DataFrame:
+    """Build a catalog that keeps listing, tags and tracks in the same buckets, and return each track with its album.
+
+    This shuffles listing and tags once, so that no later job has to in order to join them. Saves ``library_files``,
+    ``raw_tags`` and the tables of ``catalog_build``; later scans into ``out_dir`` keep the layout. Choose ``buckets``,
+    by default the number of shuffle partitions, so that one holds a few hundred megabytes of tags.
+    """
+    tables = InputTables(spark, data_dir)
+
+    def build(out: Draft) -> None:
+        _refuse_gaps(tables, known_exceptions(out.base, tables.get("album_exceptions")))
+        out.clear()
+        bucket_by_path(out, buckets or int(spark.conf.get("spark.sql.shuffle.partitions")))
+        out.save_all(library_files=tables["library_files"], raw_tags=tables["raw_tags"])
+        save_full_catalog(out, saved_library(out, conventions, tables.get("album_exceptions")))
+
+    return SavedCatalog(rebuild(spark, out_dir, build), conventions).tracks
+
+
+def merge_scan(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, conventions: Conventions = DEFAULTS
+) -> DataFrame:
+    """Merge a scan that may have failed on some folders into the catalog, and say what became of each album.
+
+    The scan is ``library_files``, ``raw_tags`` and, if anything failed, ``scan_failures``. Any ``album_exceptions``
+    are added to the saved ones. See ``merge_into_catalog``.
+    """
+    tables = InputTables(spark, data_dir)
+    scan = tables["library_files"], tables["raw_tags"], tables.get("scan_failures")
+    return merge_into_catalog(out_dir, *scan, tables.get("album_exceptions"), conventions)
+
+
+def merge_into_catalog(
+    catalog_dir: str | None,
+    files: DataFrame,
+    tags: DataFrame,
+    failures: DataFrame | None = None,
+    exceptions: DataFrame | None = None,
+    conventions: Conventions = DEFAULTS,
+) -> DataFrame:
+    """Publish the catalog that follows from a scan and from what was saved beneath its ``failures``.
+
+    Saves the merged ``library_files`` and ``raw_tags``, the tables of ``catalog_build``, and as ``outages`` each
+    failure with the number of entries carried forward. The next scan that can read a folder replaces its carried rows.
+    Merging the same scan again changes nothing. Returns the rows of ``album_fates``.
+    """
+    spark = files.sparkSession
+    outage = Outage(table_of(spark, [], schemas.ddl("scan_failures")) if failures is None else failures)
+    old_albums = table_of(spark, [], "album_path string")
+
+    def build(out: Draft) -> None:
+        nonlocal old_albums
+        old_albums = out.base.get("albums", old_albums)
+        out.clear()
+        save_merged_listing(out, files, outage)
+        out.save("raw_tags", outage.merge(out.base.get("raw_tags", tags.limit(0)), tags).rows)
+        save_full_catalog(out, saved_library(out, conventions, exceptions))
+
+    merged = rebuild(spark, catalog_dir, build)
+    return album_fates(old_albums, merged, outage)
+
+
+def save_merged_listing(out: Draft, scanned: DataFrame, outage: Outage) -> DataFrame:
+    """Save ``library_files`` and ``outages``, and return the paths that were carried over from the snapshot before."""
+    saved = out.base
+    if "library_files" not in saved:
+        for table, column in (("albums", "album_path"), ("exceptions", "path")):
+            if table in saved and (lost := outage.covering(saved[table], column).first()):
+                raise IncompleteScan(f"{lost.failed_path} is unreadable, and no listing was saved to fall back on")
+    listing = outage.merge(saved.get("library_files", scanned.limit(0)), scanned)
+    out.save_all(library_files=listing.rows, outages=outage.report(listing.carried))
+    return listing.carried
 
 
 def catalog_artists(spark: SparkSession, data_dir: str, conventions: Conventions = DEFAULTS) -> DataFrame:
@@ -74,7 +161,7 @@ def catalog_rejects(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, conventions: Conventions = DEFAULTS
 ) -> DataFrame:
     """Everything that the catalog leaves out and why, saved as ``rejects`` beside the catalog in ``out_dir``."""
-    with publish(spark, out_dir, latest(spark, out_dir)) as out:
+    with revise(spark, out_dir) as out:
         return out.save("rejects", catalog.rejected_paths(Library.open(spark, data_dir, conventions)))
 
 
@@ -82,8 +169,8 @@ def catalog_exceptions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, conventions: Conventions = DEFAULTS
 ) -> DataFrame:
     """The exceptions whose album still exists. Saves ``exceptions`` and ``rejected_exceptions``."""
-    library = _with_saved_exceptions(Library.open(spark, data_dir, conventions), out_dir)
-    with publish(spark, out_dir, latest(spark, out_dir)) as out:
+    with revise(spark, out_dir) as out:
+        library = _with_saved_exceptions(Library.open(spark, data_dir, conventions), out)
         rejected = catalog.rejected_exceptions(library.tables["album_exceptions"])
         out.save_all(exceptions=library.exceptions, rejected_exceptions=rejected)
     return out["exceptions"]
@@ -104,7 +191,7 @@ def catalog_partial_scan(
     library = Library(InputTables(spark, data_dir), conventions)
     part = library.restricted_to(catalog.albums_to_rescan(library, None if names else since, names))
     tracks = materialize(part.tracks.select(*TRACK_COLUMNS))
-    with publish(spark, out_dir, latest(spark, out_dir)) as out:
+    with revise(spark, out_dir) as out:
         outdated = catalog.tracks_in(out["tracks"], part.folders) if "tracks" in out else None
         out.upsert("tracks", tracks, ["path"], remove=outdated)
         _refresh_tallies(out, library, part, tracks)
@@ -135,7 +222,7 @@ def catalog_incremental(
     folder = output_folder(spark, out_dir)
     saved = latest(spark, folder)
     if saved is None or "tracks" not in saved:
-        with publish(spark, folder, saved) as saved:
+        with revise(spark, folder) as saved:
             save_catalog(saved, before)
     with publish(spark, folder, saved) as out:
         flipped = after.restricted_to(catalog.albums_in_one_only(out["albums"], after.albums))
@@ -147,12 +234,19 @@ def catalog_incremental(
     return changes.select("path", "change", "album_path", "tagartist", "tagalbum", "tagyear", "filesize")
 
 
-def _with_saved_exceptions(library: Library, out_dir: str | None) -> Library:
-    given = library.tables["album_exceptions"]
-    previous = latest(given.sparkSession, out_dir)
-    if previous is None or "exceptions" not in previous:
-        return library
-    return library.replacing(album_exceptions=given.unionByName(previous["exceptions"]))
+def _with_saved_exceptions(library: Library, out: Draft) -> Library:
+    exceptions = known_exceptions(out.base, library.tables["album_exceptions"])
+    _refuse_gaps(library.tables, exceptions)
+    return library.replacing(album_exceptions=exceptions) if "exceptions" in out.base else library
+
+
+def _refuse_gaps(tables: Mapping[str, DataFrame], exceptions: DataFrame) -> None:
+    """Stop before exceptions are pruned only because the scan could not see their albums."""
+    failures = tables.get("scan_failures")
+    if failures is None or failures.isEmpty():
+        return
+    if lost := Outage(failures).covering(exceptions, "path").first():
+        raise IncompleteScan(f"the scan could not read {lost.failed_path}, which has exceptions; use merge_scan")
 
 
 def _refresh_tallies(out: Draft, library: Library, part: Excerpt, tracks: DataFrame) -> None:

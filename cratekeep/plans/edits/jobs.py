@@ -9,7 +9,7 @@ from cratekeep.conventions import DEFAULTS, Conventions
 from cratekeep.operators import audits, edits, renames
 from cratekeep.operators.library import Library, SavedCatalog
 from cratekeep.operators.skew import balanced_join
-from cratekeep.plans.catalog.jobs import save_catalog
+from cratekeep.plans.catalog.publishing import save_catalog
 from cratekeep.sources.schemas import LISTING_COLUMNS
 from cratekeep.sources.snapshots import Draft, Stages, publish
 from cratekeep.sources.tables import InputTables
@@ -87,11 +87,11 @@ def rescan_after_edits(
         listing = materialize(edits.edited_listing(before.files, edits.file_effects(before.files, queued)))
         counting = materialize(renames.counting_renames(listing, queued))
         relocation = renames.Relocation(listing, counting.where("NOT collides"))
-        tags = edits.edited_tags(edits.surviving_tags(before.tags, listing), edits.tag_effects(inputs["tag_edits"]))
+        steps = edits.orphan_removal(before.tags, listing), edits.retagging(edits.tag_effects(inputs["tag_edits"]))
         moved_folders = relocation.moves("is_dir").drop("renames")
         out.save_all(
             library_files=relocation.listing(),
-            raw_tags=relocation.tags(tags, paths_of=listing),
+            raw_tags=relocation.tags(before.tags, *steps, paths_of=listing),
             obsolete_exceptions=balanced_join(before.exceptions, moved_folders, "path", by="type"),
         )
 

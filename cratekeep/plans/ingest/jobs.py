@@ -1,6 +1,5 @@
 """Jobs that produce input tables from files."""
 
-import os
 import time
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -11,11 +10,11 @@ from cratekeep.conventions import DEFAULTS, Conventions
 from cratekeep.functions.paths import is_audio
 from cratekeep.functions.tags import first_value, has_comment_frame
 from cratekeep.operators import rescans
-from cratekeep.operators.library import Library
-from cratekeep.plans.catalog.jobs import save_full_catalog
-from cratekeep.sources import schemas
+from cratekeep.operators.outages import Outage
+from cratekeep.plans.catalog.jobs import save_merged_listing
+from cratekeep.plans.catalog.publishing import bucket_by_path, rebuild, save_full_catalog, saved_library
 from cratekeep.sources.id3 import TEXT_FRAMES
-from cratekeep.sources.snapshots import Draft, latest, output_folder, publish
+from cratekeep.sources.snapshots import Draft, latest, output_folder, publish, revise
 from cratekeep.sources.tables import InputTables
 from cratekeep.sources.tag_reader import TagReader, tags_from_files, tags_from_heads
 from cratekeep.sources.tree import LISTED_ROOT, scan_tree
@@ -26,12 +25,14 @@ from cratekeep.sources.year_sheet import read_sheet_lines
 def scan_folder(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, listed_root: str = LISTED_ROOT
 ) -> DataFrame:
-    """List the music folder ``data_dir``, which every executor must have mounted at that path.
+    """List the music folder ``data_dir``: a URI, or a path at which every executor has it mounted.
 
-    Saves the listing, with paths under ``listed_root``, as ``library_files`` and what could not be read as ``rejects``.
+    Saves the listing, with paths under ``listed_root``, as ``library_files``, and what could not be read as
+    ``scan_failures``.
     """
+    listing, failures = _scanned(spark, data_dir, listed_root)
     with publish(spark, out_dir) as out:
-        _save_listing(out, scan_tree(spark, data_dir, listed_root=listed_root), "rejects")
+        out.save_all(library_files=listing, scan_failures=failures)
     return out["library_files"]
 
 
@@ -50,7 +51,7 @@ def extract_mp3_tags(
     heads = InputTables(spark, data_dir)["mp3_heads"]
     folder = output_folder(spark, out_dir)
     for share in _shares(installments):
-        with publish(spark, folder, latest(spark, folder)) as out:
+        with revise(spark, folder) as out:
             unread = heads.join(out["raw_tags"], "path", "left_anti") if "raw_tags" in out else heads
             out.append("raw_tags", tags_from_heads(unread.where(share), readers or {}))
     return _summaries(out["raw_tags"]).drop("duration_s").join(heads, "path", "left_semi")
@@ -65,8 +66,9 @@ def read_library_tags(
     readers: Mapping[str, TagReader] | None = None,
     installments: int = 1,
 ) -> DataFrame:
-    """Read tags, picture and length of the audio in ``library_files``, mounted at ``music_dir``, and summarize each.
+    """Read tags, picture and length of the audio in ``library_files``, and summarize each file.
 
+    ``music_dir`` is the URI or mounted folder that the first segment of the listed paths stands for.
     Keeps ``raw_tags`` in step with the listing. A file is read only if it is new, has another size or time than
     ``read_files`` records, or failed last time. ``readers`` and ``installments`` are as in ``extract_mp3_tags``.
     """
@@ -74,7 +76,7 @@ def read_library_tags(
     folder = output_folder(spark, out_dir)
     actions = materialize(rescans.file_actions(audio, (latest(spark, folder) or {}).get("read_files")))
     for share in _shares(installments):
-        with publish(spark, folder, latest(spark, folder)) as out:
+        with revise(spark, folder) as out:
             _refresh_tags(out, actions.where(share), music_dir, readers)
     return _summaries(out["raw_tags"]).join(audio, "path", "left_semi")
 
@@ -86,29 +88,38 @@ def rescan_folder(
     conventions: Conventions = DEFAULTS,
     listed_root: str = LISTED_ROOT,
     readers: Mapping[str, TagReader] | None = None,
+    buckets: int | None = None,
 ) -> DataFrame:
-    """Go from the mounted music folder ``data_dir`` to a current catalog, reading only new, changed and failed files.
+    """Go from the music at ``data_dir`` to a current catalog, reading only new, changed and failed files.
 
-    The listing, the tags and the tables of ``catalog_build`` are published as one snapshot, which carries the
-    exceptions over. Its notes count the files per action and time the stages. Returns what became of each audio file.
+    ``data_dir`` is a URI or a mounted folder. The listing, the tags and the tables of ``catalog_build`` are published
+    as one snapshot, which carries the exceptions over. What was saved beneath a folder that cannot be read now stays
+    as it is; ``outages`` lists such folders. The notes count the files per action and time the stages. ``buckets`` is
+    as in ``catalog_bucketed``, for the first run. Returns what became of each audio file.
     """
-    with publish(spark, out_dir, latest(spark, out_dir)) as out:
+
+    def build(out: Draft) -> None:
+        if buckets:
+            bucket_by_path(out, buckets)
         with _timed(out, "list"):
-            _save_listing(out, scan_tree(spark, data_dir, listed_root=listed_root), "unlisted")
+            listing, failures = _scanned(spark, data_dir, listed_root)
+            carried = save_merged_listing(out, listing, Outage(failures))
         with _timed(out, "compare"):
-            audio = out["library_files"].where(is_audio(conventions))
-            actions = out.save("actions", rescans.file_actions(audio, out.get("read_files")))
+            if "read_files" not in out and {"library_files", "raw_tags"} <= out.base.keys():
+                out.save("read_files", rescans.read_records(out.base["library_files"], out.base["raw_tags"]))
+            actions = rescans.file_actions(out["library_files"].where(is_audio(conventions)), out.get("read_files"))
+            actions = out.save("actions", rescans.sparing(actions, carried))
             out.notes["files"] = dict(actions.groupBy("action").count().toLocalIterator())
         with _timed(out, "read"):
             _refresh_tags(out, actions, data_dir, readers)
         with _timed(out, "catalog"):
-            if "exceptions" not in out:
-                out.declare("exceptions", schemas.ddl("album_exceptions"))
-            tables = {name: out[name] for name in ("library_files", "raw_tags")}
-            save_full_catalog(out, Library(tables | {"album_exceptions": out["exceptions"]}, conventions))
+            save_full_catalog(out, saved_library(out, conventions))
+
+    saved = rebuild(spark, out_dir, build)
     return (
-        actions.join(out["tracks"].select("path", "album_path"), "path", "left")
-        .join(_summaries(out["raw_tags"]), "path", "left")
+        saved["actions"]
+        .join(saved["tracks"].select("path", "album_path"), "path", "left")
+        .join(_summaries(saved["raw_tags"]), "path", "left")
         .select("path", "action", "album_path", "failed", *TEXT_FRAMES.values(), "duration_s")
     )
 
@@ -119,14 +130,15 @@ def import_year_sheet(spark: SparkSession, data_dir: str, out_dir: str | None =
         return out.save("year_review", read_sheet_lines(spark, data_dir))
 
 
-def _save_listing(out: Draft, scanned: DataFrame, failures: str) -> None:
-    entries = materialize(scanned)
-    unreadable = entries.where("error IS NOT NULL").selectExpr("path", "error AS reason")
-    out.save_all(library_files=entries.where("error IS NULL").drop("error"), **{failures: unreadable})
+def _scanned(spark: SparkSession, root: str, listed_root: str) -> tuple[DataFrame, DataFrame]:
+    """The listing of a tree, and its failures."""
+    entries = materialize(scan_tree(spark, root, listed_root=listed_root))
+    failures = entries.where("error IS NOT NULL").selectExpr("path", "error AS reason")
+    return entries.where("error IS NULL").drop("error"), failures
 
 
 def _refresh_tags(out: Draft, actions: DataFrame, root: str, readers: Mapping[str, TagReader] | None) -> None:
-    read = materialize(tags_from_files(actions.where(rescans.NEEDS_READING), os.path.abspath(root), readers or {}))
+    read = materialize(tags_from_files(actions.where(rescans.NEEDS_READING), root, readers or {}))
     removed = actions.where("action = 'removed'")
     out.upsert("raw_tags", read, ["path"], remove=removed)
     out.upsert("read_files", rescans.read_records(actions, read), ["path"], remove=removed)

@@ -15,7 +15,7 @@ from cratekeep.functions.sql import columns
 from cratekeep.operators import audits, changes, decisions, discs, edits, reviews, tag_cleanup, years
 from cratekeep.operators.library import EXCEPTION_COLUMNS, TRACK_COLUMNS, Library
 from cratekeep.operators.renames import Relocation
-from cratekeep.plans.catalog.jobs import save_catalog
+from cratekeep.plans.catalog.publishing import save_catalog
 from cratekeep.plans.covers.jobs import repair_covers
 from cratekeep.plans.review.jobs import Review
 from cratekeep.plans.years.jobs import release_years, save_year_pass
@@ -118,9 +118,7 @@ class FullRepair:
 
     def _retag(self, out: Draft, library: Library, tag_changes: DataFrame) -> None:
         """Apply tag changes. Only the retagged files are written, and of the catalog only their tracks."""
-        effects = edits.tag_effects(tag_changes)
-        touched = library.tags.join(effects.selectExpr("edited_path AS path"), "path", "left_semi")
-        retagged = materialize(edits.edited_tags(touched, effects))
+        retagged = materialize(edits.only_edited_tags(library.tags, edits.tag_effects(tag_changes)))
         tracks = library.replacing(raw_tags=retagged).with_albums(library.albums).tracks
         out.upsert("raw_tags", retagged, ["path"])
         out.upsert("tracks", tracks.select(*TRACK_COLUMNS), ["path"])
@@ -128,10 +126,10 @@ class FullRepair:
     def _retag_and_rename(self, out: Draft, stage: str, before: Library, exceptions: DataFrame) -> None:
         """Apply a stage's tag changes, then its renames, which are free of collisions, and rebuild the catalog."""
         relocation = Relocation(before.files, out[f"{stage}_file_changes"], before.hot_folders)
-        retagged = edits.edited_tags(before.tags, edits.tag_effects(out[f"{stage}_tag_changes"]))
+        retagging = edits.retagging(edits.tag_effects(out[f"{stage}_tag_changes"]))
         out.save_all(
             library_files=relocation.listing(),
-            raw_tags=relocation.tags(retagged, paths_of=before.tags),
+            raw_tags=relocation.tags(before.tags, retagging),
             review_decisions=relocation.follow(before.tables["review_decisions"], "album_path", by="seq"),
         )
         after = self._library(out)

@@ -177,7 +177,7 @@ def test_from_folders_to_tracks(spark, music, tmp_path):
     listing = jobs.scan_folder(spark, str(music), out)
     assert dict(listing.dtypes) == TABLES["library_files"]
     assert ("_b.mp3", 3, datetime.fromtimestamp(1e9, UTC)) in rows(listing, "name", "depth", "modified")
-    assert rows(open_snapshot(spark, out)["rejects"], "reason") == [("the name is not UTF-8",)]
+    assert rows(open_snapshot(spark, out)["scan_failures"], "reason") == [("the name is not UTF-8",)]
 
     assert rows(jobs.read_library_tags(spark, out, out, music_dir=str(music)), "failed") == [(False,), (True,)]
     assert rows(catalog_tracks(spark, out), "album", "tagname") == [("...And", "Bee")]
