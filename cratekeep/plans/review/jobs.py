@@ -5,10 +5,12 @@ the accepted ones into changes, exceptions and reports.
 """
 
 from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import reduce
 from typing import NamedTuple
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from cratekeep.conventions import DEFAULTS, Conventions
@@ -16,9 +18,10 @@ from cratekeep.functions.paths import parent_of
 from cratekeep.functions.sql import one_of
 from cratekeep.operators import audits, changes, decisions, discs, reviews, worklists
 from cratekeep.operators.catalog import rejected_exceptions
-from cratekeep.operators.library import EXCEPTION_COLUMNS, Library
+from cratekeep.operators.library import Library
+from cratekeep.plans.catalog.publishing import add_exceptions, upserted
 from cratekeep.sources.formats import FILE_FORMATS
-from cratekeep.sources.snapshots import Draft, latest, publish
+from cratekeep.sources.snapshots import Draft, open_snapshot, output_folder, publish, revise
 from cratekeep.sources.workspace import materialize
 
 
@@ -154,17 +157,45 @@ def review_disc_numbers(
     of its own. Ignored albums are also added to the exceptions of the catalog in ``catalog_dir``.
     """
     review = Review.of(_open_for_review(spark, data_dir, conventions), ["mixed_discs"])
-    with _own_folder(review, out_dir, catalog_dir) as out:
-        retagged = discs.retagged_discs(review.library, review.accepted)
-        save_review(out, review, retagged, malformed=discs.malformed_requests(review.accepted))
-    return _changed_tags(out).drop("tag_key")
+    return _carry_out_discs(review, out_dir, catalog_dir)
+
+
+def review_all(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    conventions: Conventions = DEFAULTS,
+    catalog_dir: str | None = None,
+) -> DataFrame:
+    """Carry out the four reviews side by side, and return the exceptions that the catalog holds afterwards.
+
+    Each review saves its tables in a subfolder of ``out_dir``: ``artist_untagged``, ``artist_tags``, ``album_tags`` or
+    ``disc_numbers``. All add their exceptions to ``catalog_dir``, by default the subfolder ``catalog``.
+    """
+    library, folder = _open_for_review(spark, data_dir, conventions), output_folder(spark, out_dir)
+    catalog_dir = catalog_dir or f"{folder}/catalog"
+    work = {
+        "artist_untagged": (["artist_untagged"], _carry_out_names, reviews.artist_renames),
+        "artist_tags": (["artist_both", "artist_either"], _carry_out_names, reviews.artist_renames),
+        "album_tags": (["album_name"], _carry_out_names, reviews.album_renames),
+        "disc_numbers": (["mixed_discs"], _carry_out_discs),
+    }
+
+    def review(name: str) -> None:
+        rules, carry_out, *arguments = work[name]
+        carry_out(Review.of(library, rules), *arguments, f"{folder}/{name}", catalog_dir)
+
+    with ThreadPoolExecutor(len(work)) as pool:
+        for running in [pool.submit(inheritable_thread_target(spark)(review), name) for name in work]:
+            running.result()
+    return open_snapshot(spark, catalog_dir)["exceptions"]
 
 
 def save_review(out: Draft, review: Review, retagged: DataFrame, **further_tables: DataFrame) -> None:
     """Write ``tag_changes``, ``flagged``, ``rejected_decisions`` and ``pending``, and add to ``exceptions``."""
     out.save_all(
         tag_changes=reviews.as_tag_changes(retagged),
-        exceptions=_exceptions_after(out, reviews.merged_exceptions(review.library, review.accepted)),
+        exceptions=upserted(out, reviews.merged_exceptions(review.library, review.accepted)),
         flagged=reviews.flag_report(review.library, review.accepted),
         rejected_decisions=decisions.refused(review.routed),
         pending=decisions.pending(review.findings, review.routed),
@@ -197,15 +228,13 @@ def review_exceptions(
 ) -> DataFrame:
     """Merge the albums that curators chose to ignore into the saved ``exceptions``, each path and type once.
 
-    Stored rows without a path or type go to ``rejected_exceptions``.
+    Stored rows without a path or type go to ``rejected_exceptions``. Other reviews, and a scan, may write to the same
+    folder at the same time.
     """
     review = Review.of(Library.open(spark, data_dir, conventions))
     merged = materialize(reviews.merged_exceptions(review.library, review.accepted))
-    with publish(spark, out_dir, latest(spark, out_dir)) as out:
-        out.save_all(
-            exceptions=_exceptions_after(out, merged),
-            rejected_exceptions=rejected_exceptions(review.library.tables["album_exceptions"]),
-        )
+    rejected = rejected_exceptions(review.library.tables["album_exceptions"])
+    add_exceptions(spark, out_dir, merged, rejected_exceptions=rejected)
     return merged
 
 
@@ -262,15 +291,13 @@ def _own_folder(review: Review, out_dir: str | None, catalog_dir: str | None) ->
     applied yet would be hidden.
     """
     spark = review.routed.sparkSession
-    previous = latest(spark, out_dir)
-    if previous is not None and previous.notes.get("rules") != list(review.rules):
-        raise FileExistsError(f"{out_dir} holds the output of another job; give each review a folder of its own")
-    with publish(spark, out_dir, previous) as out:
+    with revise(spark, out_dir) as out:
+        if out.base.number and out.notes.get("rules") != list(review.rules):
+            raise FileExistsError(f"{out_dir} holds the output of another job; give each review a folder of its own")
         out.notes["rules"] = list(review.rules)
         yield out
     if catalog_dir:
-        with publish(spark, catalog_dir, latest(spark, catalog_dir)) as catalog:
-            catalog.save("exceptions", _exceptions_after(catalog, out["exceptions"]))
+        add_exceptions(spark, catalog_dir, out["exceptions"])
 
 
 def _carry_out_names(
@@ -286,6 +313,13 @@ def _carry_out_names(
     return _changed_tags(out)
 
 
+def _carry_out_discs(review: Review, out_dir: str | None, catalog_dir: str | None) -> DataFrame:
+    with _own_folder(review, out_dir, catalog_dir) as out:
+        retagged = discs.retagged_discs(review.library, review.accepted)
+        save_review(out, review, retagged, malformed=discs.malformed_requests(review.accepted))
+    return _changed_tags(out).drop("tag_key")
+
+
 def _queue_renames(out: Draft) -> DataFrame:
     planned = out["renames"]
     out.save_all(file_changes=changes.renames(planned, "seq"), refused_renames=reviews.refused_renames(planned))
@@ -295,11 +329,3 @@ def _queue_renames(out: Draft) -> DataFrame:
 def _changed_tags(out: Draft) -> DataFrame:
     album = f"{parent_of('path')} AS album_path"
     return out["tag_changes"].selectExpr("path", "tag_key", album, "old_value", "new_value", "seq")
-
-
-def _exceptions_after(out: Draft, merged: DataFrame) -> DataFrame:
-    """The saved exceptions with ``merged`` upserted by path and type."""
-    merged = merged.select(*EXCEPTION_COLUMNS)
-    if "exceptions" not in out:
-        return merged
-    return merged.unionByName(out["exceptions"].join(merged, ["path", "type"], "left_anti"))
