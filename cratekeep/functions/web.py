@@ -1,5 +1,7 @@
 """Expressions that pick single fields out of saved web answers."""
 
+from functools import reduce
+
 from cratekeep.functions.sql import literal
 
 # How an album page marks its release date: a dt of this class with this text, followed by a dd.
@@ -35,16 +37,16 @@ def is_json(document: str) -> str:
 
 def json_string(document: str, *steps: str | int) -> str:
     """The string found by following keys and list indexes; null if it is no string or the JSON is invalid."""
-    schema = "variant"
-    for step in reversed(steps):
-        schema = f"array<{schema}>" if isinstance(step, int) else f"struct<`{step}`:{schema}>"
-    by_schema = f"from_json({document}, {literal(schema)})"
-    for step in steps:
-        by_schema = f"get({by_schema}, {step})" if isinstance(step, int) else f"{by_schema}.`{step}`"
-    # The first parser refuses repeated keys, and the second lists of mixed types.
-    by_path = f"try_variant_get(try_parse_json({document}), {literal('$' + ''.join(f'[{step!r}]' for step in steps))})"
-    string = "if(schema_of_variant(found) = 'STRING', CAST(found AS STRING), NULL)"
-    return f"if({is_json(document)}, transform(array(coalesce({by_path}, {by_schema})), found -> {string})[0], NULL)"
+    path = literal("$" + "".join(f"[{step!r}]" for step in steps))
+    # The quick parser refuses repeated keys, and a schema for the whole path would refuse lists of mixed types. So
+    # such a document is opened one level at a time, after making sure that the path leads into no string.
+    *levels, last = steps
+    holder = reduce(lambda text, step: _member(text, step, "string"), levels, document)
+    by_level = f"if(get_json_object({document}, {path}) IS NULL, NULL, {_member(holder, last, 'variant')})"
+    value = f"parsed -> if(parsed IS NULL, {by_level}, try_variant_get(parsed, {path}))"
+    string = "found -> if(schema_of_variant(found) = 'STRING', CAST(found AS STRING), NULL)"
+    found = f"transform(transform(array(try_parse_json({document})), {value}), {string})[0]"
+    return f"if({is_json(document)}, {found}, NULL)"
 
 
 def release_date_text(html: str) -> str:
@@ -52,3 +54,10 @@ def release_date_text(html: str) -> str:
     after_heading = f"get(split(regexp_replace({html}, {literal(_NOT_MARKUP)}, ''), {literal(_HEADING)}, 2), 1)"
     definition = f"get(split({after_heading}, {literal(_DEFINITION_TAG)}, 2), 1)"
     return f"btrim(substring_index({definition}, '<', 1), {literal(_PADDING)})"
+
+
+def _member(container: str, step: str | int, kind: str) -> str:
+    """One element of a JSON list or object. As a ``string``, a nested list or object comes back as its own text."""
+    if isinstance(step, int):
+        return f"get(from_json({container}, 'array<{kind}>'), {step})"
+    return f"from_json({container}, {literal(f'struct<`{step}`:{kind}>')}).`{step}`"

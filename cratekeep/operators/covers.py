@@ -13,8 +13,9 @@ from cratekeep.functions.sql import columns, literal, one_of
 from cratekeep.functions.tags import PICTURE_KEY
 from cratekeep.functions.text import ascii_lower, percent_encoded
 from cratekeep.operators import changes
+from cratekeep.operators.bloom import likely_matches
 from cratekeep.operators.library import IN_ALBUM_DEPTH, Catalog, Library
-from cratekeep.operators.lookups import cover_addresses, latest_fetches
+from cratekeep.operators.lookups import latest_fetches
 from cratekeep.operators.ordered import position, with_running
 from cratekeep.operators.skew import balanced_join
 from cratekeep.sources.schemas import LISTING_COLUMNS
@@ -78,22 +79,19 @@ def strip_embedded(catalog: Catalog, pictured: DataFrame, art: DataFrame) -> Dat
     )
 
 
-def download_missing(catalog: Catalog, art: DataFrame, album_info: DataFrame, blobs: DataFrame) -> DataFrame:
-    """For each album without a cover, whether and where a saved download with any bytes can give it one."""
+def download_missing(catalog: Catalog, art: DataFrame, found: DataFrame) -> DataFrame:
+    """For each album without a cover, whether and where its row of ``Lookups.covers`` can give it one."""
     coverless = catalog.albums.join(_covered_albums(art), "album_path", "left_anti")
-    wanted = catalog.by_title(coverless, cover_addresses(album_info), "left").selectExpr(
-        "album_path", "album", "image_url", f"{_cover_path(mime_suffix(literal(DOWNLOAD_MIME)))} AS new_path"
+    wanted = catalog.by_title(coverless, found, "left").selectExpr(
+        "*", f"{_cover_path(mime_suffix(literal(DOWNLOAD_MIME)))} AS new_path", "cover_sha256 IS NULL AS missing"
     )
-    wanted = materialize(_with_taken(wanted, art))
-    facts = blobs.selectExpr("*", "url AS image_url", "length(content) AS size", "sha2(content, 256) AS digest")
-    downloads = latest_fetches(facts, ["image_url"], "size", "digest").where("size > 0")
-    return balanced_join(wanted, downloads, "image_url", "left", by="album_path").selectExpr(
+    return _with_taken(wanted, art).selectExpr(
         "album_path",
-        "CASE WHEN size IS NULL THEN 'missing' WHEN taken THEN 'collision' ELSE 'created' END AS status",
+        "CASE WHEN missing THEN 'missing' WHEN taken THEN 'collision' ELSE 'created' END AS status",
         "image_url",
-        "if(size IS NULL, NULL, new_path) AS new_path",
-        "digest AS content_sha256",
-        f"if(size IS NULL, {percent_encoded('album')}, NULL) AS search_term",
+        "if(missing, NULL, new_path) AS new_path",
+        "cover_sha256 AS content_sha256",
+        f"if(missing, {percent_encoded('album')}, NULL) AS search_term",
     )
 
 
@@ -173,18 +171,20 @@ def name_only_image(catalog: Catalog, art: DataFrame) -> DataFrame:
 def extracted_files(outcomes: DataFrame, raw_tags: DataFrame) -> DataFrame:
     """The file changes, with their bytes, for the stored outcomes of ``extract_embedded``."""
     pictures = raw_tags.where("picture IS NOT NULL").selectExpr("path AS source_path", "picture.data AS content")
-    return _creations(outcomes.where("status = 'created'").join(pictures, "source_path"))
+    created = outcomes.where("status = 'created'")
+    return _creations(created.join(likely_matches(pictures, created, "source_path"), "source_path"))
 
 
 def downloaded_files(outcomes: DataFrame, blobs: DataFrame) -> DataFrame:
     """The file changes, with their bytes, for the stored outcomes of ``download_missing``.
 
-    Equal images are merged on their way through the one shuffle of the downloads. Only the wanted ones are kept,
-    and a stock image that serves very many albums is then handed to several tasks.
+    Equal images are merged on their way through the one shuffle of the downloads, which few but the wanted ones
+    enter. A stock image that serves very many albums is then handed to several tasks.
     """
     created = outcomes.where("status = 'created'")
     images = (
-        blobs.groupBy(*columns("sha2(content, 256) AS content_sha256"))
+        likely_matches(blobs, created.selectExpr("image_url AS url"), "url")
+        .groupBy(*columns("sha2(content, 256) AS content_sha256"))
         .agg(*columns("any_value(content) AS content"))
         .join(created.select("content_sha256").distinct(), "content_sha256", "left_semi")
     )

@@ -1,100 +1,173 @@
-"""Release dates and cover addresses from saved answers of an album web service.
+"""Release dates and covers from saved answers, pages and images of an album web service.
 
-Only the latest fetch counts, even if it failed. Fields are extracted before the latest fetch is chosen, so
-whole answers and pages are never shuffled.
+Only the latest fetch counts, even if it failed. A few fields are extracted from each fetch where it is read, so whole
+answers, pages and images are not shuffled. The fields can be saved and then kept current from new fetches alone.
 """
 
+from collections.abc import Mapping
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 
 from cratekeep.functions.sql import columns
 from cratekeep.functions.text import percent_encoded, year_number
 from cratekeep.functions.web import is_json, json_string, release_date_text
+from cratekeep.operators.bloom import likely_matches
 from cratekeep.operators.library import Catalog
-from cratekeep.operators.skew import balanced_join
+from cratekeep.operators.skew import HotKeys
+from cratekeep.sources.schemas import EXTRACTS
 from cratekeep.sources.workspace import materialize
 
-# The answers list a cover in rising sizes; the third is the one that players show well.
-_COVER_ADDRESS = json_string("response_json", "album", "image", 2, "#text")
-_PAGE_ADDRESS = json_string("response_json", "album", "url")
+ALBUM_KEY = ["artist", "album"]
+LOOKED_UP = ("url", "release_year", "image_url", "cover_sha256")
+
 _QUERY = f"concat('artist=', {percent_encoded('artist')}, '&album=', {percent_encoded('album')})"
 
 
 def latest_fetches(fetches: DataFrame, key: list[str], *values: str) -> DataFrame:
-    """Per key, ``fetched_at`` and the named expressions ``values`` of its latest fetch."""
-    newest = f"max_by(struct(fetched_at, {', '.join(values)}), fetched_at) AS latest"
-    return fetches.groupBy(*key).agg(*columns(newest)).select(*key, "latest.*")
-
-
-def release_dates(album_info: DataFrame, album_pages: DataFrame) -> DataFrame:
-    """Per artist and album, the release date on its page, and as ``status`` how far the lookup got."""
-    links = album_info.selectExpr("*", f"{_PAGE_ADDRESS} AS url")
-    dates = album_pages.selectExpr(
-        "url", "fetched_at", "html IS NOT NULL AS has_page", f"{release_date_text('html')} AS release_text"
-    )
-    return (
-        balanced_join(
-            materialize(latest_fetches(links, ["artist", "album"], "url")),
-            latest_fetches(dates, ["url"], "has_page", "release_text").drop("fetched_at"),
-            "url",
-            "left",
-            by="artist, album",
+    """Per key, ``fetched_at`` and the columns ``values`` of its latest fetch."""
+    newest = (f"max_by({name}, fetched_at) AS {name}" for name in values)
+    return fetches.groupBy(*key).agg(*columns("max(fetched_at) AS fetched_at", *newest))
+
+
+@dataclass(frozen=True)
+class Extraction:
+    """The ``fields`` that matter in one table of fetches, and the ``key`` that says what was fetched."""
+
+    key: list[str]
+    fields: Mapping[str, str]
+
+    def of(self, fetches: DataFrame) -> DataFrame:
+        """Per key, ``fetched_at`` and the fields of its latest fetch."""
+        fields = (f"{value} AS {name}" for name, value in self.fields.items())
+        return latest_fetches(fetches.selectExpr(*self.key, "fetched_at", *fields), self.key, *self.fields)
+
+    def of_news(self, fetches: DataFrame, known: DataFrame | None) -> DataFrame:
+        """The rows to upsert into an earlier result of ``of``. Only fetches that supersede it are parsed.
+
+        A fetch after the newest known one is new for certain, and the scan skips the files that hold none. An earlier
+        one is new only if it came late. That is settled on keys and times, so old bodies are as a rule not even read.
+        """
+        newest = None if known is None else known.selectExpr("unix_micros(max(fetched_at))").first()[0]
+        if newest is None:
+            return self.of(fetches)
+        is_later = f"fetched_at > timestamp_micros({newest})"
+        news, earlier = fetches.where(is_later), fetches.where(f"NOT {is_later}")
+        late = materialize(
+            latest_fetches(earlier, self.key)
+            .join(known.selectExpr(*self.key, "fetched_at AS known_at"), self.key, "left")
+            .where("known_at IS NULL OR fetched_at > known_at")
+            .drop("known_at")
+        )
+        if not late.isEmpty():
+            once_each = likely_matches(earlier, late, *late.columns).dropDuplicates(late.columns)
+            news = news.unionByName(once_each.join(late, late.columns, "left_semi"))
+        return self.of(news)
+
+
+EXTRACTIONS = {
+    "album_info": Extraction(
+        ALBUM_KEY,
+        {
+            "has_album": f"{is_json('response_json')} AND get_json_object(response_json, '$.album') LIKE '{{%'",
+            "url": json_string("response_json", "album", "url"),
+            # The answers list a cover in rising sizes; the third is the one that players show well.
+            "image_url": json_string("response_json", "album", "image", 2, "#text"),
+        },
+    ),
+    "album_pages": Extraction(["url"], {"has_page": "html IS NOT NULL", "release_text": release_date_text("html")}),
+    "cover_blobs": Extraction(["url"], {"cover_sha256": "if(length(content) > 0, sha2(content, 256), NULL)"}),
+}
+
+
+class Lookups:
+    """What the web service says about albums: from the saved fields if ``tables`` has them, else from the fetches."""
+
+    def __init__(self, tables: Mapping[str, DataFrame]):
+        self._tables = tables
+
+    def release_dates(self) -> DataFrame:
+        """Per artist and album, the release date on its page, and as ``status`` how far the lookup got."""
+        answers = self._answers("url")
+        status = """CASE WHEN url IS NULL THEN 'no_url'
+                         WHEN has_page IS NOT TRUE THEN 'no_page'
+                         WHEN release_text IS NULL THEN 'no_date'
+                         WHEN release_year IS NULL THEN 'no_year'
+                         ELSE 'found' END AS status"""
+        dated = self._with_pages(answers, HotKeys.of(answers, "url"))
+        return dated.selectExpr(*ALBUM_KEY, status, "url", "release_text", "release_year")
+
+    def release_years(self) -> DataFrame:
+        """``artist``, ``album`` and ``release_year`` of the lookups that succeeded."""
+        return self.release_dates().where("release_year IS NOT NULL").select(*ALBUM_KEY, "release_year")
+
+    def covers(self) -> DataFrame:
+        """Per artist and album, any ``image_url``, and the ``cover_sha256`` of its download if that has any bytes."""
+        answers = self._answers("image_url")
+        return self._with_images(answers, HotKeys.of(answers, "image_url"))
+
+    def albums(self) -> DataFrame:
+        """Per artist and album that was asked for, the LOOKED_UP values."""
+        answers = self._answers("url", "image_url")
+        dated = self._with_pages(answers, HotKeys.of(answers, "url"))
+        return self._with_images(dated, HotKeys.of(answers, "image_url")).select(*ALBUM_KEY, *LOOKED_UP)
+
+    def missing_fetches(self, catalog: Catalog, undated: DataFrame, coverless: DataFrame) -> DataFrame:
+        """The ``answer``, ``page`` or ``image`` at which lookups end: ``kind``, ``target``, ``reason`` and ``albums``.
+
+        ``undated`` are albums that need a release year. ``coverless`` has ``album_path`` and ``image_url`` of albums
+        that got no cover. The target of an answer is its query string.
+        """
+        for_years = (
+            catalog.by_title(undated, self.release_dates(), "left")
+            .where("release_year IS NULL")
+            .selectExpr("album_path", *ALBUM_KEY, "'page' AS kind", "url")
+        )
+        for_covers = coverless.join(catalog.albums, "album_path").selectExpr(
+            "album_path", *ALBUM_KEY, "'image' AS kind", "image_url AS url"
         )
-        .selectExpr("*", f"{year_number('release_text')} AS release_year")
-        .selectExpr(
-            "artist",
-            "album",
-            """CASE WHEN url IS NULL THEN 'no_url'
-                    WHEN has_page IS NOT TRUE THEN 'no_page'
-                    WHEN release_text IS NULL THEN 'no_date'
-                    WHEN release_year IS NULL THEN 'no_year'
-                    ELSE 'found' END AS status""",
-            "url",
-            "release_text",
-            "release_year",
+        answers, pages, images = map(self._fields, ("album_info", "album_pages", "cover_blobs"))
+        fetches = (
+            answers.selectExpr("'answer' AS kind", f"{_QUERY} AS target", "has_album IS TRUE AS worked")
+            .union(pages.selectExpr("'page'", "url", "has_page"))
+            .union(images.selectExpr("'image'", "url", "false"))
         )
-    )
-
-
-def release_years(album_info: DataFrame, album_pages: DataFrame) -> DataFrame:
-    """``artist``, ``album`` and ``release_year`` of the lookups that succeeded."""
-    found = release_dates(album_info, album_pages).where("release_year IS NOT NULL")
-    return found.select("artist", "album", "release_year")
-
-
-def cover_addresses(album_info: DataFrame) -> DataFrame:
-    """``artist``, ``album`` and ``image_url`` of the answers that name a cover."""
-    addresses = album_info.selectExpr("*", f"{_COVER_ADDRESS} AS image_url")
-    return latest_fetches(addresses, ["artist", "album"], "image_url").where("image_url <> ''").drop("fetched_at")
-
-
-def missing_fetches(
-    catalog: Catalog, undated: DataFrame, coverless: DataFrame, answers: DataFrame, pages: DataFrame, blobs: DataFrame
-) -> DataFrame:
-    """The ``answer``, ``page`` or ``image`` at which lookups end: ``kind``, ``target``, ``reason`` and ``albums``.
-
-    ``undated`` are albums that need a release year. ``coverless`` has ``album_path`` and ``image_url`` of albums that
-    got no cover. The target of an answer is its query string.
-    """
-    for_years = (
-        catalog.by_title(undated, release_dates(answers, pages), "left")
-        .where("release_year IS NULL")
-        .selectExpr("album_path", "artist", "album", "'page' AS kind", "url")
-    )
-    for_covers = coverless.join(catalog.albums, "album_path").selectExpr(
-        "album_path", "artist", "album", "'image' AS kind", "image_url AS url"
-    )
-    has_album = f"{is_json('response_json')} AND get_json_object(response_json, '$.album') LIKE '{{%'"
-    fetches = (
-        answers.selectExpr("'answer' AS kind", f"{_QUERY} AS target", "fetched_at", f"{has_album} AS worked")
-        .union(pages.selectExpr("'page'", "url", "fetched_at", "html IS NOT NULL"))
-        .union(blobs.selectExpr("'image'", "url", "fetched_at", "false"))
-    )
-    reason = "CASE WHEN fetched_at IS NULL THEN 'never_fetched' WHEN worked THEN 'empty' ELSE 'failed' END"
-    return (
-        for_years.unionByName(for_covers)
-        .selectExpr("album_path", "if(url <> '', kind, 'answer') AS kind", f"if(url <> '', url, {_QUERY}) AS target")
-        .groupBy("kind", "target")
-        .agg(*columns("count(DISTINCT album_path) AS albums"))
-        .join(latest_fetches(fetches, ["kind", "target"], "worked"), ["kind", "target"], "left")
-        .selectExpr("kind", "target", f"{reason} AS reason", "albums")
-    )
+        reason = "CASE WHEN worked IS NULL THEN 'never_fetched' WHEN worked THEN 'empty' ELSE 'failed' END"
+        target = "if(url <> '', kind, 'answer') AS kind", f"if(url <> '', url, {_QUERY}) AS target"
+        return (
+            for_years.unionByName(for_covers)
+            .selectExpr("album_path", *target)
+            .groupBy("kind", "target")
+            .agg(*columns("count(DISTINCT album_path) AS albums"))
+            .join(fetches, ["kind", "target"], "left")
+            .selectExpr("kind", "target", f"{reason} AS reason", "albums")
+        )
+
+    def _fields(self, fetched: str) -> DataFrame:
+        saved = self._tables.get(EXTRACTS[fetched])
+        return EXTRACTIONS[fetched].of(self._tables[fetched]) if saved is None else saved
+
+    def _answers(self, *names: str) -> DataFrame:
+        """Some fields of the answers as a stored table. An empty image address is none."""
+        answers = self._fields("album_info").select(*ALBUM_KEY, *names)
+        answers = answers if EXTRACTS["album_info"] in self._tables else materialize(answers)
+        return answers.replace("", None, "image_url") if "image_url" in names else answers
+
+    def _with_pages(self, answers: DataFrame, hot: HotKeys) -> DataFrame:
+        pages = self._fields("album_pages").drop("fetched_at")
+        dates = pages.selectExpr("*", f"{year_number('release_text')} AS release_year")
+        return hot.join(answers, dates, "url", "left", by="artist, album")
+
+    def _with_images(self, answers: DataFrame, hot: HotKeys) -> DataFrame:
+        images = self._fields("cover_blobs").selectExpr("url AS image_url", "cover_sha256")
+        return hot.join(answers, images, "image_url", "left", by="artist, album")
+
+
+def lookup_changes(before: DataFrame | None, after: DataFrame) -> DataFrame:
+    """The rows of ``Lookups.albums`` that are ``added`` or ``updated`` since an earlier result, by their ``change``."""
+    if before is None:
+        return after.selectExpr("*", "'added' AS change")
+    values = f"struct({', '.join(LOOKED_UP)})"
+    both = after.join(before.selectExpr(*ALBUM_KEY, f"{values} AS before"), ALBUM_KEY, "left")
+    changed = both.where(f"before IS DISTINCT FROM {values}")
+    return changed.selectExpr(*after.columns, "if(before IS NULL, 'added', 'updated') AS change")

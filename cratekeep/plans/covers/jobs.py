@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cratekeep.conventions import DEFAULTS, Conventions
 from cratekeep.operators import changes, covers, edits
 from cratekeep.operators.library import Library
+from cratekeep.operators.lookups import Lookups
 from cratekeep.sources.snapshots import Draft, Snapshot, Stages, publish
 from cratekeep.sources.tables import InputTables
 from cratekeep.sources.workspace import materialize
@@ -155,7 +156,7 @@ def repair_covers(stages: Stages, library: Library) -> Snapshot:
 
 
 def _download(library: Library, art: DataFrame) -> DataFrame:
-    return covers.download_missing(library, art, library.tables["album_info"], library.tables["cover_blobs"])
+    return covers.download_missing(library, art, Lookups(library.tables).covers())
 
 
 def _rejects(outcomes: DataFrame) -> DataFrame:

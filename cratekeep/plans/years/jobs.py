@@ -5,8 +5,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from cratekeep.conventions import DEFAULTS, Conventions
-from cratekeep.operators import changes, lookups, years
+from cratekeep.operators import changes, years
 from cratekeep.operators.library import Catalog, Library
+from cratekeep.operators.lookups import Lookups
 from cratekeep.sources.snapshots import Draft, Stages, publish
 from cratekeep.sources.tables import InputTables
 from cratekeep.sources.workspace import materialize
@@ -87,8 +88,7 @@ def load_year_review(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def lookup_release_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each album's release date and year, found by following the saved web answer to the saved page."""
-    tables = InputTables(spark, data_dir)
-    return lookups.release_dates(tables["album_info"], tables["album_pages"])
+    return Lookups(InputTables(spark, data_dir)).release_dates()
 
 
 def audit_years_wide(spark: SparkSession, data_dir: str, conventions: Conventions = DEFAULTS) -> DataFrame:
@@ -155,7 +155,7 @@ def year_repair_until_stable(
 
 def release_years(library: Library) -> DataFrame:
     """The release years in the library's saved web answers."""
-    return lookups.release_years(library.tables["album_info"], library.tables["album_pages"])
+    return Lookups(library.tables).release_years()
 
 
 def save_year_pass(out: Draft, name: str, catalog: Catalog, released: DataFrame, listed: DataFrame) -> None:

@@ -11,16 +11,19 @@ from cratekeep.plans.catalog import jobs as catalog
 from cratekeep.plans.covers import jobs as covers
 from cratekeep.plans.edits import jobs as edits
 from cratekeep.plans.ingest import jobs as ingest
+from cratekeep.plans.lookups import jobs as lookups
 from cratekeep.plans.profile import jobs as profile
 from cratekeep.plans.repair import jobs as repair
 from cratekeep.plans.review import jobs as review
 from cratekeep.plans.years import jobs as years
 from cratekeep.streaming import jobs as streaming
 
+_MODULES = (ingest, catalog, audit, lookups, years, covers, repair, review, edits, profile, streaming, learning)
+
 # A job is any function of these modules whose first parameters are ``spark`` and ``data_dir``.
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: function
-    for module in (ingest, catalog, audit, years, covers, repair, review, edits, profile, streaming, learning)
+    for module in _MODULES
     for name, function in vars(module).items()
     if inspect.isfunction(function)
     and not name.startswith("_")
