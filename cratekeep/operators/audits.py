@@ -10,6 +10,7 @@ from cratekeep.functions.sql import any_of, columns, literal, names_that_hold, o
 from cratekeep.functions.text import ascii_lower
 from cratekeep.operators.library import Catalog
 from cratekeep.operators.skew import balanced_join
+from cratekeep.sources.tallies import Tally, table_of
 from cratekeep.sources.workspace import materialize
 
 ARTIST_RULES = ("artist_untagged", "artist_both", "artist_either")
@@ -40,6 +41,7 @@ REVIEWED_COLUMNS = ("folder_path", "artist", "album", "tagartist", "tagalbumarti
 AUDITED_COLUMNS = (*REVIEWED_COLUMNS, "year", "tagyear", "tagpicture")
 
 _ALBUM = ("album_path", "folder_path", "artist", "album")
+_IS_ALBUM = "true AS is_album"
 
 # Which rules an exception's type is meant for; null for an unknown type.
 _EXCEPTION_FAMILY = f"""CASE WHEN startswith({ascii_lower("type")}, 'artist ') THEN 'artist'
@@ -143,12 +145,21 @@ def wrong_album_tags(catalog: Catalog) -> DataFrame:
 
 def all_findings(catalog: Catalog, rules: Sequence[str] = ALL_RULES) -> DataFrame:
     """The findings of the chosen rules: ``rule``, ``album_path``, and where they apply ``path`` and ``tag_value``."""
+    return without_marks(marked_findings(catalog, rules))
+
+
+def marked_findings(catalog: Catalog, rules: Sequence[str] = ALL_RULES) -> DataFrame:
+    """``all_findings`` in a form in which findings and affected albums can both be counted in passing.
+
+    Each rule and album has exactly one row that ``is_album``. Where an album can have several findings, this is a
+    further row, which ``is_mark`` and no finding.
+    """
     if unknown := set(rules) - set(ALL_RULES):
         raise ValueError(f"unknown rules {sorted(unknown)}; choose among {ALL_RULES}")
     conditions = track_conditions(catalog.conventions)
     blank = "CAST(NULL AS STRING)"
     no_findings = catalog.albums.limit(0).selectExpr(
-        f"{blank} AS rule", "album_path", f"{blank} AS path", f"{blank} AS tag_value"
+        f"{blank} AS rule", "album_path", f"{blank} AS path", f"{blank} AS tag_value", _IS_ALBUM, "true AS is_mark"
     )
     parts = [no_findings]
     if per_track := {rule: conditions[rule] for rule in TRACK_RULES if rule in rules}:
@@ -158,14 +169,43 @@ def all_findings(catalog: Catalog, rules: Sequence[str] = ALL_RULES) -> DataFram
     if "album_name" in rules:
         tags = wrong_album_tags(catalog)
         parts.append(tags.selectExpr("'album_name' AS rule", "album_path", "tagalbum AS tag_value"))
-    if per_album := [rule for rule in (*ARTIST_RULES, "mixed_discs", "embedded_art") if rule in rules]:
-        parts.append(album_findings(catalog, per_album).select("rule", "album_path"))
+    if by_tags := [rule for rule in ALL_RULES if rule in rules and rule not in IMAGE_RULES]:
+        is_mark = f"{one_of('rule', [*TRACK_RULES, 'album_name'])} AS is_mark"
+        parts.append(album_findings(catalog, by_tags).selectExpr("rule", "album_path", _IS_ALBUM, is_mark))
     if by_images := {rule: holds for rule, holds in IMAGE_RULES.items() if rule in rules}:
         albums = catalog.albums.join(catalog.image_counts, "album_path", "left")
-        parts.append(albums.selectExpr(f"explode({names_that_hold(by_images)}) AS rule", "album_path"))
+        parts.append(albums.selectExpr(f"explode({names_that_hold(by_images)}) AS rule", "album_path", _IS_ALBUM))
     return reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), parts)
 
 
+def without_marks(marked: DataFrame) -> DataFrame:
+    """The rows and columns of ``marked_findings`` that are findings."""
+    return marked.where("is_mark IS NOT TRUE").drop("is_album", "is_mark")
+
+
+class CountedFindings:
+    """The ``rows`` of ``all_findings``, to be written once. After that their ``totals`` cost no further pass."""
+
+    def __init__(self, catalog: Catalog, rules: Sequence[str] = ALL_RULES):
+        self._rules = list(dict.fromkeys(rules))
+        measures = (
+            f"count_if(rule = '{rule}' AND {counts}) AS {rule}_{unit}"
+            for rule in ALL_RULES
+            for unit, counts in (("findings", "is_mark IS NOT TRUE"), ("albums", "is_album"))
+        )
+        self._tally = Tally(marked_findings(catalog, rules), *measures)
+        self.rows = without_marks(self._tally.rows)
+
+    def totals(self) -> DataFrame:
+        """What ``count_findings`` would make of the written rows."""
+        figures = self._tally.figures()
+        per_rule = (
+            {"rule": rule, "findings": figures[f"{rule}_findings"], "albums": figures[f"{rule}_albums"]}
+            for rule in self._rules
+        )
+        return table_of(self.rows.sparkSession, per_rule, "rule string, findings long, albums long")
+
+
 def with_every_rule(counts: DataFrame, rules: Iterable[str]) -> DataFrame:
     """Complete a table of counts per ``rule`` with zeros for the rules that it lacks."""
     listed = ", ".join(literal(rule) for rule in dict.fromkeys(rules))

@@ -4,12 +4,23 @@ Repairs never touch media. They describe changes in the columns of the ``tag_edi
 queues, so one set of operators applies both. Of several changes to a tag, the highest ``seq`` wins.
 """
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame
 
 from cratekeep.functions.sql import columns
 from cratekeep.operators.skew import balanced_join
+from cratekeep.sources.tallies import Tally, table_of
 from cratekeep.sources.workspace import materialize
 
+# What an automatic repair can report of an item: that it changes it, that it need not, or why it cannot.
+STATUSES = (
+    *("fixed", "created", "renamed", "stripped", "deleted"),
+    *("fine", "kept"),
+    *("skipped", "conflict", "collision", "blocked", "failed", "missing"),
+)
+
 _NO_TEXT = "CAST(NULL AS STRING)"
 _NO_BYTES = "CAST(NULL AS BINARY)"
 
@@ -55,11 +66,37 @@ def with_collisions(wanted: DataFrame, listed: DataFrame) -> DataFrame:
     return balanced_join(wanted, taken, "new_path", "left", by="path").fillna({"collides": False})
 
 
-def outcome_shares(outcomes: DataFrame) -> DataFrame:
-    """Per ``job`` and ``status``: the ``items``, their ``percent`` of the job, and how many were ``unhidden``."""
-    counts = outcomes.groupBy("job", "status").agg(*columns("count(*) AS items", "count_if(unhide) AS unhidden"))
-    percent = "100 * items / sum(items) OVER (PARTITION BY job) AS percent"
-    return counts.selectExpr("job", "status", "items", percent, "unhidden")
+class CountedOutcomes:
+    """The outcomes of several repairs as one table of ``rows``, which is counted while it is written.
+
+    A row has ``job``, ``path``, ``status`` and ``unhide``. It is about an album if the repair names no ``path``.
+    """
+
+    def __init__(self, repairs: Mapping[str, DataFrame]):
+        measures = ["count(*) AS total"]
+        for status in STATUSES:
+            chosen = f"status = '{status}'"
+            measures += [f"count_if({chosen}) AS {status}", f"count_if(unhide AND {chosen}) AS {status}_unhidden"]
+        self._tallies = {}
+        for job, outcomes in repairs.items():
+            path = "path" if "path" in outcomes.columns else "album_path AS path"
+            unhide = "unhide" if "unhide" in outcomes.columns else "false AS unhide"
+            self._tallies[job] = Tally(outcomes.selectExpr(f"'{job}' AS job", path, "status", unhide), *measures)
+        self.rows = reduce(DataFrame.unionByName, (tally.rows for tally in self._tallies.values()))
+
+    def shares(self) -> DataFrame:
+        """Per ``job`` and ``status``: the ``items``, their ``percent`` of the job, and how many were ``unhidden``."""
+        shares = []
+        for job, tally in self._tallies.items():
+            figures = tally.figures()
+            if sum(figures[status] for status in STATUSES) != figures["total"]:
+                raise ValueError(f"{job} gives a status that is not among {STATUSES}")
+            for status in filter(figures.get, STATUSES):
+                items, unhidden = figures[status], figures[f"{status}_unhidden"]
+                percent = 100 * items / figures["total"]
+                shares.append({"job": job, "status": status, "items": items, "percent": percent, "unhidden": unhidden})
+        schema = "job string, status string, items long, percent double, unhidden long"
+        return table_of(self.rows.sparkSession, shares, schema)
 
 
 def _tag_edits(rows: DataFrame, seq: str, key: str, op: str, old: str, new: str) -> DataFrame:

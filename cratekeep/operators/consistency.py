@@ -6,6 +6,8 @@ from cratekeep.functions.sql import columns, literal, names_that_hold, switch
 from cratekeep.functions.tags import FOLDER_COLUMNS, TAG_COLUMNS, mismatch_cause, tag_number
 from cratekeep.functions.text import ascii_lower
 from cratekeep.operators.library import Catalog, Library
+from cratekeep.operators.skew import HotKeys
+from cratekeep.sources.workspace import materialize
 
 # The suffix that each format label in a folder name promises.
 LABEL_SUFFIXES = {"mp3": ".mp3", "m4a": ".m4a", "aac": ".m4a", "ogg": ".ogg", "vorbis": ".ogg"}
@@ -67,3 +69,39 @@ def track_number_faults(catalog: Catalog) -> DataFrame:
         )
         .where("unnumbered > 0 OR repeated > 0 OR gaps > 0")
     )
+
+
+def player_albums(catalog: Catalog) -> DataFrame:
+    """Per album with tracks, what a player that files them by album artist and album tag would make of it.
+
+    A track without an album artist goes by its artist. It is ``unfiled`` if a part is missing or empty. The album's
+    other tracks fall into ``player_albums``, which also hold ``foreign_tracks`` from other album folders; the discs of
+    one folder are not foreign to each other. The album is ``lost`` if nothing is filed, else ``split`` if its tracks do
+    not all end up together, else ``merged`` if foreign tracks join them, else ``intact``.
+    """
+    who, title = "coalesce(nullif(tagalbumartist, ''), nullif(tagartist, ''))", "nullif(tagalbum, '')"
+    filed = f"{who} IS NOT NULL AND {title} IS NOT NULL AS filed"
+    shelf = ["who", "title"]
+    shares = materialize(
+        catalog.tracks.groupBy("album_path", "folder_path", *columns(f"{who} AS who", f"{title} AS title", filed))
+        .agg(*columns("count(*) AS tracks"))
+    )
+    # Foreign tracks are all tracks of a player's album less those of the own folder, so albums are never paired.
+    in_folder = shares.groupBy(*shelf, "folder_path").agg(*columns("sum(tracks) AS in_folder"))
+    everywhere = shares.groupBy(*shelf).agg(*columns("sum(tracks) AS everywhere"))
+    counted = shares
+    for totals, key in ((in_folder, [*shelf, "folder_path"]), (everywhere, shelf)):
+        counted = HotKeys.of(shares, *key).join(counted, totals, key, "left", by="album_path")
+    status = """CASE WHEN unfiled = tracks THEN 'lost'
+                     WHEN unfiled > 0 OR player_albums > 1 THEN 'split'
+                     WHEN foreign_tracks > 0 THEN 'merged'
+                     ELSE 'intact' END"""
+    albums = counted.groupBy("album_path").agg(
+        *columns(
+            "sum(tracks) AS tracks",
+            "sum(if(filed, 0, tracks)) AS unfiled",
+            "count_if(filed) AS player_albums",
+            "sum(if(filed, everywhere - in_folder, 0)) AS foreign_tracks",
+        )
+    )
+    return albums.selectExpr("*", f"{status} AS status")

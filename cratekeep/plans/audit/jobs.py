@@ -60,6 +60,11 @@ def track_number_audit(spark: SparkSession, data_dir: str, conventions: Conventi
     return consistency.track_number_faults(Library.open(spark, data_dir, conventions))
 
 
+def player_album_audit(spark: SparkSession, data_dir: str, conventions: Conventions = DEFAULTS) -> DataFrame:
+    """Which albums a player that groups by tags would keep intact, split, merge with others or lose."""
+    return consistency.player_albums(Library.open(spark, data_dir, conventions))
+
+
 def artist_alias_groups(spark: SparkSession, data_dir: str, conventions: Conventions = DEFAULTS) -> DataFrame:
     """The names under which one act is filed or tagged, grouped along accepted "also known as" exceptions."""
     return identities.alias_groups(Library.open(spark, data_dir, conventions))
@@ -81,5 +86,7 @@ def file_move_origins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _audit(spark: SparkSession, catalog: Catalog, rules: Sequence[str], out_dir: str | None) -> DataFrame:
+    findings = audits.CountedFindings(catalog, rules)
     with publish(spark, out_dir) as out:
-        return audits.count_findings(out.save("findings", audits.all_findings(catalog, rules)), rules)
+        out.save("findings", findings.rows)
+    return findings.totals()

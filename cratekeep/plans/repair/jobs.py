@@ -1,13 +1,13 @@
 """Jobs that clean up without asking, preview all automatic repairs, or repair the whole library."""
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cratekeep.conventions import DEFAULTS, Conventions
-from cratekeep.operators import changes, covers, folder_names, lookups, tag_cleanup, years
+from cratekeep.operators import changes, covers, folder_names, tag_cleanup, years
 from cratekeep.operators.library import Library
+from cratekeep.operators.lookups import Lookups
 from cratekeep.plans.repair.full_repair import FullRepair
 from cratekeep.sources.snapshots import publish
 from cratekeep.sources.workspace import materialize
@@ -69,10 +69,10 @@ def pending_lookups(spark: SparkSession, data_dir: str, conventions: Conventions
     needed, so a fetcher has finished when only those are left.
     """
     library = Library.open(spark, data_dir, conventions)
-    answers, pages, blobs = (library.tables[name] for name in ("album_info", "album_pages", "cover_blobs"))
-    coverless = covers.download_missing(library, covers.artwork(library), answers, blobs).where("status = 'missing'")
+    lookups = Lookups(library.tables)
+    coverless = covers.download_missing(library, covers.artwork(library), lookups.covers()).where("status = 'missing'")
     undated = years.conflicting_dates(library).select("album_path", "artist", "album").distinct()
-    return lookups.missing_fetches(library, undated, coverless, answers, pages, blobs)
+    return lookups.missing_fetches(library, undated, coverless)
 
 
 def repair_summary(
@@ -91,13 +91,15 @@ def repair_summary(
         "fix_year_missing": years.missing_dates(library),
         "fix_embedded_extract": covers.extract_embedded(pictured, library.tags, art),
         "fix_embedded_strip": covers.strip_embedded(library, pictured, art),
-        "fix_missing_covers": covers.download_missing(library, art, tables["album_info"], tables["cover_blobs"]),
+        "fix_missing_covers": covers.download_missing(library, art, Lookups(tables).covers()),
         "fix_hidden_images": covers.keep_largest_image(library, art),
         "fix_cover_names": covers.name_only_image(library, art),
         "fix_placeholder_artists": tag_cleanup.placeholder_artists(library),
     }
+    outcomes = changes.CountedOutcomes(repairs)
     with publish(spark, out_dir) as out:
-        return changes.outcome_shares(out.save("outcomes", _all_outcomes(repairs)))
+        out.save("outcomes", outcomes.rows)
+    return outcomes.shares()
 
 
 def repair_library(
@@ -115,17 +117,3 @@ def repair_library(
     ``drop_prefixes``, a sixth stage removes those raw keys as ``drop_tag_keys`` does.
     """
     return FullRepair(spark, data_dir, out_dir, conventions, drop_names, drop_prefixes).run()
-
-
-def _all_outcomes(repairs: Mapping[str, DataFrame]) -> DataFrame:
-    """``job``, ``path``, ``status`` and ``unhide`` of every item; the item is an album if it has no path."""
-    uniform = (
-        outcomes.selectExpr(
-            f"'{job}' AS job",
-            "path" if "path" in outcomes.columns else "album_path AS path",
-            "status",
-            "unhide" if "unhide" in outcomes.columns else "false AS unhide",
-        )
-        for job, outcomes in repairs.items()
-    )
-    return reduce(DataFrame.unionByName, uniform)

@@ -26,7 +26,12 @@ def has_result_sql(name: str) -> bool:
 
 def result_sql(name: str) -> str:
     """A self-contained query for the named result."""
-    statements = _statements()
+    return self_contained(_statements()[name], name)
+
+
+def self_contained(statement: str, name: str = "result") -> str:
+    """Any SELECT that reads or embeds named results, together with their definitions."""
+    statements = _statements() | {name: statement}
     needs: dict[str, list[str]] = {}
     pending = [name]
     while pending:

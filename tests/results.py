@@ -118,6 +118,14 @@ def plan_nodes(result: DataFrame) -> Iterator:
         pending += [children.apply(index) for index in range(children.size())]
 
 
+def unbroadcast(spark: SparkSession) -> SparkSession:
+    """A session that plans as if every table were large, and whose plans can be read before they run."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    return session
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [value for value in row if not isinstance(value, float)]
     return [_orderable(value) for value in exact], [value for value in row if isinstance(value, float)]
