@@ -19,14 +19,15 @@ from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cratekeep.functions.sql import one_of
 from cratekeep.llm import batches
 from cratekeep.llm.batches import Words
 from cratekeep.llm.corpus import MAX_TRAINING_ROWS, TRAINING_TASKS, labelled_sample
 from cratekeep.sources.workspace import materialize
 
-# Common English insults and profanity.
-INSULTS = """asshole bastard bitch clown cretin disgusting dumb dumbass fuck fucking idiot idiots imbecile jerk
-    loser losers moron morons pathetic scum shit stupid trash worthless""".split()
+# Common English insults and profanity, without words that also have a harmless everyday sense.
+INSULTS = """asshole bastard bitch cretin dumb dumbass fuck fucking idiot idiots imbecile loser losers moron morons shit
+    stupid""".split()
 
 # Ways to address the reader in English, German, French and Spanish.
 SECOND_PERSON = "you your you're yours yourself u ur du dich dir dein deine tu toi vous votre tú usted eres".split()
@@ -35,13 +36,15 @@ SECOND_PERSON = "you your you're yours yourself u ur du dich dir dein deine tu t
 LOOK_ALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s", "!": "i"}
 
 STEM_LENGTHS = (4, 5, 6, 7)
-LONGEST_TERM = 64
 PROXIMITY_WORDS = 5
 FOLDS = 5
 
 # A term's weight is the toxic share of the documents that have it, after adding this many imagined clean ones.
 CLEAN_PRIOR = 2
 
+# A listed insult also has this many imagined toxic documents, so enough clean real ones overrule the list.
+LISTED_PRIOR = 40
+
 # The least weights of the three nested lexicons whose densities are measured.
 GRADES = (0.55, 0.75, 0.9)
 
@@ -55,7 +58,10 @@ _TERM_COUNTS = [f"{kind}_{fold}" for kind in ("clean", "toxic") for fold in rang
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Given ``insults``, and learned ``terms`` with one row of ``weights`` for each view of the training data."""
+    """Learned ``terms`` with one row of ``weights`` for each view of the training data, and listed ``insults``.
+
+    An insult has the full weight unless it is among the terms, which it is if the training data has it.
+    """
 
     insults: Sequence[str]
     terms: pa.StringArray
@@ -68,8 +74,10 @@ class Lexicon:
         padded = np.pad(self.weights, ((0, 0), (0, 1)))
         found = [pc.index_in(terms, self.terms).fill_null(-1).to_numpy() for terms in _terms(plain)]
         learned = np.maximum.reduce([padded[:, index] for index in found])
-        insult = words.where(pc.is_in(plain, pa.array(self.insults, pa.string())))
-        weight = np.where(insult, 1.0, learned[-1 if views is None else views[words.owner], words.ids])
+        listed = words.where(pc.is_in(plain, pa.array(self.insults, pa.string())))
+        unseen = listed & (found[0] < 0)[words.ids]
+        weight = np.where(unseen, 1.0, learned[-1 if views is None else views[words.owner], words.ids])
+        insult = listed & (weight >= GRADES[0])
         addressing = words.where(pc.is_in(plain, pa.array(SECOND_PERSON)))
         masked = words.where(obfuscated)
 
@@ -107,7 +115,8 @@ class ToxicityModel:
     def score(self, docs: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
         """Per input row, repeated ones too, the columns ``keep`` and the ``score``: how likely it is toxic.
 
-        Only the text counts, and all of it. A null or empty text is scored as one with no features.
+        Only the text counts, and all of it. A null or empty text is scored as one with no features. A very long text
+        is scored whole by one task, which needs about 20 times its size in memory. Other columns are ignored.
         """
         keep = [name for name in keep if name != "score"]
         if self.trees is None:
@@ -122,20 +131,19 @@ def fit(
     labels: DataFrame,
     *,
     max_rows: int = MAX_TRAINING_ROWS,
-    max_terms: int = 50_000,
     trees: int = 15,
     depth: int = 3,
     insults: Sequence[str] = tuple(INSULTS),
 ) -> ToxicityModel:
     """Learn from at most ``max_rows`` of the ``labels`` (``doc_id``, ``label``; 1 is toxic).
 
-    The lexicon holds at most ``max_terms`` learned terms. One fold is kept from the trees and calibrates them.
+    The lexicon holds every telling term of that sample. One fold is kept from the trees and calibrates them.
     """
     examples = materialize(_in_folds(labelled_sample(docs, labels, max_rows)))
     sizes = dict(examples.groupBy("label").count().take(2))
     if len(sizes) < 2:
         return ToxicityModel(float(1 in sizes))
-    lexicon = _learn_lexicon(examples, insults, max_terms)
+    lexicon = _learn_lexicon(examples, insults)
 
     def out_of_fold(parts):
         for part, texts in batches.slices(parts):
@@ -184,7 +192,7 @@ def _in_folds(sample: DataFrame) -> DataFrame:
     )
 
 
-def _learn_lexicon(examples: DataFrame, insults: Sequence[str], max_terms: int) -> Lexicon:
+def _learn_lexicon(examples: DataFrame, insults: Sequence[str]) -> Lexicon:
     """The telling terms. Row ``f`` of the weights leaves fold ``f`` out, and the last row uses all folds."""
 
     def count_terms(parts):
@@ -199,18 +207,18 @@ def _learn_lexicon(examples: DataFrame, insults: Sequence[str], max_terms: int)
 
     clean, toxic = (" + ".join(names) for names in (_TERM_COUNTS[:FOLDS], _TERM_COUNTS[FOLDS:]))
     left_out = [*((f"clean_{fold}", f"toxic_{fold}") for fold in range(FOLDS)), ("0", "0")]
+    toxic += f" + if({one_of('term', insults)}, {LISTED_PRIOR}, 0)"
     weights = ", ".join(f"({toxic} - {t}) / ({toxic} - {t} + {clean} - {c} + {CLEAN_PRIOR})" for c, t in left_out)
     telling = (
         batches.map_batches(examples, count_terms, ", ".join(["term string", *(f"{n} int" for n in _TERM_COUNTS)]))
         .groupBy("term")
         .agg(*(F.sum(name).alias(name) for name in _TERM_COUNTS))
         .selectExpr("term", f"array({weights}) AS weights")
-        .where(f"length(term) BETWEEN 1 AND {LONGEST_TERM} AND array_max(weights) >= {GRADES[0]}")
-        .orderBy(F.array_max("weights").desc(), "term")
-        .take(max_terms)
+        .where(f"term <> '' AND array_max(weights) >= {GRADES[0]} OR {one_of('term', insults)}")
+        .toArrow()
     )
-    table = np.array([row.weights for row in telling]).reshape(-1, FOLDS + 1).T
-    return Lexicon(tuple(insults), pa.array([row.term for row in telling], pa.string()), table)
+    table = telling["weights"].combine_chunks().flatten().to_numpy().reshape(-1, FOLDS + 1).T
+    return Lexicon(tuple(insults), telling["term"].combine_chunks(), table)
 
 
 def _plain_spellings(vocabulary: pa.StringArray) -> tuple[pa.StringArray, pa.BooleanArray]:

@@ -9,6 +9,7 @@ from cratekeep.llm import jobs, toxicity
 from cratekeep.llm.corpus import labelled_sample, training_labels
 from tests.llm.corpora import awkward_rows, documents, labels, prose, stored_rows
 from tests.results import rows
+from tests.shelf import frame
 
 # A made-up family of slurs that no built-in list knows.
 SLURS = ["xqwoth" + ending for ending in ("a", "en", "ig", "or")]
@@ -78,3 +79,24 @@ def test_held_out_documents_are_judged_well(spark, data_root):
     actual, score, predicted = np.array([(truth[row[0]], *row[2:]) for row in scored if row[1] and row[0] in truth]).T
     assert 2 * (actual * predicted).sum() / (actual.sum() + predicted.sum()) > 0.9
     assert abs(score.mean() - actual.mean()) < 0.02
+
+
+def test_labels_overrule_the_list_and_no_telling_term_is_left_out(spark):
+    generator = random.Random(5)
+    jargon = [f"zq{number}x".translate(str.maketrans("0123456789", "abcdefghij")) for number in range(60_000)]
+    marked = [(f"{prose(generator, 30)} the dumb waiter", 0) for _ in range(60)]
+    marked += [(" ".join(generator.sample(jargon, len(jargon))), 1) for _ in range(4)]
+    examples = frame(spark, "text string, label double, fold int", [(*row, n % 5) for n, row in enumerate(marked)])
+    lexicon = toxicity._learn_lexicon(examples, ["dumb", "idiot"])
+    assert set(lexicon.terms.to_pylist()) >= set(jargon)
+    assert [row[0] for row in lexicon.features(pa.array(["dumb waiter", "idiot waiter"])).to_pylist()] == [0, 0.5]
+
+
+def test_every_feature_of_a_text_worked_out_by_hand():
+    lexicon = toxicity.Lexicon(["idiot"], pa.array(["mean", "vile-"]), np.array([[0.6, 0.8]]))
+    text = "YOU mean 1d10t, vilest of all?!"
+    hits, insults, addressing, proximity, shouted, disguised, disguised_hits = [3, 2, 1], 1, 1, 11 / 6, 1, 1, 1
+    per_word = [count / 6 for count in (*hits, insults, addressing, proximity, shouted, disguised, disguised_hits)]
+    per_byte = [count / (len(text) + 1) for count in (3, 3, 2)]
+    found, empty = lexicon.features(pa.array([text, ""])).to_pylist()
+    assert found == pytest.approx([*per_word, *per_byte, *hits]) and not any(empty)
