@@ -33,13 +33,13 @@ _LAST_ID = (1 << 63) - 1
 class Units:
     """What counts as a unit.
 
-    Lines, or ``paragraphs`` between blank lines, count from ``min_chars`` characters: shorter ones, such as
-    headings, recur by chance. A passage that two documents share is always found from ``passage_words`` words, and
+    Every line with a word counts, or with ``paragraphs`` every run of such lines. Set ``min_chars`` to spare shorter
+    ones, such as headings. A passage that two documents share is always found from ``passage_words`` words, and
     never under two thirds of that; at most a third of that many words remain at either end. None turns this off.
     """
 
     paragraphs: bool = False
-    min_chars: int = 20
+    min_chars: int = 0
     passage_words: int | None = 50
 
     def of(self, texts: pa.StringArray) -> list[np.ndarray]:
@@ -98,7 +98,8 @@ def remove_repeats(docs: DataFrame, units: Units = Units(), rank: str | None = N
     ``removed_chars`` is their length, of which ``passage_chars`` lie in long passages of earlier documents.
     Documents are ranked by the expression ``rank``, nulls first, and then by id, a null id last. A line stays at its
     first place in the first document that has it; a passage stays throughout that document. Rows that tie, as
-    repeated rows do, take nothing from each other. A null text stays null and an empty one empty.
+    repeated rows do, take nothing from each other. A null text stays null and an empty one empty. A very long text is
+    cut up whole by one task, which needs about 15 times its size in memory. Other columns serve only ``rank``.
     """
     order = f"coalesce(bigint(doc_id), {_LAST_ID})"
     rows = batches.with_text(

@@ -25,7 +25,7 @@ def running(values: str, combine: str) -> str:
 
 
 def matches(text: str, pattern: str, only_if: str = "true") -> str:
-    """The leftmost non-overlapping matches: ``start``, ``end``, ``value`` and some of the text ``before`` each.
+    """The leftmost non-overlapping matches: ``start``, ``end``, ``value``, and some text ``before`` and ``after``.
 
     ``only_if`` is a cheap test that every text with a match passes. A null text has no matches.
     """
@@ -34,7 +34,7 @@ def matches(text: str, pattern: str, only_if: str = "true") -> str:
     ends = running("transform(_found, (_match, _i) -> length(_gaps[_i]) + length(_match))", "{} + {}")
     located = f"""transform(_found, (_match, _i) -> named_struct(
         'start', _ends[_i] - length(_match), 'end', _ends[_i],
-        'value', _match, 'before', right(_gaps[_i], {CONTEXT_CHARS})))"""
+        'value', _match, 'before', right(_gaps[_i], {CONTEXT_CHARS}), 'after', left(_gaps[_i + 1], {CONTEXT_CHARS})))"""
     with_offsets = let("_gaps", f"split({text}, {regex})", let("_ends", ends, located))
     return let("_found", found, f"if(size(_found) = 0, array(), {with_offsets})")
 
@@ -64,7 +64,9 @@ def masked(text: str, spans: str, mask: str) -> str:
     """The text with each of the ``merged`` spans replaced by ``mask``. Null stays null."""
     start = "if(_i = 0, 0, _runs[_i - 1].end)"
     # In a fixed-width encoding an offset is reached in one step rather than by walking the text.
-    gap = f"decode(substring(_wide, 4 * {start} + 1, 4 * (_run.start - {start})), 'UTF-32')"
+    wide_gap = f"substring(_wide, 4 * {start} + 1, 4 * (_run.start - {start}))"
+    # The decoder drops one leading byte order mark, so it is given one that does not belong to the text.
+    gap = f"decode(concat(X'0000FEFF', {wide_gap}), 'UTF-32')"
     pieces = f"transform(_runs, (_run, _i) -> concat({gap}, {literal(mask)}))"
     rebuilt = f"concat(array_join({pieces}, ''), substring({text}, element_at(_runs, -1).end + 1))"
     rebuilt = let("_wide", f"encode(make_valid_utf8({text}), 'UTF-32')", rebuilt)

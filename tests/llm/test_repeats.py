@@ -15,7 +15,7 @@ def without_seen_lines(docs: list[tuple]) -> list[tuple]:
         kept = ""
         for line in re.findall(r"[^\n]*\n|[^\n]+", text):
             plain = " ".join(line.lower().split())
-            kept += "" if plain in seen and len(plain) >= 20 else line
+            kept += "" if plain and plain in seen else line
             seen.add(plain)
         result.append((number, kept))
     return result
@@ -30,16 +30,23 @@ def test_lines_go_exactly_as_in_one_pass_over_the_corpus(crowded, data_root):
 def test_case_and_spacing_do_not_matter_and_offsets_are_those_of_the_original(spark):
     shouted = "  " + NOTICE.upper().replace(" ", " \t")
     docs = documents(spark, [(2, f"é😀\n{shouted}\nYes.\nYes."), (1, f"{NOTICE}\nYes.\n{NOTICE}")])
-    assert rows(remove_repeats(docs)) == [
+    assert rows(remove_repeats(docs, Units(min_chars=20))) == [
         (1, f"{NOTICE}\nYes.\n", [{"start": len(NOTICE) + 6, "end": 2 * len(NOTICE) + 6}], len(NOTICE), 0),
         (2, "é😀\nYes.\nYes.", [{"start": 3, "end": len(shouted) + 4}], len(shouted) + 1, 0),
     ]
 
 
+def test_short_lines_go_too_and_a_byte_order_mark_outside_the_spans_stays(spark):
+    mark = "\N{BYTE ORDER MARK}"
+    docs = [(1, "Accept all cookies\n你好"), (2, f"{mark}own\naccept all cookies\n{mark}more\n你好\n{mark}last")]
+    wanted = [docs[0], (2, f"{mark}own\n{mark}more\n{mark}last")]
+    same_rows(remove_repeats(documents(spark, docs)).select("doc_id", "text"), wanted)
+
+
 def test_paragraphs_and_another_ranking(spark):
     paragraph = f"{NOTICE}\nsecond line"
     docs = documents(spark, [(1, f"{paragraph}\n\nown"), (2, f"own\n \n{paragraph}"), (3, f"{NOTICE}\nanother line")])
-    result = remove_repeats(docs, Units(paragraphs=True), rank="-doc_id")
+    result = remove_repeats(docs, Units(paragraphs=True, min_chars=20), rank="-doc_id")
     assert rows(result.where("removed_chars > 0"), "doc_id", "text") == [(1, "own")]
 
 
@@ -74,3 +81,24 @@ def test_the_spans_explain_what_is_left_of_the_sample_corpus(spark, data_root):
         for span in reversed(removed):
             left = left[: span["start"]] + left[span["end"] :]
         assert (text, removed_chars) == (left, len(originals[number]) - len(left))
+
+
+def test_by_default_all_that_must_go_does_and_nothing_that_is_new(spark, data_root):
+    docs = sorted(stored_rows(data_root / "sf0.001", "documents", "doc_id", "text"))
+    removed = dict(rows(jobs.without_repeats(spark, str(data_root / "sf0.001")), "doc_id", "removed"))
+    lines, runs = set(), set()
+    for number, text in docs:
+        words = list(re.finditer(r"\S+", text, re.ASCII))
+        must = set()
+        for line in re.finditer(".+", text):
+            if (plain := tuple(line[0].lower().split())) in lines:
+                must |= {word.start() for word in words if line.start() <= word.start() < line.end()}
+            lines.add(plain)
+        may, spelled = set(must), [word[0].lower() for word in words]
+        own = {(at, size): tuple(spelled[at : at + size]) for size in (34, 50) for at in range(len(words) - size + 1)}
+        for at, size in (place for place, run in own.items() if run in runs):
+            may |= {word.start() for word in words[at : at + size]}
+            must |= {word.start() for word in words[at + 16 : at + 34] if size == 50}
+        runs.update(own.values())
+        gone = {at for span in removed[number] for at in range(span["start"], span["end"])}
+        assert must <= gone & {word.start() for word in words} <= may
