@@ -1,13 +1,15 @@
 """Secrets in text, found by their known forms and by the entropy of a sliding window, in Spark SQL alone.
 
-A candidate is a long run of the characters that keys are written in. Its character class sets the window and the
-entropy that counts as random. Sliding the window changes two character counts, and the entropy follows from these
-two changes without recounting.
+A candidate is a long run of the characters that keys are written in. Within it, each character class is examined by
+itself, since a smaller alphabet reaches less entropy. Sliding the window changes two character counts, and the entropy
+follows from these two changes without recounting.
 """
 
+import math
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,29 +30,40 @@ KEY_ALPHABET = string.ascii_letters + string.digits + "+/_-"
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """A candidate that matches ``pattern`` is a secret if some ``window`` has ``min_bits`` per character."""
+    """A run of the ``alphabet`` that holds each of the ``needed`` sets is a secret if a ``window`` has ``min_bits``."""
 
-    pattern: str
-    window: int
+    alphabet: str
+    needed: Sequence[str]
     min_bits: float
+    window: int = 20
 
 
-# The first class that fits decides: hexadecimal, letters with digits, letters of both cases. Plain numbers and
-# words in one case belong to none.
+# Hexadecimal, base 32, letters of one case with digits, letters of both cases, and base 62 or 64. About 98 in 100
+# random windows of a class reach its threshold. Plain numbers and words in one case belong to none.
 CHARACTER_CLASSES = (
-    CharacterClass(r"^(?=.*[0-9])(?=.*[A-Fa-f])[0-9A-Fa-f]++$", 20, 3.0),
-    CharacterClass(r"^(?=.*[0-9])(?=.*[A-Za-z])", 20, 3.8),
-    CharacterClass(r"[a-z][A-Z]", 32, 4.3),
+    CharacterClass("0-9A-Fa-f", ["0-9", "A-Fa-f"], 2.95),
+    CharacterClass("A-Z2-7", ["A-Z", "2-7"], 3.4),
+    CharacterClass("A-Z0-9", ["A-Z", "0-9"], 3.44),
+    CharacterClass("a-z0-9", ["a-z", "0-9"], 3.44),
+    CharacterClass("A-Za-z", ["A-Z", "a-z"], 3.62),
+    CharacterClass("A-Za-z0-9+/_-", ["A-Z", "a-z", "0-9+"], 3.68),
 )
 
-# Candidates that look random but are no secrets: UUIDs, integrity digests, placeholders, alphabets, and paths or
-# names made of ordinary words and numbers.
+# Words run together, each but the first with a capital: after an abbreviation, plain, or one of the very short ones.
+_CAMEL_CASE = "(?:[A-Z]{3,5}+[a-z]{3,}+|[A-Z]?[a-z]{2,}+|As|At|By|Id|If|In|Is|No|Of|On|Or|To|Up|Vs)++(?:[A-Z]{2,4}+)?"
+
+# Candidates that look random but are no secrets: UUIDs, integrity digests, the sample keys of manuals, and paths or
+# names made of ordinary words, abbreviations and numbers.
 ALLOW_LIST = (
     r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$",
     r"^sha(1|256|384|512)-",
-    r"(?i)example|placeholder|changeme|dummy|sample",
-    r"(?i)abcdefgh|01234567|12345678|qwertyui",
-    r"^[/_-]*+(?:(?:[A-Z]?[a-z]++[0-9]{0,4}+|[A-Z]++|[0-9]++)(?:[/_-]++|$))++$",
+    r"EXAMPLE(KEY)?$",
+    rf"^[/_-]*+(?:(?:(?:{_CAMEL_CASE}|[A-Z]?[a-z]++|[A-Z]++)[0-9]{{0,4}}+|[0-9]++)(?:[/_-]++|$))++$",
+)
+
+# Placeholders and runs along an alphabet or a keyboard. They are cut out of a candidate, and the rest is examined.
+HARMLESS_PARTS = (
+    "(?i)example|placeholder|changeme|dummy|sample|0?12345678(?:90?)?|abcdefgh[i-z]*+|qwertyuiop|asdfghjkl|zxcvbnm"
 )
 
 
@@ -61,7 +74,8 @@ def find_secrets(
 
     Base spans are the matches of the three known forms, an assignment with its key word. The kind ``entropy`` is
     added for random-looking candidates that no pattern in ``allow`` matches and that no base span reports already.
-    Every row is kept, repeated ones too, and a null or empty text has no spans.
+    Every row is kept, repeated ones too, and a null or empty text has no spans. Other columns stay as they are.
+    Time and memory grow in step with the length of a text, however long it is and however many spans it has.
     """
     return docs.withColumn("spans", F.expr(_secret_spans("text", allow, classes)))
 
@@ -76,29 +90,36 @@ def mask_secrets(
 def peak_entropy(candidate: str, window: int) -> str:
     """The highest Shannon entropy, in bits per character, of any full window of a string over ``KEY_ALPHABET``.
 
-    The state holds each character's count and the sum of ``count * log2(count)``, from which the entropy is
-    ``log2(window) - sum / window``. A string shorter than the window gives null.
+    The state holds the sum of ``count * log2(count)``, from which the entropy is ``log2(window) - sum / window``, and
+    the counts as the code points of a short string, in which one can be replaced without visiting the others. Place 1
+    stands for the blanks that the first window is taken to start with. A string shorter than the window gives null.
     """
-
-    def weight(count: str) -> str:
-        return f"({count}) * log2(greatest({count}, 1))"
-
-    codes = f"transform(split({candidate}, ''), _char -> instr({literal(KEY_ALPHABET)}, _char))"
-    entering, leaving = "_codes[_i]", f"if(_i < {window}, 0, _codes[_i - {window}])"
-    gained, lost = f"_state.counts[{entering}]", f"_state.counts[{leaving}]"
-    change = f"{weight(f'{gained} + 1')} - {weight(gained)} + {weight(f'{lost} - 1')} - {weight(lost)}"
-    moved = f"""named_struct(
-        'counts', transform(_state.counts, (_n, _code) -> _n + int(_code = _move.enters) - int(_code = _move.leaves)),
-        'total', _move.total,
-        'least', if(_i < {window - 1}, NULL, least(_state.least, _move.total)))"""
-    total = f"_state.total + if({entering} = {leaving}, 0D, {change})"
-    step = spans.let("_move", f"named_struct('enters', {entering}, 'leaves', {leaving}, 'total', {total})", moved)
-    empty = f"named_struct('counts', array_repeat(0, {len(KEY_ALPHABET) + 1}), 'total', 0D, 'least', double(NULL))"
-    slide = f"""aggregate(transform(_codes, (_code, _i) -> _i), {empty}, (_state, _i) -> {step},
-        _state -> log2({window}) - _state.least / {window})"""
+    weights = [count * math.log2(count or 1) for count in range(window + 1)]
+    gains = f"array({', '.join(f'{more - fewer!r}D' for fewer, more in pairwise(weights))})"
+    codes = f"transform(split({candidate}, ''), _char -> 1 + instr({literal(KEY_ALPHABET)}, _char))"
+    move = f"_code AS enters, if(_i < {window}, 1, _codes[_i - {window}]) AS leaves, _i >= {window - 1} AS fills"
+    moves = f"transform(_codes, (_code, _i) -> struct({move}))"
+
+    gained, lost = (f"ascii(substring(_state.counts, _move.{side}, 1))" for side in ("enters", "leaves"))
+    counts = f"overlay(overlay(_state.counts, char({gained} + 1), _move.enters), char({lost} - 1), _move.leaves)"
+    moved = f"struct({counts} AS counts, _state.total + {gains}[{gained}] - {gains}[{lost} - 1] AS total"
+    lowest = "if(_state.filled, least(_state.lowest, _state.total), NULL)"
+    step = f"if(_move.enters = _move.leaves, _state, {moved}, {lowest} AS lowest, _move.fills AS filled))"
+    blank = f"concat(char({window}), repeat(char(0), {len(KEY_ALPHABET)}))"
+    start = f"struct({blank} AS counts, {weights[-1]!r}D AS total, double(NULL) AS lowest, false AS filled)"
+    slide = f"aggregate({moves}, {start}, (_state, _move) -> {step}, _state -> log2({window}) - {lowest} / {window})"
     return spans.let("_codes", codes, slide)
 
 
+def _looks_random(candidate: str, kind: CharacterClass) -> str:
+    """Whether some run of a class is a secret. Its start is tried first, which settles megabytes of base 64 at once."""
+    runs = f"regexp_extract_all({candidate}, {literal(f'[{kind.alphabet}]{{{kind.window},}}+')}, 0)"
+    is_mixed = " AND ".join(f"_run RLIKE {literal(f'[{needed}]')}" for needed in kind.needed) or "true"
+    parts = f"left(_run, {2 * kind.window})", f"substring(_run, {kind.window + 2})"
+    is_random = any_of(f"{peak_entropy(part, kind.window)} >= {kind.min_bits} - 1E-9" for part in parts)
+    return f"exists({runs}, _run -> {is_mixed} AND {is_random})"
+
+
 def _secret_spans(text: str, allow: Sequence[str], classes: Sequence[CharacterClass]) -> str:
     def of_kind(kind: str, found: str, valid: str = "true") -> str:
         span = f"named_struct('kind', '{kind}', 'start', _m.start, 'end', _m.end, 'base', {kind in BASE_KINDS})"
@@ -114,13 +135,11 @@ def _secret_spans(text: str, allow: Sequence[str], classes: Sequence[CharacterCl
 
     key = "rtrim('=', _m.value)"
     allowed = any_of(f"{key} RLIKE {literal(pattern)}" for pattern in allow)
-    by_class = " ".join(
-        f"WHEN {key} RLIKE {literal(kind.pattern)} THEN {peak_entropy(key, kind.window)} >= {kind.min_bits} - 1E-9"
-        for kind in classes
-    )
+    rest = f"regexp_replace({key}, {literal(HARMLESS_PARTS)}, ' ')"
+    by_class = spans.let("_rest", rest, any_of(_looks_random("_rest", kind) for kind in classes))
     shortest = min(kind.window for kind in classes)
     candidates = spans.matches(text, rf"[{KEY_ALPHABET}]{{{shortest},}}+={{0,2}}")
-    random = of_kind("entropy", candidates, f"CASE WHEN {allowed} THEN false {by_class} END")
+    random = of_kind("entropy", candidates, f"if({allowed}, false, {by_class})")
 
     # In this order a span is covered by another exactly if an earlier one reaches as far.
     every = f"concat({', '.join(base)}, {random})"

@@ -3,9 +3,13 @@
 import math
 import random
 import re
+import string
+from base64 import b64encode
 from collections import Counter
 from hashlib import sha256
+from pathlib import Path
 
+import pyspark
 import pytest
 
 from cratekeep.llm import jobs, secret_scans
@@ -66,11 +70,47 @@ def test_random_strings_are_added_unless_allowed_or_reported_already(spark):
         "com/products/2021/winter-jackets_by_size/page3": [],
         "Donaudampfschifffahrtsgesellschaftskapitaen 31415926535897932384": [],
         "AbstractSingletonProxyFactoryBeanBuilder": [],
+        "XMLHttpRequestUploadProgressEvent getElementsByTagName Bundesausbildungsfoerderungsgesetz2019": [],
+        f"{string.ascii_letters}0123456789 {KEY}EXAMPLEKEY": [],
+        f"https://example.com/samples/{KEY}": ["entropy"],
+        f"bot-123456789012-{KEY}": ["entropy"],
     }
     assert [[span["kind"] for span in spans] for spans in found_in(spark, list(cases))] == list(cases.values())
     assert found_in(spark, [KEY], allow=["^q7Z"]) == [[]]
 
 
+ALPHABETS = {
+    "hexadecimal": "0123456789ABCDEF",
+    "base 32": string.ascii_uppercase + "234567",
+    "upper case with digits": string.ascii_uppercase + string.digits,
+    "lower case with digits": string.ascii_lowercase + string.digits,
+    "letters": string.ascii_letters,
+    "base 62": string.ascii_letters + string.digits,
+    "base 64": string.ascii_letters + string.digits + "+/",
+}
+
+
+def test_nine_in_ten_random_keys_of_every_alphabet_and_length_are_found(spark):
+    generator, shapes = random.Random(10), [(name, length) for name in ALPHABETS for length in (20, 24, 32)]
+    keys = [(shape, "".join(generator.choices(ALPHABETS[shape[0]], k=shape[1]))) for shape in shapes * 300]
+    found = found_in(spark, [f"use {key} here" for _, key in keys])
+    caught = Counter(shape for (shape, _), spans in zip(keys, found) if spans)
+    assert min(caught[shape] for shape in shapes) >= 270, caught
+
+
+def test_hardly_any_name_from_source_code_is_taken_for_a_key(spark):
+    sources = (file.read_text(encoding="utf-8") for file in Path(pyspark.__file__).parent.glob("ml/*.py"))
+    names = sorted({name for source in sources for name in re.findall(r"\b[A-Za-z_]\w{19,}", source, re.ASCII)})
+    mistaken = [name for name, spans in zip(names, found_in(spark, names)) if spans]
+    assert len(names) > 200 and len(mistaken) <= 0.05 * len(names), mistaken
+
+
+def test_megabytes_of_base_64_are_one_span(spark):
+    blob = b64encode(random.Random(11).randbytes(3_000_000)).decode()
+    added = [(span["start"], span["end"]) for span in found_in(spark, [f"data:{blob}"])[0] if not span["base"]]
+    assert added == [(5, 5 + len(blob))]
+
+
 def test_masking_joins_overlaps_and_leaves_awkward_rows_alone(spark):
     texts = [(1, f"😀 secret: {'0a1b' * 6} é {KEY}."), (2, "token=abcdef é " * 10_000), (3, "z1" * 20_000)]
     masked = secret_scans.mask_secrets(documents(spark, texts + awkward_rows())).select("doc_id", "text")
