@@ -26,6 +26,7 @@ UNKNOWN_PENALTY = 10.0
 
 _REMEMBERED_WORDS = 500_000
 _LONGEST_WORD = 40
+_METASPACE = {"type": "Metaspace", "replacement": WORD_MARK, "prepend_scheme": "always", "split": True}
 
 
 @dataclass(frozen=True)
@@ -44,8 +45,9 @@ class UnigramVocabulary:
     def load(cls, path: str) -> Self:
         """The pieces and scores of a SentencePiece ``.model``, or of a ``tokenizers`` JSON file with a Unigram model.
 
-        The file's normaliser is not applied. A SentencePiece file is searched for the best total score even if it
-        was made for merging pairs, in which case its own encoder cuts words differently.
+        Texts are searched as they are, so a JSON file that normalises them, splits them in another way or adds tokens
+        of its own is refused rather than counted wrongly. Of a SentencePiece file only the scored pieces are used,
+        even if it was made for merging pairs; its own encoder may cut words differently.
         """
         if not path.endswith(".json"):
             model = sentencepiece.SentencePieceProcessor(model_file=path)
@@ -53,9 +55,13 @@ class UnigramVocabulary:
             reserved = (model.is_control, model.is_unknown, model.is_byte, model.is_unused)
             scores = {model.id_to_piece(i): model.get_score(i) for i in ids if not any(test(i) for test in reserved)}
             return cls(scores, any(map(model.is_byte, ids)))
-        model = json.loads(Path(path).read_text(encoding="utf-8"))["model"]
+        spec = json.loads(Path(path).read_text(encoding="utf-8"))
+        model = spec["model"]
         if model["type"] != "Unigram":
             raise ValueError(f"{path} holds a {model['type']} model, which has no piece scores")
+        adds_tokens = any(not token["special"] for token in spec["added_tokens"])
+        if spec["normalizer"] or spec["pre_tokenizer"] != _METASPACE or adds_tokens:
+            raise ValueError(f"{path} changes or splits texts before the search in a way that is not supported")
         return cls(dict(model["vocab"]), model.get("byte_fallback", False))
 
 

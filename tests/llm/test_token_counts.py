@@ -3,6 +3,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, models, pre_tokenizers
+from tokenizers.normalizers import Lowercase
 
 from cratekeep.llm import jobs
 from cratekeep.llm.corpus import tokenizer_file
@@ -47,6 +48,14 @@ def test_a_unigram_file_is_loaded_and_other_models_are_refused(tmp_path):
         UnigramVocabulary.load(tokenizer_file(jobs.BPE_FILE))
 
 
+def test_a_file_with_a_normaliser_is_refused_rather_than_miscounted(tmp_path):
+    lowering = library_tokenizer(UnigramVocabulary({"▁hello": -1.0}))
+    lowering.normalizer = Lowercase()
+    lowering.save(str(tmp_path / "lowering.json"))
+    with pytest.raises(ValueError, match="not supported"):
+        UnigramVocabulary.load(str(tmp_path / "lowering.json"))
+
+
 def test_awkward_rows(spark, vocabulary):
     library = library_tokenizer(vocabulary)
     wanted = [(number, len(library.encode(text or ""))) for number, text in awkward_rows()]
