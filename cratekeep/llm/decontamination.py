@@ -7,8 +7,11 @@ intersected, rarest first, each shifted by the term's place in the window.
 """
 
 import string
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import groupby, pairwise
+from operator import itemgetter
 from typing import Self
 
 import numpy as np
@@ -31,23 +34,12 @@ SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 SEGMENT_BYTES = 6 << 20
 BROADCAST_BYTES = 32 << 20
 
-# A task searches one segment for about this many windows, following about this many occurrences at a time.
+# A segment is searched for at most this many windows at a time, following about this many occurrences.
 WINDOWS_PER_BLOCK = 100_000
 _ANCHORS_AT_ONCE = 1 << 19
 
 _INDEX = "segment long, term string, frequency int, positions binary, doc_id long, first_position int, n_words int"
-_FOUND = pa.schema(
-    {
-        "segment": pa.int64(),
-        "first_position": pa.int32(),
-        "doc_id": pa.int64(),
-        "item_id": pa.string(),
-        "start": pa.int32(),
-        "end": pa.int32(),
-        "exact": pa.bool_(),
-    }
-)
-_FOUND_DDL = "segment long, first_position int, doc_id long, item_id string, start int, end int, exact boolean"
+_FOUND = "segment long, first_position int, doc_id long, item_id string, start int, end int, exact boolean"
 _DOCUMENT_KEY = ["segment", "first_position"]
 
 
@@ -63,7 +55,10 @@ class PositionalIndex:
 
     @classmethod
     def build(cls, docs: DataFrame, segment_bytes: int = SEGMENT_BYTES) -> Self:
-        """Index every word of every text, without a shuffle."""
+        """Index every word of every text, without a shuffle. Other columns than ``doc_id`` and ``text`` are ignored.
+
+        A very long text stays in one segment, whose task needs about 15 times its size in memory.
+        """
 
         def index_segments(parts):
             for number, (part, texts) in enumerate(batches.slices(parts, segment_bytes)):
@@ -94,13 +89,12 @@ class PositionalIndex:
         ``slop`` further words among them. An item without words matches nothing; one without an id does match.
 
         If the items' distinct words fit into ``broadcast_bytes``, only their postings are shuffled. Otherwise all are,
-        with the common terms split over tasks.
+        with the common terms split over tasks. A task holds the postings of one segment and lets the windows stream
+        past, ``windows_per_block`` at a time, so a larger benchmark never makes a posting travel again.
         """
         windows = stored(_windows(items, window))
-        blocks = max(1, -(-windows.count() // windows_per_block))
-        windows = windows.withColumn("block", F.expr(f"pmod(xxhash64(item_id, part), {blocks})"))
-        uses = windows.selectExpr("window_id", "block", "explode(array_distinct(terms)) AS term")
-        wanted = stored(uses.select("term", "block").distinct())
+        uses = windows.selectExpr("window_id", "explode(array_distinct(terms)) AS term")
+        wanted = stored(uses.select("term").distinct())
         fits = (wanted.agg(F.sum(F.octet_length("term") + 32)).first()[0] or 0) <= broadcast_bytes
         wanted = F.broadcast(wanted) if fits else wanted
 
@@ -113,12 +107,15 @@ class PositionalIndex:
         )
         common = HotKeys.of(frequencies, "term", weight="frequency")
         asked = common.join(present, windows.join(rarest, "window_id"), "term", by="segment")
-        asked = asked.select("segment", "block", "item_id", "terms")
-        borders = self.documents.selectExpr("*", f"explode(sequence(0L, {blocks - 1})) AS block")
-        entries = (HotKeys() if fits else common).join(self.postings, wanted, "term", by="segment")
-        entries = entries.unionByName(borders, allowMissingColumns=True)
-        sides = [rows.toDF(*rows.columns).groupBy("segment", "block") for rows in (entries, asked)]
-        return sides[0].cogroup(sides[1]).applyInArrow(lambda left, right: _search(left, right, slop), _FOUND_DDL)
+        by_segment = (
+            (HotKeys() if fits else common)
+            .join(self.postings, wanted, "term", by="segment")
+            .unionByName(self.documents, allowMissingColumns=True)
+            .unionByName(asked.select("segment", "item_id", "terms"), allowMissingColumns=True)
+            .repartition("segment")
+            .sortWithinPartitions("segment", F.col("terms").isNotNull())
+        )
+        return batches.map_batches(by_segment, partial(_search, slop, windows_per_block), _FOUND)
 
 
 def contamination(index: PositionalIndex, passages: DataFrame) -> DataFrame:
@@ -151,15 +148,14 @@ def contamination(index: PositionalIndex, passages: DataFrame) -> DataFrame:
 
 
 def _windows(items: DataFrame, window: int) -> DataFrame:
-    """The distinct windows of each item. A very long item is cut into parts that may go to different blocks."""
+    """The distinct windows of each item."""
     lowered = f"translate(text, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
     places = f"sequence(1, greatest(size(words) - {window - 1}, 1))"
     return (
         items.selectExpr("string(item_id) AS item_id", f"regexp_extract_all({lowered}, {literal(WORD)}, 0) AS words")
         .where("size(words) > 0")
-        .selectExpr("item_id", f"posexplode(transform({places}, at -> slice(words, at, {window}))) AS (place, terms)")
-        .groupBy("item_id", "terms")
-        .agg(F.expr("min(place) DIV 1000 AS part"))
+        .selectExpr("item_id", f"explode(transform({places}, at -> slice(words, at, {window}))) AS terms")
+        .distinct()
         .withColumn("window_id", F.expr("unhex(md5(to_json(array_prepend(terms, item_id))))"))
     )
 
@@ -176,34 +172,51 @@ def _segment_rows(segment: int, doc_ids: pa.Array, texts: pa.StringArray) -> Ite
     yield [np.full(docs, segment), *[pa.nulls(docs)] * 3, doc_ids, firsts, words.counts]
 
 
-def _search(entries: pa.Table, windows: pa.Table, slop: int) -> pa.Table:
-    """The passages of one segment, from its documents, the postings of the wanted terms and the windows."""
-    if not len(windows):
-        return _FOUND.empty_table()
+def _search(slop: int, block: int, parts: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    """Search a stream in which the documents and postings of each segment come first, and then its windows."""
+
+    def runs() -> Iterator[tuple[tuple, pa.RecordBatch]]:
+        for part in parts:
+            segment, is_window = part["segment"].to_numpy(), part["terms"].is_valid().to_numpy(zero_copy_only=False)
+            cuts = np.flatnonzero(batches.first_of_runs(segment, is_window, np.arange(len(part)) // block))
+            for first, last in pairwise([*cuts, len(part)]):
+                yield (segment[first], is_window[first]), part.slice(first, last - first)
+
+    entries = None
+    for (_, are_windows), run in groupby(runs(), itemgetter(0)):
+        if are_windows:
+            yield _search_segment(entries, map(itemgetter(1), run), slop)
+        else:
+            entries = pa.Table.from_batches(map(itemgetter(1), run))
+
+
+def _search_segment(entries: pa.Table, blocks: Iterable[pa.RecordBatch], slop: int) -> list:
+    """The passages of one segment, from its documents, the postings of the wanted terms and blocks of windows."""
     docs = entries.filter(entries["term"].is_null()).sort_by("first_position")
     postings = entries.filter(entries["term"].is_valid())
     lists = _PostingLists(*batches.unpack(postings["positions"], np.int32))
     firsts = docs["first_position"].to_numpy()
-    items = windows["item_id"].combine_chunks().dictionary_encode(null_encoding="encode")
-    phrases = windows["terms"].combine_chunks()
-    lengths = phrases.value_lengths().to_numpy()
-
-    found = [np.empty((3, 0), np.int64)]
-    for length in batches.distinct(lengths):
-        chosen = np.flatnonzero(lengths == length)
-        terms = pc.index_in(phrases.take(chosen).flatten(), postings["term"]).fill_null(-1).to_numpy()
-        terms = terms.astype(np.int64).reshape(-1, length)
-        complete = (terms >= 0).all(1)
-        item_of = items.indices.to_numpy()[chosen[complete]].astype(np.int64)
-        for phrase, start, end in lists.occurrences(terms[complete], slop):
-            in_one_text = np.searchsorted(firsts, start, "right") == np.searchsorted(firsts, end - 1, "right")
-            kind = item_of[phrase] * 2 + (end - start == length)
-            found.append(_joined(np.stack([kind, start, end])[:, in_one_text]))
+
+    found, items = [np.empty((3, 0), np.int64)], {}
+    for windows in blocks:
+        named = windows["item_id"].dictionary_encode(null_encoding="encode")
+        numbers = np.array([items.setdefault(item, len(items)) for item in named.dictionary.to_pylist()])
+        phrases, lengths = windows["terms"], windows["terms"].value_lengths().to_numpy()
+        for length in batches.distinct(lengths):
+            chosen = np.flatnonzero(lengths == length)
+            terms = pc.index_in(phrases.take(chosen).flatten(), postings["term"]).fill_null(-1).to_numpy()
+            terms = terms.astype(np.int64).reshape(-1, length)
+            complete = (terms >= 0).all(1)
+            item_of = numbers[named.indices.to_numpy()[chosen[complete]]]
+            for phrase, start, end in lists.occurrences(terms[complete], slop):
+                in_one_text = np.searchsorted(firsts, start, "right") == np.searchsorted(firsts, end - 1, "right")
+                kind = item_of[phrase] * 2 + (end - start == length)
+                found.append(_joined(np.stack([kind, start, end])[:, in_one_text]))
     kind, start, end = _joined(np.concatenate(found, axis=1))
     doc = np.searchsorted(firsts, start, "right") - 1
-    located = docs.select([*_DOCUMENT_KEY, "doc_id"]).take(doc).columns
-    passages = [items.dictionary.take(kind // 2), start - firsts[doc], end - firsts[doc], kind % 2 == 1]
-    return pa.table([*located, *passages], schema=_FOUND)
+    located = (docs[name].combine_chunks().take(doc) for name in (*_DOCUMENT_KEY, "doc_id"))
+    item_ids = pa.array(list(items), pa.string()).take(kind // 2)
+    return [*located, item_ids, start - firsts[doc], end - firsts[doc], kind % 2 == 1]
 
 
 def _joined(spans: np.ndarray) -> np.ndarray:
