@@ -5,6 +5,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cratekeep.llm.scratch import stored
+from cratekeep.operators.bloom import BloomFilter
 from cratekeep.sources.storage import exact_path
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -30,6 +32,20 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def has_repeated_ids(docs: DataFrame) -> bool:
+    """Whether two rows share a ``doc_id``. Only that column is read and shuffled."""
+    return not docs.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").isEmpty()
+
+
+def without(docs: DataFrame, unwanted: DataFrame, key: str) -> DataFrame:
+    """An anti join that shuffles few texts besides the unwanted ones, as long as a Bloom filter can hold their keys."""
+    unwanted = stored(unwanted.select(key))
+    if (bloom := BloomFilter.of(unwanted, [key])) is None:
+        return docs.join(unwanted, key, "left_anti").select(docs.columns)
+    suspects, others = bloom.split(docs)
+    return others.unionByName(suspects.join(unwanted, key, "left_anti"))
+
+
 def training_labels(labels: DataFrame, column: str) -> DataFrame:
     """``doc_id`` and one column as ``label``, without the held-out documents."""
     return labels.select("doc_id", F.col(column).alias("label")).where(f"NOT {HELD_OUT}")

@@ -42,7 +42,8 @@ def similarity_classes(
     Two documents are linked if the Jaccard similarity of their sets is ``threshold`` or more, compared exactly.
     A null or wordless text has an empty set and no links. Rows that repeat an id are one document, with the
     greatest of their texts, and rows without an id are left out. Without ``count_links`` the components are the
-    same, but there is no ``n_links``.
+    same, but there is no ``n_links``. A very long text is shingled whole by one task, which needs about 15 times its
+    size in memory. Other columns are ignored.
     """
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("the threshold must be above 0 and at most 1, and a shingle needs a word")

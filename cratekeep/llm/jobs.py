@@ -54,10 +54,10 @@ def without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similarity_components(
-    spark: SparkSession, data_dir: str, shingle_words: int = 3, threshold: float = 0.9
+    spark: SparkSession, data_dir: str, shingle_words: int = 3, threshold: float = 0.9, count_links: bool = True
 ) -> DataFrame:
     """Link the documents whose word shingles are nearly the same, and name each group by its least id."""
-    return jaccard.similarity_classes(read_table(spark, data_dir, "documents"), shingle_words, threshold)
+    return jaccard.similarity_classes(read_table(spark, data_dir, "documents"), shingle_words, threshold, count_links)
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cratekeep.llm import batches
 from cratekeep.llm.batches import Words
+from cratekeep.llm.corpus import has_repeated_ids
 
 LOWEST_TOKENS = 4
 
@@ -51,7 +52,8 @@ def shingle_sets(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     """
     texts = batches.with_text(docs.where("doc_id IS NOT NULL").selectExpr("bigint(doc_id) AS doc_id", "text"), "doc_id")
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    texts = texts.groupBy("doc_id").agg(F.max("text").alias("text"))
+    if has_repeated_ids(texts):
+        texts = texts.groupBy("doc_id").agg(F.max("text").alias("text"))
 
     def describe(parts):
         for part, some in batches.slices(parts):

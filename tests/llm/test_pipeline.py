@@ -81,6 +81,18 @@ def test_a_leak_does_not_take_along_clean_rows_with_its_id_or_without_one(spark,
     same_rows(kept.select("doc_id", "text"), clean)
 
 
+@pytest.mark.parametrize("name", ["jaccard_join", "decontamination", "secret_scans", "bpe"])
+def test_a_stage_by_itself_takes_awkward_rows_and_clashing_columns(crowded, data_root, tmp_path, name):
+    folder = corpus_with(data_root / "sf0.001", tmp_path, awkward_rows(), keep=0)
+    result = dict(corpus_pipeline.STAGES)[name](crowded, read_table(crowded, folder, "documents"), folder)
+    wanted = list(dict.fromkeys(awkward_rows())) if name == "jaccard_join" else awkward_rows()
+    if name == "bpe":
+        same_rows(result.select("doc_id"), [row[:1] for row in wanted])
+    else:
+        assert tuple(result.columns) == DOCUMENT_COLUMNS
+        same_rows(result.select("doc_id", "text"), wanted)
+
+
 def test_a_stopped_run_goes_on_where_it_was_unless_its_input_has_changed(spark, data_root, tmp_path, monkeypatch):
     folder, out_dir, calls = corpus_with(data_root / "sf0.001", tmp_path, [], keep=12), str(tmp_path / "out"), []
 
