@@ -1,7 +1,9 @@
 """From raw documents to training tokens: drop what is toxic, duplicated or contaminated, mask secrets, encode.
 
 A stage takes the session, the documents that the stage before it kept, and the folder of the input tables. It
-ignores columns that documents do not have, gives no rows for no rows, and treats a null text as an empty one.
+ignores columns that documents do not have, whatever they are called, gives no rows for no rows, and treats a null text
+as an empty one. Repeated rows are judged one by one and all stay or all go, except among near duplicates. A very long
+text is worked on whole by one task, which needs up to 25 times its size in memory.
 """
 
 from collections.abc import Callable
@@ -10,7 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cratekeep.llm import bpe, decontamination, jaccard, secret_scans, toxicity
-from cratekeep.llm.corpus import DOCUMENT_COLUMNS, read_table, tokenizer_file, training_labels
+from cratekeep.llm.corpus import (
+    DOCUMENT_COLUMNS,
+    has_repeated_ids,
+    read_table,
+    tokenizer_file,
+    training_labels,
+    without,
+)
 from cratekeep.llm.jobs import BPE_FILE, TOKEN_DIGESTS, TOXIC_FROM
 from cratekeep.llm.scratch import releasing_shuffles, stored
 from cratekeep.sources.snapshots import Draft, Snapshot, Stages
@@ -31,10 +40,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """
     docs = docs.select(*DOCUMENT_COLUMNS)
     classes = jaccard.similarity_classes(docs, shingle_words=5, threshold=0.8, count_links=False)
-    copies = stored(classes.where("doc_id <> component_id").select("doc_id"))
-    first = "row_number() OVER (PARTITION BY doc_id ORDER BY text DESC, lang, source, n_chars)"
-    kept = docs.where("doc_id IS NOT NULL").withColumn("place", F.expr(first)).where("place = 1").drop("place")
-    return kept.join(copies, "doc_id", "left_anti").unionByName(docs.where("doc_id IS NULL"))
+    if has_repeated_ids(docs):
+        greatest = F.max(F.struct(*DOCUMENT_COLUMNS[1:])).alias("row")
+        once_each = docs.where("doc_id IS NOT NULL").groupBy("doc_id").agg(greatest).select("doc_id", "row.*")
+        docs = once_each.unionByName(docs.where("doc_id IS NULL"))
+    return without(docs, classes.where("doc_id <> component_id"), "doc_id")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,8 +55,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     keyed = docs.select(*DOCUMENT_COLUMNS, F.xxhash64("doc_id", "text").alias("row_key"))
     index = decontamination.PositionalIndex.build(keyed.selectExpr("row_key AS doc_id", "text"))
     passages = index.search(read_table(spark, sf_dir, "benchmark"))
-    leaked = stored(passages.selectExpr("doc_id AS row_key").distinct())
-    return keyed.join(leaked, "row_key", "left_anti").select(*DOCUMENT_COLUMNS)
+    return without(keyed, passages.selectExpr("doc_id AS row_key").distinct(), "row_key").select(*DOCUMENT_COLUMNS)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
