@@ -1,53 +1,72 @@
 """What may be personal data, and the weak labelers that vote on it. All of it is Spark SQL over a match ``_m``.
 
-A vote is 1 for personal, -1 against and 0 for no opinion. The patterns are possessive and guarded so that they
-take linear time and no stack on very long runs; this does not change what they match.
+Candidates are cast widely, look-alikes included. Four labelers then vote 1 for personal, -1 against or 0: one on the
+candidate's form, one by word lists, and one each on the words before and after it. The patterns are possessive and
+guarded so that they take linear time and no stack on very long runs; this does not change what they match.
 """
 
+import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from cratekeep.functions.sql import literal
+from cratekeep.functions.sql import literal, one_of
 
-# Frequent given names and surnames in English, German, French and Spanish.
-NAMES = """Alice Anna Carlos Carmen Claire Daniel David Elizabeth Emily Emma Hans James Jane Jean Jennifer John José
-    Juan Julia Klaus Laura Linda Luis Maria María Marie Mary Michael Paul Peter Pierre Robert Sarah Sophie Susan Thomas
-    William Bernard Brown Davis Dubois Dupont Fischer García Garcia González Johnson Jones López Martin Martínez Meyer
-    Miller Müller Rodríguez Schmidt Schneider Smith Taylor Weber Williams Wilson""".split()
+LABELERS = ("form", "gazetteer", "before", "after")
 
-# Words that end the name of a street.
-STREET_TYPES = "Avenue Ave Boulevard Blvd Court Drive Lane Place Road Rd Square Street St Terrace Way".split()
 
-# Frequent top-level domains, calling codes, IBAN countries and the leading digits of the large card networks.
-DOMAINS = "com org net edu gov info io eu uk de fr es it nl ch ca au".split()
-CALLING_CODES = "1 7 31 32 33 34 39 41 43 44 46 48 49 52 54 55 61 81 86 91".split()
-IBAN_COUNTRIES = "AT BE CH DE DK ES FI FR GB IE IT LU NL NO PL PT SE".split()
-CARD_ISSUERS = "4 34 37 51 52 53 54 55 65 6011".split()
+def _listed(words: str) -> tuple[str, ...]:
+    return tuple(words.split())
 
-# The beginnings of addresses that identify nobody: unspecified, private, loopback and broadcast.
-SHARED_NETWORKS = r"0\. 10\. 127\. 169\.254\. 192\.168\. 255\.".split()
-
-# Words that introduce a person, and words that introduce a number or a name which is not personal.
-TITLES = "Mr Mrs Ms Dr Prof Dear Herr Frau Monsieur Madame Señor Señora Contact Signed".split()
-IMPERSONAL_CUES = "version release build order invoice isbn serial sku part ticket chapter section model".split()
-
-LABELERS = ("pattern", "gazetteer", "cue", "counter_cue")
-
-_CAPITALISED = r"\p{Lu}\p{Ll}++"
-_DIGITS = "regexp_replace(_m.value, '[^0-9]', '')"
-_OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
+@dataclass(frozen=True)
+class Gazetteers:
+    """The word lists that labelers consult. The defaults are short; pass longer ones for your languages and regions."""
 
-def _like(pattern: str, part: str = "value") -> str:
-    return f"_m.{part} RLIKE {literal(pattern)}"
+    given_names: Sequence[str] = _listed(
+        """Ahmed Ali Alice Ana Anna Carlos Carmen Claire Daniel David Elena Elizabeth Emily Emma Fatima Hans Hiroshi
+        Ivan James Jane Jean Jennifer John José Juan Julia Klaus Laura Linda Luis Maria María Marie Mary Michael
+        Mohammed Olga Omar Paul Peter Pierre Priya Rahul Robert Sarah Sophie Susan Thomas Wei William Yuki"""
+    )
+    surnames: Sequence[str] = _listed(
+        """Bernard Brown Chen Davis Dubois Dupont Fischer Garcia García González Johnson Jones Khan Kim Kumar Lee Li
+        López Martin Martínez Meyer Miller Müller Nguyen Patel Rodríguez Rossi Sato Schmidt Schneider Silva Singh Smith
+        Taylor Wang Weber Williams Wilson Zhang"""
+    )
+    # Words that make a capitalised phrase the name of a place, a body or a work.
+    thing_words: Sequence[str] = _listed(
+        """Academy Act Agency Airport Association Bank Bay Bridge Castle Cathedral Center Church City Club College
+        Company Council County Cup Department Festival Foundation Group Hospital Hotel Inc Institute Island Journal
+        Kingdom Lake League Library License Ltd Mountain Museum Office Park Party Policy Press Report Republic River
+        School Service Society States Station Theatre Tower University Valley War"""
+    )
+    # Words that end the name of a street in English, or begin it in French, Italian, Portuguese and Spanish.
+    street_types: Sequence[str] = _listed(
+        """Ave Avenida Avenue Blvd Boulevard Calle Chemin Court Drive Lane Paseo Piazza Place Plaza Quai Rd Road Rua Rue
+        Square St Street Terrace Via Way"""
+    )
+    domains: Sequence[str] = _listed("au ca ch com de edu es eu fr gov info io it net nl org uk")
+    calling_codes: Sequence[str] = _listed("1 7 31 32 33 34 39 41 43 44 46 48 49 52 54 55 61 81 86 91")
+    iban_countries: Sequence[str] = _listed("AT BE CH DE DK ES FI FR GB IE IT LU NL NO PL PT SE")
+    card_issuers: Sequence[str] = _listed("4 34 37 51 52 53 54 55 65 6011")
 
 
-def _either(words: list[str]) -> str:
-    return f"(?:{'|'.join(words)})"
+# Cues, as alternatives of a pattern: for a person, for a telephone, and for a number or an amount that is nobody's.
+TITLES = "Mr|Mrs|Ms|Dr|Prof|Dear|Herr|Frau|Monsieur|Madame|Señor|Señora|Contact|Signed"
+PHONE_CUES = "phone|telephone|tel|call|mobile|cell|fax|telefon|téléphone|teléfono"
+IMPERSONAL_CUES = "version|release|released|build|order|invoice|isbn|serial|sku|part|ticket|chapter|section|page|model"
+UNITS = "bytes|copies|dollars|euros|items|kg|km|people|points|times|units|users|views|visitors|votes"
 
+# The beginnings of network addresses that identify nobody: unspecified, private, loopback, link-local and broadcast.
+SHARED_NETWORKS = r"0\.|10\.|127\.|169\.254\.|192\.168\.|255\.|::|f[c-f][0-9a-f]{2}:"
 
-def _follows(cues: list[str], words_between: int) -> str:
-    return _like(rf"(?iu)(?<!\p{{L}}){_either(cues)}(?:\P{{L}}++\p{{L}}++){{0,{words_between}}}\P{{L}}*+\z", "before")
+MONTHS = "January|February|March|April|May|June|July|August|September|October|November|December"
 
+_CAPITALISED = r"\p{Lu}\p{Ll}++"
+_DIGITS = "regexp_replace(_m.value, '[^0-9]', '')"
+_OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
+_HEXTET = "[0-9A-Fa-f]{1,4}"
+_DOT = r"(?: ?[\[(](?i:dot)[\])] ?| (?i:dot) |\.)"
+_GERMAN_STREET = "straße|strasse|weg|platz|allee|gasse"
 
 _LUHN = f"""aggregate(
     transform(split(reverse({_DIGITS}), ''), (_d, _i) -> int(_d) * (1 + _i % 2)), 0,
@@ -60,118 +79,194 @@ _IBAN_CHECK = """aggregate(
 
 @dataclass(frozen=True)
 class Kind:
-    """One kind of personal data.
+    """One kind of personal data, with the vote of each of the LABELERS.
 
-    Candidates match ``pattern``, and only in texts that hold the sign it ``needs``. They should be
-    ``well_formed``, and those of a ``base`` kind that are count as personal whatever the labelers say.
+    Candidates match ``pattern``, and only in texts that meet the cheap condition ``needs``. Those of a ``base`` kind
+    whose form is right count as personal whatever the other labelers say.
     """
 
     name: str
     pattern: str
-    needs: str
-    cues: list[str]
-    well_formed: str = "boolean(NULL)"
-    listed: str = "boolean(NULL)"
+    form: str
+    before: str
+    gazetteer: str = "0"
+    after: str = "0"
+    needs: str = "_has_digit"
     base: bool = False
-    cue_reach: int = 3
-
-    def votes(self) -> list[str]:
-        """An expression per labeler, in the order of LABELERS."""
-        return [
-            f"coalesce(2 * int({self.well_formed}) - 1, 0)",
-            f"coalesce(2 * int({self.listed}) - 1, 0)",
-            f"int({_follows(self.cues, self.cue_reach)})",
-            f"-int({_follows(IMPERSONAL_CUES, 1)})",
-        ]
-
-
-KINDS = (
-    Kind(
-        "email",
-        r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
-        needs="at_sign",
-        cues="email mail mailto contact write correo courriel".split(),
-        well_formed="true",
-        listed=_like(rf"(?i)\.{_either(DOMAINS)}$"),
-        base=True,
-    ),
-    Kind(
-        "ip",
-        r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}",
-        needs="digit",
-        cues="ip address host client login".split(),
-        well_formed=_like(rf"^(?>{_OCTET}\.){{3}}{_OCTET}$"),
-        listed=f"NOT {_like('^' + _either(SHARED_NETWORKS))}",
-        base=True,
-    ),
-    Kind(
-        "card",
-        r"[0-9](?:[ -]?[0-9]){12,}+",
-        needs="digit",
-        cues="card visa mastercard amex karte carte tarjeta".split(),
-        well_formed=f"if(length({_DIGITS}) <= 19, {_LUHN}, false)",
-        listed=f"if({_like(rf'^(?={_either(CARD_ISSUERS)})(?:[0-9][ -]?){{15,16}}$')}, NULL, false)",
-        base=True,
-    ),
-    Kind(
-        "phone",
-        r"\+[0-9][ ().0-9-]+[0-9]",
-        needs="digit",
-        cues="phone tel call mobile fax telefon téléphone teléfono".split(),
-        well_formed=f"length({_DIGITS}) IN (9, 10, 11, 12, 13, 14, 15)",
-        listed=_like(rf"^\+{_either(CALLING_CODES)}(?:[^0-9]*+[0-9]){{6,14}}$"),
-        base=True,
-    ),
-    Kind(
-        "local_phone",
-        r"(?<![0-9+(])(?<![0-9][ .-])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])",
-        needs="digit",
-        cues="phone tel call mobile fax telefon téléphone teléfono".split(),
-        well_formed=_like(r"^\(?[2-9][0-9]{2}[^0-9]+[2-9]"),
-    ),
-    Kind(
-        "national_id",
-        r"(?<![0-9+-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
-        needs="digit",
-        cues="ssn security taxpayer".split(),
-        well_formed=_like(r"^(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)"),
-    ),
-    Kind(
-        "iban",
-        r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[0-9]{1,3})?\b",
-        needs="digit",
-        cues="iban account konto compte cuenta".split(),
-        well_formed=_IBAN_CHECK,
-        listed=_like("^" + _either(IBAN_COUNTRIES)),
-    ),
-    Kind(
-        "birth_date",
-        r"(?<![0-9.])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{1,2}[./][0-9]{1,2}[./][0-9]{4})(?![0-9])",
-        needs="digit",
-        cues="born birth birthday dob geboren né née nacido nacida".split(),
-    ),
-    Kind(
-        "address",
-        rf"(?<![\w.-])[0-9]{{1,5}}(?: {_CAPITALISED}){{2,3}}",
-        needs="digit",
-        cues="address lives living resides deliver".split(),
-        listed=_like(rf" \p{{L}}+ {_either(STREET_TYPES)}(?: |$)"),
-    ),
-    Kind(
-        "name",
-        rf"\p{{Lu}}(?<!\p{{L}}.)\p{{Ll}}++(?<!\b{_either(TITLES)})(?: {_CAPITALISED}){{1,2}}",
-        needs="nothing",
-        cues=[*TITLES, "name", "name is", "named", "patient", "customer"],
-        well_formed=f"if({_like(r'(?:^| )(\S+) \1(?: |$)')}, false, NULL)",
-        listed=f"nullif({_like(rf'(?:^| ){_either(NAMES)}(?: |$)')}, false)",
-        cue_reach=0,
-    ),
-)
 
-# Further yes-or-no traits of a candidate, on which no labeler votes but from which the classifier may learn.
+    @property
+    def votes(self) -> str:
+        return f"array({', '.join(getattr(self, labeler) for labeler in LABELERS)})"
+
+
+def kinds(lists: Gazetteers) -> list[Kind]:
+    """All kinds, the base ones first."""
+    return [*_base_kinds(lists), *_contact_kinds(lists), *_identity_kinds(lists)]
+
+
+def _base_kinds(lists: Gazetteers) -> list[Kind]:
+    return [
+        Kind(
+            "email",
+            r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
+            needs="contains(text, '@')",
+            form="1",
+            gazetteer=_verdict(_like(rf"(?i)\.{_either(lists.domains)}$")),
+            before=_before("email|mail|mailto|contact|write|correo|courriel"),
+            base=True,
+        ),
+        Kind(
+            "ip",
+            r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}",
+            form=_verdict(_like(rf"^(?>{_OCTET}\.){{3}}{_OCTET}$")),
+            gazetteer=_verdict(f"NOT {_like(f'^(?:{SHARED_NETWORKS})')}"),
+            before=_before("ip|address|host|client|login"),
+            base=True,
+        ),
+        Kind(
+            "card",
+            r"[0-9](?:[ -]?[0-9]){12,}+",
+            form=_verdict(f"if(length({_DIGITS}) <= 19, {_LUHN}, false)"),
+            gazetteer=_vote("false", f"NOT {_like(rf'^(?={_either(lists.card_issuers)})(?:[0-9][ -]?){{15,16}}$')}"),
+            before=_before("card|visa|mastercard|amex|karte|carte|tarjeta"),
+            after=_after("cvc|cvv|exp|expires"),
+            base=True,
+        ),
+        Kind(
+            "phone",
+            r"\+[0-9][ ().0-9-]+[0-9]",
+            form=_verdict(f"length({_DIGITS}) IN (9, 10, 11, 12, 13, 14, 15)"),
+            gazetteer=_verdict(_like(rf"^\+{_either(lists.calling_codes)}(?:[^0-9]*+[0-9]){{6,14}}$")),
+            before=_before(PHONE_CUES),
+            after=_after("ext|extension"),
+            base=True,
+        ),
+    ]
+
+
+def _contact_kinds(lists: Gazetteers) -> list[Kind]:
+    street_type, hextets = _either(lists.street_types), rf"{_HEXTET}(?::{_HEXTET})"
+    north_american, trunk_prefixed = r"\(?[2-9][0-9]{2}\W+[2-9][0-9]{2}\W[0-9]{4}", r"\(?0[1-9](?:\W*[0-9]){8,10}"
+    date_or_amount = r"[0-9]{1,4}([./-])[0-9]{1,2}\1[0-9]{2,4}|[1-9][0-9]{0,2}(?:[ .][0-9]{3})+|[0-9]+\.[0-9]+"
+    particles = r"(?: \p{Ll}{2,3}){0,2}"
+    number_first = rf"[0-9]{{1,5}}+,? (?:(?i:{street_type}){particles}|{_CAPITALISED})(?: {_CAPITALISED}){{1,2}}"
+    number_last = rf"(?:{street_type}{particles} {_CAPITALISED},?|{_CAPITALISED}(?<={_GERMAN_STREET})) [0-9]{{1,4}}\b"
+    return [
+        Kind(
+            "masked_email",
+            rf"(?<![\w.+-])[\w.+-]++(?: ?[\[(](?i:at)[\])] ?| (?i:at) )[\w-]++(?:{_DOT}[\w-]++){{1,4}}",
+            needs=f"text RLIKE {literal(r'(?i)at[\])]| dot ')}",
+            form=_vote(_like(r"(?i)[\[(]at[\])]"), _like(r"(?i) at \S+$")),
+            gazetteer=_verdict(_like(rf"(?i)\W{_either(lists.domains)}$")),
+            before=_before("email|mail|contact|write|reach|correo|courriel"),
+        ),
+        Kind(
+            "ipv6",
+            rf"(?<![\w:])(?:[0-9A-Fa-f]{{0,4}}+:){{2,7}}{_HEXTET}(?![\w:])",
+            needs="_has_digit AND contains(text, ':')",
+            form=_verdict(_like(rf"^(?=.*[0-9])(?:{hextets}{{7}}|{hextets}*::{hextets}*)$")),
+            gazetteer=_vote(_like("(?i)^[23][0-9a-f]{3}:"), _like(f"(?i)^(?:{SHARED_NETWORKS})")),
+            before=_before("ip|ipv6|address|host|client|login"),
+        ),
+        Kind(
+            "local_phone",
+            r"(?=[(0-9])(?<![\w+()/.-])(?<![0-9)][ ,:])(?:\([0-9]{2,5}\) ?)?[0-9](?:[ ./-]?[0-9]){6,11}+(?![ -]?\d|\w)",
+            form=_vote(_like(f"^(?:{north_american}|{trunk_prefixed})$"), _like(f"^(?:{date_or_amount})$")),
+            before=_before(PHONE_CUES),
+            after=_after("ext|extension|evenings|daytime"),
+        ),
+        Kind(
+            "address",
+            rf"(?=[0-9\p{{Lu}}])(?<![\p{{L}}0-9.-])(?:{number_first}|{number_last})",
+            form=_vote(_like(f"(?:{_GERMAN_STREET}) [0-9]"), _like(rf"^(?:19|20)[0-9]{{2}}\b|^[0-9]+ (?:{MONTHS})\b")),
+            gazetteer=_vote(_like(rf"(?i)(?:^| ){street_type}(?: |$)"), _has_word(lists.thing_words, last=True)),
+            before=_before("address|lives|living|resides|deliver|wohnt|habite|vive"),
+            after=_after("apartment|apt|flat|floor|suite"),
+        ),
+    ]
+
+
+def _identity_kinds(lists: Gazetteers) -> list[Kind]:
+    first_word = rf"\p{{Lu}}(?<!\p{{L}}.)\p{{Ll}}++(?= \p{{Lu}})(?<!\b(?:{TITLES}))"
+    person = f"{_has_word(lists.given_names)} OR {_has_word(lists.surnames, last=True)}"
+    return [
+        Kind(
+            "national_id",
+            r"(?<![0-9+-])(?<![0-9] )[0-9]{3}([ -])[0-9]{2}\1[0-9]{4}(?![0-9-])",
+            form=_verdict(_like(r"^(?!000|666|9)[0-9]{3}.(?!00)[0-9]{2}.(?!0000)")),
+            before=_before("ssn|security|taxpayer"),
+        ),
+        Kind(
+            "iban",
+            r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[0-9]{1,3})?\b",
+            form=_verdict(_IBAN_CHECK),
+            gazetteer=_vote(_like("^" + _either(lists.iban_countries)), "false"),
+            before=_before("iban|account|konto|compte|cuenta"),
+        ),
+        Kind(
+            "birth_date",
+            r"(?=[0-9A-Z])(?<![\w.])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|(?:[0-9]{1,2}[./][0-9]{1,2}[./]"
+            rf"|[0-9]{{1,2}} (?:{MONTHS}) |(?:{MONTHS}) [0-9]{{1,2}}, )[0-9]{{4}})(?![0-9])",
+            form=_vote("false", f"NOT {_like('(?:19|20)[0-9]{2}')}"),
+            before=_before("born|birth|birthday|dob|geboren|né|née|nacido|nacida", "published|released|updated|due"),
+            after=_after("aged|date of birth", r"at \d+"),
+        ),
+        Kind(
+            "name",
+            rf"{first_word}(?: \p{{Lu}}\.)?(?: {_CAPITALISED}){{1,2}}",
+            needs="true",
+            form=_vote(
+                _like(r" \p{Lu}\. |\p{L}{3}(?:berg|escu|ez|mann|ov|ova|ski|son)$"),
+                _like(r"^(?:An|New|Saint|St|The|This) |(?:^| )(\S+) \1(?: |$)"),
+            ),
+            gazetteer=_vote(person, _has_word([*lists.thing_words, *lists.street_types])),
+            before=_before(f"{TITLES}|name|name is|named|patient|customer", "at|in|near|the", reach=0),
+            after=_after("aged|died|said|says|was admitted|was born|who|wrote", "is located|was built|which"),
+        ),
+    ]
+
+
+def _like(pattern: str, part: str = "value") -> str:
+    return f"(_m.{part} RLIKE {literal(pattern)})"
+
+
+def _either(words: Sequence[str]) -> str:
+    return f"(?:{'|'.join(map(re.escape, words)) or '(?!)'})"
+
+
+def _has_word(words: Sequence[str], last: bool = False) -> str:
+    """Whether any word of the candidate, or its last, is listed. Spark looks it up in a set, so lists may be long."""
+    if last:
+        return one_of("substring_index(_m.value, ' ', -1)", words)
+    return f"exists(split(_m.value, ' '), _word -> {one_of('_word', words)})"
+
+
+def _vote(in_favour: str, against: str) -> str:
+    return f"CASE WHEN {against} THEN -1 WHEN {in_favour} THEN 1 ELSE 0 END"
+
+
+def _verdict(holds: str) -> str:
+    return f"if({holds}, 1, -1)"
+
+
+def _before(cues: str, counter_cues: str = IMPERSONAL_CUES, reach: int = 3) -> str:
+    """For a candidate at most ``reach`` words after a cue, and against one right after a counter cue."""
+
+    def follows(words: str, between: int) -> str:
+        return _like(rf"(?iu)(?<!\p{{L}})(?:{words})(?:\P{{L}}++\p{{L}}++){{0,{between}}}\P{{L}}*+\z", "before")
+
+    return _vote(follows(cues, reach), follows(counter_cues, min(reach, 1)))
+
+
+def _after(cues: str, counter_cues: str = UNITS) -> str:
+    return _vote(*(_like(rf"(?iu)\A[ ,(]*+(?:{words})(?!\p{{L}})", "after") for words in (cues, counter_cues)))
+
+
+# What the classifier sees besides the votes: the word before, the word after, and the candidate's shape and ending.
+# No labeler needs to know these values. The classifier learns them from the candidates that the labelers do judge.
 TRAITS = (
-    "length(_m.value) > 12",
-    _like(r"[0-9][ .()-]+[0-9]"),
-    _like(r"[:=]\s*\z", "before"),
-    _like(r"(?:\A|[.!?]\s+|\n)\z", "before"),
+    f"regexp_extract(_m.before, {literal(r'(\p{L}++)[ ,:(]*+\z')})",
+    f"regexp_extract(_m.after, {literal(r'\A[ ,)]*+(\p{L}++)')})",
+    f"regexp_replace(regexp_replace(left(_m.value, 24), '[0-9]', '0'), {literal(r'\p{L}++')}, 'a')",
+    "regexp_replace(right(_m.value, 4), '[0-9]', '0')",
 )

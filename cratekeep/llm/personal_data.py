@@ -1,22 +1,26 @@
 """Personal data in text, found without hand labels by weak supervision, in Spark SQL alone.
 
-Pattern, gazetteer and context labelers vote on each candidate span. Spark counts how often each combination of
-votes and traits occurs in the whole corpus, which is a table of a fixed greatest size. From it,
-expectation-maximisation estimates how reliable each labeler is, and the labels that follow train a logistic span
-classifier per kind. The classifiers go back into Spark as expressions.
+1. Form, gazetteer and context labelers vote on each candidate span of the whole corpus.
+2. Expectation-maximisation estimates how reliable each labeler is, from how often each combination of votes occurs.
+3. The weighted votes give every judged candidate a soft label, on which a naive Bayes span classifier is trained. It
+   also sees the words around a candidate and its shape, and so decides candidates on which all labelers are silent.
+
+Both tables that come to the driver have a fixed greatest size. The classifier goes back into Spark as an expression.
 """
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cratekeep.functions.sql import columns, one_of, switch
 from cratekeep.llm import spans
-from cratekeep.llm.labelers import KINDS, LABELERS, TRAITS, Kind
+from cratekeep.llm.labelers import LABELERS, TRAITS, Gazetteers, kinds
+from cratekeep.llm.scratch import stored
 
-BASE_KINDS = tuple(kind.name for kind in KINDS if kind.base)
+BASE_KINDS = tuple(kind.name for kind in kinds(Gazetteers()) if kind.base)
 MASK = "[PERSONAL]"
 
 # Before any evidence a labeler is taken to have been right in 9 of 10 votes, and it is never trusted blindly.
@@ -26,25 +30,30 @@ RELIABILITY_RANGE = (0.5, 0.99)
 # The log-odds of a candidate on which the labelers are silent or tied.
 PRIOR_LOG_ODDS = -0.5
 
-# How strongly the classifier's weights are pulled toward those of the weighted vote.
-RIDGE = 0.1
+# The values of each trait are hashed into this many cells. A cell starts out with this many average candidates, so a
+# value has to be seen often before it counts.
+CELLS_PER_TRAIT = 1 << 13
+IMAGINED_CANDIDATES = 10
 
-MAX_COMBINATIONS = len(KINDS) * 3 ** len(LABELERS) * 2 ** len(TRAITS)
+# A cell's weight is kept in one byte, so that all of them together are a single constant to the planner.
+_NEUTRAL_BYTE, _STEPS_PER_UNIT = 128, 16
 
 
 @dataclass(frozen=True)
 class PersonalDataModel:
-    """Per kind, each labeler's reliability and the classifier's weights: intercept, votes, traits."""
+    """Per kind, each labeler's reliability; and the log-odds that each cell of the traits adds to the votes."""
 
+    gazetteers: Gazetteers
     reliabilities: Mapping[str, Mapping[str, float]]
-    weights: Mapping[str, Sequence[float]]
+    cell_weights: bytes = field(default=b"", repr=False)
 
     def find(self, docs: DataFrame) -> DataFrame:
         """Add or replace ``spans``: ``kind``, ``start``, ``end``, ``base`` and ``score``, by kind and then start.
 
         Well-formed e-mail and IP addresses, card and international phone numbers are ``base`` and always listed.
         Any other candidate needs a score above one half. Spans of different kinds may overlap. Every row is kept,
-        repeated ones too, and a null or empty text has no spans.
+        repeated ones too, and a null or empty text has no spans. Other columns stay as they are. Time and memory grow
+        in step with the length of a text, however long it is.
         """
         return docs.withColumn("spans", F.expr(self._spans()))
 
@@ -52,31 +61,40 @@ class PersonalDataModel:
         """The same rows with each span replaced by ``MASK``. A null text stays null."""
         return docs.withColumn("text", F.expr(spans.masked("text", self._spans(), MASK)))
 
+    def vote_log_odds(self, kind: str, votes: str) -> str:
+        """An expression that weighs a candidate's votes by the reliabilities."""
+        by_kind = {
+            name: " + ".join(f"{_log_odds(own[labeler]):.6f}D * {votes}[{at}]" for at, labeler in enumerate(LABELERS))
+            for name, own in self.reliabilities.items()
+        }
+        return f"({PRIOR_LOG_ODDS}D + {switch(kind, by_kind)})"
+
     def _spans(self) -> str:
-        def scored(kind: Kind) -> str:
-            terms = zip(self.weights[kind.name], ["1", *_features(kind)])
-            log_odds = " + ".join(f"{weight:.6f}D * ({feature})" for weight, feature in terms)
-            return f"""named_struct('kind', '{kind.name}', 'start', _m.start, 'end', _m.end,
-                'base', {kind.well_formed if kind.base else "false"}, 'score', 1 / (1 + exp(-({log_odds}))))"""
-
-        described = _candidates([scored(kind) for kind in KINDS])
-        return f"filter({described}, _span -> _span.base OR _span.score > 0.5)"
-
-
-def fit(docs: DataFrame) -> PersonalDataModel:
-    """Learn from the votes on every candidate of the corpus. A kind without candidates keeps its prior weights."""
-    described = [f"struct('{kind.name}' AS kind, array({', '.join(_features(kind))}) AS features)" for kind in KINDS]
-    candidates = docs.selectExpr(f"inline({_candidates(described)})")
-    combinations = candidates.groupBy("kind", "features").count().orderBy("kind", "features").take(MAX_COMBINATIONS)
-    reliabilities, weights = {}, {}
-    for kind in KINDS:
-        own = [row for row in combinations if row.kind == kind.name]
-        features = np.array([row.features for row in own], float).reshape(-1, len(LABELERS) + len(TRAITS))
-        counts = np.array([row["count"] for row in own], float)
-        reliable = estimate_reliabilities(features[:, : len(LABELERS)], counts)
-        reliabilities[kind.name] = dict(zip(LABELERS, reliable.tolist()))
-        weights[kind.name] = _train_classifier(features, counts, reliable).tolist()
-    return PersonalDataModel(reliabilities, weights)
+        byte = f"conv(hex(substring(X'{self.cell_weights.hex()}', _cell + 1, 1)), 16, 10)"
+        weight = f"coalesce(int({byte}) - {_NEUTRAL_BYTE}, 0) / {_STEPS_PER_UNIT}"
+        log_odds = f"aggregate(_c.cells, {self.vote_log_odds('_c.kind', '_c.votes')}, (_sum, _cell) -> _sum + {weight})"
+        scored = f"""named_struct('kind', _c.kind, 'start', _c.start, 'end', _c.end,
+            'base', {one_of("_c.kind", BASE_KINDS)} AND _c.votes[0] = 1, 'score', 1 / (1 + exp(-{log_odds})))"""
+        candidates = f"transform({_candidates(self.gazetteers)}, _c -> {scored})"
+        return f"filter({candidates}, _span -> _span.base OR _span.score > 0.5)"
+
+
+def fit(docs: DataFrame, gazetteers: Gazetteers = Gazetteers()) -> PersonalDataModel:
+    """Learn from every candidate of the corpus on which some labeler votes. Without any, a plain majority decides."""
+    judged = docs.selectExpr(f"inline({_candidates(gazetteers)})").where("exists(votes, vote -> vote <> 0)")
+    counts = stored(judged.withColumn("cell", F.explode("cells")).groupBy("kind", "votes", "cell").count())
+
+    names = [kind.name for kind in kinds(gazetteers)]
+    once_each = counts.where(f"cell < {CELLS_PER_TRAIT}").groupBy("kind", "votes").agg(F.sum("count").alias("total"))
+    combinations = once_each.orderBy("kind", "votes").take(len(names) * 3 ** len(LABELERS))
+    reliabilities = {}
+    for name in names:
+        own = [row for row in combinations if row.kind == name]
+        votes = np.array([row.votes for row in own], float).reshape(-1, len(LABELERS))
+        reliable = estimate_reliabilities(votes, np.array([row.total for row in own], float))
+        reliabilities[name] = dict(zip(LABELERS, reliable.tolist()))
+    by_votes = PersonalDataModel(gazetteers, reliabilities)
+    return replace(by_votes, cell_weights=_train_classifier(counts, by_votes))
 
 
 def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -87,7 +105,7 @@ def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     counts = counts * (np.count_nonzero(votes, axis=1) > 1)
     reliable = np.full(votes.shape[1], PRIOR_RIGHT / PRIOR_VOTES)
     for _ in range(1000):
-        personal = _sigmoid(votes @ _log_odds(reliable))
+        personal = 1 / (1 + np.exp(-votes @ _log_odds(reliable)))
         right = (counts * personal) @ (votes > 0) + (counts * (1 - personal)) @ (votes < 0)
         updated = np.clip((right + PRIOR_RIGHT) / (counts @ (votes != 0) + PRIOR_VOTES), *RELIABILITY_RANGE)
         if np.abs(updated - reliable).max() < 1e-7:
@@ -96,38 +114,41 @@ def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return reliable
 
 
-def _train_classifier(features: np.ndarray, counts: np.ndarray, reliable: np.ndarray) -> np.ndarray:
-    """Logistic regression on the inferred labels, each counting by how sure the weighted vote is of it."""
-    design = np.column_stack([np.ones(len(features)), features])
-    vote = np.concatenate([[PRIOR_LOG_ODDS], _log_odds(reliable), np.zeros(len(TRAITS))])
-    personal = _sigmoid(design @ vote)
-    shares = counts * np.abs(2 * personal - 1) / (counts.sum() + PRIOR_VOTES)
-    # The loss curves by at most this much anywhere, so these steps cannot overshoot.
-    curvature = design.T @ (design * shares[:, None]) / 4 + RIDGE * np.eye(len(vote))
-    weights = vote
-    for _ in range(100):
-        slope = design.T @ (shares * (_sigmoid(design @ weights) - (personal > 0.5))) + RIDGE * (weights - vote)
-        weights = weights - np.linalg.solve(curvature, slope)
-    return weights
-
-
-def _features(kind: Kind) -> list[str]:
-    return [*kind.votes(), *(f"int({trait})" for trait in TRAITS)]
+def _train_classifier(counts: DataFrame, by_votes: PersonalDataModel) -> bytes:
+    """Per cell, by how much the log-odds of its soft labels exceed those that are usual for its kinds."""
+    label = f"1 / (1 + exp(-{by_votes.vote_log_odds('kind', 'votes')}))"
+    usual = "sum(personal) OVER (PARTITION BY kind) / sum(total) OVER (PARTITION BY kind)"
+    cells = (
+        counts.groupBy("kind", "cell")
+        .agg(*columns(f"sum(count * {label}) AS personal", "sum(count) AS total"))
+        .selectExpr("*", f"total * {usual} AS expected")
+        .groupBy("cell")
+        .sum("personal", "expected", "total")
+        .take(len(TRAITS) * CELLS_PER_TRAIT)
+    )
+    cell, personal, expected, total = np.array(cells, float).reshape(-1, 4).T
+    share = (personal + IMAGINED_CANDIDATES * expected / total) / (total + IMAGINED_CANDIDATES)
+    weights = np.zeros(len(TRAITS) * CELLS_PER_TRAIT)
+    weights[cell.astype(int)] = _log_odds(share) - _log_odds(expected / total)
+    return np.clip(np.rint(weights * _STEPS_PER_UNIT) + _NEUTRAL_BYTE, 0, 255).astype(np.uint8).tobytes()
 
 
-def _candidates(descriptions: Sequence[str]) -> str:
-    """An array with every candidate ``_m`` in ``text``, each as the description of its kind."""
-    guards = {"at_sign": "contains(text, '@')", "digit": "_has_digit", "nothing": "true"}
+def _candidates(gazetteers: Gazetteers) -> str:
+    """An array with ``kind``, ``start``, ``end``, ``votes`` and trait ``cells`` of every candidate in ``text``."""
+    place, words = "_m.start AS start, _m.end AS end", "_m.value AS value, _m.before AS before, _m.after AS after"
     per_kind = (
-        f"transform({spans.matches('text', kind.pattern, guards[kind.needs])}, _m -> {description})"
-        for kind, description in zip(KINDS, descriptions)
+        f"""transform({spans.matches("text", kind.pattern, kind.needs)},
+            _m -> struct('{kind.name}' AS kind, {kind.votes} AS votes, {place}, {words}))"""
+        for kind in kinds(gazetteers)
     )
-    return spans.let("_has_digit", "text RLIKE '[0-9]'", f"concat({', '.join(per_kind)})")
-
-
-def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-log_odds))
+    cells = (
+        f"{number * CELLS_PER_TRAIT} + pmod(hash(_m.kind, {trait}), {CELLS_PER_TRAIT})"
+        for number, trait in enumerate(TRAITS)
+    )
+    found = spans.let("_has_digit", "text RLIKE '[0-9]'", f"concat({', '.join(per_kind)})")
+    described = f"struct(_m.kind AS kind, {place}, _m.votes AS votes, array({', '.join(cells)}) AS cells)"
+    return f"transform({found}, _m -> {described})"
 
 
-def _log_odds(probability: np.ndarray) -> np.ndarray:
+def _log_odds(probability: np.ndarray | float) -> np.ndarray:
     return np.log(probability / (1 - probability))

@@ -2,13 +2,17 @@
 
 import random
 import re
+from collections import Counter, defaultdict
+from dataclasses import replace
 from hashlib import sha256
 
 import numpy as np
 import pytest
 
 from cratekeep.llm import jobs, personal_data
+from cratekeep.llm.labelers import Gazetteers
 from tests.llm.corpora import awkward_rows, documents, same_rows, stored_rows
+from tests.llm.planted_people import Planted, planted
 from tests.results import rows
 
 
@@ -65,12 +69,45 @@ def test_the_classifier_adds_what_labelers_support_and_leaves_look_alikes(spark)
         "released on 1980-02-03 under the General Public License": [],
         "order 487-555-7209 and 4111111111111112, see page 12 Annual Report": [],
         "Paul Paul Paul " + "De " * 600: [],
+        "The Brown Bear stood by St Paul Cathedral at 12:30:45": [],
+        "Zuleika Okonor was admitted": [("name", "Zuleika Okonor")],
+        "jane [at] example [dot] org": [("masked_email", "jane [at] example [dot] org")],
+        "my phone is 07700 900123": [("local_phone", "07700 900123")],
+        "call 4875557209": [("local_phone", "4875557209")],
+        "she lives at 12 rue de Quenby": [("address", "12 rue de Quenby")],
+        "seen from 2001:db8::8a2e:370:7334": [("ipv6", "2001:db8::8a2e:370:7334")],
     }
     fitted = personal_data.fit(documents(spark, list(enumerate(cases))))
     for (text, wanted), spans in zip(cases.items(), found_in(spark, fitted, list(cases)), strict=True):
         assert [(span["kind"], text[span["start"] : span["end"]]) for span in spans] == wanted
 
 
+def measure(spark, model, cases: list[Planted]) -> dict[str, tuple[float, float]]:
+    """Per kind, the recall and the precision of exact spans."""
+    tally = defaultdict(Counter)
+    for case, spans in zip(cases, found_in(spark, model, [case.text for case in cases]), strict=True):
+        tally[case.kind]["planted"] += case.is_personal
+        for span in spans:
+            right = case.is_personal and (span["kind"], span["start"], span["end"]) == (case.kind, case.start, case.end)
+            tally[span["kind"]].update(found=1, right=right)
+    return {kind: (n["right"] / n["planted"], n["right"] / n["found"]) for kind, n in tally.items() if n["planted"]}
+
+
+def test_the_trained_classifier_finds_unseen_planted_cases_and_beats_a_majority_vote(spark, model):
+    fitted = personal_data.fit(documents(spark, list(enumerate(case.text for case in planted(1, 500)))))
+    trained, majority = (measure(spark, own, planted(2, 200)) for own in (fitted, model))
+    assert len(trained) == 8
+    assert all(recall >= 0.9 and precision >= 0.85 for recall, precision in trained.values()), trained
+    assert np.mean(list(trained.values())) > np.mean(list(majority.values())) + 0.01
+    assert max(abs(reliable - 0.9) for reliable in fitted.reliabilities["name"].values()) > 0.05
+
+
+def test_gazetteers_are_a_parameter(spark, model):
+    own = replace(model, gazetteers=Gazetteers(given_names=["Zorblat"], surnames=[]))
+    texts = ["we met Zorblat Quenby", "we met Jane Smith"]
+    assert [list(map(len, found_in(spark, chosen, texts))) for chosen in (model, own)] == [[0, 1], [1, 0]]
+
+
 def test_reliabilities_are_recovered_without_any_labels():
     generator, reliable = np.random.default_rng(7), np.array([0.95, 0.85, 0.7, 0.6])
     truth = generator.choice([-1, 1], (50_000, 1))
