@@ -11,7 +11,7 @@ from cratekeep.functions.sql import columns
 from cratekeep.functions.text import ascii_lower, year_digits
 from cratekeep.learning.evaluation import split
 from cratekeep.operators.library import Library
-from cratekeep.operators.skew import balanced_join
+from cratekeep.operators.skew import HotKeys, balanced_join
 from cratekeep.sources.workspace import materialize
 
 # How many tokens' worth of library-wide frequencies are blended into each genre's own counts.
@@ -82,8 +82,15 @@ def fit(albums: DataFrame, tokens: DataFrame) -> dict[str, DataFrame]:
 
 
 def predict(token_weights: DataFrame, genre_weights: DataFrame, albums: DataFrame, tokens: DataFrame) -> DataFrame:
-    """The likeliest genre of each album; the commonest one, with no confidence, if no token is known."""
-    matches = balanced_join(tokens, token_weights, "token", by="album_path").groupBy("album_path", "genre")
+    """The likeliest genre of each album; the commonest one, with no confidence, if no token is known.
+
+    Each token of an album meets one vector of weights. A token is split over tasks by the weights that it hands out,
+    which for a common word are its albums times nearly all genres.
+    """
+    vectors = materialize(token_weights.groupBy("token").agg(*columns("collect_list(struct(genre, weight)) AS vector")))
+    hot = HotKeys.of(tokens.groupBy("token").count().join(vectors, "token"), "token", weight="count * size(vector)")
+    weighted = hot.join(tokens, vectors, "token", by="album_path", expanding=True)
+    matches = weighted.selectExpr("album_path", "inline(vector)").groupBy("album_path", "genre")
     evidence = materialize(matches.agg(*columns("sum(weight) AS weight", "count(*) AS hits")))
     album = "OVER (PARTITION BY album_path)"
     # Tokens are not independent, so the scores are damped before they are read as chances.

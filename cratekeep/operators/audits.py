@@ -116,7 +116,7 @@ def open_rules(catalog: Catalog, rules: Sequence[str], *measures: str) -> DataFr
     names = albums.columns
     excused = dict.fromkeys(ARTIST_RULES, "artist_excused") | {"album_name": "album_excused"}
     if excused.keys() & set(rules):
-        albums = albums.join(excuses(catalog.exceptions), "album_path", "left")
+        albums = albums.join(excuses(catalog.exceptions_by_path), "album_path", "left")
     if "mixed_discs" in rules:
         titles = multi_disc_titles(catalog.exceptions).selectExpr("*", "true AS disc_excused")
         albums = catalog.by_title(albums, titles, "left")
@@ -135,7 +135,7 @@ def album_findings(catalog: Catalog, rules: Sequence[str], *measures: str) -> Da
 def wrong_album_tags(catalog: Catalog) -> DataFrame:
     """Per unexcused album, each album tag that is not its name, and how many ``tracks`` carry it."""
     differing = catalog.tracks.where(track_conditions(catalog.conventions)["album_name"])
-    excused = excuses(catalog.exceptions).where("album_excused")
+    excused = excuses(catalog.exceptions_by_path).where("album_excused")
     return (
         catalog.by_album(differing, excused, "left_anti")
         .groupBy("album_path", "artist", "album", "tagalbum")

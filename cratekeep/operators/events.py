@@ -110,7 +110,7 @@ def adjusted_tallies(tallies: DataFrame, arriving: DataFrame, leaving: DataFrame
 
 def auditable_albums(catalog: Catalog) -> DataFrame:
     """What ``tag_findings`` needs to know of each album, keyed by ``parent``."""
-    albums = catalog.albums.join(audits.excuses(catalog.exceptions), "album_path", "left")
+    albums = catalog.albums.join(audits.excuses(catalog.exceptions_by_path), "album_path", "left")
     return albums.selectExpr("album_path AS parent", "artist", "album", "year", "artist_excused", "album_excused")
 
 

@@ -63,6 +63,11 @@ class Catalog:
     def hot_titles(self) -> HotKeys:
         return HotKeys.of(self.albums, "artist", "album")
 
+    @property
+    def exceptions_by_path(self) -> DataFrame:
+        """``exceptions`` for a caller that joins them to albums by path, and so does not mind any of vanished ones."""
+        return self.exceptions
+
     def by_album(self, rows: DataFrame, per_album: DataFrame, how: str = "inner") -> DataFrame:
         """Join files or tracks to a table keyed by ``album_path``, spreading crowded folders over tasks."""
         return self.hot_folders.join(rows, per_album, "album_path", how, by="path")
@@ -230,9 +235,13 @@ class Library(Catalog):
     def tracks(self) -> DataFrame:
         return self.tracks_with()
 
+    @property
+    def exceptions_by_path(self) -> DataFrame:
+        return self.tables["album_exceptions"].where("type IS NOT NULL AND path IS NOT NULL")
+
     @cached_property
     def exceptions(self) -> DataFrame:
-        stored = self.tables["album_exceptions"].where("type IS NOT NULL AND path IS NOT NULL")
+        stored = self.exceptions_by_path
         existing = self.albums.selectExpr("album_path AS path")
         hot = HotKeys.of(stored, "path")
         carried = hot.join(stored.distinct(), existing, "path", by="artist, album, type")

@@ -105,12 +105,13 @@ def joined_in_order(
     separator: str,
     sums: Sequence[str] = (),
     hot: HotKeys | None = None,
+    keep: Sequence[str] = (),
     **lists: str,
 ) -> DataFrame:
     """Per group, the totals of the columns ``sums``, and the non-null values of each expression joined to a text.
 
     A text without values is null. A hot group is sorted and joined block by block, so only its finished text
-    passes through one task.
+    passes through one task. The columns ``keep`` must have one value throughout a group, and are handed on.
     """
 
     def aggregates(values: dict[str, str], by: str) -> list[Column]:
@@ -121,9 +122,9 @@ def joined_in_order(
     key = key_columns(key)
     rows, hot = _measured(rows, key, hot)
     if not hot:
-        return rows.groupBy(*key).agg(*aggregates(lists, order))
-    pieces = _in_blocks(rows, key, [order], hot).groupBy(*key, "_block").agg(*aggregates(lists, order))
-    return pieces.groupBy(*key).agg(*aggregates({name: name for name in lists}, "_block"))
+        return rows.groupBy(*key, *keep).agg(*aggregates(lists, order))
+    pieces = _in_blocks(rows, key, [order], hot).groupBy(*key, *keep, "_block").agg(*aggregates(lists, order))
+    return pieces.groupBy(*key, *keep).agg(*aggregates({name: name for name in lists}, "_block"))
 
 
 def _measured(rows: DataFrame, key: list[str], hot: HotKeys | None) -> tuple[DataFrame, HotKeys]:

@@ -62,6 +62,6 @@ def _artist_variants(catalog: Catalog) -> DataFrame:
 
 
 def _of_unexcused(catalog: Catalog, variants: DataFrame, albums: DataFrame) -> DataFrame:
-    excused = audits.excuses(catalog.exceptions).where("artist_excused")
+    excused = audits.excuses(catalog.exceptions_by_path).where("artist_excused")
     findings = albums.join(excused, "album_path", "left_anti")
     return catalog.hot_folders.join(variants, findings, "album_path", by="tagartist, tagalbumartist")

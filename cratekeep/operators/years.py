@@ -9,8 +9,6 @@ from cratekeep.operators import changes
 from cratekeep.operators.audits import track_conditions
 from cratekeep.operators.library import Catalog, Library
 from cratekeep.operators.ordered import joined_in_order
-from cratekeep.operators.skew import balanced_join
-from cratekeep.sources.workspace import materialize
 from cratekeep.sources.year_sheet import FAILED_LOOKUP
 
 # The track columns that a pass of the year repairs works on.
@@ -70,19 +68,17 @@ def conflicting_dates(catalog: Catalog) -> DataFrame:
 def conflict_report(catalog: Catalog, release_years: DataFrame) -> DataFrame:
     """Per album with conflicting dates, whether the looked-up year confirms the ``Folder`` or a ``Tag``."""
     released = four_digits("release_year")
-    dates = materialize(conflicting_dates(catalog))
-    checked = balanced_join(dates, release_years, ["artist", "album"], "left", by="album_path, tagyear").selectExpr(
-        "*", f"int({year_digits('tagyear')} = {released}) AS confirmed"
-    )
-    album = [*_DATED_ALBUM, "release_year"]
-    return joined_in_order(checked, album, "tagyear", ", ", ["tracks", "confirmed"], tagged="tagyear").selectExpr(
+    lists = {"tagged": "tagyear", "digits": year_digits("tagyear")}
+    dates, (path, *names) = conflicting_dates(catalog), _DATED_ALBUM
+    albums = joined_in_order(dates, path, "tagyear", ", ", ["tracks"], catalog.hot_folders, names, **lists)
+    return catalog.by_title(albums, release_years, "left").selectExpr(
         *_DATED_ALBUM,
         "tracks",
         "tagged",
         "release_year",
         f"""CASE WHEN release_year IS NULL THEN '{FAILED_LOOKUP}'
                  WHEN {released} = year THEN 'Folder'
-                 WHEN confirmed > 0 THEN 'Tag'
+                 WHEN contains(digits, {released}) THEN 'Tag'
                  ELSE '<>' END AS result""",
     )
 
