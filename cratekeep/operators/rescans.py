@@ -4,6 +4,9 @@ from pyspark.sql import DataFrame
 
 NEEDS_READING = "action IN ('added', 'reread', 'retried')"
 
+# What tells whether a file is still the one that was read.
+STAMP = ("path", "size_bytes", "modified")
+
 
 def file_actions(audio: DataFrame, read_files: DataFrame | None) -> DataFrame:
     """Per ``path`` that is listed now or was read before, its ``size_bytes``, ``modified`` and ``action``.
@@ -11,7 +14,7 @@ def file_actions(audio: DataFrame, read_files: DataFrame | None) -> DataFrame:
     A file is ``added`` or ``removed``, ``reread`` if its size or time has changed or is unknown, ``retried`` if the
     last read failed, and otherwise ``kept``.
     """
-    present = audio.select("path", "size_bytes", "modified")
+    present = audio.select(*STAMP)
     if read_files is None:
         return present.selectExpr("*", "'added' AS action")
     action = """CASE WHEN before IS NULL THEN 'added'
@@ -27,10 +30,10 @@ def file_actions(audio: DataFrame, read_files: DataFrame | None) -> DataFrame:
 def sparing(actions: DataFrame, carried: DataFrame) -> DataFrame:
     """``file_actions`` with the action ``carried`` for the paths that cannot be reached now, so none is opened."""
     marked = actions.join(carried.selectExpr("path", "'carried' AS instead"), "path", "left")
-    return marked.selectExpr("path", "size_bytes", "modified", "coalesce(instead, action) AS action")
+    return marked.selectExpr(*STAMP, "coalesce(instead, action) AS action")
 
 
 def read_records(files: DataFrame, raw_tags: DataFrame) -> DataFrame:
     """What the next scan needs to know of each file that has tags: its size and time, and whether it ``failed``."""
     reads = raw_tags.selectExpr("path", "error IS NOT NULL AS failed")
-    return files.select("path", "size_bytes", "modified").join(reads, "path", "right")
+    return files.select(*STAMP).join(reads, "path", "right")

@@ -70,11 +70,16 @@ def read_library_tags(
 
     ``music_dir`` is the URI or mounted folder that the first segment of the listed paths stands for.
     Keeps ``raw_tags`` in step with the listing. A file is read only if it is new, has another size or time than
-    ``read_files`` records, or failed last time. ``readers`` and ``installments`` are as in ``extract_mp3_tags``.
+    ``read_files`` records, or failed last time. Saved tags beneath any ``scan_failures`` stay as they are.
+    ``readers`` and ``installments`` are as in ``extract_mp3_tags``.
     """
-    audio = InputTables(spark, data_dir)["library_files"].where(is_audio(conventions))
-    folder = output_folder(spark, out_dir)
-    actions = materialize(rescans.file_actions(audio, (latest(spark, folder) or {}).get("read_files")))
+    tables, folder = InputTables(spark, data_dir), output_folder(spark, out_dir)
+    audio = tables["library_files"].where(is_audio(conventions)).select(*rescans.STAMP)
+    read_before, failures = (latest(spark, folder) or {}).get("read_files"), tables.get("scan_failures")
+    actions = rescans.file_actions(audio, read_before)
+    if read_before is not None and failures is not None:
+        actions = rescans.sparing(actions, Outage(failures).merge(read_before.select(*rescans.STAMP), audio).carried)
+    actions = materialize(actions)
     for share in _shares(installments):
         with revise(spark, folder) as out:
             _refresh_tags(out, actions.where(share), music_dir, readers)
@@ -105,6 +110,7 @@ def rescan_folder(
             listing, failures = _scanned(spark, data_dir, listed_root)
             carried = save_merged_listing(out, listing, Outage(failures))
         with _timed(out, "compare"):
+            # A catalog that was made from tables vouches for its tags by the listing that it was made from.
             if "read_files" not in out and {"library_files", "raw_tags"} <= out.base.keys():
                 out.save("read_files", rescans.read_records(out.base["library_files"], out.base["raw_tags"]))
             actions = rescans.file_actions(out["library_files"].where(is_audio(conventions)), out.get("read_files"))

@@ -16,6 +16,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
 from copy import deepcopy
 from dataclasses import asdict, dataclass, field, replace
+from itertools import chain
 from typing import Any
 from uuid import uuid4
 
@@ -221,11 +222,11 @@ class Draft(Snapshot):
         return sum(self._storage.size(f"{self._folder}/{part}") for part in parts)
 
     def _write(self, name: str, rows: DataFrame, file_format: str = "parquet", buckets: Buckets | None = None) -> str:
-        part = f"{self._version}/{name}"
+        part = f"{self._version}/{name}" + (f".{uuid4().hex[:8]}" if name in self.notes["seconds"] else "")
         started = time.monotonic()
         rows = buckets.deal(rows) if buckets else rows
-        if tally := Tally(rows, *self.measures[name]) if name in self.measures else None:
-            rows = tally.rows
+        tally = Tally(rows, *self.measures[name]) if name in self.measures else None
+        rows = tally.rows if tally else rows
         if buckets:
             buckets.write(rows, f"{self._folder}/{part}")
         else:
@@ -300,8 +301,11 @@ def open_snapshot(spark: SparkSession, folder: str) -> Snapshot:
 def _newest(spark: SparkSession, folder: str) -> Snapshot:
     """Before the first publication, a folder holds the empty snapshot 0."""
     storage = Storage(spark)
-    name = max(filter(_MANIFEST.fullmatch, storage.children(folder)), default=None)
-    if name is None:
+    names = storage.children(folder)[::-1]
+    # Folders written by version 0.1 have each manifest beside its tables.
+    beside_tables = (f"{version}/_manifest.json" for version in filter(_VERSION.fullmatch, names))
+    older = (name for name in beside_tables if storage.exists(f"{folder}/{name}"))
+    if (name := next(chain(filter(_MANIFEST.fullmatch, names), older), None)) is None:
         return Snapshot(spark, folder, 0, {}, {})
     manifest = json.loads(storage.read_text(f"{folder}/{name}"))
     tables = {table: _Table(**fields) for table, fields in manifest["tables"].items()}

@@ -91,7 +91,8 @@ class UriVolume(Volume):
 
     Each task connects by itself, with the credentials that Arrow finds on its machine. To use others, or another
     kind of storage, pass a ``filesystem``; ``root`` is then a path within it. An object store has no times for its
-    folders, and knows no hidden flag but the leading dot.
+    folders, and knows no hidden flag but the leading dot. Arrow leaves out symbolic links that lead nowhere, and
+    hands over the entries of a folder all at once, which takes some hundred bytes of memory for each.
     """
 
     def __init__(self, root: str, filesystem: FileSystem | None = None):

@@ -55,6 +55,12 @@ def library() -> Shelf:
 
 WANTED = {
     "catalog_errors": [(ONE, "Ann", "One", 2, 6)],
+    "player_album_audit": [
+        (ONE, 4, 0, 1, 3, "merged"),
+        (AGAIN, 3, 0, 1, 4, "merged"),
+        (DISC, 3, 2, 1, 0, "split"),
+        (THREE, 1, 1, 0, 0, "lost"),
+    ],
     "cover_type_check": [
         ("embedded", "image/png", "jpeg", 1, 1, len(JPEG)),
         ("download", "image/webp", "webp", 2, 1, 2 * len(WEBP)),

@@ -8,7 +8,7 @@ import pytest
 from cratekeep.operators.outages import Outage
 from cratekeep.plans.catalog.jobs import IncompleteScan, catalog_build, merge_scan
 from cratekeep.plans.catalog.publishing import add_exceptions
-from cratekeep.plans.ingest.jobs import rescan_folder
+from cratekeep.plans.ingest.jobs import read_library_tags, rescan_folder, scan_folder
 from cratekeep.sources.schemas import ddl
 from cratekeep.sources.snapshots import open_snapshot
 from cratekeep.sources.volumes import MountedVolume
@@ -112,11 +112,16 @@ def failing(root: Path, unlistable: str, undescribable: str) -> MountedVolume:
     return Failing(str(root))
 
 
-def test_a_rescan_through_an_outage_ends_where_it_began(spark, tmp_path):
-    catalog, root = str(tmp_path / "catalog"), tmp_path / "music"
+@pytest.fixture
+def root(tmp_path) -> Path:
     for path, content in {f"{DARK}/1.mp3": mp3("a"), f"{DARK}/broken.mp3": b"", f"{NEIGHBOUR}/1.mp3": mp3("b")}.items():
         (file := tmp_path / path[1:]).parent.mkdir(parents=True, exist_ok=True)
         file.write_bytes(content)
+    return tmp_path / "music"
+
+
+def test_a_rescan_through_an_outage_ends_where_it_began(spark, root, tmp_path):
+    catalog = str(tmp_path / "catalog")
     rescan_folder(spark, str(root), catalog)
     add_exceptions(spark, catalog, frame(spark, ddl("album_exceptions"), [("A", "Dark", "Artist Mix", DARK)]))
     names = ("library_files", "raw_tags", "tracks", "exceptions")
@@ -129,3 +134,16 @@ def test_a_rescan_through_an_outage_ends_where_it_began(spark, tmp_path):
 
     assert rows(rescan_folder(spark, str(root), catalog), "action") == [("kept",), ("kept",), ("retried",)]
     assert contents(spark, catalog, names) == healthy
+
+
+def test_listing_reading_and_merging_as_separate_jobs_lose_no_tags_and_a_rescan_can_take_over(spark, root, tmp_path):
+    scan, tags, catalog = (str(tmp_path / name) for name in ("scan", "tags", "catalog"))
+    scan_folder(spark, str(root), scan)
+    read_library_tags(spark, scan, tags, music_dir=str(root))
+    merge_scan(spark, f"{scan},{tags}", catalog)
+    healthy = contents(spark, tags, ["raw_tags"])
+
+    scan_folder(spark, failing(root, "/A", ""), scan)
+    read_library_tags(spark, scan, tags, music_dir=failing(root, "/A", ""))
+    assert contents(spark, tags, ["raw_tags"]) == healthy
+    assert rows(rescan_folder(spark, str(root), catalog), "action") == [("kept",), ("kept",), ("retried",)]

@@ -1,5 +1,6 @@
 """Snapshots, file formats and the shared workspace."""
 
+import json
 from datetime import UTC, datetime
 from itertools import product
 from types import SimpleNamespace
@@ -86,6 +87,17 @@ def test_increments_add_up_and_only_large_patches_are_folded_into_the_table(spar
     assert numbers(saved.obsolete_folders()) == [number for number in (1, 2) if number not in state]
 
 
+def test_a_folder_with_its_manifest_beside_the_tables_is_read_and_continued(spark, tmp_path):
+    old, version = pairs(spark, (1, "old")), tmp_path / "00000003-0123abcd"
+    old.write.parquet(str(version / "log"))
+    table = {"schema": old.schema.jsonValue(), "parts": [f"{version.name}/log"]}
+    (version / "_manifest.json").write_text(json.dumps({"tables": {"log": table}, "notes": {}}))
+    (tmp_path / "00000004-0123abcd").mkdir()
+    with snapshots.revise(spark, str(tmp_path)) as out:
+        out.append("log", pairs(spark, (2, "new")))
+    assert rows(open_snapshot(spark, str(tmp_path))["log"]) == [(1, "old"), (2, "new")]
+
+
 def test_stages_are_skipped_only_while_the_inputs_are_the_same(spark, tmp_path):
     done = []
     for inputs in ("monday", "monday", "tuesday"):
