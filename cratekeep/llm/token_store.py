@@ -25,7 +25,7 @@ from cratekeep.llm import batches
 from cratekeep.llm.scratch import releasing_shuffles
 from cratekeep.llm.token_ids import TokenEncoder
 from cratekeep.llm.wavelet_matrix import BitPlane, WaveletMatrix
-from cratekeep.sources.storage import exact_path
+from cratekeep.sources.storage import Storage, exact_path
 
 # Building or decoding a shard takes about 25 bytes of memory per token.
 SHARD_TOKENS = 1 << 24
@@ -82,9 +82,12 @@ class TokenStore:
     """The store in a folder. Every query is one pass over the files, in which each task works on its own shards."""
 
     def __init__(self, spark: SparkSession, folder: str):
+        if not Storage(spark).exists(f"{folder}/parts/_SUCCESS"):
+            raise FileNotFoundError(f"{folder} holds no finished token store")
+        self._parts = spark.read.schema("part int, first long").parquet(exact_path(f"{folder}/parts"))
         # One row per task that wrote the store, however large the corpus is.
-        parts = F.broadcast(spark.read.schema("part int, first long").parquet(exact_path(f"{folder}/parts")))
-        self._shards = _shard_files(spark, folder).join(parts, "part").withColumn("start", F.expr("first + offset"))
+        placed = _shard_files(spark, folder).join(F.broadcast(self._parts), "part")
+        self._shards = placed.withColumn("start", F.expr("first + offset"))
 
     @classmethod
     def write(
@@ -95,7 +98,7 @@ class TokenStore:
         A null or empty text is just the end id, and other columns are ignored. Every row is a document: rows without
         an id come last, and rows that share one follow each other in an order that their texts decide. An empty table
         gives an empty store. A shard has at most ``shard_tokens`` tokens, unless one very long text has more. That
-        text gets a shard to itself, and its task needs about 25 times its size in memory.
+        text gets a shard to itself, and its task needs about 15 times its size in memory.
         """
         if end_id < 0 or not 0 < shard_tokens < 1 << 31:
             raise ValueError("the end id must not be negative, and a shard holds between 1 and 2^31 tokens")
@@ -108,7 +111,8 @@ class TokenStore:
         with releasing_shuffles(spark):
             shards.write.options(maxRecordsPerFile=1, compression="zstd").parquet(f"{folder}/shards")
         sizes = _shard_files(spark, folder).groupBy("part").agg(F.sum("n_tokens").alias("size"))
-        sizes.selectExpr("part", "sum(size) OVER (ORDER BY part) - size AS first").write.parquet(f"{folder}/parts")
+        parts = sizes.selectExpr("part", "sum(size) OVER (ORDER BY part) - size AS first")
+        parts.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(f"{folder}/parts")
         return cls(spark, folder)
 
     def shards(self) -> DataFrame:
@@ -128,7 +132,10 @@ class TokenStore:
         return _each_shard(self._shards, unpack, "doc_id long, start long, n_tokens long, packed_ids binary")
 
     def tokens(self, first: int, end: int) -> DataFrame:
-        """The ``token_id`` at each ``position`` of the stream from ``first`` up to, but without, ``end``."""
+        """The ``token_id`` at each ``position`` of the stream from ``first`` up to, but without, ``end``.
+
+        The files of other parts are skipped by their footers.
+        """
 
         def read(shard: Shard, start: int):
             stop = min(end - start, len(shard.tokens))
@@ -136,7 +143,9 @@ class TokenStore:
                 at = np.arange(begin, min(begin + _VALUES_PER_BATCH, stop))
                 yield start + at, shard.tokens.access(at)
 
-        overlapping = self._shards.where(f"start < {end} AND start + n_tokens > {first}")
+        parts = self._parts.selectExpr(*(f"max(if(first <= {at}, part, -1))" for at in (first, end - 1))).first()
+        overlapping = self._shards.where(F.col("part").between(*parts))
+        overlapping = overlapping.where(f"start < {end} AND start + n_tokens > {first}")
         return _each_shard(overlapping, read, "position long, token_id int")
 
     def frequencies(self) -> DataFrame:

@@ -98,7 +98,8 @@ def test_a_store_of_many_shards_reads_counts_and_finds_like_one_list(spark, enco
     placed = [(key, start, ids) for (key, ids), start in zip(ordered, starts)]
     stream = [token for _, ids in ordered for token in ids]
     same_rows(store.documents(), [(key, start, len(ids), np.array(ids, "<u4").tobytes()) for key, start, ids in placed])
-    same_rows(store.tokens(390, 1300), list(enumerate(stream))[390:1300])
+    for first, stop in ((390, 4000), (len(stream) - 9, len(stream) + 9)):
+        same_rows(store.tokens(first, stop), list(enumerate(stream))[first:stop])
     same_rows(store.frequencies(), list(Counter(stream).items()))
 
     the, end = encode("the end")[:2]
@@ -124,11 +125,18 @@ def test_rows_that_share_an_id_are_stored_in_one_order(spark, encoder, tmp_path)
 
 def test_an_empty_table_gives_an_empty_store_that_is_never_overwritten(spark, encoder, tmp_path):
     store = TokenStore.write(documents(spark, []), str(tmp_path), encoder, END)
-    assert store.documents().isEmpty() and store.frequencies().isEmpty()
+    assert store.documents().isEmpty() and store.frequencies().isEmpty() and store.tokens(0, 5).isEmpty()
     with pytest.raises(AnalysisException, match="already exists"):
         TokenStore.write(documents(spark, [(1, "late")]), str(tmp_path), encoder, END)
 
 
+def test_an_unfinished_store_cannot_be_opened(spark, tmp_path):
+    for name in ("shards", "parts"):
+        (tmp_path / name).mkdir()
+    with pytest.raises(FileNotFoundError, match="no finished token store"):
+        TokenStore(spark, str(tmp_path))
+
+
 def test_the_job_gives_the_checksums_of_the_library(spark, encode, data_root):
     folder, start, wanted = data_root / "sf0.001", 0, []
     for key, text in sorted(stored_rows(folder, "documents", "doc_id", "text")):
