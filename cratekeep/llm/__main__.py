@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import json
 from collections.abc import Sequence
 
 from cratekeep.llm import jobs
@@ -24,9 +25,20 @@ def main(argv: Sequence[str] | None = None) -> None:
         command.add_argument("--result", required=True, help="folder to write, which must not exist yet")
         command.add_argument("--master", help="Spark master; by default that of the deployment")
         command.add_argument("--conf", action="append", default=[], metavar="NAME=VALUE")
+        for option in _options_of(name):
+            is_text = option.default is None
+            hint = None if is_text else f"default: {json.dumps(option.default)}"
+            flag = f"--{option.name.replace('_', '-')}"
+            command.add_argument(flag, type=str if is_text else json.loads, default=option.default, help=hint)
     arguments = parser.parse_args(argv)
     spark = build_session(arguments.master, dict(setting.split("=", 1) for setting in arguments.conf))
-    JOBS[arguments.job](spark, arguments.data).write.parquet(arguments.result)
+    options = {option.name: getattr(arguments, option.name) for option in _options_of(arguments.job)}
+    JOBS[arguments.job](spark, arguments.data, **options).write.parquet(arguments.result)
+
+
+def _options_of(job: str) -> list[inspect.Parameter]:
+    """A job's parameters after ``spark`` and ``data_dir``. Those without a default value are paths."""
+    return list(inspect.signature(JOBS[job]).parameters.values())[2:]
 
 
 if __name__ == "__main__":

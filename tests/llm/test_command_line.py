@@ -1,5 +1,6 @@
 from cratekeep.llm import __main__ as command_line
 from cratekeep.llm.jobs import secret_spans
+from cratekeep.llm.token_store import TokenStore
 from tests.results import assert_same
 
 
@@ -8,4 +9,12 @@ def test_a_job_is_run_by_name_and_its_result_written(spark, data_root, tmp_path,
     folder, result = str(data_root / "sf0.001"), str(tmp_path / "result")
     command_line.main(["secret_spans", "--data", folder, "--result", result])
     assert_same(spark.read.parquet(result), secret_spans(spark, folder))
-    assert len(command_line.JOBS) == 10
+    assert len(command_line.JOBS) == 13
+
+
+def test_a_job_takes_its_parameters_as_options(spark, data_root, tmp_path, monkeypatch):
+    monkeypatch.setattr(command_line, "build_session", lambda master, settings: spark)
+    folders = ["--data", str(data_root / "sf0.001"), "--result", str(tmp_path / "result")]
+    command_line.main(["stored_token_ids", *folders, "--store-dir", str(tmp_path / "ids"), "--end-id", "49407"])
+    ends = TokenStore(spark, str(tmp_path / "ids")).occurrences(49407)
+    assert ends.count() == spark.read.parquet(str(tmp_path / "result")).count()
