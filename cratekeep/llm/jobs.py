@@ -54,9 +54,12 @@ def without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similarity_components(
-    spark: SparkSession, data_dir: str, shingle_words: int = 3, threshold: float = 0.9, count_links: bool = True
+    spark: SparkSession, data_dir: str, shingle_words: int = 3, threshold: float = 0.9, count_links: bool = False
 ) -> DataFrame:
-    """Link the documents whose word shingles are nearly the same, and name each group by its least id."""
+    """Link the documents whose word shingles are nearly the same, and name each group by its least id.
+
+    With ``count_links`` each document also gets its number of links, for which loose copies must all be compared.
+    """
     return jaccard.similarity_classes(read_table(spark, data_dir, "documents"), shingle_words, threshold, count_links)
 
 

@@ -1,33 +1 @@
-WITH worded AS MATERIALIZED (
-    SELECT doc_id,
-           regexp_extract_all(translate(max(text), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
-                              '[^\x20\x09-\x0D]+') AS words
-    FROM documents
-    WHERE doc_id IS NOT NULL
-    GROUP BY doc_id
-), placed AS (
-    SELECT doc_id, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM worded
-), shingles AS (
-    SELECT DISTINCT doc_id, concat_ws(' ', word, lead(word) OVER in_text, lead(word, 2) OVER in_text) AS shingle
-    FROM placed
-    WINDOW in_text AS (PARTITION BY doc_id ORDER BY place)
-    QUALIFY place <= greatest(n_words - 2, 1)
-), held AS MATERIALIZED (
-    SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles
-), links AS MATERIALIZED (
-    SELECT one.doc_id, other.doc_id AS partner
-    FROM held one JOIN held other ON one.shingle = other.shingle AND one.doc_id <> other.doc_id
-    GROUP BY one.doc_id, other.doc_id, one.size, other.size
-    HAVING 100 * count(*) >= 90 * (one.size + other.size - count(*))
-), components AS (
-    WITH RECURSIVE reached(doc_id, origin) AS (
-        SELECT doc_id, doc_id FROM worded
-        UNION
-        SELECT partner, origin FROM reached JOIN links USING (doc_id) WHERE origin < partner
-    )
-    SELECT doc_id, min(origin) AS component_id FROM reached GROUP BY doc_id
-)
-SELECT doc_id, coalesce(size, 0) AS n_shingles, component_id, coalesce(n_links, 0) AS n_links
-FROM components
-LEFT JOIN (SELECT DISTINCT doc_id, size FROM held) USING (doc_id)
-LEFT JOIN (SELECT doc_id, count(*) AS n_links FROM links GROUP BY doc_id) USING (doc_id)
+SELECT doc_id, n_shingles, component_id FROM counted_similarity_links

@@ -132,6 +132,7 @@ def test_an_empty_table_and_a_senseless_threshold(spark):
 
 def test_the_sample_corpus(spark, data_root):
     folder = data_root / "sf0.001"
-    result = jobs.similarity_components(spark, str(folder))
+    result = jobs.similarity_components(spark, str(folder), count_links=True)
     same_rows(result, by_brute_force(stored_rows(folder, "documents", "doc_id", "text"), 3, 90))
-    assert_same(result, expected(str(folder), "similarity_components"))
+    assert_same(result, expected(str(folder), "counted_similarity_links"))
+    assert_same(jobs.similarity_components(spark, str(folder)), expected(str(folder), "similarity_components"))
