@@ -23,7 +23,7 @@ def mine(docs: DataFrame, max_words: int = 5, min_count: int = 100, absorbed_per
 
     A-Z are lower-cased, and no phrase reaches across a line break or one of ``.,;:!?``. A null text is empty, a null
     language is ``und``, and other columns are ignored. Repeated rows count as often as they occur, and an empty table
-    gives no rows. A very long text is parsed whole by one task, which needs about 25 times its size in memory.
+    gives no rows. A very long text is parsed whole by one task, which needs about 20 times its size in memory.
     """
     dictionary = ChunkDictionary.parse(docs, window=max_words - 1)
     return score_phrases(dictionary.frequent_phrases(min_count), dictionary.word_totals(), absorbed_percent)

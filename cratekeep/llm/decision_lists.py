@@ -38,7 +38,8 @@ class DecisionList:
     def judge(self, docs: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
         """Per input row, repeated ones too: ``keep``, the text statistics, ``base_failed``, ``reason`` and ``kept``.
 
-        A null or empty text is too short. A value equal to a threshold is not above it.
+        A null or empty text is too short. A value equal to a threshold is not above it. A very long text is measured
+        whole by one task, which needs about 20 times its size in memory. Other columns are ignored.
         """
         statistics = text_statistics(docs, keep)
         judged = statistics.withColumns(

@@ -99,7 +99,7 @@ def remove_repeats(docs: DataFrame, units: Units = Units(), rank: str | None = N
     Documents are ranked by the expression ``rank``, nulls first, and then by id, a null id last. A line stays at its
     first place in the first document that has it; a passage stays throughout that document. Rows that tie, as
     repeated rows do, take nothing from each other. A null text stays null and an empty one empty. A very long text is
-    cut up whole by one task, which needs about 15 times its size in memory. Other columns serve only ``rank``.
+    cut up whole by one task, which needs about 20 times its size in memory. Other columns serve only ``rank``.
     """
     order = f"coalesce(bigint(doc_id), {_LAST_ID})"
     rows = batches.with_text(

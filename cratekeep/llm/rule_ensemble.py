@@ -39,7 +39,8 @@ class RuleEnsemble:
     def score(self, docs: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
         """Per input row, repeated ones too, the columns ``keep`` and the ``score``: how likely it is good.
 
-        Only the text counts, and all of it. A null or empty text is scored as one whose statistics are all 0.
+        Only the text counts, and all of it. A null or empty text is scored as one whose statistics are all 0. A very
+        long text is measured whole by one task, which needs about 20 times its size. Other columns are ignored.
         """
         keep = [name for name in keep if name != "score"]
         statistics = text_statistics(docs, keep)
@@ -116,4 +117,6 @@ def tree_paths(tree: DecisionTreeClassificationModel) -> list[Rule]:
         path[len(indent) :] = [Condition(FEATURES[int(feature)], comparison == ">", float(threshold))]
         tightest = {(step.feature, step.above): step for step in path}
         rules.append(Rule(tuple(sorted(tightest.values()))))
+    if len(rules) != tree.numNodes - 1:
+        raise ValueError("this version of Spark describes its trees in a form that is not understood")
     return rules

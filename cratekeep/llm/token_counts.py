@@ -122,7 +122,11 @@ class PieceCounter:
 
 
 def count_tokens(docs: DataFrame, vocabulary: UnigramVocabulary) -> DataFrame:
-    """``doc_id`` and ``n_tokens`` for every input row, repeated ones too. A null or empty text has no tokens."""
+    """``doc_id`` and ``n_tokens`` for every input row, repeated ones too. A null or empty text has no tokens.
+
+    Other columns are ignored. A very long text is counted whole by one task, which needs about 12 times its size in
+    memory.
+    """
 
     def count(parts):
         counter = PieceCounter(vocabulary)

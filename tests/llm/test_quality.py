@@ -2,16 +2,22 @@
 
 import random
 import re
+import string
 import zlib
 from collections import Counter
+from itertools import pairwise
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.ml.functions import array_to_vector
 
 from cratekeep.llm import decision_lists, jobs, rule_ensemble
 from cratekeep.llm.text_statistics import COUNTS, FEATURES, Condition, Rule, text_statistics
 from tests.llm.corpora import awkward_rows, documents, labels, prose, same_rows, stored_rows
 from tests.results import rows
+from tests.shelf import frame
 
 
 def base_counts(text: str | None) -> tuple:
@@ -25,6 +31,19 @@ def base_counts(text: str | None) -> tuple:
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated)
 
 
+def further_counts(text: str | None) -> tuple:
+    words = re.findall(r"[^ \t-\r]+", text := text or "")
+    return (
+        sum(bool(re.search(r"[^ \t-\r]", line)) for line in text.split("\n")),
+        sum(character in string.digits for character in text),
+        sum(character in string.punctuation for character in text),
+        len(set(words)),
+        sum(word == following for word, following in pairwise(words)),
+        sum(word.isupper() for word in words),
+        sum(word[-1] in ".!?" for word in words),
+    )
+
+
 @pytest.fixture(scope="module")
 def examples(spark):
     generator = random.Random(10)
@@ -36,10 +55,23 @@ def examples(spark):
 
 def test_counts_match_a_plain_reading_of_the_text(spark):
     generator = random.Random(11)
-    pieces = ["a ", "a ", "é😀 ", "A\t", "\n", "\n", " ", "#|\r", "\xa0", "\v"]
+    pieces = ["a ", "a ", "é😀 ", "A\t", "\n", "\n", " ", "#|\r", "\xa0", "\v", "É7. ", "?", "٣"]
     docs = [(number, "".join(generator.choices(pieces, k=number % 60))) for number in range(600)] + awkward_rows()
-    statistics = text_statistics(documents(spark, docs)).select("doc_id", *COUNTS[:5])
-    same_rows(statistics, [(number, *base_counts(text)) for number, text in docs])
+    statistics = text_statistics(documents(spark, docs)).select("doc_id", *COUNTS)
+    same_rows(statistics, [(number, *base_counts(text), *further_counts(text)) for number, text in docs])
+
+
+def test_the_rules_of_a_tree_include_exactly_the_rows_of_each_of_its_leaves(spark):
+    table = np.random.default_rng(16).random((400, len(FEATURES)))
+    marks = (np.abs(table[:, 0] - 0.5) < 0.25) ^ (table[:, 3] > 0.7)
+    points = frame(spark, "id int, label double, values array<double>", list(zip(range(400), 1.0 * marks, table)))
+    points = points.withColumn("features", array_to_vector("values"))
+    tree = DecisionTreeClassifier(maxDepth=4, leafCol="leaf").fit(points)
+    leaves = np.array([leaf for _, leaf in rows(tree.transform(points), "id", "leaf")])
+    covered = {rule.holds(dict(zip(FEATURES, table.T))).tobytes() for rule in rule_ensemble.tree_paths(tree)}
+    assert len(set(leaves)) > 4 and all((leaves == leaf).tobytes() in covered for leaf in set(leaves))
+    with pytest.raises(ValueError, match="not understood"):
+        rule_ensemble.tree_paths(SimpleNamespace(toDebugString="when x0 < 1", numNodes=3))
 
 
 def test_the_ensemble_separates_the_classes_and_scores_every_row(spark, examples):
