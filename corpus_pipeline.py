@@ -3,7 +3,7 @@
 A stage takes the session, the documents that the stage before it kept, and the folder of the input tables. It
 ignores columns that documents do not have, whatever they are called, gives no rows for no rows, and treats a null text
 as an empty one. Repeated rows are judged one by one and all stay or all go, except among near duplicates. A very long
-text is worked on whole by one task, which needs up to 25 times its size in memory.
+text is worked on whole by one task, which needs up to 20 times its size in memory.
 """
 
 from collections.abc import Callable
