@@ -104,18 +104,15 @@ def merge_into_catalog(
     """
     spark = files.sparkSession
     outage = Outage(table_of(spark, [], schemas.ddl("scan_failures")) if failures is None else failures)
-    old_albums = table_of(spark, [], "album_path string")
 
     def build(out: Draft) -> None:
-        nonlocal old_albums
-        old_albums = out.base.get("albums", old_albums)
         out.clear()
         save_merged_listing(out, files, outage)
         out.save("raw_tags", outage.merge(out.base.get("raw_tags", tags.limit(0)), tags).rows)
         save_full_catalog(out, saved_library(out, conventions, exceptions))
 
     merged = rebuild(spark, catalog_dir, build)
-    return album_fates(old_albums, merged, outage)
+    return album_fates(merged.base.get("albums", merged["albums"].limit(0)), merged, outage)
 
 
 def save_merged_listing(out: Draft, scanned: DataFrame, outage: Outage) -> DataFrame:

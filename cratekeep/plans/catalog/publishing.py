@@ -64,11 +64,14 @@ def rebuild(spark: SparkSession, folder: str | None, build: Callable[[Draft], No
     Raises StaleSnapshot if anything else has changed there, such as by a second scan.
     """
     folder = output_folder(spark, folder)
-    with suppress(StaleSnapshot), revise(spark, folder) as built:
-        build(built)
-        return built
-
-    def take_in_exceptions(out: Draft) -> None:
+    built: Draft | None = None
+
+    def build_or_take_over(out: Draft) -> None:
+        nonlocal built
+        if built is None:
+            build(out)
+            built = out
+            return
         if changed := out.base.changed_since(built.base) - _REVIEWED_TABLES:
             raise StaleSnapshot(f"another job has replaced {sorted(changed)} in {folder}; run this one again")
         out.adopt(built)
@@ -76,7 +79,7 @@ def rebuild(spark: SparkSession, folder: str | None, build: Callable[[Draft], No
         out.save("exceptions", library.with_albums(out["albums"]).exceptions)
         _save_totals(out)
 
-    return _until_accepted(spark, folder, take_in_exceptions)
+    return _until_accepted(spark, folder, build_or_take_over)
 
 
 def add_exceptions(spark: SparkSession, folder: str | None, added: DataFrame, **further_tables: DataFrame) -> Snapshot:
@@ -94,6 +97,7 @@ def upserted(tables: Mapping[str, DataFrame], added: DataFrame) -> DataFrame:
 
 
 def _until_accepted(spark: SparkSession, folder: str, change: Callable[[Draft], None]) -> Draft:
+    """Make a change to the newest snapshot, and again to a newer one for as long as publishing is refused."""
     for _ in range(MAX_ATTEMPTS - 1):
         with suppress(StaleSnapshot), revise(spark, folder) as out:
             change(out)

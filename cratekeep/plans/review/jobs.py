@@ -24,6 +24,14 @@ from cratekeep.sources.formats import FILE_FORMATS
 from cratekeep.sources.snapshots import Draft, open_snapshot, output_folder, publish, revise
 from cratekeep.sources.workspace import materialize
 
+# The reviews that curators do, and the rules that each settles.
+REVIEWS = {
+    "artist_untagged": ["artist_untagged"],
+    "artist_tags": ["artist_both", "artist_either"],
+    "album_tags": ["album_name"],
+    "disc_numbers": ["mixed_discs"],
+}
+
 
 class Review(NamedTuple):
     """The findings of some rules, and the decisions on them with their status."""
@@ -108,7 +116,7 @@ def review_artist_untagged(
     Saves the tables of ``save_review`` and the artist folder renames as ``file_changes`` in a folder of its own.
     Ignored albums are also added to the exceptions of the catalog in ``catalog_dir``.
     """
-    review = Review.of(_open_for_review(spark, data_dir, conventions), ["artist_untagged"])
+    review = Review.of(_open_for_review(spark, data_dir, conventions), REVIEWS["artist_untagged"])
     return _carry_out_names(review, reviews.artist_renames, out_dir, catalog_dir)
 
 
@@ -124,7 +132,7 @@ def review_artist_tags(
     Saves the tables of ``save_review`` and the artist folder renames as ``file_changes`` in a folder of its own.
     Ignored albums are also added to the exceptions of the catalog in ``catalog_dir``.
     """
-    review = Review.of(_open_for_review(spark, data_dir, conventions), ["artist_both", "artist_either"])
+    review = Review.of(_open_for_review(spark, data_dir, conventions), REVIEWS["artist_tags"])
     return _carry_out_names(review, reviews.artist_renames, out_dir, catalog_dir)
 
 
@@ -140,7 +148,7 @@ def review_album_tags(
     Saves the tables of ``save_review`` and the album folder renames as ``file_changes`` in a folder of its own.
     Ignored albums are also added to the exceptions of the catalog in ``catalog_dir``.
     """
-    review = Review.of(_open_for_review(spark, data_dir, conventions), ["album_name"])
+    review = Review.of(_open_for_review(spark, data_dir, conventions), REVIEWS["album_tags"])
     return _carry_out_names(review, reviews.album_renames, out_dir, catalog_dir).drop("tag_key")
 
 
@@ -156,7 +164,7 @@ def review_disc_numbers(
     Saves the tables of ``save_review``, and decisions with a bad value or selection as ``malformed``, in a folder
     of its own. Ignored albums are also added to the exceptions of the catalog in ``catalog_dir``.
     """
-    review = Review.of(_open_for_review(spark, data_dir, conventions), ["mixed_discs"])
+    review = Review.of(_open_for_review(spark, data_dir, conventions), REVIEWS["disc_numbers"])
     return _carry_out_discs(review, out_dir, catalog_dir)
 
 
@@ -174,19 +182,17 @@ def review_all(
     """
     library, folder = _open_for_review(spark, data_dir, conventions), output_folder(spark, out_dir)
     catalog_dir = catalog_dir or f"{folder}/catalog"
-    work = {
-        "artist_untagged": (["artist_untagged"], _carry_out_names, reviews.artist_renames),
-        "artist_tags": (["artist_both", "artist_either"], _carry_out_names, reviews.artist_renames),
-        "album_tags": (["album_name"], _carry_out_names, reviews.album_renames),
-        "disc_numbers": (["mixed_discs"], _carry_out_discs),
-    }
-
-    def review(name: str) -> None:
-        rules, carry_out, *arguments = work[name]
-        carry_out(Review.of(library, rules), *arguments, f"{folder}/{name}", catalog_dir)
-
-    with ThreadPoolExecutor(len(work)) as pool:
-        for running in [pool.submit(inheritable_thread_target(spark)(review), name) for name in work]:
+
+    def carry_out(name: str) -> None:
+        review, own_folder = Review.of(library, REVIEWS[name]), f"{folder}/{name}"
+        if name == "disc_numbers":
+            _carry_out_discs(review, own_folder, catalog_dir)
+        else:
+            renames = reviews.album_renames if name == "album_tags" else reviews.artist_renames
+            _carry_out_names(review, renames, own_folder, catalog_dir)
+
+    with ThreadPoolExecutor(len(REVIEWS)) as pool:
+        for running in [pool.submit(inheritable_thread_target(spark)(carry_out), name) for name in REVIEWS]:
             running.result()
     return open_snapshot(spark, catalog_dir)["exceptions"]
 
