@@ -15,6 +15,7 @@ from cratekeep.functions.sql import columns, one_of
 from cratekeep.functions.tags import PICTURE_KEY, TAG_COLUMNS, first_values, has_comment_frame, mebibytes
 from cratekeep.operators.bloom import likely_matches
 from cratekeep.operators.skew import HotKeys
+from cratekeep.sources.schemas import SCANNED_TABLES
 from cratekeep.sources.tables import InputTables
 from cratekeep.sources.workspace import materialize
 
@@ -101,13 +102,18 @@ class Library(Catalog):
     def open(cls, spark: SparkSession, data_dir: str, conventions: Conventions = DEFAULTS) -> "Library":
         """The library in the folders ``data_dir``. A catalog published there spares deriving albums and tracks."""
         tables = InputTables(spark, data_dir)
-        library = (BucketedLibrary if tables.are_bucketed("library_files", "raw_tags") else cls)(tables, conventions)
-        saved = tables.current_catalog()
+        library, saved = cls.of(tables, conventions), tables.current_catalog()
         return library if saved is None else library.with_catalog(saved)
 
+    @staticmethod
+    def of(tables: InputTables, conventions: Conventions = DEFAULTS) -> "Library":
+        """The library of stored tables, derived in the way that suits their layout."""
+        return (BucketedLibrary if tables.are_bucketed(*SCANNED_TABLES) else Library)(tables, conventions)
+
     def replacing(self, **tables: DataFrame) -> "Library":
         """The library that results when some input tables are exchanged. The same listing is not measured twice."""
-        other = Library(ChainMap(tables, self.tables), self.conventions)
+        stays_bucketed = isinstance(self, BucketedLibrary) and tables.keys().isdisjoint(SCANNED_TABLES)
+        other = (BucketedLibrary if stays_bucketed else Library)(ChainMap(tables, self.tables), self.conventions)
         if "library_files" not in tables and "hot_folders" in vars(self):
             other.hot_folders = self.hot_folders
         return other

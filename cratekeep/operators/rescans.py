@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+ACTIONS = ("added", "removed", "reread", "retried", "kept", "carried")
 NEEDS_READING = "action IN ('added', 'reread', 'retried')"
 
 # What tells whether a file is still the one that was read.

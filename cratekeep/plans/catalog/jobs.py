@@ -45,7 +45,7 @@ def catalog_build(
 
     def build(out: Draft) -> None:
         out.clear()
-        save_full_catalog(out, _with_saved_exceptions(Library(tables, conventions), out))
+        save_full_catalog(out, _with_saved_exceptions(Library.of(tables, conventions), out))
 
     return rebuild(spark, out_dir, build)["totals"]
 

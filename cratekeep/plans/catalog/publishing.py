@@ -22,7 +22,7 @@ from cratekeep.sources.tallies import table_of
 MAX_ATTEMPTS = 20
 
 _REVIEWED_TABLES = {"exceptions", "rejected_exceptions"}
-_TABLES_BY_PATH = ("library_files", "raw_tags", "read_files", "tracks")
+_TABLES_BY_PATH = (*schemas.SCANNED_TABLES, "read_files", "tracks")
 
 
 def save_catalog(out: Draft, library: Library, **further_tables: DataFrame) -> None:
@@ -46,7 +46,7 @@ def bucket_by_path(out: Draft, buckets: int) -> None:
 
 def saved_library(out: Draft, conventions: Conventions, more_exceptions: DataFrame | None = None) -> Library:
     """The library of the listing and tags in a draft, with the exceptions of the snapshot before it."""
-    tables = {name: out[name] for name in ("library_files", "raw_tags")}
+    tables = {name: out[name] for name in schemas.SCANNED_TABLES}
     kind = BucketedLibrary if all(map(out.buckets_of, tables)) else Library
     return kind(tables | {"album_exceptions": known_exceptions(out.base, more_exceptions)}, conventions)
 

@@ -114,8 +114,9 @@ def rescan_folder(
             if "read_files" not in out and {"library_files", "raw_tags"} <= out.base.keys():
                 out.save("read_files", rescans.read_records(out.base["library_files"], out.base["raw_tags"]))
             actions = rescans.file_actions(out["library_files"].where(is_audio(conventions)), out.get("read_files"))
+            out.measures = {"actions": [f"count_if(action = '{name}') AS {name}" for name in rescans.ACTIONS]}
             actions = out.save("actions", rescans.sparing(actions, carried))
-            out.notes["files"] = dict(actions.groupBy("action").count().toLocalIterator())
+            out.notes["files"] = {name: count for name, count in out.notes["figures"]["actions"].items() if count}
         with _timed(out, "read"):
             _refresh_tags(out, actions, data_dir, readers)
         with _timed(out, "catalog"):

@@ -73,6 +73,9 @@ TABLES: dict[str, dict[str, str]] = {
     },
 }
 
+# What a scan yields, and a catalog is derived from.
+SCANNED_TABLES = ("library_files", "raw_tags")
+
 # For each table of web fetches, the saved table of the fields extracted from it.
 EXTRACTS = {"album_info": "answer_fields", "album_pages": "page_fields", "cover_blobs": "image_fields"}
 

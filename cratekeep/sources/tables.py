@@ -12,8 +12,6 @@ from cratekeep.sources.storage import Storage, exact_path
 # The names under which jobs publish what other jobs take as input, where the two differ.
 _PUBLISHED_AS = {"tag_edits": "tag_changes", "file_edits": "file_changes", "album_exceptions": "exceptions"}
 
-_CATALOG_INPUTS = ("library_files", "raw_tags")
-
 # Stored types that Spark reads as another without loss; a time without a zone counts as UTC.
 _READABLE_AS = {"int": "bigint", "timestamp_ntz": "timestamp"}
 
@@ -93,7 +91,7 @@ class InputTables(Mapping[str, DataFrame]):
 
     def current_catalog(self) -> Snapshot | None:
         """A published catalog, unless an earlier folder brings a listing or tags that it may not reflect."""
-        return self._derived(("albums", "tracks"), _CATALOG_INPUTS)
+        return self._derived(("albums", "tracks"), schemas.SCANNED_TABLES)
 
     def are_bucketed(self, *names: str) -> bool:
         """Whether all these tables were saved in buckets."""

@@ -29,7 +29,7 @@ def test_saved_listing_tags_and_tracks_join_without_an_exchange(spark, odd):
 
 def test_building_tracks_shuffles_only_the_paths_outside_albums(spark, odd):
     library = Library.open(unbroadcast(spark), odd.out_dir("catalog_bucketed"))
-    assert isinstance(library, BucketedLibrary)
+    assert isinstance(library.replacing(album_exceptions=library.exceptions), BucketedLibrary)
     assert shuffled(library.tracks_with("picture")) == [["path"]]
 
 

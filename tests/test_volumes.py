@@ -125,7 +125,8 @@ def test_sound_that_has_to_be_counted_is_fetched_in_few_ranges_of_bounded_size()
     assert len(requests.sizes) < 10 and max(requests.sizes) <= volumes.LONGEST_RANGE_BYTES
 
 
-def test_large_pictures_are_handed_back_before_they_fill_a_worker(spark):
+@pytest.mark.usefixtures("spark")
+def test_large_pictures_are_handed_back_before_they_fill_a_worker():
     def read(path: str) -> FileTags:
         return FileTags({}, ["APIC:"], ("image/jpeg", bytes(3 * MIB)))
 
