@@ -1,7 +1,7 @@
-"""Writing to a catalog's folder, which scans and any number of reviewers may do at the same time.
+"""Writing to a catalog's folder, which scans and any number of curators may do at the same time.
 
 Exceptions are the one table that cannot be rebuilt. Every writer builds on the snapshot that it found, and is refused
-if another has been published since. A reviewer then merges again on top of the newer one. A rebuild that only reviewers
+if another has been published since. A review then merges again on top of the newer one. A rebuild that only reviews
 have overtaken keeps the tables that it wrote and takes their exceptions in.
 """
 

@@ -181,13 +181,13 @@ class Draft(Snapshot):
         self._side_by_side(self.save, tables)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows to a table that is neither upserted nor bucketed, creating it if need be, and return them."""
+        """Add rows to a table that is never upserted, creating it if need be, and return them as saved."""
         table, part = self._tables.get(name, _Table(rows.schema.jsonValue())), self._write(name, rows)
         merged = [folder for folder in table.parts if folder.endswith(_MERGED)]
         recent = [*table.parts[len(merged) :], part]
         if len(recent) >= MAX_INCREMENTS:
             recent = [self._write(name + _MERGED, self._read(recent, rows.schema))]
-        self._tables[name] = replace(table, parts=merged + recent)
+        self._tables[name] = replace(table, parts=merged + recent, buckets=None)
         return self._read([part], rows.schema)
 
     def append_all(self, **tables: DataFrame) -> None:

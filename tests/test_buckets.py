@@ -60,6 +60,14 @@ def test_upserts_keep_the_layout_and_the_bulk_of_a_table_unshuffled(spark, tmp_p
         assert len(shuffled(joined)) == 2 * patches
 
 
+def test_appending_gives_up_the_layout_rather_than_any_rows(spark, tmp_path):
+    with publish(spark, str(tmp_path)) as out:
+        out.buckets = {"log": Buckets("id", 2)}
+        out.save("log", spark.range(3))
+        out.append("log", spark.range(3, 5))
+    assert rows(out["log"]) == [(number,) for number in range(5)] and out.buckets_of("log") is None
+
+
 def test_rescans_keep_their_buckets(spark, tmp_path):
     catalog = str(tmp_path / "catalog")
     before = {f"{number}.mp3": (mp3("old"), 1) for number in range(6)}

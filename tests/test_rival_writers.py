@@ -64,14 +64,14 @@ def test_a_draft_on_a_stale_snapshot_is_refused_and_hides_nothing(spark, tmp_pat
     assert len(saved.obsolete_folders()) == earlier + 1
 
 
-def test_two_interleaved_reviewers_both_keep_their_exceptions(spark, tmp_path):
+def test_two_interleaved_curators_both_keep_their_exceptions(spark, tmp_path):
     folder = str(tmp_path)
     with overtaken(folder, lambda: add_exceptions(spark, folder, excusing(spark, TWO))):
         add_exceptions(spark, folder, excusing(spark, ONE))
     assert rows(open_snapshot(spark, folder)["exceptions"], "path") == [(ONE,), (TWO,)]
 
 
-def test_a_rebuild_takes_in_what_a_reviewer_added_meanwhile_without_writing_its_tracks_again(spark, tmp_path):
+def test_a_rebuild_takes_in_what_a_curator_added_meanwhile_without_writing_its_tracks_again(spark, tmp_path):
     folder, shelf = str(tmp_path / "catalog"), two_albums()
     shelf.excuse(ONE, "Artist Mix")
     with overtaken(folder, lambda: add_exceptions(spark, folder, excusing(spark, TWO, "/music/A/Gone (1999) [MP3]"))):
