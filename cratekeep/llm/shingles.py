@@ -109,8 +109,10 @@ def _own_token_counts(texts: DataFrame, width: int, share: Fraction, text_bytes:
         holders = batches.unpack(bucket["holders"], np.int64)[0]
         return pa.table(list(np.unique(holders, return_counts=True)), ["doc_id", "own"])
 
+    # Buckets are dealt out in turn. Hashing so few of them would give some tasks several times their share.
     return (
-        batches.map_batches(texts, by_token, "bucket long, tokens binary, holders binary")
+        batches.map_batches(texts, by_token, "bucket int, tokens binary, holders binary")
+        .repartitionById(partitions, "bucket")
         .groupBy("bucket")
         .applyInArrow(by_holder, "bucket long, holders binary")
         .groupBy("bucket")
