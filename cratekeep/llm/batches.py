@@ -1,7 +1,10 @@
-"""Array helpers for the work inside one Spark task, which sees its texts a few megabytes at a time."""
+"""Array helpers for the work inside one Spark task, which sees its texts a megabyte or a few at a time."""
 
+import ctypes
+import platform
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import pairwise
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -12,28 +15,45 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 WHITE_SPACE = b" \t\n\v\f\r"
 
+# Spark sends Python up to 64 MB at a time, and both sides hold several copies of a batch outside the Java heap.
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+# What a row weighs in a slice besides its text, so that a slice of empty texts is bounded too.
+_ROW_BYTES = 128
+
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
 def map_batches(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence]], schema: str | StructType
 ) -> DataFrame:
-    """``mapInArrow`` for a generator that yields plain lists of columns."""
+    """``mapInArrow`` for a generator that yields plain lists of columns.
+
+    Unless the session has chosen a size for Arrow batches, it is set to that of a slice.
+    """
+    if rows.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES)
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow = to_arrow_schema(struct)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(batches):
             yield pa.record_batch(list(columns), schema=arrow)
-        # Workers are reused, and would otherwise carry this operator's peak into the next one.
-        pa.default_memory_pool().release_unused()
+        _release_memory()
 
     return rows.mapInArrow(run, struct)
 
 
+def _release_memory() -> None:
+    """Workers are reused, and the allocators of Arrow and of glibc would carry one operator's peak into the next."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def map_texts(
     docs: DataFrame,
     compute: Callable[[pa.StringArray], Sequence],
@@ -62,12 +82,18 @@ def slices(
     batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTES
 ) -> Iterator[tuple[pa.RecordBatch, pa.StringArray]]:
     """Runs of whole rows with about ``slice_bytes`` of text, each with its texts, of which null ones are empty."""
-    for batch in batches:
-        sizes = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy())
-        cuts = np.flatnonzero(np.diff(sizes // slice_bytes, prepend=-1))
-        for first, last in pairwise([*cuts, len(batch)]):
-            part = batch.slice(first, last - first)
-            yield part, part["text"].fill_null("").cast(pa.string())
+
+    def pieces() -> Iterator[tuple[int, pa.RecordBatch]]:
+        seen = 0
+        for batch in filter(len, batches):
+            ends = seen + np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy() + _ROW_BYTES)
+            numbers, seen = ends // slice_bytes, ends[-1]
+            for first, last in pairwise([*np.flatnonzero(first_of_runs(numbers)), len(batch)]):
+                yield numbers[first], batch.slice(first, last - first)
+
+    for _, run in groupby(pieces(), itemgetter(0)):
+        part = pa.concat_batches([piece for _, piece in run])
+        yield part, part["text"].fill_null("").cast(pa.string())
 
 
 class Words:

@@ -32,9 +32,6 @@ _BARE_SPLIT = {"type": "Split", "pattern": {"Regex": BARE_WORDS}, "behavior": "R
 # Latin text is composed already, and every version of Unicode agrees on its classes and cases.
 _LATIN = r"^[\t-\r -~\x{A1}-\x{17F}]*$"
 
-# Words repeat, so larger slices have fewer distinct ones to merge per byte.
-_SLICE_BYTES = 6 << 20
-
 
 class BytePairTokenizer:
     """A ``tokenizers`` JSON file with a byte-level BPE model.
@@ -129,9 +126,7 @@ class BytePairTokenizer:
 
 def encode(docs: DataFrame, tokenizer: BytePairTokenizer) -> DataFrame:
     """``doc_id`` and ``token_ids`` for every input row, repeated ones too. A null or empty text has no ids."""
-    return batches.map_texts(
-        docs, lambda texts: [tokenizer.encode(texts)], "token_ids array<int>", slice_bytes=_SLICE_BYTES
-    )
+    return batches.map_texts(docs, lambda texts: [tokenizer.encode(texts)], "token_ids array<int>")
 
 
 def decode(encoded: DataFrame, tokenizer: BytePairTokenizer) -> DataFrame:
@@ -156,7 +151,7 @@ def round_trip(docs: DataFrame, tokenizer: BytePairTokenizer) -> DataFrame:
         return ids.value_lengths(), batches.pack(ids.values.to_numpy(), ids.offsets.to_numpy()), tokenizer.decode(ids)
 
     schema = "n_tokens long, packed_ids binary, decoded binary"
-    rows = batches.map_texts(docs, both_ways, schema, slice_bytes=_SLICE_BYTES)
+    rows = batches.map_texts(docs, both_ways, schema)
     return rows.withColumn("decoded", F.col("decoded").cast("string"))
 
 
