@@ -25,6 +25,9 @@ from cratekeep.llm.scratch import releasing_shuffles, stored
 from cratekeep.sources.snapshots import Draft, Snapshot, Stages
 from cratekeep.sources.storage import Storage
 
+# Smaller segments than usual cost some disk, but less memory on executors whose heap the earlier stages have filled.
+INDEX_SEGMENT_BYTES = 3 << 20
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the rows that a model, learned from the folder's labelled documents, finds more likely clean than toxic."""
@@ -53,7 +56,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     Each row is judged by its own text, also if it has no id or shares one.
     """
     keyed = docs.select(*DOCUMENT_COLUMNS, F.xxhash64("doc_id", "text").alias("row_key"))
-    index = decontamination.PositionalIndex.build(keyed.selectExpr("row_key AS doc_id", "text"))
+    index = decontamination.PositionalIndex.build(keyed.selectExpr("row_key AS doc_id", "text"), INDEX_SEGMENT_BYTES)
     passages = index.search(read_table(spark, sf_dir, "benchmark"))
     return without(keyed, passages.selectExpr("doc_id AS row_key").distinct(), "row_key").select(*DOCUMENT_COLUMNS)
 
