@@ -111,13 +111,17 @@ def peak_entropy(candidate: str, window: int) -> str:
     return spans.let("_codes", codes, slide)
 
 
-def _looks_random(candidate: str, kind: CharacterClass) -> str:
-    """Whether some run of a class is a secret. Its start is tried first, which settles megabytes of base 64 at once."""
-    runs = f"regexp_extract_all({candidate}, {literal(f'[{kind.alphabet}]{{{kind.window},}}+')}, 0)"
-    is_mixed = " AND ".join(f"_run RLIKE {literal(f'[{needed}]')}" for needed in kind.needed) or "true"
-    parts = f"left(_run, {2 * kind.window})", f"substring(_run, {kind.window + 2})"
-    is_random = any_of(f"{peak_entropy(part, kind.window)} >= {kind.min_bits} - 1E-9" for part in parts)
-    return f"exists({runs}, _run -> {is_mixed} AND {is_random})"
+def _looks_random(candidate: str, classes: Sequence[CharacterClass], window: int) -> str:
+    """Whether some run of a class with this window is a secret. Its start is tried first, to spare the rest."""
+
+    def runs(kind: CharacterClass) -> str:
+        found = f"regexp_extract_all({candidate}, {literal(f'[{kind.alphabet}]{{{window},}}+')}, 0)"
+        is_mixed = " AND ".join(f"_text RLIKE {literal(f'[{needed}]')}" for needed in kind.needed) or "true"
+        return f"transform(filter({found}, _text -> {is_mixed}), _text -> (_text AS text, {kind.min_bits}D AS bits))"
+
+    parts = f"array(left(_run.text, {2 * window}), substring(_run.text, {window + 2}))"
+    is_random = f"exists({parts}, _part -> {peak_entropy('_part', window)} >= _run.bits - 1E-9)"
+    return f"exists(concat({', '.join(runs(kind) for kind in classes if kind.window == window)}), _run -> {is_random})"
 
 
 def _secret_spans(text: str, allow: Sequence[str], classes: Sequence[CharacterClass]) -> str:
@@ -136,8 +140,8 @@ def _secret_spans(text: str, allow: Sequence[str], classes: Sequence[CharacterCl
     key = "rtrim('=', _m.value)"
     allowed = any_of(f"{key} RLIKE {literal(pattern)}" for pattern in allow)
     rest = f"regexp_replace({key}, {literal(HARMLESS_PARTS)}, ' ')"
-    by_class = spans.let("_rest", rest, any_of(_looks_random("_rest", kind) for kind in classes))
-    shortest = min(kind.window for kind in classes)
+    shortest, *_ = windows = sorted({kind.window for kind in classes})
+    by_class = spans.let("_rest", rest, any_of(_looks_random("_rest", classes, window) for window in windows))
     candidates = spans.matches(text, rf"[{KEY_ALPHABET}]{{{shortest},}}+={{0,2}}")
     random = of_kind("entropy", candidates, f"if({allowed}, false, {by_class})")
 

@@ -209,16 +209,17 @@ def _learn_lexicon(examples: DataFrame, insults: Sequence[str]) -> Lexicon:
     left_out = [*((f"clean_{fold}", f"toxic_{fold}") for fold in range(FOLDS)), ("0", "0")]
     toxic += f" + if({one_of('term', insults)}, {LISTED_PRIOR}, 0)"
     weights = ", ".join(f"({toxic} - {t}) / ({toxic} - {t} + {clean} - {c} + {CLEAN_PRIOR})" for c, t in left_out)
-    telling = (
+    telling = list(
         batches.map_batches(examples, count_terms, ", ".join(["term string", *(f"{n} int" for n in _TERM_COUNTS)]))
         .groupBy("term")
         .agg(*(F.sum(name).alias(name) for name in _TERM_COUNTS))
         .selectExpr("term", f"array({weights}) AS weights")
         .where(f"term <> '' AND array_max(weights) >= {GRADES[0]} OR {one_of('term', insults)}")
-        .toArrow()
+        .transform(materialize)
+        .toLocalIterator(prefetchPartitions=True)
     )
-    table = telling["weights"].combine_chunks().flatten().to_numpy().reshape(-1, FOLDS + 1).T
-    return Lexicon(tuple(insults), telling["term"].combine_chunks(), table)
+    table = np.array([row.weights for row in telling]).reshape(-1, FOLDS + 1).T
+    return Lexicon(tuple(insults), pa.array([row.term for row in telling], pa.string()), table)
 
 
 def _plain_spellings(vocabulary: pa.StringArray) -> tuple[pa.StringArray, pa.BooleanArray]:
