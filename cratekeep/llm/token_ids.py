@@ -3,6 +3,8 @@
 import json
 import os
 from functools import cached_property
+from itertools import pairwise
+from operator import attrgetter
 from pathlib import Path
 
 import numpy as np
@@ -15,6 +17,11 @@ from cratekeep.llm.bpe import BYTE_LETTERS, folds_text
 
 # Letters that are composed already and whose case every version of Unicode agrees on.
 _PLAIN_LETTERS = "[A-Za-zÀ-ÖØ-öø-ÿ]+"
+
+# Punctuation that starts a new word after a letter. The apostrophe is not among it, since it may open a contraction.
+_MARKS = '.,:!?#$%&*")'
+
+_LETTER_OF_BYTE = np.array([ord(letter) for letter in BYTE_LETTERS], "<u2")
 _TEXTS_PER_CALL = 1000
 
 
@@ -28,9 +35,11 @@ class TokenEncoder:
     def __init__(self, path: str):
         spec = json.loads(Path(path).read_text(encoding="utf-8"))
         self._spec = json.dumps(spec | {"truncation": None, "padding": None})
+        reserved = set("".join(token["content"] for token in spec["added_tokens"]))
+        self._is_mark = bytes(chr(byte) in set(_MARKS) - reserved for byte in range(256))
         try:
             self._folds = folds_text(spec, path)
-            self._by_word = not any(set(token["content"]) & set("\n.,") for token in spec["added_tokens"])
+            self._by_word = "\n" not in reserved
         except ValueError:
             self._by_word = False
 
@@ -40,7 +49,7 @@ class TokenEncoder:
             ids = self._encode_any(texts)
             return ids.values.to_numpy(), ids.offsets.to_numpy()
         data, offsets = batches.unpack(texts, np.uint8)
-        cuts = batches.distinct(np.concatenate([offsets, _word_ends(data)]))
+        cuts = batches.distinct(np.concatenate([offsets, _word_ends(data, self._is_mark)]))
         coded = batches.pack(data, cuts).view(pa.string()).dictionary_encode()
         words = coded.dictionary
         pattern = rf"^[ \n]*{_PLAIN_LETTERS}$" if self._folds else f"^ ?{_PLAIN_LETTERS}$"
@@ -51,11 +60,16 @@ class TokenEncoder:
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
 
     def _encode_plain(self, words: pa.StringArray) -> pa.ListArray:
-        """Words that need no splitting go straight to the library's model."""
-        words = pc.utf8_lower(pc.ascii_ltrim_whitespace(words)) if self._folds else words
-        spelled = (word.decode("latin-1").translate(BYTE_LETTERS) for word in words.view(pa.binary()).to_pylist())
-        tokenize = self._library.model.tokenize
-        return pa.array(([token.id for token in tokenize(word)] for word in spelled), pa.list_(pa.int32()))
+        """Words that need no splitting go straight to the library's model, once for all that are equal when folded."""
+        coded = (pc.utf8_lower(pc.ascii_ltrim_whitespace(words)) if self._folds else words).dictionary_encode()
+        data, offsets = batches.unpack(coded.dictionary, np.uint8)
+        spelled = _LETTER_OF_BYTE[data].tobytes().decode("utf-16-le")
+        tokenize, id_of = self._library.model.tokenize, attrgetter("id")
+        ids, ends = [], [0]
+        for start, end in pairwise(offsets.tolist()):
+            ids.extend(map(id_of, tokenize(spelled[start:end])))
+            ends.append(len(ids))
+        return batches.lists(np.array(ids, np.int32), np.array(ends)).take(coded.indices)
 
     def _encode_any(self, texts: pa.StringArray) -> pa.ListArray:
         calls = (texts.slice(first, _TEXTS_PER_CALL).to_pylist() for first in range(0, len(texts), _TEXTS_PER_CALL))
@@ -69,11 +83,14 @@ class TokenEncoder:
         return tokenizers.Tokenizer.from_str(self._spec)
 
 
-def _word_ends(data: np.ndarray) -> np.ndarray:
-    """Where a blank or line break follows a visible character, or a full stop or comma follows an ASCII letter."""
+def _word_ends(data: np.ndarray, is_mark: bytes) -> np.ndarray:
+    """Where a blank or line break follows a visible character, or a byte that ``is_mark`` follows a plain letter."""
     blanks = np.flatnonzero((data[2:] == ord(" ")) | (data[2:] == ord("\n"))) + 2
     # No character of two bytes from U+00C0 on is white space.
-    after_visible = (data[blanks - 1] > 0x20) & (data[blanks - 1] < 0x7F) | (data[blanks - 2] >= 0xC3)
-    marks = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
+    before = data[blanks - 1]
+    after_visible = (before > 0x20) & (before < 0x7F) | (data[blanks - 2] >= 0xC3)
+    marks = np.flatnonzero(np.frombuffer(data[2:].tobytes().translate(is_mark), bool)) + 2
     lowered = data[marks - 1] | 0x20
-    return np.concatenate([blanks[after_visible], marks[(lowered >= ord("a")) & (lowered <= ord("z"))]])
+    # The characters that open with this byte are all letters, except the signs for times and divided by.
+    accented = (data[marks - 2] == 0xC3) & (lowered != 0xB7)
+    return np.concatenate([blanks[after_visible], marks[(lowered >= ord("a")) & (lowered <= ord("z")) | accented]])

@@ -2,6 +2,7 @@
 
 import json
 import random
+import string
 import zlib
 from collections import Counter
 from itertools import accumulate
@@ -83,6 +84,19 @@ def test_ids_are_those_of_the_library_on_whole_texts(name, tmp_path):
     assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == [encoding.ids for encoding in wanted]
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_punctuation_is_cut_off_only_where_the_library_does(name, tmp_path):
+    library = Tokenizer.from_file(tokenizer_file(name))
+    library.add_special_tokens(["stop!here"])
+    library.save(path := str(tmp_path / name))
+    endings = ["a", "Z", "é", "À", "ÿ", "×", "÷", "7", "'s", "中", "\u0301", " ", "stop"]
+    texts = [f"{ending}{mark}{rest}" for ending in endings for mark in string.punctuation for rest in (mark, "here")]
+    for some in (texts, ["", "?"], [""]):
+        ids, offsets = TokenEncoder(path).encode(pa.array(some))
+        wanted = library.encode_batch(some, add_special_tokens=False)
+        assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == [encoding.ids for encoding in wanted]
+
+
 def test_a_store_of_many_shards_reads_counts_and_finds_like_one_list(spark, encoder, encode, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
