@@ -3,6 +3,10 @@
 Abuse is worded differently in every language and community, so the lexicon is a short built-in list together with
 the words and stems that the labels single out. The trees are fitted on densities whose lexicon never saw the
 document's own fold; otherwise they would trust the learned terms far more than new texts warrant.
+
+A learned term may have a harmless sense that the labels never show, as "trash" has. So if it is a text's only hit, and
+neither disguised nor aimed at the reader, it stays out of the densities and is a feature of its own. Such a text is
+then toxic only if the labels show that one word can be enough.
 """
 
 import string
@@ -77,19 +81,21 @@ class Lexicon:
         listed = words.where(pc.is_in(plain, pa.array(self.insults, pa.string())))
         unseen = listed & (found[0] < 0)[words.ids]
         weight = np.where(unseen, 1.0, learned[-1 if views is None else views[words.owner], words.ids])
-        insult = listed & (weight >= GRADES[0])
+        hit = weight >= GRADES[0]
         addressing = words.where(pc.is_in(plain, pa.array(SECOND_PERSON)))
         masked = words.where(obfuscated)
 
-        hits = [words.count(weight >= grade) for grade in GRADES]
+        proximity = _proximity(words, np.flatnonzero(hit), addressing)
+        lone = (words.count(hit) == 1) & (words.count(hit & (listed | masked)) == 0) & (proximity == 0)
+        hits = [words.count(weight >= grade) * ~lone for grade in GRADES]
         per_word = [
             *hits,
-            words.count(insult),
+            words.count(listed & hit),
             words.count(addressing),
-            _proximity(words, np.flatnonzero(weight >= GRADES[0]), addressing),
+            proximity,
             words.count(words.where(pc.utf8_is_upper(words.vocabulary))),
             words.count(masked),
-            words.count(masked & (weight >= GRADES[0])),
+            words.count(masked & hit),
         ]
         histograms = words.byte_histograms()
         per_byte = [histograms[:, list(kind.encode())].sum(1) for kind in _COUNTED_CHARACTERS]
@@ -98,6 +104,7 @@ class Lexicon:
                 *(count / np.maximum(words.counts, 1) for count in per_word),
                 *(count / histograms.sum(1) for count in per_byte),
                 *hits,
+                np.bincount(words.owner[hit], weight[hit], len(texts)) * lone,
             ]
         )
         return batches.lists(table.ravel(), np.arange(len(table) + 1) * table.shape[1])

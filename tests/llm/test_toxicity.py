@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 
 from cratekeep.llm import jobs, toxicity
-from cratekeep.llm.corpus import labelled_sample, training_labels
+from cratekeep.llm.corpus import labelled_sample, read_table, training_labels
 from tests.llm.corpora import awkward_rows, documents, labels, prose, stored_rows
 from tests.results import rows
 from tests.shelf import frame
@@ -99,4 +99,33 @@ def test_every_feature_of_a_text_worked_out_by_hand():
     per_word = [count / 6 for count in (*hits, insults, addressing, proximity, shouted, disguised, disguised_hits)]
     per_byte = [count / (len(text) + 1) for count in (3, 3, 2)]
     found, empty = lexicon.features(pa.array([text, ""])).to_pylist()
-    assert found == pytest.approx([*per_word, *per_byte, *hits]) and not any(empty)
+    assert found == pytest.approx([*per_word, *per_byte, *hits, 0]) and not any(empty)
+
+
+def test_a_learned_term_needs_a_second_hit_a_disguise_or_a_target_to_count_in_the_densities():
+    lexicon = toxicity.Lexicon(["idiot"], pa.array(["trash"]), np.array([[0.95]]))
+    texts = ["the trash", "trash and trash", "the tr4sh", "you trash", "the idiot"]
+    hits_and_lone_weight = [row[-2:] for row in lexicon.features(pa.array(texts)).to_pylist()]
+    assert hits_and_lone_weight == [[0, 0.95], [2, 0], [1, 0], [1, 0], [1, 0]]
+
+
+def test_one_word_is_enough_where_the_labels_say_so(spark):
+    generator = random.Random(6)
+    marks = [(number, number % 2) for number in range(200)]
+    texts = [(number, f"{prose(generator, 30)} {SLURS[0] * toxic}") for number, toxic in marks]
+    model = toxicity.fit(documents(spark, texts), labels(spark, marks), trees=2)
+    scored = rows(model.score(documents(spark, [(0, "a walk in the park"), (1, f"a {SLURS[0]} in the park")])))
+    assert [score >= 0.5 for _, score in scored] == [0, 1]
+
+
+def test_everyday_uses_of_learned_insults_are_not_toxic(spark, data_root):
+    docs, marks = (read_table(spark, str(data_root / "sf0.1"), name) for name in ("documents", "labels"))
+    # All four sentences are made up for the test.
+    texts = [
+        "Please take out the trash before the guests arrive tonight.",
+        "The circus clown made the children laugh.",
+        "You are trash.",
+        "What a pathetic clown.",
+    ]
+    scored = rows(toxicity.fit(docs, training_labels(marks, "toxic")).score(documents(spark, list(enumerate(texts)))))
+    assert [score >= 0.5 for _, score in scored] == [0, 0, 1, 1]
