@@ -2,16 +2,19 @@
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from cratekeep.llm import bpe, jobs, repeats, secret_scans
+from cratekeep.llm import batches, bpe, jaccard, jobs, personal_data, repeats, secret_scans, toxicity
 from cratekeep.llm.corpus import tokenizer_file
 from cratekeep.llm.decontamination import PositionalIndex
 from cratekeep.llm.phrase_counts import ChunkDictionary
 from cratekeep.llm.scratch import stored
 from cratekeep.llm.source_divergence import distinct_texts, term_counts
 from cratekeep.llm.text_statistics import text_statistics
+from cratekeep.llm.token_counts import PieceCounter, UnigramVocabulary, count_tokens
 from cratekeep.llm.token_ids import TokenEncoder
 from cratekeep.llm.token_store import TokenStore
 from tests.llm.corpora import prose
@@ -48,3 +51,27 @@ def test_every_token_is_kept(docs, tmp_path):
     assert rows(bpe.round_trip(docs, bpe.BytePairTokenizer(path)), "n_tokens") == [(tokens,)]
     store = TokenStore.write(docs, str(tmp_path), TokenEncoder(path), end_id=2)
     assert rows(store.tokens(tokens - 1, tokens + 5)) == [(tokens - 1, library.encode(ENDING).ids[-1]), (tokens, 2)]
+
+
+def test_every_piece_is_counted(docs):
+    vocabulary = UnigramVocabulary.load(tokenizer_file(jobs.UNIGRAM_FILE))
+    one_line, two_lines = PieceCounter(vocabulary).count(pa.array([LINE + ENDING, LINE + LINE + ENDING]))
+    assert rows(count_tokens(docs, vocabulary), "n_tokens") == [(one_line + (LINES - 1) * (two_lines - one_line),)]
+
+
+def test_lexicon_hits_at_the_very_end_reach_the_toxicity_features(docs):
+    lexicon = toxicity.Lexicon(["very", "last"], pa.array([], pa.string()), np.zeros((1, 0)))
+    features = batches.map_texts(docs, lambda texts: [lexicon.features(texts)], "features array<double>")
+    assert rows(features.selectExpr("features[0]")) == [(pytest.approx(2 / (LINES * WORDS_PER_LINE + 4)),)]
+
+
+def test_every_shingle_is_compared(spark, docs):
+    short = frame(spark, "doc_id long, text string", [(2, LINE + LINE + ENDING)])
+    classes = jaccard.similarity_classes(docs.select("doc_id", "text").union(short), 3, 1.0, False)
+    assert rows(classes, "n_shingles", "component_id") == [(WORDS_PER_LINE + 4, 1)] * 2
+
+
+def test_personal_data_at_the_very_end_is_masked(docs):
+    signed = docs.selectExpr("concat(text, ' from jo@example.org') AS text")
+    masked = personal_data.fit(signed).mask(signed)
+    assert rows(masked.selectExpr("substring_index(text, ' from ', -1)")) == [("[PERSONAL]",)]
