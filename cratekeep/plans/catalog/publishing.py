@@ -17,6 +17,7 @@ from cratekeep.sources import schemas
 from cratekeep.sources.buckets import Buckets
 from cratekeep.sources.snapshots import Draft, Snapshot, StaleSnapshot, output_folder, revise
 from cratekeep.sources.tallies import table_of
+from cratekeep.sources.workspace import side_by_side
 
 # Each refusal means that another writer got through, so this many can finish at once without any of them failing.
 MAX_ATTEMPTS = 20
@@ -33,9 +34,18 @@ def save_catalog(out: Draft, library: Library, **further_tables: DataFrame) -> N
 
 
 def save_full_catalog(out: Draft, library: Library) -> None:
-    """Write all tables of a catalog. The ``totals`` are counted while the others are written."""
+    """Write all tables of a catalog. The ``totals`` are counted while the others are written.
+
+    Nothing builds on exceptions or rejects, so the tallies do not wait for them. All share one table of albums.
+    """
     out.measures = catalog.TOTALS
-    save_catalog(out, library, exceptions=library.exceptions, rejects=catalog.rejected_paths(library))
+    library = library.with_albums(library.albums)
+    side_by_side(
+        out.spark,
+        lambda: save_catalog(out, library),
+        lambda: out.save("exceptions", library.exceptions),
+        lambda: out.save("rejects", catalog.rejected_paths(library)),
+    )
     _save_totals(out)
 
 

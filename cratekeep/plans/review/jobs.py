@@ -5,12 +5,10 @@ the accepted ones into changes, exceptions and reports.
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from cratekeep.conventions import DEFAULTS, Conventions
@@ -22,7 +20,7 @@ from cratekeep.operators.library import Library
 from cratekeep.plans.catalog.publishing import add_exceptions, upserted
 from cratekeep.sources.formats import FILE_FORMATS
 from cratekeep.sources.snapshots import Draft, open_snapshot, output_folder, publish, revise
-from cratekeep.sources.workspace import materialize
+from cratekeep.sources.workspace import materialize, side_by_side
 
 # The reviews that curators do, and the rules that each settles.
 REVIEWS = {
@@ -191,9 +189,7 @@ def review_all(
             renames = reviews.album_renames if name == "album_tags" else reviews.artist_renames
             _carry_out_names(review, renames, own_folder, catalog_dir)
 
-    with ThreadPoolExecutor(len(REVIEWS)) as pool:
-        for running in [pool.submit(inheritable_thread_target(spark)(carry_out), name) for name in REVIEWS]:
-            running.result()
+    side_by_side(spark, *(partial(carry_out, name) for name in REVIEWS))
     return open_snapshot(spark, catalog_dir)["exceptions"]
 
 

@@ -10,7 +10,7 @@ from cratekeep.operators.library import Catalog, Library
 from cratekeep.operators.lookups import Lookups
 from cratekeep.sources.snapshots import Draft, Stages, publish
 from cratekeep.sources.tables import InputTables
-from cratekeep.sources.workspace import materialize
+from cratekeep.sources.workspace import materialize, side_by_side
 from cratekeep.sources.year_sheet import SHEET_COLUMNS, parse_sheet
 
 
@@ -38,8 +38,9 @@ def year_conflict_report(
     Saves ``conflicts``, and as ``sheet`` a CSV that people correct and hand to ``import_year_sheet``.
     """
     library = Library.open(spark, data_dir, conventions)
+    released, _ = side_by_side(spark, lambda: release_years(library), lambda: (library.tracks, library.hot_titles))
     with publish(spark, out_dir) as out:
-        report = out.save("conflicts", years.conflict_report(library, release_years(library)).drop("folder_path"))
+        report = out.save("conflicts", years.conflict_report(library, released).drop("folder_path"))
         out.save("sheet", report.select(*SHEET_COLUMNS), "csv")
     return report
 

@@ -12,15 +12,14 @@ import logging
 import re
 import time
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
 from copy import deepcopy
 from dataclasses import asdict, dataclass, field, replace
+from functools import partial
 from itertools import chain
 from typing import Any
 from uuid import uuid4
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -28,7 +27,7 @@ from cratekeep.sources.buckets import Buckets
 from cratekeep.sources.formats import read_table, write_table
 from cratekeep.sources.storage import Storage
 from cratekeep.sources.tallies import Tally
-from cratekeep.sources.workspace import new_folder
+from cratekeep.sources.workspace import new_folder, side_by_side
 
 logger = logging.getLogger(__name__)
 
@@ -238,13 +237,7 @@ class Draft(Snapshot):
         return part
 
     def _side_by_side(self, write: Callable[[str, DataFrame], object], tables: dict[str, DataFrame]) -> None:
-        with ThreadPoolExecutor(max(len(tables), 1)) as pool:
-            writes = [
-                pool.submit(inheritable_thread_target(self.spark)(write), name, rows)
-                for name, rows in tables.items()
-            ]
-        for finished in writes:
-            finished.result()
+        side_by_side(self.spark, *(partial(write, name, rows) for name, rows in tables.items()))
 
     def _commit(self) -> None:
         tables = {name: asdict(table) for name, table in self._tables.items()}

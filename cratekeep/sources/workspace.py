@@ -1,9 +1,13 @@
-"""Scratch space that every executor can reach and that outlives any one of them."""
+"""Where and how a job's steps run: scratch space that outlives any executor, and independent steps side by side."""
 
 import tempfile
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import cache
+from typing import Any
 from uuid import uuid4
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from cratekeep.sources.formats import write_table
@@ -49,3 +53,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = f"{_work_folder(spark, shared_folder(spark))}/{uuid4().hex}"
     write_table(rows, folder)
     return spark.read.schema(rows.schema).parquet(exact_path(folder))
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """The results of steps that start Spark jobs, run at once so that one fills the cores that another leaves idle.
+
+    The jobs keep the caller's group, tags and pool. A failure is raised only when no step is running any more.
+    """
+    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

@@ -2,6 +2,8 @@
 
 import random
 import re
+import time
+from threading import Barrier
 
 import numpy as np
 import pytest
@@ -14,6 +16,7 @@ from cratekeep.operators.ordered import following, joined_in_order, position, pr
 from cratekeep.operators.quantiles import five_number_summary
 from cratekeep.operators.skew import HotKeys, balanced_join
 from cratekeep.registry import JOBS
+from cratekeep.sources.workspace import side_by_side
 from tests.results import assert_same, plan_nodes, rows
 from tests.shelf import frame
 
@@ -84,6 +87,28 @@ def test_lists_are_joined_in_order_across_blocks(crowded):
     assert_same(joined_in_order(many, "key", "id", ";", sums=["id"], text="value"), plain)
 
 
+def test_steps_side_by_side_overlap_and_keep_the_callers_job_properties(spark):
+    both_running, context = Barrier(2, timeout=30), spark.sparkContext
+
+    def step(number: int) -> tuple[int, str]:
+        both_running.wait()
+        return number, context.getLocalProperty("owner")
+
+    context.setLocalProperty("owner", "curator")
+    try:
+        assert side_by_side(spark, lambda: step(0), lambda: step(1)) == [(0, "curator"), (1, "curator")]
+    finally:
+        context.setLocalProperty("owner", None)
+    assert side_by_side(spark) == []
+
+
+def test_a_failed_step_leaves_no_other_running(spark):
+    finished = []
+    with pytest.raises(ZeroDivisionError):
+        side_by_side(spark, lambda: 1 / 0, lambda: finished.append(time.sleep(0.2)))
+    assert len(finished) == 1
+
+
 def test_quartiles_are_exact(spark):
     generator = random.Random(2)
     groups = {
