@@ -14,14 +14,21 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE_STORE,
 }
 
+# These cannot be changed once a session runs.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # No job brings classes of its own. With isolation, executors would still ask the driver for them whenever they
+    # compile a plan's code, and would compile it anew for every session.
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session, filling in the recommended settings that the deployment left open."""
-    builder = (
-        SparkSession.builder.appName("cratekeep")
-        .config("spark.ui.enabled", "false")
-        .config(map=dict(settings or {}))
-    )
+    """Start or join a session, filling in the recommended settings that the deployment left open.
+
+    ``settings`` overrule both those and the ``STARTUP_SETTINGS``.
+    """
+    builder = SparkSession.builder.appName("cratekeep").config(map={**STARTUP_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
     for name, value in RECOMMENDED_SETTINGS.items():
         if spark.conf.get(name, None) is None:
