@@ -147,6 +147,16 @@ class Library(Catalog):
         """Folders with very many entries. One count serves every join of entries to their folder."""
         return HotKeys.of(self.files, "parent")
 
+    @cached_property
+    def hot_titles(self) -> HotKeys:
+        """An album folder gives a name only once, so a name can be common only where an artist's folder is crowded.
+
+        Deriving the albums has counted the folders. If that found none to be hot, the names need no count of their own.
+        """
+        albums = self.albums
+        is_balanced = "hot_folders" in vars(self) and not self.hot_folders
+        return HotKeys() if is_balanced else HotKeys.of(albums, "artist", "album")
+
     def by_parent(self, entries: DataFrame, per_folder: DataFrame, how: str = "inner") -> DataFrame:
         """Join listing rows to a table keyed by ``parent``, spreading crowded folders over tasks."""
         return self.hot_folders.join(entries, per_folder, "parent", how, by="path")

@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from cratekeep.functions.sql import columns
 from cratekeep.operators import skew
+from cratekeep.operators.library import Library
 from cratekeep.operators.ordered import following, joined_in_order, position, previous, with_running
 from cratekeep.operators.quantiles import five_number_summary
 from cratekeep.operators.skew import HotKeys, balanced_join
 from cratekeep.registry import JOBS
 from cratekeep.sources.workspace import side_by_side
 from tests.results import assert_same, plan_nodes, rows
-from tests.shelf import frame
+from tests.shelf import Shelf, frame
 
 
 def lopsided(session):
@@ -67,6 +68,23 @@ def test_a_hot_key_is_spread_over_tasks(spark):
     assert max(count for _, count in rows(joined.groupBy(F.spark_partition_id()).count())) < 3_000
 
 
+@pytest.mark.parametrize(("reissues", "counted"), [(2, [("parent",)]), (8, [("parent",), ("artist", "album")])])
+def test_album_names_are_counted_only_if_some_folder_is_crowded(crowded, tmp_path, monkeypatch, reissues, counted):
+    shelf, session, measure, keys = Shelf(), crowded.newSession(), HotKeys.of, []
+    session.conf.set(skew.SLICE_ROWS_SETTING, "3")
+    for year in range(2000, 2000 + reissues):
+        shelf.track(f"/music/Band/Live ({year}) [MP3]/01.mp3")
+
+    def record_and_measure(table, *key, **options):
+        if table.sparkSession is session:
+            keys.append(key)
+        return measure(table, *key, **options)
+
+    monkeypatch.setattr(HotKeys, "of", record_and_measure)
+    assert bool(Library.open(session, shelf.write(tmp_path)).hot_titles) == (reissues > 3)
+    assert keys == counted
+
+
 def test_running_values_cross_block_borders(crowded):
     many = lopsided(crowded)
     outputs = {"place": position(), "before": previous("value"), "after": following("value")}
