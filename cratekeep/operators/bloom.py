@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cratekeep.functions.sql import columns
+from cratekeep.operators.routing import ROUTE, FolderRouting
 from cratekeep.sources.storage import is_broadcast_by_spark
 
 # The filter gets denser rather than larger than this. Once it would let a third of all rows pass, it is left out.
@@ -59,7 +60,10 @@ class BloomFilter:
 
 
 class Rewrite(NamedTuple):
-    """A function over rows that changes or drops only those whose ``path`` is in the stored table ``changes``."""
+    """A step that changes or drops only the rows whose ``path`` is in the stored table ``changes``.
+
+    ``apply`` gets the rows with the other columns of ``changes`` added, as nulls where a path has no change.
+    """
 
     changes: DataFrame
     apply: Callable[[DataFrame], DataFrame]
@@ -67,22 +71,40 @@ class Rewrite(NamedTuple):
 
 def removal(gone: DataFrame) -> Rewrite:
     """Drop the rows with a ``path`` of this stored table."""
-    return Rewrite(gone, lambda rows: rows.join(gone, "path", "left_anti"))
+    return Rewrite(gone.selectExpr("path", "true AS _gone"), lambda rows: rows.where("_gone IS NULL"))
 
 
 def rewritten(rows: DataFrame, *rewrites: Rewrite) -> DataFrame:
     """``rows`` after the rewrites, of which only the last may change paths. One filter serves them all."""
 
-    def apply(some: DataFrame) -> DataFrame:
-        return reduce(lambda done, rewrite: rewrite.apply(done), rewrites, some)
+    def apply(some: DataFrame, key: list[str], deal: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        done = deal(some)
+        for rewrite in rewrites:
+            done = rewrite.apply(done.join(deal(rewrite.changes), key, "left")).select(done.columns)
+        return done.select(rows.columns)
 
     changes = reduce(
         lambda some, more: some.unionByName(more, allowMissingColumns=True), (rewrite.changes for rewrite in rewrites)
     )
     if (bloom := BloomFilter.of(changes, ["path"])) is None:
-        return apply(rows)
+        return apply(rows, ["path"], lambda table: table)
+    touched, untouched = bloom.split(rows)
+    return apply(touched, [*ROUTE, "path"], FolderRouting.of(changes).deal).unionByName(untouched)
+
+
+def without(rows: DataFrame, keys: DataFrame, *key: str) -> DataFrame:
+    """The rows that do not match the stored table ``keys``. Hardly any of them are shuffled."""
+    keys = keys.select(*key)
+    if (bloom := BloomFilter.of(keys, key)) is None:
+        return rows.join(keys, list(key), "left_anti")
     touched, untouched = bloom.split(rows)
-    return apply(touched).unionByName(untouched)
+    return touched.join(keys, list(key), "left_anti").unionByName(untouched)
+
+
+def matches(rows: DataFrame, keys: DataFrame, *key: str) -> DataFrame:
+    """The rows that match the stored table ``keys``. Hardly any others are shuffled."""
+    keys = keys.select(*key)
+    return likely_matches(rows, keys, *key).join(keys, list(key), "left_semi")
 
 
 def likely_matches(rows: DataFrame, keys: DataFrame, *key: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cratekeep.functions import paths
 from cratekeep.functions.sql import columns
 from cratekeep.functions.tags import PICTURE_KEY
-from cratekeep.operators.bloom import Rewrite, likely_matches, removal, rewritten
+from cratekeep.operators.bloom import Rewrite, matches, removal, rewritten
 from cratekeep.operators.ordered import following, previous, with_running
 from cratekeep.operators.skew import HotKeys, balanced_join
 from cratekeep.sources.schemas import LISTING_COLUMNS
@@ -59,27 +59,25 @@ def edited_tags(raw_tags: DataFrame, effects: DataFrame) -> DataFrame:
 
 def retagging(effects: DataFrame) -> Rewrite:
     """``edited_tags`` as a step that can share its pass over the tags with others."""
-    return Rewrite(effects.withColumnRenamed("edited_path", "path"), lambda raw_tags: _retagged(raw_tags, effects))
+    return Rewrite(effects.withColumnRenamed("edited_path", "path"), _retagged)
 
 
 def only_edited_tags(raw_tags: DataFrame, effects: DataFrame) -> DataFrame:
     """Those rows of ``edited_tags`` that have an effect."""
     changes, apply = retagging(effects)
-    return apply(likely_matches(raw_tags, changes, "path").join(changes, "path", "left_semi"))
+    return apply(matches(raw_tags, changes, "path").join(changes, "path", "left")).select(raw_tags.columns)
 
 
-def _retagged(raw_tags: DataFrame, effects: DataFrame) -> DataFrame:
+def _retagged(with_effects: DataFrame) -> DataFrame:
     kept = "map_filter(tags, (key, value) -> NOT array_contains(replaced, key))"
-    return _with_tag_effects(raw_tags, effects).selectExpr(
-        "path",
-        f"""CASE WHEN edits IS NULL THEN tags
-                 WHEN size(assigned) = 0 THEN {kept}
-                 ELSE map_concat(coalesce({kept}, map()), map_from_entries(sort_array(assigned))) END AS tags""",
-        "if(size(dropped) > 0, filter(raw_keys, k -> array_contains(dropped, k) IS NOT TRUE), raw_keys) AS raw_keys",
-        f"if(array_contains(dropped, '{PICTURE_KEY}'), NULL, picture) AS picture",
-        "duration_s",
-        "error",
-    )
+    edited = {
+        "tags": f"""CASE WHEN edits IS NULL THEN tags
+                         WHEN size(assigned) = 0 THEN {kept}
+                         ELSE map_concat(coalesce({kept}, map()), map_from_entries(sort_array(assigned))) END""",
+        "raw_keys": "if(size(dropped) > 0, filter(raw_keys, k -> array_contains(dropped, k) IS NOT TRUE), raw_keys)",
+        "picture": f"if(array_contains(dropped, '{PICTURE_KEY}'), NULL, picture)",
+    }
+    return with_effects.withColumns({name: F.expr(f"if(error IS NULL, {new}, {name})") for name, new in edited.items()})
 
 
 def tags_as_text(edited: DataFrame, effects: DataFrame) -> DataFrame:

@@ -14,8 +14,10 @@ from cratekeep.functions import paths
 from cratekeep.functions.sql import columns, one_of
 from cratekeep.functions.tags import PICTURE_KEY, TAG_COLUMNS, first_values, has_comment_frame, mebibytes
 from cratekeep.operators.bloom import likely_matches
+from cratekeep.operators.routing import ROUTE, FolderRouting
 from cratekeep.operators.skew import HotKeys
 from cratekeep.sources.schemas import SCANNED_TABLES
+from cratekeep.sources.storage import is_broadcast_by_spark
 from cratekeep.sources.tables import InputTables
 from cratekeep.sources.workspace import materialize
 
@@ -38,6 +40,15 @@ TRACK_COLUMNS = (
 # An album's files lie in its album folder or in a disc folder below that.
 IN_ALBUM_DEPTH = "depth IN (3, 4)"
 
+_AUDIO_COLUMNS = (
+    "path",
+    "album_path",
+    f"{paths.stem('name')} AS filename",
+    f"{paths.suffix('name')} AS ext",
+    "size_bytes",
+    f"{mebibytes('size_bytes')} AS filesize",
+)
+
 
 def with_album_columns(rows: DataFrame) -> DataFrame:
     """Add those ALBUM_COLUMNS that rows with an ``album_path`` lack. They follow from the path, without any join."""
@@ -216,14 +227,13 @@ class Library(Catalog):
     @cached_property
     def audio(self) -> DataFrame:
         """The audio files among ``entries``, readable or not."""
-        return self.entries.where(paths.is_audio(self.conventions)).selectExpr(
-            "path",
-            "album_path",
-            f"{paths.stem('name')} AS filename",
-            f"{paths.suffix('name')} AS ext",
-            "size_bytes",
-            f"{mebibytes('size_bytes')} AS filesize",
-        )
+        return self.entries.where(paths.is_audio(self.conventions)).selectExpr(*_AUDIO_COLUMNS)
+
+    @cached_property
+    def routing(self) -> FolderRouting | None:
+        """How listing, tags and albums meet in one shuffle; None where plain joins are as cheap."""
+        tables = self.files, self.tags
+        return None if any(map(is_broadcast_by_spark, tables)) else FolderRouting.of(*tables)
 
     def readable_audio(self, *tag_expressions: str) -> DataFrame:
         """The rows of ``audio`` whose tags could be read, with the tag columns of the tracks table.
@@ -231,8 +241,11 @@ class Library(Catalog):
         ``tag_expressions`` add columns. They are evaluated on ``raw_tags`` before the join, which keeps
         whole tag maps and pictures out of the shuffle.
         """
+        return self.audio.join(self._readable_tags(*tag_expressions), "path")
+
+    def _readable_tags(self, *tag_expressions: str) -> DataFrame:
         is_mp3 = "endswith(path, '.mp3')"
-        tags = self.tags.where("error IS NULL").selectExpr(
+        return self.tags.where("error IS NULL").selectExpr(
             "path",
             *first_values(*TAG_COLUMNS),
             f"""CASE WHEN {is_mp3} THEN int({has_comment_frame("raw_keys")})
@@ -241,11 +254,22 @@ class Library(Catalog):
             "duration_s",
             *tag_expressions,
         )
-        return self.audio.join(tags, "path")
 
     def tracks_with(self, *tag_expressions: str) -> DataFrame:
         """The tracks straight from the inputs, with ``size_bytes`` and further columns as in ``readable_audio``."""
-        return self.by_album(self.readable_audio(*tag_expressions), self.albums)
+        if (routing := self.routing) is None:
+            return self.by_album(self.readable_audio(*tag_expressions), self.albums)
+        albums = routing.repeat(self.albums, "album_path").selectExpr("*", "album_path AS known_album")
+        audio = (
+            routing.deal(self.audio.select("path", "size_bytes"))
+            .selectExpr("*", f"{paths.parent_of('path')} AS album_path", f"{paths.name_of('path')} AS name")
+            .selectExpr(*ROUTE, *_AUDIO_COLUMNS)
+        )
+        # After a plain test for null, Spark would make this an inner join and shuffle its result again.
+        in_albums = audio.join(albums, [*ROUTE, "album_path"], "left").where("known_album <=> album_path")
+        tags = self._readable_tags(*tag_expressions)
+        names = dict.fromkeys(["album_path", *self.audio.columns, *tags.columns, *self.albums.columns])
+        return in_albums.join(routing.deal(tags), [*ROUTE, "path"]).select(*names)
 
     @cached_property
     def tracks(self) -> DataFrame:
@@ -271,6 +295,8 @@ class BucketedLibrary(Library):
     the few audio files that lie in no album are taken away, and the others read their album off their path.
     """
 
+    routing = None
+
     @cached_property
     def files(self) -> DataFrame:
         return self.tables["library_files"]
@@ -291,6 +317,8 @@ class Excerpt(Library):
     ``files`` and ``exceptions`` stay whole, because collisions and excuses by name reach across albums.
     """
 
+    routing = None
+
     def __init__(self, whole: Library, folders: DataFrame):
         super().__init__(whole.tables, whole.conventions)
         self._whole = whole

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cratekeep.functions import paths
 from cratekeep.functions.sql import columns
 from cratekeep.operators.audits import MULTI_DISC, multi_disc_titles
-from cratekeep.operators.bloom import Rewrite, rewritten
+from cratekeep.operators.bloom import BloomFilter, Rewrite, likely_matches, rewritten
 from cratekeep.operators.changes import with_collisions
 from cratekeep.operators.library import EXCEPTION_COLUMNS, Catalog
 from cratekeep.operators.skew import HotKeys, balanced_join
@@ -46,6 +46,7 @@ class Relocation:
 
     The new place of each folder is worked out once, by looking up each of its ancestors, and then handed to
     its entries. So there is no prefix join, and renaming a huge artist costs one row per folder, not per file.
+    Only the entries of folders in which something leaves or arrives are shuffled.
     """
 
     def __init__(self, files: DataFrame, renames: DataFrame, hot_folders: HotKeys | None = None):
@@ -59,20 +60,33 @@ class Relocation:
         )
         segments = "transform(split(parent, '/'), (segment, index) -> coalesce(replaced[index - 1], segment))"
         self._new_parents = materialize(
-            balanced_join(ancestors, self._new_names, "path", by="parent")
+            balanced_join(likely_matches(ancestors, self._new_names, "path"), self._new_names, "path", by="parent")
             .groupBy("parent")
             .agg(*columns("map_from_entries(collect_list(struct(level, new_name))) AS replaced"))
             .selectExpr("parent", f"array_join({segments}, '/') AS new_parent", "size(replaced) AS above")
         )
+        involved = (
+            self._new_parents.select("parent")
+            .union(self._new_parents.select("new_parent"))
+            .union(renames.selectExpr(paths.parent_of("path")))
+            # A stale path without any slash is placed in the nameless root.
+            .union(files.sparkSession.range(1).selectExpr("''"))
+        )
+        self._involved_folders = BloomFilter.of(involved, ["parent"])
 
     def moves(self, entries: str = "true") -> DataFrame:
         """``path``, ``new_path`` and the number of ``renames`` of the entries that meet a condition and move."""
-        return self._placed(self._files.where(entries)).where("renames > 0").select("path", "new_path", "renames")
+        placed = self._placed(self._involved(self._files.where(entries)))
+        return placed.where("renames > 0").select("path", "new_path", "renames")
 
     def listing(self) -> DataFrame:
         """The listing afterwards."""
         moved = {"path": "new_path", "parent": "coalesce(new_parent, parent)", "name": "coalesce(new_name, name)"}
-        return self._placed(self._files).selectExpr(*(f"{moved.get(name, name)} AS {name}" for name in LISTING_COLUMNS))
+        afterwards = [f"{moved.get(name, name)} AS {name}" for name in LISTING_COLUMNS]
+        if self._involved_folders is None:
+            return self._placed(self._files).selectExpr(*afterwards)
+        involved, others = self._involved_folders.split(self._files.select(*LISTING_COLUMNS))
+        return self._placed(involved).selectExpr(*afterwards).unionByName(others)
 
     def tags(self, raw_tags: DataFrame, *first: Rewrite, paths_of: DataFrame | None = None) -> DataFrame:
         """The tags table afterwards, each path once: a stale row goes if a listed entry moves to its place.
@@ -81,18 +95,18 @@ class Relocation:
         The rewrites ``first`` are applied before the moves. If they drop rows, ``paths_of`` must be a stored table
         that has the remaining paths and no stale one that they drop.
         """
-        tagged = (raw_tags if paths_of is None else paths_of).select("path")
-        stale = tagged.join(self._files, "path", "left_anti").selectExpr(
+        tagged = (raw_tags if paths_of is None else paths_of).selectExpr("path", f"{paths.parent_of('path')} AS parent")
+        files = self._involved(self._files)
+        stale = self._involved(tagged).join(files, "path", "left_anti").selectExpr(
             "path", f"{paths.parent_of('path')} AS parent", f"{paths.name_of('path')} AS name", "false AS listed"
         )
-        entries = self._files.selectExpr("path", "parent", "name", "true AS listed").unionByName(stale)
+        entries = files.selectExpr("path", "parent", "name", "true AS listed").unionByName(stale)
         wins = "row_number() OVER (PARTITION BY new_path ORDER BY listed DESC, renames DESC, path) = 1"
         fates = self._placed(entries).selectExpr("path", "new_path", f"{wins} AS wins")
         moves = materialize(fates.where("new_path <> path OR NOT wins"))
 
         def move(rows: DataFrame) -> DataFrame:
-            kept = rows.join(moves, "path", "left").where("wins IS NOT FALSE")
-            return kept.withColumn("path", F.coalesce("new_path", "path")).select(rows.columns)
+            return rows.where("wins IS NOT FALSE").withColumn("path", F.coalesce("new_path", "path"))
 
         return rewritten(raw_tags, *first, Rewrite(moves, move))
 
@@ -122,6 +136,10 @@ class Relocation:
         joined = balanced_join(rows, targets, column, "left", by=by)
         return joined.withColumn(column, F.coalesce("new_path", column)).select(rows.columns)
 
+    def _involved(self, entries: DataFrame) -> DataFrame:
+        """All entries that move or whose place another may take, and few enough others."""
+        return entries if self._involved_folders is None else self._involved_folders.split(entries)[0]
+
     def _placed(self, entries: DataFrame) -> DataFrame:
         return (
             self._hot_folders.join(entries, self._new_parents, "parent", "left", by="name")

@@ -11,6 +11,7 @@ from cratekeep.functions.sql import columns, names_that_hold, one_of, switch
 from cratekeep.functions.tags import FOLDER_COLUMNS, TAG_COLUMNS
 from cratekeep.operators import changes
 from cratekeep.operators.audits import ARTIST_RULES
+from cratekeep.operators.bloom import likely_matches
 from cratekeep.operators.decisions import FINDING
 from cratekeep.operators.library import Catalog, Library
 from cratekeep.operators.ordered import joined_in_order
@@ -33,7 +34,7 @@ def retagged_names(catalog: Catalog, accepted: DataFrame) -> DataFrame:
         .agg(*columns("max(seq) AS seq", "max_by(action = 'drop_album_artist', seq) AS dropped"))
     )
     return (
-        catalog.by_album(catalog.tracks, winners)
+        _with_tracks(catalog, winners)
         .selectExpr(
             "path",
             "tag_key",
@@ -113,7 +114,7 @@ def flag_report(catalog: Catalog, accepted: DataFrame) -> DataFrame:
     shown |= {"album_name": "nullif(tagalbum, album)", "mixed_discs": "discnum"}
     album_artist = "if(rule IN ('artist_both', 'artist_either'), tagalbumartist, NULL)"
     both_lists = f"stack(2, true, {switch('rule', shown)}, false, {album_artist}) AS (is_shown, value)"
-    tracks = catalog.by_album(catalog.tracks, flags.select(*FINDING))
+    tracks = _with_tracks(catalog, flags.select(*FINDING))
     lists = joined_in_order(
         tracks.selectExpr(*FINDING, both_lists).where("value IS NOT NULL").distinct(),
         FINDING,
@@ -134,9 +135,14 @@ def _last_requests(accepted: DataFrame, action: str, folder: str) -> DataFrame:
     )
 
 
+def _with_tracks(catalog: Catalog, decided: DataFrame) -> DataFrame:
+    """Join decisions to the tracks of their albums, keeping those of other albums out of the shuffle."""
+    return catalog.by_album(likely_matches(catalog.tracks, decided, "album_path"), decided)
+
+
 def _from_tracks(catalog: Catalog, requests: DataFrame, name: str) -> DataFrame:
     """The aggregate ``name`` over the tracks of each request's album, as ``tagged``."""
-    tracks = catalog.by_album(catalog.tracks, requests.select("album_path"))
+    tracks = _with_tracks(catalog, requests.select("album_path"))
     return tracks.groupBy("album_path").agg(*columns(f"{name} AS tagged"))
 
 

@@ -40,7 +40,7 @@ class HotKeys:
         """
         spark = rows.sparkSession
         least = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-        shares = SLICES_PER_PARTITION * _shuffle_partitions(rows)
+        shares = SLICES_PER_PARTITION * shuffle_partitions(rows)
         # The grand total comes along under a null hash.
         heavy = dict(
             rows.selectExpr(f"{_hash(key)} AS key_hash", f"{weight} AS weight")
@@ -88,7 +88,7 @@ class HotKeys:
             return rows.join(lookup, key, how)
         spread = self.with_slices(rows, key).selectExpr("*", f"int(pmod(xxhash64({by}), _slices)) AS _slice")
         if expanding:
-            spread = spread.repartition(_shuffle_partitions(rows), *key, "_slice")
+            spread = spread.repartition(shuffle_partitions(rows), *key, "_slice")
         repeated = self.with_slices(lookup, key).selectExpr("*", "explode(sequence(0, _slices - 1)) AS _slice")
         return spread.drop("_slices").join(repeated.drop("_slices"), [*key, "_slice"], how).drop("_slice")
 
@@ -109,5 +109,6 @@ def _hash(key: Sequence[str]) -> str:
     return f"xxhash64({', '.join(key)})"
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
+def shuffle_partitions(rows: DataFrame) -> int:
+    """Into how many partitions the session of these rows shuffles."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cratekeep.conventions import Conventions
 from cratekeep.functions.sql import columns
 from cratekeep.operators import audits, changes, decisions, discs, edits, reviews, tag_cleanup, years
+from cratekeep.operators.bloom import likely_matches
 from cratekeep.operators.library import EXCEPTION_COLUMNS, TRACK_COLUMNS, Library
 from cratekeep.operators.renames import Relocation
 from cratekeep.plans.catalog.publishing import save_catalog
@@ -118,15 +119,16 @@ class FullRepair:
 
     def _retag(self, out: Draft, library: Library, tag_changes: DataFrame) -> None:
         """Apply tag changes. Only the retagged files are written, and of the catalog only their tracks."""
-        retagged = materialize(edits.only_edited_tags(library.tags, edits.tag_effects(tag_changes)))
-        tracks = library.replacing(raw_tags=retagged).with_albums(library.albums).tracks
+        retagged = materialize(edits.only_edited_tags(library.tags, _effects(tag_changes)))
+        files = likely_matches(library.files, retagged, "path")
+        tracks = library.replacing(library_files=files, raw_tags=retagged).with_albums(library.albums).tracks
         out.upsert("raw_tags", retagged, ["path"])
         out.upsert("tracks", tracks.select(*TRACK_COLUMNS), ["path"])
 
     def _retag_and_rename(self, out: Draft, stage: str, before: Library, exceptions: DataFrame) -> None:
         """Apply a stage's tag changes, then its renames, which are free of collisions, and rebuild the catalog."""
         relocation = Relocation(before.files, out[f"{stage}_file_changes"], before.hot_folders)
-        retagging = edits.retagging(edits.tag_effects(out[f"{stage}_tag_changes"]))
+        retagging = edits.retagging(_effects(out[f"{stage}_tag_changes"]))
         out.save_all(
             library_files=relocation.listing(),
             raw_tags=relocation.tags(before.tags, retagging),
@@ -148,6 +150,11 @@ class FullRepair:
         return self._library(saved).with_catalog(saved)
 
 
+def _effects(tag_changes: DataFrame) -> DataFrame:
+    """A stage changes few tags of any one file, so a single shuffle by path serves all steps of ``tag_effects``."""
+    return edits.tag_effects(tag_changes.repartition("path"))
+
+
 def _change_counts(saved: Snapshot) -> DataFrame:
     counts = (
         saved[table].selectExpr(

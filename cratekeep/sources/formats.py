@@ -11,7 +11,8 @@ from cratekeep.sources.storage import exact_path
 FILE_FORMATS = ("csv", "json", "parquet")
 
 # By default the writer buffers a hundred rows before it first looks at their size, and a row may hold a large picture.
-PARQUET_OPTIONS = {"parquet.page.size.row.check.min": "1"}
+# Paths and tags are text, which Zstandard packs far tighter than Snappy does.
+PARQUET_OPTIONS = {"parquet.page.size.row.check.min": "1", "compression": "zstd"}
 
 _TEXT_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 

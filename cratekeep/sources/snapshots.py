@@ -23,6 +23,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from cratekeep.operators.bloom import without
 from cratekeep.sources.buckets import Buckets
 from cratekeep.sources.formats import read_table, write_table
 from cratekeep.sources.storage import Storage
@@ -77,7 +78,8 @@ class Snapshot(Mapping[str, DataFrame]):
             rows = self._read(table.parts, schema, table.file_format)
         if not table.patches:
             return rows
-        untouched = rows.join(self._patches(table), table.key, "left_anti")
+        patches = self._patches(table)
+        untouched = rows.join(patches, table.key, "left_anti") if buckets else without(rows, patches, *table.key)
         patched = self._net_patch(table).where("NOT _removed").select(rows.columns)
         return (buckets.deal(patched) if buckets else patched).unionByName(untouched)
 
