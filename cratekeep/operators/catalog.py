@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from cratekeep.functions import paths
 from cratekeep.functions.sql import columns, literal, one_of
 from cratekeep.functions.tags import total_size
+from cratekeep.operators.bloom import likely_matches, matches
 from cratekeep.operators.events import overridden_by, put_entries
 from cratekeep.operators.library import ALBUM_COLUMNS, TRACK_COLUMNS, Excerpt, Library
 from cratekeep.operators.ordered import joined_in_order
@@ -151,8 +152,8 @@ def albums_in_one_only(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def tracks_in(tracks: DataFrame, albums: DataFrame) -> DataFrame:
-    """The rows of a saved tracks table that lie in the given albums."""
-    return balanced_join(tracks, albums, "album_path", "left_semi", by="path")
+    """The rows of a saved tracks table that lie in the albums of a stored table."""
+    return balanced_join(likely_matches(tracks, albums, "album_path"), albums, "album_path", "left_semi", by="path")
 
 
 def track_changes(saved: DataFrame, after: Library, winners: DataFrame, flipped: Excerpt) -> DataFrame:
@@ -163,7 +164,7 @@ def track_changes(saved: DataFrame, after: Library, winners: DataFrame, flipped:
     """
     puts = after.replacing(library_files=put_entries(winners), raw_tags=winners.where("op = 'put'"))
     new = overridden_by(flipped.tracks, winners, puts.with_albums(after.albums).tracks)
-    old = overridden_by(tracks_in(saved, flipped.folders), winners, saved.join(winners, "path", "left_semi"))
+    old = overridden_by(tracks_in(saved, flipped.folders), winners, matches(saved, winners, "path"))
     return track_differences(old, new)
 
 

@@ -8,6 +8,7 @@ from cratekeep.functions import paths
 from cratekeep.functions.sql import columns, names_that_hold, one_of, switch
 from cratekeep.functions.tags import first_values
 from cratekeep.operators import audits
+from cratekeep.operators.bloom import without
 from cratekeep.operators.library import Catalog
 from cratekeep.operators.ordered import following, with_running
 from cratekeep.operators.skew import balanced_join
@@ -38,8 +39,8 @@ def put_entries(winners: DataFrame) -> DataFrame:
 
 
 def overridden_by(rows: DataFrame, winners: DataFrame, replacements: DataFrame) -> DataFrame:
-    """``rows`` without the paths that have a winning event, and with the replacements."""
-    untouched = rows.join(winners, "path", "left_anti")
+    """``rows`` without the paths of the stored table of winning events, and with the replacements."""
+    untouched = without(rows, winners, "path")
     return untouched.unionByName(replacements, allowMissingColumns=True).select(rows.columns)
 
 

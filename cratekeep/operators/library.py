@@ -324,9 +324,12 @@ class Excerpt(Library):
         self._whole = whole
         self.folders = materialize(folders)
         self.hot_folders = whole.hot_folders
-        self.entries = self.by_album(whole.entries, self.folders, "left_semi")
+        self.entries = self._in_folders(whole.entries)
         placed_tags = whole.tags.selectExpr("*", f"{paths.parent_of('path')} AS album_path")
-        self.tags = self.by_album(placed_tags, self.folders, "left_semi").drop("album_path")
+        self.tags = self._in_folders(placed_tags).drop("album_path")
+
+    def _in_folders(self, rows: DataFrame) -> DataFrame:
+        return self.by_album(likely_matches(rows, self.folders, "album_path"), self.folders, "left_semi")
 
     @cached_property
     def albums(self) -> DataFrame:

@@ -4,9 +4,11 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from cratekeep.operators import skew
+from cratekeep.operators.events import overridden_by, put_entries, winning_events
 from cratekeep.operators.library import Library
 from cratekeep.operators.renames import Relocation
 from cratekeep.sources.snapshots import publish
+from cratekeep.sources.workspace import materialize
 from tests.results import plan_nodes, rows, unbroadcast
 from tests.shelf import Shelf
 
@@ -83,3 +85,18 @@ def test_reading_a_patched_table_shuffles_only_the_patched_rows(shuffled_rows):
         return out["tags"]
 
     assert shuffled_rows(patched) < FILES / 4
+
+
+def test_events_shuffle_only_the_entries_that_they_override(shuffled_rows):
+    def listing(library):
+        winners = materialize(winning_events(library.tables["library_events"]))
+        return overridden_by(library.files, winners, put_entries(winners))
+
+    assert shuffled_rows(listing) < FILES / 4
+
+
+def test_an_excerpt_shuffles_only_its_own_files(shuffled_rows):
+    def tracks(library):
+        return library.restricted_to(library.tables["library_events"].selectExpr("parent AS album_path")).tracks
+
+    assert shuffled_rows(tracks) < FILES
