@@ -107,6 +107,15 @@ def matches(rows: DataFrame, keys: DataFrame, *key: str) -> DataFrame:
     return likely_matches(rows, keys, *key).join(keys, list(key), "left_semi")
 
 
+def picked(files: DataFrame, chosen: DataFrame) -> DataFrame:
+    """``matches`` by ``path`` for when whole folders are chosen, whose files should stay together."""
+    chosen = chosen.select("path")
+    if is_broadcast_by_spark(chosen):
+        return matches(files, chosen, "path")
+    deal = FolderRouting.of(chosen).deal
+    return deal(likely_matches(files, chosen, "path")).join(deal(chosen).distinct(), [*ROUTE, "path"]).drop(*ROUTE)
+
+
 def likely_matches(rows: DataFrame, keys: DataFrame, *key: str) -> DataFrame:
     """All rows that match the stored table ``keys``, and few enough others that joining the two is cheap."""
     bloom = BloomFilter.of(keys, key)

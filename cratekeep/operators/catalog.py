@@ -12,6 +12,7 @@ from cratekeep.operators.bloom import likely_matches, matches
 from cratekeep.operators.events import overridden_by, put_entries
 from cratekeep.operators.library import ALBUM_COLUMNS, TRACK_COLUMNS, Excerpt, Library
 from cratekeep.operators.ordered import joined_in_order
+from cratekeep.operators.routing import ROUTE
 from cratekeep.operators.skew import balanced_join
 
 CONTENT_COLUMNS = ("tracks", "images", "hidden", "subfolders", "other", "size")
@@ -103,13 +104,7 @@ def rejected_paths(library: Library) -> DataFrame:
     folders = library.artist_subfolders.join(fruitful, "path", "left_anti").selectExpr(
         "path", f"if({paths.is_album_folder('name')}, 'no_album', 'bad_folder_name') AS reason"
     )
-    listed = library.files.selectExpr("path", f"{paths.is_audio(library.conventions)} AS is_audio")
-    reads = library.tags.selectExpr("path", "error IS NULL AS readable")
-    both = listed.join(reads, "path", "full").where("is_audio IS NOT FALSE")
-    albums = library.albums.selectExpr("album_path AS parent", "true AS in_album")
-    # Tags of unlisted files were not counted among the crowded folders, so they are kept apart by their own path.
-    placed = both.selectExpr("*", f"if(is_audio, {paths.parent_of('path')}, path) AS parent")
-    files = library.by_parent(placed, albums, "left").selectExpr(
+    files = _audio_and_reads(library).selectExpr(
         "path",
         """CASE WHEN is_audio IS NULL THEN 'not_listed'
                 WHEN in_album IS NULL THEN 'outside_album'
@@ -119,6 +114,25 @@ def rejected_paths(library: Library) -> DataFrame:
     return folders.unionByName(files.where("reason IS NOT NULL"))
 
 
+def _audio_and_reads(library: Library) -> DataFrame:
+    """Each audio file and unlisted tag row, with ``is_audio``, ``in_album`` and ``readable`` where they are known."""
+    listed = library.files.selectExpr("path", f"{paths.is_audio(library.conventions)} AS is_audio")
+    reads = library.tags.selectExpr("path", "error IS NULL AS readable")
+    albums = library.albums.selectExpr("album_path AS parent", "true AS in_album")
+    if routing := library.routing:
+        return (
+            routing.deal(listed)
+            .selectExpr("*", f"{paths.parent_of('path')} AS parent")
+            .join(routing.repeat(albums, "parent"), [*ROUTE, "parent"], "left")
+            .join(routing.deal(reads), [*ROUTE, "path"], "full")
+            .where("is_audio IS NOT FALSE")
+        )
+    both = listed.join(reads, "path", "full").where("is_audio IS NOT FALSE")
+    # Tags of unlisted files were not counted among the crowded folders, so they are kept apart by their own path.
+    placed = both.selectExpr("*", f"if(is_audio, {paths.parent_of('path')}, path) AS parent")
+    return library.by_parent(placed, albums, "left")
+
+
 def rejected_exceptions(stored: DataFrame) -> DataFrame:
     """The stored exceptions that can never excuse anything, with the reason."""
     return stored.where("path IS NULL OR type IS NULL").selectExpr(

@@ -61,9 +61,10 @@ class Outage:
         entries = both.selectExpr("*", f"{paths.parent_of('path')} AS parent")
         folders = materialize(entries.groupBy("parent").count())
         crowded = HotKeys.of(folders, "parent", weight="count")
-        beneath = crowded.join(entries, self.covering(folders, "parent"), "parent", by="path").drop("parent")
+        dark = materialize(self.covering(folders, "parent"))
+        beneath = crowded.join(bloom.likely_matches(entries, dark, "parent"), dark, "parent", by="path").drop("parent")
         unlisted = (
-            both.join(self._failures, "path", "left_semi")
+            bloom.matches(both, self._failures, "path")
             .groupBy("path")
             .agg(*columns("bool_and(was_saved) AS was_saved", "path AS failed_path"))
             .where("was_saved")
@@ -71,7 +72,7 @@ class Outage:
         outermost = columns("min(failed_path) AS failed_path")
         unknown = materialize(beneath.unionByName(unlisted).groupBy("path", "was_saved").agg(*outermost))
         carried = unknown.where("was_saved").select("path", "failed_path")
-        kept = bloom.likely_matches(saved, carried, "path").join(carried, "path", "left_semi")
+        kept = bloom.picked(saved, carried)
         found = bloom.rewritten(scanned, bloom.removal(unknown.where("NOT was_saved")))
         return Merged(found.unionByName(kept), carried)
 

@@ -4,8 +4,10 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from cratekeep.operators import skew
+from cratekeep.operators.catalog import rejected_paths
 from cratekeep.operators.events import overridden_by, put_entries, winning_events
 from cratekeep.operators.library import Library
+from cratekeep.operators.outages import Outage
 from cratekeep.operators.renames import Relocation
 from cratekeep.sources.snapshots import publish
 from cratekeep.sources.workspace import materialize
@@ -100,3 +102,14 @@ def test_an_excerpt_shuffles_only_its_own_files(shuffled_rows):
         return library.restricted_to(library.tables["library_events"].selectExpr("parent AS album_path")).tracks
 
     assert shuffled_rows(tracks) < FILES
+
+
+def test_merging_a_scan_shuffles_only_what_lies_beneath_failures(shuffled_rows):
+    def merged(library):
+        return Outage(library.tables["scan_failures"]).merge(library.tags, library.tags.replace(200, 7)).rows
+
+    assert shuffled_rows(merged) < FILES
+
+
+def test_rejects_take_one_shuffle_of_listing_and_tags(shuffled_rows):
+    assert shuffled_rows(rejected_paths) < 3 * FILES
