@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 
 from cratekeep.functions.sql import columns
 from cratekeep.operators import audits
-from cratekeep.operators.library import Catalog
+from cratekeep.operators.bloom import likely_matches
+from cratekeep.operators.library import Catalog, with_album_columns
 from cratekeep.operators.ordered import position, with_running
 from cratekeep.sources.workspace import materialize
 
@@ -26,6 +27,8 @@ def artist_tags(catalog: Catalog) -> DataFrame:
     """Every pair of artist and album artist tags, clean ones included, of the findings of ``artist_either``."""
     variants = _artist_variants(catalog)
     conditions = audits.track_conditions(catalog.conventions)
+    # Counting distinct values shuffles each variant three times, so the albums that are surely clean go first.
+    variants = likely_matches(variants, variants.where(conditions["artist_either"]), "album_path")
 
     def values_of(tag: str) -> str:
         return f"count(DISTINCT {tag}) + max(int({tag} IS NULL))"
@@ -57,8 +60,10 @@ def numbered_tracks(catalog: Catalog, albums: DataFrame, *names: str) -> DataFra
 
 
 def _artist_variants(catalog: Catalog) -> DataFrame:
-    pairs = catalog.tracks.groupBy("album_path", "artist", "album", "tagartist", "tagalbumartist")
-    return materialize(pairs.agg(*columns("count(*) AS tracks")))
+    """The tracks per album and pair of tags. The folder names are added last, so no track carries them along."""
+    pairs = catalog.tracks.groupBy("album_path", "tagartist", "tagalbumartist")
+    variants = with_album_columns(materialize(pairs.agg(*columns("count(*) AS tracks"))))
+    return variants.select("album_path", "artist", "album", "tagartist", "tagalbumartist", "tracks")
 
 
 def _of_unexcused(catalog: Catalog, variants: DataFrame, albums: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from cratekeep.operators.events import overridden_by, put_entries, winning_event
 from cratekeep.operators.library import Library
 from cratekeep.operators.outages import Outage
 from cratekeep.operators.renames import Relocation
+from cratekeep.operators.worklists import artist_tags
 from cratekeep.sources.snapshots import publish
 from cratekeep.sources.workspace import materialize
 from tests.results import plan_nodes, rows, unbroadcast
@@ -113,3 +114,9 @@ def test_merging_a_scan_shuffles_only_what_lies_beneath_failures(shuffled_rows):
 
 def test_rejects_take_one_shuffle_of_listing_and_tags(shuffled_rows):
     assert shuffled_rows(rejected_paths) < 3 * FILES
+
+
+def test_clean_albums_are_not_shuffled_to_count_their_artists(spark, data_dir):
+    worklist = artist_tags(Library.open(unbroadcast(spark), data_dir))
+    assert rows(worklist, "tagartist", "tracks", "artist_values") == [("A", TRACKS, 2), ("B", 1, 2)]
+    assert exchanged_rows(worklist) < ALBUMS
