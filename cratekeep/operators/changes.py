@@ -10,6 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from cratekeep.functions.sql import columns
+from cratekeep.operators.bloom import matches
 from cratekeep.operators.skew import balanced_join
 from cratekeep.sources.tallies import Tally, table_of
 from cratekeep.sources.workspace import materialize
@@ -58,8 +59,9 @@ def with_collisions(wanted: DataFrame, listed: DataFrame) -> DataFrame:
     """Add ``collides``: whether a row's ``new_path`` is a listed ``path`` or is wanted by another row too."""
     wanted = materialize(wanted)
     claims = wanted.groupBy("new_path").agg(*columns("count(*) AS claims"))
+    occupied = matches(listed.selectExpr("path AS new_path", "true AS listed"), wanted, "new_path")
     taken = (
-        claims.join(listed.selectExpr("path AS new_path", "true AS listed"), "new_path", "left")
+        claims.join(occupied, "new_path", "left")
         .where("listed OR claims > 1")
         .selectExpr("new_path", "true AS collides")
     )

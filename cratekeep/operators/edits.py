@@ -13,8 +13,10 @@ from cratekeep.functions.sql import columns
 from cratekeep.functions.tags import PICTURE_KEY
 from cratekeep.operators.bloom import Rewrite, matches, removal, rewritten
 from cratekeep.operators.ordered import following, previous, with_running
+from cratekeep.operators.routing import ROUTE, FolderRouting
 from cratekeep.operators.skew import HotKeys, balanced_join
 from cratekeep.sources.schemas import LISTING_COLUMNS
+from cratekeep.sources.storage import is_broadcast_by_spark
 from cratekeep.sources.workspace import materialize
 
 CHANGES_VALUE = "tag_key IS NOT NULL AND (op = 'delete' OR op = 'set' AND new_value IS NOT NULL)"
@@ -150,7 +152,7 @@ def file_effects(files: DataFrame, file_edits: DataFrame) -> DataFrame:
     folders = files.where("is_dir").selectExpr("path AS parent", "true AS in_folder")
     return materialize(
         balanced_join(requests, folders, "parent", "left", by="path")
-        .join(files.select("path", "is_dir", "is_hidden"), "path", "left")
+        .join(matches(files.select("path", "is_dir", "is_hidden"), requests, "path"), "path", "left")
         .selectExpr(
             "path",
             "(to_delete AND NOT is_dir) IS TRUE AS deleted",
@@ -173,12 +175,12 @@ def edited_listing(files: DataFrame, effects: DataFrame) -> DataFrame:
 
     A created file has a ``content_sha256`` but no time yet, so the next partial scan picks it up.
     """
-    remaining = (
-        files.join(effects, "path", "left")
-        .where("deleted IS NOT TRUE")
-        .withColumn("is_hidden", F.expr("is_hidden AND unhidden IS NOT TRUE"))
-        .selectExpr(*LISTING_COLUMNS, "if(unhidden, 'unhidden', 'kept') AS status")
-    )
+
+    def delete_and_unhide(entries: DataFrame) -> DataFrame:
+        edited = {"is_hidden": "is_hidden AND unhidden IS NOT TRUE", "status": "if(unhidden, 'unhidden', status)"}
+        return entries.where("deleted IS NOT TRUE").withColumns({name: F.expr(new) for name, new in edited.items()})
+
+    remaining = rewritten(files.selectExpr(*LISTING_COLUMNS, "'kept' AS status"), Rewrite(effects, delete_and_unhide))
     created = effects.where("created IS NOT NULL").selectExpr(
         "path",
         f"{paths.parent_of('path')} AS parent",
@@ -210,7 +212,12 @@ def rejected_file_edits(file_edits: DataFrame, effects: DataFrame) -> DataFrame:
 
 def orphan_removal(raw_tags: DataFrame, listing: DataFrame) -> Rewrite:
     """Keep only the tag rows of the files that ``edited_listing`` kept. Only paths are shuffled to find the others."""
-    return removal(materialize(raw_tags.select("path").join(listing.where("status <> 'created'"), "path", "left_anti")))
+    tagged, kept = raw_tags.select("path"), listing.where("status <> 'created'").selectExpr("path", "true AS kept")
+    if is_broadcast_by_spark(kept):
+        return removal(materialize(tagged.join(kept, "path", "left_anti")))
+    deal = FolderRouting.of(tagged, kept).deal
+    orphans = deal(tagged).join(deal(kept), [*ROUTE, "path"], "left").where("kept IS NULL")
+    return removal(materialize(orphans.select("path")))
 
 
 def _with_tag_effects(raw_tags: DataFrame, effects: DataFrame) -> DataFrame:

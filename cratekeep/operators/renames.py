@@ -26,7 +26,7 @@ def counting_renames(files: DataFrame, file_edits: DataFrame) -> DataFrame:
         .groupBy("path")
         .agg(*columns("max(seq) AS seq", "max_by(new_path, seq) AS new_path"))
     )
-    return with_collisions(last.join(files.select("path"), "path"), files)
+    return with_collisions(last.join(likely_matches(files.select("path"), last, "path"), "path"), files)
 
 
 def rejected_renames(file_edits: DataFrame, counting: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrameWriter
 
 from cratekeep.operators import skew
 from cratekeep.operators.catalog import rejected_paths
+from cratekeep.operators.edits import edited_listing, file_effects
 from cratekeep.operators.events import overridden_by, put_entries, winning_events
 from cratekeep.operators.library import Library
 from cratekeep.operators.outages import Outage
@@ -120,3 +121,10 @@ def test_clean_albums_are_not_shuffled_to_count_their_artists(spark, data_dir):
     worklist = artist_tags(Library.open(unbroadcast(spark), data_dir))
     assert rows(worklist, "tagartist", "tracks", "artist_values") == [("A", TRACKS, 2), ("B", 1, 2)]
     assert exchanged_rows(worklist) < ALBUMS
+
+
+def test_file_edits_shuffle_only_folders_and_the_edited_entries(shuffled_rows):
+    def listing(library):
+        return edited_listing(library.files, file_effects(library.files, library.tables["file_edits"]))
+
+    assert shuffled_rows(listing) < FILES / 4
