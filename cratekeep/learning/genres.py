@@ -11,12 +11,15 @@ from cratekeep.functions.sql import columns
 from cratekeep.functions.text import ascii_lower, year_digits
 from cratekeep.learning.evaluation import split
 from cratekeep.operators.library import Library
-from cratekeep.operators.skew import HotKeys, balanced_join
+from cratekeep.operators.skew import HotKeys, balanced_join, shuffle_partitions
 from cratekeep.sources.workspace import materialize
 
 # How many tokens' worth of library-wide frequencies are blended into each genre's own counts.
 SMOOTHING = 2000
 
+# The vectors of the busiest tokens are broadcast, up to so many weights in all. The others are joined by shuffle.
+BROADCAST_WEIGHTS = 500_000
+
 # Weights are whole millionths, so their sums do not depend on the order of addition.
 _SCALE = 1_000_000
 
@@ -52,8 +55,17 @@ def album_genres(tracks: DataFrame) -> DataFrame:
 
 
 def album_tokens(tracks: DataFrame) -> DataFrame:
-    """The distinct tokens of each album."""
-    return tracks.selectExpr("album_path", "explode(tokens) AS token").where("token <> ''").distinct()
+    """The distinct tokens of each album. They lie together, or in a few slices, so sums per album shrink early."""
+    hot = HotKeys.of(tracks, "album_path", weight="size(tokens)")
+    return (
+        hot.with_slices(tracks, ["album_path"])
+        .selectExpr("album_path", "_slices", "explode(tokens) AS token")
+        .where("token <> ''")
+        .selectExpr("album_path", "token", "pmod(hash(token), _slices) AS _slice")
+        .repartition(shuffle_partitions(tracks), "album_path", "_slice")
+        .distinct()
+        .drop("_slice")
+    )
 
 
 def fit(albums: DataFrame, tokens: DataFrame) -> dict[str, DataFrame]:
@@ -81,17 +93,32 @@ def fit(albums: DataFrame, tokens: DataFrame) -> dict[str, DataFrame]:
     return {"token_weights": token_weights, "genre_weights": genre_weights}
 
 
-def predict(token_weights: DataFrame, genre_weights: DataFrame, albums: DataFrame, tokens: DataFrame) -> DataFrame:
-    """The likeliest genre of each album; the commonest one, with no confidence, if no token is known.
+def album_evidence(token_weights: DataFrame, tokens: DataFrame) -> DataFrame:
+    """Per album and genre, the summed ``weight`` of the album's tokens and their number as ``hits``.
 
-    Each token of an album meets one vector of weights. A token is split over tasks by the weights that it hands out,
-    which for a common word are its albums times nearly all genres.
+    Each token of an album meets one vector of weights, so a common word hands out its albums times nearly all genres.
+    Such vectors are broadcast and summed where the album's tokens lie. The other tokens travel to their vectors, split
+    over tasks by the weights that they hand out.
     """
-    vectors = materialize(token_weights.groupBy("token").agg(*columns("collect_list(struct(genre, weight)) AS vector")))
-    hot = HotKeys.of(tokens.groupBy("token").count().join(vectors, "token"), "token", weight="count * size(vector)")
-    weighted = hot.join(tokens, vectors, "token", by="album_path", expanding=True)
-    matches = weighted.selectExpr("album_path", "inline(vector)").groupBy("album_path", "genre")
-    evidence = materialize(matches.agg(*columns("sum(weight) AS weight", "count(*) AS hits")))
+    vectors = materialize(
+        token_weights.groupBy("token")
+        .agg(*columns("collect_list(struct(genre, weight)) AS vector"))
+        .join(tokens.groupBy("token").count(), "token")
+        .selectExpr("token", "vector", "count * size(vector) AS load")
+    )
+    longest = vectors.selectExpr("coalesce(max(size(vector)), 1)").first()[0]
+    busiest = vectors.orderBy(F.desc("load"), "token").limit(BROADCAST_WEIGHTS // longest)
+    common = F.broadcast(materialize(busiest))
+    rare_tokens, rare = (table.join(common, "token", "left_anti") for table in (tokens, vectors))
+    hot = HotKeys.of(rare, "token", weight="load")
+    shuffled = hot.join(rare_tokens, rare, "token", by="album_path", expanding=True)
+    matches = tokens.join(common, "token").unionByName(shuffled).selectExpr("album_path", "inline(vector)")
+    return matches.groupBy("album_path", "genre").agg(*columns("sum(weight) AS weight", "count(*) AS hits"))
+
+
+def predict(token_weights: DataFrame, genre_weights: DataFrame, albums: DataFrame, tokens: DataFrame) -> DataFrame:
+    """The likeliest genre of each album; the commonest one, with no confidence, if no token is known."""
+    evidence = materialize(album_evidence(token_weights, tokens))
     album = "OVER (PARTITION BY album_path)"
     # Tokens are not independent, so the scores are damped before they are read as chances.
     chance = f"bigint({_SCALE} * exp((score - max(score) {album}) / {_SCALE} / sqrt(known)))"

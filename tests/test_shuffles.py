@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from cratekeep.learning import genres
 from cratekeep.operators import skew
 from cratekeep.operators.catalog import rejected_paths
 from cratekeep.operators.edits import edited_listing, file_effects
@@ -128,3 +129,15 @@ def test_file_edits_shuffle_only_folders_and_the_edited_entries(shuffled_rows):
         return edited_listing(library.files, file_effects(library.files, library.tables["file_edits"]))
 
     assert shuffled_rows(listing) < FILES / 4
+
+
+def test_common_tokens_are_weighed_without_a_shuffle_and_give_the_same_sums(spark, monkeypatch):
+    session, shuffled = unbroadcast(spark), []
+    tokens = session.range(0, 2000, 1, 2).selectExpr("string(id div 100) AS album_path", "string(id % 100) AS token")
+    weights = session.range(300).selectExpr("string(id % 100) AS token", "string(id div 100) AS genre", "2L AS weight")
+    wanted = sorted((str(number), str(genre), 200, 100) for number in range(20) for genre in range(3))
+    for most in (0, 150, genres.BROADCAST_WEIGHTS):
+        monkeypatch.setattr(genres, "BROADCAST_WEIGHTS", most)
+        assert rows(evidence := genres.album_evidence(weights, tokens)) == wanted
+        shuffled.append(exchanged_rows(evidence))
+    assert shuffled[0] > 2000 > shuffled[1] > 1000 and shuffled[2] == len(wanted)
