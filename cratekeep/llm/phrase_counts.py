Count word pairs and triples by bucket before shuffling them

Symptom: The shuffle of the collocations query (op13, strongest_collocations) grew faster than the corpus: 358 MB on 0.10 GB and 2,345 MB on 0.51 GB, a power of 1.17.
Evidence: More words are frequent in a larger corpus, so more rare phrases passed the test on their parts. Five times the text shuffled 48.4 million pair rows instead of 6.1 million, to find 73,000 frequent pairs.
Fix: Sum pairs and triples by hash bucket first, and spell out and count exactly only those in frequent buckets. The buckets replace the next length's sieve and have its size limit. Results are unchanged.
Effect: at 0.6 GB of input CPU 908 -> 867 s, shuffle 2.45 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 2.13 -> 2.64 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 369 -> 302 MB; at 6 GB of input CPU 8639 -> 6384 s, shuffle 23.19 -> 17.84 GB, spill 8.21 -> 0.00 GB, read 23.20 -> 28.97 GB, longest task 86 -> 34 s, peak JVM execution memory of a task 1409 -> 671 MB; with hot keys, at 0.6 GB of input CPU 374 -> 402 s, shuffle 0.60 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.65 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 104 -> 104 MB.

@@ -10,6 +10,11 @@ that owns its first word. It fits there, being at most one word longer than the
 
 Lengths are counted one after the other, and a phrase is sent to be summed only if the two phrases that are one word
 shorter may be frequent. That is looked up in a sieve of bounded size, whose errors only let more phrases through.
+
+As a corpus grows, ever more of its words and pairs are frequent, and that test alone stops ever fewer rare phrases.
+Pairs and triples are therefore first counted by hash bucket (Park, Chen and Yu, 1995), which takes a few bytes each.
+No phrase is more frequent than its bucket, so only those in frequent buckets are spelled out and counted exactly.
+The frequent buckets then serve as the sieve for the next length, so there is still one sieve per length.
 """
 
 from collections.abc import Iterator
@@ -27,7 +32,7 @@ from pyspark.sql import functions as F
 from cratekeep.functions.sql import columns
 from cratekeep.llm import batches
 from cratekeep.llm.batches import Words
-from cratekeep.llm.scratch import stored
+from cratekeep.llm.scratch import releasing_shuffles, stored
 
 # No phrase reaches across these marks, and within a piece of text blanks and tabs separate the words.
 PIECE_ENDS = b".,;:!?\n\v\f\r"
@@ -39,6 +44,14 @@ UNKNOWN_LANGUAGE = "und"
 SIEVE_BITS_PER_PHRASE = 64
 MAX_SIEVE_BYTES = 64 << 20
 
+# An average bucket gets at most one in so many of the occurrences that would make it frequent.
+BUCKET_HEADROOM = 4
+
+# Buckets travel in blocks, within which a short integer tells them apart. A task sums a few blocks at any corpus size.
+_BLOCK_BUCKETS = 1 << 15
+_BLOCKS_PER_TASK = 4
+_BUCKET_COUNTS = "block long, buckets array<short>, counts array<long>"
+
 _SLICE_BYTES = 6 << 20
 _CHUNKS = "lang string, text string, owned int, frequency long"
 
@@ -69,16 +82,18 @@ class ChunkDictionary:
 
         Overlapping occurrences all count. The size of the sieve changes how much is shuffled, but never the result.
         """
-        chunks, sieve, found = self.chunks, None, []
+        chunks, sieve, buckets, found = self.chunks, None, None, []
         for size in range(1, self.window + 2):
             if found:
-                sieve = _Sieve.of(found[-1], size - 1, max_sieve_bytes)
+                sieve = buckets or _Sieve.of(found[-1], size - 1, max_sieve_bytes)
                 if sieve is None:
                     break
             # Most words are frequent and most pairs are not, so this is where the dictionary shrinks most.
             if size == 3:
                 chunks = stored(batches.map_batches(chunks, partial(_promising_runs, sieve), _CHUNKS))
-            counts = batches.map_batches(chunks, partial(_count, size, sieve), "lang string, phrase string, count long")
+            buckets = sieve.of_longer(found[-1], chunks, min_count, max_sieve_bytes) if size in (2, 3) else None
+            count = partial(_count, size, sieve, buckets)
+            counts = batches.map_batches(chunks, count, "lang string, phrase string, count long")
             totals = counts.groupBy("lang", "phrase").agg(*columns(f"{size} AS size", "sum(count) AS count"))
             found.append(stored(totals.where(f"count >= {min_count}")))
         return reduce(DataFrame.unionByName, found)
@@ -96,37 +111,69 @@ class _Sieve:
         """None if there is no such phrase. The bits are set by the cluster, and only finished words are fetched."""
         if not (phrases := frequent.count()):
             return None
-        bits = np.zeros(max(1, min(phrases * SIEVE_BITS_PER_PHRASE // 64, max_bytes // 8)), np.int64)
-        n_words = len(bits)
+        n_words = max(1, min(phrases * SIEVE_BITS_PER_PHRASE // 64, max_bytes // 8))
 
         def locate(parts):
             for part, texts in batches.slices(parts):
-                words = Words(texts)
-                yield _places(_keys(words, part["lang"], size)[::size], n_words)
+                keys = batches.window_hashes(_keys(Words(texts), part["lang"]), size)
+                yield [_places(keys[::size], n_words)]
+
+        located = batches.map_batches(frequent.selectExpr("lang", "phrase AS text"), locate, "place long")
+        return cls._with_bits(located, n_words, size)
 
-        located = batches.map_batches(frequent.selectExpr("lang", "phrase AS text"), locate, "word long, bit long")
-        filled = located.groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
+    def of_longer(self, frequent: DataFrame, chunks: DataFrame, min_count: int, max_bytes: int) -> Self | None:
+        """A sieve for phrases of one more word, in which each bit is a bucket; None if it could stop hardly any.
+
+        Each such phrase begins with one of this sieve's ``frequent`` ones, whose counts so bound what the buckets get.
+        """
+        if min_count <= BUCKET_HEADROOM:
+            return None
+        fillable = (frequent.agg(F.sum("count")).first()[0] or 0) // min_count
+        n_words = min(BUCKET_HEADROOM * fillable // 64 + 1, max_bytes // 8)
+        if 64 * n_words <= fillable:
+            return None
+        filled = (
+            batches.map_batches(chunks, partial(_count_buckets, self, n_words), _BUCKET_COUNTS)
+            .repartition(64 * n_words // (_BLOCK_BUCKETS * _BLOCKS_PER_TASK) + 1, "block")
+            .selectExpr("block", "inline(arrays_zip(buckets, counts)) AS (bucket, count)")
+            .groupBy("block", "bucket")
+            .agg(*columns("sum(count) AS count"))
+            .where(f"count >= {min_count}")
+            .selectExpr(f"block * {_BLOCK_BUCKETS} + bucket AS place")
+        )
+        return self._with_bits(filled, n_words, self.size + 1)
+
+    @classmethod
+    def _with_bits(cls, places: DataFrame, n_words: int, size: int) -> Self:
+        located = places.selectExpr("place DIV 64 AS word", "shiftleft(1L, int(place % 64)) AS bit")
+        with releasing_shuffles(places.sparkSession):
+            filled = located.groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
+        bits = np.zeros(n_words, np.int64)
         bits[filled["word"].to_numpy()] = filled["bits"].to_numpy()
-        return cls(frequent.sparkSession.sparkContext.broadcast(bits), size)
+        return cls(places.sparkSession.sparkContext.broadcast(bits), size)
 
-    def admits(self, words: Words, langs: pa.StringArray) -> np.ndarray:
-        """A mask of the words from which a phrase that is one word longer could be frequent."""
+    def holds(self, keys: np.ndarray) -> np.ndarray:
+        """A mask of the words, given by their ``_keys``, from which a phrase of this size could be frequent."""
         bits = self.bits.value
-        word, bit = _places(_keys(words, langs, self.size), len(bits))
-        known = bits[word] & bit != 0
+        places = _places(batches.window_hashes(keys, self.size), len(bits))
+        return (bits[places >> 6] >> (places & 63)) & 1 != 0
+
+    def admits(self, words: Words, keys: np.ndarray) -> np.ndarray:
+        """A mask of the words from which a phrase that is one word longer could be frequent."""
+        known = self.holds(keys)
         return known & np.roll(known, -1) & words.starts_window(self.size + 1)
 
 
-def _keys(words: Words, langs: pa.StringArray, size: int) -> np.ndarray:
-    """For each word, a hash of its language and the ``size`` words from there on."""
+def _keys(words: Words, langs: pa.StringArray) -> np.ndarray:
+    """A hash of each word and its language. The key of a phrase is the window hash of its words' keys."""
     coded = langs.dictionary_encode()
     of_lang = batches.hash_strings(coded.dictionary)[coded.indices.to_numpy()]
-    return batches.window_hashes(batches.hash_strings(words.vocabulary)[words.ids], size) ^ of_lang[words.owner]
+    return batches.hash_strings(words.vocabulary)[words.ids] ^ of_lang[words.owner]
 
 
-def _places(keys: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The 64-bit word that the upper half of each key points to, and the bit in it that the lowest bits pick."""
-    return ((keys >> 32) * n_words >> 32).view(np.int64), (np.uint64(1) << (keys & 63)).view(np.int64)
+def _places(keys: np.ndarray, n_words: int) -> np.ndarray:
+    """The number of each key's bit: its upper half points to a 64-bit word, and its lowest bits pick one in there."""
+    return (((keys >> 32) * n_words >> 32) * 64 + (keys & 63)).view(np.int64)
 
 
 def _parse(window: int, modulus: int, parts: Iterator[pa.RecordBatch]) -> Iterator[list]:
@@ -145,12 +192,33 @@ def _parse(window: int, modulus: int, parts: Iterator[pa.RecordBatch]) -> Iterat
         yield batches.summed([part["lang"].take(words.owner[starts]), chunks, owned], np.ones_like(owned))
 
 
-def _count(size: int, sieve: _Sieve | None, parts: Iterator[pa.RecordBatch]) -> Iterator[list]:
+def _count_buckets(sieve: _Sieve, n_words: int, parts: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    """Per slice of the dictionary and block of buckets, the weighted counts of the phrases that the sieve admits."""
+    for part, texts in batches.slices(parts, _SLICE_BYTES):
+        words = Words(texts)
+        keys = _keys(words, part["lang"])
+        starts = np.flatnonzero((_owned_from_here(words, part) > 0) & sieve.admits(words, keys))
+        longer = batches.window_hashes(keys, sieve.size + 1)[starts]
+        places, which = np.unique(_places(longer, n_words), return_inverse=True)
+        counts = np.zeros_like(places)
+        np.add.at(counts, which, part["frequency"].to_numpy()[words.owner[starts]])
+        blocks, buckets = np.divmod(places, _BLOCK_BUCKETS)
+        firsts = np.flatnonzero(batches.first_of_runs(blocks))
+        offsets = np.append(firsts, len(blocks))
+        yield [blocks[firsts], batches.lists(buckets.astype(np.int16), offsets), batches.lists(counts, offsets)]
+
+
+def _count(size: int, sieve: _Sieve | None, buckets: _Sieve | None, parts: Iterator[pa.RecordBatch]) -> Iterator[list]:
     """Per slice of the dictionary, the weighted count of each phrase that starts at an owned word."""
     for part, texts in batches.slices(parts, _SLICE_BYTES):
         words, langs = Words(texts), part["lang"].dictionary_encode()
-        is_owned = _owned_from_here(words, part) > 0
-        starts = np.flatnonzero(is_owned & sieve.admits(words, part["lang"]) if sieve else is_owned)
+        wanted = _owned_from_here(words, part) > 0
+        if sieve:
+            word_keys = _keys(words, part["lang"])
+            wanted &= sieve.admits(words, word_keys)
+            if buckets:
+                wanted &= buckets.holds(word_keys)
+        starts = np.flatnonzero(wanted)
         chunk = words.owner[starts]
         keys = [langs.indices.take(chunk), *(words.ids[starts + step] for step in range(size))]
         lang, *ids, counts = batches.summed(keys, part["frequency"].take(chunk))
@@ -162,7 +230,7 @@ def _promising_runs(sieve: _Sieve, parts: Iterator[pa.RecordBatch]) -> Iterator[
     for part, texts in batches.slices(parts, _SLICE_BYTES):
         words = Words(texts)
         owned = _owned_from_here(words, part)
-        edges = np.flatnonzero(np.diff(sieve.admits(words, part["lang"]), prepend=False)).reshape(-1, 2)
+        edges = np.flatnonzero(np.diff(sieve.admits(words, _keys(words, part["lang"])), prepend=False)).reshape(-1, 2)
         starts, ends = edges[owned[edges[:, 0]] > 0].T
         lengths, chunk = ends - starts + sieve.size, words.owner[starts]
         keys = [part["lang"].take(chunk), _spelled(words, starts, lengths), np.minimum(owned[starts], lengths)]

@@ -7,10 +7,10 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from cratekeep.llm import collocations, jobs
+from cratekeep.llm import collocations, jobs, phrase_counts
 from cratekeep.llm.phrase_counts import ChunkDictionary
 from tests.llm.corpora import CLASHING, awkward_rows, prose, same_rows
-from tests.results import assert_same, expected, rows
+from tests.results import assert_same, expected, plan_nodes, rows, unbroadcast
 from tests.shelf import frame
 
 SAYINGS = ["New York", "new york city hall", "once upon a time there was", "É é", "ha ha ha ha ha ha ha", "😀 a", "～ a"]
@@ -65,6 +65,33 @@ def test_counts_are_exact_wherever_chunks_are_cut_and_however_small_the_sieve(sp
     same_rows(dictionary.frequent_phrases(3, sieve_bytes), wanted)
 
 
+@pytest.mark.parametrize(("weight", "sieve_bytes"), [(1, 8), (1, 512), (10**6, 1 << 20)])
+def test_counts_are_exact_with_few_buckets_and_with_many_blocks_of_them(spark, weight, sieve_bytes):
+    parsed = ChunkDictionary.parse(texts(spark, corpus())).chunks
+    refrain = frame(spark, "lang string, text string, owned int, frequency long", [("zz", "la di da", 3, weight)])
+    counts = count_phrases(corpus()) + Counter(dict.fromkeys(count_phrases([("zz", "la di da")]), weight))
+    wanted = [(lang, " ".join(words), len(words), count) for (lang, *words), count in counts.items() if count >= 6]
+    same_rows(ChunkDictionary(parsed.union(refrain), 4).frequent_phrases(6, sieve_bytes), wanted)
+
+
+@pytest.mark.parametrize("vocabulary", [200, 18])
+def test_rare_pairs_and_triples_with_frequent_parts_are_not_shuffled(spark, monkeypatch, vocabulary):
+    generator, store, shuffled = random.Random(5), phrase_counts.stored, []
+    values = [("en", " ".join(f"w{generator.randrange(vocabulary)}" for _ in range(100))) for _ in range(200)]
+    dictionary = ChunkDictionary.parse(texts(unbroadcast(spark), values))
+
+    def count_and_store(table):
+        table.toArrow()
+        exchanges = (node for node in plan_nodes(table) if node.nodeName() == "Exchange")
+        shuffled.extend(node.metrics().apply("shuffleRecordsWritten").value() for node in exchanges)
+        return store(table)
+
+    monkeypatch.setattr(phrase_counts, "stored", count_and_store)
+    frequent = dictionary.frequent_phrases(40).count()
+    assert frequent == sum(count >= 40 for count in count_phrases(values).values())
+    assert frequent <= sum(shuffled) < 4 * frequent
+
+
 def test_a_repeated_passage_shares_its_chunks_and_no_chunk_begins_another(spark):
     generator = random.Random(2)
     passage = prose(generator, 400)
