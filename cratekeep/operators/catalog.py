@@ -38,16 +38,9 @@ def album_tallies(library: Library, readable: DataFrame | None = None) -> DataFr
     already. Everything is tallied per folder before it meets the albums, so the joins are one to one.
     """
     readable = library.readable_audio() if readable is None else readable
-    counts = library.entries.groupBy("album_path").agg(
-        *columns(
-            "count_if(kind = 'audio') AS audio",
-            "count_if(kind = 'image') AS images",
-            "count_if(kind = 'hidden_image') AS hidden",
-        )
-    )
     sizes = readable.groupBy("album_path").agg(*columns("count(*) AS readable", f"{total_size('filesize')} AS size"))
     return (
-        library.albums.join(counts, "album_path", "left")
+        library.albums.join(library.entry_counts, "album_path", "left")
         .join(sizes, "album_path", "left")
         .selectExpr(
             *ALBUM_COLUMNS,

@@ -15,7 +15,7 @@ from cratekeep.functions.sql import columns, one_of
 from cratekeep.functions.tags import PICTURE_KEY, TAG_COLUMNS, first_values, has_comment_frame, mebibytes
 from cratekeep.operators.bloom import likely_matches
 from cratekeep.operators.routing import ROUTE, FolderRouting
-from cratekeep.operators.skew import HotKeys
+from cratekeep.operators.skew import HotKeys, shuffle_partitions
 from cratekeep.sources.schemas import SCANNED_TABLES
 from cratekeep.sources.storage import is_broadcast_by_spark
 from cratekeep.sources.tables import InputTables
@@ -40,6 +40,12 @@ TRACK_COLUMNS = (
 # An album's files lie in its album folder or in a disc folder below that.
 IN_ALBUM_DEPTH = "depth IN (3, 4)"
 
+_ENTRY_COUNTS = (
+    "count_if(kind = 'audio') AS audio",
+    "count_if(kind = 'image') AS images",
+    "count_if(kind = 'hidden_image') AS hidden",
+)
+
 _AUDIO_COLUMNS = (
     "path",
     "album_path",
@@ -144,6 +150,32 @@ class Library(Catalog):
         other.albums = albums.select(*ALBUM_COLUMNS)
         return other
 
+    def storing_folder_counts(self) -> Self:
+        """The same library with all counts per folder taken in one pass, for work that needs several of them.
+
+        These are ``hot_folders``, ``routing``, ``entry_counts`` and ``image_counts``. Call this before deriving any.
+        """
+        kind = f"if({IN_ALBUM_DEPTH}, {paths.entry_kind(self.conventions)}, NULL) AS kind"
+        rows = self.files.selectExpr("parent", "true AS is_listed", "is_hidden", kind)
+        is_routed = not (isinstance(self, BucketedLibrary) or any(map(is_broadcast_by_spark, (self.files, self.tags))))
+        if is_routed:
+            tagged = self.tags.selectExpr(f"{paths.parent_of('path')} AS parent")
+            rows = rows.unionByName(tagged, allowMissingColumns=True)
+        visible = "count_if(kind = 'image' AND NOT is_hidden) AS visible"
+        counts = columns("count(is_listed) AS entries", "count(*) AS entries_and_tags", *_ENTRY_COUNTS, visible)
+        folders = materialize(rows.groupBy(*columns("parent AS album_path")).agg(*counts))
+
+        other = copy.copy(self)
+        other.hot_folders = HotKeys.of(folders, "album_path", weight="entries")
+        if is_routed:
+            crowded = HotKeys.of(folders, "album_path", weight="entries_and_tags")
+            other.routing = FolderRouting(crowded, shuffle_partitions(folders))
+        other.entry_counts = folders.select("album_path", "audio", "images", "hidden")
+        other.image_counts = folders.where("images + hidden > 0").selectExpr(
+            "album_path", "visible AS images", "hidden"
+        )
+        return other
+
     @cached_property
     def files(self) -> DataFrame:
         """The listing. Its bulkiest column is put together from two small ones rather than read."""
@@ -216,6 +248,11 @@ class Library(Catalog):
             "*", "parent AS album_path", f"{paths.entry_kind(self.conventions)} AS kind"
         )
 
+    @cached_property
+    def entry_counts(self) -> DataFrame:
+        """The numbers of ``audio`` files, ``images`` and ``hidden`` images by ``album_path``."""
+        return self.entries.groupBy("album_path").agg(*columns(*_ENTRY_COUNTS))
+
     @cached_property
     def image_counts(self) -> DataFrame:
         return (

@@ -61,16 +61,15 @@ class Outage:
         entries = both.selectExpr("*", f"{paths.parent_of('path')} AS parent")
         folders = materialize(entries.groupBy("parent").count())
         crowded = HotKeys.of(folders, "parent", weight="count")
-        dark = materialize(self.covering(folders, "parent"))
-        beneath = crowded.join(bloom.likely_matches(entries, dark, "parent"), dark, "parent", by="path").drop("parent")
-        unlisted = (
-            bloom.matches(both, self._failures, "path")
-            .groupBy("path")
-            .agg(*columns("bool_and(was_saved) AS was_saved", "path AS failed_path"))
-            .where("was_saved")
-        )
+        listed = bloom.matches(scanned.select("path"), self._failures, "path")
+        unlisted = self._failures.join(listed, "path", "left_anti").selectExpr("path", "false", "path AS failed_path")
+        dark = self.covering(folders, "parent").selectExpr("parent AS place", "true AS for_contents", "failed_path")
+        gaps = materialize(dark.union(unlisted))
+        # In one pass, each entry looks for its folder among the dark ones and for itself among the unlisted failures.
+        asked = entries.selectExpr("path", "was_saved", "stack(2, parent, true, path, false) AS (place, is_parent)")
+        met = crowded.join(bloom.likely_matches(asked, gaps, "place"), gaps, "place", by="path")
         outermost = columns("min(failed_path) AS failed_path")
-        unknown = materialize(beneath.unionByName(unlisted).groupBy("path", "was_saved").agg(*outermost))
+        unknown = materialize(met.where("is_parent = for_contents").groupBy("path", "was_saved").agg(*outermost))
         carried = unknown.where("was_saved").select("path", "failed_path")
         kept = bloom.picked(saved, carried)
         found = bloom.rewritten(scanned, bloom.removal(unknown.where("NOT was_saved")))

@@ -36,9 +36,11 @@ def save_catalog(out: Draft, library: Library, **further_tables: DataFrame) -> N
 def save_full_catalog(out: Draft, library: Library) -> None:
     """Write all tables of a catalog. The ``totals`` are counted while the others are written.
 
-    Nothing builds on exceptions or rejects, so the tallies do not wait for them. All share one table of albums.
+    Nothing builds on exceptions or rejects, so the tallies do not wait for them. All share one table of albums and one
+    count of the folders, which are made first so that steps running side by side do not each make their own.
     """
     out.measures = catalog.TOTALS
+    library = library.storing_folder_counts()
     library = library.with_albums(library.albums)
     side_by_side(
         out.spark,
