@@ -210,12 +210,15 @@ def rejected_file_edits(file_edits: DataFrame, effects: DataFrame) -> DataFrame:
     return judged.selectExpr("seq", "path", "op", f"{reason} AS reason").where("reason IS NOT NULL")
 
 
-def orphan_removal(raw_tags: DataFrame, listing: DataFrame) -> Rewrite:
-    """Keep only the tag rows of the files that ``edited_listing`` kept. Only paths are shuffled to find the others."""
+def orphan_removal(raw_tags: DataFrame, listing: DataFrame, routing: FolderRouting | None = None) -> Rewrite:
+    """Keep only the tag rows of the files that ``edited_listing`` kept. Only paths are shuffled to find the others.
+
+    The ``routing`` of the library before the edits has counted all these paths, and spares counting them again.
+    """
     tagged, kept = raw_tags.select("path"), listing.where("status <> 'created'").selectExpr("path", "true AS kept")
     if is_broadcast_by_spark(kept):
         return removal(materialize(tagged.join(kept, "path", "left_anti")))
-    deal = FolderRouting.of(tagged, kept).deal
+    deal = (routing or FolderRouting.of(tagged, kept)).deal
     orphans = deal(tagged).join(deal(kept), [*ROUTE, "path"], "left").where("kept IS NULL")
     return removal(materialize(orphans.select("path")))
 

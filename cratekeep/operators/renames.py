@@ -1,5 +1,7 @@
 """Judging renames and carrying them through to everything beneath the renamed entries."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,18 +48,16 @@ class Relocation:
 
     The new place of each folder is worked out once, by looking up each of its ancestors, and then handed to
     its entries. So there is no prefix join, and renaming a huge artist costs one row per folder, not per file.
-    Only the entries of folders in which something leaves or arrives are shuffled.
+    Only the entries of folders in which something leaves or arrives are shuffled, and they are placed only once.
     """
 
     def __init__(self, files: DataFrame, renames: DataFrame, hot_folders: HotKeys | None = None):
         self._files = files
-        self._hot_folders = HotKeys.of(files, "parent") if hot_folders is None else hot_folders
+        folders = materialize(files.groupBy("parent").count())
+        self._hot_folders = HotKeys.of(folders, "parent", weight="count") if hot_folders is None else hot_folders
         self._new_names = renames.selectExpr("path", f"{_NEW_NAME} AS new_name")
-        ancestors = (
-            materialize(files.select("parent").distinct())
-            .selectExpr("parent", f"explode(sequence(0, {paths.depth_of('parent')})) AS level")
-            .selectExpr("*", f"{paths.ancestor_at('parent', 'level')} AS path")
-        )
+        levels = folders.selectExpr("parent", f"explode(sequence(0, {paths.depth_of('parent')})) AS level")
+        ancestors = levels.selectExpr("*", f"{paths.ancestor_at('parent', 'level')} AS path")
         segments = "transform(split(parent, '/'), (segment, index) -> coalesce(replaced[index - 1], segment))"
         self._new_parents = materialize(
             balanced_join(likely_matches(ancestors, self._new_names, "path"), self._new_names, "path", by="parent")
@@ -76,33 +76,34 @@ class Relocation:
 
     def moves(self, entries: str = "true") -> DataFrame:
         """``path``, ``new_path`` and the number of ``renames`` of the entries that meet a condition and move."""
-        placed = self._placed(self._involved(self._files.where(entries)))
-        return placed.where("renames > 0").select("path", "new_path", "renames")
+        return self._placed_entries.where(entries).where("renames > 0").select("path", "new_path", "renames")
 
     def listing(self) -> DataFrame:
         """The listing afterwards."""
         moved = {"path": "new_path", "parent": "coalesce(new_parent, parent)", "name": "coalesce(new_name, name)"}
-        afterwards = [f"{moved.get(name, name)} AS {name}" for name in LISTING_COLUMNS]
+        placed = self._placed_entries.selectExpr(*(f"{moved.get(name, name)} AS {name}" for name in LISTING_COLUMNS))
         if self._involved_folders is None:
-            return self._placed(self._files).selectExpr(*afterwards)
-        involved, others = self._involved_folders.split(self._files.select(*LISTING_COLUMNS))
-        return self._placed(involved).selectExpr(*afterwards).unionByName(others)
+            return placed
+        _, others = self._involved_folders.split(self._files.select(*LISTING_COLUMNS))
+        return placed.unionByName(others)
 
     def tags(self, raw_tags: DataFrame, *first: Rewrite, paths_of: DataFrame | None = None) -> DataFrame:
         """The tags table afterwards, each path once: a stale row goes if a listed entry moves to its place.
 
         The moves are worked out on paths alone, and only rows that move or change are shuffled with their pictures.
         The rewrites ``first`` are applied before the moves. If they drop rows, ``paths_of`` must be a stored table
-        that has the remaining paths and no stale one that they drop.
+        that has the remaining paths and no stale one that they drop. If that is the listing, no row is stale.
         """
-        tagged = (raw_tags if paths_of is None else paths_of).selectExpr("path", f"{paths.parent_of('path')} AS parent")
-        files = self._involved(self._files)
-        stale = self._involved(tagged).join(files, "path", "left_anti").selectExpr(
-            "path", f"{paths.parent_of('path')} AS parent", f"{paths.name_of('path')} AS name", "false AS listed"
-        )
-        entries = files.selectExpr("path", "parent", "name", "true AS listed").unionByName(stale)
+        entries = self._placed_entries.selectExpr("path", "new_path", "renames", "true AS listed")
+        if paths_of is not self._files:
+            parent, name = f"{paths.parent_of('path')} AS parent", f"{paths.name_of('path')} AS name"
+            tagged = (raw_tags if paths_of is None else paths_of).selectExpr("path", parent)
+            listed = self._files if self._involved_folders is None else entries
+            stale = self._involved(tagged).join(listed, "path", "left_anti").selectExpr("path", parent, name)
+            placed = _placed(self._with_renames(stale))
+            entries = entries.unionByName(placed.selectExpr("path", "new_path", "renames", "false AS listed"))
         wins = "row_number() OVER (PARTITION BY new_path ORDER BY listed DESC, renames DESC, path) = 1"
-        fates = self._placed(entries).selectExpr("path", "new_path", f"{wins} AS wins")
+        fates = entries.selectExpr("path", "new_path", f"{wins} AS wins")
         moves = materialize(fates.where("new_path <> path OR NOT wins"))
 
         def move(rows: DataFrame) -> DataFrame:
@@ -140,13 +141,20 @@ class Relocation:
         """All entries that move or whose place another may take, and few enough others."""
         return entries if self._involved_folders is None else self._involved_folders.split(entries)[0]
 
-    def _placed(self, entries: DataFrame) -> DataFrame:
-        return (
-            self._hot_folders.join(entries, self._new_parents, "parent", "left", by="name")
-            .join(self._new_names, "path", "left")
-            .selectExpr(
-                "*",
-                "concat(coalesce(new_parent, parent), '/', coalesce(new_name, name)) AS new_path",
-                "coalesce(above, 0) + int(new_name IS NOT NULL) AS renames",
-            )
-        )
+    @cached_property
+    def _placed_entries(self) -> DataFrame:
+        """The involved entries with their new places. They are stored unless they are the whole listing."""
+        entries = self._with_renames(self._involved(self._files))
+        return _placed(entries if self._involved_folders is None else materialize(entries))
+
+    def _with_renames(self, entries: DataFrame) -> DataFrame:
+        in_new_folders = self._hot_folders.join(entries, self._new_parents, "parent", "left", by="name")
+        return in_new_folders.join(self._new_names, "path", "left")
+
+
+def _placed(with_renames: DataFrame) -> DataFrame:
+    return with_renames.selectExpr(
+        "*",
+        "concat(coalesce(new_parent, parent), '/', coalesce(new_name, name)) AS new_path",
+        "coalesce(above, 0) + int(new_name IS NOT NULL) AS renames",
+    )

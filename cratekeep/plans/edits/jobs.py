@@ -3,6 +3,8 @@
 The inputs are never changed, so a rerun cannot apply an edit twice.
 """
 
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cratekeep.conventions import DEFAULTS, Conventions
@@ -81,23 +83,27 @@ def rescan_after_edits(
     before = Library(inputs, conventions)
     fingerprint = inputs.fingerprint("library_files", "raw_tags", "album_exceptions", "tag_edits", "file_edits")
     stages = Stages(spark, out_dir, fingerprint, conventions)
+    # Both stages share one count of the folders, and a restart that skips them both takes none.
+    counted = cache(before.storing_folder_counts)
 
     def edit(out: Draft) -> None:
         queued = inputs["file_edits"]
         listing = materialize(edits.edited_listing(before.files, edits.file_effects(before.files, queued)))
         counting = materialize(renames.counting_renames(listing, queued))
         relocation = renames.Relocation(listing, counting.where("NOT collides"))
-        steps = edits.orphan_removal(before.tags, listing), edits.retagging(edits.tag_effects(inputs["tag_edits"]))
+        orphans = edits.orphan_removal(before.tags, listing, counted().routing)
+        steps = orphans, edits.retagging(edits.tag_effects(inputs["tag_edits"]))
         moved_folders = relocation.moves("is_dir").drop("renames")
         out.save_all(
             library_files=relocation.listing(),
             raw_tags=relocation.tags(before.tags, *steps, paths_of=listing),
-            obsolete_exceptions=balanced_join(before.exceptions, moved_folders, "path", by="type"),
+            obsolete_exceptions=balanced_join(counted().exceptions, moved_folders, "path", by="type"),
         )
 
     def rebuild(out: Draft) -> None:
         after = before.replacing(library_files=out["library_files"], raw_tags=out["raw_tags"])
-        save_catalog(out, after, exceptions=after.exceptions, totals_before=audits.rule_totals(before))
+        after = after.storing_folder_counts()
+        save_catalog(out, after, exceptions=after.exceptions, totals_before=audits.rule_totals(counted()))
 
     stages.run("edit", edit)
     saved = stages.run("rebuild", rebuild)
